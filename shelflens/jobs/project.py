@@ -71,5 +71,8 @@ class Project:
     def interim(self, name: str) -> str:
         return f"{self.root}/interim/{name}"
 
+    def stream(self, name: str) -> str:
+        return f"{self.root}/streams/{name}"
+
     def report(self, name: str) -> str:
         return f"{self.root}/reports/{name}"

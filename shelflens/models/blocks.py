@@ -27,7 +27,6 @@ MIN_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 200_000
 MAX_HELD_VALUES = 16_000_000
 
-_PREFERRED_BLOCKS = 8
 _FAN_IN = 16
 
 # A block's arrays by name. "number" is its index; "row_ids" lists the table rows it uses, in order.
@@ -73,9 +72,9 @@ def table_frame(spark: SparkSession, table: Table) -> DataFrame:
     return spark.createDataFrame(pa.table({"row_id": table.row_ids, "vector": _to_vectors(table.vectors)}))
 
 
-def block_count(n_rows: int) -> int:
-    """It depends on the data alone, so that a fit gives the same model on any cluster."""
-    return max(1, min(n_rows // MIN_BLOCK_ROWS, _PREFERRED_BLOCKS), math.ceil(n_rows / MAX_BLOCK_ROWS))
+def block_count(n_rows: int, preferred: int = 8) -> int:
+    """As near to ``preferred`` as the block sizes allow. The cluster has no say, so a fit is the same on any."""
+    return max(1, min(n_rows // MIN_BLOCK_ROWS, preferred), math.ceil(n_rows / MAX_BLOCK_ROWS))
 
 
 def in_fixed_partitions(frame: DataFrame, count: int, order: Sequence[str]) -> DataFrame:

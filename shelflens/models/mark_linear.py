@@ -46,13 +46,15 @@ class TfidfClassifier:
 
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
         weight = F.get(F.lit([n_rows / (len(counts) * count) for count in counts.values()]), label)
-        rows = in_fixed_partitions(train, block_count(n_rows), ["review_id"]).withColumns({"label": label, "weight": weight})
+        # Every partition returns a dense gradient in every iteration, so fewer and larger ones are faster.
+        rows = in_fixed_partitions(train, block_count(n_rows, preferred=4), ["review_id"]).withColumns({"label": label, "weight": weight})
         regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
             regParam=penalty / n_rows,
             standardization=False,
             maxIter=max_iterations,
+            tol=1e-4,
             probabilityCol="probabilities",
         ).fit(vectorizer.transform(with_terms(rows)))
         to_mark = IndexToString(inputCol="prediction", outputCol="pred_mark", labels=[str(mark) for mark in counts])

@@ -1,0 +1,81 @@
+"""Fine-tuning a pretrained transformer to predict marks, and scoring with one."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelflens.domain import MARKS, SEED, SEQUENCE_SUBWORDS
+from shelflens.models.mark_networks import as_examples, with_predicted_marks
+from shelflens.models.minibatches import Trial
+from shelflens.models.networks.layers import EMBEDDING, Weights
+from shelflens.models.networks.transformer import TransformerNetwork
+from shelflens.models.objectives import CrossEntropy
+from shelflens.models.pretrained import read_checkpoint
+from shelflens.models.storage import load_network, save_network
+from shelflens.models.training import Fit, embedding_table, embedding_vectors, trainer_for
+from shelflens.operators.subwords import subword_ids
+from shelflens.sources.files import Location
+
+
+@dataclass(frozen=True)
+class FineTuning:
+    learning_rate: float
+    length: int
+    epochs: int
+    patience: int = 2
+    batch_size: int = 32
+
+
+FINE_TUNINGS = (FineTuning(2e-5, SEQUENCE_SUBWORDS, epochs=4), FineTuning(5e-5, 64, epochs=3))
+
+
+@dataclass(frozen=True)
+class TransformerClassifier:
+    network: TransformerNetwork
+    weights: Weights
+    tokenizer_file: str
+    length: int = SEQUENCE_SUBWORDS
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TransformerClassifier:
+        """From a folder that ``save`` wrote, or from a published checkpoint. Either holds ``tokenizer.json``."""
+        folder = Location.of(spark, path)
+        if not (folder / "network.json").exists():
+            return cls(*read_checkpoint(folder), f"{path}/tokenizer.json")
+        network, weights, settings = load_network(spark, path)
+        return cls(network, weights, f"{path}/tokenizer.json", settings["length"])
+
+    def save(self, spark: SparkSession, path: str, **settings: object) -> None:
+        Location.of(spark, f"{path}/tokenizer.json").write_bytes(Location.of(spark, self.tokenizer_file).read_bytes())
+        save_network(spark, path, self.network, self.weights, **settings, length=self.length)
+
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        if len(self.weights.get("output.bias", ())) != len(MARKS):
+            raise ValueError(f"This transformer has no output layer for {len(MARKS)} marks. Fine-tune it first.")
+        return with_predicted_marks(reviews, self._ids(reviews.sparkSession, self.length), self.network, self.weights, None)
+
+    def fine_tune(self, reviews: DataFrame, settings: FineTuning, seed: int = SEED) -> tuple[Fit, TransformerClassifier]:
+        """Train all weights under a new output layer. The loss is unweighted, so balance the train rows first."""
+        trial = Trial(
+            "bert",
+            self.network,
+            settings.epochs,
+            settings.patience,
+            settings.learning_rate,
+            batch_size=settings.batch_size,
+            variant=f"lr{settings.learning_rate}_len{settings.length}",
+        )
+        weights = self.weights | self.network.initial_weights(np.random.default_rng(seed))
+        embedding = embedding_table(weights.pop(EMBEDDING))
+        examples = as_examples(reviews, self._ids(reviews.sparkSession, settings.length))
+        with trainer_for(examples, CrossEntropy((1.0,) * len(MARKS)), seed) as trainer:
+            (fit,) = trainer.fit([trial], lambda _: (weights, embedding))
+        tuned = {**fit.weights, EMBEDDING: embedding_vectors(fit.embedding.vectors)}
+        return fit, replace(self, weights=tuned, length=settings.length)
+
+    def _ids(self, spark: SparkSession, length: int) -> Column:
+        return F.transform(subword_ids(spark, "text_norm", self.tokenizer_file, length), lambda subword: subword + 1)

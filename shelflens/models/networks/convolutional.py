@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from shelflens.domain import MARKS
-from shelflens.models.networks.layers import Pass, Weights, linear_weights
+from shelflens.models.networks.layers import EMBEDDING, Pass, Weights, linear_weights
 
 
 @dataclass(frozen=True)
@@ -28,36 +28,38 @@ class ConvolutionalNetwork:
 
         The shortened texts are laid end to end, with a gap of zero vectors that serves as both their borders.
         """
-        gap = max(self.widths) // 2
+        table = np.pad(batch.weights[EMBEDDING], ((0, 1), (0, 0)))
+        border, gap = len(table) - 1, max(self.widths) // 2
         kept = np.minimum(np.count_nonzero(ids, axis=1) + max(self.widths), ids.shape[1])
-        starts = np.cumsum(kept + gap) - (kept + gap)
-        texts = np.repeat(np.arange(len(ids)), kept + gap)
-        places = np.arange(len(texts)) - starts[texts]
-        beyond = places - kept[texts]
-        vectors = batch.scale(batch.embed(ids[texts, np.minimum(places, ids.shape[1] - 1)]), (beyond < 0)[:, None])
-        line = np.pad(vectors, ((gap, gap), (0, 0)))
-
-        scores, taps = {}, {}
+        texts, places = np.nonzero(np.arange(ids.shape[1] + gap) < (kept + gap)[:, None])
+        starts, beyond = np.flatnonzero(places == 0), places - kept[texts]
+        line = np.pad(np.where(beyond < 0, ids[texts, np.minimum(places, ids.shape[1] - 1)], border), gap, constant_values=border)
+
+        taps = {width: np.split(batch.weights[f"conv{width}.weight"], width) for width in self.widths}
+        scores, maxima = {}, {}
         for width in self.widths:
-            first = gap - width // 2
-            windows = [slice(first + shift, first + shift + len(texts)) for shift in range(width)]
-            taps[width] = list(zip(windows, np.split(batch.weights[f"conv{width}.weight"], width)))
-            scores[width] = sum(line[window] @ tap for window, tap in taps[width]) + batch.weights[f"conv{width}.bias"]
+            windows = line[gap - width // 2 :]
+            scores[width] = sum((table @ tap)[windows[shift : shift + len(texts)]] for shift, tap in enumerate(taps[width]))
             # An even width has one more place than the text has vectors.
             scores[width][beyond >= 1 - width % 2] = -np.inf
-        stacked = np.hstack(list(scores.values()))
-        maxima = np.maximum.reduceat(stacked, starts)
+            maxima[width] = np.maximum.reduceat(scores[width], starts)
 
         @batch.on_backward
-        def _(gradient: np.ndarray) -> np.ndarray:
-            peaks = (stacked == maxima[texts]).astype(gradient.dtype)
-            at_peaks = peaks * (gradient / np.add.reduceat(peaks, starts))[texts]
-            along_line = np.zeros_like(line)
-            for width, own in zip(self.widths, np.hsplit(at_peaks, len(self.widths))):
-                batch.gradients[f"conv{width}.weight"] = np.vstack([line[window].T @ own for window, _ in taps[width]])
-                batch.gradients[f"conv{width}.bias"] = own.sum(axis=0)
-                for window, tap in taps[width]:
-                    along_line[window] += own @ tap.T
-            return along_line[gap : gap + len(texts)]
-
-        return batch.linear("output", batch.dropout(batch.activate("relu", maxima), self.dropout))
+        def _(gradient: np.ndarray) -> None:
+            at_table = np.zeros_like(table)
+            for width, own in zip(self.widths, np.hsplit(gradient, len(self.widths))):
+                peaks = np.zeros(own.shape, np.int64)
+                places, filters = np.divmod(np.flatnonzero(scores[width] == maxima[width][texts]), self.filters)
+                peaks[texts[places], filters] = places + gap - width // 2
+                at_taps = []
+                for shift, tap in enumerate(taps[width]):
+                    cells = line[peaks + shift] * self.filters + np.arange(self.filters)
+                    at_words = np.zeros((len(table), self.filters), table.dtype)
+                    np.add.at(at_words.ravel(), cells.ravel(), own.ravel())
+                    at_taps.append(table.T @ at_words)
+                    at_table += at_words @ tap.T
+                batch.gradients |= {f"conv{width}.weight": np.vstack(at_taps), f"conv{width}.bias": own.sum(axis=0)}
+            batch.gradients[EMBEDDING] = at_table[:border]
+
+        pooled = np.hstack([maxima[width] + batch.weights[f"conv{width}.bias"] for width in self.widths])
+        return batch.linear("output", batch.dropout(batch.activate("relu", pooled), self.dropout))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +10,9 @@ import numpy as np
 from shelflens.domain import MARKS
 from shelflens.models.networks.layers import EMBEDDING, Pass, Weights, linear_weights
 
-# Gradients below this no longer move a weight, and would soon turn into slow denormal numbers.
-_VANISHED = 1e-10
+# Sending a gradient back ends once it has shrunk to this part of its size. It adds next to nothing
+# from there on, and would turn into denormal numbers, which are very slow.
+_VANISHED = 1e-4
 
 
 @dataclass(frozen=True)
@@ -27,34 +28,33 @@ class RecurrentNetwork:
         return weights
 
     def forward(self, batch: Pass, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Read backward, all texts begin with the same padding. They share one state until their words start."""
-        ahead, ahead_gradient = _read(batch, "forward", list(ids.T))
-
         longest_first = np.argsort(-np.count_nonzero(ids, axis=1), kind="stable")
-        places = [column[: np.count_nonzero(column) + 1] for column in ids[longest_first].T[::-1]]
-        back, back_gradient = _read(batch, "backward", places)
+        places = ids[longest_first].T
+        states, gradient_sinks = zip(_read(batch, "forward", places), _read(batch, "backward", places[::-1]))
 
         @batch.on_backward
         def _(gradient: np.ndarray) -> None:
-            ahead_gradient(gradient[:, : self.units])
-            back_gradient(_merge_tail(gradient[longest_first, self.units :], len(back)))
+            for send_back, own in zip(gradient_sinks, np.hsplit(gradient[longest_first], 2)):
+                send_back(own)
 
-        states = np.hstack([ahead, _repeat_tail(back, len(ids))[np.argsort(longest_first)]])
-        return batch.linear("output", batch.dropout(states, self.dropout))
+        return batch.linear("output", batch.dropout(np.hstack(states)[np.argsort(longest_first)], self.dropout))
 
 
-def _repeat_tail(state: np.ndarray, n_rows: int) -> np.ndarray:
-    return state if len(state) == n_rows else state[np.minimum(np.arange(n_rows), len(state) - 1)]
+def _resize(states: np.ndarray, n_rows: int) -> np.ndarray:
+    """``n_rows`` states, where the last one given stands for all later rows."""
+    return states if n_rows == len(states) else states[np.minimum(np.arange(n_rows), len(states) - 1)]
 
 
-def _merge_tail(gradient: np.ndarray, n_rows: int) -> np.ndarray:
+def _resize_gradient(gradient: np.ndarray, n_rows: int) -> np.ndarray:
+    """The gradient of the ``n_rows`` states that ``_resize`` was given."""
     return gradient if len(gradient) == n_rows else np.vstack([gradient[: n_rows - 1], gradient[n_rows - 1 :].sum(axis=0)])
 
 
-def _read(batch: Pass, name: str, places: Sequence[np.ndarray]) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
+def _read(batch: Pass, name: str, places: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:
     """Run one LSTM over the ids at each place. Returns its final states, and a function to send their gradient back.
 
-    Where a place has more ids than the one before, the new rows continue from the last row's state.
+    Read backward, all texts begin with the same padding and so with the same states. With the longest
+    texts first, those whose words have not started are the last rows, and one is computed for them all.
     """
     table = batch.weights[EMBEDDING]
     from_word, from_state = np.split(batch.weights[f"{name}.weight"], [table.shape[1]])
@@ -65,24 +65,27 @@ def _read(batch: Pass, name: str, places: Sequence[np.ndarray]) -> tuple[np.ndar
 
     h = c = np.zeros((1, units), table.dtype)
     trace = []
-    for ids in places:
-        n_before, h_before, c_before = len(h), _repeat_tail(h, len(ids)), _repeat_tail(c, len(ids))
+    for column in places:
+        ids = column[: max(np.count_nonzero(column) + 1, len(h))]
+        n_before, h_before, c_before = len(h), _resize(h, len(ids)), _resize(c, len(ids))
         centred = np.tanh(word_inputs[ids] + h_before @ recurrence) * halves
-        i, f, g, o = gates = np.hsplit(centred + (1 - halves), 4)
-        c = f * c_before + i * g
+        gates = (centred + (1 - halves)).reshape(-1, 4, units)
+        c = gates[:, 1] * c_before + gates[:, 0] * gates[:, 2]
         squashed = np.tanh(c)
-        h = o * squashed
+        h = gates[:, 3] * squashed
         if batch.rng:
-            trace.append((ids, n_before, h_before, c_before, centred, gates, squashed))
+            trace.append((n_before, ids, h_before, c_before, centred, gates, squashed))
 
-    def send_back(dh: np.ndarray) -> None:
-        dc, visited = np.zeros_like(dh), []
-        for ids, n_before, h_before, c_before, centred, (i, f, g, o), squashed in reversed(trace):
+    def send_back(gradient: np.ndarray) -> None:
+        dh, dc, visited = _resize_gradient(gradient, len(h)), 0, []
+        negligible = _VANISHED * np.abs(gradient).max()
+        for n_before, ids, h_before, c_before, centred, gates, squashed in reversed(trace):
+            i, f, g, o = gates.transpose(1, 0, 2)
             dc = dc + dh * o * (1 - squashed * squashed)
             dz = np.hstack([dc * g, dc * c_before, dc * i, dh * squashed]) * (halves * halves - centred * centred)
             visited.append((ids, h_before, dz))
-            dh, dc = _merge_tail(dz @ from_state.T, n_before), _merge_tail(dc * f, n_before)
-            if max(np.abs(dh).max(), np.abs(dc).max()) < _VANISHED:
+            dh, dc = _resize_gradient(dz @ from_state.T, n_before), _resize_gradient(dc * f, n_before)
+            if np.abs(dc).max() <= negligible and np.abs(dh).max() <= negligible:
                 break
         ids, states, dz = map(np.concatenate, zip(*visited))
         # In training the padding vector is zero and stays so.
@@ -91,4 +94,4 @@ def _read(batch: Pass, name: str, places: Sequence[np.ndarray]) -> tuple[np.ndar
         batch.gradients[f"{name}.bias"] = dz.sum(axis=0)
         batch.add_to_embedding(words, dz_at_words @ from_word.T)
 
-    return h, send_back
+    return _resize(h, places.shape[1]), send_back

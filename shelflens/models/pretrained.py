@@ -1,0 +1,60 @@
+"""Pretrained BERT encoders as they are commonly published: ``config.json`` and ``model.safetensors``."""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+
+from shelflens.models.networks.layers import EMBEDDING, Weights
+from shelflens.models.networks.transformer import TransformerNetwork
+from shelflens.sources.files import Location
+
+# This library's layers, and the published modules that each is made of.
+OUTER_MODULES = {"input_norm": ["embeddings.LayerNorm"], "pooler": ["pooler.dense"], "output": ["classifier"]}
+LAYER_MODULES = {
+    "project": ["attention.self.query", "attention.self.key", "attention.self.value"],
+    "merge": ["attention.output.dense"],
+    "attention_norm": ["attention.output.LayerNorm"],
+    "widen": ["intermediate.dense"],
+    "narrow": ["output.dense"],
+    "output_norm": ["output.LayerNorm"],
+}
+
+_FLOAT_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+
+
+def read_checkpoint(folder: Location) -> tuple[TransformerNetwork, Weights]:
+    """The encoder and its weights. They include an output layer only if the checkpoint is a classifier."""
+    config = (folder / "config.json").read_json()
+    if (config.get("model_type"), config.get("hidden_act")) != ("bert", "gelu"):
+        raise ValueError(f"{folder.uri} is not a BERT encoder with GELU activations.")
+    settings = ("hidden_size", "num_hidden_layers", "num_attention_heads", "hidden_dropout_prob", "layer_norm_eps")
+    network = TransformerNetwork(*[config[name] for name in settings])
+
+    tensors = _read_tensors((folder / "model.safetensors").read_bytes())
+    modules = {name: parts for name, parts in OUTER_MODULES.items() if name != "output" or "classifier.bias" in tensors}
+    for depth in range(network.layers):
+        for name, parts in LAYER_MODULES.items():
+            modules[f"layer{depth}.{name}"] = [f"encoder.layer.{depth}.{part}" for part in parts]
+    weights = {
+        f"{name}.{kind}": np.concatenate([tensors[f"{part}.{kind}"] for part in parts]).T.copy()
+        for name, parts in modules.items()
+        for kind in ("weight", "bias")
+    }
+    # Subword ids move up by one, so that 0 is padding whatever the tokenizer. All text is of segment 0.
+    weights[EMBEDDING] = np.pad(tensors["embeddings.word_embeddings.weight"], ((1, 0), (0, 0)))
+    segment = tensors["embeddings.token_type_embeddings.weight"][0]
+    weights["position"] = tensors["embeddings.position_embeddings.weight"] + segment
+    return network, weights
+
+
+def _read_tensors(content: bytes) -> dict[str, np.ndarray]:
+    """The file is the length of a JSON index, that index, and the raw arrays."""
+    data_start = 8 + int.from_bytes(content[:8], "little")
+    data, tensors = memoryview(content)[data_start:], {}
+    for name, entry in json.loads(content[8:data_start]).items():
+        if entry.get("dtype") in _FLOAT_TYPES:
+            values = np.frombuffer(data[slice(*entry["data_offsets"])], _FLOAT_TYPES[entry["dtype"]])
+            tensors[name.removeprefix("bert.")] = values.reshape(entry["shape"]).astype(np.float32)
+    return tensors

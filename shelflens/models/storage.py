@@ -16,12 +16,16 @@ from shelflens.models.networks.convolutional import ConvolutionalNetwork
 from shelflens.models.networks.feedforward import DenseNetwork, PooledNetwork
 from shelflens.models.networks.layers import Network, Weights
 from shelflens.models.networks.recurrent import RecurrentNetwork
+from shelflens.models.networks.transformer import TransformerNetwork
 from shelflens.sizing import fetch_small
 from shelflens.sources.files import Location
 
 MAX_TENSOR_ROWS = 500_000
 
-_ARCHITECTURES = {kind.__name__: kind for kind in (DenseNetwork, PooledNetwork, ConvolutionalNetwork, RecurrentNetwork)}
+_ARCHITECTURES = {
+    kind.__name__: kind
+    for kind in (DenseNetwork, PooledNetwork, ConvolutionalNetwork, RecurrentNetwork, TransformerNetwork)
+}
 
 Tensor = Mapping[str, Sequence[float]]
 

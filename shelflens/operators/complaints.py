@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.domain import ASPECT_FLAGS, ASPECTS, HIGHEST_NEGATIVE_MARK, LOW_RATING, NO_COMPLAINT
-from shelflens.operators.aspects import leading_aspect
+from shelflens.operators.aspects import AspectRules, leading_aspect
+from shelflens.operators.cleaning import clean_reviews
 from shelflens.operators.ranking import number_rows
+from shelflens.sizing import small_frame
 from shelflens.workspace import materialize
 
-MAX_REPORT_LENGTH = 100_000
+MAX_REPORT_LENGTH = 10_000
 
 
 def complaint_counts(tagged: DataFrame) -> DataFrame:
@@ -48,18 +50,18 @@ def reviewed_products(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def risk_report(scored: DataFrame, tagged: DataFrame, length: int = 10) -> DataFrame:
     """The reviewed products with the lowest ``pred_rating``, each with its main complaint.
 
-    The products are chosen first. If ``tagged`` is still lazy, only their reviews get cleaned and tagged.
+    The products are chosen first, and their ids reach the scan of ``tagged`` as a filter. So only their
+    reviews are cleaned and tagged.
     """
     if not 0 <= length <= MAX_REPORT_LENGTH:
         raise ValueError(f"A report lists 0 to {MAX_REPORT_LENGTH:,} products; fix_priorities has no limit.")
-    order = ("pred_rating", "nm_id")
-    lowest = reviewed_products(scored, tagged).orderBy(*order).limit(length)
     columns = ("nm_id", "category", "brand", "n_reviews", "rating")
-    rank = F.row_number().over(Window.orderBy(*order)).alias("risk_rank")
-    riskiest = F.broadcast(materialize(lowest.select(rank, *columns, "pred_rating")))
-    complaints = main_complaints(tagged.join(riskiest, "nm_id", "left_semi"))
+    lowest = reviewed_products(scored, tagged).select(*columns, "pred_rating").orderBy("pred_rating", "nm_id").limit(length)
+    rows = [(rank, *row) for rank, row in enumerate(lowest.collect(), start=1)]
+    riskiest = small_frame(scored.sparkSession, rows, f"risk_rank INT, {lowest.schema.toDDL()}")
+    complaints = main_complaints(tagged.where(F.col("nm_id").isin([nm_id for _, nm_id, *_ in rows])))
     return (
-        complaints.join(riskiest, "nm_id")
+        complaints.join(F.broadcast(riskiest), "nm_id")
         .withColumn("pred_rating", F.bround("pred_rating", 3))
         .select("risk_rank", *columns, "pred_rating", "complaint", "n_clean", "n_negative")
         .orderBy("risk_rank")
@@ -67,11 +69,14 @@ def risk_report(scored: DataFrame, tagged: DataFrame, length: int = 10) -> DataF
     )
 
 
-def fix_priorities(scored: DataFrame, tagged: DataFrame, below: float = LOW_RATING) -> DataFrame:
-    """Every reviewed product predicted below a rating, in order of risk, with one row per ranked reason."""
+def fix_priorities(scored: DataFrame, reviews: DataFrame, rules: AspectRules, below: float = LOW_RATING) -> DataFrame:
+    """Every reviewed product predicted below a rating, in order of risk, with one row per ranked reason.
+
+    It takes the ``reviews`` uncleaned, so that only those of products at risk are cleaned and tagged.
+    """
     at_risk = materialize(scored.where(F.col("pred_rating") < below).select("nm_id", "pred_rating"))
-    explained = at_risk.join(complaint_counts(tagged.join(at_risk, "nm_id", "left_semi")), "nm_id")
-    ranked = number_rows(explained, "risk_rank", ["pred_rating", "nm_id"])
+    tagged = rules.tag(clean_reviews(reviews.join(at_risk, "nm_id", "left_semi")))
+    ranked = number_rows(at_risk.join(complaint_counts(tagged), "nm_id"), "risk_rank", ["pred_rating", "nm_id"])
 
     candidates = [
         f"struct(mentions[{index}] AS n_mentions, {-index} AS precedence, '{aspect}' AS aspect)"

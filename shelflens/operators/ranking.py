@@ -36,10 +36,11 @@ def with_preceding(
     without it the rows are range-partitioned and checkpointed, which works for any order.
     """
     if bucket is None:
-        ranged = frame.repartitionByRange(*within, *order)
-        frame = materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
+        frame = materialize(frame.repartitionByRange(*within, *order).withColumn("_bucket", F.spark_partition_id()))
     else:
         frame = frame.withColumn("_bucket", bucket)
+    # Adaptive execution merges the ranges of a small input into one, which has nothing to carry over.
+    in_one_bucket = bucket is None and frame.rdd.getNumPartitions() <= 1
     # As a struct, the join key matches null group values too.
     frame = frame.withColumn("_slot", F.struct(*within, "_bucket")).drop("_bucket")
 
@@ -52,8 +53,10 @@ def with_preceding(
         aggregate, combine = _AGGREGATES[kind]
         totals.append(aggregate(value).alias(name))
         carried.append(aggregate(name).over(buckets).alias(name))
-        combined[name] = combine(F.col(f"_carried.{name}"), aggregate(value).over(rows))
+        combined[name] = combine(F.lit(None) if in_one_bucket else F.col(f"_carried.{name}"), aggregate(value).over(rows))
 
+    if in_one_bucket:
+        return frame.coalesce(1).withColumns(combined).drop("_slot")
     offsets = frame.groupBy("_slot").agg(*totals).select("_slot", F.struct(*carried).alias("_carried"))
     return frame.join(offsets, "_slot", "left").withColumns(combined).drop("_slot", "_carried")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.domain import ASPECT_FLAGS
@@ -16,31 +18,29 @@ from shelflens.sources.tables import read_table
 from shelflens.workspace import run_together
 
 
-def _scored_and_tagged(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    def scored() -> DataFrame:
-        return TabledRatingModel.load(read_table(spark, data_dir, "model_weights")).predict(inputs.products(spark, data_dir))
-
-    return run_together(spark, scored, lambda: inputs.tagged_reviews(spark, data_dir))
+def _model_and_rules(spark: SparkSession, data_dir: str) -> list:
+    weights = read_table(spark, data_dir, "model_weights")
+    return run_together(spark, lambda: TabledRatingModel.load(weights), lambda: inputs.aspect_rules(spark, data_dir))
 
 
 def risk_report(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """The reviewed products with the lowest predicted rating, each with its buyers' main complaint."""
-    return complaints.risk_report(*_scored_and_tagged(spark, data_dir), length).drop("n_clean", "n_negative")
+    model, rules = _model_and_rules(spark, data_dir)
+    scored, tagged = model.predict(inputs.products(spark, data_dir)), rules.tag(inputs.reviews(spark, data_dir))
+    return complaints.risk_report(scored, tagged, length).drop("n_clean", "n_negative")
 
 
 def fix_priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reviewed products that are predicted a low rating, in order of risk, with their complaints ranked."""
-    return complaints.fix_priorities(*_scored_and_tagged(spark, data_dir))
+    model, rules = _model_and_rules(spark, data_dir)
+    scored = model.predict(inputs.products(spark, data_dir))
+    return complaints.fix_priorities(scored, read_table(spark, data_dir, "reviews"), rules)
 
 
 def diagnose_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the page and dump files to the risk list, keeping all valid reviews."""
-    page_store, dump, rules, model = run_together(
-        spark,
-        lambda: inputs.page_store(spark, data_dir),
-        lambda: inputs.dump(spark, data_dir),
-        lambda: inputs.aspect_rules(spark, data_dir),
-        lambda: TabledRatingModel.load(read_table(spark, data_dir, "model_weights")),
+    page_store, dump, (model, rules) = run_together(
+        spark, *[partial(load, spark, data_dir) for load in (inputs.page_store, inputs.dump, _model_and_rules)]
     )
     raw = RawInputs(read_table(spark, data_dir, "search_plan"), page_store, dump)
     return diagnose(inputs.new_project(spark), raw, rules, model, cap=None)

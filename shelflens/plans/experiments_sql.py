@@ -3,9 +3,15 @@
 from shelflens.operators.experiments import OVERVIEW_METRICS
 from shelflens.plans.inputs_sql import CLEAN_REVIEWS, PRODUCTS, SCORED_PRODUCTS, SCORED_REVIEWS, TERM_COUNTS
 
-_LAST_VALUES = """
+
+def _unless_nan(column: str) -> str:
+    """Compared as text, because DuckDB drops an ``isnan`` test when Parquet statistics, which omit NaN, seem to settle it."""
+    return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
+
+
+_LAST_VALUES = f"""
 last_values AS (
-    SELECT run_id AS owner, metric, if(isnan(metric_value), NULL, metric_value) AS value FROM run_metrics
+    SELECT run_id AS owner, metric, {_unless_nan("metric_value")} AS value FROM run_metrics
     QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
 
 _LATEST = """
@@ -70,10 +76,10 @@ SELECT experiment, task, run_id, model, is_network, round_even(exact_score, 4) A
 FROM results WHERE exact_score IS NOT NULL
 WINDOW ranking AS (PARTITION BY experiment ORDER BY if(task = 'rating', exact_score, -exact_score), model)"""
 
-STOPPING_POINTS = """
+STOPPING_POINTS = f"""
 WITH steps AS (
     SELECT run_id, step, metric_value, if(task = 'rating', 10, 3) AS patience,
-           if(task = 'rating', 1, -1) * if(isnan(metric_value), NULL, metric_value) AS loss
+           if(task = 'rating', 1, -1) * {_unless_nan("metric_value")} AS loss
     FROM run_metrics JOIN runs USING (run_id) WHERE step >= 1 AND metric = if(task = 'rating', 'val_rmse', 'val_macro_f1')
     QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC, metric_value DESC) = 1),
 judged AS (
@@ -92,14 +98,14 @@ SELECT run_id, max(step) FILTER (improves AND step <= stop_epoch) AS best_epoch,
        count(*) FILTER (step > stop_epoch)::INT AS n_wasted
 FROM judged JOIN ends USING (run_id) GROUP BY run_id, stop_epoch, stopped"""
 
-EPOCH_HISTORY = """
+EPOCH_HISTORY = f"""
 WITH epochs AS (
     SELECT run_id, round_even(epoch, 0)::INT AS epoch, arg_max(loss, record_no) AS train_loss,
            arg_max(eval_val_loss, record_no) AS val_loss, arg_max(eval_val_macro_f1, record_no) AS val_macro_f1,
            arg_max(eval_train_macro_f1, record_no) AS train_macro_f1
     FROM trainer_log WHERE isfinite(epoch) GROUP BY ALL)
-SELECT *, coalesce(NOT isnan(val_macro_f1), false) AND row_number() OVER (
-    PARTITION BY run_id ORDER BY if(isnan(val_macro_f1), NULL, val_macro_f1) DESC NULLS LAST, epoch) = 1 AS is_best
+SELECT *, {_unless_nan("val_macro_f1")} IS NOT NULL AND row_number() OVER (
+    PARTITION BY run_id ORDER BY {_unless_nan("val_macro_f1")} DESC NULLS LAST, epoch) = 1 AS is_best
 FROM epochs"""
 
 RECOMPUTED_METRICS = f"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +21,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -28,12 +31,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    current = context.getCheckpointDir()
-    if configured and not (current or "").startswith(Location.of(spark, configured).uri):
-        context.setCheckpointDir(configured)
-    elif current is None:
-        context.setCheckpointDir(_temporary_folder(context))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        current = context.getCheckpointDir()
+        if configured and not (current or "").startswith(Location.of(spark, configured).uri):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            context.setCheckpointDir(_temporary_folder(context))
+        return context.getCheckpointDir()
 
 
 def _temporary_folder(context: SparkContext) -> str:

@@ -3,11 +3,14 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from shelflens.jobs.project import Project
 from shelflens.session import build_session
+from tests import awkward
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +38,29 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def saved_weights(tiny_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in pq.read_table(f"{tiny_dir}/model_weights.parquet").to_pylist()]
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, saved_weights: list[tuple]) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.TABLES, model_weights=saved_weights)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, saved_weights: list[tuple]) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), model_weights=saved_weights)
+
+
+@pytest.fixture
+def unmerged_partitions(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs as Spark would large ones: keep all shuffle partitions, and broadcast nothing unasked."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture
 def project(spark: SparkSession, tmp_path) -> Project:
     return Project(spark, str(tmp_path / "project"))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import statistics
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -79,3 +82,24 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def whole_quantiles(values: Sequence[int]) -> list[int]:
+    """The whole parts of the median, p95 and p99, in exact arithmetic."""
+    cuts = statistics.quantiles(map(Fraction, values), n=100, method="inclusive")
+    return [int(cuts[percent - 1]) for percent in (50, 95, 99)]
+
+
+def macro_f1(marks: np.ndarray, predictions: np.ndarray) -> float:
+    present = np.union1d(marks, predictions)
+    return np.mean([2 * np.sum((marks == m) & (predictions == m)) / (np.sum(marks == m) + np.sum(predictions == m)) for m in present])
+
+
+def rmse(ratings: np.ndarray, predictions: np.ndarray) -> float:
+    return math.sqrt(np.mean((ratings - predictions) ** 2))
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark ends up running for ``frame``."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
