@@ -31,7 +31,7 @@ def build_catalog(
     parsed = materialize_as_table(parse_pages(read_page_files(project.spark, page_store)))
     reached, _ = run_together(
         project.spark,
-        lambda: materialize(collection.apply_quota(collection.walk_searches(plan, parsed, max_pages), target)),
+        lambda: materialize(collection.reached_searches(plan, parsed, target, max_pages)),
         lambda: project.corrupt_pages.write(parsed.where("products IS NULL").select("page_path")),
     )
     project.catalog.write(collection.catalog_rows(reached, parsed))

@@ -25,9 +25,9 @@ from shelflens.workspace import materialize
 
 MIN_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 200_000
-MAX_HELD_VALUES = 16_000_000
+MAX_HELD_VALUES = 2_000_000
 
-_FAN_IN = 16
+_FAN_IN = 8
 
 # A block's arrays by name. "number" is its index; "row_ids" lists the table rows it uses, in order.
 Block = dict[str, Any]

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from shelflens.functions import products, text
 
+# What a product's first listing must satisfy, by the reason it is dropped for otherwise.
+PRODUCT_REQUIREMENTS = {"no_price": "price > 0", "no_rating": "rating > 0", "no_reviews": "n_reviews > 0"}
+
+# Reviews that agree in these columns are copies.
+REVIEW_IDENTITY = ("nm_id", "text", "mark")
+
 
 def keep_first(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each value of ``keys``, the row with the lowest ``order``, which must be unique.
@@ -25,7 +31,7 @@ def clean_catalog(listings: DataFrame) -> DataFrame:
 
     Deduplication comes first, so an invalid first listing removes the product even if a later one is valid.
     """
-    valid = keep_first(listings, ["nm_id"], "seq").where("price > 0 AND rating > 0 AND n_reviews > 0")
+    valid = keep_first(listings, ["nm_id"], "seq").where(" AND ".join(PRODUCT_REQUIREMENTS.values()))
     return valid.select(
         "nm_id",
         "name",
@@ -49,4 +55,20 @@ def normalize_reviews(reviews: DataFrame) -> DataFrame:
 def clean_reviews(reviews: DataFrame) -> DataFrame:
     """The first of the reviews with equal product, raw text and mark, normalised, unless no text is left."""
     worded = reviews.where(text.survives_normalization("text"))
-    return normalize_reviews(keep_first(worded, ["nm_id", "text", "mark"], "review_id"))
+    return normalize_reviews(keep_first(worded, REVIEW_IDENTITY, "review_id"))
+
+
+def cleaning_losses(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The rows of both tables by ``outcome``: 'kept', 'repeated', or the first requirement that they miss."""
+
+    def outcomes(dataset: str, groups: DataFrame) -> DataFrame:
+        return groups.selectExpr(f"'{dataset}' AS dataset", "stack(2, first, 1L, 'repeated', size - 1) AS (outcome, n)")
+
+    missed = [f"if({condition}, NULL, '{reason}')" for reason, condition in PRODUCT_REQUIREMENTS.items()]
+    first_listing = F.min_by(F.expr(f"coalesce({', '.join(missed)}, 'kept')"), "seq")
+    first_review = F.when(text.survives_normalization("text"), "kept").otherwise("no_text")
+    size = F.count("*").alias("size")
+    both = outcomes("catalog", listings.groupBy("nm_id").agg(first_listing.alias("first"), size)).union(
+        outcomes("reviews", reviews.groupBy(*REVIEW_IDENTITY).agg(first_review.alias("first"), size))
+    )
+    return both.where("n > 0").groupBy("dataset", "outcome").agg(F.sum("n").alias("n"))

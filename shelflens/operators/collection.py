@@ -35,10 +35,14 @@ def walk_searches(
     plan: DataFrame,
     parsed: DataFrame,
     max_pages: int = MAX_PAGES,
+    target: int | None = None,
     stale_pages: int = STALE_PAGES,
     searches_per_leg: int = SEARCHES_PER_LEG,
 ) -> DataFrame:
-    """One row per plan entry: where and why it stops, and the places at which it ``found`` new products."""
+    """One row per plan entry: where and why it stops, and the places at which it ``found`` new products.
+
+    With a ``target``, no passes are spent on searches that a collection with that target never reaches.
+    """
     numbered = number_rows(plan, "search_no", ["plan_no"], within=["category"])
     searches = numbered.select(
         "plan_no",
@@ -59,15 +63,19 @@ def walk_searches(
         return materialize(legs.applyInArrow(lambda leg: _walk_leg(leg, max_pages, stale_pages, schema), _WALK))
 
     walked = walk(visits.withColumn("met_before", F.lit(None).cast("array<bigint>")))
-    unsettled = walked.where("leg > 0").select("category")
-    settled = []
+    unsettled, settled = walked.where("leg > 0"), []
     while not unsettled.isEmpty():
-        categories = materialize(unsettled.distinct())
+        categories = unsettled.select("category").distinct()
+        if target is not None:
+            exact_legs = walked.where(F.col("leg") <= len(settled)).groupBy("category")
+            ended = exact_legs.agg(F.expr(f"sum(size(found)) >= {target} OR any(stop_reason = 'nodata') AS ended"))
+            categories = categories.join(ended.where("ended"), "category", "left_anti")
+        categories = materialize(categories)
         settled.append(walked.join(categories, "category", "left_anti"))
         visits = materialize(visits.join(categories, "category", "left_semi"))
         stops = walked.select("plan_no", "stop_page")
         walked = walk(visits.join(_met_in_earlier_legs(visits, stops), ["plan_no", "page_no"], "left"))
-        unsettled = walked.join(stops, ["plan_no", "stop_page"], "left_anti").select("category")
+        unsettled = walked.join(stops, ["plan_no", "stop_page"], "left_anti")
     return reduce(DataFrame.unionByName, settled, walked).withColumn("n_new", F.size("found").cast("bigint"))
 
 
@@ -105,7 +113,13 @@ def _walk_leg(leg: pa.Table, max_pages: int, stale_pages: int, schema: pa.Schema
     return pa.Table.from_pylist([searches[no] | walk_search(pages[no]) for no in sorted(searches)], schema)
 
 
-def apply_quota(walked: DataFrame, target: int = PRODUCTS_PER_CATEGORY) -> DataFrame:
+def reached_searches(
+    plan: DataFrame,
+    parsed: DataFrame,
+    target: int = PRODUCTS_PER_CATEGORY,
+    max_pages: int = MAX_PAGES,
+    searches_per_leg: int = SEARCHES_PER_LEG,
+) -> DataFrame:
     """The searches that a collection reaches, with ``found`` cut at the category's ``target``.
 
     A category ends at its target, or at its first missing or corrupt page. ``n_earlier`` counts the
@@ -113,6 +127,7 @@ def apply_quota(walked: DataFrame, target: int = PRODUCTS_PER_CATEGORY) -> DataF
     """
     if target < 1:
         raise ValueError("The target must be at least one product per category.")
+    walked = walk_searches(plan, parsed, max_pages, target, searches_per_leg=searches_per_leg)
     earlier = {"n_earlier": ("sum", F.col("n_new")), "n_blocked": ("sum", F.expr("int(stop_reason = 'nodata')"))}
     counted = with_preceding(walked, earlier, ["plan_no"], within=["category"], bucket=F.expr("leg div 256"))
     return (
@@ -125,7 +140,7 @@ def apply_quota(walked: DataFrame, target: int = PRODUCTS_PER_CATEGORY) -> DataF
 
 
 def collection_status(reached: DataFrame) -> DataFrame:
-    """Per category of ``apply_quota``'s result: its products, why it ended, and the page that blocked it."""
+    """Per category of ``reached_searches``: its products, why it ended, and the page that blocked it."""
     blocked = F.expr("stop_reason = 'nodata' AND NOT fills_quota")
     categories = reached.groupBy("category").agg(
         F.sum("n_new").alias("n_products"),
@@ -142,7 +157,7 @@ def is_complete() -> Column:
 
 
 def catalog_rows(reached: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The products that ``apply_quota``'s searches found, numbered by ``seq`` in collection order."""
+    """The products that the ``reached_searches`` found, numbered by ``seq`` in collection order."""
     categories = reached.groupBy("category").agg(F.min("plan_no").alias("first_plan_no"), F.sum("n_new").alias("n"))
     offsets = with_preceding(categories, {"n_before": ("sum", F.col("n"))}, ["first_plan_no"])
     places = (

@@ -108,6 +108,18 @@ def top_words(reviews: DataFrame, lexicon: DataFrame, per_mark: int = 15) -> Dat
     return counts.select("mark", rank.alias("word_rank"), "word", "n").where(F.col("word_rank") <= per_mark)
 
 
+def review_coverage(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per category: its products, and those that have a review or a negative review to explain a rating with."""
+    reviewed = reviews.groupBy("nm_id").agg(F.bool_or(is_negative()).alias("has_negative"))
+    categories = products.join(reviewed, "nm_id", "left").groupBy("category")
+    return categories.agg(
+        F.expr("count(*) AS n_products"),
+        F.expr("count(has_negative) AS n_reviewed"),
+        F.expr("count_if(has_negative) AS n_with_negative"),
+        F.expr("count(has_negative) / count(*) AS share_reviewed"),
+    )
+
+
 def headline_figures(products: DataFrame, tagged: DataFrame, lengths: DataFrame) -> DataFrame:
     """One row of the figures that open a report. ``lengths`` comes from ``review_length_quantiles``."""
     catalog = products.selectExpr(

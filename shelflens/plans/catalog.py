@@ -17,9 +17,9 @@ def _saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "search_pages").select("page_path", "body"))
 
 
-def _walk(spark: SparkSession, data_dir: str) -> DataFrame:
+def _plan_and_ids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     parsed = pages.parse_pages(_saved_pages(spark, data_dir), schemas.PRODUCT_ID_ONLY)
-    return collection.walk_searches(read_table(spark, data_dir, "search_plan"), parsed)
+    return read_table(spark, data_dir, "search_plan"), parsed
 
 
 def _with_complete(status: DataFrame) -> DataFrame:
@@ -50,12 +50,14 @@ def page_cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_novelty_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page at which each planned search stops being worth reading, and how many new products it gave."""
-    return _walk(spark, data_dir).select("plan_no", "category", "stop_page", "stop_reason", "n_new")
+    walked = collection.walk_searches(*_plan_and_ids(spark, data_dir))
+    return walked.select("plan_no", "category", "stop_page", "stop_reason", "n_new")
 
 
 def collection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each category's collection gets, and whether any is blocked by a missing or corrupt page."""
-    return _with_complete(materialize(collection.collection_status(collection.apply_quota(_walk(spark, data_dir)))))
+    reached = collection.reached_searches(*_plan_and_ids(spark, data_dir))
+    return _with_complete(materialize(collection.collection_status(reached)))
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

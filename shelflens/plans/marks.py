@@ -28,7 +28,7 @@ _SAVED_MODELS = {
 _PREDICTIONS = "review_id BIGINT, split STRING, mark INT, pred_mark INT"
 _SEARCH = """run_no INT, stage STRING, architecture STRING, learning_rate DOUBLE, dropout DOUBLE,
     best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN"""
-_FINE_TUNING = "run_no INT, learning_rate DOUBLE, length INT, best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN"
+FINE_TUNING_RUNS = "run_no INT, learning_rate DOUBLE, length INT, best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN"
 
 
 def _score(spark: SparkSession, data_dir: str, model: str, rows: str = "true") -> DataFrame:
@@ -145,7 +145,7 @@ def finetune_mark_transformer(
         (run_no, setting.learning_rate, setting.length, fit.best_epoch, fit.best.get("val_macro_f1"), fit is best_fit(fits))
         for run_no, (setting, fit) in enumerate(zip(settings, fits), start=1)
     ]
-    return small_frame(spark, rows, _FINE_TUNING)
+    return small_frame(spark, rows, FINE_TUNING_RUNS)
 
 
 @inputs.empty_without_train_rows(train_marks.RESULTS)

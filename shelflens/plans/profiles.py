@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.jobs.explore import explore
-from shelflens.operators import distributions, profiling
+from shelflens.operators import cleaning, distributions, profiling
 from shelflens.plans import inputs
 from shelflens.sources.tables import read_table
 from shelflens.workspace import materialize_as_table, run_together
@@ -65,3 +65,13 @@ def review_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent content words at each mark."""
     return profiling.top_words(inputs.reviews(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+
+
+def review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category has reviews, and so can appear in a risk list at all."""
+    return profiling.review_coverage(inputs.products(spark, data_dir), inputs.reviews(spark, data_dir))
+
+
+def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings and reviews cleaning keeps, and why it drops the others."""
+    return cleaning.cleaning_losses(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "reviews"))

@@ -41,15 +41,40 @@ observed AS (
 SELECT measure, category, bin, low, high, count(*) FILTER (value >= low AND (value < high OR is_last AND value = high)) AS n
 FROM bins LEFT JOIN observed USING (measure, category) GROUP BY measure, category, bin, low, high"""
 
+_FEATURES = ["rating", "price", "n_reviews", "n_photos", "n_colors", "title_len"]
+
 CORRELATIONS = f"""
 WITH {PRODUCTS},
 observed AS (
-    SELECT nm_id, unnest(['rating', 'price', 'n_reviews', 'n_photos', 'n_colors', 'title_len']) AS feature,
+    SELECT nm_id, unnest({_FEATURES}) AS feature,
            unnest([rating, price, n_reviews, n_photos, n_colors, title_len]) AS value
     FROM products)
-SELECT a.feature AS feature_a, b.feature AS feature_b,
-       CASE WHEN count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 THEN corr(a.value, b.value) END AS r
-FROM observed a JOIN observed b USING (nm_id) GROUP BY a.feature, b.feature"""
+SELECT feature_a, feature_b, r
+FROM (SELECT feature_a, unnest({_FEATURES}) AS feature_b FROM (SELECT unnest({_FEATURES}) AS feature_a))
+LEFT JOIN (SELECT a.feature AS feature_a, b.feature AS feature_b, corr(a.value, b.value) AS r
+           FROM observed a JOIN observed b USING (nm_id) GROUP BY a.feature, b.feature
+           HAVING count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1) USING (feature_a, feature_b)"""
+
+REVIEW_COVERAGE = f"""
+WITH {PRODUCTS}, {CLEAN_REVIEWS}
+SELECT products.category, count(DISTINCT nm_id) AS n_products,
+       count(DISTINCT nm_id) FILTER (review_id IS NOT NULL) AS n_reviewed,
+       count(DISTINCT nm_id) FILTER (mark <= 2) AS n_with_negative, n_reviewed / n_products AS share_reviewed
+FROM products LEFT JOIN clean USING (nm_id) GROUP BY products.category"""
+
+CLEANING_LOSSES = f"""
+WITH {CLEAN_REVIEWS},
+outcomes AS (
+    SELECT 'catalog' AS dataset,
+           CASE WHEN seq > min(seq) OVER (PARTITION BY nm_id) THEN 'repeated'
+                WHEN coalesce(price, 0) <= 0 THEN 'no_price' WHEN rating <= 0 THEN 'no_rating'
+                WHEN n_reviews <= 0 THEN 'no_reviews' ELSE 'kept' END AS outcome
+    FROM listings
+    UNION ALL
+    SELECT 'reviews', CASE WHEN review_id > min(review_id) OVER (PARTITION BY nm_id, text, mark) THEN 'repeated'
+                           WHEN text_norm = '' THEN 'no_text' ELSE 'kept' END
+    FROM normalized)
+SELECT dataset, outcome, count(*) AS n FROM outcomes GROUP BY ALL"""
 
 MARK_DISTRIBUTION = f"""
 WITH {CLEAN_REVIEWS}

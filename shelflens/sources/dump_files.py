@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelflens.operators.joins import join_lookup
 from shelflens.sources.files import Location
 
-MAX_LINES_PER_FILE = 500_000
+MAX_LINES_PER_FILE = 200_000
 
 # Spark does not see names that start with "_" or ".", and cannot open one with a colon.
 _ESCAPES = {"_": "%5F", ".": "%2E", ":": "%3A"}

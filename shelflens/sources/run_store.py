@@ -55,13 +55,12 @@ class RunStore:
     def artifact(self, run_id: str, name: str) -> str:
         return f"{self.root}/artifacts/{run_id}/{name}"
 
-    def append(self, runs: DataFrame | None = None, metrics: DataFrame | None = None) -> None:
+    def append(self, runs: DataFrame, metrics: DataFrame | None = None) -> None:
         """Add records. Metrics go first, so that a run is never visible without them."""
         with self._appending:
             if metrics is not None:
                 metrics.write.parquet(table_path(self.root, "run_metrics"), mode="append")
-            if runs is not None:
-                runs.write.parquet(table_path(self.root, "runs"), mode="append")
+            runs.write.parquet(table_path(self.root, "runs"), mode="append")
 
     def record(self, *finished: Run) -> None:
         """Publish finished runs. Write their artifacts first."""

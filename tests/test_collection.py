@@ -67,7 +67,7 @@ def test_catalog_ends_at_the_quota_or_the_first_bad_page(spark, overlapping, unm
     reasons = {c: "target" if len(ids) >= target else "nodata" if c in blocked else "exhausted" for c, ids in found.items()}
 
     plan, parsed = frames(spark, *overlapping)
-    reached = collection.apply_quota(collection.walk_searches(plan, parsed, MAX_PAGES), target)
+    reached = collection.reached_searches(plan, parsed, target, MAX_PAGES, searches_per_leg=2)
     catalog = collection.catalog_rows(reached, parsed).select("seq", "category", "nm_id")
     assert rows_of(catalog) == [(seq, *row) for seq, row in enumerate(expected, 1)]
     assert dict(rows_of(collection.collection_status(reached).select("category", "reason"))) == reasons
