@@ -14,9 +14,27 @@ from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from shelflens.domain import MARK_EXPERIMENT, MAX_PAGES, PRODUCTS_PER_CATEGORY, RATING_EXPERIMENT, REVIEWS_PER_MARK, SEED
+from shelflens.domain import (
+    MARK_EXPERIMENT,
+    MAX_PAGES,
+    PRODUCTS_PER_CATEGORY,
+    RATING_EXPERIMENT,
+    REVIEWS_PER_MARK,
+    SEED,
+)
 from shelflens.functions.feedback import is_negative
-from shelflens.jobs import collect, diagnose, explore, ingest, prepare, publish, reproduce, snapshot, train_marks, train_rating
+from shelflens.jobs import (
+    collect,
+    diagnose,
+    explore,
+    ingest,
+    prepare,
+    publish,
+    reproduce,
+    snapshot,
+    train_marks,
+    train_rating,
+)
 from shelflens.jobs.project import Project
 from shelflens.models import Model, topics
 from shelflens.models.mark_networks import SEQUENCE_PRESETS
@@ -55,7 +73,12 @@ def build_catalog(
 
 @command
 def resume_catalog(
-    project: Project, plan: str, pages: str, responses: str, target: int = PRODUCTS_PER_CATEGORY, max_pages: int = MAX_PAGES
+    project: Project,
+    plan: str,
+    pages: str,
+    responses: str,
+    target: int = PRODUCTS_PER_CATEGORY,
+    max_pages: int = MAX_PAGES,
 ) -> DataFrame:
     """Fill missing and corrupt pages in the page folder from logged responses, and rebuild the catalog."""
     searches, answers = _table(project, plan, "search_plan"), _table(project, responses, "search_responses")
@@ -147,7 +170,9 @@ def train_rating_models(
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the rating models on the prepared catalog."""
-    presets = _with(PRESETS.values(), epochs=epochs, patience=patience, learning_rate=learning_rate, batch_size=batch_size)
+    presets = _with(
+        PRESETS.values(), epochs=epochs, patience=patience, learning_rate=learning_rate, batch_size=batch_size
+    )
     return train_rating.train_rating_models(project.store, project.catalog_splits.read(), presets, max_trees, seed)
 
 
@@ -168,7 +193,9 @@ def train_mark_models(
 
 
 @command
-def show_runs(project: Project, view: Literal["results", "leaderboard", "families", "overview"] = "results") -> DataFrame:
+def show_runs(
+    project: Project, view: Literal["results", "leaderboard", "families", "overview"] = "results"
+) -> DataFrame:
     """Show the experiment log: test results, runs ranked on val, the best of each family, or all runs."""
     views = {
         "results": experiments.results_summary,

@@ -35,7 +35,12 @@ def prepare_catalog(
 
 
 def prepare_reviews(
-    project: Project, reviews: DataFrame, rules: AspectRules, test_share: float = 0.2, val_share: float = 0.1, seed: int = SEED
+    project: Project,
+    reviews: DataFrame,
+    rules: AspectRules,
+    test_share: float = 0.2,
+    val_share: float = 0.1,
+    seed: int = SEED,
 ) -> Prepared:
     """Write the clean, tagged reviews, their splits stratified by mark, and the train split's class weights."""
     clean = project.clean_reviews.write(rules.tag(clean_reviews(reviews)))

@@ -74,8 +74,9 @@ class Dataset:
                 {path: size for path, size in files.items() if path.startswith(f"splits/split={split}/")}
                 for files in (self.manifest["files"], found_files)
             )
-            same_rows = all(found[key] == self.manifest["fingerprints"][key] for key in (f"{split}_rows", f"{split}_checksum"))
-            return self.name, split, self.run_id, found[f"{split}_rows"], sum(listed.values()), same_rows and listed == present
+            keys = f"{split}_rows", f"{split}_checksum"
+            intact = listed == present and all(found[key] == self.manifest["fingerprints"][key] for key in keys)
+            return self.name, split, self.run_id, found[f"{split}_rows"], sum(listed.values()), intact
 
         schema = "dataset STRING, split STRING, run_id STRING, n_rows BIGINT, n_bytes BIGINT, intact BOOLEAN"
         return small_frame(self.splits.sparkSession, map(check, SPLITS), schema)

@@ -11,7 +11,9 @@ from shelflens.jobs.project import Project
 from shelflens.operators.profiling import catalog_summary, review_summary
 
 
-def take_snapshot(project: Project, catalog: DataFrame | None, reviews: DataFrame | None, today: date | None = None) -> DataFrame:
+def take_snapshot(
+    project: Project, catalog: DataFrame | None, reviews: DataFrame | None, today: date | None = None
+) -> DataFrame:
     """Write the snapshot and return it as stored. Missing or empty inputs get no section.
 
     The project's collection and sampling summaries are included if it has them.
@@ -29,7 +31,9 @@ def take_snapshot(project: Project, catalog: DataFrame | None, reviews: DataFram
     nested = {name: section.select(F.struct("*")).scalar() for name, section in sections.items()}
     collected_at = F.col("collection.collected_at") if "collection" in sections else F.lit(today or date.today())
     document = project.spark.range(0, 1, 1, 1).withColumns(nested)
-    return project.snapshot.write(document.select(collected_at.alias("collected_at"), F.lit("nm_id").alias("link_key"), *sections))
+    return project.snapshot.write(
+        document.select(collected_at.alias("collected_at"), F.lit("nm_id").alias("link_key"), *sections)
+    )
 
 
 def snapshot_figures(snapshot: DataFrame) -> DataFrame:
@@ -37,8 +41,8 @@ def snapshot_figures(snapshot: DataFrame) -> DataFrame:
 
     def figure(field: str, item: str = "''", n: str = "NULL", amount: str = "NULL") -> str:
         section, measure = field.split(".")
-        values = f"'{section}' AS section, '{measure}' AS measure, {item} AS item, bigint({n}) AS n, double({amount}) AS amount"
-        return f"if({section} IS NULL, NULL, struct({values}))"
+        names = f"'{section}' AS section, '{measure}' AS measure, {item} AS item"
+        return f"if({section} IS NULL, NULL, struct({names}, bigint({n}) AS n, double({amount}) AS amount))"
 
     totals = [figure(field, n=field) for field in ("catalog.n_products", "reviews.n_reviews")]
     amounts = [figure(field, amount=field) for field in ("catalog.rating_mean", "catalog.price_median")]

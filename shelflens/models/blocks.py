@@ -78,7 +78,7 @@ def block_count(n_rows: int, preferred: int = 8) -> int:
 
 
 def in_fixed_partitions(frame: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """``count`` partitions by the first column of ``order``, whose contents and order the input's layout cannot change."""
+    """``count`` sorted partitions by the first column of ``order``. The input's layout has no effect on them."""
     return frame.repartition(count, order[0]).sortWithinPartitions(*order)
 
 
@@ -90,7 +90,9 @@ def packed(frame: DataFrame, count: int, order: Sequence[str], build: Callable[[
         if parts := list(batches):
             rows = pa.Table.from_batches(parts)
             block = {"number": rows["number"][0].as_py(), "row_ids": np.empty(0, np.int64), **build(rows)}
-            yield pa.record_batch({"number": [block["number"]], "row_ids": [block["row_ids"]], "payload": [pickle.dumps(block)]})
+            yield pa.record_batch(
+                {"number": [block["number"]], "row_ids": [block["row_ids"]], "payload": [pickle.dumps(block)]}
+            )
 
     numbered = in_fixed_partitions(frame, count, order).withColumn("number", F.spark_partition_id())
     blocks = materialize(numbered.mapInArrow(pack, "number BIGINT, row_ids ARRAY<BIGINT>, payload BINARY")).persist()
@@ -105,7 +107,9 @@ class Blocks:
     frame: DataFrame
     count: int
 
-    def sweep(self, visit: Visit, shared: Any, tables: Mapping[str, Table] | None = None) -> tuple[dict, dict[str, Table]]:
+    def sweep(
+        self, visit: Visit, shared: Any, tables: Mapping[str, Table] | None = None
+    ) -> tuple[dict, dict[str, Table]]:
         """One pass. ``visit(block, shared, its rows of each table)`` returns statistics and new table rows.
 
         The result is the sum of the statistics, and the tables with each reported row replaced by
@@ -123,11 +127,15 @@ class Blocks:
                 for payload, *joined_rows in zip(*batch.columns):
                     block = pickle.loads(payload.as_buffer())
                     ids = block["row_ids"]
-                    rows = {name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held_tables.items()}
+                    rows = {
+                        name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held_tables.items()
+                    }
                     rows |= {name: to_matrix(vectors.values) for name, vectors in zip(joined_names, joined_rows)}
                     statistics, reported = visit(block, parameters, rows)
                     sparse = {name: (ids, vectors) for name, vectors in reported.items() if name in held_tables}
-                    yield _outcome(number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})])
+                    yield _outcome(
+                        number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})]
+                    )
                     for name in reported.keys() - held_tables.keys():
                         yield _outcome(table=[name] * len(ids), row_id=ids, vector=_to_vectors(reported[name]))
 
@@ -171,13 +179,21 @@ class Blocks:
 
 _OUTCOME_DDL = "number BIGINT, payload BINARY, table STRING, row_id BIGINT, vector ARRAY<DOUBLE>"
 _OUTCOME = pa.schema(
-    {"number": pa.int64(), "payload": pa.binary(), "table": pa.string(), "row_id": pa.int64(), "vector": pa.list_(pa.float64())}
+    {
+        "number": pa.int64(),
+        "payload": pa.binary(),
+        "table": pa.string(),
+        "row_id": pa.int64(),
+        "vector": pa.list_(pa.float64()),
+    }
 )
 
 
 def _outcome(**columns: Sequence) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in _OUTCOME], schema=_OUTCOME)
+    return pa.record_batch(
+        [columns.get(field.name, pa.nulls(length, field.type)) for field in _OUTCOME], schema=_OUTCOME
+    )
 
 
 def _to_vectors(matrix: np.ndarray) -> pa.Array:

@@ -35,7 +35,12 @@ class TfidfClassifier:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, max_terms: int = VOCABULARY_SIZE, min_docs: int = 3, penalty: float = 1.0, max_iterations: int = 1000
+        cls,
+        train: DataFrame,
+        max_terms: int = VOCABULARY_SIZE,
+        min_docs: int = 3,
+        penalty: float = 1.0,
+        max_iterations: int = 1000,
     ) -> TfidfClassifier:
         """Minimise the class-weighted sum of log losses plus ``penalty`` times half the sum of squared weights."""
         counts = mark_counts(train)
@@ -47,7 +52,8 @@ class TfidfClassifier:
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
         weight = F.get(F.lit([n_rows / (len(counts) * count) for count in counts.values()]), label)
         # Every partition returns a dense gradient in every iteration, so fewer and larger ones are faster.
-        rows = in_fixed_partitions(train, block_count(n_rows, preferred=4), ["review_id"]).withColumns({"label": label, "weight": weight})
+        rows = in_fixed_partitions(train, block_count(n_rows, preferred=4), ["review_id"])
+        examples = vectorizer.transform(with_terms(rows)).withColumns({"label": label, "weight": weight})
         regression = LogisticRegression(
             family="multinomial",
             weightCol="weight",
@@ -56,14 +62,15 @@ class TfidfClassifier:
             maxIter=max_iterations,
             tol=1e-4,
             probabilityCol="probabilities",
-        ).fit(vectorizer.transform(with_terms(rows)))
+        ).fit(examples)
         to_mark = IndexToString(inputCol="prediction", outputCol="pred_mark", labels=[str(mark) for mark in counts])
         return cls(PipelineModel([*vectorizer.stages, regression, to_mark]))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Also adds the ``probability`` of the predicted mark."""
         probability = F.array_max(vector_to_array("probabilities")).alias("probability")
-        return self.pipeline.transform(with_terms(reviews)).select(*reviews.columns, F.col("pred_mark").cast("int"), probability)
+        scored = self.pipeline.transform(with_terms(reviews))
+        return scored.select(*reviews.columns, F.col("pred_mark").cast("int"), probability)
 
     def save(self, path: str) -> None:
         self.pipeline.write().save(path)

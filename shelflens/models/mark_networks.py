@@ -36,7 +36,9 @@ GRID_DROPOUTS = (0.3, 0.5)
 _INITIAL_VECTOR_DEVIATION = 0.1
 
 
-def with_predicted_marks(reviews: DataFrame, ids: Column, network: Network, weights: Weights, length: int | None) -> DataFrame:
+def with_predicted_marks(
+    reviews: DataFrame, ids: Column, network: Network, weights: Weights, length: int | None
+) -> DataFrame:
     """Add ``pred_mark`` and its ``top_score``. The weights are broadcast; the architecture fixes their size."""
     shared = reviews.sparkSession.sparkContext.broadcast(weights)
 
@@ -50,8 +52,9 @@ def with_predicted_marks(reviews: DataFrame, ids: Column, network: Network, weig
 
 
 def as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
-    columns = "review_id AS key", "split", f"mark - {MARKS[0]} AS label", "ids", "cast(array() AS ARRAY<DOUBLE>) AS features"
-    return reviews.withColumn("ids", ids).selectExpr(*columns)
+    no_features = F.array().cast("array<double>")
+    examples = reviews.withColumns({"label": F.col("mark") - MARKS[0], "ids": ids, "features": no_features})
+    return examples.selectExpr("review_id AS key", "split", "label", "ids", "features")
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,8 @@ class WordTrainer:
 
     def _start(self, trial: Trial) -> tuple[Weights, Table]:
         rng = np.random.default_rng(self.trainer.seed)
-        vectors = _INITIAL_VECTOR_DEVIATION * rng.standard_normal((len(self.tokens), trial.network.embedding_size), np.float32)
+        shape = len(self.tokens), trial.network.embedding_size
+        vectors = _INITIAL_VECTOR_DEVIATION * rng.standard_normal(shape, np.float32)
         vectors[PAD_ID] = 0
         return trial.network.initial_weights(rng), embedding_table(vectors)
 
@@ -136,7 +140,9 @@ def word_trainer(
     train = reviews.where("split = 'train'")
     tokens = vocabulary_tokens(word_vocabulary(train, vocabulary_size))
     counts = mark_counts(train)
-    class_weights = tuple(sum(counts.values()) / (len(MARKS) * counts[mark]) if mark in counts else 0.0 for mark in MARKS)
+    class_weights = tuple(
+        sum(counts.values()) / (len(MARKS) * counts[mark]) if mark in counts else 0.0 for mark in MARKS
+    )
     examples = as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
     with trainer_for(examples, CrossEntropy(class_weights), seed, length) as trainer:
         yield WordTrainer(trainer, tokens)

@@ -56,9 +56,12 @@ class TransformerClassifier:
     def predict(self, reviews: DataFrame) -> DataFrame:
         if len(self.weights.get("output.bias", ())) != len(MARKS):
             raise ValueError(f"This transformer has no output layer for {len(MARKS)} marks. Fine-tune it first.")
-        return with_predicted_marks(reviews, self._ids(reviews.sparkSession, self.length), self.network, self.weights, None)
+        ids = self._ids(reviews.sparkSession, self.length)
+        return with_predicted_marks(reviews, ids, self.network, self.weights, length=None)
 
-    def fine_tune(self, reviews: DataFrame, settings: FineTuning, seed: int = SEED) -> tuple[Fit, TransformerClassifier]:
+    def fine_tune(
+        self, reviews: DataFrame, settings: FineTuning, seed: int = SEED
+    ) -> tuple[Fit, TransformerClassifier]:
         """Train all weights under a new output layer. The loss is unweighted, so balance the train rows first."""
         trial = Trial(
             "bert",

@@ -33,13 +33,16 @@ class ConvolutionalNetwork:
         kept = np.minimum(np.count_nonzero(ids, axis=1) + max(self.widths), ids.shape[1])
         texts, places = np.nonzero(np.arange(ids.shape[1] + gap) < (kept + gap)[:, None])
         starts, beyond = np.flatnonzero(places == 0), places - kept[texts]
-        line = np.pad(np.where(beyond < 0, ids[texts, np.minimum(places, ids.shape[1] - 1)], border), gap, constant_values=border)
+        words = np.where(beyond < 0, ids[texts, np.minimum(places, ids.shape[1] - 1)], border)
+        line = np.pad(words, gap, constant_values=border)
 
         taps = {width: np.split(batch.weights[f"conv{width}.weight"], width) for width in self.widths}
         scores, maxima = {}, {}
         for width in self.widths:
             windows = line[gap - width // 2 :]
-            scores[width] = sum((table @ tap)[windows[shift : shift + len(texts)]] for shift, tap in enumerate(taps[width]))
+            scores[width] = sum(
+                (table @ tap)[windows[shift : shift + len(texts)]] for shift, tap in enumerate(taps[width])
+            )
             # An even width has one more place than the text has vectors.
             scores[width][beyond >= 1 - width % 2] = -np.inf
             maxima[width] = np.maximum.reduceat(scores[width], starts)

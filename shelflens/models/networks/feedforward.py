@@ -58,7 +58,8 @@ class PooledNetwork:
     dropout: float = 0.2
 
     def initial_weights(self, rng: np.random.Generator) -> Weights:
-        return linear_weights(rng, "hidden", self.embedding_size, self.hidden) | linear_weights(rng, "output", self.hidden, len(MARKS))
+        hidden = linear_weights(rng, "hidden", self.embedding_size, self.hidden)
+        return hidden | linear_weights(rng, "output", self.hidden, len(MARKS))
 
     def forward(self, batch: Pass, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
         texts, places = np.nonzero(ids)

@@ -136,7 +136,8 @@ class Pass:
         """Training uses the batch's own moments and tracks them; prediction uses the tracked ones."""
         mean, variance = self.weights[f"{name}.mean"], self.weights[f"{name}.variance"]
         if not self.rng:
-            return (x - mean) / np.sqrt(variance + epsilon) * self.weights[f"{name}.weight"] + self.weights[f"{name}.bias"]
+            z = (x - mean) / np.sqrt(variance + epsilon)
+            return z * self.weights[f"{name}.weight"] + self.weights[f"{name}.bias"]
         if len(x) > 1:
             mean += momentum * (x.mean(axis=0) - mean)
             variance += momentum * (x.var(axis=0, ddof=1) - variance)

@@ -47,7 +47,9 @@ def _resize(states: np.ndarray, n_rows: int) -> np.ndarray:
 
 def _resize_gradient(gradient: np.ndarray, n_rows: int) -> np.ndarray:
     """The gradient of the ``n_rows`` states that ``_resize`` was given."""
-    return gradient if len(gradient) == n_rows else np.vstack([gradient[: n_rows - 1], gradient[n_rows - 1 :].sum(axis=0)])
+    if len(gradient) == n_rows:
+        return gradient
+    return np.vstack([gradient[: n_rows - 1], gradient[n_rows - 1 :].sum(axis=0)])
 
 
 def _read(batch: Pass, name: str, places: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], None]]:

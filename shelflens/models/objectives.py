@@ -1,4 +1,4 @@
-"""What a network is trained to minimise, and the metrics that judge it.
+"""What a network is trained to minimise, and the metrics that it is measured by.
 
 Metrics are computed from tallies, which can be summed over batches and blocks.
 """

@@ -35,13 +35,17 @@ def save_network(spark: SparkSession, path: str, network: Network, weights: Weig
     folder, archive = Location.of(spark, path), io.BytesIO()
     np.savez(archive, **weights)
     (folder / "weights.npz").write_bytes(archive.getvalue())
-    (folder / "network.json").write_json({"architecture": type(network).__name__, "network": asdict(network), **settings})
+    (folder / "network.json").write_json(
+        {"architecture": type(network).__name__, "network": asdict(network), **settings}
+    )
 
 
 def load_network(spark: SparkSession, path: str) -> tuple[Network, Weights, dict[str, Any]]:
     folder = Location.of(spark, path)
     settings = (folder / "network.json").read_json()
-    fields = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.pop("network").items()}
+    fields = {
+        name: tuple(value) if isinstance(value, list) else value for name, value in settings.pop("network").items()
+    }
     weights = dict(np.load(io.BytesIO((folder / "weights.npz").read_bytes())))
     return _ARCHITECTURES[settings.pop("architecture")](**fields), weights, settings
 

@@ -41,7 +41,10 @@ def lda_topics(
     word_row, total_row = F.xxhash64("category", "word"), F.xxhash64("category", F.lit(""))
     counts = materialize(counts)
     words = counts.selectExpr("category", "explode(array(word, '')) AS word").distinct().withColumn("row_id", word_row)
-    noise = [F.when(F.col("word") == "", 0).otherwise(draw(seed, f"topic {topic}", "word") / 2.0**63) for topic in range(n_topics)]
+    noise = [
+        F.when(F.col("word") == "", 0).otherwise(draw(seed, f"topic {topic}", "word") / 2.0**63)
+        for topic in range(n_topics)
+    ]
     start = words.select("row_id", F.array(*[1 + entry / 2 for entry in noise]).alias("vector"))
     tables = {"topics": parameter_table(start, n_topics, max_held_values)}
 
@@ -69,13 +72,17 @@ def _build_count_block(entries: pa.Table) -> Block:
     return {"row_ids": row_ids, "words": rows[0], "totals": rows[1], "reviews": reviews, **counts}
 
 
-def _expected_counts(prior: float, block: Block, _: None, tables: dict[str, np.ndarray]) -> tuple[dict, dict[str, np.ndarray]]:
+def _expected_counts(
+    prior: float, block: Block, _: None, tables: dict[str, np.ndarray]
+) -> tuple[dict, dict[str, np.ndarray]]:
     """Infer each review's topic mixture, and divide its word counts among the topics."""
     logs, reviews, words, totals = _digamma(tables["topics"].T), block["reviews"], block["words"], block["totals"]
-    affinity = np.exp(logs[:, words] - logs[:, totals])
-    shares = affinity * (block["counts"] / affinity.sum(axis=0))
+    affinity = np.exp(logs.take(words, axis=1) - logs.take(totals, axis=1))
+    lengths = np.bincount(reviews)
+    starts, shares = np.cumsum(lengths) - lengths, affinity * (block["counts"] / affinity.sum(axis=0))
     for _ in range(_MIXTURE_ITERATIONS):
-        shares = affinity * np.exp(_digamma(_sum_by(reviews, shares) + prior))[:, reviews]
+        mixtures = np.exp(_digamma(np.add.reduceat(shares, starts, axis=1) + prior))
+        shares = affinity * np.repeat(mixtures, lengths, axis=1)
         shares *= block["counts"] / shares.sum(axis=0)
     # Each of a word's reviews adds its part of the word's prior, so the sums are the new model as they stand.
     shares += prior / block["n_docs"]
@@ -114,7 +121,8 @@ def nmf_topics(
     vocabulary = spark.createDataFrame(chosen.append_column("term_id", pa.array(range(len(chosen)))))
     entries = tfidf_weights(texts, F.broadcast(vocabulary), stop_words).where("term_id IS NOT NULL")
     count = block_count(int(chosen["n_docs"].to_numpy().sum()))
-    with packed(entries.select("review_id", "term_id", "weight"), count, ["review_id", "term_id"], _build_weight_block) as blocks:
+    cell = ["review_id", "term_id"]
+    with packed(entries.select(*cell, "weight"), count, cell, _build_weight_block) as blocks:
         topics, error = _factorize(blocks, np.random.default_rng(seed).random((n_topics, len(chosen))))
 
     terms = chosen["term"].to_pylist()
@@ -126,7 +134,9 @@ def nmf_topics(
     return small_frame(spark, rows, schema)
 
 
-def _factorize(blocks: Blocks, topics: np.ndarray, max_passes: int = 200, tolerance: float = 1e-3) -> tuple[np.ndarray, float]:
+def _factorize(
+    blocks: Blocks, topics: np.ndarray, max_passes: int = 200, tolerance: float = 1e-3
+) -> tuple[np.ndarray, float]:
     """Alternating non-negative least squares. Returns H and the relative error.
 
     W is never assembled: each block solves its own rows and reports only WᵀX and WᵀW. The passes end

@@ -81,36 +81,45 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
 
 @dataclass
 class _Training:
-    """A fit in progress. ``unjudged`` holds the train metrics of an epoch that is not validated yet."""
+    """A fit in progress. ``unvalidated`` holds the train metrics of an epoch that is not validated yet."""
 
     fit: Fit
     weights: Weights
     embedding: Table | None
-    unjudged: dict[str, float] | None = None
+    unvalidated: dict[str, float] | None = None
 
     def orders(self) -> dict:
         """Train ahead of the validation result, unless that result may end the trial."""
-        validate = self.unjudged is not None
+        validate = self.unvalidated is not None
         trained = len(self.fit.history) + validate
-        return {"weights": self.weights, "validate": validate, "epoch": None if self.fit.would_end_at(trained) else trained + 1}
+        return {
+            "weights": self.weights,
+            "validate": validate,
+            "epoch": None if self.fit.would_end_at(trained) else trained + 1,
+        }
 
     def absorb(self, objective: Objective, sums: dict, embedding: Table | None) -> None:
-        if self.unjudged is not None:
-            self._judge(objective, sums.get("val"))
+        if self.unvalidated is not None:
+            self._close_epoch(objective, sums.get("val"))
         if "train" in sums:
             self.weights = {name: total / np.float32(sums["n"]) for name, total in sums["weights"].items()}
             self.embedding = embedding
-            self.unjudged = {"train_loss": sums["loss"] / sums["n"], **_prefixed("train", objective.metrics(sums["train"]))}
+            self.unvalidated = {
+                "train_loss": sums["loss"] / sums["n"],
+                **_prefixed("train", objective.metrics(sums["train"])),
+            }
 
-    def _judge(self, objective: Objective, val_tally: np.ndarray | None) -> None:
-        """Only a strict improvement counts. Without val rows there is nothing to stop on, and the latest epoch is kept."""
+    def _close_epoch(self, objective: Objective, val_tally: np.ndarray | None) -> None:
+        """Only a strict improvement counts. Without val rows, the latest epoch is kept."""
         fit = self.fit
-        fit.history.append(self.unjudged | ({} if val_tally is None else _prefixed("val", objective.metrics(val_tally))))
+        fit.history.append(
+            self.unvalidated | ({} if val_tally is None else _prefixed("val", objective.metrics(val_tally)))
+        )
         badness = objective.badness(fit.history[-1])
         if badness < fit.badness or val_tally is None or not fit.best_epoch:
             fit.weights, fit.embedding = self.weights, self.embedding
             fit.best_epoch, fit.badness = len(fit.history), min(fit.badness, badness)
-        self.unjudged = None
+        self.unvalidated = None
 
 
 def _prefixed(split: str, metrics: dict[str, float]) -> dict[str, float]:

@@ -22,6 +22,7 @@ from shelflens.domain import MAX_PAGES, PRODUCTS_PER_CATEGORY
 from shelflens.functions import products
 from shelflens.operators.pages import flatten_products
 from shelflens.operators.ranking import number_rows, with_preceding
+from shelflens.sizing import shuffle_width
 from shelflens.workspace import materialize
 
 STALE_PAGES = 3
@@ -59,7 +60,7 @@ def walk_searches(
     schema = to_arrow_schema(StructType.fromDDL(_WALK))
 
     def walk(informed: DataFrame) -> DataFrame:
-        legs = informed.groupBy("category", "leg")
+        legs = informed.repartition(shuffle_width(plan.sparkSession), "category", "leg").groupBy("category", "leg")
         return materialize(legs.applyInArrow(lambda leg: _walk_leg(leg, max_pages, stale_pages, schema), _WALK))
 
     walked = walk(visits.withColumn("met_before", F.lit(None).cast("array<bigint>")))

@@ -56,7 +56,8 @@ def risk_report(scored: DataFrame, tagged: DataFrame, length: int = 10) -> DataF
     if not 0 <= length <= MAX_REPORT_LENGTH:
         raise ValueError(f"A report lists 0 to {MAX_REPORT_LENGTH:,} products; fix_priorities has no limit.")
     columns = ("nm_id", "category", "brand", "n_reviews", "rating")
-    lowest = reviewed_products(scored, tagged).select(*columns, "pred_rating").orderBy("pred_rating", "nm_id").limit(length)
+    candidates = reviewed_products(scored, tagged).select(*columns, "pred_rating")
+    lowest = candidates.orderBy("pred_rating", "nm_id").limit(length)
     rows = [(rank, *row) for rank, row in enumerate(lowest.collect(), start=1)]
     riskiest = small_frame(scored.sparkSession, rows, f"risk_rank INT, {lowest.schema.toDDL()}")
     complaints = main_complaints(tagged.where(F.col("nm_id").isin([nm_id for _, nm_id, *_ in rows])))

@@ -85,5 +85,6 @@ def word_ids(spark: SparkSession, tokens: Sequence[str], length: int | None) ->
 
 def encode_sequences(reviews: DataFrame, tokens: Sequence[str], length: int = SEQUENCE_WORDS) -> DataFrame:
     """Add ``label`` from 0, and ``token_ids`` of exactly ``length`` entries."""
-    encoded = reviews.withColumns({"label": F.col("mark") - 1, "token_ids": word_ids(reviews.sparkSession, tokens, length)})
-    return encoded.withColumn("token_ids", F.expr(f"concat(token_ids, array_repeat({PAD_ID}, {length} - size(token_ids)))"))
+    encoded = reviews.withColumn("token_ids", word_ids(reviews.sparkSession, tokens, length))
+    padded = F.expr(f"concat(token_ids, array_repeat({PAD_ID}, {length} - size(token_ids)))")
+    return encoded.withColumns({"label": F.col("mark") - 1, "token_ids": padded})

@@ -51,7 +51,11 @@ def approximate_quantiles(
     """One row per group, measure and percent, from mergeable sketches with a rank error of n / ``accuracy``."""
     fractions = [percent / 100 for percent in percents]
     sketches = [F.percentile_approx(F.col(name).cast("double"), fractions, accuracy).alias(name) for name in measures]
-    long = frame.groupBy(by).agg(F.count("*").alias("n"), *sketches).unpivot([by, "n"], list(measures), "measure", "estimate")
+    long = (
+        frame.groupBy(by)
+        .agg(F.count("*").alias("n"), *sketches)
+        .unpivot([by, "n"], list(measures), "measure", "estimate")
+    )
     by_percent = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "estimate"))
     return long.select(by, "measure", "n", by_percent).select(by, "measure", "pct", "n", "estimate")
 
@@ -60,12 +64,12 @@ def box_stats(frame: DataFrame, value: str, by: str) -> DataFrame:
     """Per group: quartiles, whiskers within 1.5 interquartile ranges, and the outliers on each side."""
     counts = value_counts(frame, value, [by])
     quartiles = exact_quantiles(counts, {"q1": 25, "median": 50, "q3": 75}, [by])
-    judged = join_lookup(counts, quartiles, by).selectExpr(
+    fenced = join_lookup(counts, quartiles, by).selectExpr(
         "*",
         f"value < q1 - 1.5D * (q3 - q1) - {_FENCE_TOLERANCE} AS low",
         f"value > q3 + 1.5D * (q3 - q1) + {_FENCE_TOLERANCE} AS high",
     )
-    return judged.groupBy(by, "n", "q1", "median", "q3").agg(
+    return fenced.groupBy(by, "n", "q1", "median", "q3").agg(
         F.expr("least(min(if(low OR high, NULL, value)), q1) AS whisker_low"),
         F.expr("greatest(max(if(low OR high, NULL, value)), q3) AS whisker_high"),
         F.expr("sum(if(low, count, 0)) AS n_low"),
@@ -106,7 +110,8 @@ def histograms(frame: DataFrame, wanted: Mapping[str, Histogram]) -> DataFrame:
         for measure, spec in wanted.items()
         for index, (low, high) in enumerate(zip(spec.edges, spec.edges[1:]))
     ]
-    dense = filled.join(F.broadcast(small_frame(spark, bins, "measure STRING, bin INT, low DOUBLE, high DOUBLE")), "measure")
+    edges = small_frame(spark, bins, "measure STRING, bin INT, low DOUBLE, high DOUBLE")
+    dense = filled.join(F.broadcast(edges), "measure")
     return dense.selectExpr("measure", "group", "bin", "low", "high", "zeroifnull(try_element_at(counts, bin)) AS n")
 
 

@@ -86,7 +86,8 @@ def crossfit_brand_codes(train: DataFrame, n_folds: int = N_FOLDS, seed: int = S
     held_out = F.expr(f"array({', '.join(_rating_moments(f'fold != {fold + 1}') for fold in range(n_folds))})")
     brands = folded.groupBy("brand").agg(held_out.alias("own")).withColumn("overall", folded.agg(held_out).scalar())
     codes = brands.selectExpr("brand", f"zip_with(own, overall, (b, o) -> {_shrunk_mean('b', 'o')}) AS fold_codes")
-    return join_lookup(folded, codes, "brand").withColumn("brand_code", F.expr("fold_codes[fold - 1]")).drop("fold_codes")
+    coded = join_lookup(folded, codes, "brand")
+    return coded.withColumn("brand_code", F.expr("fold_codes[fold - 1]")).drop("fold_codes")
 
 
 def number_brands(train: DataFrame) -> DataFrame:
@@ -129,14 +130,20 @@ class TabularEncoder:
 
     def _assemble(self, coded: DataFrame) -> DataFrame:
         numbers = z_scores(self.scales)
-        one_hot = F.transform(F.lit(list(self.categories)), lambda known: known.eqNullSafe(F.col("category")).cast("int"))
+        one_hot = F.transform(
+            F.lit(list(self.categories)), lambda known: known.eqNullSafe(F.col("category")).cast("int")
+        )
         features = F.concat(F.array(*numbers), F.col("category_hot").cast("array<double>"), F.array("brand_code"))
         return coded.withColumns({**numbers, "category_hot": one_hot}).withColumn("features", features)
 
     @property
     def feature_names(self) -> list[str]:
         """The names of the entries of ``features``."""
-        return [*(f"z_{name}" for name in NUMERIC_FEATURES), *(f"category={name}" for name in self.categories), "brand_code"]
+        return [
+            *(f"z_{name}" for name in NUMERIC_FEATURES),
+            *(f"category={name}" for name in self.categories),
+            "brand_code",
+        ]
 
     def save(self, path: str) -> None:
         overwrite_table(self.brands.codes, f"{path}/brand_codes")

@@ -116,7 +116,13 @@ def best_per_family(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     winners = materialize(families.agg(F.min("run").alias("run"), F.count("*").alias("n_candidates")))
     overall = winners.groupBy("contest").agg(F.min("run")["run_id"].alias("best_id"))
     return join_lookup(winners, overall, "contest").selectExpr(
-        "contest.*", "family", "run.run_id", "run.run_name", "run.score", "n_candidates", "run.run_id = best_id AS best_overall"
+        "contest.*",
+        "family",
+        "run.run_id",
+        "run.run_name",
+        "run.score",
+        "n_candidates",
+        "run.run_id = best_id AS best_overall",
     )
 
 
@@ -144,7 +150,9 @@ def results_summary(runs: DataFrame, metrics: DataFrame) -> DataFrame:
     return placed.withColumns({"score": F.bround("score", 4), "mae": F.bround("mae", 4)}).drop("model_task")
 
 
-def replay_early_stopping(runs: DataFrame, metrics: DataFrame, rating_patience: int = 10, mark_patience: int = 3) -> DataFrame:
+def replay_early_stopping(
+    runs: DataFrame, metrics: DataFrame, rating_patience: int = 10, mark_patience: int = 3
+) -> DataFrame:
     """Per run: its best epoch, the epoch at which patience ran out, and how many epochs it trained beyond.
 
     Only a strict improvement on every earlier epoch resets patience. NaN never improves.
@@ -162,17 +170,17 @@ def replay_early_stopping(runs: DataFrame, metrics: DataFrame, rating_patience:
     def look_back(frame: DataFrame, **measures: tuple[str, Column]) -> DataFrame:
         return with_preceding(materialize(frame), measures, ["step"], ["run_id"], F.expr("step div 65536"))
 
-    judged = look_back(epochs, n_earlier=("sum", F.lit(1)), lowest=("min", F.col("loss"))).withColumn(
-        "gain", F.expr("if(loss < lowest OR (lowest IS NULL AND loss IS NOT NULL), struct(n_earlier, step, value), NULL)")
-    )
-    tracked = look_back(judged, earlier_gain=("max", F.col("gain"))).selectExpr(
+    improves = F.expr("loss < lowest OR (lowest IS NULL AND loss IS NOT NULL)")
+    numbered = look_back(epochs, n_earlier=("sum", F.lit(1)), lowest=("min", F.col("loss")))
+    compared = numbered.withColumn("gain", F.when(improves, F.struct("n_earlier", "step", "value")))
+    tracked = look_back(compared, earlier_gain=("max", F.col("gain"))).selectExpr(
         "run_id",
         "struct(n_earlier, step, coalesce(gain, earlier_gain) AS best) AS epoch",
         f"if(task = 'rating', {rating_patience}, {mark_patience}) AS patience",
     )
+    out_of_patience = F.expr("epoch.n_earlier - coalesce(epoch.best.n_earlier, -1) >= patience")
     ends = tracked.groupBy("run_id").agg(
-        F.expr("min(epoch) FILTER (WHERE epoch.n_earlier - coalesce(epoch.best.n_earlier, -1) >= patience) AS exhausted"),
-        F.expr("max(epoch) AS last"),
+        F.min(F.when(out_of_patience, F.col("epoch"))).alias("exhausted"), F.max("epoch").alias("last")
     )
     return ends.withColumn("stop", F.coalesce("exhausted", "last")).selectExpr(
         "run_id",

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import evaluated_once
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has one row per key.
 
     The lookup grows with the data, so there is no broadcast hint: Spark broadcasts it only while it
     is under the session's size threshold. Beyond that, adaptive execution splits hot partitions, but
     only if both sides come straight out of a shuffle. A lookup that was aggregated by the same key
     would not, so its key is re-issued as a new column that carries no partitioning.
+
+    An inner join is run as a left join and a filter. Otherwise Spark could broadcast ``rows``, which
+    look small when they are compressed, and a hot key's work would all fall to one task.
     """
-    reissued = key if isinstance(key, str) else key[0]
-    return rows.join(lookup.withColumn(reissued, evaluated_once(F.col(reissued))), key, how)
+    first = key if isinstance(key, str) else key[0]
+    reissued = lookup.withColumn(first, evaluated_once(F.col(first)))
+    if how == "left":
+        return rows.join(reissued, key, "left")
+    joined = rows.where(F.col(first).isNotNull()).join(reissued.withColumn("_found", F.lit(True)), key, "left")
+    return joined.withColumn("_found", evaluated_once(F.col("_found"))).where("_found").drop("_found")

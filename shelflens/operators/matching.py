@@ -27,11 +27,15 @@ def matched_lines(lines: DataFrame, categories: DataFrame) -> DataFrame:
     A valid review has a mark and a text. The join comes before the parse, because a marketplace-wide
     dump is mostly about products outside the catalog.
     """
-    listed = join_lookup(lines.withColumn("nm_id", evaluated_once(feedback.likely_id(F.col("line")))), categories, "nm_id")
-    parsed = listed.withColumn("feedback", evaluated_once(feedback.parse_feedback("line")))
-    stripped = parsed.where("feedback.nmId = nm_id").withColumn("text", evaluated_once(strip("feedback.text")))
-    mark = F.when(F.col("text") != "", feedback.mark_of(F.col("feedback")))
-    return stripped.select("line_id", "nm_id", "category", mark.alias("mark"), "feedback.color", "text", "feedback.answer")
+    keyed = lines.withColumn("nm_id", evaluated_once(feedback.likely_id(F.col("line"))))
+    return (
+        join_lookup(keyed, categories, "nm_id")
+        .withColumn("feedback", evaluated_once(feedback.parse_feedback("line")))
+        .where("feedback.nmId = nm_id")
+        .withColumn("text", evaluated_once(strip("feedback.text")))
+        .withColumn("mark", evaluated_once(F.when(F.col("text") != "", feedback.mark_of(F.col("feedback")))))
+        .select("line_id", "nm_id", "category", "mark", "feedback.color", "text", "feedback.answer")
+    )
 
 
 def valid_reviews(matched: DataFrame) -> DataFrame:

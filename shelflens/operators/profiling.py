@@ -135,7 +135,9 @@ def headline_figures(products: DataFrame, tagged: DataFrame, lengths: DataFrame)
         F.count_if(is_negative()).alias("n_negative"),
         (100 * F.avg(F.when(is_negative(), any_aspect().cast("int")))).alias("pct_negative_explained"),
     )
-    sections = tagged.agg(reviews.alias("reviews")).withColumns({"catalog": catalog.scalar(), "medians": medians.scalar()})
+    sections = tagged.agg(reviews.alias("reviews")).withColumns(
+        {"catalog": catalog.scalar(), "medians": medians.scalar()}
+    )
     return sections.select("catalog.*", "reviews.*", "medians.*")
 
 

@@ -53,10 +53,11 @@ def with_preceding(
         aggregate, combine = _AGGREGATES[kind]
         totals.append(aggregate(value).alias(name))
         carried.append(aggregate(name).over(buckets).alias(name))
-        combined[name] = combine(F.lit(None) if in_one_bucket else F.col(f"_carried.{name}"), aggregate(value).over(rows))
+        carry = F.lit(None) if in_one_bucket else F.col(f"_carried.{name}")
+        combined[name] = combine(carry, aggregate(value).over(rows))
 
     if in_one_bucket:
-        return frame.coalesce(1).withColumns(combined).drop("_slot")
+        return frame.withColumns(combined).drop("_slot")
     offsets = frame.groupBy("_slot").agg(*totals).select("_slot", F.struct(*carried).alias("_carried"))
     return frame.join(offsets, "_slot", "left").withColumns(combined).drop("_slot", "_carried")
 

@@ -79,7 +79,9 @@ def deal_by_quota(
     shift = 64 - _BITS_PER_PASS
     histograms = _histograms(draws, shift)
     sizes = {key: sum(count for _, count in histogram) for key, histogram in histograms.items()}
-    cuts = {key: [_Cut(key, rank, sizes[key]) for rank in accumulate(parts)] for key, parts in quotas_for(sizes).items()}
+    cuts = {
+        key: [_Cut(key, rank, sizes[key]) for rank in accumulate(parts)] for key, parts in quotas_for(sizes).items()
+    }
 
     pending = [cut for class_cuts in cuts.values() for cut in class_cuts if not cut.found]
     while pending:

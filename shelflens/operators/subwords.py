@@ -43,7 +43,9 @@ def subword_ids(spark: SparkSession, text: str, tokenizer_file: str, model_lengt
         if model_length:
             tokenizer.enable_truncation(model_length)
         for texts in batches:
-            encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=bool(model_length))
+            encodings = tokenizer.encode_batch_fast(
+                texts.fill_null("").to_pylist(), add_special_tokens=bool(model_length)
+            )
             yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     return encode(text)

@@ -41,7 +41,8 @@ def term_counts(reviews: DataFrame, vocabulary: DataFrame, stop_words: Collectio
     shuffled once, before they are split; the counting and any later step per review reuse that partitioning.
     """
     own = [name for name in reviews.columns if name != "text_norm"]
-    found = with_terms(reviews.repartition("review_id"), stop_words).select(*own, F.explode_outer("terms").alias("found"))
+    listed = with_terms(reviews.repartition("review_id"), stop_words)
+    found = listed.select(*own, F.explode_outer("terms").alias("found"))
     known = found.join(vocabulary.select("term"), F.col("found") == F.col("term"), "left")
     return known.groupBy(*own, "term").count().join(vocabulary, "term", "left")
 
@@ -57,13 +58,18 @@ def tfidf_weights(reviews: DataFrame, vocabulary: DataFrame, stop_words: Collect
     return weights.drop("length").fillna({"term": "", "weight": 0.0})
 
 
-def topic_term_counts(reviews: DataFrame, stop_words: Collection[str], min_docs: int = 5, max_share: float = 0.5) -> DataFrame:
+def topic_term_counts(
+    reviews: DataFrame, stop_words: Collection[str], min_docs: int = 5, max_share: float = 0.5
+) -> DataFrame:
     """Each review's counts of the words that are neither rare nor ubiquitous within its category."""
-    documents = materialize(reviews.select("review_id", "category", text.topic_tokens("text_norm", stop_words).alias("words")))
+    documents = materialize(
+        reviews.select("review_id", "category", text.topic_tokens("text_norm", stop_words).alias("words"))
+    )
     sizes = documents.groupBy("category").agg(F.count("*").alias("n_reviews"))
     spread = documents.selectExpr("category", "explode(array_distinct(words)) AS word").groupBy("category", "word")
     frequent = spread.agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= min_docs)
     vocabulary = join_lookup(frequent, sizes, "category").where(F.col("n_docs") <= max_share * F.col("n_reviews"))
     words = documents.selectExpr("review_id", "category", "explode(words) AS word")
-    known = join_lookup(words, vocabulary, ["category", "word"]).groupBy("review_id", "category", "word", "n_docs").count()
-    return known.selectExpr("review_id", "category", "word", "int(count) AS n", "n_docs")
+    known = join_lookup(words, vocabulary, ["category", "word"])
+    counts = known.groupBy("review_id", "category", "word", "n_docs").count()
+    return counts.selectExpr("review_id", "category", "word", "int(count) AS n", "n_docs")

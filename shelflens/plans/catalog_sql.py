@@ -5,7 +5,8 @@ _PLAN = "plan AS (SELECT *, category || '/' || sha1(query_text || '|' || sort_or
 _PAGES = """
 parsed AS (
     SELECT page_path, saved_at,
-           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY'
+               THEN json_extract(body, '$[*]') END END AS items
     FROM search_pages)"""
 
 _SIGHTINGS = """
@@ -66,7 +67,8 @@ def _walk(pages: str) -> str:
         FROM (SELECT *, printf('%s/page_%03d.json', folder, page_no) AS page_path,
                      list_distinct(list_concat(met, [id FOR id IN ids IF id != 0])) AS now_met
               FROM (SELECT category, met, entry_no + (stop_reason IS NOT NULL)::INT AS entry_no,
-                           if(stop_reason IS NULL, page_no + 1, 1) AS page_no, if(stop_reason IS NULL, stale, 0) AS stale
+                           if(stop_reason IS NULL, page_no + 1, 1) AS page_no,
+                           if(stop_reason IS NULL, stale, 0) AS stale
                     FROM steps)
               JOIN entries USING (category, entry_no)
               LEFT JOIN page_ids ON path = printf('%s/page_%03d.json', folder, page_no)))

@@ -6,7 +6,9 @@ from shelflens.plans.feedback_sql import matched_lines
 from shelflens.plans.inputs_sql import CLEAN_REVIEWS, MENTIONS, PRODUCTS, SCORED_PRODUCTS, clean_products, clean_reviews
 
 _FLAG_COLUMNS = ", ".join(f"count(*) FILTER (aspect = '{aspect}') > 0 AS aspect_{aspect}" for aspect in ASPECTS)
-_FLAGS = f"flags AS (SELECT review_id, {_FLAG_COLUMNS} FROM reviews LEFT JOIN mentions USING (review_id) GROUP BY review_id)"
+_FLAGS = (
+    f"flags AS (SELECT review_id, {_FLAG_COLUMNS} FROM reviews LEFT JOIN mentions USING (review_id) GROUP BY review_id)"
+)
 _SHARES = ", ".join(f"avg(aspect_{aspect}::INT) AS share_{aspect}" for aspect in ASPECTS)
 
 # Each reviewed product's reasons, ranked.
@@ -37,7 +39,8 @@ SELECT * FROM riskiest"""
 
 FIX_PRIORITIES = f"""
 WITH {PRODUCTS}, {SCORED_PRODUCTS}, {CLEAN_REVIEWS}, {MENTIONS}, {_REASONS}
-SELECT dense_rank() OVER (ORDER BY pred_rating, nm_id) AS risk_rank, nm_id, pred_rating, n_base, reason_rank, aspect, n_mentions
+SELECT dense_rank() OVER (ORDER BY pred_rating, nm_id) AS risk_rank, nm_id, pred_rating, n_base, reason_rank, aspect,
+       n_mentions
 FROM scored JOIN reasons USING (nm_id) WHERE pred_rating < 4.5"""
 
 ASPECT_FLAGS = f"WITH {CLEAN_REVIEWS}, {MENTIONS}, {_FLAGS} SELECT * FROM flags"
@@ -62,7 +65,8 @@ FROM clean JOIN flags USING (review_id) LEFT JOIN leaders USING (category) WHERE
 
 ASPECT_EXAMPLES = f"""
 WITH {CLEAN_REVIEWS}, {MENTIONS}
-SELECT aspect, row_number() OVER (PARTITION BY aspect ORDER BY review_id)::INT AS example_no, review_id, category, mark, text
+SELECT aspect, row_number() OVER (PARTITION BY aspect ORDER BY review_id)::INT AS example_no, review_id, category,
+       mark, text
 FROM clean JOIN mentions USING (review_id) WHERE mark <= 2 QUALIFY example_no <= 2"""
 
 NEGATIVE_REVIEWS_BY_ASPECT = f"""

@@ -6,7 +6,8 @@ SNAPSHOT_FIGURES = """
 SELECT 'catalog' AS section, 'n_products' AS measure, '' AS item, count(*) AS n, NULL::DOUBLE AS amount
 FROM listings HAVING count(*) > 0
 UNION ALL SELECT 'catalog', 'by_category', category, count(*), NULL FROM listings GROUP BY category
-UNION ALL SELECT 'catalog', 'rating_mean', '', NULL, round(avg(rating) FILTER (rating > 0), 3) FROM listings HAVING count(*) > 0
+UNION ALL SELECT 'catalog', 'rating_mean', '', NULL, round(avg(rating) FILTER (rating > 0), 3)
+FROM listings HAVING count(*) > 0
 UNION ALL SELECT 'catalog', 'price_median', '', NULL, round(median(price), 2) FROM listings HAVING count(*) > 0
 UNION ALL SELECT 'reviews', 'n_reviews', '', count(*), NULL FROM reviews HAVING count(*) > 0
 UNION ALL SELECT 'reviews', 'by_mark', mark::VARCHAR, count(*), NULL FROM reviews GROUP BY mark

@@ -5,14 +5,15 @@ from shelflens.plans.inputs_sql import CLEAN_REVIEWS, PRODUCTS, SCORED_PRODUCTS,
 
 
 def _unless_nan(column: str) -> str:
-    """Compared as text, because DuckDB drops an ``isnan`` test when Parquet statistics, which omit NaN, seem to settle it."""
+    """Compared as text: DuckDB answers ``isnan`` from Parquet statistics, which leave NaN out."""
     return f"if({column}::VARCHAR LIKE '%nan', NULL, {column})"
 
 
 _LAST_VALUES = f"""
 last_values AS (
     SELECT run_id AS owner, metric, {_unless_nan("metric_value")} AS value FROM run_metrics
-    QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC,
+        metric_value DESC) = 1)"""
 
 _LATEST = """
 latest AS (
@@ -71,7 +72,8 @@ models(task, model, is_network, score_metric, mae_metric) AS (VALUES
 results AS (
     SELECT *, {_last("score_metric")} AS exact_score, {_last("mae_metric")} AS exact_mae
     FROM latest JOIN models USING (task) WHERE run_name = 'final_test')
-SELECT experiment, task, run_id, model, is_network, round_even(exact_score, 4) AS score, round_even(exact_mae, 4) AS mae,
+SELECT experiment, task, run_id, model, is_network, round_even(exact_score, 4) AS score,
+       round_even(exact_mae, 4) AS mae,
        row_number() OVER ranking::INT AS place, first_value(model) OVER ranking AS winner
 FROM results WHERE exact_score IS NOT NULL
 WINDOW ranking AS (PARTITION BY experiment ORDER BY if(task = 'rating', exact_score, -exact_score), model)"""
@@ -80,23 +82,26 @@ STOPPING_POINTS = f"""
 WITH steps AS (
     SELECT run_id, step, metric_value, if(task = 'rating', 10, 3) AS patience,
            if(task = 'rating', 1, -1) * {_unless_nan("metric_value")} AS loss
-    FROM run_metrics JOIN runs USING (run_id) WHERE step >= 1 AND metric = if(task = 'rating', 'val_rmse', 'val_macro_f1')
+    FROM run_metrics JOIN runs USING (run_id)
+    WHERE step >= 1 AND metric = if(task = 'rating', 'val_rmse', 'val_macro_f1')
     QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC, metric_value DESC) = 1),
-judged AS (
-    SELECT *, coalesce(loss < min(loss) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+compared AS (
+    SELECT *, coalesce(loss < min(loss) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING
+           AND 1 PRECEDING),
                        loss IS NOT NULL) AS improves
     FROM steps),
 tired AS (
-    SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step ROWS patience - 1 PRECEDING) = patience
+    SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step
+           ROWS patience - 1 PRECEDING) = patience
               AS gives_up
-    FROM judged),
+    FROM compared),
 ends AS (
     SELECT run_id, coalesce(min(step) FILTER (gives_up), max(step)) AS stop_epoch, bool_or(gives_up) AS stopped
     FROM tired GROUP BY run_id)
 SELECT run_id, max(step) FILTER (improves AND step <= stop_epoch) AS best_epoch,
        arg_max(metric_value, step) FILTER (improves AND step <= stop_epoch) AS best_value, stop_epoch, stopped,
        count(*) FILTER (step > stop_epoch)::INT AS n_wasted
-FROM judged JOIN ends USING (run_id) GROUP BY run_id, stop_epoch, stopped"""
+FROM compared JOIN ends USING (run_id) GROUP BY run_id, stop_epoch, stopped"""
 
 EPOCH_HISTORY = f"""
 WITH epochs AS (
@@ -116,5 +121,6 @@ recomputed_metrics AS (
     UNION ALL SELECT 'mark', 'macro_f1', coalesce(sum(support), 0)::BIGINT, avg(f1) FROM class_scores),
 final_tests AS (
     SELECT task, run_id, {_last("if(task = 'rating', 'test_rmse', 'test_macro_f1_tfidf')")} AS logged
-    FROM runs WHERE run_name = 'final_test' QUALIFY row_number() OVER (PARTITION BY task ORDER BY start_time DESC, run_id) = 1)
+    FROM runs WHERE run_name = 'final_test'
+    QUALIFY row_number() OVER (PARTITION BY task ORDER BY start_time DESC, run_id) = 1)
 SELECT * FROM recomputed_metrics LEFT JOIN final_tests USING (task)"""

@@ -10,6 +10,8 @@ from shelflens.plans import inputs
 from shelflens.workspace import materialize, scratch_folder
 
 _Z_COLUMNS = [f"z_{name}" for name in encoding.NUMERIC_FEATURES]
+_FEATURES = """nm_id BIGINT, split STRING, z_price DOUBLE, z_n_reviews DOUBLE, z_n_photos DOUBLE, z_n_colors DOUBLE,
+    z_title_len DOUBLE, category_hot ARRAY<INT>, brand_code DOUBLE, fold INT"""
 
 
 def _products(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -36,9 +38,7 @@ def brand_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.with_brand_ids(products, numbering).select("nm_id", "split", "brand", "brand_id")
 
 
-@inputs.empty_without_train_rows(
-    f"nm_id BIGINT, split STRING, {' DOUBLE, '.join(_Z_COLUMNS)} DOUBLE, category_hot ARRAY<INT>, brand_code DOUBLE, fold INT"
-)
+@inputs.empty_without_train_rows(_FEATURES)
 def tabular_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's model features. Val and test products get theirs from the encoding as saved and reloaded."""
     products, path = _products(spark, data_dir, "rating", *encoding.RAW_FEATURES), scratch_folder(spark, "encoding")

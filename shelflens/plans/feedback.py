@@ -31,7 +31,9 @@ def sampling_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap look at how many products, and how many listed ones, each dump file covers."""
-    return matching.dump_coverage(read_table(spark, data_dir, "feedback_lines"), read_table(spark, data_dir, "listings"))
+    return matching.dump_coverage(
+        read_table(spark, data_dir, "feedback_lines"), read_table(spark, data_dir, "listings")
+    )
 
 
 def land_feedback_dump(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from shelflens.plans.inputs_sql import stripped
 _LINES = """
 documents_by_line AS (SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM feedback_lines),
 identified AS (
-    SELECT *, CASE WHEN json_type(doc, '$.nmId') IN ('BIGINT', 'UBIGINT') THEN try_cast(doc ->> '$.nmId' AS BIGINT) END AS nm_id
+    SELECT *, CASE WHEN json_type(doc, '$.nmId') IN ('BIGINT', 'UBIGINT')
+           THEN try_cast(doc ->> '$.nmId' AS BIGINT) END AS nm_id
     FROM documents_by_line)"""
 
 
@@ -30,7 +31,8 @@ VALID_REVIEWS = f"WITH {matched_lines('listings')} SELECT * FROM valid"
 
 SAMPLING_FUNNEL = f"""
 WITH {matched_lines("listings")}
-SELECT mark, (SELECT count(*) FROM matched) AS n_matched, count(line_id) AS n_valid, least(count(line_id), 20000) AS n_sampled
+SELECT mark, (SELECT count(*) FROM matched) AS n_matched, count(line_id) AS n_valid,
+                     least(count(line_id), 20000) AS n_sampled
 FROM (SELECT unnest([1, 2, 3, 4, 5]) AS mark) LEFT JOIN valid USING (mark) GROUP BY mark"""
 
 LINES_PER_FILE = rf"""

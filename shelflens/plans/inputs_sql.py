@@ -80,7 +80,8 @@ numbers AS (
 network_inputs AS (
     SELECT products.*, list_concat(
         z,
-        coalesce(categories.vals, (SELECT list_resize([]::DOUBLE[], max(len(vals)) - 7, 0) FROM mlp WHERE tensor = 'hidden')),
+        coalesce(categories.vals,
+            (SELECT list_resize([]::DOUBLE[], max(len(vals)) - 7, 0) FROM mlp WHERE tensor = 'hidden')),
         coalesce(brands.vals, (SELECT vals FROM mlp WHERE tensor = 'brand_default')),
         [1::DOUBLE]) AS x,
         (SELECT list(vals ORDER BY entry) FROM mlp WHERE tensor = 'hidden') AS hidden_layer,

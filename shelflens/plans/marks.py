@@ -101,7 +101,7 @@ def word_vector_mark_classifier(spark: SparkSession, data_dir: str) -> DataFrame
     """Train, log and save a classifier over the mean word vector of a whole text, and predict every review with it."""
     experiment = _experiment(spark, data_dir)
     _, networks = experiment.fit_networks([POOLED_PRESET], length=None)
-    return networks[POOLED_PRESET.architecture].predict(experiment.reviews).select("review_id", "split", "mark", "pred_mark")
+    return networks[POOLED_PRESET.architecture].predict(experiment.reviews).drop("text_norm", "top_score")
 
 
 @inputs.empty_without_train_rows(f"{_PREDICTIONS}, best_epoch INT")
@@ -142,7 +142,14 @@ def finetune_mark_transformer(
     """Fine-tune the pretrained transformer in ``checkpoint`` under each of the settings, and compare them on val."""
     fits, _ = _experiment(spark, data_dir).fine_tune(checkpoint, settings)
     rows = [
-        (run_no, setting.learning_rate, setting.length, fit.best_epoch, fit.best.get("val_macro_f1"), fit is best_fit(fits))
+        (
+            run_no,
+            setting.learning_rate,
+            setting.length,
+            fit.best_epoch,
+            fit.best.get("val_macro_f1"),
+            fit is best_fit(fits),
+        )
         for run_no, (setting, fit) in enumerate(zip(settings, fits), start=1)
     ]
     return small_frame(spark, rows, FINE_TUNING_RUNS)

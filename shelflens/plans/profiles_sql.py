@@ -12,7 +12,9 @@ SELECT (SELECT count(*) FROM products) AS n_products, (SELECT avg(rating) FROM p
        floor(median(n_words) FILTER (mark = 5))::INT AS median_words_five
 FROM clean"""
 
-PRICE_MEDIANS = f"WITH {PRODUCTS} SELECT category, count(*) AS n_products, median(price) AS median_price FROM products GROUP BY ALL"
+PRICE_MEDIANS = (
+    f"WITH {PRODUCTS} SELECT category, count(*) AS n_products, median(price) AS median_price FROM products GROUP BY ALL"
+)
 
 RATING_BOX_STATS = f"""
 WITH {PRODUCTS},
@@ -38,7 +40,8 @@ observed AS (
     SELECT unnest(['rating', 'log_reviews', 'price']) AS measure, unnest(['', '', category]) AS category,
            unnest([rating, ln(1 + n_reviews), price]) AS value
     FROM products)
-SELECT measure, category, bin, low, high, count(*) FILTER (value >= low AND (value < high OR is_last AND value = high)) AS n
+SELECT measure, category, bin, low, high,
+       count(*) FILTER (value >= low AND (value < high OR is_last AND value = high)) AS n
 FROM bins LEFT JOIN observed USING (measure, category) GROUP BY measure, category, bin, low, high"""
 
 _FEATURES = ["rating", "price", "n_reviews", "n_photos", "n_colors", "title_len"]
@@ -78,8 +81,10 @@ SELECT dataset, outcome, count(*) AS n FROM outcomes GROUP BY ALL"""
 
 MARK_DISTRIBUTION = f"""
 WITH {CLEAN_REVIEWS}
-SELECT mark, n, n / sum(n) OVER () AS share, n_train, n_val, n_test, n_train / nullif(sum(n_train) OVER (), 0) AS train_share
-FROM (SELECT mark, count(*) AS n, count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'val') AS n_val,
+SELECT mark, n, n / sum(n) OVER () AS share, n_train, n_val, n_test,
+       n_train / nullif(sum(n_train) OVER (), 0) AS train_share
+FROM (SELECT mark, count(*) AS n, count(*) FILTER (split = 'train') AS n_train,
+             count(*) FILTER (split = 'val') AS n_val,
              count(*) FILTER (split = 'test') AS n_test
       FROM clean GROUP BY mark)"""
 

@@ -14,7 +14,9 @@ from shelflens.streaming.inbox import Inbox, replay
 from shelflens.workspace import scratch_folder
 
 
-def _backfill(spark: SparkSession, data_dir: str, table: str, key: str, job: Callable[[Inbox, str], DataFrame]) -> DataFrame:
+def _backfill(
+    spark: SparkSession, data_dir: str, table: str, key: str, job: Callable[[Inbox, str], DataFrame]
+) -> DataFrame:
     return replay(read_table(spark, data_dir, table), key, scratch_folder(spark, "stream"), job)
 
 

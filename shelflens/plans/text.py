@@ -72,7 +72,8 @@ def subword_encode(
 ) -> DataFrame:
     """Each clean review as the fixed-length subword ids and attention mask that a transformer takes."""
     reviews = inputs.reviews(spark, data_dir).select("review_id", "text_norm")
-    return subwords.encode_subwords(reviews, tokenizer_file or subwords.default_tokenizer_file(), length).drop("text_norm")
+    encoded = subwords.encode_subwords(reviews, tokenizer_file or subwords.default_tokenizer_file(), length)
+    return encoded.drop("text_norm")
 
 
 def subword_length_quantiles(

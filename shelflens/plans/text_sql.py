@@ -23,10 +23,13 @@ NORMALIZED_TEXTS = f"WITH {CLEAN_REVIEWS} SELECT review_id, text_norm, n_words F
 
 TOKEN_LISTS = f"""
 WITH {CLEAN_REVIEWS}, {TERM_COUNTS}
-SELECT review_id, string_split(text_norm, ' ') AS space_tokens, regexp_extract_all(text_norm, '[а-яa-z]+') AS letter_tokens,
+SELECT review_id, string_split(text_norm, ' ') AS space_tokens,
+       regexp_extract_all(text_norm, '[а-яa-z]+') AS letter_tokens,
        words AS word_tokens, pairs AS bigrams,
-       [word FOR word IN words IF regexp_full_match(word, '[а-я]{{3,}}') AND NOT list_contains(stops, word)] AS topic_tokens
-FROM (SELECT *, (SELECT coalesce(list(term), []) FROM lexicon WHERE kind = 'stop' AND list_name = 'topics') AS stops FROM clean)
+       [word FOR word IN words IF regexp_full_match(word, '[а-я]{{3,}}')
+           AND NOT list_contains(stops, word)] AS topic_tokens
+FROM (SELECT *, (SELECT coalesce(list(term), []) FROM lexicon WHERE kind = 'stop' AND list_name = 'topics') AS stops
+                 FROM clean)
 JOIN paired USING (review_id)"""
 
 LEMMA_LISTS = f"""
@@ -52,4 +55,5 @@ WITH {CLEAN_REVIEWS}, {TERM_COUNTS}, {_TERM_VOCABULARY},
 weights AS (
     SELECT review_id, term, n * idf / sqrt(sum(pow(n * idf, 2)) OVER (PARTITION BY review_id)) AS weight
     FROM term_counts JOIN vocabulary USING (term))
-SELECT review_id, split, coalesce(term, '') AS term, coalesce(weight, 0) AS weight FROM clean LEFT JOIN weights USING (review_id)"""
+SELECT review_id, split, coalesce(term, '') AS term, coalesce(weight, 0) AS weight
+FROM clean LEFT JOIN weights USING (review_id)"""

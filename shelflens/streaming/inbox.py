@@ -34,7 +34,9 @@ def drain(writer: DataStreamWriter, output: str) -> None:
     writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(table: DataFrame, key: str, folder: str, job: Callable[[Inbox, str], DataFrame], deliveries: int = 3) -> DataFrame:
+def replay(
+    table: DataFrame, key: str, folder: str, job: Callable[[Inbox, str], DataFrame], deliveries: int = 3
+) -> DataFrame:
     """Backfill an incremental ``job`` from a table, in a new ``folder``, and return the job's final result.
 
     The rows arrive in ``deliveries`` random parts. The job stops after each part and restarts from its

@@ -24,7 +24,11 @@ def ingest_pages(inbox: Inbox, output: str) -> DataFrame:
 
 def corrupt_pages(spark: SparkSession, output: str) -> DataFrame:
     """The paths of the pages that ``ingest_pages`` could not parse."""
-    return read_parquet(spark, f"{output}/table", "page_path STRING, state STRING").where("state = 'corrupt'").drop("state")
+    return (
+        read_parquet(spark, f"{output}/table", "page_path STRING, state STRING")
+        .where("state = 'corrupt'")
+        .drop("state")
+    )
 
 
 def track_first_sightings(inbox: Inbox, output: str) -> DataFrame:

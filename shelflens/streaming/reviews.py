@@ -31,7 +31,9 @@ def ingest_feedback(inbox: Inbox, output: str, catalog: DataFrame) -> DataFrame:
     return inbox.spark.read.schema(reviews.schema).parquet(f"{output}/table")
 
 
-def track_sample(inbox: Inbox, output: str, catalog: DataFrame, cap: int = REVIEWS_PER_MARK, seed: int = SEED) -> DataFrame:
+def track_sample(
+    inbox: Inbox, output: str, catalog: DataFrame, cap: int = REVIEWS_PER_MARK, seed: int = SEED
+) -> DataFrame:
     """Keep a uniform sample of at most ``cap`` valid reviews per mark, and return it.
 
     The sample is the reviews with the smallest draws, so it does not depend on how they were batched.

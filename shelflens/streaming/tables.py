@@ -44,7 +44,9 @@ class KeyedTable:
     has to merge. Superseded folders are left to the owner's retention policy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 20) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 20
+    ) -> None:
         self.bases = Versions(spark, f"{path}/bases", schema)
         self.changes = Versions(spark, f"{path}/changes", schema)
         self.keys = keys

@@ -16,7 +16,10 @@ def page_path(category: str, query: str, page_no: int, sort: str = "popular") ->
 
 
 def products(*ids: int | None) -> list[dict]:
-    return [{"id": i, "name": f"Кружка {i}", "brand": "Acme", "priceU": 900 + (i or 0), "rating": 4, "feedbacks": 3} for i in ids]
+    return [
+        {"id": i, "name": f"Кружка {i}", "brand": "Acme", "priceU": 900 + (i or 0), "rating": 4, "feedbacks": 3}
+        for i in ids
+    ]
 
 
 def page(*ids: int | None) -> str:
@@ -41,8 +44,19 @@ SEARCH_PLAN = [
 ]
 
 ODD_PRODUCTS = [
-    {"id": 301, "sizes": [{"price": {"total": 0, "product": 38600}}, {"price": {"total": 1}}], "reviewRating": 0, "rating": 5},
-    {"id": 302, "sizes": [{}, {"price": None}, {"price": {"basic": 150}}], "rating": 5, "feedbacks": 1, "extra": {"id": 9}},
+    {
+        "id": 301,
+        "sizes": [{"price": {"total": 0, "product": 38600}}, {"price": {"total": 1}}],
+        "reviewRating": 0,
+        "rating": 5,
+    },
+    {
+        "id": 302,
+        "sizes": [{}, {"price": None}, {"price": {"basic": 150}}],
+        "rating": 5,
+        "feedbacks": 1,
+        "extra": {"id": 9},
+    },
     {"id": 303, "salePriceU": 0, "priceU": 500, "colors": [{"name": "red"}, {"name": ""}, {}, {"name": "red"}]},
     {"id": 0, "sizes": [], "colors": None},
     {},
@@ -85,11 +99,30 @@ SEARCH_RESPONSES = [
     (13, "нет в плане", "cheapest", 999, 1, "v5", 200, at(8), answer(78)),
 ]
 
-_SCORES = ["5", "4.7", '" 4 "', '"+4"', '"03"', '"4.7"', "true", "false", "9", "0.9", "-1", "null", "[2]", '{"value": 2}', "1e0"]
+_SCORES = [
+    "5",
+    "4.7",
+    '" 4 "',
+    '"+4"',
+    '"03"',
+    '"4.7"',
+    "true",
+    "false",
+    "9",
+    "0.9",
+    "-1",
+    "null",
+    "[2]",
+    '{"value": 2}',
+    "1e0",
+]
 _LINES = [
-    *[f'{{"nmId":1,"productValuation":{score},"text":"дужка сломалась {index}"}}' for index, score in enumerate(_SCORES)],
-    '{"nmId":2,"productValuation":9,"valuation":"x","mark":3,"rating":1,"text":"\\u00a0 цена\\n","color":"","answer":null}',
-    '{"variant":{"nmId":1,"mark":1},"nmId" : 3,"rating":2,"text":"мало, не подошло"}',
+    *[
+        f'{{"nmId":1,"productValuation":{score},"text":"дужка сломалась {index}"}}'
+        for index, score in enumerate(_SCORES)
+    ],
+    '{"nmId":2,"productValuation":9,"valuation":"x","mark":3,"rating":1,"text":"\\u00a0 цена\\n","color":""}',
+    '{"variant":{"nmId":1,"mark":1},"nmId" : 3,"rating":2,"text":"мало, не подошло","answer":null}',
     '{"nmId":3,"variant":{"nmId":777},"rating":1,"text":"😀"}',
     *['{"nmId":2,"mark":1,"text":"брак"}'] * 3,
     '{"variant":{"nmId":1},"mark":5,"text":"only nested"}',
@@ -148,10 +181,21 @@ _REVIEWS = [
     (11, 2, "см.www.example.test/x тут, что?!?! мне подошло"),
     (13, 1, "... 2024 Café №5 й K İ"),
     (404, 1, "сломаться ломать брак"),
-    *[(12, 1 + index % 2, f"хлипкий пластик очень {'тонкий тонкий' if index % 2 else 'кривой'} {index}") for index in range(12)],
+    *[
+        (12, 1 + index % 2, f"хлипкий пластик очень {'тонкий тонкий' if index % 2 else 'кривой'} {index}")
+        for index in range(12)
+    ],
 ]
 REVIEWS = [
-    (100 - 3 * index, nm_id, "lamps" if nm_id > 12 else "mugs", mark, None if index % 2 else "", text, f"ответ {index}" if index % 3 else None)
+    (
+        100 - 3 * index,
+        nm_id,
+        "lamps" if nm_id > 12 else "mugs",
+        mark,
+        None if index % 2 else "",
+        text,
+        f"ответ {index}" if index % 3 else None,
+    )
     for index, (nm_id, mark, text) in enumerate(_REVIEWS)
 ]
 
@@ -195,7 +239,13 @@ _SUMMARIES = {
     "a": {"best_val_rmse": 0.01},
     "b": {"best_val_rmse": NAN, "val_rmse": 0.15625, "val_mae": 0.09375},
     "e": {"best_val_rmse": 0.15625},
-    "i": {"test_rmse": 0.2, "test_mae": NAN, "test_rmse_baseline": 0.2, "test_rmse_mean": NAN, "test_macro_f1_cnn": 0.9},
+    "i": {
+        "test_rmse": 0.2,
+        "test_mae": NAN,
+        "test_rmse_baseline": 0.2,
+        "test_rmse_mean": NAN,
+        "test_macro_f1_cnn": 0.9,
+    },
     "j": {"test_rmse": 0.1},
     "k": {"test_macro_f1_cnn": 0.4, "test_macro_f1_bert": 0.5},
     "unknown": {"val_rmse": 0.0},
@@ -203,7 +253,10 @@ _SUMMARIES = {
 RUN_METRICS = [
     *[(run, metric, 0, value, at(9)) for run, values in _SUMMARIES.items() for metric, value in values.items()],
     *[("d", "val_rmse", step, 0.5 if step > 1 else 0.6, at(step)) for step in range(1, 15)],
-    *[("h", "val_macro_f1", step, value, at(0)) for step, value in [(1, NAN), (3, 0.3), (4, 0.3), (9, 0.2), (70_000, NAN), (140_000, 0.9)]],
+    *[
+        ("h", "val_macro_f1", step, value, at(0))
+        for step, value in [(1, NAN), (3, 0.3), (4, 0.3), (9, 0.2), (70_000, NAN), (140_000, 0.9)]
+    ],
     ("h", "val_macro_f1", 3, 0.3, at(0)),
     ("h", "val_macro_f1", 4, 0.8, at(-1)),
     ("h", "val_rmse", 1, 0.8, at(0)),

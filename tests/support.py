@@ -92,7 +92,12 @@ def whole_quantiles(values: Sequence[int]) -> list[int]:
 
 def macro_f1(marks: np.ndarray, predictions: np.ndarray) -> float:
     present = np.union1d(marks, predictions)
-    return np.mean([2 * np.sum((marks == m) & (predictions == m)) / (np.sum(marks == m) + np.sum(predictions == m)) for m in present])
+    return np.mean(
+        [
+            2 * np.sum((marks == m) & (predictions == m)) / (np.sum(marks == m) + np.sum(predictions == m))
+            for m in present
+        ]
+    )
 
 
 def rmse(ratings: np.ndarray, predictions: np.ndarray) -> float:

@@ -29,12 +29,17 @@ def run(project):
 @pytest.fixture(scope="module")
 def resumed(spark, project, run, tiny_dir):
     """The risk list of a chain that stopped after the catalog. Its pages are gone, so it must not start over."""
-    plan, words = f"--plan {tiny_dir}/search_plan.parquet", f"--lexicon {tiny_dir}/lexicon.parquet --lemmas {tiny_dir}/lemmas.parquet"
+    plan, words = (
+        f"--plan {tiny_dir}/search_plan.parquet",
+        f"--lexicon {tiny_dir}/lexicon.parquet --lemmas {tiny_dir}/lemmas.parquet",
+    )
     assert first_unfinished_stage(project) == "catalog"
     run(f"build-catalog {plan} --pages {inputs.page_store(spark, tiny_dir)}")
     assert first_unfinished_stage(project) == "reviews"
     raw = f"{plan} --pages /nowhere --dump {inputs.dump(spark, tiny_dir)}"
-    return run(f"diagnose-from-raw {raw} {words} --weights {tiny_dir}/model_weights.parquet --cap 0 --start-at unfinished").toArrow()
+    return run(
+        f"diagnose-from-raw {raw} {words} --weights {tiny_dir}/model_weights.parquet --cap 0 --start-at unfinished"
+    ).toArrow()
 
 
 def test_a_stopped_chain_goes_on_where_it_stopped(project, resumed, tiny_dir):
@@ -49,8 +54,12 @@ def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resum
     assert all(row.intact for row in run("publish-datasets").collect())
     ratings = run("train-rating-models --epochs 2 --max-trees 3").toPandas().set_index("model")
     marks = run("train-mark-models --epochs 1").toPandas().set_index("architecture")
-    assert set(ratings.index) == {"mean", "ridge", "boosted", "network"} and (ratings.test_mae <= ratings.test_rmse).all()
-    assert set(marks.index) == {"tfidf", "cnn", "bilstm"} and list(marks[marks.selected].val_macro_f1) == [marks.val_macro_f1.max()]
+    assert set(ratings.index) == {"mean", "ridge", "boosted", "network"} and (
+        ratings.test_mae <= ratings.test_rmse
+    ).all()
+    assert set(marks.index) == {"tfidf", "cnn", "bilstm"} and list(marks[marks.selected].val_macro_f1) == [
+        marks.val_macro_f1.max()
+    ]
 
     reproduced = run("reproduce-metrics").toPandas().set_index("task")
     assert dict(reproduced.logged) == {"rating": ratings.test_rmse["network"], "mark": marks.test_macro_f1["tfidf"]}
@@ -62,11 +71,23 @@ def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resum
         (RATING_EXPERIMENT, ["model", "permutation_importance"]),
         (MARK_EXPERIMENT, ["classification_report", "confusion_matrix"]),
     ]:
-        assert Location.of(spark, project.store.artifact(project.store.newest(experiment, FINAL_TEST_RUN), "")).folder_names() == expected
+        assert Location.of(
+            spark, project.store.artifact(project.store.newest(experiment, FINAL_TEST_RUN), "")
+        ).folder_names() == expected
     assert rows_of(run("risk-report --length 3").select("risk_rank")) == [(1,), (2,), (3,)]
 
 
 def test_main_shows_the_row_counts(spark, tmp_path, awkward_dir, capsys):
-    cli.main(["prepare-catalog", "--project", str(tmp_path), "--catalog", f"{awkward_dir}/listings.parquet", "--test-share", "0.5"])
+    cli.main(
+        [
+            "prepare-catalog",
+            "--project",
+            str(tmp_path),
+            "--catalog",
+            f"{awkward_dir}/listings.parquet",
+            "--test-share",
+            "0.5",
+        ]
+    )
     shown = capsys.readouterr().out.replace(" ", "")
     assert all(row in shown for row in ("|clean|9|", "|train|3|", "|val|1|", "|test|5|"))

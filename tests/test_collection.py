@@ -38,13 +38,21 @@ def read_in_turn(plan, bodies):
             ids = [] if body == "[{" else [product["id"] for product in json.loads(body)]
             known[category] = list(dict.fromkeys(known[category] + ids))
             sizes.append(len(known[category]))
-            endings = {"nodata": body == "[{", "empty": not ids, "stale": sizes[-4:] == sizes[-1:] * 4, "max_pages": len(sizes) > MAX_PAGES}
+            endings = {
+                "nodata": body == "[{",
+                "empty": not ids,
+                "stale": sizes[-4:] == sizes[-1:] * 4,
+                "max_pages": len(sizes) > MAX_PAGES,
+            }
             reason = next((name for name, applies in endings.items() if applies), None)
         yield plan_no, category, len(sizes) - 1, reason, known[category][sizes[0] :]
 
 
 def frames(spark, plan, bodies):
-    return table(spark, "search_plan", plan), parse_pages(table(spark, "search_pages", [(p, at(0), b) for p, b in bodies.items()]))
+    return (
+        table(spark, "search_plan", plan),
+        parse_pages(table(spark, "search_pages", [(p, at(0), b) for p, b in bodies.items()])),
+    )
 
 
 @pytest.mark.parametrize("searches_per_leg", [2, 100])
@@ -64,7 +72,9 @@ def test_catalog_ends_at_the_quota_or_the_first_bad_page(spark, overlapping, unm
         if reason == "nodata":
             blocked.add(category)
     expected = [(category, nm_id) for category, ids in found.items() for nm_id in ids[:target]]
-    reasons = {c: "target" if len(ids) >= target else "nodata" if c in blocked else "exhausted" for c, ids in found.items()}
+    reasons = {
+        c: "target" if len(ids) >= target else "nodata" if c in blocked else "exhausted" for c, ids in found.items()
+    }
 
     plan, parsed = frames(spark, *overlapping)
     reached = collection.reached_searches(plan, parsed, target, MAX_PAGES, searches_per_leg=2)
@@ -74,7 +84,9 @@ def test_catalog_ends_at_the_quota_or_the_first_bad_page(spark, overlapping, unm
 
 
 def test_merging_twice_changes_nothing(spark):
-    plan, pages, responses = (table(spark, name, awkward.TABLES[name]) for name in ("search_plan", "search_pages", "search_responses"))
+    plan, pages, responses = (
+        table(spark, name, awkward.TABLES[name]) for name in ("search_plan", "search_pages", "search_responses")
+    )
     once = merge_pages(plan, pages, responses).select("page_path", "body")
     twice = merge_pages(plan, once, responses)
     assert rows_of(twice.select("action").distinct()) == [("corrupt",), ("kept",)]
@@ -92,10 +104,17 @@ def test_jobs_report_corrupt_pages_and_repair_only_those(spark, project, tmp_pat
     collect.build_catalog(project, plan, str(store), target=6, collected_at=date(2025, 5, 1))
     summary = project.collection_summary.read().first()
     assert file_times() == saved and project.corrupt_pages.read().count() == 5
-    assert (summary.collected_at, summary.target, summary.complete, summary.n_products) == (date(2025, 5, 1), 6, False, 18)
+    assert (summary.collected_at, summary.target, summary.complete, summary.n_products) == (
+        date(2025, 5, 1),
+        6,
+        False,
+        18,
+    )
     assert tuple(summary.by_category["cables"]) == (2, "nodata", page_path("cables", "кабель", 2))
 
-    collect.resume_collection(project, plan, str(store), table(spark, "search_responses", awkward.SEARCH_RESPONSES), target=6)
+    collect.resume_collection(
+        project, plan, str(store), table(spark, "search_responses", awkward.SEARCH_RESPONSES), target=6
+    )
     touched = {path for path, _ in file_times().items() - saved.items()}
     assert touched == {page_path("cables", "кабель", 2), page_path("unsaved", "кружка", 1)}
     assert rows_of(project.catalog.read().select("seq")) == [(seq,) for seq in range(1, 22)]

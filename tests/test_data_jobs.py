@@ -34,16 +34,22 @@ def test_sample_under_the_cap_is_every_valid_review(spark, awkward_dir):
 
 
 def test_capped_sample_counts_copies_and_ignores_how_the_dump_is_divided(spark, project, tmp_path):
-    texts = [(5, "одно и то же")] * 300 + [(5, f"хорошо {n}") for n in range(300)] + [(1, f"плохо {n}") for n in range(50)]
+    texts = (
+        [(5, "одно и то же")] * 300 + [(5, f"хорошо {n}") for n in range(300)] + [(1, f"плохо {n}") for n in range(50)]
+    )
     lines = [json.dumps({"nmId": 1, "mark": mark, "text": text}) for mark, text in texts] + ['{"nmId": 1}']
     catalog, samples = table(spark, "listings", awkward.LISTINGS), []
     for n_files, ordered in [(1, lines), (4, lines[::-1])]:
         dump = str(tmp_path / f"dump-{n_files}")
-        write_dump(table(spark, "feedback_lines", [(i, f"a/{i % n_files}.zst", line) for i, line in enumerate(ordered)]), dump)
+        write_dump(
+            table(spark, "feedback_lines", [(i, f"a/{i % n_files}.zst", line) for i, line in enumerate(ordered)]), dump
+        )
         samples.append(rows_of(ingest.build_reviews(project, dump, catalog, cap=200)))
 
     review_ids, _, _, marks, _, sampled_texts, _ = zip(*samples[0])
-    assert samples[0] == samples[1] == rows_of(read_json_lines(spark, project.interim("reviews_jsonl"), schemas.REVIEWS))
+    assert (
+        samples[0] == samples[1] == rows_of(read_json_lines(spark, project.interim("reviews_jsonl"), schemas.REVIEWS))
+    )
     assert review_ids == tuple(range(1, 251)) and Counter(marks) == {5: 200, 1: 50} and set(marks[:50]) == {1, 5}
     assert 75 < sampled_texts.count("одно и то же") < 125
     summary = project.sampling_summary.read().first()
@@ -64,13 +70,19 @@ def test_snapshot_omits_missing_and_empty_inputs(spark, project):
 
 def test_prepared_catalog(spark, awkward_dir):
     prepared = datasets.prepare_catalog(spark, awkward_dir).toArrow()
-    assert_same_rows(prepared.drop_columns("split"), run_sql(awkward_dir, f"WITH {inputs_sql.PRODUCTS} SELECT * EXCLUDE split FROM products"))
+    assert_same_rows(
+        prepared.drop_columns("split"),
+        run_sql(awkward_dir, f"WITH {inputs_sql.PRODUCTS} SELECT * EXCLUDE split FROM products"),
+    )
     assert Counter(prepared["split"].to_pylist()) == expected_counts(len(prepared))
 
 
 def test_prepared_reviews(spark, project, awkward_dir):
-    prepared = prepare.prepare_reviews(project, table(spark, "reviews", awkward.REVIEWS), inputs.aspect_rules(spark, awkward_dir))
-    statement = f"WITH {inputs_sql.CLEAN_REVIEWS} SELECT * EXCLUDE split FROM clean JOIN ({complaints_sql.ASPECT_FLAGS}) USING (review_id)"
+    prepared = prepare.prepare_reviews(
+        project, table(spark, "reviews", awkward.REVIEWS), inputs.aspect_rules(spark, awkward_dir)
+    )
+    statement = f"""WITH {inputs_sql.CLEAN_REVIEWS}
+        SELECT * EXCLUDE split FROM clean JOIN ({complaints_sql.ASPECT_FLAGS}) USING (review_id)"""
     clean = run_sql(awkward_dir, statement)
     assert clean.column_names[-5:] == list(ASPECT_FLAGS)
     assert_same_rows(project.clean_reviews.read(), clean)
@@ -90,13 +102,23 @@ def test_published_data_sets_are_intact(spark, awkward_dir):
 
 def test_publishing_keeps_versions_and_detects_damage(spark, project):
     first, second = (
-        publish_dataset(project.store, "numbers", "rating", spark.range(n).selectExpr("id", "if(id < 3, 'train', 'test') AS split"))
+        publish_dataset(
+            project.store, "numbers", "rating", spark.range(n).selectExpr("id", "if(id < 3, 'train', 'test') AS split")
+        )
         for n in (5, 9)
     )
     newest = Dataset.newest(project.store, "numbers")
     assert newest.run_id == second and Path(project.store.artifact(first, "manifest.json")).exists()
-    assert rows_of(newest.verify().select("split", "n_rows", "intact")) == [("test", 6, True), ("train", 3, True), ("val", 0, True)]
+    assert rows_of(newest.verify().select("split", "n_rows", "intact")) == [
+        ("test", 6, True),
+        ("train", 3, True),
+        ("val", 0, True),
+    ]
 
     spark.range(1, 4).write.parquet(project.store.artifact(second, "data/splits/split=train"), mode="overwrite")
     damaged = Dataset.newest(project.store, "numbers").verify()
-    assert rows_of(damaged.select("split", "n_rows", "intact")) == [("test", 6, True), ("train", 3, False), ("val", 0, True)]
+    assert rows_of(damaged.select("split", "n_rows", "intact")) == [
+        ("test", 6, True),
+        ("train", 3, False),
+        ("val", 0, True),
+    ]

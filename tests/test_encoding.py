@@ -18,7 +18,9 @@ def smoothed_mean(train, brand):
 def test_brand_codes_by_hand(spark):
     train = small_frame(spark, zip("AABBBBC", [5.0, 4.0, 4.0, 4.0, 5.0, 5.0, 3.0]), "brand STRING, rating DOUBLE")
     codes = encoding.BrandEncoder.fit(train).transform(small_frame(spark, "ABCD", "brand STRING"))
-    assert rows_of(codes.select("brand", F.round("brand_code", 6))) == list(zip("ABCD", [4.456432, 4.475751, 3.0, 4.285714]))
+    assert rows_of(codes.select("brand", F.round("brand_code", 6))) == list(
+        zip("ABCD", [4.456432, 4.475751, 3.0, 4.285714])
+    )
 
 
 @pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])

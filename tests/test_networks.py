@@ -13,7 +13,9 @@ from shelflens.models.networks.recurrent import RecurrentNetwork
 from shelflens.models.networks.transformer import TransformerNetwork
 from shelflens.models.objectives import CrossEntropy, SquaredError
 
-IDS = np.array([[3, 0, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 1, 2], [2, 2, 2, 0, 0, 0, 0], [5, 4, 0, 0, 0, 0, 0], [4, 1, 0, 0, 0, 0, 0]])
+IDS = np.array(
+    [[3, 0, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 1, 2], [2, 2, 2, 0, 0, 0, 0], [5, 4, 0, 0, 0, 0, 0], [4, 1, 0, 0, 0, 0, 0]]
+)
 DENSE = DenseNetwork((5, 4), feature_means=(0.1, 0.2, 0.3))
 
 NETWORKS = {
@@ -30,7 +32,13 @@ NETWORKS = {
 def random_weights(network, rng):
     weights = network.initial_weights(rng)
     if isinstance(network, TransformerNetwork):
-        sizes = {"pooler": (4, 4), "layer0.project": (4, 12), "layer0.merge": (4, 4), "layer0.widen": (4, 6), "layer0.narrow": (6, 4)}
+        sizes = {
+            "pooler": (4, 4),
+            "layer0.project": (4, 12),
+            "layer0.merge": (4, 4),
+            "layer0.widen": (4, 6),
+            "layer0.narrow": (6, 4),
+        }
         for name, shape in sizes.items():
             weights |= linear_weights(rng, name, *shape)
         for name in ("input_norm", "layer0.attention_norm", "layer0.output_norm"):
@@ -71,7 +79,15 @@ def test_first_adam_step_moves_by_the_learning_rate_and_spares_padding_and_absen
     before = random_weights(network, rng)
     after = {name: values.copy() for name, values in before.items()}
     examples = Examples(np.array([1, 2, 2]), np.array([0, 1, 3]), np.empty((2, 0)))
-    train_epoch(Trial("test", network, 1, 1, 0.01), CrossEntropy((1.0,) * 5), after, examples, np.array([0, 1]), np.arange(2), rng)
+    train_epoch(
+        Trial("test", network, 1, 1, 0.01),
+        CrossEntropy((1.0,) * 5),
+        after,
+        examples,
+        np.array([0, 1]),
+        np.arange(2),
+        rng,
+    )
     moved = np.abs(after[EMBEDDING] - before[EMBEDDING]).max(axis=1)
     assert moved == pytest.approx([0, 0.01, 0.01, 0, 0, 0], abs=1e-5)
 

@@ -44,7 +44,9 @@ def test_linear_scoring_shuffles_texts_and_never_terms(spark, tiny_dir):
     assert shuffles == ["review_id", "nm_id"]
 
 
-@pytest.mark.parametrize(("query", "field"), [(catalog.flatten_products, "salePriceU"), (feedback.match_feedback, "answer")])
+@pytest.mark.parametrize(
+    ("query", "field"), [(catalog.flatten_products, "salePriceU"), (feedback.match_feedback, "answer")]
+)
 def test_json_is_parsed_once(spark, tiny_dir, query, field):
     assert physical_plan(query(spark, tiny_dir)).count(f"StructField({field},") == 1
 

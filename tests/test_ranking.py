@@ -36,6 +36,8 @@ def test_numbering_follows_a_descending_order_with_ties(spark, rows):
 
 
 def test_shuffle_is_a_permutation_that_ignores_partitioning(spark):
-    first, second = (rows_of(shuffle_positions(spark.range(0, 500, 1, n), "position", draw(1, "test", "id"))) for n in (1, 7))
+    first, second = (
+        rows_of(shuffle_positions(spark.range(0, 500, 1, n), "position", draw(1, "test", "id"))) for n in (1, 7)
+    )
     positions = [position for _, position in first]
     assert first == second and sorted(positions) == list(range(1, 501)) != positions

@@ -23,7 +23,14 @@ def counts(frame, *keys):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "expected"), [(10_443, (2089, 1045)), (33_186, (6638, 3319)), (0, (0, 0)), (1, (1, 0)), (10, (2, 1)), (15, (3, 2))]
+    ("n_rows", "expected"), [
+        (10_443, (2089, 1045)),
+        (33_186, (6638, 3319)),
+        (0, (0, 0)),
+        (1, (1, 0)),
+        (10, (2, 1)),
+        (15, (3, 2)),
+    ]
 )
 def test_split_sizes(n_rows, expected):
     assert sampling.split_sizes(n_rows) == expected
@@ -60,7 +67,9 @@ def test_stratified_split_keeps_class_shares(spark):
     totals, cells = counts(split, "split"), counts(split, "split", "mark")
     assert totals == {"train": 23_229, "val": 3319, "test": 6638}
     for name, total in totals.items():
-        assert all(abs(cells.get((name, mark), 0) - total * size / sum(sizes)) < 2 for mark, size in enumerate(sizes, 1))
+        assert all(
+            abs(cells.get((name, mark), 0) - total * size / sum(sizes)) < 2 for mark, size in enumerate(sizes, 1)
+        )
 
 
 @pytest.mark.parametrize("n_rows", [3, 1003])
@@ -88,7 +97,9 @@ def test_balanced_subsample(spark):
 
 def test_copies_are_numbered_however_many_there_are(spark):
     frame = small_frame(spark, [("flood",)] * 25 + [(None,)] * 4 + [("single",)], "text STRING")
-    expected = [(value, no) for value, copies in [(None, 4), ("flood", 25), ("single", 1)] for no in range(1, copies + 1)]
+    expected = [
+        (value, no) for value, copies in [(None, 4), ("flood", 25), ("single", 1)] for no in range(1, copies + 1)
+    ]
     assert rows_of(sampling.number_copies(frame, copies_per_task=4)) == expected
 
 

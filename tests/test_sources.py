@@ -12,12 +12,32 @@ from shelflens.sources.run_store import Run
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, table
 
-TEXTS = [None, "", " ", '"', '""a', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "#", "null", "  ", "й😀", "a\x00b"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    '"',
+    '""a',
+    "a,b",
+    "\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\r",
+    "#",
+    "null",
+    "  ",
+    "й😀",
+    "a\x00b",
+]
 
 
 @pytest.mark.parametrize("write", [reports.write_csv, reports.write_json_lines])
 def test_reports_keep_every_value(spark, tmp_path, write):
-    frame = small_frame(spark, [(2**63 - 1 - index, text, text) for index, text in enumerate(TEXTS)], "id BIGINT, a STRING, b STRING")
+    frame = small_frame(
+        spark, [(2**63 - 1 - index, text, text) for index, text in enumerate(TEXTS)], "id BIGINT, a STRING, b STRING"
+    )
     write(frame.limit(1), str(tmp_path / "report"))
     assert_same_rows(write(frame, str(tmp_path / "report")), frame)
 

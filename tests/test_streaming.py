@@ -45,7 +45,9 @@ def test_page_ingest_reports_corrupt_pages_and_a_rerun_adds_nothing(spark, deliv
 
 def test_a_late_page_replaces_a_sighting_and_its_replay_counts_once(deliver):
     deliver(pages.track_first_sightings, "search_pages", [("a/x/page_001.json", at(5), page(1, 2))])
-    result = deliver(pages.track_first_sightings, "search_pages", [("a/y/page_001.json", at(0), page(3, 1, 1))], crash=True)
+    result = deliver(
+        pages.track_first_sightings, "search_pages", [("a/y/page_001.json", at(0), page(3, 1, 1))], crash=True
+    )
     expected = [(1, "a/y/page_001.json", 2, 3), (2, "a/x/page_001.json", 2, 1), (3, "a/y/page_001.json", 1, 1)]
     assert rows_of(result.select("nm_id", "page_path", "position", "n_sightings")) == expected
 

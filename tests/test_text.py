@@ -21,7 +21,9 @@ def evaluate(spark, texts, expression):
 
 
 def normalized(spark, *texts):
-    return small_frame(spark, [(index, 5, value) for index, value in enumerate(texts)], "review_id BIGINT, mark INT, text_norm STRING")
+    return small_frame(
+        spark, [(index, 5, value) for index, value in enumerate(texts)], "review_id BIGINT, mark INT, text_norm STRING"
+    )
 
 
 def test_normalization_examples(spark):
@@ -65,7 +67,9 @@ def test_strip_knows_unicode_white_space(spark):
 
 
 def test_empty_text_has_no_words_and_no_tokens(spark):
-    both = F.array(text.word_count("text"), F.size(text.space_tokens("text")), F.size(text.bigrams(text.word_tokens("text"))))
+    both = F.array(
+        text.word_count("text"), F.size(text.space_tokens("text")), F.size(text.bigrams(text.word_tokens("text")))
+    )
     assert evaluate(spark, ["", "да , нет"], both) == [[0, 0, 0], [3, 3, 1]]
 
 
@@ -76,7 +80,9 @@ def test_joined_dictionary_gives_the_same_lemmas_as_a_broadcast_one(spark):
 
 
 def test_sequences_are_cut_or_padded(spark):
-    encoded = dictionaries.encode_sequences(normalized(spark, "aa zz", "aa aa aa aa zz"), ["<pad>", "<unk>", "aa"], length=4)
+    encoded = dictionaries.encode_sequences(
+        normalized(spark, "aa zz", "aa aa aa aa zz"), ["<pad>", "<unk>", "aa"], length=4
+    )
     assert rows_of(encoded.select("review_id", "token_ids")) == [(0, [2, 1, 0, 0]), (1, [2, 2, 2, 2])]
 
 
@@ -93,7 +99,13 @@ def test_tfidf_weights_by_hand(spark):
 
 
 def test_stop_words_go_before_pairs_are_formed(spark):
-    assert terms.with_terms(normalized(spark, "aa не bb aa"), ["не"]).first().terms == ["aa", "bb", "aa", "aa bb", "bb aa"]
+    assert terms.with_terms(normalized(spark, "aa не bb aa"), ["не"]).first().terms == [
+        "aa",
+        "bb",
+        "aa",
+        "aa bb",
+        "bb aa",
+    ]
 
 
 @pytest.fixture(scope="module")

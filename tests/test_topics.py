@@ -12,7 +12,9 @@ from shelflens.plans import topics as queries
 from shelflens.sizing import small_frame
 from tests.support import assert_same_rows
 
-THEMES = [frozenset(f"{stem}{ending}" for ending in "абвгдежз") for stem in ("брак", "цен", "размер", "курьер", "запах")]
+THEMES = [
+    frozenset(f"{stem}{ending}" for ending in "абвгдежз") for stem in ("брак", "цен", "размер", "курьер", "запах")
+]
 
 
 def planted(spark, n_themes):
@@ -25,7 +27,9 @@ def planted(spark, n_themes):
 
 def test_digamma():
     euler = 0.5772156649015329
-    assert topics._digamma(np.array([0.5, 1, 3])) == pytest.approx([-euler - math.log(4), -euler, 1.5 - euler], abs=1e-8)
+    assert topics._digamma(np.array([0.5, 1, 3])) == pytest.approx(
+        [-euler - math.log(4), -euler, 1.5 - euler], abs=1e-8
+    )
 
 
 def test_lda_recovers_the_themes_of_each_category(spark):

@@ -17,7 +17,9 @@ NETWORK = DenseNetwork((4,), feature_means=(0.5,))
 
 
 def examples(spark, split="if(id % 5 = 0, 'val', 'train')"):
-    return spark.range(1200).selectExpr("id AS key", f"{split} AS split", "id / 600 AS label", "array(0) AS ids", "array(id / 1200) AS features")
+    return spark.range(1200).selectExpr(
+        "id AS key", f"{split} AS split", "id / 600 AS label", "array(0) AS ids", "array(id / 1200) AS features"
+    )
 
 
 def fit(frame, objective, *trials):
@@ -38,11 +40,16 @@ def test_sweep_sums_statistics_and_table_rows_over_more_blocks_than_one_task_mer
     def visit(block, factor, tables):
         return {"total": factor * block["counts"].sum()}, {"table": tables["table"] * block["counts"][:, None]}
 
-    start = blocks.parameter_table(spark.range(5).selectExpr("id AS row_id", "array(double(id), 1D) AS vector"), 2, max_held_values)
+    start = blocks.parameter_table(
+        spark.range(5).selectExpr("id AS row_id", "array(double(id), 1D) AS vector"), 2, max_held_values
+    )
     with blocks.packed(spark.range(40), 20, ["id"], build) as packed:
         sums, tables = packed.sweep(visit, 3, {"table": start})
     assert isinstance(start, kind) and sums == {"total": 120}
-    assert rows_of(blocks.table_frame(spark, tables["table"])) == [*[(row, [10.0 * row, 10.0]) for row in range(4)], (4, [4.0, 1.0])]
+    assert rows_of(blocks.table_frame(spark, tables["table"])) == [
+        *[(row, [10.0 * row, 10.0]) for row in range(4)],
+        (4, [4.0, 1.0]),
+    ]
 
 
 def test_only_a_strict_improvement_resets_patience_and_the_best_weights_are_kept(spark):
