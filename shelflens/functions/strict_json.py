@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
 
 def parse_strictly(text: Column | str, data_type: str) -> Column:
-    """``text`` as a value of ``data_type``; null unless all of it is one JSON value of that shape.
+    """``text`` as a value of ``data_type``; null unless all of it is one JSON value. Fields of another type are null.
 
     ``from_json`` alone ignores whatever follows the first value, and takes an object for an array of
-    one. Inside an envelope it does neither, and it reaches the closing field only through valid JSON.
+    one. Inside an envelope it does neither. It also treats some syntax errors as it does a field of the
+    wrong type, and reads on. So a text that gave any trouble is scanned again for its syntax alone.
     """
     enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    envelope = F.from_json(enveloped, f"value {data_type}, reached_end BOOLEAN", _STANDARD_JSON)
-    # The lambda names the parsed envelope, so that reading two of its fields parses only once.
-    return F.transform(F.array(envelope), lambda parsed: F.when(parsed["reached_end"], parsed["value"]))[0]
+    envelope = F.from_json(enveloped, f"value {data_type}, reached_end BOOLEAN, trouble STRING", _OPTIONS)
+    well_formed = F.from_json(enveloped, "reached_end BOOLEAN", _OPTIONS)["reached_end"]
+
+    def unwrap(parsed: Column) -> Column:
+        return F.when(F.when(parsed["trouble"].isNull(), parsed["reached_end"]).otherwise(well_formed), parsed["value"])
+
+    # As a lambda's argument the envelope is parsed once, however many of its fields are read.
+    return F.transform(F.array(envelope), unwrap)[0]

@@ -77,7 +77,7 @@ def content_words(text: Column | str) -> Column:
 def bigrams(tokens: Column | str) -> Column:
     """Each two neighbouring tokens, joined by a space."""
     pairs = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: F.concat_ws(" ", a, b))
+    return F.zip_with(F.slice(tokens, 1, pairs), F.slice(tokens, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def without(tokens: Column, stop_words: Collection[str]) -> Column:

@@ -38,14 +38,19 @@ def report_risks(project: Project, model: Model, length: int = 10) -> DataFrame:
 
 
 def first_unfinished_stage(project: Project) -> str:
-    """Where a stopped run should go on. Each stage is known by the outputs that it writes last."""
-    last_outputs = {
-        "catalog": [project.collection_summary],
-        "reviews": [project.sampling_summary],
-        "prepare": [project.snapshot, project.catalog_splits, project.class_weights],
-    }
-    unfinished = (stage for stage, outputs in last_outputs.items() if not all(o.is_complete() for o in outputs))
-    return next(unfinished, "report")
+    """Where a stopped run should go on: the first stage with an output that is missing or older than its source."""
+    derivations = [
+        ("catalog", project.collection_summary, project.catalog),
+        ("reviews", project.reviews, project.catalog),
+        ("reviews", project.sampling_summary, project.reviews),
+        ("prepare", project.snapshot, project.sampling_summary),
+        ("prepare", project.catalog_splits, project.catalog),
+        ("prepare", project.catalog_splits, project.clean_catalog),
+        ("prepare", project.clean_reviews, project.reviews),
+        ("prepare", project.review_splits, project.clean_reviews),
+        ("prepare", project.class_weights, project.review_splits),
+    ]
+    return next((stage for stage, output, source in derivations if not output.is_current(source)), "report")
 
 
 def diagnose(

@@ -12,7 +12,6 @@ from shelflens.jobs.project import Project
 from shelflens.operators import matching
 from shelflens.operators.ranking import shuffle_positions
 from shelflens.operators.sampling import capped_sample, number_copies
-from shelflens.sizing import spread
 from shelflens.sources.dump_files import read_dump
 from shelflens.sources.reports import write_json_lines
 from shelflens.sources.tables import overwrite_table
@@ -26,7 +25,7 @@ def land_dump(project: Project, dump: str) -> DataFrame:
 
     Lines with a product id are stored under ``status=landed``; the others are set aside beside them.
     """
-    classified = matching.classify_lines(spread(read_dump(project.spark, dump)))
+    classified = matching.classify_lines(read_dump(project.spark, dump))
     stored = overwrite_table(classified, project.interim("feedback_lines"), partition_by="status")
     return matching.account_for_lines(stored)
 
@@ -39,7 +38,7 @@ def build_reviews(
     With a ``cap``, these are a uniform sample per mark, and ``review_id`` is a review's place in their
     shuffled order. With None, all are kept, and ``review_id`` is the id of the review's line.
     """
-    matched = matching.matched_lines(spread(read_dump(project.spark, dump)), matching.product_categories(catalog))
+    matched = matching.matched_lines(read_dump(project.spark, dump), matching.product_categories(catalog))
     if cap is None:
         matched = materialize_as_table(matched)
         reviews = matching.valid_reviews(matched).withColumnRenamed("line_id", "review_id")

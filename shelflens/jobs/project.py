@@ -19,8 +19,16 @@ class Output:
     path: str
     schema: str
 
+    def completed_at(self) -> int | None:
+        return Location.of(self.spark, f"{self.path}/_SUCCESS").modified_at()
+
     def is_complete(self) -> bool:
-        return Location.of(self.spark, f"{self.path}/_SUCCESS").exists()
+        return self.completed_at() is not None
+
+    def is_current(self, source: Output) -> bool:
+        """Whether both are complete, and ``source`` has not been written again since this was."""
+        times = source.completed_at(), self.completed_at()
+        return None not in times and times[0] <= times[1]
 
 
 class Table(Output):

@@ -33,20 +33,26 @@ POOLED_PRESET = Trial("pooled", PooledNetwork(), epochs=20, patience=3, learning
 GRID_LEARNING_RATES = (0.0005, 0.002)
 GRID_DROPOUTS = (0.3, 0.5)
 
+VERDICT = "pred_mark INT, top_score DOUBLE"
+
 _INITIAL_VECTOR_DEVIATION = 0.1
 
 
+def verdicts(scores: np.ndarray) -> pa.Array:
+    """From one row of scores per review, its ``VERDICT``. A tie goes to the lower mark."""
+    best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
+    return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
+
+
 def with_predicted_marks(
     reviews: DataFrame, ids: Column, network: Network, weights: Weights, length: int | None
 ) -> DataFrame:
     """Add ``pred_mark`` and its ``top_score``. The weights are broadcast; the architecture fixes their size."""
     shared = reviews.sparkSession.sparkContext.broadcast(weights)
 
-    @F.arrow_udf("pred_mark INT, top_score DOUBLE")
+    @F.arrow_udf(VERDICT)
     def classify(id_lists: pa.Array) -> pa.Array:
-        scores = predict(network, shared.value, Examples.of_texts(id_lists, length))
-        best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
-        return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
+        return verdicts(predict(network, shared.value, Examples.of_texts(id_lists, length)))
 
     return reviews.withColumn("_verdict", classify(ids)).select(*reviews.columns, "_verdict.*")
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import MARKS, SEED, SEQUENCE_SUBWORDS
-from shelflens.models.mark_networks import as_examples, with_predicted_marks
-from shelflens.models.minibatches import Trial
+from shelflens.models import Model
+from shelflens.models.mark_networks import VERDICT, as_examples, verdicts, with_predicted_marks
+from shelflens.models.minibatches import Examples, Trial
 from shelflens.models.networks.layers import EMBEDDING, Weights
 from shelflens.models.networks.transformer import TransformerNetwork
 from shelflens.models.objectives import CrossEntropy
@@ -82,3 +85,47 @@ class TransformerClassifier:
 
     def _ids(self, spark: SparkSession, length: int) -> Column:
         return F.transform(subword_ids(spark, "text_norm", self.tokenizer_file, length), lambda subword: subword + 1)
+
+
+@dataclass(frozen=True)
+class OnnxClassifier:
+    """A text classifier of any architecture, exported to ONNX with the usual input names and one output per mark."""
+
+    model_file: str
+    tokenizer_file: str
+    length: int = SEQUENCE_SUBWORDS
+    batch_size: int = 64
+
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        spark, length, batch_size = reviews.sparkSession, self.length, self.batch_size
+        graph = spark.sparkContext.broadcast(Location.of(spark, self.model_file).read_bytes())
+
+        @F.arrow_udf(VERDICT)
+        def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            import onnxruntime
+
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            session = onnxruntime.InferenceSession(graph.value, options, providers=["CPUExecutionProvider"])
+
+            def score(id_lists: pa.Array) -> np.ndarray:
+                examples = Examples.of_texts(id_lists, length)
+                ids = examples.padded_ids(np.arange(len(id_lists)))
+                mask = (np.arange(length) < np.diff(examples.offsets)[:, None]).astype(np.int64)
+                offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+                return session.run(None, {wanted.name: offered[wanted.name] for wanted in session.get_inputs()})[0]
+
+            for texts in batches:
+                yield verdicts(
+                    np.vstack([score(texts.slice(at, batch_size)) for at in range(0, len(texts), batch_size)])
+                )
+
+        ids = subword_ids(spark, "text_norm", self.tokenizer_file, length)
+        return reviews.withColumn("_verdict", classify(ids)).select(*reviews.columns, "_verdict.*")
+
+
+def load_transformer(spark: SparkSession, path: str) -> Model:
+    """The classifier in a folder: ``model.onnx`` if it is there, or else what ``TransformerClassifier`` loads."""
+    if Location.of(spark, f"{path}/model.onnx").exists():
+        return OnnxClassifier(f"{path}/model.onnx", f"{path}/tokenizer.json")
+    return TransformerClassifier.load(spark, path)

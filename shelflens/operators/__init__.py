@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know no paths."""
+"""Transformations from DataFrames to DataFrames."""

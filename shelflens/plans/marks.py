@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelflens.jobs import train_marks
 from shelflens.models.mark_linear import TabledLinearModel
 from shelflens.models.mark_networks import POOLED_PRESET, SEQUENCE_PRESETS, WordNetwork
-from shelflens.models.mark_transformer import FINE_TUNINGS, FineTuning, TransformerClassifier
+from shelflens.models.mark_transformer import FINE_TUNINGS, FineTuning, load_transformer
 from shelflens.models.training import best_fit
 from shelflens.operators import evaluation
 from shelflens.plans import inputs
@@ -65,7 +65,7 @@ def score_marks_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_marks_transformer(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """The mark for every clean review from the fine-tuned transformer and tokenizer in ``model_dir``."""
     reviews = inputs.reviews(spark, data_dir).select("review_id", "mark", "text_norm")
-    return TransformerClassifier.load(spark, model_dir).predict(reviews).drop("text_norm")
+    return load_transformer(spark, model_dir).predict(reviews).drop("text_norm")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

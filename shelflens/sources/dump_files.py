@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.operators.joins import join_lookup
+from shelflens.sizing import shuffle_width
 from shelflens.sources.files import Location
 
 MAX_LINES_PER_FILE = 200_000
@@ -22,14 +23,18 @@ _PIECE_SUFFIX = r"\.piece-[0-9]+\.zst$"
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` for every line of every ``.zst`` file under ``folder``.
 
-    ``line_id`` is unique and rises with the line's place in its file. It has gaps.
+    ``line_id`` is unique and rises with the line's place in its file. It has gaps. A zstd file cannot be
+    split, so if one is much more than a core's share, the lines are redistributed before they are parsed.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.zst")
-    return lines.select(
+    dump, cores = Location.of(spark, folder), spark.sparkContext.defaultParallelism
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.zst").select(
         F.monotonically_increasing_id().alias("line_id"),
-        _file_name(F.col("_metadata.file_path"), Location.of(spark, folder)).alias("file_name"),
+        _file_name(F.col("_metadata.file_path"), dump).alias("file_name"),
         F.col("value").alias("line"),
     )
+    sizes = dump.file_sizes().values()
+    is_uneven = max(sizes, default=0) * cores > 2 * sum(sizes)
+    return lines.repartition(max(cores, shuffle_width(spark)), "line_id") if is_uneven else lines
 
 
 def _file_name(file_uri: Column, dump: Location) -> Column:

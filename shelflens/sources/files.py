@@ -7,6 +7,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -15,6 +16,13 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark resolves it: absolute, and on the default file system unless it names another."""
+    context = spark.sparkContext
+    given = context._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on local disk, HDFS or an object store. It can be sent to tasks."""
@@ -25,12 +33,9 @@ class Location:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Location:
-        """Resolve ``path`` as Spark would, so that one without a scheme means the default file system."""
-        context = spark.sparkContext
-        given = context._jvm.org.apache.hadoop.fs.Path(path)
-        qualified = given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given)
-        scheme, rest = qualified.toUri().toASCIIString().split(":", 1)
-        return cls(qualified.toString(), *fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
+        uri = qualified(spark, path)
+        scheme, rest = quote(uri, safe="/:@").split(":", 1)
+        return cls(uri, *fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
 
     def __truediv__(self, relative: str) -> Location:
         if ".." in relative.split("/"):
@@ -40,6 +45,10 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
 
+    def modified_at(self) -> int | None:
+        """A file's time in nanoseconds; None if there is no such file."""
+        return self.filesystem.get_file_info(self.path).mtime_ns
+
     def make_folder(self) -> None:
         self.filesystem.create_dir(self.path)
 

@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflens.sources.files import Location
+from shelflens.sources.files import qualified
 from shelflens.sources.tables import overwrite_table
 
 T = TypeVar("T")
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
         current = context.getCheckpointDir()
-        if configured and not (current or "").startswith(Location.of(spark, configured).uri):
+        if configured and not (current or "").startswith(qualified(spark, configured)):
             context.setCheckpointDir(configured)
         elif current is None:
             context.setCheckpointDir(_temporary_folder(context))

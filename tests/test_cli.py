@@ -1,5 +1,7 @@
 """One project taken through the commands, from raw files to a risk list by a model trained on the way."""
 
+import shutil
+
 import pytest
 
 from shelflens import cli
@@ -50,6 +52,15 @@ def test_a_stopped_chain_goes_on_where_it_stopped(project, resumed, tiny_dir):
     assert first_unfinished_stage(project) == "report"
 
 
+def test_outputs_of_an_older_catalog_do_not_count_as_finished(spark, project, resumed, tmp_path):
+    copy = Project(spark, str(shutil.copytree(project.root, tmp_path / "copy")))
+    assert first_unfinished_stage(copy) == "report"
+    copy.catalog.write(project.catalog.read())
+    assert first_unfinished_stage(copy) == "catalog"
+    copy.collection_summary.write(project.collection_summary.read())
+    assert first_unfinished_stage(copy) == "reviews"
+
+
 def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resumed):
     assert all(row.intact for row in run("publish-datasets").collect())
     ratings = run("train-rating-models --epochs 2 --max-trees 3").toPandas().set_index("model")

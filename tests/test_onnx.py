@@ -1,0 +1,63 @@
+"""Scoring with an exported model. The model is written field by field, in protocol buffer encoding."""
+
+import shutil
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from shelflens.operators.subwords import default_tokenizer_file
+from shelflens.plans import inputs, marks
+from tests.support import rows_of
+
+FLOAT, INT64 = 1, 7
+
+
+def varint(number):
+    return bytes([number & 127 | 128]) + varint(number >> 7) if number > 127 else bytes([number])
+
+
+def field(number, *values):
+    encoded = b""
+    for value in values:
+        if isinstance(value, int):
+            encoded += varint(number << 3) + varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            encoded += varint(number << 3 | 2) + varint(len(content)) + content
+    return encoded
+
+
+def summing_model(table):
+    """A graph whose scores are the sum of the table's rows for the unmasked ids."""
+
+    def port(name, kind):
+        return field(1, name) + field(2, field(1, field(1, kind)))
+
+    def node(operator, sources, result, *attributes):
+        return field(1, *sources) + field(2, result) + field(4, operator) + field(5, *attributes)
+
+    nodes = [
+        node("Gather", ["table", "input_ids"], "rows"),
+        node("Cast", ["attention_mask"], "mask", field(1, "to") + field(3, FLOAT) + field(20, 2)),
+        node("Einsum", ["mask", "rows"], "logits", field(1, "equation") + field(4, "bt,btm->bm") + field(20, 3)),
+    ]
+    constant = field(1, *table.shape) + field(2, FLOAT) + field(8, "table") + field(9, table.tobytes())
+    ports = field(11, port("input_ids", INT64), port("attention_mask", INT64)) + field(12, port("logits", FLOAT))
+    return (
+        field(1, 8) + field(7, field(1, *nodes) + field(2, "sum") + field(5, constant) + ports) + field(8, field(2, 17))
+    )
+
+
+def test_exported_model_scores_every_clean_review(spark, tiny_dir, tmp_path):
+    table = np.random.default_rng(13).normal(size=(50_257, 5)).astype("<f4")
+    (tmp_path / "model.onnx").write_bytes(summing_model(table))
+    tokenizer_file = shutil.copyfile(default_tokenizer_file().removeprefix("file:"), tmp_path / "tokenizer.json")
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+
+    texts = dict(rows_of(inputs.reviews(spark, tiny_dir).select("review_id", "text_norm")))
+    result = rows_of(marks.score_marks_transformer(spark, tiny_dir, str(tmp_path)))
+    assert [row[0] for row in result] == list(texts)
+    for review_id, _, pred_mark, top_score in result:
+        scores = table[tokenizer.encode(texts[review_id]).ids[:96]].sum(axis=0)
+        assert (pred_mark, top_score) == (scores.argmax() + 1, pytest.approx(scores.max(), abs=1e-3))

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from shelflens.domain import NoTrainingData
 from shelflens.models import blocks
@@ -52,6 +53,17 @@ def test_sweep_sums_statistics_and_table_rows_over_more_blocks_than_one_task_mer
     ]
 
 
+def test_a_failed_task_is_run_again_and_counts_once(spark):
+    def visit(block, shared, tables):
+        if block["number"] == 1 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return {"n": block["n"]}, {}
+
+    with blocks.packed(spark.range(40), 3, ["id"], lambda rows: {"n": len(rows)}) as packed:
+        packed.frame.unpersist(blocking=True)
+        assert packed.sweep(visit, None) == ({"n": 40}, {})
+
+
 def test_only_a_strict_improvement_resets_patience_and_the_best_weights_are_kept(spark):
     @dataclass(frozen=True)
     class Scripted(SquaredError):
