@@ -14,6 +14,7 @@ SCORE_KEYS = ("productValuation", "valuation", "mark", "rating")
 _SCORE_FIELDS = ", ".join(f"{key}: VARIANT" for key in SCORE_KEYS)
 FEEDBACK_TYPE = f"STRUCT<nmId: BIGINT, {_SCORE_FIELDS}, color: STRING, text: STRING, answer: STRING>"
 
+# An unquoted product id in the text of a line.
 RAW_KEY = r'"nmId"\s*:\s*([0-9]+)'
 
 

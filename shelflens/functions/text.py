@@ -15,6 +15,7 @@ LETTERS = "а-яa-z"
 SIGNS = r".,!?():;%+\-/"
 WORD_CHARACTER = f"[{LETTERS}0-9]"
 
+# A link up to the next white space, and a run of one same sign.
 LINK = r"(?:https?://|www\.)[^\s\x1c-\x1f]+"
 REPEATED_SIGN = r"([.,!?:;])\1+"
 

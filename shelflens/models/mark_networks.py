@@ -25,6 +25,7 @@ from shelflens.models.storage import fetch_tensors, layer_weights, load_network,
 from shelflens.models.training import Fit, Trainer, best_fit, embedding_table, embedding_vectors, trainer_for
 from shelflens.operators.dictionaries import PAD, PAD_ID, UNKNOWN, vocabulary_tokens, word_ids, word_vocabulary
 
+# The architectures with their usual settings, and the grid on which a search tunes the better sequence network.
 SEQUENCE_PRESETS = {
     "cnn": Trial("cnn", ConvolutionalNetwork(), epochs=10, patience=3),
     "bilstm": Trial("bilstm", RecurrentNetwork(), epochs=10, patience=3),

@@ -33,6 +33,7 @@ class FineTuning:
     batch_size: int = 32
 
 
+# The two settings that are compared by default.
 FINE_TUNINGS = (FineTuning(2e-5, SEQUENCE_SUBWORDS, epochs=4), FineTuning(5e-5, 64, epochs=3))
 
 

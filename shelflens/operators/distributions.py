@@ -32,6 +32,7 @@ def exact_quantiles(counts: DataFrame, percents: Mapping[str, int], by: Sequence
     quantile that falls on a whole number is exactly that number.
     """
     grouped = counts.withColumn("_group", F.struct(*by, F.lit(0)))
+    # Buckets about 0.02% wide. Copies of a value were merged when it was counted, so they cannot crowd one.
     by_magnitude = F.expr("floor(asinh(value) * 4096)")
     placed = with_preceding(grouped, {"below": ("sum", F.col("count"))}, ["value"], by, by_magnitude)
     sized = join_lookup(placed, grouped.groupBy("_group").agg(F.sum("count").alias("n")), "_group")

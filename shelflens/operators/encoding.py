@@ -16,6 +16,7 @@ from shelflens.sizing import fetch_small
 from shelflens.sources.files import Location
 from shelflens.sources.tables import overwrite_table, read_parquet
 
+# The product columns that models see, in the order of their inputs. Skewed ones are taken as ln(1 + x).
 NUMERIC_FEATURES = ("price", "n_reviews", "n_photos", "n_colors", "title_len")
 LOG_FEATURES = ("price", "n_reviews")
 RAW_FEATURES = (*NUMERIC_FEATURES, "category", "brand")

@@ -16,6 +16,7 @@ from shelflens.operators.distributions import Histogram, correlations, exact_qua
 
 NUMERIC_COLUMNS = ("rating", "price", "n_reviews", "n_photos", "n_colors", "title_len")
 
+# Bin edges: ratings from 1 to 5, ln(1 + reviews) from 0 to 13, prices from 50 to 10,000, and lengths up to 98.
 CATALOG_HISTOGRAMS = {
     "rating": Histogram("rating", [1 + step * 0.1 for step in range(41)]),
     "log_reviews": Histogram("log1p(n_reviews)", [13 * step / 40 for step in range(41)]),

@@ -5,8 +5,8 @@ _PLAN = "plan AS (SELECT *, category || '/' || sha1(query_text || '|' || sort_or
 _PAGES = """
 parsed AS (
     SELECT page_path, saved_at,
-           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY'
-               THEN json_extract(body, '$[*]') END END AS items
+           CASE WHEN json_valid(body) THEN
+               CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items
     FROM search_pages)"""
 
 _SIGHTINGS = """

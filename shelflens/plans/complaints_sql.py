@@ -6,9 +6,8 @@ from shelflens.plans.feedback_sql import matched_lines
 from shelflens.plans.inputs_sql import CLEAN_REVIEWS, MENTIONS, PRODUCTS, SCORED_PRODUCTS, clean_products, clean_reviews
 
 _FLAG_COLUMNS = ", ".join(f"count(*) FILTER (aspect = '{aspect}') > 0 AS aspect_{aspect}" for aspect in ASPECTS)
-_FLAGS = (
-    f"flags AS (SELECT review_id, {_FLAG_COLUMNS} FROM reviews LEFT JOIN mentions USING (review_id) GROUP BY review_id)"
-)
+_FLAGS = f"""
+flags AS (SELECT review_id, {_FLAG_COLUMNS} FROM reviews LEFT JOIN mentions USING (review_id) GROUP BY review_id)"""
 _SHARES = ", ".join(f"avg(aspect_{aspect}::INT) AS share_{aspect}" for aspect in ASPECTS)
 
 # Each reviewed product's reasons, ranked.

@@ -12,8 +12,8 @@ def _unless_nan(column: str) -> str:
 _LAST_VALUES = f"""
 last_values AS (
     SELECT run_id AS owner, metric, {_unless_nan("metric_value")} AS value FROM run_metrics
-    QUALIFY row_number() OVER (PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC,
-        metric_value DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, metric ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
 
 _LATEST = """
 latest AS (
@@ -86,15 +86,11 @@ WITH steps AS (
     WHERE step >= 1 AND metric = if(task = 'rating', 'val_rmse', 'val_macro_f1')
     QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY logged_at DESC, metric_value DESC) = 1),
 compared AS (
-    SELECT *, coalesce(loss < min(loss) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING
-           AND 1 PRECEDING),
-                       loss IS NOT NULL) AS improves
-    FROM steps),
+    SELECT *, coalesce(loss < min(loss) OVER earlier, loss IS NOT NULL) AS improves FROM steps
+    WINDOW earlier AS (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 tired AS (
-    SELECT *, count(*) FILTER (NOT improves) OVER (PARTITION BY run_id ORDER BY step
-           ROWS patience - 1 PRECEDING) = patience
-              AS gives_up
-    FROM compared),
+    SELECT *, count(*) FILTER (NOT improves) OVER recent = patience AS gives_up FROM compared
+    WINDOW recent AS (PARTITION BY run_id ORDER BY step ROWS patience - 1 PRECEDING)),
 ends AS (
     SELECT run_id, coalesce(min(step) FILTER (gives_up), max(step)) AS stop_epoch, bool_or(gives_up) AS stopped
     FROM tired GROUP BY run_id)

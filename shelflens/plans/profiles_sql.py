@@ -12,9 +12,9 @@ SELECT (SELECT count(*) FROM products) AS n_products, (SELECT avg(rating) FROM p
        floor(median(n_words) FILTER (mark = 5))::INT AS median_words_five
 FROM clean"""
 
-PRICE_MEDIANS = (
-    f"WITH {PRODUCTS} SELECT category, count(*) AS n_products, median(price) AS median_price FROM products GROUP BY ALL"
-)
+PRICE_MEDIANS = f"""
+WITH {PRODUCTS}
+SELECT category, count(*) AS n_products, median(price) AS median_price FROM products GROUP BY ALL"""
 
 RATING_BOX_STATS = f"""
 WITH {PRODUCTS},

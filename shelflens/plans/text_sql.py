@@ -29,7 +29,7 @@ SELECT review_id, string_split(text_norm, ' ') AS space_tokens,
        [word FOR word IN words IF regexp_full_match(word, '[а-я]{{3,}}')
            AND NOT list_contains(stops, word)] AS topic_tokens
 FROM (SELECT *, (SELECT coalesce(list(term), []) FROM lexicon WHERE kind = 'stop' AND list_name = 'topics') AS stops
-                 FROM clean)
+      FROM clean)
 JOIN paired USING (review_id)"""
 
 LEMMA_LISTS = f"""

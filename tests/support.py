@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
@@ -13,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -108,3 +110,17 @@ def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark ends up running for ``frame``."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def started_ahead(request: pytest.FixtureRequest, work: Callable[..., object]) -> Iterator[dict[str, Future]]:
+    """Start ``work`` on the parameters of each selected test of a module; the futures are by test name.
+
+    They run a few at a time, since one query over small tables cannot keep the cores busy.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {item.name: pool.submit(work, **item.callspec.params) for item in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
