@@ -57,6 +57,37 @@ Command = Callable[..., DataFrame]
 
 COMMANDS: dict[str, Command] = {}
 
+OPTION_HELP = {
+    "project": "folder that holds the outputs of all stages",
+    "plan": "Parquet table of the searches to collect",
+    "pages": "folder of saved pages, as <category>/<tag>/page_<NNN>.json",
+    "responses": "Parquet table of logged search responses",
+    "dump": "folder of zstd-compressed JSON lines",
+    "catalog": "Parquet table to use instead of the project's catalog",
+    "reviews": "Parquet table to use instead of the project's reviews",
+    "lexicon": "Parquet table of aspect cues, stop lists and display names",
+    "lemmas": "Parquet table of word forms and their lemmas",
+    "weights": "Parquet table of model weights to use instead of the project's trained network",
+    "checkpoint": "folder of a pretrained BERT encoder",
+    "inbox": "folder in which Parquet files arrive",
+    "target": "products to collect per category",
+    "max_pages": "pages to read per search",
+    "cap": "reviews to keep per mark",
+    "test_share": "share of the rows that go to test",
+    "val_share": "share of the rows that go to val",
+    "epochs": "most epochs to train a network for",
+    "patience": "epochs without improvement on val before a network stops",
+    "learning_rate": "learning rate of the networks before tuning",
+    "batch_size": "rows per training step",
+    "max_trees": "most trees to boost",
+    "length": "products to list",
+    "seed": "seed of all random choices",
+    "start_at": "first stage to run",
+    "method": "topic model",
+    "view": "what to show",
+    "keep": "what the table holds",
+}
+
 
 def command(function: Command) -> Command:
     COMMANDS[function.__name__.replace("_", "-")] = function
@@ -250,12 +281,19 @@ def stream_pages(project: Project, inbox: str, keep: Literal["all", "first"] = "
 
 
 @command
-def stream_feedback(
-    project: Project, inbox: str, catalog: str | None = None, keep: Literal["all", "sample"] = "all"
+def stream_feedback(project: Project, inbox: str, catalog: str | None = None) -> DataFrame:
+    """Append the valid reviews among the dump lines that arrived since the last run."""
+    arrivals, listed = Inbox(project.spark, inbox), _catalog(project, catalog)
+    return review_streams.ingest_feedback(arrivals, project.stream("reviews"), listed)
+
+
+@command
+def stream_sample(
+    project: Project, inbox: str, catalog: str | None = None, cap: int = REVIEWS_PER_MARK, seed: int = SEED
 ) -> DataFrame:
-    """Take in the dump lines that arrived since the last run: all valid reviews, or a capped sample."""
-    job = {"all": review_streams.ingest_feedback, "sample": review_streams.track_sample}[keep]
-    return job(Inbox(project.spark, inbox), project.stream(f"reviews_{keep}"), _catalog(project, catalog))
+    """Update the capped sample of reviews from the dump lines that arrived since the last run."""
+    arrivals, listed = Inbox(project.spark, inbox), _catalog(project, catalog)
+    return review_streams.track_sample(arrivals, project.stream("sample"), listed, cap, seed)
 
 
 @command
@@ -296,16 +334,16 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        options.add_argument("--project", required=True, help="folder that holds the outputs of all stages")
-        for parameter in list(inspect.signature(function, eval_str=True).parameters.values())[1:]:
+        for parameter in inspect.signature(function, eval_str=True).parameters.values():
             kind, required = parameter.annotation, parameter.default is parameter.empty
+            default = None if required else parameter.default
             options.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=kind if kind in (int, float) else str,
                 choices=get_args(kind) if get_origin(kind) is Literal else None,
                 required=required,
-                default=None if required else parameter.default,
-                help=None if required else "default: %(default)s",
+                default=default,
+                help=OPTION_HELP[parameter.name] + ("" if default is None else f" (default: {default})"),
             )
     return parser
 

@@ -11,7 +11,7 @@ from shelflens.domain import MAX_PAGES, PRODUCTS_PER_CATEGORY
 from shelflens.functions.columns import to_map
 from shelflens.jobs.project import Project
 from shelflens.operators import collection
-from shelflens.operators.pages import merge_pages, parse_pages
+from shelflens.operators.pages import page_repairs, parse_pages
 from shelflens.sources.page_files import read_page_files, write_page_files
 from shelflens.workspace import materialize, materialize_as_table, run_together
 
@@ -59,7 +59,7 @@ def resume_collection(
     max_pages: int = MAX_PAGES,
 ) -> DataFrame:
     """Fill the page store's missing and corrupt pages from ``responses``, and build the catalog again."""
-    merged = merge_pages(plan, read_page_files(project.spark, page_store), responses)
     # Settled before the first write, because the repairs are derived from the store they go into.
-    write_page_files(materialize(merged.where("action IN ('inserted', 'replaced')")), page_store)
+    repairs = materialize(page_repairs(plan, read_page_files(project.spark, page_store), responses))
+    write_page_files(repairs, page_store)
     return build_catalog(project, plan, page_store, target, max_pages)

@@ -7,18 +7,21 @@ statistics are summed in a tree. A lost task is simply run again on its block.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflens.sizing import fetch_if_small
 from shelflens.workspace import materialize
@@ -29,6 +32,18 @@ MAX_HELD_VALUES = 2_000_000
 
 _FAN_IN = 8
 
+# A block answers with one row of statistics (number, payload), and with the rows it reports for joined tables.
+_OUTCOME = pa.schema(
+    {
+        "number": pa.int64(),
+        "payload": pa.binary(),
+        "table": pa.string(),
+        "row_id": pa.int64(),
+        "vector": pa.list_(pa.float64()),
+    }
+)
+_OUTCOME_TYPE = from_arrow_schema(_OUTCOME)
+
 # A block's arrays by name. "number" is its index; "row_ids" lists the table rows it uses, in order.
 Block = dict[str, Any]
 
@@ -119,27 +134,8 @@ class Blocks:
         joined = {name: table for name, table in tables.items() if isinstance(table, JoinedTable)}
         held = {name: tuple(table) for name, table in tables.items() if name not in joined}
         broadcast = self.frame.sparkSession.sparkContext.broadcast((shared, held))
-        joined_names = list(joined)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parameters, held_tables = broadcast.value
-            for batch in batches:
-                for payload, *joined_rows in zip(*batch.columns):
-                    block = pickle.loads(payload.as_buffer())
-                    ids = block["row_ids"]
-                    rows = {
-                        name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held_tables.items()
-                    }
-                    rows |= {name: to_matrix(vectors.values) for name, vectors in zip(joined_names, joined_rows)}
-                    statistics, reported = visit(block, parameters, rows)
-                    sparse = {name: (ids, vectors) for name, vectors in reported.items() if name in held_tables}
-                    yield _outcome(
-                        number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})]
-                    )
-                    for name in reported.keys() - held_tables.keys():
-                        yield _outcome(table=[name] * len(ids), row_id=ids, vector=_to_vectors(reported[name]))
-
-        outcomes = self._with_rows_of(joined).mapInArrow(run, _OUTCOME_DDL)
+        run = partial(_visit_blocks, visit, broadcast, list(joined))
+        outcomes = self._with_rows_of(joined).mapInArrow(run, _OUTCOME_TYPE)
         if joined:
             outcomes = materialize(outcomes)
         total = self._sum(outcomes.where("payload IS NOT NULL").select("number", "payload"))
@@ -177,23 +173,31 @@ class Blocks:
         return total(outcomes.toArrow())
 
 
-_OUTCOME_DDL = "number BIGINT, payload BINARY, table STRING, row_id BIGINT, vector ARRAY<DOUBLE>"
-_OUTCOME = pa.schema(
-    {
-        "number": pa.int64(),
-        "payload": pa.binary(),
-        "table": pa.string(),
-        "row_id": pa.int64(),
-        "vector": pa.list_(pa.float64()),
-    }
-)
+def _visit_blocks(
+    visit: Visit, broadcast: Broadcast, joined: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    # A Python worker collects garbage after every task. Exempting its imports saves most of a short task's cost.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    shared, held = broadcast.value
+    for batch in batches:
+        for payload, *joined_rows in zip(*batch.columns):
+            block = pickle.loads(payload.as_buffer())
+            ids = block["row_ids"]
+            rows = {name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held.items()}
+            rows |= {name: to_matrix(vectors.values) for name, vectors in zip(joined, joined_rows)}
+            statistics, reported = visit(block, shared, rows)
+
+            sparse = {name: (ids, vectors) for name, vectors in reported.items() if name in held}
+            yield _outcome(number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})])
+            for name in reported.keys() - held.keys():
+                yield _outcome(table=[name] * len(ids), row_id=ids, vector=_to_vectors(reported[name]))
 
 
 def _outcome(**columns: Sequence) -> pa.RecordBatch:
     length = len(next(iter(columns.values())))
-    return pa.record_batch(
-        [columns.get(field.name, pa.nulls(length, field.type)) for field in _OUTCOME], schema=_OUTCOME
-    )
+    arrays = [columns.get(field.name, pa.nulls(length, field.type)) for field in _OUTCOME]
+    return pa.record_batch(arrays, schema=_OUTCOME)
 
 
 def _to_vectors(matrix: np.ndarray) -> pa.Array:

@@ -81,8 +81,8 @@ class Pass:
             self.steps.append(step)
 
     def backward(self, gradient: np.ndarray) -> Weights:
-        for step in reversed(self.steps):
-            gradient = step(gradient)
+        while self.steps:
+            gradient = self.steps.pop()(gradient)
         return self.gradients
 
     def add_to_embedding(self, ids: np.ndarray, gradient: np.ndarray) -> None:

@@ -13,6 +13,7 @@ from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,7 +55,7 @@ def walk_searches(
     saved = parsed.select(
         products.page_folder("page_path").alias("folder"),
         products.page_number("page_path").alias("page_no"),
-        F.col("products.id").alias("ids"),
+        F.expr("transform(products.id, id -> coalesce(id, 0)) AS ids"),
     )
     visits = searches.join(saved.where(F.col("page_no").between(1, max_pages)), "folder", "left")
     schema = to_arrow_schema(StructType.fromDDL(_WALK))
@@ -90,12 +91,13 @@ def _met_in_earlier_legs(visits: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _walk_leg(leg: pa.Table, max_pages: int, stale_pages: int, schema: pa.Schema) -> pa.Table:
-    met = {None, 0}
+    """Walk one leg's searches in plan order. A product without an id has id 0, which is never new."""
+    met = {0, *pc.list_flatten(leg["met_before"]).to_numpy().tolist()}
     searches, pages = {}, defaultdict(dict)
-    for visit in leg.to_pylist():
+    for visit, ids in zip(leg.drop_columns(["ids", "met_before"]).to_pylist(), leg["ids"].to_numpy()):
         searches[visit["plan_no"]] = visit
-        pages[visit["plan_no"]][visit["page_no"]] = visit["ids"]
-        met.update(visit["met_before"] or ())
+        if ids is not None:
+            pages[visit["plan_no"]][visit["page_no"]] = ids.tolist()
 
     def walk_search(ids_by_page: dict[int, list]) -> dict:
         found, last_fruitful = [], 0

@@ -31,11 +31,14 @@ def exact_quantiles(counts: DataFrame, percents: Mapping[str, int], by: Sequence
     count locates the two neighbours of each quantile. Positions are kept in whole hundredths, so a
     quantile that falls on a whole number is exactly that number.
     """
-    grouped = counts.withColumn("_group", F.struct(*by, F.lit(0)))
     # Buckets about 0.02% wide. Copies of a value were merged when it was counted, so they cannot crowd one.
     by_magnitude = F.expr("floor(asinh(value) * 4096)")
-    placed = with_preceding(grouped, {"below": ("sum", F.col("count"))}, ["value"], by, by_magnitude)
-    sized = join_lookup(placed, grouped.groupBy("_group").agg(F.sum("count").alias("n")), "_group")
+    placed = with_preceding(counts, {"below": ("sum", F.col("count"))}, ["value"], by, by_magnitude)
+    group, size = F.struct(*by).alias("_group"), F.sum("count").alias("n")
+    if by:
+        sized = join_lookup(placed.select("*", group), counts.groupBy(group).agg(size), "_group")
+    else:
+        sized = placed.withColumn("n", counts.agg(size).scalar())
 
     def quantile(percent: int) -> str:
         position = f"({percent} * (n - 1))"

@@ -9,6 +9,7 @@ from shelflens.functions import products
 from shelflens.functions.columns import evaluated_once
 from shelflens.functions.strict_json import parse_strictly
 from shelflens.sources import schemas
+from shelflens.workspace import materialize
 
 # Search API versions, in order of preference.
 API_VERSIONS = ("v5", "v4")
@@ -86,13 +87,10 @@ def choose_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def merge_pages(plan: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """The page store after filling its gaps from ``responses``, with the ``action`` taken for each path.
-
-    A well-formed saved page is always kept, so merging again changes nothing.
-    """
+def _offers(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """The page that each chosen response offers to every planned search with its query and sort order."""
     searches = plan.select("query_text", "sort_order", products.search_folder().alias("folder")).distinct()
-    offers = (
+    return (
         choose_responses(responses)
         .where("response_id IS NOT NULL")
         .join(searches, ["query_text", "sort_order"])
@@ -101,6 +99,20 @@ def merge_pages(plan: DataFrame, pages: DataFrame, responses: DataFrame) -> Data
             F.struct("response_id", "n_products", F.col("page_body").alias("body")).alias("offer"),
         )
     )
+
+
+def page_repairs(plan: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """``page_path`` and ``body`` of the missing and corrupt pages that ``responses`` can supply."""
+    good = parse_pages(pages, schemas.PRODUCT_ID_ONLY).where("products IS NOT NULL")
+    return _offers(plan, responses).join(good, "page_path", "left_anti").select("page_path", "offer.body")
+
+
+def merge_pages(plan: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The page store after filling its gaps from ``responses``, with the ``action`` taken for each path.
+
+    A well-formed saved page is always kept, so merging again changes nothing.
+    """
+    offers = materialize(_offers(plan, responses))
     saved = pages.select(
         "page_path",
         F.struct(
@@ -109,7 +121,10 @@ def merge_pages(plan: DataFrame, pages: DataFrame, responses: DataFrame) -> Data
             "body",
         ).alias("saved"),
     )
-    merged = saved.join(offers, "page_path", "full").selectExpr(
+    # A full outer join would always shuffle the saved bodies. Its two halves need not while offers are few.
+    new_pages = offers.join(pages, "page_path", "left_anti")
+    paired = saved.join(offers, "page_path", "left").unionByName(new_pages, allowMissingColumns=True)
+    merged = paired.selectExpr(
         "page_path",
         """CASE WHEN saved.n_products IS NOT NULL THEN 'kept'
                 WHEN offer IS NULL THEN 'corrupt'

@@ -88,6 +88,23 @@ def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resum
     assert rows_of(run("risk-report --length 3").select("risk_rank")) == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "take-snapshot",
+        "explore-datasets --lexicon {tables}/lexicon.parquet",
+        "find-topics --method nmf --lexicon {tables}/lexicon.parquet",
+        "stream-sample --cap 3 --inbox {inbox}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_commands_work_on_what_the_chain_stored(run, resumed, tiny_dir, tmp_path, line):
+    shutil.copyfile(f"{tiny_dir}/feedback_lines.parquet", tmp_path / "lines.parquet")
+    rows = run(line.format(tables=tiny_dir, inbox=tmp_path)).collect()
+    # The chain leaves too few negative reviews for a topic model.
+    assert bool(rows) != line.startswith("find-topics")
+
+
 def test_main_shows_the_row_counts(spark, tmp_path, awkward_dir, capsys):
     cli.main(
         [
