@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +72,37 @@ def sliced_batches(batches: Iterable[pa.RecordBatch], budget: int = SLICE_BYTES)
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"], budget))
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of equal ``key``, wherever the given batches happen to end."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([*run_starts(keys).tolist(), len(keys)]):
+                yield keys[start], batch[start:stop]
+
+    for _, run in groupby(pieces(), itemgetter(0)):
+        parts = [part for _, part in run]
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def gathered(results: Iterable[dict[str, np.ndarray]], n_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Many small sets of columns, as batches of about ``n_rows`` rows."""
+    pending, size = [], 0
+    for columns in results:
+        pending.append(columns)
+        size += len(next(iter(columns.values()))) + 1
+        if size >= n_rows:
+            yield _concatenated(pending)
+            pending, size = [], 0
+    if pending:
+        yield _concatenated(pending)
+
+
+def _concatenated(results: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+    return pa.record_batch({name: np.concatenate([columns[name] for columns in results]) for name in results[0]})
+
+
 def bytes_of(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated bytes of strings or binaries without nulls, and their offsets."""
     values = _contiguous(values).cast(pa.large_binary())

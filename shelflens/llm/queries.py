@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.llm.decontamination import split_items, with_leaks
+from shelflens.llm.language_model import PieceModel, adapt, count_words, score_documents
+from shelflens.llm.line_dedup import dedup_lines
+from shelflens.llm.mixing import Recipe, fit_mixture, with_draws
+from shelflens.llm.near_duplicates import near_duplicate_classes
+from shelflens.llm.neighbours import build_index
 from shelflens.llm.repeats import remove_repeats
 from shelflens.llm.sharding import assign_shards
 from shelflens.llm.tables import read_table
@@ -12,6 +20,9 @@ from shelflens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 N_SHARDS = 16
 TOXICITY_THRESHOLD = 0.3
+# Large sources, languages and topics give way to small ones: shares follow the square roots of their sizes.
+BALANCED_RECIPE = Recipe({"source": None, "lang": None, "topic": None})
+VOCABULARY_FILE = "piece_bpe_32k.model"
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -22,6 +33,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's near-duplicate class, and whether it is the one of its class that is kept."""
+    return near_duplicate_classes(_texts(spark, data_dir)).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot among 16 shards that are balanced by bytes, with a checksum of its text."""
     docs = _texts(spark, data_dir).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
@@ -41,6 +57,52 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _in_fold(2, 4).alias("held_out"), "score", predicted)
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's log10 probability under models of four fifths of the corpus, and whether it was held out.
+
+    ``vocabulary`` is a SentencePiece file; by default, the one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    docs, held_out = _texts(spark, data_dir), _in_fold(1, 5)
+    given = PieceModel.from_sentencepiece(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    word_counts = count_words(docs.where(~held_out))
+    scored = score_documents(docs, adapt(given, word_counts), word_counts)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose words have a Jaccard similarity of 0.8 with an earlier line's."""
+    return dedup_lines(_texts(spark, data_dir), threshold=0.8).withColumn("n_removed", F.size("removed_lines"))
+
+
+def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of entering a mixture balanced by source, language and topic, and its draw."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
+    levels = [F.col("levels")[name].alias(name) for name in BALANCED_RECIPE.targets]
+    drawn = with_draws(docs, fit_mixture(docs, BALANCED_RECIPE))
+    return drawn.select("doc_id", *levels, "n_tokens", "probability", "selected")
+
+
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_items(read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items, which ones, and the best score and overlaps among them."""
+    measures = "bm25", "question_overlap", "answer_overlap"
+    return with_leaks(_texts(spark, data_dir), benchmark_items(spark, data_dir)).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.col("leaks.item_id").alias("item_ids"),
+        *[F.zeroifnull(F.array_max(f"leaks.{name}")).alias(name) for name in measures],
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings to each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors, k=10).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in 400-byte strings that occur again, and a digest of the rest."""
     return remove_repeats(_texts(spark, data_dir), window=400).select(

@@ -34,9 +34,8 @@ from shelflens.llm.arrays import (
     sliced_batches,
 )
 from shelflens.llm.suffix_array import permuted_lcp, suffix_array
-from shelflens.llm.tables import document_id, store
+from shelflens.llm.tables import apply_to_groups, document_id, store
 from shelflens.operators.joins import join_lookup
-from shelflens.sizing import shuffle_width
 
 _SEGMENTS = "doc_id BIGINT, origin INT, start INT, length INT, anchor BIGINT, digest BIGINT"
 _SPANS = "doc_id BIGINT, start INT, length INT"
@@ -89,9 +88,7 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_byt
     to_sort = undecided.where("NOT crowded")
     n_shards = to_sort.agg(F.zeroifnull(F.sum("length"))).first()[0] // shard_bytes + 1
     sharded = to_sort.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "doc_id", "start", "text")
-    # Sorting costs far more per byte than adaptive execution assumes, so the partitions are not left to merge.
-    shards = sharded.repartition(shuffle_width(pieces.sparkSession), "shard").groupBy("shard")
-    matches = shards.applyInArrow(lambda shard: _repeats_in_shard(shard, window), _SPANS)
+    matches = apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window), _SPANS)
     return copies.select("doc_id", "start", "length").union(matches), undecided.where("crowded").select(pieces.columns)
 
 
@@ -175,7 +172,7 @@ class _AnchorFinder:
         return least
 
 
-def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
+def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     data, bounds = bytes_of(shard["text"])
     order = suffix_array(data)
     _, common = permuted_lcp(data, order)
@@ -190,10 +187,8 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     rows = np.searchsorted(bounds, starts, "right") - 1
     runs = run_starts(starts - np.arange(len(starts)), rows)
     lengths, starts, rows = np.diff(runs, append=len(starts)) + window - 1, starts[runs], rows[runs]
-    starts = shard["start"].to_numpy()[rows] + starts - bounds[rows]
-    return pa.table(
-        {"doc_id": shard["doc_id"].take(rows), "start": starts.astype(np.int32), "length": lengths.astype(np.int32)}
-    )
+    starts = (shard["start"].to_numpy()[rows] + starts - bounds[rows]).astype(np.int32)
+    return {"doc_id": shard["doc_id"].to_numpy()[rows], "start": starts, "length": lengths.astype(np.int32)}
 
 
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from shelflens.llm.arrays import SLICE_BYTES, offsets_of, owners_of, ranges
 from shelflens.llm.words import Words
 
 HASH_BITS = 22
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
+SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 # Every text counts as so many neutral words longer, so that one chance n-gram cannot decide a short one.
 PADDING_WORDS = 40
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflens.llm.arrays import gathered, sorted_groups
 from shelflens.operators.joins import join_lookup
+from shelflens.sizing import shuffle_width
 from shelflens.sources.tables import table_path
 from shelflens.workspace import scratch_folder
 
@@ -60,3 +66,17 @@ def unpacked(frame: DataFrame, *outputs: str) -> DataFrame:
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Every row of ``docs``, ``packed``, beside the at most one row that ``results`` has for its ``doc_id``."""
     return join_lookup(packed(docs, doc_id=document_id()), results, "doc_id", "left")
+
+
+def apply_to_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
+) -> DataFrame:
+    """Like ``applyInArrow``, for groups of bounded size under one integer key, with far less overhead per group.
+
+    Work on groups costs more per byte than adaptive execution assumes, so the partitions are not left to merge.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered(map(function, sorted_groups(batches, key)))
+
+    return rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).mapInArrow(run, schema)

@@ -7,7 +7,7 @@ bounded table of sparse bags is fetched for the fit. Scoring is a projection.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,17 +24,20 @@ from shelflens.llm.words import Words
 from shelflens.sizing import small_frame
 
 _SAVED = "ngrams ARRAY<INT>, embeddings ARRAY<FLOAT>, output ARRAY<FLOAT>, bias ARRAY<FLOAT>"
+_ENCODED = "doc_id BIGINT, label INT, ids BINARY, weights BINARY"
 _HASH_MASK = (1 << HASH_BITS) - 1
 # The value that a G statistic with one degree of freedom exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
+# An n-gram is typical of a text from this many occurrences per hundred words. A long text holds nearly any once.
+_TYPICAL_RATE = 0.25
 
 
 @dataclass(frozen=True)
 class Training:
     """``max_rows`` bounds the sample of labelled documents, drawn by a seeded hash of their ids.
 
-    Of the n-grams in the sample, at most ``max_ngrams`` get a vector of their own: those most significantly more
-    common in toxic texts. All others share the zero vector, so that a few insults are not drowned by the chance
+    Of the n-grams in the sample, at most ``max_ngrams`` get a vector of their own: those most significantly
+    typical of toxic texts. All others share the zero vector, so that a few insults are not drowned by the chance
     vocabulary of the long texts around them. The fit holds at most ``max_rows * max_ngrams`` bag entries.
     """
 
@@ -95,15 +98,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     texts = texts_of(docs)
     usable = known.join(texts.select("doc_id"), "doc_id", "left_semi")
     chosen = usable.orderBy(draw(training.seed, "toxicity", "doc_id")).limit(training.max_rows)
-    sample = store(texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
 
     n_rows, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not n_rows:
         nothing = np.zeros((0, training.width), np.float32)
         return ToxicityModel(np.zeros(0, np.int32), nothing, np.zeros((training.width, 2)), np.array([0, -np.inf]))
     ngrams = _telling_ngrams(sample, n_rows, n_toxic, training.max_ngrams)
-    encoded = sample.mapInArrow(partial(_encode_sample, ngrams=ngrams), "doc_id BIGINT, label INT, ids BINARY, weights BINARY")
-    rows = encoded.toArrow().sort_by("doc_id")
+    rows = sample.mapInArrow(partial(_encode_sample, ngrams=ngrams), _ENCODED).toArrow().sort_by("doc_id")
     (ids, offsets), (weights, _) = bytes_of(rows["ids"]), bytes_of(rows["weights"])
     bags = Bags(ids.view(np.int32), weights.view(np.float32), offsets // 4)
     settings = training.width, training.steps, training.rate, training.decay, training.seed
@@ -121,7 +123,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) -> np.ndarray:
-    """The n-grams whose share of texts is most significantly higher among the toxic ones, by the G test."""
+    """The n-grams that are most significantly more often typical of toxic texts than of others, by the G test."""
     counted = sample.mapInArrow(_count_texts_by_ngram, "ngram INT, clean BIGINT, toxic BIGINT")
     counts = counted.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     clean, toxic, n_clean = F.col("clean"), F.col("toxic"), n_rows - n_toxic
@@ -138,10 +140,9 @@ def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) ->
 def _count_texts_by_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 << HASH_BITS, np.int32)
     for batch in sliced_batches(batches):
-        pairs = np.empty(0, np.int64)
-        for texts, hashes in hashed_ngrams(Words.alphanumeric(batch["text"])):
-            pairs = np.sort(np.concatenate([pairs, (texts.astype(np.int64) << HASH_BITS) | hashes]))
-            pairs = pairs[run_starts(pairs)]
+        words = Words.alphanumeric(batch["text"])
+        pairs, occurrences = _tally(hashed_ngrams(words))
+        pairs = pairs[occurrences * occurrence_weights(words)[pairs >> HASH_BITS] > _TYPICAL_RATE]
         labels = batch["label"].to_numpy()[pairs >> HASH_BITS]
         np.add.at(counts, (labels << HASH_BITS) | (pairs & _HASH_MASK), np.int32(1))
     clean, toxic = counts.reshape(2, -1)
@@ -149,6 +150,15 @@ def _count_texts_by_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"ngram": seen, "clean": clean[seen].astype(np.int64), "toxic": toxic[seen].astype(np.int64)})
 
 
+def _tally(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (text, n-gram) pairs in order, each packed into one number, and how often they occur."""
+    tallies = [np.unique(texts.astype(np.int64) << HASH_BITS | ngrams, return_counts=True) for texts, ngrams in batches]
+    pairs, counts = map(np.concatenate, zip(*tallies))
+    order = pairs.argsort(kind="stable")
+    firsts = run_starts(pairs[order])
+    return pairs[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _id_table(ngrams: np.ndarray) -> np.ndarray:
     """For every hash, its row among the embeddings, or -1."""
     ids = np.full(1 << HASH_BITS, -1, np.min_scalar_type(-len(ngrams) - 1))
@@ -158,12 +168,8 @@ def _id_table(ngrams: np.ndarray) -> np.ndarray:
 
 def _encode(words: Words, id_table: np.ndarray) -> tuple[np.ndarray, Bags]:
     """The bags of a batch of texts, and the text of each of their entries."""
-    found = [np.empty(0, np.int64)]
-    for texts, hashes in hashed_ngrams(words):
-        ids = id_table.take(hashes)
-        known = np.flatnonzero(ids >= 0)
-        found.append((texts[known].astype(np.int64) << HASH_BITS) | ids[known])
-    entries, counts = np.unique(np.concatenate(found), return_counts=True)
+    numbered = ((texts, id_table.take(hashes)) for texts, hashes in hashed_ngrams(words))
+    entries, counts = _tally((texts[ids >= 0], ids[ids >= 0]) for texts, ids in numbered)
     owners, ids = entries >> HASH_BITS, (entries & _HASH_MASK).astype(np.int32)
     weights = (counts * occurrence_weights(words)[owners]).astype(np.float32)
     return owners, Bags(ids, weights, np.searchsorted(owners, np.arange(len(words.offsets))))
