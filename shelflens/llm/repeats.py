@@ -5,7 +5,7 @@ inside it, which depends on the window's bytes alone. Consecutive windows with o
 segments are dealt to shards by anchor. Each shard's suffix array is built by induced sorting, and its common
 prefixes show which windows occur twice.
 
-Two kinds of segment need no sorting: one whose anchor occurs nowhere else, and the further copies of an identical
+Two kinds of segment need no sorting: one whose anchor occurs only once, and the further copies of an identical
 one. An anchor with too many different segments for one shard, as at the edge of a licence that millions of texts
 quote, is split by cutting its segments again with longer anchors. The last anchor is the whole window.
 """
@@ -37,7 +37,7 @@ from shelflens.llm.suffix_array import permuted_lcp, suffix_array
 from shelflens.llm.tables import apply_to_groups, document_id, store
 from shelflens.operators.joins import join_lookup
 
-_SEGMENTS = "doc_id BIGINT, origin INT, start INT, length INT, anchor BIGINT, digest BIGINT"
+_SEGMENTS = "doc_id BIGINT, origin INT, start INT, length INT, anchor BIGINT, digest BIGINT, periodic BOOLEAN"
 _SPANS = "doc_id BIGINT, start INT, length INT"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, length: BIGINT>>, kept BINARY"
 
@@ -94,8 +94,8 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_byt
 
 def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     segments = store(pieces.mapInArrow(partial(_cut_segments, window=window, anchor_bytes=anchor_bytes), _SEGMENTS))
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return store(join_lookup(segments, shared, "anchor"))
+    shared = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(periodic) AS shared")).where("shared")
+    return store(join_lookup(segments.drop("periodic"), shared.select("anchor"), "anchor"))
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -126,8 +126,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
         rows, starts = rows[run], starts[run] + ranges(0, parts) * window
         ends = np.minimum(ends[run], starts + window) + window - 1
 
-        view = memoryview(data)
-        digests = [xxhash.xxh3_64_intdigest(view[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+        whole = data.tobytes()
+        texts = [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         origins = batch["start"].to_numpy()[rows]
         yield pa.record_batch(
             {
@@ -136,7 +136,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
                 "start": (origins + starts - bounds[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
-                "digest": np.array(digests, np.uint64).view(np.int64),
+                "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64),
+                # Two windows of one segment can be equal only if the bytes that all its windows share come again.
+                "periodic": np.array([text[-window:window] in text[1 - window :] for text in texts], bool),
             }
         )
 
