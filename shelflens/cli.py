@@ -68,7 +68,6 @@ OPTION_HELP = {
     "lexicon": "Parquet table of aspect cues, stop lists and display names",
     "lemmas": "Parquet table of word forms and their lemmas",
     "weights": "Parquet table of model weights to use instead of the project's trained network",
-    "checkpoint": "folder of a pretrained BERT encoder",
     "inbox": "folder in which Parquet files arrive",
     "target": "products to collect per category",
     "max_pages": "pages to read per search",
@@ -214,13 +213,12 @@ def train_mark_models(
     patience: int = 3,
     learning_rate: float = 0.001,
     batch_size: int = 64,
-    checkpoint: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Train, tune and test the mark classifiers; with a checkpoint folder, a pretrained transformer too."""
+    """Train, tune and test the mark classifiers on the prepared reviews."""
     settings = {"epochs": epochs, "patience": patience, "learning_rate": learning_rate, "batch_size": batch_size}
     presets = _with(SEQUENCE_PRESETS.values(), **settings)
-    return train_marks.train_mark_models(project.store, project.review_splits.read(), presets, checkpoint, seed)
+    return train_marks.train_mark_models(project.store, project.review_splits.read(), presets, seed)
 
 
 @command

@@ -24,6 +24,7 @@ from shelflens.models.objectives import CrossEntropy
 from shelflens.models.storage import fetch_tensors, layer_weights, load_network, save_network
 from shelflens.models.training import Fit, Trainer, best_fit, embedding_table, embedding_vectors, trainer_for
 from shelflens.operators.dictionaries import PAD, PAD_ID, UNKNOWN, vocabulary_tokens, word_ids, word_vocabulary
+from shelflens.sizing import broadcast_small
 
 # The architectures with their usual settings, and the grid on which a search tunes the better sequence network.
 SEQUENCE_PRESETS = {
@@ -34,31 +35,10 @@ POOLED_PRESET = Trial("pooled", PooledNetwork(), epochs=20, patience=3, learning
 GRID_LEARNING_RATES = (0.0005, 0.002)
 GRID_DROPOUTS = (0.3, 0.5)
 
-VERDICT = "pred_mark INT, top_score DOUBLE"
-
 _INITIAL_VECTOR_DEVIATION = 0.1
 
 
-def verdicts(scores: np.ndarray) -> pa.Array:
-    """From one row of scores per review, its ``VERDICT``. A tie goes to the lower mark."""
-    best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
-    return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
-
-
-def with_predicted_marks(
-    reviews: DataFrame, ids: Column, network: Network, weights: Weights, length: int | None
-) -> DataFrame:
-    """Add ``pred_mark`` and its ``top_score``. The weights are broadcast; the architecture fixes their size."""
-    shared = reviews.sparkSession.sparkContext.broadcast(weights)
-
-    @F.arrow_udf(VERDICT)
-    def classify(id_lists: pa.Array) -> pa.Array:
-        return verdicts(predict(network, shared.value, Examples.of_texts(id_lists, length)))
-
-    return reviews.withColumn("_verdict", classify(ids)).select(*reviews.columns, "_verdict.*")
-
-
-def as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
+def _as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
     no_features = F.array().cast("array<double>")
     examples = reviews.withColumns({"label": F.col("mark") - MARKS[0], "ids": ids, "features": no_features})
     return examples.selectExpr("review_id AS key", "split", "label", "ids", "features")
@@ -74,8 +54,19 @@ class WordNetwork:
     length: int | None
 
     def predict(self, reviews: DataFrame) -> DataFrame:
-        ids = word_ids(reviews.sparkSession, self.tokens, self.length)
-        return with_predicted_marks(reviews, ids, self.network, self.weights, self.length)
+        """Add ``pred_mark`` and its ``top_score``. A tie goes to the lower mark."""
+        spark, network, length = reviews.sparkSession, self.network, self.length
+        n_bytes = sum(values.nbytes for values in self.weights.values())
+        weights = broadcast_small(spark, self.weights, n_bytes, "network weights")
+
+        @F.arrow_udf("pred_mark INT, top_score DOUBLE")
+        def classify(id_lists: pa.Array) -> pa.Array:
+            scores = predict(network, weights.value, Examples.of_texts(id_lists, length))
+            best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
+            return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
+
+        verdict = classify(word_ids(spark, self.tokens, length))
+        return reviews.withColumn("_verdict", verdict).select(*reviews.columns, "_verdict.*")
 
     def save(self, spark: SparkSession, path: str, **settings: object) -> None:
         save_network(spark, path, self.network, self.weights, **settings, length=self.length, tokens=list(self.tokens))
@@ -150,6 +141,6 @@ def word_trainer(
     class_weights = tuple(
         sum(counts.values()) / (len(MARKS) * counts[mark]) if mark in counts else 0.0 for mark in MARKS
     )
-    examples = as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
+    examples = _as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
     with trainer_for(examples, CrossEntropy(class_weights), seed, length) as trainer:
         yield WordTrainer(trainer, tokens)

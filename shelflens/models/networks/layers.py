@@ -47,13 +47,8 @@ def _selu(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _SELU_SCALE * np.where(x > 0, x, curve - _SELU_ALPHA), _SELU_SCALE * np.where(x > 0, 1, curve)
 
 
-def _tanh(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    y = np.tanh(x)
-    return y, 1 - y * y
-
-
 # Each returns its values and its slopes.
-ACTIVATIONS = {"relu": _relu, "gelu": _gelu, "selu": _selu, "tanh": _tanh}
+ACTIVATIONS = {"relu": _relu, "gelu": _gelu, "selu": _selu}
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

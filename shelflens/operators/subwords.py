@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import SEQUENCE_SUBWORDS
+from shelflens.sizing import broadcast_small
 from shelflens.sources.files import Location
 
 # The public byte-level vocabulary used by default, and its end-of-text id, which doubles as padding.
@@ -22,13 +23,10 @@ def default_tokenizer_file() -> str:
     return "file:" + os.path.abspath(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
 
 
-def subword_ids(spark: SparkSession, text: str, tokenizer_file: str, model_length: int | None = None) -> Column:
-    """The ids of a text column. Special tokens' strings in a text are ordinary text.
-
-    By default these are all the ids and nothing else. With ``model_length`` they are a model's input:
-    framed by the special tokens that the tokenizer prescribes, and at most that many.
-    """
-    definition = spark.sparkContext.broadcast(Location.of(spark, tokenizer_file).read_bytes())
+def subword_ids(spark: SparkSession, text: str, tokenizer_file: str) -> Column:
+    """All the ids of a text column, and nothing else. Special tokens' strings in a text are ordinary text."""
+    content = Location.of(spark, tokenizer_file).read_bytes()
+    definition = broadcast_small(spark, content, len(content), "tokenizer")
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -40,12 +38,8 @@ def subword_ids(spark: SparkSession, text: str, tokenizer_file: str, model_lengt
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        if model_length:
-            tokenizer.enable_truncation(model_length)
         for texts in batches:
-            encodings = tokenizer.encode_batch_fast(
-                texts.fill_null("").to_pylist(), add_special_tokens=bool(model_length)
-            )
+            encodings = tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
             yield pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     return encode(text)

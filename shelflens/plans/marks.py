@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 from shelflens.jobs import train_marks
 from shelflens.models.mark_linear import TabledLinearModel
 from shelflens.models.mark_networks import POOLED_PRESET, SEQUENCE_PRESETS, WordNetwork
-from shelflens.models.mark_transformer import FINE_TUNINGS, FineTuning, load_transformer
 from shelflens.models.training import best_fit
 from shelflens.operators import evaluation
 from shelflens.plans import inputs
@@ -28,7 +26,6 @@ _SAVED_MODELS = {
 _PREDICTIONS = "review_id BIGINT, split STRING, mark INT, pred_mark INT"
 _SEARCH = """run_no INT, stage STRING, architecture STRING, learning_rate DOUBLE, dropout DOUBLE,
     best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN"""
-FINE_TUNING_RUNS = "run_no INT, learning_rate DOUBLE, length INT, best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN"
 
 
 def _score(spark: SparkSession, data_dir: str, model: str, rows: str = "true") -> DataFrame:
@@ -62,12 +59,6 @@ def score_marks_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(spark, data_dir, "mark_bilstm")
 
 
-def score_marks_transformer(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """The mark for every clean review from the fine-tuned transformer and tokenizer in ``model_dir``."""
-    reviews = inputs.reviews(spark, data_dir).select("review_id", "mark", "text_norm")
-    return load_transformer(spark, model_dir).predict(reviews).drop("text_norm")
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which marks the saved TF-IDF model mistakes for which, on test."""
     return evaluation.confusion_matrix(_score(spark, data_dir, "mark_linear", "split = 'test'"))
@@ -136,25 +127,6 @@ def mark_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, _SEARCH)
 
 
-def finetune_mark_transformer(
-    spark: SparkSession, data_dir: str, checkpoint: str, settings: Sequence[FineTuning] = FINE_TUNINGS
-) -> DataFrame:
-    """Fine-tune the pretrained transformer in ``checkpoint`` under each of the settings, and compare them on val."""
-    fits, _ = _experiment(spark, data_dir).fine_tune(checkpoint, settings)
-    rows = [
-        (
-            run_no,
-            setting.learning_rate,
-            setting.length,
-            fit.best_epoch,
-            fit.best.get("val_macro_f1"),
-            fit is best_fit(fits),
-        )
-        for run_no, (setting, fit) in enumerate(zip(settings, fits), start=1)
-    ]
-    return small_frame(spark, rows, FINE_TUNING_RUNS)
-
-
 @inputs.empty_without_train_rows(train_marks.RESULTS)
 def train_mark_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole mark experiment, and return each architecture's macro-F1 on val and test."""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_BYTES = 256 << 20
+
 
 class TooLarge(ValueError):
     """Raised when a table that has to be small, such as a word list or a model layer, is not."""
@@ -28,6 +31,13 @@ def fetch_small(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return table
 
 
+def broadcast_small(spark: SparkSession, value: object, n_bytes: int, what: str) -> Broadcast:
+    """Broadcast something that every task needs whole, such as a model. Fails if tasks could not hold it."""
+    if n_bytes > MAX_BROADCAST_BYTES:
+        raise TooLarge(f"Expected at most {MAX_BROADCAST_BYTES:,} bytes of {what}, but found {n_bytes:,}.")
+    return spark.sparkContext.broadcast(value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which needs no Python worker to scan."""
     struct = StructType.fromDDL(schema)

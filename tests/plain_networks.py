@@ -1,7 +1,5 @@
 """The networks by their textbook definitions, one text at a time, to check the batched versions against."""
 
-import math
-
 import numpy as np
 
 
@@ -32,34 +30,3 @@ def bilstm_scores(layers, vectors):
             h = sigmoid(o) * np.tanh(c)
         finals.append(h)
     return apply(layers["output"], finals)
-
-
-def bert_scores(tensors, ids, n_layers, n_heads):
-    """From tensors under their published names."""
-
-    def dense(name, x):
-        return x @ tensors[f"{name}.weight"].T + tensors[f"{name}.bias"]
-
-    def norm(name, x):
-        z = (x - x.mean(axis=1, keepdims=True)) / x.std(axis=1, keepdims=True)
-        return z * tensors[f"{name}.LayerNorm.weight"] + tensors[f"{name}.LayerNorm.bias"]
-
-    word, position, segment = (
-        tensors[f"embeddings.{kind}_embeddings.weight"] for kind in ("word", "position", "token_type")
-    )
-    x = norm("embeddings", word[ids] + position[: len(ids)] + segment[0])
-    for layer in (f"encoder.layer.{depth}" for depth in range(n_layers)):
-        projections = [
-            np.hsplit(dense(f"{layer}.attention.self.{part}", x), n_heads) for part in ("query", "key", "value")
-        ]
-        heads = []
-        for query, key, value in zip(*projections):
-            attention = np.exp(query @ key.T / math.sqrt(key.shape[1]))
-            heads.append(attention / attention.sum(axis=1, keepdims=True) @ value)
-        x = norm(f"{layer}.attention.output", x + dense(f"{layer}.attention.output.dense", np.hstack(heads)))
-        wide = dense(f"{layer}.intermediate.dense", x)
-        x = norm(
-            f"{layer}.output",
-            x + dense(f"{layer}.output.dense", wide * (1 + np.vectorize(math.erf)(wide / 2**0.5)) / 2),
-        )
-    return dense("classifier", np.tanh(dense("pooler.dense", x[0])))

@@ -8,9 +8,8 @@ import pytest
 from shelflens.models.minibatches import Examples, Trial, predict, train_epoch
 from shelflens.models.networks.convolutional import ConvolutionalNetwork
 from shelflens.models.networks.feedforward import DenseNetwork, PooledNetwork
-from shelflens.models.networks.layers import EMBEDDING, Pass, linear_weights
+from shelflens.models.networks.layers import EMBEDDING, Pass
 from shelflens.models.networks.recurrent import RecurrentNetwork
-from shelflens.models.networks.transformer import TransformerNetwork
 from shelflens.models.objectives import CrossEntropy, SquaredError
 
 IDS = np.array(
@@ -25,25 +24,11 @@ NETWORKS = {
     "pooled": PooledNetwork(4, 6),
     "convolutional": ConvolutionalNetwork(4, 3),
     "recurrent": RecurrentNetwork(4, 3),
-    "transformer": TransformerNetwork(4, layers=1, heads=2),
 }
 
 
 def random_weights(network, rng):
     weights = network.initial_weights(rng)
-    if isinstance(network, TransformerNetwork):
-        sizes = {
-            "pooler": (4, 4),
-            "layer0.project": (4, 12),
-            "layer0.merge": (4, 4),
-            "layer0.widen": (4, 6),
-            "layer0.narrow": (6, 4),
-        }
-        for name, shape in sizes.items():
-            weights |= linear_weights(rng, name, *shape)
-        for name in ("input_norm", "layer0.attention_norm", "layer0.output_norm"):
-            weights |= {f"{name}.weight": np.ones(4), f"{name}.bias": np.zeros(4)}
-        weights["position"] = np.zeros((9, 4))
     weights = {name: values + rng.uniform(-0.5, 0.5, values.shape) for name, values in weights.items()}
     if network.embedding_size:
         weights[EMBEDDING] = np.pad(rng.normal(size=(5, network.embedding_size)), ((1, 0), (0, 0)))
