@@ -37,6 +37,8 @@ from shelflens.jobs import (
 )
 from shelflens.jobs.project import Project
 from shelflens.models import Model, topics
+from shelflens.models.blocks import BLOCK_ROWS
+from shelflens.models.mark_linear import LINEAR_BLOCK_ROWS
 from shelflens.models.mark_networks import SEQUENCE_PRESETS
 from shelflens.models.minibatches import Trial
 from shelflens.models.rating_networks import PRESETS, TabledRatingModel
@@ -78,6 +80,8 @@ OPTION_HELP = {
     "patience": "epochs without improvement on val before a network stops",
     "learning_rate": "learning rate of the networks before tuning",
     "batch_size": "rows per training step",
+    "block_rows": "rows per task when training networks and trees",
+    "linear_block_rows": "rows per task when training the TF-IDF classifier",
     "max_trees": "most trees to boost",
     "length": "products to list",
     "seed": "seed of all random choices",
@@ -197,13 +201,15 @@ def train_rating_models(
     learning_rate: float = 0.001,
     batch_size: int = 64,
     max_trees: int = 100,
+    block_rows: int = BLOCK_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the rating models on the prepared catalog."""
     presets = _with(
         PRESETS.values(), epochs=epochs, patience=patience, learning_rate=learning_rate, batch_size=batch_size
     )
-    return train_rating.train_rating_models(project.store, project.catalog_splits.read(), presets, max_trees, seed)
+    products = project.catalog_splits.read()
+    return train_rating.train_rating_models(project.store, products, presets, max_trees, seed, block_rows)
 
 
 @command
@@ -213,12 +219,14 @@ def train_mark_models(
     patience: int = 3,
     learning_rate: float = 0.001,
     batch_size: int = 64,
+    block_rows: int = BLOCK_ROWS,
+    linear_block_rows: int = LINEAR_BLOCK_ROWS,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the mark classifiers on the prepared reviews."""
     settings = {"epochs": epochs, "patience": patience, "learning_rate": learning_rate, "batch_size": batch_size}
-    presets = _with(SEQUENCE_PRESETS.values(), **settings)
-    return train_marks.train_mark_models(project.store, project.review_splits.read(), presets, seed)
+    presets, reviews = _with(SEQUENCE_PRESETS.values(), **settings), project.review_splits.read()
+    return train_marks.train_mark_models(project.store, reviews, presets, seed, block_rows, linear_block_rows)
 
 
 @command

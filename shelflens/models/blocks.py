@@ -26,11 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelflens.sizing import fetch_if_small
 from shelflens.workspace import materialize
 
-MIN_BLOCK_ROWS = 512
-MAX_BLOCK_ROWS = 200_000
+BLOCK_ROWS = 2_048
 MAX_HELD_VALUES = 2_000_000
 
-_FAN_IN = 8
+_FAN_IN = 16
 
 # A block answers with one row of statistics (number, payload), and with the rows it reports for joined tables.
 _OUTCOME = pa.schema(
@@ -87,9 +86,9 @@ def table_frame(spark: SparkSession, table: Table) -> DataFrame:
     return spark.createDataFrame(pa.table({"row_id": table.row_ids, "vector": _to_vectors(table.vectors)}))
 
 
-def block_count(n_rows: int, preferred: int = 8) -> int:
-    """As near to ``preferred`` as the block sizes allow. The cluster has no say, so a fit is the same on any."""
-    return max(1, min(n_rows // MIN_BLOCK_ROWS, preferred), math.ceil(n_rows / MAX_BLOCK_ROWS))
+def block_count(n_rows: int, block_rows: int) -> int:
+    """How many blocks, and so tasks per pass, the rows make. The cluster has no say, so a fit is the same on any."""
+    return max(1, math.ceil(n_rows / block_rows))
 
 
 def in_fixed_partitions(frame: DataFrame, count: int, order: Sequence[str]) -> DataFrame:

@@ -22,6 +22,9 @@ from shelflens.models.storage import fetch_tensors, only_entry, tensor_rows
 from shelflens.operators.terms import term_counts, tfidf_vocabulary, with_terms
 from shelflens.sizing import fetch_small, small_frame
 
+# Every block returns a dense gradient in every iteration, so it needs more rows than a network's to be worth a task.
+LINEAR_BLOCK_ROWS = 16_384
+
 
 def mark_counts(reviews: DataFrame) -> dict[int, int]:
     return dict(sorted(reviews.groupBy("mark").count().collect()))
@@ -41,6 +44,7 @@ class TfidfClassifier:
         min_docs: int = 3,
         penalty: float = 1.0,
         max_iterations: int = 1000,
+        block_rows: int = LINEAR_BLOCK_ROWS,
     ) -> TfidfClassifier:
         """Minimise the class-weighted sum of log losses plus ``penalty`` times half the sum of squared weights."""
         counts = mark_counts(train)
@@ -51,8 +55,7 @@ class TfidfClassifier:
 
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
         weight = F.get(F.lit([n_rows / (len(counts) * count) for count in counts.values()]), label)
-        # Every partition returns a dense gradient in every iteration, so fewer and larger ones are faster.
-        rows = in_fixed_partitions(train, block_count(n_rows, preferred=4), ["review_id"])
+        rows = in_fixed_partitions(train, block_count(n_rows, block_rows), ["review_id"])
         examples = vectorizer.transform(with_terms(rows)).withColumns({"label": label, "weight": weight})
         regression = LogisticRegression(
             family="multinomial",
@@ -60,7 +63,6 @@ class TfidfClassifier:
             regParam=penalty / n_rows,
             standardization=False,
             maxIter=max_iterations,
-            tol=1e-4,
             probabilityCol="probabilities",
         ).fit(examples)
         to_mark = IndexToString(inputCol="prediction", outputCol="pred_mark", labels=[str(mark) for mark in counts])

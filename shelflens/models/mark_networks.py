@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import MARKS, SEED, SEQUENCE_WORDS, VOCABULARY_SIZE
-from shelflens.models.blocks import Table
+from shelflens.models.blocks import BLOCK_ROWS, Table
 from shelflens.models.mark_linear import mark_counts
 from shelflens.models.minibatches import Examples, Trial, predict
 from shelflens.models.networks.convolutional import ConvolutionalNetwork
@@ -132,7 +132,11 @@ class WordTrainer:
 
 @contextmanager
 def word_trainer(
-    reviews: DataFrame, length: int | None = SEQUENCE_WORDS, vocabulary_size: int = VOCABULARY_SIZE, seed: int = SEED
+    reviews: DataFrame,
+    length: int | None = SEQUENCE_WORDS,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    seed: int = SEED,
+    block_rows: int = BLOCK_ROWS,
 ) -> Iterator[WordTrainer]:
     """Fit the vocabulary and balanced class weights on the train split, and prepare the reviews for training."""
     train = reviews.where("split = 'train'")
@@ -142,5 +146,5 @@ def word_trainer(
         sum(counts.values()) / (len(MARKS) * counts[mark]) if mark in counts else 0.0 for mark in MARKS
     )
     examples = _as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
-    with trainer_for(examples, CrossEntropy(class_weights), seed, length) as trainer:
+    with trainer_for(examples, CrossEntropy(class_weights), seed, length, block_rows) as trainer:
         yield WordTrainer(trainer, tokens)

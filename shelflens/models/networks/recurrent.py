@@ -10,10 +10,6 @@ import numpy as np
 from shelflens.domain import MARKS
 from shelflens.models.networks.layers import EMBEDDING, Pass, Weights, linear_weights
 
-# Sending a gradient back ends once it has shrunk to this part of its size. It adds next to nothing
-# from there on, and would turn into denormal numbers, which are very slow.
-_VANISHED = 1e-4
-
 
 @dataclass(frozen=True)
 class RecurrentNetwork:
@@ -80,15 +76,15 @@ def _read(batch: Pass, name: str, places: np.ndarray) -> tuple[np.ndarray, Calla
 
     def send_back(gradient: np.ndarray) -> None:
         dh, dc, visited = _resize_gradient(gradient, len(h)), 0, []
-        negligible = _VANISHED * np.abs(gradient).max()
         for n_before, ids, h_before, c_before, centred, gates, squashed in reversed(trace):
             i, f, g, o = gates.transpose(1, 0, 2)
             dc = dc + dh * o * (1 - squashed * squashed)
             dz = np.hstack([dc * g, dc * c_before, dc * i, dh * squashed]) * (halves * halves - centred * centred)
             visited.append((ids, h_before, dz))
             dh, dc = _resize_gradient(dz @ from_state.T, n_before), _resize_gradient(dc * f, n_before)
-            if np.abs(dc).max() <= negligible and np.abs(dh).max() <= negligible:
-                break
+            # Denormal numbers are very slow to compute with, and too small to move a weight.
+            for values in (dh, dc):
+                values[np.abs(values) < np.finfo(values.dtype).smallest_normal] = 0
         ids, states, dz = map(np.concatenate, zip(*visited))
         # In training the padding vector is zero and stays so.
         words, dz_at_words = ids[ids > 0], dz[ids > 0]

@@ -18,8 +18,8 @@ from shelflens.operators.terms import tfidf_vocabulary, tfidf_weights
 from shelflens.sizing import fetch_small, small_frame
 from shelflens.workspace import materialize
 
-_MIXTURE_ITERATIONS = 30
-_COORDINATE_SWEEPS = 30
+# Entries of the document-term matrix per block. Sums over blocks are exact, so this affects only the speed.
+BLOCK_ENTRIES = 16_384
 
 
 def lda_topics(
@@ -29,6 +29,8 @@ def lda_topics(
     passes: int = 20,
     seed: int = SEED,
     max_held_values: int = MAX_HELD_VALUES,
+    tolerance: float = 1e-3,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """The most probable words of each category's topics, from ``topic_term_counts``.
 
@@ -36,6 +38,7 @@ def lda_topics(
     categories are fitted in the same passes, however many there are: the model is one table with a row
     of expected counts per category and word, and a review touches only its own category's rows. The
     row of the word '' holds the category's totals. Categories with under ``n_words`` words are left out.
+    A review's topic counts are refined until they change by at most ``tolerance`` on average.
     """
     prior = 1 / n_topics
     word_row, total_row = F.xxhash64("category", "word"), F.xxhash64("category", F.lit(""))
@@ -49,9 +52,9 @@ def lda_topics(
     tables = {"topics": parameter_table(start, n_topics, max_held_values)}
 
     entries = counts.withColumns({"word_row": word_row, "total_row": total_row}).drop("category")
-    with packed(entries, block_count(counts.count()), ["review_id", "word"], _build_count_block) as blocks:
+    with packed(entries, block_count(counts.count(), block_entries), ["review_id", "word"], _count_block) as blocks:
         for _ in range(passes):
-            _, tables = blocks.sweep(partial(_expected_counts, prior), None, tables)
+            _, tables = blocks.sweep(partial(_expected_counts, prior, tolerance), None, tables)
 
     model = words.join(table_frame(counts.sparkSession, tables["topics"]), "row_id").selectExpr(
         "category", "word", "posexplode(vector) AS (index, mass)"
@@ -65,7 +68,7 @@ def lda_topics(
     )
 
 
-def _build_count_block(entries: pa.Table) -> Block:
+def _count_block(entries: pa.Table) -> Block:
     row_ids, rows = np.unique([entries["word_row"].to_numpy(), entries["total_row"].to_numpy()], return_inverse=True)
     reviews = np.unique(entries["review_id"].to_numpy(), return_inverse=True)[1]
     counts = {"counts": entries["n"].to_numpy(), "n_docs": entries["n_docs"].to_numpy()}
@@ -73,23 +76,36 @@ def _build_count_block(entries: pa.Table) -> Block:
 
 
 def _expected_counts(
-    prior: float, block: Block, _: None, tables: dict[str, np.ndarray]
+    prior: float, tolerance: float, block: Block, _: None, tables: dict[str, np.ndarray]
 ) -> tuple[dict, dict[str, np.ndarray]]:
     """Infer each review's topic mixture, and divide its word counts among the topics."""
     logs, reviews, words, totals = _digamma(tables["topics"].T), block["reviews"], block["words"], block["totals"]
     affinity = np.exp(logs.take(words, axis=1) - logs.take(totals, axis=1))
-    lengths = np.bincount(reviews)
-    starts, shares = np.cumsum(lengths) - lengths, affinity * (block["counts"] / affinity.sum(axis=0))
-    for _ in range(_MIXTURE_ITERATIONS):
-        mixtures = np.exp(_digamma(np.add.reduceat(shares, starts, axis=1) + prior))
-        shares = affinity * np.repeat(mixtures, lengths, axis=1)
-        shares *= block["counts"] / shares.sum(axis=0)
+    shares = _divide_counts(affinity, block["counts"], np.bincount(reviews), prior, tolerance)
     # Each of a word's reviews adds its part of the word's prior, so the sums are the new model as they stand.
     shares += prior / block["n_docs"]
     size = logs.shape[1]
     return {}, {"topics": (_sum_by(words, shares, size) + _sum_by(totals, shares, size)).T}
 
 
+def _divide_counts(
+    affinity: np.ndarray, counts: np.ndarray, lengths: np.ndarray, prior: float, tolerance: float
+) -> np.ndarray:
+    """Each topic's share of each count, for reviews with ``lengths`` entries. A review leaves once it has settled."""
+    result, entries = np.empty_like(affinity), np.arange(len(counts))
+    mixtures = np.zeros((len(affinity), len(lengths)))
+    while len(lengths):
+        shares = affinity * np.repeat(np.exp(_digamma(mixtures + prior)), lengths, axis=1)
+        shares *= counts / shares.sum(axis=0)
+        updated = np.add.reduceat(shares, np.cumsum(lengths) - lengths, axis=1)
+        moving = np.abs(updated - mixtures).mean(axis=0) > tolerance
+        stays = np.repeat(moving, lengths)
+        result[:, entries[~stays]] = shares.compress(~stays, axis=1)
+        affinity, counts, entries = affinity.compress(stays, axis=1), counts[stays], entries[stays]
+        mixtures, lengths = updated.compress(moving, axis=1), lengths[moving]
+    return result
+
+
 def _sum_by(groups: np.ndarray, rows: np.ndarray, size: int = 0) -> np.ndarray:
     return np.array([np.bincount(groups, row, size) for row in rows])
 
@@ -110,8 +126,13 @@ def nmf_topics(
     max_terms: int = 3_000,
     min_docs: int = 5,
     seed: int = SEED,
+    tolerance: float = 1e-5,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
-    """The heaviest terms of each topic of a non-negative factorisation X ≈ WH of the reviews' TF-IDF matrix."""
+    """The heaviest terms of each topic of a non-negative factorisation X ≈ WH of the reviews' TF-IDF matrix.
+
+    Topics have unit length. The fit ends when a pass moves none of their weights by more than ``tolerance``.
+    """
     spark, schema = reviews.sparkSession, "topic INT, term_rank INT, term STRING, weight DOUBLE, relative_error DOUBLE"
     texts = materialize(reviews.select("review_id", "text_norm"))
     chosen = fetch_small(tfidf_vocabulary(texts, max_terms, min_docs, stop_words), max_terms, "terms").sort_by("term")
@@ -120,10 +141,10 @@ def nmf_topics(
 
     vocabulary = spark.createDataFrame(chosen.append_column("term_id", pa.array(range(len(chosen)))))
     entries = tfidf_weights(texts, F.broadcast(vocabulary), stop_words).where("term_id IS NOT NULL")
-    count = block_count(int(chosen["n_docs"].to_numpy().sum()))
+    count = block_count(int(chosen["n_docs"].to_numpy().sum()), block_entries)
     cell = ["review_id", "term_id"]
-    with packed(entries.select(*cell, "weight"), count, cell, _build_weight_block) as blocks:
-        topics, error = _factorize(blocks, np.random.default_rng(seed).random((n_topics, len(chosen))))
+    with packed(entries.select(*cell, "weight"), count, cell, _weight_block) as blocks:
+        topics, error = _factorize(blocks, np.random.default_rng(seed).random((n_topics, len(chosen))), tolerance)
 
     terms = chosen["term"].to_pylist()
     rows = [
@@ -134,42 +155,43 @@ def nmf_topics(
     return small_frame(spark, rows, schema)
 
 
-def _factorize(
-    blocks: Blocks, topics: np.ndarray, max_passes: int = 200, tolerance: float = 1e-3
-) -> tuple[np.ndarray, float]:
+def _factorize(blocks: Blocks, topics: np.ndarray, tolerance: float) -> tuple[np.ndarray, float]:
     """Alternating non-negative least squares. Returns H and the relative error.
 
-    W is never assembled: each block solves its own rows and reports only WᵀX and WᵀW. The passes end
-    when the explained part of X grows by less than ``tolerance`` of itself.
+    W is never assembled: each block solves its own rows and reports only WᵀX and WᵀW. Where several H fit
+    equally well, the weights may drift for ever, so the passes also end once the error has stopped falling.
     """
     explained = 0.0
-    for _ in range(max_passes):
-        sums, _ = blocks.sweep(_project_reviews, topics)
-        topics = _nonnegative_fit(sums["WtW"], sums["WtX"], topics)
-        before, explained = explained, 2 * np.sum(sums["WtX"] * topics) - np.sum(sums["WtW"] * (topics @ topics.T))
-        topics /= np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), 1e-12)
-        if explained - before <= tolerance * explained:
-            break
-    return topics, math.sqrt(max(1 - explained / sums["XtX"], 0))
-
-
-def _build_weight_block(entries: pa.Table) -> Block:
+    while True:
+        sums, _ = blocks.sweep(partial(_project_reviews, tolerance), topics)
+        fitted = _nonnegative_fit(sums["WtW"], sums["WtX"], topics, tolerance)
+        gain = 2 * np.sum(sums["WtX"] * fitted) - np.sum(sums["WtW"] * (fitted @ fitted.T)) - explained
+        fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), 1e-12)
+        settled = np.abs(fitted - topics).max() <= tolerance or gain <= tolerance**2 * explained
+        topics, explained = fitted, explained + gain
+        if settled:
+            return topics, math.sqrt(max(1 - explained / sums["XtX"], 0))
+
+
+def _weight_block(entries: pa.Table) -> Block:
     reviews = np.unique(entries["review_id"].to_numpy(), return_inverse=True)[1]
     return {"reviews": reviews, "terms": entries["term_id"].to_numpy(), "weights": entries["weight"].to_numpy()}
 
 
-def _project_reviews(block: Block, topics: np.ndarray, _: dict) -> tuple[dict, dict]:
+def _project_reviews(tolerance: float, block: Block, topics: np.ndarray, _: dict) -> tuple[dict, dict]:
     reviews, terms, weights = block["reviews"], block["terms"], block["weights"]
     overlaps = _sum_by(reviews, topics[:, terms] * weights)
-    loadings = _nonnegative_fit(topics @ topics.T, overlaps, np.zeros_like(overlaps))
+    loadings = _nonnegative_fit(topics @ topics.T, overlaps, np.zeros_like(overlaps), tolerance)
     products = _sum_by(terms, loadings[:, reviews] * weights, topics.shape[1])
     return {"WtX": products, "WtW": loadings @ loadings.T, "XtX": weights @ weights}, {}
 
 
-def _nonnegative_fit(gram: np.ndarray, targets: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _nonnegative_fit(gram: np.ndarray, targets: np.ndarray, start: np.ndarray, tolerance: float) -> np.ndarray:
     """Solve ``gram @ result = targets`` in the least-squares sense with ``result >= 0``, by coordinate descent."""
     result = start.copy()
-    for _ in range(_COORDINATE_SWEEPS):
+    while True:
+        before = result.copy()
         for row in np.flatnonzero(np.diag(gram) > 0):
             result[row] = np.maximum(result[row] + (targets[row] - gram[row] @ result) / gram[row, row], 0)
-    return result
+        if np.abs(result - before).max() <= tolerance * result.max():
+            return result

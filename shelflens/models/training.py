@@ -2,7 +2,10 @@
 
 In an epoch, every block trains a copy of the weights on its own rows, and the copies are averaged
 (Zinkevich et al., 2010). An embedding row is averaged over just the blocks that trained it. One Spark
-job validates the last epoch and trains the next, for all the trials of a search together.
+job validates the last epoch and trains the next. The trials of a search submit their jobs side by
+side, so a task is one block of one trial.
+
+Smaller blocks give more tasks, but fewer consecutive steps in an epoch.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelflens.domain import NoTrainingData
-from shelflens.models.blocks import Block, Blocks, HeldTable, Table, block_count, packed, to_matrix
+from shelflens.models.blocks import BLOCK_ROWS, Block, Blocks, HeldTable, Table, block_count, packed, to_matrix
 from shelflens.models.minibatches import Examples, Trial, predict, train_epoch
 from shelflens.models.networks.layers import EMBEDDING, Weights
 from shelflens.models.objectives import Objective
 from shelflens.sources.run_store import Run
+from shelflens.workspace import run_together
 
 # An embedding table's rows are weighted sums, with the total weight as their last entry. A block that
 # only validates with a row hands it back under this weight, which any block that trained it outweighs.
@@ -88,7 +92,7 @@ class _Training:
     embedding: Table | None
     unvalidated: dict[str, float] | None = None
 
-    def orders(self) -> dict:
+    def order(self) -> dict:
         """Train ahead of the validation result, unless that result may end the trial."""
         validate = self.unvalidated is not None
         trained = len(self.fit.history) + validate
@@ -138,23 +142,23 @@ class Trainer:
 
     def fit(self, trials: Sequence[Trial], start: Start) -> list[Fit]:
         """Train each trial from the weights and embedding table that ``start`` gives it."""
-        trainings = {}
-        for trial in trials:
-            state = start(trial)
-            trainings[trial.name] = _Training(Fit(trial, *state), *state)
-        visit = partial(_visit, {trial.name: trial for trial in trials}, self.objective, self.length, self.seed)
+        fits = [Fit(trial, *start(trial)) for trial in trials]
+        return run_together(self.blocks.frame.sparkSession, *[partial(self._train, fit) for fit in fits])
 
-        while active := {name: training for name, training in trainings.items() if not training.fit.finished}:
-            orders = {name: training.orders() for name, training in active.items()}
-            tables = {name: training.embedding for name, training in active.items() if training.embedding is not None}
-            sums, tables = self.blocks.sweep(visit, orders, tables)
-            for name, training in active.items():
-                training.absorb(self.objective, sums[name], tables.get(name))
-        return [training.fit for training in trainings.values()]
+    def _train(self, fit: Fit) -> Fit:
+        training = _Training(fit, fit.weights, fit.embedding)
+        visit = partial(_visit, fit.trial, self.objective, self.length, self.seed)
+        while not fit.finished:
+            tables = {} if training.embedding is None else {EMBEDDING: training.embedding}
+            sums, tables = self.blocks.sweep(visit, training.order(), tables)
+            training.absorb(self.objective, sums, tables.get(EMBEDDING))
+        return fit
 
 
 @contextmanager
-def trainer_for(examples: DataFrame, objective: Objective, seed: int, length: int | None = None) -> Iterator[Trainer]:
+def trainer_for(
+    examples: DataFrame, objective: Objective, seed: int, length: int | None = None, block_rows: int = BLOCK_ROWS
+) -> Iterator[Trainer]:
     """A trainer over the train and val rows of ``examples``; test rows never reach it.
 
     Its columns are a unique ``key``, ``split``, ``label``, and the arrays ``ids`` and ``features``.
@@ -164,7 +168,7 @@ def trainer_for(examples: DataFrame, objective: Objective, seed: int, length: in
     n_rows, n_train = usable.selectExpr("count(*)", "count_if(split = 'train')").first()
     if not n_train:
         raise NoTrainingData("There are no train examples.")
-    with packed(usable, block_count(n_rows), ["key"], _build_block) as blocks:
+    with packed(usable, block_count(n_rows, block_rows), ["key"], _build_block) as blocks:
         yield Trainer(blocks, objective, length, seed)
 
 
@@ -182,31 +186,22 @@ def _build_block(rows: pa.Table) -> Block:
 
 
 def _visit(
-    trials: dict[str, Trial],
-    objective: Objective,
-    length: int | None,
-    seed: int,
-    block: Block,
-    orders: dict[str, dict],
-    embeddings: dict[str, np.ndarray],
-) -> tuple[dict, dict[str, np.ndarray]]:
+    trial: Trial, objective: Objective, length: int | None, seed: int, block: Block, order: dict, tables: Weights
+) -> tuple[dict, Weights]:
     examples, labels = Examples(block["ids"], block["offsets"], block["features"], length), block["labels"]
     train, val = np.flatnonzero(block["is_train"]), np.flatnonzero(~block["is_train"])
     row_weights = np.full((len(block["row_ids"]), 1), _UNTRAINED_WEIGHT, np.float32)
     row_weights[examples.ids[np.repeat(block["is_train"], np.diff(examples.offsets))]] = 1
 
-    sums, new_embeddings = {name: {} for name in orders}, {}
-    for name, order in orders.items():
-        weights = {tensor: values.copy() for tensor, values in order["weights"].items()}
-        if name in embeddings:
-            weights[EMBEDDING] = embedding_vectors(embeddings[name])
-        if order["validate"] and len(val):
-            sums[name]["val"] = objective.tally(predict(trials[name].network, weights, examples, val), labels[val])
-        if order["epoch"] and len(train):
-            rng = np.random.default_rng([seed, order["epoch"], block["number"]])
-            loss, tally = train_epoch(trials[name], objective, weights, examples, labels, train, rng)
-            if name in embeddings:
-                new_embeddings[name] = np.hstack([weights.pop(EMBEDDING) * row_weights, row_weights])
-            scaled = {tensor: values * len(train) for tensor, values in weights.items()}
-            sums[name] |= {"n": len(train), "loss": loss, "train": tally, "weights": scaled}
-    return sums, new_embeddings
+    sums, new_tables = {}, {}
+    weights = {tensor: values.copy() for tensor, values in order["weights"].items()}
+    weights |= {name: embedding_vectors(weighted) for name, weighted in tables.items()}
+    if order["validate"] and len(val):
+        sums["val"] = objective.tally(predict(trial.network, weights, examples, val), labels[val])
+    if order["epoch"] and len(train):
+        rng = np.random.default_rng([seed, order["epoch"], block["number"]])
+        loss, tally = train_epoch(trial, objective, weights, examples, labels, train, rng)
+        new_tables = {name: np.hstack([weights.pop(name) * row_weights, row_weights]) for name in tables}
+        scaled = {tensor: values * len(train) for tensor, values in weights.items()}
+        sums |= {"n": len(train), "loss": loss, "train": tally, "weights": scaled}
+    return sums, new_tables

@@ -59,6 +59,17 @@ def test_gradients_equal_finite_differences(network):
             assert gradient[cell] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6), (name, cell)
 
 
+@pytest.mark.parametrize("silenced", [slice(0, 128), slice(128, 256)], ids=["backward", "forward"])
+def test_each_direction_reaches_every_word_of_short_texts_through_their_padding(silenced):
+    network, rng = RecurrentNetwork(dropout=0), np.random.default_rng(9)
+    vectors = np.pad(0.1 * rng.standard_normal((6, 128), np.float32), ((1, 0), (0, 0)))
+    batch = Pass(network.initial_weights(rng) | {EMBEDDING: vectors}, rng)
+    batch.weights["output.weight"][silenced] = 0
+    scores = network.forward(batch, np.pad([[1, 0, 0], [2, 3, 4], [5, 6, 0]], ((0, 0), (0, 61))), None)
+    gradients = batch.backward(CrossEntropy((1.0,) * 5).loss(scores, np.array([0, 2, 4]))[1])
+    assert gradients[EMBEDDING][1:].any(axis=1).all()
+
+
 def test_first_adam_step_moves_by_the_learning_rate_and_spares_padding_and_absent_words():
     network, rng = PooledNetwork(4, 6, dropout=0), np.random.default_rng(7)
     before = random_weights(network, rng)

@@ -8,8 +8,11 @@ import pytest
 
 from shelflens.models import topics
 from shelflens.operators import terms
+from shelflens.operators.lexicon import stop_words
+from shelflens.plans import inputs
 from shelflens.plans import topics as queries
 from shelflens.sizing import small_frame
+from shelflens.sources.tables import read_table
 from tests.support import assert_same_rows
 
 THEMES = [
@@ -58,6 +61,12 @@ def test_nmf_recovers_the_themes_and_nears_the_best_possible_error(spark):
     assert best_possible - 1e-9 <= error < best_possible + 0.01
 
 
+def test_a_tenfold_tighter_tolerance_changes_no_nmf_term(spark, small_dir):
+    stop_list = stop_words(read_table(spark, small_dir, "lexicon"), "general")
+    tighter = topics.nmf_topics(inputs.reviews(spark, small_dir).where("mark <= 2"), stop_list, tolerance=1e-6)
+    assert_same_rows(queries.nmf_topics(spark, small_dir).select(tighter.columns[:3]), tighter[tighter.columns[:3]])
+
+
 def test_lda_needs_eight_words(spark, awkward_dir):
     assert queries.lda_topics(spark, awkward_dir).isEmpty()
 

@@ -24,12 +24,12 @@ def examples(spark, split="if(id % 5 = 0, 'val', 'train')"):
 
 
 def fit(frame, objective, *trials):
-    with trainer_for(frame, objective, seed=1) as trainer:
+    with trainer_for(frame, objective, seed=1, block_rows=600) as trainer:
         return trainer.fit(trials, lambda trial: (trial.network.initial_weights(np.random.default_rng(1)), None))
 
 
 def test_block_sizes_stay_bounded():
-    assert [blocks.block_count(n) for n in (0, 1100, 50_000, 10**9)] == [1, 2, 8, 10**9 // blocks.MAX_BLOCK_ROWS]
+    assert [blocks.block_count(n, 1000) for n in (0, 1000, 1001, 10**9)] == [1, 1, 2, 10**6]
 
 
 @pytest.mark.parametrize(("max_held_values", "kind"), [(100, blocks.HeldTable), (1, blocks.JoinedTable)])
@@ -79,7 +79,18 @@ def test_only_a_strict_improvement_resets_patience_and_the_best_weights_are_kept
     assert all(np.array_equal(values, two_epochs.weights[name]) for name, values in stopped.weights.items())
 
 
-def test_trials_that_share_passes_do_not_affect_each_other(spark):
+def test_every_trial_has_tasks_of_its_own_for_every_block(spark, tmp_path):
+    @dataclass(frozen=True)
+    class Traced(SquaredError):
+        def loss(self, outputs, labels):
+            (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+            return SquaredError.loss(self, outputs, labels)
+
+    fit(examples(spark), Traced(), *[Trial(name, NETWORK, 1, 1) for name in "abc"])
+    assert len(list(tmp_path.iterdir())) == 3 * 2
+
+
+def test_trials_that_run_together_do_not_affect_each_other(spark):
     slow, fast = Trial("slow", NETWORK, 2, 5), Trial("fast", NETWORK, 4, 5, learning_rate=0.03)
     together, (alone,) = fit(examples(spark), SquaredError(), slow, fast), fit(examples(spark), SquaredError(), fast)
     assert together[1].history == alone.history and len(together[0].history) == 2
