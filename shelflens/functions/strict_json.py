@@ -12,15 +12,24 @@ def parse_strictly(text: Column | str, data_type: str) -> Column:
     """``text`` as a value of ``data_type``; null unless all of it is one JSON value. Fields of another type are null.
 
     ``from_json`` alone ignores whatever follows the first value, and takes an object for an array of
-    one. Inside an envelope it does neither. It also treats some syntax errors as it does a field of the
-    wrong type, and reads on. So a text that gave any trouble is scanned again for its syntax alone.
+    one. Inside an envelope it does neither, but a text could go on to add members to that. So its syntax
+    must also hold inside an array, where no member can stand. ``from_json`` also treats some syntax errors as
+    it does a field of the wrong type, and reads on; a text that gave any trouble is therefore scanned again.
     """
-    enveloped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    envelope = F.from_json(enveloped, f"value {data_type}, reached_end BOOLEAN, trouble STRING", _OPTIONS)
-    well_formed = F.from_json(enveloped, "reached_end BOOLEAN", _OPTIONS)["reached_end"]
+    as_member, as_element = _enveloped(text, "", ""), _enveloped(text, "[", "]")
+    envelope = F.from_json(as_member, f"value {data_type}, reached_end BOOLEAN, trouble STRING", _OPTIONS)
 
     def unwrap(parsed: Column) -> Column:
-        return F.when(F.when(parsed["trouble"].isNull(), parsed["reached_end"]).otherwise(well_formed), parsed["value"])
+        is_member = F.when(parsed["trouble"].isNull(), parsed["reached_end"]).otherwise(_reaches_end(as_member))
+        return F.when(is_member & _reaches_end(as_element), parsed["value"])
 
     # As a lambda's argument the envelope is parsed once, however many of its fields are read.
     return F.transform(F.array(envelope), unwrap)[0]
+
+
+def _enveloped(text: Column | str, opening: str, closing: str) -> Column:
+    return F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"reached_end":true}'))
+
+
+def _reaches_end(enveloped: Column) -> Column:
+    return F.from_json(enveloped, "reached_end BOOLEAN", _OPTIONS)["reached_end"]

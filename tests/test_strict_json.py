@@ -14,6 +14,7 @@ DOCUMENTS = {
     "line": (FEEDBACK_TYPE, {"nmId": 17, "mark": [4.5], "photos": [{"a": None}], "text": 'да "нет"', "answer": ""}),
     "page": (f"ARRAY<{schemas.PRODUCT}>", awkward.ODD_PRODUCTS),
 }
+FRAGMENTS = [*"{}[], ", ',"x":1', ',"answer":"hi"', ',"value":[{"id":2}]', '],"x":[', ',"reached_end":true', "null"]
 
 
 def is_json(text):
@@ -31,13 +32,17 @@ def test_a_field_of_the_wrong_type_does_not_make_a_document_damaged(spark):
 
 @pytest.mark.parametrize(("data_type", "document"), DOCUMENTS.values(), ids=DOCUMENTS)
 def test_no_damaged_document_is_accepted(spark, data_type, document):
-    # A made-up document, damaged on purpose: cut off, or with a character lost, replaced or added.
+    # A made-up document, damaged on purpose: cut off, or with a character lost, replaced or added,
+    # or with fragments appended or spliced in.
     whole, rng = json.dumps(document, ensure_ascii=False, separators=",:"), random.Random(14)
     variants = {whole[:at] for at in range(len(whole))}
     for _ in range(20_000):
         at = rng.randrange(len(whole) + 1)
         variants.add(whole[:at] + rng.choice(["", *"{}[],:\"'\\0x\t"]) + whole[at + rng.randrange(2) :])
+        fragments = "".join(rng.choices(FRAGMENTS, k=rng.randint(1, 4)))
+        variants |= {whole + fragments, whole[:at] + fragments + whole[at:]}
+    intact = sorted(text for text in variants if is_json(text) and json.loads(text) == document)
     damaged = [text for text in variants if not is_json(text)]
 
-    frame = small_frame(spark, [(text,) for text in [whole, *damaged]], "text STRING")
-    assert rows_of(frame.where(parse_strictly("text", data_type).isNotNull())) == [(whole,)]
+    frame = small_frame(spark, [(text,) for text in [*intact, *damaged]], "text STRING").repartition(8)
+    assert rows_of(frame.where(parse_strictly("text", data_type).isNotNull())) == [(text,) for text in intact]
