@@ -12,13 +12,16 @@ from shelflens.jobs.project import Project
 from shelflens.operators import matching
 from shelflens.operators.ranking import shuffle_positions
 from shelflens.operators.sampling import capped_sample, number_copies
+from shelflens.sources import schemas
 from shelflens.sources.dump_files import read_dump
 from shelflens.sources.reports import write_json_lines
-from shelflens.sources.tables import overwrite_table
+from shelflens.sources.tables import overwrite_table, read_parquet
 from shelflens.workspace import materialize_as_table
 
 REVIEW_CONTENT = ("nm_id", "category", "mark", "color", "text", "answer")
 
+_LANDED = f"{schemas.TABLES['feedback_lines']}, status STRING"
+
 
 def land_dump(project: Project, dump: str) -> DataFrame:
     """Decompress the dump once into a splittable table, and account for each file's lines.
@@ -30,15 +33,22 @@ def land_dump(project: Project, dump: str) -> DataFrame:
     return matching.account_for_lines(stored)
 
 
+def _landed_lines(project: Project) -> DataFrame:
+    landed = read_parquet(project.spark, project.interim("feedback_lines"), _LANDED)
+    return landed.where("status != 'malformed'")
+
+
 def build_reviews(
-    project: Project, dump: str, catalog: DataFrame, cap: int | None = REVIEWS_PER_MARK, seed: int = SEED
+    project: Project, dump: str | None, catalog: DataFrame, cap: int | None = REVIEWS_PER_MARK, seed: int = SEED
 ) -> DataFrame:
     """Write the valid reviews of the catalog's products as Parquet and as JSON lines, with a summary.
 
     With a ``cap``, these are a uniform sample per mark, and ``review_id`` is a review's place in their
     shuffled order. With None, all are kept, and ``review_id`` is the id of the review's line.
+    Without a ``dump`` folder, the lines come from the table that ``land_dump`` wrote, which many tasks can read.
     """
-    matched = matching.matched_lines(read_dump(project.spark, dump), matching.product_categories(catalog))
+    lines = read_dump(project.spark, dump) if dump else _landed_lines(project)
+    matched = matching.matched_lines(lines, matching.product_categories(catalog), redistribute=True)
     if cap is None:
         matched = materialize_as_table(matched)
         reviews = matching.valid_reviews(matched).withColumnRenamed("line_id", "review_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -12,30 +12,33 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.domain import ASPECT_FLAGS, ASPECTS, NO_COMPLAINT
+from shelflens.domain import ASPECTS, NO_COMPLAINT
 from shelflens.functions.feedback import is_negative
 from shelflens.functions.text import LETTERS, letter_tokens
 from shelflens.sizing import fetch_small
 
 MAX_CUES = 100_000
 
+_FLAG_PREFIX = "aspect_"
 _WORD = re.compile(f"[{LETTERS}]+")
 
 
 @dataclass(frozen=True)
 class AspectRules:
-    """For each aspect, every word form and every phrase that signals it."""
+    """For each aspect, every word form and every phrase that signals it. The aspects' order breaks ties."""
 
     forms: Mapping[str, frozenset[str]]
     phrases: Mapping[str, frozenset[str]]
 
     @classmethod
-    def from_lexicon(cls, lexicon: DataFrame, lemmas: DataFrame) -> AspectRules:
+    def from_lexicon(cls, lexicon: DataFrame, lemmas: DataFrame, aspects: Sequence[str] = ASPECTS) -> AspectRules:
         """Expand each cue word into all the forms that share its lemma.
 
         Inflecting the hand-written cues once replaces lemmatising every review, so tagging needs no join.
         """
-        cues = lexicon.where(F.col("list_name").isin(*ASPECTS)).selectExpr("list_name AS aspect", "kind", "term")
+        if not aspects or not all(re.fullmatch(r"\w+", aspect, re.ASCII) for aspect in aspects):
+            raise ValueError("Name at least one aspect, using only Latin letters, digits and underscores.")
+        cues = lexicon.where(F.col("list_name").isin(*aspects)).selectExpr("list_name AS aspect", "kind", "term")
         listed = lemmas.selectExpr("word AS term", "lemma")
         cue_lemmas = (
             cues.where("kind = 'word'")
@@ -50,7 +53,7 @@ class AspectRules:
         def terms(kind: str) -> dict[str, frozenset[str]]:
             return {
                 aspect: frozenset(row["term"] for row in rows if (row["aspect"], row["kind"]) == (aspect, kind))
-                for aspect in ASPECTS
+                for aspect in aspects
             }
 
         return cls(terms("word"), terms("phrase"))
@@ -58,12 +61,12 @@ class AspectRules:
     def tag(self, reviews: DataFrame) -> DataFrame:
         """Add one flag per aspect, from ``text_norm``. This is a projection, so it works on streams too."""
         flags = {
-            flag: reduce(
+            _FLAG_PREFIX + aspect: reduce(
                 or_,
                 [F.contains("text_norm", F.lit(phrase)) for phrase in sorted(self.phrases[aspect])],
                 F.expr(f"exists(_cues, word -> {_is_one_of(self.forms[aspect])})"),
             )
-            for aspect, flag in zip(ASPECTS, ASPECT_FLAGS)
+            for aspect in self.forms
         }
         return (
             reviews.withColumn("_words", letter_tokens("text_norm"))
@@ -79,34 +82,42 @@ def _is_one_of(forms: Iterable[str]) -> str:
     return f"word IN ({literals})" if literals else "false"
 
 
-def any_aspect() -> Column:
-    return F.expr(" OR ".join(ASPECT_FLAGS))
+def aspect_flags(tagged: DataFrame) -> dict[str, str]:
+    """The aspects that the reviews were tagged for, in order, each with the column of its flag."""
+    flags = [name for name, kind in tagged.dtypes if name.startswith(_FLAG_PREFIX) and kind == "boolean"]
+    return {flag.removeprefix(_FLAG_PREFIX): flag for flag in flags}
 
 
-def leading_aspect(amounts: Column) -> Column:
-    """The aspect with the greatest entry in an array ordered like ``ASPECTS``; a dash if all are 0."""
+def any_aspect(tagged: DataFrame) -> Column:
+    return F.expr(" OR ".join(aspect_flags(tagged).values()))
+
+
+def leading_aspect(amounts: Column, aspects: Iterable[str]) -> Column:
+    """The aspect with the greatest entry in an array ordered like ``aspects``; a dash if all are 0."""
     greatest = F.array_max(amounts)
-    leader = F.element_at(F.lit(list(ASPECTS)), F.array_position(amounts, greatest).cast("int"))
+    leader = F.element_at(F.lit(list(aspects)), F.array_position(amounts, greatest).cast("int"))
     return F.when(greatest > 0, leader).otherwise(NO_COMPLAINT)
 
 
 def by_aspect(tagged: DataFrame) -> DataFrame:
     """One row per review and ``aspect`` flagged in it."""
-    flagged = ", ".join(f"if({flag}, '{aspect}', NULL)" for aspect, flag in zip(ASPECTS, ASPECT_FLAGS))
+    flagged = ", ".join(f"if({flag}, '{aspect}', NULL)" for aspect, flag in aspect_flags(tagged).items())
     return tagged.withColumn("aspect", F.expr(f"explode(array({flagged}))")).where("aspect IS NOT NULL")
 
 
 def aspect_shares(tagged: DataFrame, by: str) -> DataFrame:
     """Per value of ``by``: its reviews, the share that mention each aspect, and the share that mention any."""
-    shares = [F.expr(f"avg(int({flag})) AS share_{aspect}") for aspect, flag in zip(ASPECTS, ASPECT_FLAGS)]
-    return tagged.groupBy(by).agg(F.count("*").alias("n"), *shares, F.avg(any_aspect().cast("int")).alias("share_any"))
+    shares = [F.expr(f"avg(int({flag})) AS share_{aspect}") for aspect, flag in aspect_flags(tagged).items()]
+    share_any = F.avg(any_aspect(tagged).cast("int")).alias("share_any")
+    return tagged.groupBy(by).agg(F.count("*").alias("n"), *shares, share_any)
 
 
 def negative_aspects_by_category(tagged: DataFrame) -> DataFrame:
     """Aspect shares among each category's negative reviews, and the aspect that leads."""
-    names = [f"share_{aspect}" for aspect in ASPECTS]
+    names = [f"share_{aspect}" for aspect in aspect_flags(tagged)]
+    leader = leading_aspect(F.array(*names), aspect_flags(tagged))
     return aspect_shares(tagged.where(is_negative()), "category").select(
-        "category", F.col("n").alias("n_negative"), *names, leading_aspect(F.array(*names)).alias("leading_aspect")
+        "category", F.col("n").alias("n_negative"), *names, leader.alias("leading_aspect")
     )
 
 

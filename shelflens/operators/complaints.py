@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.domain import ASPECT_FLAGS, ASPECTS, HIGHEST_NEGATIVE_MARK, LOW_RATING, NO_COMPLAINT
-from shelflens.operators.aspects import AspectRules, leading_aspect
+from shelflens.domain import HIGHEST_NEGATIVE_MARK, LOW_RATING, NO_COMPLAINT
+from shelflens.functions.columns import evaluated_once
+from shelflens.operators.aspects import AspectRules, aspect_flags, leading_aspect
 from shelflens.operators.cleaning import clean_reviews
 from shelflens.operators.ranking import number_rows
 from shelflens.sizing import small_frame
-from shelflens.workspace import materialize
+from shelflens.workspace import materialize_as_table
 
 MAX_REPORT_LENGTH = 10_000
 
@@ -22,8 +23,8 @@ def complaint_counts(tagged: DataFrame) -> DataFrame:
     aggregation, so a much-reviewed product is reduced before the shuffle, and streams can use it.
     """
     negative = f"mark <= {HIGHEST_NEGATIVE_MARK}"
-    among_all = ", ".join(f"count_if({flag})" for flag in ASPECT_FLAGS)
-    among_negative = ", ".join(f"count_if({flag} AND {negative})" for flag in ASPECT_FLAGS)
+    among_all = ", ".join(f"count_if({flag})" for flag in aspect_flags(tagged).values())
+    among_negative = ", ".join(f"count_if({flag} AND {negative})" for flag in aspect_flags(tagged).values())
     counts = tagged.groupBy("nm_id").agg(
         F.expr("count(*) AS n_clean"),
         F.expr(f"count_if({negative}) AS n_negative"),
@@ -38,7 +39,7 @@ def main_complaints(tagged: DataFrame) -> DataFrame:
         "nm_id",
         "n_clean",
         "n_negative",
-        leading_aspect(F.col("mentions")).alias("complaint"),
+        leading_aspect(F.col("mentions"), aspect_flags(tagged)).alias("complaint"),
         F.array_max("mentions").alias("n_mentions"),
     )
 
@@ -70,18 +71,27 @@ def risk_report(scored: DataFrame, tagged: DataFrame, length: int = 10) -> DataF
     )
 
 
-def fix_priorities(scored: DataFrame, reviews: DataFrame, rules: AspectRules, below: float = LOW_RATING) -> DataFrame:
-    """Every reviewed product predicted below a rating, in order of risk, with one row per ranked reason.
+def complaints_at_risk(
+    scored: DataFrame, reviews: DataFrame, rules: AspectRules, below: float = LOW_RATING
+) -> DataFrame:
+    """The ``complaint_counts`` and ``pred_rating`` of every reviewed product that is predicted below a rating.
 
     It takes the ``reviews`` uncleaned, so that only those of products at risk are cleaned and tagged.
     """
-    at_risk = materialize(scored.where(F.col("pred_rating") < below).select("nm_id", "pred_rating"))
-    tagged = rules.tag(clean_reviews(reviews.join(at_risk, "nm_id", "left_semi")))
-    ranked = number_rows(at_risk.join(complaint_counts(tagged), "nm_id"), "risk_rank", ["pred_rating", "nm_id"])
+    # As Parquet its size is known when the join is planned, so a short list filters the reviews in their scan.
+    at_risk = materialize_as_table(scored.where(F.col("pred_rating") < below).select("nm_id", "pred_rating"))
+    # With the key issued anew, later steps cannot inherit the join's partitions, which leaves Spark free to split them.
+    relevant = reviews.join(at_risk, "nm_id", "left_semi").withColumn("nm_id", evaluated_once(F.col("nm_id")))
+    return at_risk.join(complaint_counts(rules.tag(clean_reviews(relevant))), "nm_id")
+
+
+def fix_priorities(scored: DataFrame, reviews: DataFrame, rules: AspectRules, below: float = LOW_RATING) -> DataFrame:
+    """The products of ``complaints_at_risk`` in order of risk, with one row per ranked reason."""
+    ranked = number_rows(complaints_at_risk(scored, reviews, rules, below), "risk_rank", ["pred_rating", "nm_id"])
 
     candidates = [
         f"struct(mentions[{index}] AS n_mentions, {-index} AS precedence, '{aspect}' AS aspect)"
-        for index, aspect in enumerate(ASPECTS)
+        for index, aspect in enumerate(rules.forms)
     ]
     mentioned = f"filter(sort_array(array({', '.join(candidates)}), false), reason -> reason.n_mentions > 0)"
     nothing = f"array(struct(0L AS n_mentions, 0 AS precedence, '{NO_COMPLAINT}' AS aspect))"

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import evaluated_once
 
+# A Bloom filter has at most this many 64-bit words, which pass about one wrong key in fifty at 15 million keys.
+BLOOM_WORDS = 1 << 21
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str | list[str], how: Literal["inner", "left"] = "inner"
@@ -29,3 +33,22 @@ def join_lookup(
         return rows.join(reissued, key, "left")
     joined = rows.where(F.col(first).isNotNull()).join(reissued.withColumn("_found", F.lit(True)), key, "left")
     return joined.withColumn("_found", evaluated_once(F.col("_found"))).where("_found").drop("_found")
+
+
+def probably_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key is in ``known``, and a few others, without shuffling them.
+
+    The keys are folded into a Bloom filter, whose size is bounded however many they are. Each sets four bits of one
+    word, so that a probe is a broadcast lookup of that word.
+    """
+    hashed = F.xxhash64(key)
+    word = F.shiftright(hashed, 32).bitwiseAND(BLOOM_WORDS - 1)
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(hashed, place)) for place in range(4)]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _six_bits(value: Column, place: int) -> Column:
+    return F.shiftright(value, 6 * place).bitwiseAND(63).cast("int")

@@ -9,7 +9,8 @@ from shelflens.domain import MARKS
 from shelflens.functions import feedback
 from shelflens.functions.columns import evaluated_once
 from shelflens.functions.text import strip
-from shelflens.operators.joins import join_lookup
+from shelflens.operators.joins import join_lookup, probably_among
+from shelflens.sizing import shuffle_width
 
 # 2^14 registers per sketch, for a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
@@ -21,15 +22,19 @@ def product_categories(catalog: DataFrame, keep: str = "last") -> DataFrame:
     return catalog.groupBy("nm_id").agg(pick("category", "seq").alias("category"))
 
 
-def matched_lines(lines: DataFrame, categories: DataFrame) -> DataFrame:
+def matched_lines(lines: DataFrame, categories: DataFrame, redistribute: bool = False) -> DataFrame:
     """The well-formed lines on listed products, as reviews. ``mark`` is null unless the review is valid.
 
-    A valid review has a mark and a text. The join comes before the parse, because a marketplace-wide
-    dump is mostly about products outside the catalog.
+    A valid review has a mark and a text. A marketplace-wide dump is mostly about products outside the catalog, so
+    their lines are dropped as they are read, before any shuffle or parse. ``redistribute`` then deals out the rest,
+    for inputs that few tasks read.
     """
     keyed = lines.withColumn("nm_id", evaluated_once(feedback.likely_id(F.col("line"))))
+    likely = probably_among(keyed, categories, "nm_id")
+    if redistribute:
+        likely = likely.repartition(shuffle_width(lines.sparkSession), "line_id")
     return (
-        join_lookup(keyed, categories, "nm_id")
+        join_lookup(likely, categories, "nm_id")
         .withColumn("feedback", evaluated_once(feedback.parse_feedback("line")))
         .where("feedback.nmId = nm_id")
         .withColumn("text", evaluated_once(strip("feedback.text")))

@@ -134,7 +134,7 @@ def headline_figures(products: DataFrame, tagged: DataFrame, lengths: DataFrame)
     reviews = F.struct(
         F.count("*").alias("n_clean_reviews"),
         F.count_if(is_negative()).alias("n_negative"),
-        (100 * F.avg(F.when(is_negative(), any_aspect().cast("int")))).alias("pct_negative_explained"),
+        (100 * F.avg(F.when(is_negative(), any_aspect(tagged).cast("int")))).alias("pct_negative_explained"),
     )
     sections = tagged.agg(reviews.alias("reviews")).withColumns(
         {"catalog": catalog.scalar(), "medians": medians.scalar()}

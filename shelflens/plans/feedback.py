@@ -8,7 +8,7 @@ from shelflens.domain import REVIEWS_PER_MARK
 from shelflens.jobs import ingest
 from shelflens.operators import matching
 from shelflens.plans import inputs
-from shelflens.sizing import spread
+from shelflens.sizing import leaves_cores_idle
 from shelflens.sources.reports import write_json_lines
 from shelflens.sources.tables import read_table
 from shelflens.workspace import scratch_folder
@@ -16,7 +16,8 @@ from shelflens.workspace import scratch_folder
 
 def _matched(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = matching.product_categories(read_table(spark, data_dir, "listings"))
-    return matching.matched_lines(spread(read_table(spark, data_dir, "feedback_lines")), categories)
+    lines = read_table(spark, data_dir, "feedback_lines")
+    return matching.matched_lines(lines, categories, redistribute=leaves_cores_idle(lines))
 
 
 def match_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overriding = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session. ``settings`` win over the defaults above.
@@ -32,3 +38,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
     return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Override SQL settings for a moment. Threads take turns, so each restores what the session really had."""
+    with _overriding:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

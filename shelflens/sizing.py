@@ -49,10 +49,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Repartition a file scan that would leave most cores idle; leave any other alone.
 
     Worth it ahead of parsing or tokenising, when the input is a few files that cannot be split.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(scan) else scan

@@ -1,69 +1,89 @@
-"""The review dump: JSON lines in zstd files, in any number of subfolders."""
+"""The review dump: JSON lines in zstd files, in any number of subfolders.
+
+Tasks stream the files themselves, because Spark's file index passes over names that start with "_" or ".".
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import join_lookup
-from shelflens.sizing import shuffle_width
 from shelflens.sources.files import Location
 
-MAX_LINES_PER_FILE = 200_000
+# A line's id is its file's place among the sorted names, followed by so many bits of its line number.
+LINE_BITS = 40
 
-# Spark does not see names that start with "_" or ".", and cannot open one with a colon.
-_ESCAPES = {"_": "%5F", ".": "%2E", ":": "%3A"}
-_NEEDS_ESCAPE = re.compile(r"(?<![^/])[_.]|:")
-_PIECE_SUFFIX = r"\.piece-[0-9]+\.zst$"
+_CHUNK_BYTES = 4 << 20
+_BYTES_PER_TASK = 16 << 20
 
 
-def read_dump(spark: SparkSession, folder: str) -> DataFrame:
+def read_dump(spark: SparkSession, folder: str, n_tasks: int | None = None) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` for every line of every ``.zst`` file under ``folder``.
 
-    ``line_id`` is unique and rises with the line's place in its file. It has gaps. A zstd file cannot be
-    split, so if one is much more than a core's share, the lines are redistributed before they are parsed.
+    ``line_id`` is unique, and depends only on the files' names and the line's number. A zstd file cannot be split,
+    so each is decoded by one task, in chunks: filter the lines first, and redistribute only those that are left.
     """
-    dump, cores = Location.of(spark, folder), spark.sparkContext.defaultParallelism
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.zst").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        _file_name(F.col("_metadata.file_path"), dump).alias("file_name"),
-        F.col("value").alias("line"),
-    )
-    sizes = dump.file_sizes().values()
-    is_uneven = max(sizes, default=0) * cores > 2 * sum(sizes)
-    return lines.repartition(max(cores, shuffle_width(spark)), "line_id") if is_uneven else lines
-
-
-def _file_name(file_uri: Column, dump: Location) -> Column:
-    scheme_and_host = "^[^:]+:(?://[^/]*)?"
-    depth = re.sub(scheme_and_host, "", dump.uri).rstrip("/").count("/")
-    relative = F.regexp_replace(file_uri, f"{scheme_and_host}(?:/[^/]+){{{depth}}}/|{_PIECE_SUFFIX}", "")
-    name = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    for character, escape in _ESCAPES.items():
-        name = F.replace(name, F.lit(escape), F.lit(character))
-    return name
-
-
-def write_dump(lines: DataFrame, folder: str, max_lines: int = MAX_LINES_PER_FILE) -> int:
+    dump = Location.of(spark, folder)
+    sizes = {name: size for name, size in dump.file_sizes(hidden=True).items() if name.endswith(".zst")}
+    names = list(sizes)
+    n_tasks = n_tasks or max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            next_id = (number << LINE_BITS) + 1
+            for lines in _lines(dump / names[number]):
+                line_ids, file_names = next_id + np.arange(len(lines)), pa.repeat(names[number], len(lines))
+                yield pa.record_batch({"line_id": line_ids, "file_name": file_names, "line": lines})
+                next_id += len(lines)
+
+    files = spark.range(len(names), numPartitions=max(1, min(n_tasks, len(names))))
+    lines = files.mapInArrow(decode, "line_id BIGINT, file_name STRING, line BINARY")
+    return lines.withColumn("line", F.col("line").cast("string"))
+
+
+def _lines(file: Location) -> Iterator[pa.Array]:
+    """A line ends in a line feed, with or without a carriage return, or at the end of the file."""
+    unfinished = b""
+    for chunk in file.read_chunks(_CHUNK_BYTES, compression="zstd"):
+        lines = pc.split_pattern(pa.array([(unfinished + chunk).replace(b"\r\n", b"\n")]), "\n").flatten()
+        unfinished = lines[-1].as_py()
+        yield lines[:-1]
+    if unfinished:
+        yield pa.array([unfinished])
+
+
+def write_dump(lines: DataFrame, folder: str) -> int:
     """Compress each ``line`` into the file ``file_name``, in ``line_id`` order. Returns the number of files.
 
-    A zstd file is written and read by one task. So a file of more than ``max_lines`` lines is dealt
-    into several pieces of about that size, which ``read_dump`` reports under the one name again.
+    A zstd file is a sequence of frames. All tasks compress ranges of lines into frames, however large one file is,
+    and only the frames are then streamed into their file by one task.
     """
     dump = Location.of(lines.sparkSession, folder)
     dump.make_folder()
 
-    def save(piece: pa.Table) -> pa.Table:
-        name = _NEEDS_ESCAPE.sub(lambda match: _ESCAPES[match[0]], piece["file_name"][0].as_py())
-        if number := piece["piece"][0].as_py():
-            name += f".piece-{number}.zst"
-        text = "\n".join(piece.sort_by("line_id")["line"].to_pylist()) + "\n"
-        (dump / name).write_bytes(text.encode(), compression="zstd")
-        return pa.table({"name": [name]})
-
-    pieces = lines.groupBy("file_name").agg(F.ceil(F.count("*") / max_lines).alias("n_pieces"))
-    dealt = join_lookup(lines, pieces, "file_name").withColumn("piece", F.pmod(F.xxhash64("line_id"), "n_pieces"))
-    return dealt.groupBy("file_name", "piece").applyInArrow(save, "name STRING").count()
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frames = (frame for batch in batches for frame in batch.to_pylist())
+        for name, own in groupby(frames, lambda frame: frame["file_name"]):
+            (dump / name).write_chunks(frame["frame"] for frame in own)
+            yield pa.record_batch({"file_name": [name]})
+
+    order = "file_name", "line_id"
+    ranges = lines.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order)
+    frames = ranges.mapInArrow(_compress, "file_name STRING, line_id BIGINT, frame BINARY")
+    return frames.repartition("file_name").sortWithinPartitions(*order).mapInArrow(save, "file_name STRING").count()
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start = 0
+        for stop in pc.run_end_encode(batch["file_name"]).run_ends.to_pylist():
+            text = "\n".join(batch["line"][start:stop].to_pylist()) + "\n"
+            frame = pa.array([pa.compress(text.encode(), "zstd", asbytes=True)])
+            yield batch.slice(start, 1).drop_columns("line").append_column("frame", frame)
+            start = stop

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import quote
@@ -62,11 +63,11 @@ class Location:
         children = self.filesystem.get_file_info(fs.FileSelector(self.path))
         return sorted(child.base_name for child in children if child.type == kind)
 
-    def file_sizes(self) -> dict[str, int]:
-        """The size of every data file below this folder, by relative path. Markers and checksums are left out."""
+    def file_sizes(self, hidden: bool = False) -> dict[str, int]:
+        """The size of every file below this folder, by relative path. Markers and checksums count as ``hidden``."""
         files = self.filesystem.get_file_info(fs.FileSelector(self.path, recursive=True))
-        visible = [file for file in files if file.is_file and not file.base_name.startswith(("_", "."))]
-        return dict(sorted((posixpath.relpath(file.path, self.path), file.size) for file in visible))
+        wanted = [file for file in files if file.is_file and (hidden or not file.base_name.startswith(("_", ".")))]
+        return dict(sorted((posixpath.relpath(file.path, self.path), file.size) for file in wanted))
 
     def move_to(self, destination: Location) -> None:
         self.filesystem.create_dir(posixpath.dirname(destination.path))
@@ -76,13 +77,22 @@ class Location:
         with self.filesystem.open_input_stream(self.path, compression=None) as stream:
             return stream.read()
 
-    def write_bytes(self, content: bytes, compression: str | None = None) -> None:
+    def read_chunks(self, size: int, compression: str | None = None) -> Iterator[bytes]:
+        with self.filesystem.open_input_stream(self.path, compression=compression) as stream:
+            while chunk := stream.read(size):
+                yield chunk
+
+    def write_bytes(self, content: bytes) -> None:
+        self.write_chunks([content])
+
+    def write_chunks(self, chunks: Iterable[bytes]) -> None:
         """Write under a hidden name and then rename, so that a lost or repeated task leaves no torn file."""
         folder = posixpath.dirname(self.path)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
         self.filesystem.create_dir(folder)
-        with self.filesystem.open_output_stream(unfinished, compression=compression) as stream:
-            stream.write(content)
+        with self.filesystem.open_output_stream(unfinished, compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
         self.filesystem.move(unfinished, self.path)
 
     def read_json(self) -> Any:

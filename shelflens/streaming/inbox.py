@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflens.session import session_settings
 from shelflens.sizing import spread
 from shelflens.sources import schemas
 from shelflens.sources.files import Location
 
+# State grows with the distinct keys, so it lives in RocksDB, off the heap. A batch checkpoints only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -28,10 +37,12 @@ class Inbox:
         # By default Spark ignores a file that is a week older than the newest it has seen.
         return reader.option("maxFileAge", "36500d").parquet(self.path, recursiveFileLookup=True)
 
-
-def drain(writer: DataStreamWriter, output: str) -> None:
-    """Go on from the checkpoint under ``output`` until no unseen file is left."""
-    writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    def drain(self, writer: DataStreamWriter, output: str) -> None:
+        """Go on from the checkpoint under ``output`` until no unseen file is left."""
+        # A stream copies the session's settings as it starts.
+        with session_settings(self.spark, _STATE_ON_DISK):
+            query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def replay(

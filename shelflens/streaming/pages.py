@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflens.operators.pages import flatten_products, page_state, parse_pages
 from shelflens.sources.tables import read_parquet
-from shelflens.streaming.inbox import Inbox, drain
+from shelflens.streaming.inbox import Inbox
 from shelflens.streaming.tables import KeyedTable
 
 
@@ -18,7 +18,7 @@ def ingest_pages(inbox: Inbox, output: str) -> DataFrame:
     """
     pages = parse_pages(inbox.read("search_pages").drop("saved_at")).withColumn("state", page_state())
     rows = flatten_products(pages.where("state != 'empty'"), keep_pages_without=True)
-    drain(rows.writeStream.format("parquet").partitionBy("state").option("path", f"{output}/table"), output)
+    inbox.drain(rows.writeStream.format("parquet").partitionBy("state").option("path", f"{output}/table"), output)
     return inbox.spark.read.schema(rows.schema).parquet(f"{output}/table").where("state = 'ok'").drop("state")
 
 
@@ -44,5 +44,5 @@ def track_first_sightings(inbox: Inbox, output: str) -> DataFrame:
         .select("category", "nm_id", *[f"first.{name}" for name in details], "n_sightings")
     )
     table = KeyedTable(inbox.spark, f"{output}/table", firsts.schema, ["category", "nm_id"])
-    drain(firsts.writeStream.outputMode("update").foreachBatch(table.upsert), output)
+    inbox.drain(firsts.writeStream.outputMode("update").foreachBatch(table.upsert), output)
     return table.read()

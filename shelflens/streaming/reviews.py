@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflens.domain import ASPECT_FLAGS, REVIEWS_PER_MARK, SEED
+from shelflens.domain import REVIEWS_PER_MARK, SEED
 from shelflens.functions.text import survives_normalization
-from shelflens.operators.aspects import AspectRules
+from shelflens.operators.aspects import AspectRules, aspect_flags
 from shelflens.operators.cleaning import normalize_reviews
 from shelflens.operators.complaints import main_complaints
 from shelflens.operators.matching import matched_lines, product_categories, valid_reviews
 from shelflens.operators.sampling import capped_sample
-from shelflens.streaming.inbox import Inbox, drain
+from shelflens.streaming.inbox import Inbox
 from shelflens.streaming.tables import KeyedTable, Versions
 from shelflens.workspace import materialize
 
@@ -27,7 +27,7 @@ def _arriving_reviews(inbox: Inbox, catalog: DataFrame) -> DataFrame:
 def ingest_feedback(inbox: Inbox, output: str, catalog: DataFrame) -> DataFrame:
     """Append the valid reviews among the new dump lines to a table, and return all of it."""
     reviews = _arriving_reviews(inbox, catalog)
-    drain(reviews.writeStream.format("parquet").option("path", f"{output}/table"), output)
+    inbox.drain(reviews.writeStream.format("parquet").option("path", f"{output}/table"), output)
     return inbox.spark.read.schema(reviews.schema).parquet(f"{output}/table")
 
 
@@ -49,7 +49,7 @@ def track_sample(
         held = capped_sample(pool.drop("n_seen"), ["line_id"], "mark", cap, seed)
         samples.write(held.join(F.broadcast(seen), "mark").hint("rebalance"), batch_id)
 
-    drain(reviews.writeStream.foreachBatch(absorb), output)
+    inbox.drain(reviews.writeStream.foreachBatch(absorb), output)
     slot = F.row_number().over(Window.partitionBy("mark").orderBy("line_id"))
     return samples.read(samples.numbers()[-1:]).drop("version").withColumn("slot", slot)
 
@@ -60,11 +60,12 @@ def track_complaints(inbox: Inbox, output: str, rules: AspectRules) -> DataFrame
     The state holds a digest of each distinct review and a few counters per product, never a text.
     """
     tagged = rules.tag(normalize_reviews(inbox.read("reviews").where(survives_normalization("text"))))
-    digests = tagged.select("nm_id", "mark", F.unhex(F.sha2("text", 256)).alias("digest"), *ASPECT_FLAGS)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = tagged.select("nm_id", "mark", digest, *aspect_flags(tagged).values())
     distinct = digests.mapInArrow(_drop_nearby_copies, digests.schema).dropDuplicates(["nm_id", "mark", "digest"])
     complaints = main_complaints(distinct)
     table = KeyedTable(inbox.spark, f"{output}/table", complaints.schema, ["nm_id"])
-    drain(complaints.writeStream.outputMode("update").foreachBatch(table.upsert), output)
+    inbox.drain(complaints.writeStream.outputMode("update").foreachBatch(table.upsert), output)
     return table.read()
 
 

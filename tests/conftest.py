@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelflens.jobs.project import Project
-from shelflens.session import build_session
+from shelflens.session import build_session, session_settings
 from tests import awkward
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +43,11 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def saved_weights(tiny_dir: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{tiny_dir}/model_weights.parquet").to_pylist()]

@@ -74,18 +74,6 @@ def _close(a: object, b: object) -> bool:
     return type(a) is type(b) and a == b
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def whole_quantiles(values: Sequence[int]) -> list[int]:
     """The whole parts of the median, p95 and p99, in exact arithmetic."""
     cuts = statistics.quantiles(map(Fraction, values), n=100, method="inclusive")

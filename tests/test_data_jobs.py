@@ -10,9 +10,11 @@ from shelflens.jobs.publish import Dataset, publish_dataset
 from shelflens.operators.matching import product_categories
 from shelflens.operators.sampling import split_sizes
 from shelflens.plans import complaints_sql, datasets, feedback, feedback_sql, inputs, inputs_sql
+from shelflens.session import session_settings
 from shelflens.sources import schemas
 from shelflens.sources.dump_files import write_dump
 from shelflens.sources.reports import read_json_lines
+from shelflens.sources.tables import read_table
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, run_sql, table
 
@@ -62,6 +64,17 @@ def test_landing_twice_repeats_no_row(spark, project, awkward_dir):
     assert rows_of(ingest.land_dump(project, dump)) == rows_of(ingest.land_dump(project, dump))
 
 
+def test_ids_and_splits_are_the_same_from_the_files_and_from_the_landed_table(spark, project, tiny_dir):
+    dump, catalog = inputs.dump(spark, tiny_dir), read_table(spark, tiny_dir, "listings")
+    rules, splits = inputs.aspect_rules(spark, tiny_dir), []
+    ingest.land_dump(project, dump)
+    for source, n_partitions in [(dump, "2"), (None, "7")]:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            reviews = ingest.build_reviews(project, source, catalog, cap=None)
+            splits.append(rows_of(prepare.prepare_reviews(project, reviews, rules).splits))
+    assert splits[0] and splits[0] == splits[1]
+
+
 def test_snapshot_omits_missing_and_empty_inputs(spark, project):
     snapshot.take_snapshot(project, None, table(spark, "reviews", []))
     (document,) = Path(project.snapshot.path).glob("*.json")

@@ -5,30 +5,74 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelflens.operators.joins import join_lookup
-from shelflens.plans import catalog, complaints, feedback, marks, profiles
-from tests.support import physical_plan, session_settings
+from shelflens.operators import matching
+from shelflens.operators.complaints import complaints_at_risk
+from shelflens.operators.joins import join_lookup, probably_among
+from shelflens.plans import catalog, complaints, feedback, inputs, marks, profiles
+from shelflens.session import session_settings
+from shelflens.sources.dump_files import read_dump
+from shelflens.sources.tables import read_table
+from tests.support import physical_plan
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.fixture(autouse=True)
-def unabridged_plans(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+def unabridged_plans_with_stock_skew_handling(spark):
+    settings = {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}
+    with session_settings(spark, settings):
         yield
 
 
 def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     lookup = spark.range(90_000).groupBy(F.expr("id % 60000 AS key")).count()
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         assert "skew=true" in physical_plan(join_lookup(rows, lookup, "key"))
 
 
+def filtered_input(plan):
+    """The operators between a plan's only semi join and the scan on its left."""
+    (below,) = re.findall(r"LeftSemi(.*?(?:FileScan|Range \())", plan, re.DOTALL)
+    return below
+
+
+def test_the_bloom_filter_keeps_all_known_keys_and_few_others(spark):
+    known = spark.range(-150_000, 150_000, 3)
+    passed = probably_among(spark.range(-150_000, 150_000), known, "id")
+    assert known.subtract(passed).isEmpty() and passed.count() < 100_100
+
+
+def test_dump_lines_are_filtered_before_any_shuffle_even_for_a_large_catalog(spark, tiny_dir):
+    lines, catalog_rows = read_dump(spark, inputs.dump(spark, tiny_dir)), read_table(spark, tiny_dir, "listings")
+    with session_settings(spark, AS_IF_LARGE):
+        matched = matching.matched_lines(lines, matching.product_categories(catalog_rows), redistribute=True)
+        below = filtered_input(physical_plan(matched))
+    assert "MapInArrow" in below and "Exchange" not in below
+
+
+def test_reviews_are_filtered_by_a_short_risk_list_before_any_shuffle(spark, tiny_dir):
+    scored, rules = spark.range(9).selectExpr("id AS nm_id", "1D AS pred_rating"), inputs.aspect_rules(spark, tiny_dir)
+    reviews = read_table(spark, tiny_dir, "reviews").withColumn("nm_id", F.expr("nm_id % 20"))
+    assert "Exchange" not in filtered_input(physical_plan(complaints_at_risk(scored, reviews, rules)))
+
+
+def test_a_hot_product_is_split_when_the_risk_list_is_too_long_to_broadcast(spark, tiny_dir):
+    scored = spark.range(90_000).selectExpr("id AS nm_id", "1D AS pred_rating")
+    reviews = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id AS review_id", "if(id % 3 = 0, 0, id) AS nm_id", "1 AS mark", "md5(string(id)) AS text"
+    )
+    rules = inputs.aspect_rules(spark, tiny_dir)
+    with session_settings(spark, AS_IF_LARGE):
+        plan = physical_plan(complaints_at_risk(scored, reviews, rules))
+    assert re.search(r"skew=true.*LeftSemi", plan) and re.search(r"hashpartitioning\(nm_id#\w+, text", plan)
+
+
 def test_risk_report_reads_only_the_reviews_of_the_listed_products(spark, tiny_dir):
     assert re.search(r"PushedFilters: \[[^\n]*In\(nm_id", physical_plan(complaints.risk_report(spark, tiny_dir)))
 

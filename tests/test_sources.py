@@ -1,11 +1,12 @@
 from unittest.mock import Mock
 
 import pytest
+import zstandard
 
 from shelflens import workspace
 from shelflens.sizing import TooLarge, fetch_small, small_frame
 from shelflens.sources import reports
-from shelflens.sources.dump_files import read_dump, write_dump
+from shelflens.sources.dump_files import LINE_BITS, read_dump, write_dump
 from shelflens.sources.files import Location
 from shelflens.sources.page_files import read_page_files, write_page_files
 from shelflens.sources.run_store import Run
@@ -55,15 +56,39 @@ def test_pages_are_files_under_their_own_paths(spark, tmp_path):
     assert_same_rows(read_page_files(spark, str(tmp_path)), pages)
 
 
-@pytest.mark.parametrize(("max_lines", "is_cut"), [(1000, False), (4, True)])
-def test_dump_round_trip(spark, tmp_path, max_lines, is_cut):
-    lines, folder = table(spark, "feedback_lines", awkward.FEEDBACK_LINES), tmp_path / "dump с пробелом"
-    assert (write_dump(lines, str(folder), max_lines) > 3) == is_cut
-    (folder / "a" / "readme.txt").write_text("not part of the dump")
-    assert (folder / "a" / "one.zst").read_bytes()[:4] == b"\x28\xb5\x2f\xfd"
+def test_dump_round_trip(spark, tmp_path, unmerged_partitions):
+    many = [(1000 + number, "_big/.one:file.zst", str(number)) for number in range(250_000)]
+    lines, folder = table(spark, "feedback_lines", awkward.FEEDBACK_LINES + many), tmp_path / "dump с пробелом"
+    assert write_dump(lines, str(folder)) == 4
+    with zstandard.open(folder / "_big" / ".one:file.zst", "rt") as written:
+        assert written.read().split() == [line for _, _, line in many]
     assert_same_rows(read_dump(spark, str(folder)).drop("line_id"), lines.drop("line_id"))
 
 
+@pytest.mark.parametrize("n_tasks", [1, 4])
+def test_every_line_of_a_foreign_dump_is_read_under_its_true_name(spark, tmp_path, n_tasks):
+    long = "я" * 5_000_000
+    contents = {
+        ".hidden.zst": "a\n",
+        "_old/two.zst": "b\r\n\nc",
+        "a/_three.zst": f"{long}\nd\n",
+        "a/empty.zst": "",
+        "a/notes.txt": "not part of the dump\n",
+        "a/x.piece-1.zst": "e\n",
+        "a/x.piece-2.zst": "f\n",
+        "b/%5F+:.zst": "g\n",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(zstandard.compress(text.encode()))
+    del contents["a/notes.txt"]
+    assert rows_of(read_dump(spark, str(tmp_path), n_tasks)) == [
+        ((place << LINE_BITS) + number, name, line)
+        for place, (name, text) in enumerate(contents.items())
+        for number, line in enumerate(text.splitlines(), start=1)
+    ]
+
+
 def test_a_path_from_the_data_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         Location.of(spark, str(tmp_path)) / "a/../../b.zst"

@@ -36,6 +36,11 @@ def deliver(spark, tmp_path):
     return run
 
 
+def state_file_kinds(folder):
+    """RocksDB writes changelogs, and the store on the heap writes deltas."""
+    return {path.suffix for path in folder.rglob("*")} & {".changelog", ".delta"}
+
+
 def test_page_ingest_reports_corrupt_pages_and_a_rerun_adds_nothing(spark, deliver, tmp_path):
     arrivals = [("a/x/page_001.json", at(0), page(1, 2)), ("a/x/page_002.json", at(1), "[{")]
     assert deliver(pages.ingest_pages, "search_pages", arrivals).count() == 2
@@ -43,20 +48,23 @@ def test_page_ingest_reports_corrupt_pages_and_a_rerun_adds_nothing(spark, deliv
     assert rows_of(pages.corrupt_pages(spark, str(tmp_path / "output"))) == [("a/x/page_002.json",)]
 
 
-def test_a_late_page_replaces_a_sighting_and_its_replay_counts_once(deliver):
+def test_a_late_page_replaces_a_sighting_and_its_replay_counts_once(deliver, tmp_path):
     deliver(pages.track_first_sightings, "search_pages", [("a/x/page_001.json", at(5), page(1, 2))])
     result = deliver(
         pages.track_first_sightings, "search_pages", [("a/y/page_001.json", at(0), page(3, 1, 1))], crash=True
     )
     expected = [(1, "a/y/page_001.json", 2, 3), (2, "a/x/page_001.json", 2, 1), (3, "a/y/page_001.json", 1, 1)]
     assert rows_of(result.select("nm_id", "page_path", "position", "n_sightings")) == expected
+    assert state_file_kinds(tmp_path) == {".changelog"}
 
 
-def test_the_first_negative_review_takes_over_the_complaint(spark, deliver, awkward_dir):
+def test_the_first_negative_review_takes_over_the_complaint(spark, deliver, awkward_dir, tmp_path):
     job = partial(reviews.track_complaints, rules=inputs.aspect_rules(spark, awkward_dir))
     praise, complaint = (1, "mugs", 5, None, "курьер", None), (1, "mugs", 1, None, "размер", None)
     assert rows_of(deliver(job, "reviews", [(1, *praise), (2, *praise)])) == [(1, 1, 0, "delivery", 1)]
     assert rows_of(deliver(job, "reviews", [(3, *praise), (4, *complaint)], crash=True)) == [(1, 2, 1, "size", 1)]
+    assert state_file_kinds(tmp_path) == {".changelog"}
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_streamed_sample_equals_the_batch_sample(spark, deliver):
