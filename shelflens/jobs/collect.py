@@ -12,7 +12,8 @@ from shelflens.functions.columns import to_map
 from shelflens.jobs.project import Project
 from shelflens.operators import collection
 from shelflens.operators.pages import page_repairs, parse_pages
-from shelflens.sources.page_files import read_page_files, write_page_files
+from shelflens.sources import schemas
+from shelflens.sources.page_files import read_page_files, with_page_bodies, write_page_files
 from shelflens.workspace import materialize, materialize_as_table, run_together
 
 
@@ -26,15 +27,16 @@ def build_catalog(
 ) -> DataFrame:
     """Write the catalog, its summary and the list of corrupt pages. Returns each category's status.
 
-    The page store is only read.
+    The page store is only read. All its pages are parsed for their ids, and only those that give a product in full.
     """
-    parsed = materialize_as_table(parse_pages(read_page_files(project.spark, page_store)))
+    parsed = materialize_as_table(parse_pages(read_page_files(project.spark, page_store), schemas.PRODUCT_ID_ONLY))
     reached, _ = run_together(
         project.spark,
         lambda: materialize(collection.reached_searches(plan, parsed, target, max_pages)),
         lambda: project.corrupt_pages.write(parsed.where("products IS NULL").select("page_path")),
     )
-    project.catalog.write(collection.catalog_rows(reached, parsed))
+    fruitful = with_page_bodies(collection.fruitful_pages(reached), page_store)
+    project.catalog.write(collection.catalog_rows(parse_pages(fruitful)))
 
     status = collection.collection_status(reached)
     project.collection_summary.write(

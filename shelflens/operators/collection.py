@@ -3,15 +3,17 @@
 A search ends after a few pages with nothing new, and what is new depends on where the category's
 earlier searches ended. To run this in parallel, a category's searches are cut into *legs* of bounded
 length. Each leg is walked by one task. If a category has several legs, a join then tells each leg
-which of its products the earlier legs read, and the legs are walked again until no search ends
-elsewhere. The first leg is right at once and every pass settles at least one more, so this is exact.
+which of its products the earlier legs read, and the unsettled legs are walked again. The first leg is
+settled at once. A pass settles all legs up to and including the first in which a search ended elsewhere,
+since nothing that those depend on has changed. So this is exact, and a settled leg is never walked again.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from shelflens.domain import MAX_PAGES, PRODUCTS_PER_CATEGORY
 from shelflens.functions import products
-from shelflens.operators.pages import flatten_products
+from shelflens.operators.joins import join_lookup
 from shelflens.operators.ranking import number_rows, with_preceding
 from shelflens.sizing import shuffle_width
 from shelflens.workspace import materialize
@@ -64,56 +66,91 @@ def walk_searches(
         legs = informed.repartition(shuffle_width(plan.sparkSession), "category", "leg").groupBy("category", "leg")
         return materialize(legs.applyInArrow(lambda leg: _walk_leg(leg, max_pages, stale_pages, schema), _WALK))
 
-    walked = walk(visits.withColumn("met_before", F.lit(None).cast("array<bigint>")))
-    unsettled, settled = walked.where("leg > 0"), []
-    while not unsettled.isEmpty():
-        categories = unsettled.select("category").distinct()
-        if target is not None:
-            exact_legs = walked.where(F.col("leg") <= len(settled)).groupBy("category")
-            ended = exact_legs.agg(F.expr(f"sum(size(found)) >= {target} OR any(stop_reason = 'nodata') AS ended"))
-            categories = categories.join(ended.where("ended"), "category", "left_anti")
-        categories = materialize(categories)
-        settled.append(walked.join(categories, "category", "left_anti"))
-        visits = materialize(visits.join(categories, "category", "left_semi"))
-        stops = walked.select("plan_no", "stop_page")
-        walked = walk(visits.join(_met_in_earlier_legs(visits, stops), ["plan_no", "page_no"], "left"))
-        unsettled = walked.join(stops, ["plan_no", "stop_page"], "left_anti")
+    nothing = F.array().cast("array<bigint>")
+    visits = visits.withColumns({"met_for_good": nothing, "met_for_now": nothing})
+    walked, settled = walk(visits), []
+    progress = walked.where("leg > 0").selectExpr("category", "0L AS last_settled", "0L AS n_found").distinct()
+    while not progress.isEmpty():
+        progress = materialize(_still_open(walked, progress, target))
+        if progress.isEmpty():
+            break
+        marked = join_lookup(walked, progress, "category", "left")
+        settled.append(marked.where("last_settled IS NULL OR leg <= last_settled").select(walked.columns))
+        stops = marked.where("last_settled IS NOT NULL").select("plan_no", "stop_page", "last_settled")
+        visits = materialize(_unsettled_visits(visits, stops))
+        walked = walk(visits)
+        moved = walked.join(stops, ["plan_no", "stop_page"], "left_anti").groupBy("category")
+        progress = moved.agg(F.min("leg").alias("last_settled")).join(progress.drop("last_settled"), "category")
     return reduce(DataFrame.unionByName, settled, walked).withColumn("n_new", F.size("found").cast("bigint"))
 
 
-def _met_in_earlier_legs(visits: DataFrame, stops: DataFrame) -> DataFrame:
-    """For each visited page, those of its ids that an earlier leg reads if searches end at ``stops``."""
-    sightings = visits.join(stops, "plan_no").withColumn("nm_id", F.explode("ids")).where("nm_id != 0")
-    read = sightings.where("page_no <= stop_page")
-    first_reads = materialize(read.groupBy("category", "nm_id").agg(F.min("leg").alias("first_leg")))
-    repeats = sightings.join(first_reads, ["category", "nm_id"]).where("first_leg < leg")
-    return repeats.groupBy("plan_no", "page_no").agg(F.collect_list("nm_id").alias("met_before"))
+def _still_open(walked: DataFrame, progress: DataFrame, target: int | None) -> DataFrame:
+    """The ``progress`` of the categories that need another pass, with their newly settled legs counted in."""
+    counted = join_lookup(walked, progress, "category").groupBy("category", "last_settled").agg(
+        F.expr("max(n_found) + sum(if(leg <= last_settled, size(found), 0)) AS n_found"),
+        F.expr("any(leg <= last_settled AND stop_reason = 'nodata') AS blocked"),
+        F.expr("any(leg > last_settled) AS has_more"),
+    )
+    needed = "has_more" if target is None else f"has_more AND n_found < {target} AND NOT blocked"
+    return counted.where(needed).select("category", "last_settled", "n_found")
+
+
+def _unsettled_visits(visits: DataFrame, stops: DataFrame) -> DataFrame:
+    """The visits of the unsettled legs, with the ids that earlier legs read if searches end at ``stops``.
+
+    What a settled leg read is ``met_for_good`` and is carried along, so later passes need not look at that leg.
+    """
+    placed = visits.join(stops, "plan_no")
+    sightings = placed.withColumn("nm_id", F.explode(F.array_except("ids", "met_for_good"))).where("nm_id != 0")
+    read = sightings.where("page_no <= stop_page").groupBy("category", "nm_id")
+    later = sightings.where("leg > last_settled")
+    repeats = join_lookup(later, read.agg(F.min("leg").alias("first_leg")), ["nm_id", "category"])
+    met = repeats.where("first_leg < leg").groupBy("plan_no", "page_no").agg(
+        F.expr("collect_list(nm_id) FILTER (WHERE first_leg <= last_settled) AS for_good"),
+        F.expr("collect_list(nm_id) FILTER (WHERE first_leg > last_settled) AS for_now"),
+    )
+    informed = placed.where("leg > last_settled").join(met, ["plan_no", "page_no"], "left")
+    for_good = F.expr("coalesce(concat(met_for_good, for_good), met_for_good)")
+    return informed.withColumns({"met_for_good": for_good, "met_for_now": F.col("for_now")}).select(visits.columns)
 
 
 def _walk_leg(leg: pa.Table, max_pages: int, stale_pages: int, schema: pa.Schema) -> pa.Table:
-    """Walk one leg's searches in plan order. A product without an id has id 0, which is never new."""
-    met = {0, *pc.list_flatten(leg["met_before"]).to_numpy().tolist()}
-    searches, pages = {}, defaultdict(dict)
-    for visit, ids in zip(leg.drop_columns(["ids", "met_before"]).to_pylist(), leg["ids"].to_numpy()):
-        searches[visit["plan_no"]] = visit
-        if ids is not None:
-            pages[visit["plan_no"]][visit["page_no"]] = ids.tolist()
-
-    def walk_search(ids_by_page: dict[int, list]) -> dict:
-        found, last_fruitful = [], 0
-        for page_no in range(1, max_pages + 1):
-            ids = ids_by_page.get(page_no)
-            for position, nm_id in enumerate(ids or (), start=1):
-                if nm_id not in met:
-                    met.add(nm_id)
-                    found.append((page_no, position))
-                    last_fruitful = page_no
-            if not ids or page_no - last_fruitful == stale_pages:
-                reason = "stale" if ids else "nodata" if ids is None else "empty"
-                return {"stop_page": page_no, "stop_reason": reason, "found": found}
-        return {"stop_page": max_pages, "stop_reason": "max_pages", "found": found}
-
-    return pa.Table.from_pylist([searches[no] | walk_search(pages[no]) for no in sorted(searches)], schema)
+    """Walk one leg's searches in plan order, each as a few array operations. Id 0 stands for none, and is never new."""
+    leg = leg.sort_by([("plan_no", "ascending"), ("page_no", "ascending")])
+    page_nos = leg["page_no"].fill_null(0).to_numpy()
+    sizes = pc.list_value_length(leg["ids"]).fill_null(-1).to_numpy()
+    offsets = np.cumulative_sum(sizes.clip(0), include_initial=True)
+    pages = np.repeat(page_nos, sizes.clip(0))
+    positions = (np.arange(len(pages)) - np.repeat(offsets[:-1], sizes.clip(0)) + 1).astype(np.int32)
+
+    distinct, ids = np.unique(pc.list_flatten(leg["ids"]).to_numpy(), return_inverse=True)
+    earlier = [pc.list_flatten(leg[name]).to_numpy() for name in ("met_for_good", "met_for_now")]
+    met = np.isin(distinct, np.concatenate([[0], *earlier]))
+
+    firsts, stops, found = np.unique(leg["plan_no"].to_numpy(), return_index=True)[1], [], []
+    for first, last in pairwise([*firsts, len(leg)]):
+        own, at = np.unique(ids[offsets[first] : offsets[last]], return_index=True)
+        new = np.sort(at[~met[own]]) + offsets[first]
+        size_of_page = np.full(max_pages + 1, -1)
+        size_of_page[page_nos[first:last]] = sizes[first:last]
+        stops.append(_stop(size_of_page[1:], np.bincount(pages[new] - 1, minlength=max_pages), stale_pages))
+        found.append(new[pages[new] <= stops[-1][0]])
+        met[ids[found[-1]]] = True
+
+    everything, bounds = np.concatenate(found), np.cumsum([0, *map(len, found)])
+    places = pa.StructArray.from_arrays([pages[everything], positions[everything]], ["page_no", "position"])
+    searches = leg.select(["plan_no", "category", "leg", "folder"]).take(firsts).columns
+    return pa.table([*searches, *map(list, zip(*stops)), pa.ListArray.from_arrays(bounds, places)], schema=schema)
+
+
+def _stop(sizes: np.ndarray, n_new: np.ndarray, stale_pages: int) -> tuple[int, str]:
+    """Where and why a search ends, from the products and the new ones on each page. Size -1 is a missing page."""
+    page_nos = np.arange(1, len(sizes) + 1)
+    stale = page_nos - np.maximum.accumulate(page_nos * (n_new > 0)) == stale_pages
+    ends = np.flatnonzero((sizes <= 0) | stale)
+    if not len(ends):
+        return len(sizes), "max_pages"
+    return int(ends[0]) + 1, {-1: "nodata", 0: "empty"}.get(sizes[ends[0]], "stale")
 
 
 def reached_searches(
@@ -159,18 +196,23 @@ def is_complete() -> Column:
     return F.count("blocked_path") == 0
 
 
-def catalog_rows(reached: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The products that the ``reached_searches`` found, numbered by ``seq`` in collection order."""
+def fruitful_pages(reached: DataFrame) -> DataFrame:
+    """Each ``page_path`` on which the ``reached_searches`` found products, with those ``picks``: (seq, position).
+
+    ``seq`` numbers the products in collection order.
+    """
     categories = reached.groupBy("category").agg(F.min("plan_no").alias("first_plan_no"), F.sum("n_new").alias("n"))
     offsets = with_preceding(categories, {"n_before": ("sum", F.col("n"))}, ["first_plan_no"])
-    places = (
-        reached.join(offsets, "category")
-        .select("*", F.posexplode("found").alias("index", "place"))
-        .select(
-            F.expr("n_before + n_earlier + index + 1 AS seq"),
-            products.page_path("folder", "place.page_no").alias("page_path"),
-            "place.position",
-        )
+    numbered = "transform(found.position, (p, at) -> struct(n_before + n_earlier + at + 1 AS seq, p AS position))"
+    searches = join_lookup(reached, offsets, "category", "left").withColumn("numbered", F.expr(numbered))
+    return searches.withColumn("page_no", F.explode(F.array_distinct("found.page_no"))).select(
+        products.page_path("folder", "page_no").alias("page_path"),
+        F.expr("filter(numbered, (pick, at) -> found[at].page_no = page_no) AS picks"),
     )
-    sightings = flatten_products(parsed.select("page_path", "products"))
-    return places.join(sightings, ["page_path", "position"]).drop("page_path", "position")
+
+
+def catalog_rows(pages: DataFrame) -> DataFrame:
+    """The catalog, from the ``fruitful_pages`` with their parsed ``products``."""
+    chosen = "transform(picks, pick -> struct(pick.seq AS seq, products[pick.position - 1] AS product))"
+    picked = pages.select("page_path", F.inline(F.expr(chosen)))
+    return picked.select("seq", *products.catalog_columns(F.col("product"), products.page_category("page_path")))

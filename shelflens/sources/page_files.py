@@ -11,11 +11,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflens.sizing import shuffle_width, small_frame
 from shelflens.sources.files import Location
 
 _PAGE_NAME = re.compile(r"page_[0-9]{3}\.json")
+_PAGES_PER_BATCH = 64
 _PAGES = pa.schema([("page_path", pa.string()), ("body", pa.string())])
 
 
@@ -52,6 +54,19 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return searches.mapInArrow(load_pages, "page_path STRING, body STRING")
 
 
+def with_page_bodies(pages: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of each row's ``page_path``. No other page of the store is opened."""
+    store = Location.of(pages.sparkSession, folder)
+
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_PAGES_PER_BATCH)):
+            bodies = [_page_text(store / path) for path in batch["page_path"].to_pylist()]
+            yield batch.append_column("body", pa.array(bodies, pa.string()))
+
+    dealt = pages.repartition(shuffle_width(pages.sparkSession), "page_path")
+    return dealt.mapInArrow(load, StructType([*pages.schema, StructField("body", StringType())]))
+
+
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     for batch in batches:
         yield from batch.column(0).to_pylist()

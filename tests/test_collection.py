@@ -63,6 +63,26 @@ def test_walk_in_legs_equals_reading_in_turn(spark, overlapping, searches_per_le
     assert rows_of(walked.select("plan_no", "category", "stop_page", "stop_reason", "n_new")) == expected
 
 
+def test_a_category_of_over_a_thousand_searches_walks_no_settled_leg_again(spark, monkeypatch, tmp_path):
+    rng, plan = random.Random(5), [(no, "hot", f"query {no}", "popular") for no in range(1100)]
+    bodies = {
+        page_path("hot", query, no): page(*rng.choices(range(6000), k=2))
+        for _, _, query, _ in plan
+        for no in range(1, MAX_PAGES + 1)
+    }
+
+    def traced(leg, *settings, walk_leg=collection._walk_leg):
+        with open(tmp_path / str(leg["leg"][0]), "a") as tally:
+            tally.write("x")
+        return walk_leg(leg, *settings)
+
+    monkeypatch.setattr(collection, "_walk_leg", traced)
+    walked = collection.walk_searches(*frames(spark, plan, bodies), MAX_PAGES)
+    expected = [(*search, len(new)) for *search, new in read_in_turn(plan, bodies)]
+    assert rows_of(walked.select("plan_no", "category", "stop_page", "stop_reason", "n_new")) == expected
+    assert all(len((tmp_path / str(leg)).read_text()) <= leg + 1 for leg in range(9))
+
+
 @pytest.mark.parametrize("target", [5, 30])
 def test_catalog_ends_at_the_quota_or_the_first_bad_page(spark, overlapping, unmerged_partitions, target):
     found, blocked = {}, set()
@@ -78,8 +98,8 @@ def test_catalog_ends_at_the_quota_or_the_first_bad_page(spark, overlapping, unm
 
     plan, parsed = frames(spark, *overlapping)
     reached = collection.reached_searches(plan, parsed, target, MAX_PAGES, searches_per_leg=2)
-    catalog = collection.catalog_rows(reached, parsed).select("seq", "category", "nm_id")
-    assert rows_of(catalog) == [(seq, *row) for seq, row in enumerate(expected, 1)]
+    catalog = collection.catalog_rows(collection.fruitful_pages(reached).join(parsed, "page_path"))
+    assert rows_of(catalog.select("seq", "category", "nm_id")) == [(seq, *row) for seq, row in enumerate(expected, 1)]
     assert dict(rows_of(collection.collection_status(reached).select("category", "reason"))) == reasons
 
 
