@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,10 +27,14 @@ def _look_up(spark: SparkSession, tokens: Column, keys: pa.Array, values: pa.Arr
     dictionary = spark.sparkContext.broadcast((keys, values))
 
     @F.arrow_udf(ArrayType(from_arrow_type(values.type)))
-    def look_up(texts: pa.Array) -> pa.Array:
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, entries = dictionary.value
-        found = entries.take(pc.index_in(texts.flatten(), known)).fill_null(pa.scalar(default, entries.type))
-        return pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), found)
+        index = pd.Index(known.to_numpy(zero_copy_only=False), object)
+        for texts in batches:
+            tokens = pc.dictionary_encode(texts.flatten())
+            places = index.get_indexer(tokens.dictionary.to_numpy(zero_copy_only=False))
+            found = entries.take(pa.array(places, mask=places < 0)).fill_null(pa.scalar(default, entries.type))
+            yield pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), found.take(tokens.indices))
 
     return look_up(tokens)
 
