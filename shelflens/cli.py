@@ -15,6 +15,8 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame
 
 from shelflens.domain import (
+    ASPECTS,
+    FINAL_TEST_RUN,
     MARK_EXPERIMENT,
     MAX_PAGES,
     PRODUCTS_PER_CATEGORY,
@@ -31,6 +33,7 @@ from shelflens.jobs import (
     prepare,
     publish,
     reproduce,
+    score,
     snapshot,
     train_marks,
     train_rating,
@@ -44,12 +47,15 @@ from shelflens.models.minibatches import Trial
 from shelflens.models.rating_networks import PRESETS, TabledRatingModel
 from shelflens.operators import experiments
 from shelflens.operators.aspects import AspectRules
+from shelflens.operators.default_words import default_lemmas, default_lexicon
+from shelflens.operators.encoding import DEFAULT_FEATURES, Features
 from shelflens.operators.lexicon import stop_words
 from shelflens.operators.terms import topic_term_counts
 from shelflens.session import build_session
 from shelflens.sizing import small_frame
 from shelflens.sources import schemas
 from shelflens.sources.reports import write_csv
+from shelflens.sources.run_store import RunStore
 from shelflens.sources.tables import read_parquet
 from shelflens.streaming import pages as page_streams
 from shelflens.streaming import reviews as review_streams
@@ -67,9 +73,18 @@ OPTION_HELP = {
     "dump": "folder of zstd-compressed JSON lines",
     "catalog": "Parquet table to use instead of the project's catalog",
     "reviews": "Parquet table to use instead of the project's reviews",
-    "lexicon": "Parquet table of aspect cues, stop lists and display names",
-    "lemmas": "Parquet table of word forms and their lemmas",
+    "lexicon": "Parquet table of aspect cues, stop lists and display names, instead of the built-in lists",
+    "lemmas": "Parquet table of word forms and their lemmas, instead of the built-in forms",
     "weights": "Parquet table of model weights to use instead of the project's trained network",
+    "aspects": "the lexicon's aspect lists to use, in the order that breaks ties",
+    "store": "experiment store to use instead of the project's",
+    "run_name": "name of the run whose newest model is restored",
+    "texts": "Parquet table with a column of review texts",
+    "text_column": "name of that column",
+    "numeric": "product columns to standardise",
+    "skewed": "those of them to take the logarithm of first",
+    "one_hot": "product column with an input for each value",
+    "by_rating": "product column to encode by its mean rating",
     "inbox": "folder in which Parquet files arrive",
     "target": "products to collect per category",
     "max_pages": "pages to read per search",
@@ -127,9 +142,9 @@ def land_dump(project: Project, dump: str) -> DataFrame:
 
 @command
 def build_reviews(
-    project: Project, dump: str, catalog: str | None = None, cap: int = REVIEWS_PER_MARK, seed: int = SEED
+    project: Project, dump: str | None = None, catalog: str | None = None, cap: int = REVIEWS_PER_MARK, seed: int = SEED
 ) -> DataFrame:
-    """Sample the dump's valid reviews of listed products. A cap of 0 keeps them all."""
+    """Sample the valid reviews of listed products from a dump, or from the landed one. A cap of 0 keeps them all."""
     ingest.build_reviews(project, dump, _catalog(project, catalog), cap or None, seed)
     return project.sampling_summary.read()
 
@@ -152,8 +167,8 @@ def prepare_catalog(
 @command
 def prepare_reviews(
     project: Project,
-    lexicon: str,
-    lemmas: str,
+    lexicon: str | None = None,
+    lemmas: str | None = None,
     reviews: str | None = None,
     test_share: float = 0.2,
     val_share: float = 0.1,
@@ -175,17 +190,19 @@ def publish_datasets(project: Project, seed: int = SEED) -> DataFrame:
 
 
 @command
-def explore_datasets(project: Project, lexicon: str) -> DataFrame:
+def explore_datasets(project: Project, lexicon: str | None = None) -> DataFrame:
     """Write the profile tables of the prepared data, and the negative reviews behind each aspect."""
-    words, reviews = _table(project, lexicon, "lexicon"), project.review_splits.read()
+    words, reviews = _lexicon(project, lexicon), project.review_splits.read()
     explore.extract_negative_reviews(project, reviews, words)
     return explore.explore(project, project.catalog_splits.read(), reviews, words)
 
 
 @command
-def find_topics(project: Project, lexicon: str, method: Literal["lda", "nmf"] = "lda", seed: int = SEED) -> DataFrame:
+def find_topics(
+    project: Project, lexicon: str | None = None, method: Literal["lda", "nmf"] = "lda", seed: int = SEED
+) -> DataFrame:
     """Find themes in the negative reviews: per category with LDA, or overall with NMF."""
-    words, negative = _table(project, lexicon, "lexicon"), project.clean_reviews.read().where(is_negative())
+    words, negative = _lexicon(project, lexicon), project.clean_reviews.read().where(is_negative())
     if method == "lda":
         found = topics.lda_topics(topic_term_counts(negative, stop_words(words, "topics")), seed=seed)
     else:
@@ -202,14 +219,18 @@ def train_rating_models(
     batch_size: int = 64,
     max_trees: int = 100,
     block_rows: int = BLOCK_ROWS,
+    numeric: Sequence[str] = DEFAULT_FEATURES.numeric,
+    skewed: Sequence[str] = DEFAULT_FEATURES.skewed,
+    one_hot: str = DEFAULT_FEATURES.one_hot,
+    by_rating: str = DEFAULT_FEATURES.by_rating,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the rating models on the prepared catalog."""
     presets = _with(
         PRESETS.values(), epochs=epochs, patience=patience, learning_rate=learning_rate, batch_size=batch_size
     )
-    products = project.catalog_splits.read()
-    return train_rating.train_rating_models(project.store, products, presets, max_trees, seed, block_rows)
+    products, features = project.catalog_splits.read(), Features(numeric, skewed, one_hot, by_rating)
+    return train_rating.train_rating_models(project.store, products, presets, max_trees, seed, block_rows, features)
 
 
 @command
@@ -247,15 +268,47 @@ def show_runs(
 def reproduce_metrics(project: Project) -> DataFrame:
     """Score the published test splits with the stored models, and show the logged metrics beside the new ones."""
     store = project.store
-    rmse = reproduce.recompute_rmse(store, RATING_EXPERIMENT, train_rating.TrainedRatingModel.tested_last(store))
+    rmse = reproduce.recompute_rmse(store, RATING_EXPERIMENT, train_rating.TrainedRatingModel.newest(store))
     macro_f1 = reproduce.recompute_macro_f1(store, MARK_EXPERIMENT, train_marks.latest_tfidf_model(store))
     return reproduce.beside_logged(rmse.union(macro_f1), store.runs(), store.metrics())
 
 
 @command
-def risk_report(project: Project, weights: str | None = None, length: int = 10) -> DataFrame:
+def risk_report(
+    project: Project, weights: str | None = None, lexicon: str | None = None, length: int = 10
+) -> DataFrame:
     """List the products most at risk, by the project's last tested network or by the one in a weights table."""
-    return diagnose.report_risks(project, _rating_model(project, weights), length)
+    return diagnose.report_risks(project, _rating_model(project, weights), _lexicon(project, lexicon), length)
+
+
+@command
+def score_catalog(
+    project: Project,
+    catalog: str | None = None,
+    reviews: str | None = None,
+    store: str | None = None,
+    run_name: str = FINAL_TEST_RUN,
+    lexicon: str | None = None,
+    lemmas: str | None = None,
+    aspects: Sequence[str] = ASPECTS,
+) -> DataFrame:
+    """Predict every product of a catalog with a stored rating network, and write the full risk list."""
+    listed, reviewed = _catalog(project, catalog), _table(project, reviews or project.reviews.path, "reviews")
+    words = _lexicon(project, lexicon), _lemmas(project, lemmas)
+    return score.diagnose_catalog(project, listed, reviewed, _store(project, store), run_name, *words, aspects)
+
+
+@command
+def score_reviews(
+    project: Project,
+    texts: str,
+    text_column: str = "text",
+    store: str | None = None,
+    run_name: str = train_marks.TFIDF_RUN,
+) -> DataFrame:
+    """Predict a mark for every text of a table with a stored TF-IDF classifier."""
+    table = project.spark.read.parquet(texts)
+    return score.score_reviews(project, table, _store(project, store), run_name, text_column)
 
 
 @command
@@ -264,8 +317,8 @@ def diagnose_from_raw(
     plan: str,
     pages: str,
     dump: str,
-    lexicon: str,
-    lemmas: str,
+    lexicon: str | None = None,
+    lemmas: str | None = None,
     weights: str | None = None,
     cap: int = REVIEWS_PER_MARK,
     length: int = 10,
@@ -273,7 +326,7 @@ def diagnose_from_raw(
     start_at: Literal["catalog", "reviews", "prepare", "report", "unfinished"] = "catalog",
 ) -> DataFrame:
     """Run every stage from raw pages and the raw dump to the risk list. A cap of 0 keeps all reviews."""
-    raw = diagnose.RawInputs(_table(project, plan, "search_plan"), pages, dump)
+    raw = diagnose.RawInputs(_table(project, plan, "search_plan"), pages, dump, _lexicon(project, lexicon))
     stage = diagnose.first_unfinished_stage(project) if start_at == "unfinished" else start_at
     rules, model = _rules(project, lexicon, lemmas), _rating_model(project, weights)
     return diagnose.diagnose(project, raw, rules, model, cap or None, length, seed, stage)
@@ -303,7 +356,7 @@ def stream_sample(
 
 
 @command
-def stream_complaints(project: Project, inbox: str, lexicon: str, lemmas: str) -> DataFrame:
+def stream_complaints(project: Project, inbox: str, lexicon: str | None = None, lemmas: str | None = None) -> DataFrame:
     """Update each product's main complaint from the reviews that arrived since the last run."""
     rules = _rules(project, lexicon, lemmas)
     return review_streams.track_complaints(Inbox(project.spark, inbox), project.stream("complaints"), rules)
@@ -317,14 +370,26 @@ def _catalog(project: Project, path: str | None) -> DataFrame:
     return _table(project, path or project.catalog.path, "listings")
 
 
+def _lexicon(project: Project, path: str | None) -> DataFrame:
+    return _table(project, path, "lexicon") if path else default_lexicon(project.spark)
+
+
+def _lemmas(project: Project, path: str | None) -> DataFrame:
+    return _table(project, path, "lemmas") if path else default_lemmas(project.spark)
+
+
+def _store(project: Project, path: str | None) -> RunStore:
+    return RunStore(project.spark, path) if path else project.store
+
+
 def _rules(project: Project, lexicon: str, lemmas: str) -> AspectRules:
-    return AspectRules.from_lexicon(_table(project, lexicon, "lexicon"), _table(project, lemmas, "lemmas"))
+    return AspectRules.from_lexicon(_lexicon(project, lexicon), _lemmas(project, lemmas))
 
 
 def _rating_model(project: Project, weights: str | None) -> Model:
     if weights:
         return TabledRatingModel.load(_table(project, weights, "model_weights"))
-    return train_rating.TrainedRatingModel.tested_last(project.store)
+    return train_rating.TrainedRatingModel.newest(project.store)
 
 
 def _counts(project: Project, prepared: prepare.Prepared) -> DataFrame:
@@ -347,6 +412,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=kind if kind in (int, float) else str,
                 choices=get_args(kind) if get_origin(kind) is Literal else None,
+                nargs="*" if get_origin(kind) is Sequence else None,
                 required=required,
                 default=default,
                 help=OPTION_HELP[parameter.name] + ("" if default is None else f" (default: {default})"),

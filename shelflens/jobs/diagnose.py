@@ -16,6 +16,7 @@ from shelflens.jobs.snapshot import take_snapshot
 from shelflens.models import Model
 from shelflens.operators.aspects import AspectRules
 from shelflens.operators.complaints import risk_report
+from shelflens.operators.lexicon import with_title
 from shelflens.sources.reports import write_csv
 from shelflens.workspace import run_together
 
@@ -29,12 +30,14 @@ class RawInputs:
     plan: DataFrame
     page_store: str
     dump: str
+    lexicon: DataFrame
 
 
-def report_risks(project: Project, model: Model, length: int = 10) -> DataFrame:
-    """Write the risk list over all of the project's stored splits, and return it as stored."""
+def report_risks(project: Project, model: Model, lexicon: DataFrame, length: int = 10) -> DataFrame:
+    """Write the risk list over all of the project's stored splits, with display names, and return it as stored."""
     report = risk_report(model.predict(project.catalog_splits.read()), project.review_splits.read(), length)
-    return write_csv(report, project.report("risk_report"))
+    titled = with_title(report, lexicon, "category", "complaint").orderBy("risk_rank").limit(length)
+    return write_csv(titled, project.report("risk_report"))
 
 
 def first_unfinished_stage(project: Project) -> str:
@@ -77,4 +80,4 @@ def diagnose(
             lambda: prepare_catalog(project, project.catalog.read(), seed=seed),
             lambda: prepare_reviews(project, project.reviews.read(), rules, seed=seed),
         )
-    return report_risks(project, model, length)
+    return report_risks(project, model, raw.lexicon, length)

@@ -31,7 +31,9 @@ def explore(project: Project, products: DataFrame, reviews: DataFrame, lexicon:
         "review_length_quantiles": lambda: profiling.review_length_quantiles(reviews),
         "top_words": lambda: profiling.top_words(reviews, lexicon),
         "aspect_shares_by_mark": lambda: aspects.aspect_shares(reviews, "mark"),
-        "negative_aspects_by_category": lambda: aspects.negative_aspects_by_category(reviews),
+        "negative_aspects_by_category": lambda: with_title(
+            aspects.negative_aspects_by_category(reviews), lexicon, "category", "leading_aspect"
+        ),
         "aspect_examples": lambda: aspects.aspect_examples(reviews),
     }
 
@@ -45,6 +47,6 @@ def explore(project: Project, products: DataFrame, reviews: DataFrame, lexicon:
 def extract_negative_reviews(project: Project, tagged: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Write each negative review once per aspect it mentions, with display names. Returns the report as stored."""
     mentions = aspects.by_aspect(tagged.where(is_negative()))
-    titled = with_title(with_title(mentions, lexicon, "aspect"), lexicon, "category")
+    titled = with_title(mentions, lexicon, "aspect", "category")
     columns = ("review_id", "aspect", "aspect_title", "nm_id", "category", "category_title", "mark", "text")
     return write_csv(titled.select(*columns), project.report("negative_reviews"))

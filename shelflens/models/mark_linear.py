@@ -70,9 +70,14 @@ class TfidfClassifier:
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Also adds the ``probability`` of the predicted mark."""
+        return self.explain(reviews).drop("n_known_terms")
+
+    def explain(self, reviews: DataFrame) -> DataFrame:
+        """Like ``predict``, and with ``n_known_terms``: how many distinct terms the prediction rests on."""
+        known = F.size(F.unwrap_udt("counts")["indices"]).alias("n_known_terms")
         probability = F.array_max(vector_to_array("probabilities")).alias("probability")
         scored = self.pipeline.transform(with_terms(reviews))
-        return scored.select(*reviews.columns, F.col("pred_mark").cast("int"), probability)
+        return scored.select(*reviews.columns, F.col("pred_mark").cast("int"), probability, known)
 
     def save(self, path: str) -> None:
         self.pipeline.write().save(path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,7 @@ from shelflens.operators.ranking import number_rows
 from shelflens.operators.sampling import random_folds
 from shelflens.sizing import fetch_small
 from shelflens.sources.files import Location
-from shelflens.sources.tables import overwrite_table, read_parquet
-
-# The product columns that models see, in the order of their inputs. Skewed ones are taken as ln(1 + x).
-NUMERIC_FEATURES = ("price", "n_reviews", "n_photos", "n_colors", "title_len")
-LOG_FEATURES = ("price", "n_reviews")
-RAW_FEATURES = (*NUMERIC_FEATURES, "category", "brand")
+from shelflens.sources.tables import overwrite_table
 
 N_FOLDS = 5
 MAX_ONE_HOT_WIDTH = 10_000
@@ -27,24 +22,43 @@ MAX_ONE_HOT_WIDTH = 10_000
 Scales = Mapping[str, Sequence[float]]
 
 
-def _unscaled(feature: str) -> str:
-    return f"log1p({feature})" if feature in LOG_FEATURES else f"double({feature})"
+@dataclass(frozen=True)
+class Features:
+    """The product columns that models see, by role and in the order of their inputs.
+
+    ``numeric`` ones are standardised, those also named in ``skewed`` as ln(1 + x). The ``one_hot`` column gets an
+    input for each of its values. The ``by_rating`` column, which may have very many, is encoded as ``brand_code``.
+    """
+
+    numeric: Sequence[str] = ("price", "n_reviews", "n_photos", "n_colors", "title_len")
+    skewed: Sequence[str] = ("price", "n_reviews")
+    one_hot: str = "category"
+    by_rating: str = "brand"
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys([*self.numeric, self.one_hot, self.by_rating]))
+
+    def fit_scales(self, train: DataFrame) -> Scales:
+        """Each numeric feature's mean and population deviation; the deviation of a constant counts as 1."""
+        moments = [
+            f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 1D)) AS {feature}"
+            for feature, value in self._unscaled.items()
+        ]
+        return dict(zip(self.numeric, train.selectExpr(*moments).first()))
 
+    def z_scores(self, scales: Scales) -> dict[str, Column]:
+        return {
+            f"z_{feature}": F.expr(f"({value} - {scales[feature][0]!r}D) / {scales[feature][1]!r}D")
+            for feature, value in self._unscaled.items()
+        }
 
-def fit_scales(train: DataFrame) -> Scales:
-    """Each numeric feature's mean and population deviation; the deviation of a constant counts as 1."""
-    moments = [
-        f"array(avg({value}), if(min({value}) < max({value}), stddev_pop({value}), 1D)) AS {feature}"
-        for feature, value in zip(NUMERIC_FEATURES, map(_unscaled, NUMERIC_FEATURES))
-    ]
-    return train.selectExpr(*moments).first().asDict()
+    @property
+    def _unscaled(self) -> dict[str, str]:
+        return {name: f"log1p({name})" if name in self.skewed else f"double({name})" for name in self.numeric}
 
 
-def z_scores(scales: Scales) -> dict[str, Column]:
-    return {
-        f"z_{feature}": F.expr(f"({_unscaled(feature)} - {scales[feature][0]!r}D) / {scales[feature][1]!r}D")
-        for feature in NUMERIC_FEATURES
-    }
+DEFAULT_FEATURES = Features()
 
 
 def _rating_moments(condition: str = "true") -> str:
@@ -66,18 +80,20 @@ class BrandEncoder:
     default: float | None
 
     @classmethod
-    def fit(cls, train: DataFrame) -> BrandEncoder:
+    def fit(cls, train: DataFrame, column: str = "brand") -> BrandEncoder:
         _, mean, variance = train.selectExpr(_rating_moments()).first()[0]
         overall = F.struct(F.lit(mean).cast("double").alias("mean"), F.lit(variance).cast("double").alias("variance"))
-        brands = train.groupBy("brand").agg(F.expr(_rating_moments()).alias("own")).withColumn("overall", overall)
-        return cls(brands.selectExpr("brand", f"{_shrunk_mean('own', 'overall')} AS brand_code"), mean)
+        brands = train.groupBy(column).agg(F.expr(_rating_moments()).alias("own")).withColumn("overall", overall)
+        return cls(brands.selectExpr(column, f"{_shrunk_mean('own', 'overall')} AS brand_code"), mean)
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        coded = join_lookup(frame, self.codes, "brand", "left")
+        coded = join_lookup(frame, self.codes, self.codes.columns[0], "left")
         return coded.withColumn("brand_code", F.coalesce("brand_code", F.lit(self.default)))
 
 
-def crossfit_brand_codes(train: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+def crossfit_brand_codes(
+    train: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED, column: str = "brand"
+) -> DataFrame:
     """Add a random ``fold`` and a ``brand_code`` computed from the other folds alone.
 
     A brand with one product is encoded as that product's rating, so without folds the label would leak.
@@ -85,10 +101,12 @@ def crossfit_brand_codes(train: DataFrame, n_folds: int = N_FOLDS, seed: int = S
     """
     folded = train.withColumn("fold", random_folds(train, "nm_id", n_folds, seed))
     held_out = F.expr(f"array({', '.join(_rating_moments(f'fold != {fold + 1}') for fold in range(n_folds))})")
-    brands = folded.groupBy("brand").agg(held_out.alias("own")).withColumn("overall", folded.agg(held_out).scalar())
-    codes = brands.selectExpr("brand", f"zip_with(own, overall, (b, o) -> {_shrunk_mean('b', 'o')}) AS fold_codes")
-    coded = join_lookup(folded, codes, "brand")
-    return coded.withColumn("brand_code", F.expr("fold_codes[fold - 1]")).drop("fold_codes")
+    # As a struct, the key matches null values too.
+    folded = folded.withColumn("_key", F.struct(column))
+    brands = folded.groupBy("_key").agg(held_out.alias("own")).withColumn("overall", folded.agg(held_out).scalar())
+    codes = brands.selectExpr("_key", f"zip_with(own, overall, (b, o) -> {_shrunk_mean('b', 'o')}) AS fold_codes")
+    coded = join_lookup(folded, codes, "_key", "left")
+    return coded.withColumn("brand_code", F.expr("fold_codes[fold - 1]")).drop("_key", "fold_codes")
 
 
 def number_brands(train: DataFrame) -> DataFrame:
@@ -105,35 +123,38 @@ def with_brand_ids(products: DataFrame, numbering: DataFrame) -> DataFrame:
 class TabularEncoder:
     """Standardised numbers, a one-hot category and the brand code."""
 
+    features: Features
     scales: Scales
     categories: Sequence[str]
     brands: BrandEncoder
 
     @classmethod
-    def fit(cls, train: DataFrame) -> TabularEncoder:
-        categories = fetch_small(train.select("category").distinct(), MAX_ONE_HOT_WIDTH, "categories to one-hot encode")
-        if not categories:
+    def fit(cls, train: DataFrame, features: Features = DEFAULT_FEATURES) -> TabularEncoder:
+        values = train.select(F.col(features.one_hot).cast("string").alias("value")).distinct()
+        categories = fetch_small(values, MAX_ONE_HOT_WIDTH, "values to one-hot encode").sort_by("value")["value"]
+        if not len(categories):
             raise NoTrainingData("There are no train products.")
-        return cls(fit_scales(train), sorted(categories["category"].to_pylist()), BrandEncoder.fit(train))
+        brands = BrandEncoder.fit(train, features.by_rating)
+        return cls(features, features.fit_scales(train), categories.to_pylist(), brands)
 
     @classmethod
-    def fit_transform(cls, products: DataFrame, seed: int = SEED) -> tuple[TabularEncoder, DataFrame]:
+    def fit_transform(
+        cls, products: DataFrame, seed: int = SEED, features: Features = DEFAULT_FEATURES
+    ) -> tuple[TabularEncoder, DataFrame]:
         """Fit on the train split and encode all splits. Train rows get cross-fitted brand codes and a ``fold``."""
         train = products.where("split = 'train'")
-        encoder = cls.fit(train)
+        encoder = cls.fit(train, features)
         others = encoder.brands.transform(products.where("split != 'train'"))
-        coded = crossfit_brand_codes(train, seed=seed).unionByName(others, allowMissingColumns=True)
-        return encoder, encoder._assemble(coded)
+        coded = crossfit_brand_codes(train, seed=seed, column=features.by_rating)
+        return encoder, encoder._assemble(coded.unionByName(others, allowMissingColumns=True))
 
     def transform(self, products: DataFrame) -> DataFrame:
         """Encode products that the encoder was not fitted on."""
         return self._assemble(self.brands.transform(products))
 
     def _assemble(self, coded: DataFrame) -> DataFrame:
-        numbers = z_scores(self.scales)
-        one_hot = F.transform(
-            F.lit(list(self.categories)), lambda known: known.eqNullSafe(F.col("category")).cast("int")
-        )
+        numbers, own = self.features.z_scores(self.scales), F.col(self.features.one_hot).cast("string")
+        one_hot = F.transform(F.lit(list(self.categories)), lambda known: known.eqNullSafe(own).cast("int"))
         features = F.concat(F.array(*numbers), F.col("category_hot").cast("array<double>"), F.array("brand_code"))
         return coded.withColumns({**numbers, "category_hot": one_hot}).withColumn("features", features)
 
@@ -141,8 +162,8 @@ class TabularEncoder:
     def feature_names(self) -> list[str]:
         """The names of the entries of ``features``."""
         return [
-            *(f"z_{name}" for name in NUMERIC_FEATURES),
-            *(f"category={name}" for name in self.categories),
+            *(f"z_{name}" for name in self.features.numeric),
+            *(f"{self.features.one_hot}={name}" for name in self.categories),
             "brand_code",
         ]
 
@@ -150,6 +171,7 @@ class TabularEncoder:
         overwrite_table(self.brands.codes, f"{path}/brand_codes")
         Location.of(self.brands.codes.sparkSession, f"{path}/encoding.json").write_json(
             {
+                "features": asdict(self.features),
                 "feature_names": self.feature_names,
                 "scales": self.scales,
                 "categories": self.categories,
@@ -160,5 +182,5 @@ class TabularEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TabularEncoder:
         saved = Location.of(spark, f"{path}/encoding.json").read_json()
-        codes = read_parquet(spark, f"{path}/brand_codes", "brand STRING, brand_code DOUBLE")
-        return cls(saved["scales"], saved["categories"], BrandEncoder(codes, saved["default_brand_code"]))
+        brands = BrandEncoder(spark.read.parquet(f"{path}/brand_codes"), saved["default_brand_code"])
+        return cls(Features(**saved["features"]), saved["scales"], saved["categories"], brands)

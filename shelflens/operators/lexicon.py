@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.domain import NO_COMPLAINT
 from shelflens.operators.joins import join_lookup
 from shelflens.sizing import fetch_small
 
@@ -16,7 +17,15 @@ def stop_words(lexicon: DataFrame, list_name: str) -> list[str]:
     return sorted(set(fetch_small(terms, MAX_STOP_WORDS, "stop words")["term"].to_pylist()))
 
 
-def with_title(frame: DataFrame, lexicon: DataFrame, code: str) -> DataFrame:
-    """Add ``<code>_title``: the display name of a category or aspect, the smallest of several, null if none."""
-    titles = lexicon.where("kind = 'title'").groupBy(F.col("list_name").alias(code))
-    return join_lookup(frame, titles.agg(F.min("term").alias(f"{code}_title")), code, "left")
+def with_title(frame: DataFrame, lexicon: DataFrame, *codes: str) -> DataFrame:
+    """Add ``<code>_title``: the display name of a category or aspect, the smallest of several, null if none.
+
+    The dash that stands for no complaint is its own display name.
+    """
+    titles = lexicon.where("kind = 'title'").groupBy("list_name").agg(F.min("term"))
+    for code in codes:
+        title = F.when(F.col(code) == NO_COMPLAINT, NO_COMPLAINT).otherwise(F.col(f"{code}_title"))
+        frame = join_lookup(frame, titles.toDF(code, f"{code}_title"), code, "left").select(
+            *frame.columns, title.alias(f"{code}_title")
+        )
+    return frame

@@ -42,8 +42,9 @@ def diagnose_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     page_store, dump, (model, rules) = run_together(
         spark, *[partial(load, spark, data_dir) for load in (inputs.page_store, inputs.dump, _model_and_rules)]
     )
-    raw = RawInputs(read_table(spark, data_dir, "search_plan"), page_store, dump)
-    return diagnose(inputs.new_project(spark), raw, rules, model, cap=None)
+    plan, lexicon = read_table(spark, data_dir, "search_plan"), read_table(spark, data_dir, "lexicon")
+    raw = RawInputs(plan, page_store, dump, lexicon)
+    return diagnose(inputs.new_project(spark), raw, rules, model, cap=None).drop("category_title", "complaint_title")
 
 
 def tag_review_aspects(spark: SparkSession, data_dir: str) -> DataFrame:

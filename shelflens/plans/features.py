@@ -9,7 +9,7 @@ from shelflens.operators import encoding
 from shelflens.plans import inputs
 from shelflens.workspace import materialize, scratch_folder
 
-_Z_COLUMNS = [f"z_{name}" for name in encoding.NUMERIC_FEATURES]
+_Z_COLUMNS = [f"z_{name}" for name in encoding.DEFAULT_FEATURES.numeric]
 _FEATURES = """nm_id BIGINT, split STRING, z_price DOUBLE, z_n_reviews DOUBLE, z_n_photos DOUBLE, z_n_colors DOUBLE,
     z_title_len DOUBLE, category_hot ARRAY<INT>, brand_code DOUBLE, fold INT"""
 
@@ -41,7 +41,8 @@ def brand_index(spark: SparkSession, data_dir: str) -> DataFrame:
 @inputs.empty_without_train_rows(_FEATURES)
 def tabular_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's model features. Val and test products get theirs from the encoding as saved and reloaded."""
-    products, path = _products(spark, data_dir, "rating", *encoding.RAW_FEATURES), scratch_folder(spark, "encoding")
+    products = _products(spark, data_dir, "rating", *encoding.DEFAULT_FEATURES.columns)
+    path = scratch_folder(spark, "encoding")
     encoder, train = encoding.TabularEncoder.fit_transform(products.where("split = 'train'"))
     encoder.save(path)
     others = encoding.TabularEncoder.load(spark, path).transform(products.where("split != 'train'"))

@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.jobs import train_marks
+from shelflens.jobs import score, train_marks
 from shelflens.models.mark_linear import TabledLinearModel
 from shelflens.models.mark_networks import POOLED_PRESET, SEQUENCE_PRESETS, WordNetwork
 from shelflens.models.training import best_fit
 from shelflens.operators import evaluation
-from shelflens.plans import inputs
+from shelflens.plans import feedback, inputs
 from shelflens.sizing import small_frame
 from shelflens.sources.tables import read_table
 from shelflens.workspace import materialize
@@ -131,3 +131,14 @@ def mark_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_mark_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole mark experiment, and return each architecture's macro-F1 on val and test."""
     return train_marks.train_mark_models(inputs.new_project(spark).store, inputs.reviews(spark, data_dir))
+
+
+@inputs.empty_without_train_rows(
+    "line_id BIGINT, nm_id BIGINT, mark INT, n_known_terms INT, pred_mark INT, probability DOUBLE"
+)
+def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the TF-IDF classifier, and restore it to predict a mark for every valid review of the dump."""
+    project = inputs.new_project(spark)
+    train_marks.MarkExperiment(project.store, inputs.reviews(spark, data_dir)).fit_tfidf()
+    arrived = feedback.match_feedback(spark, data_dir).select("line_id", "nm_id", "mark", "text")
+    return score.score_reviews(project, arrived, project.store).drop("text")

@@ -43,8 +43,8 @@ def test_features_equal_a_pandas_computation(spark, request, tables):
     train = result[result.split == "train"]
     assert len(result) == len(products) and list(result.fold.notna()) == list(result.split == "train")
 
-    for name in encoding.NUMERIC_FEATURES:
-        values = np.log1p(result[name]) if name in encoding.LOG_FEATURES else result[name]
+    for name in ("price", "n_reviews", "n_photos", "n_colors", "title_len"):
+        values = np.log1p(result[name]) if name in ("price", "n_reviews") else result[name]
         expected = (values - values[train.index].mean()) / (values[train.index].std(ddof=0) or 1)
         assert list(result[f"z_{name}"]) == pytest.approx(list(expected))
     for row in result.itertuples():
