@@ -82,6 +82,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Repeated rows are repeated turns. A null
     role or text is empty, rows with a null ``conv_id`` form one conversation, and other columns are ignored.
+    Long texts are kept whole, and an empty table gives no rows.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     length = F.length("rendered")

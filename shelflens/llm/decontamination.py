@@ -58,7 +58,9 @@ def with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     """``docs`` with ``leaks``: the (item_id, bm25, question_overlap, answer_overlap) of each item in the text, by id.
 
     ``items`` are (item_id, question, answer). Words are runs of letters and digits, whatever their case. A null
-    text, question or answer is empty, and an empty part has a null overlap. Repeated items count once.
+    text, question or answer is empty, and an empty part has a null overlap. Repeated items count once, and
+    without items nothing leaks. Every row is searched whole and on its own, repeated or not. Other columns pass
+    through, except one named ``leaks``, and an empty table gives no rows.
     """
     return unpacked(_search_all_indexes(docs, items, rule), "leaks")
 

@@ -48,8 +48,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_postings: int = 2
 
     A line goes if its set of lower-cased words has a Jaccard similarity of ``threshold`` or more with that of any
     earlier line of the input, by ``doc_id`` and then position. Lines end at line feeds and words at ASCII white
-    space. Lines without words always stay, and a null text stays null, with no lines. ``block_postings`` bounds
-    the blocks of a list, and affects no result.
+    space. Lines without words always stay, long lines are compared whole, and a null text stays null, with no
+    lines. Rows that share an id are one document and lose the same lines; a null id comes first. Other columns
+    pass through, and an empty table gives no rows. ``block_postings`` affects no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -132,7 +132,8 @@ def with_draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``docs`` with ``levels`` (a map by dimension), ``n_tokens``, ``probability`` and ``selected``.
 
     A draw depends on the seed and the ``doc_id`` alone, so a retried task repeats it, and rows that share an id
-    share it. A cell that was empty when the mixture was fitted has probability 0.
+    share it. A cell that was empty when the mixture was fitted has probability 0. A null text has one token, and
+    null values fall under ``OTHER``. Other columns pass through, and an empty table gives no rows.
     """
     return unpacked(_drawn(docs, mixture), "levels", "n_tokens", "probability", "selected")
 

@@ -63,7 +63,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """Per row: ``doc_id``, and ``class_id``, the least id among the documents that links connect it with.
 
     Words are lower-cased and split at ASCII white space. A text shorter than a shingle matches only texts with
-    the same words, so all null, empty and blank texts form one class.
+    the same words, so all null, empty and blank texts form one class. Long texts are compared whole. Rows that
+    share an id share a class, and a null id counts as the lowest BIGINT. Other columns are ignored, and an empty
+    table gives no rows.
     """
     found = with_results(docs.select("doc_id"), _later_members(docs, similarity))
     own_id = F.col("row.doc_id").cast("long")

@@ -5,7 +5,8 @@ compared with the vectors there. How many it needs depends on the data, so that
 on a sample. A crowded cell is cut into blocks of vectors and blocks of queries, which meet in tiles of bounded size.
 
 Vectors are (vec_id, embedding). Rows take no part if the id is null, or the vector is null, zero, holds a null or
-non-finite component, or is not of the most common length. Of rows with one id, the least vector counts.
+non-finite component, or is not of the most common length. Of rows with one id, the least vector counts. Other
+columns are ignored, and without candidates a search gives no rows.
 """
 
 from __future__ import annotations

@@ -37,8 +37,10 @@ from shelflens.llm.suffix_array import permuted_lcp, suffix_array
 from shelflens.llm.tables import apply_to_groups, document_id, store
 from shelflens.operators.joins import join_lookup
 
-_SEGMENTS = "doc_id BIGINT, origin INT, start INT, length INT, anchor BIGINT, digest BIGINT, periodic BOOLEAN"
-_SPANS = "doc_id BIGINT, start INT, length INT"
+# The checksum tells apart different texts under one id.
+_DOCUMENT = ["doc_id", "checksum"]
+_SPANS = "doc_id BIGINT, checksum BIGINT, start INT, length INT"
+_SEGMENTS = f"{_SPANS}, origin INT, anchor BIGINT, digest BIGINT, periodic BOOLEAN"
 _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, length: BIGINT>>, kept BINARY"
 
 # The lengths of the anchors, pass by pass, as shares of the window.
@@ -53,13 +55,15 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
     ``kept`` (the other bytes, concatenated; binary, because a run may end inside a character).
 
     All occurrences go, the first too. They may overlap or lie in the same text, but never cross from one text
-    into the next. A null text is empty, and a text shorter than the window stays whole. Rows that share a
-    ``doc_id`` must share the text, and repeat each other. Other columns are ignored.
+    into the next. A null text is empty, and a text shorter than the window stays whole. Every row counts whatever
+    its id, so repeated rows repeat each other. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("The window must hold at least one byte.")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
-    pieces, found = docs.select(document_id().alias("doc_id"), F.lit(0).alias("start"), text), []
+    identity = document_id().alias("doc_id"), F.crc32(text).alias("checksum")
+    texts = docs.select(F.col("doc_id").cast("long").alias("given_id"), *identity, text)
+    pieces, found = texts.select(*_DOCUMENT, F.lit(0).alias("start"), "text"), []
     for share in _ANCHOR_SHARES:
         spans, pieces = _repeated_spans(pieces, window, max(1, int(window * share)), shard_bytes)
         found.append(spans)
@@ -67,16 +71,15 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
             break
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans")
-    spans = reduce(DataFrame.union, found).groupBy(F.col("doc_id").alias("key")).agg(in_order)
-    texts = docs.select(F.col("doc_id").cast("long"), document_id().alias("key"), text)
-    marked = join_lookup(texts, spans, "key", "left").select("doc_id", "text", "spans.start", "spans.length")
+    spans = reduce(DataFrame.union, found).groupBy(*_DOCUMENT).agg(in_order)
+    marked = join_lookup(texts, spans, _DOCUMENT, "left").select("given_id", "text", "spans.start", "spans.length")
     return marked.mapInArrow(_cut_out_spans, _RESULT)
 
 
 def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The repeated spans of ``pieces`` (doc_id, start, text), and the pieces that need longer anchors."""
+    """The repeated spans of ``pieces`` (document, start, text), and the pieces that need longer anchors."""
     segments = _segments_with_shared_anchors(pieces, window, anchor_bytes)
-    first_place = F.min(F.struct("doc_id", "origin", "start", "length")).alias("place")
+    first_place = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("place")
     variants = segments.groupBy("anchor", "digest").agg(first_place, (F.count("*") > 1).alias("copied"))
     variants = store(variants.select("anchor", "digest", "copied", "place.*"))
     copies = join_lookup(segments, variants.where("copied").select("anchor", "digest"), ["anchor", "digest"])
@@ -87,9 +90,9 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_byt
 
     to_sort = undecided.where("NOT crowded")
     n_shards = to_sort.agg(F.zeroifnull(F.sum("length"))).first()[0] // shard_bytes + 1
-    sharded = to_sort.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "doc_id", "start", "text")
+    sharded = to_sort.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), *pieces.columns)
     matches = apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window), _SPANS)
-    return copies.select("doc_id", "start", "length").union(matches), undecided.where("crowded").select(pieces.columns)
+    return copies.select(matches.columns).union(matches), undecided.where("crowded").select(pieces.columns)
 
 
 def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -100,10 +103,11 @@ def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes:
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """The segments with their ``text``, cut from the piece of their document that begins at ``origin``."""
+    piece = [*_DOCUMENT, "origin"]
     wanted = F.collect_list(F.struct("start", "length", "anchor", "crowded")).alias("wanted")
-    by_piece = segments.groupBy("doc_id", "origin").agg(wanted)
-    sources = pieces.withColumnRenamed("start", "origin").join(by_piece, ["doc_id", "origin"])
-    cut = sources.select("doc_id", "origin", "text", F.inline(F.sort_array("wanted")))
+    by_piece = segments.groupBy(*piece).agg(wanted)
+    sources = pieces.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
+    cut = sources.select(*_DOCUMENT, "origin", "text", F.inline(F.sort_array("wanted")))
     return cut.withColumn("text", F.expr("substring(text, start - origin + 1, length)")).drop("origin")
 
 
@@ -131,10 +135,10 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
         origins = batch["start"].to_numpy()[rows]
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(rows),
-                "origin": origins,
+                **{name: batch[name].take(rows) for name in _DOCUMENT},
                 "start": (origins + starts - bounds[rows]).astype(np.int32),
                 "length": (ends - starts).astype(np.int32),
+                "origin": origins,
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1].view(np.int64),
                 "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).view(np.int64),
                 # Two windows of one segment can be equal only if the bytes that all its windows share come again.
@@ -190,7 +194,8 @@ def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> dict[str, np.ndarra
     runs = run_starts(starts - np.arange(len(starts)), rows)
     lengths, starts, rows = np.diff(runs, append=len(starts)) + window - 1, starts[runs], rows[runs]
     starts = (shard["start"].to_numpy()[rows] + starts - bounds[rows]).astype(np.int32)
-    return {"doc_id": shard["doc_id"].to_numpy()[rows], "start": starts, "length": lengths.astype(np.int32)}
+    documents = {name: shard[name].to_numpy()[rows] for name in _DOCUMENT}
+    return {**documents, "start": starts, "length": lengths.astype(np.int32)}
 
 
 def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +216,7 @@ def _cut_out_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         runs = pa.StructArray.from_arrays([starts - bounds[rows], ends - starts], ["start", "length"])
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["given_id"],
                 "n_bytes": np.diff(bounds),
                 "removed": as_lists(runs, run_offsets),
                 "kept": as_binaries(kept, bounds - offsets_of(ends - starts)[run_offsets]),

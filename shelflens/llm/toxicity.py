@@ -113,7 +113,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability of being toxic. All texts without words, null too, score alike."""
+    """``docs`` with ``score``, the probability that the whole text is toxic.
+
+    All texts without words, null too, score alike, and so do repeated rows. Other columns pass through, except one
+    named ``score``. An empty table gives no rows.
+    """
     return docs.withColumn("score", model.probability(document_text()))
 
 

@@ -55,5 +55,10 @@ def test_repeated_rows_get_one_result_and_a_null_id_comes_first(spark):
     assert Counter((row.doc_id, row.text) for row in rows) == {(1, "b"): 2, (None, "a"): 1}
 
 
+def test_different_texts_under_one_id_keep_their_rows(spark):
+    docs = documents(spark, [(0, "a b c d e"), (1, "x\ny\na b c d"), (1, "z")])
+    assert sorted(row.text for row in dedup_lines(docs).collect()) == ["a b c d e", "x\ny", "z"]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(numbered(spark, [])).collect() == []

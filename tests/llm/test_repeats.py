@@ -56,9 +56,10 @@ def test_removal_equals_counting_every_window(spark, unmerged_partitions, window
         assert found[number].n_bytes == len((texts[number] or "").encode())
 
 
-def test_repeated_rows_repeat_each_other_and_a_null_id_is_kept(spark):
-    rows = remove_repeats(documents(spark, [(1, "abcdef"), (1, "abcdef"), (None, "xabcdy")]), window=4).collect()
-    assert Counter((row.doc_id, row.kept) for row in rows) == {(1, b""): 2, (None, b"xy"): 1}
+def test_repeated_rows_repeat_each_other_and_ids_play_no_part(spark):
+    docs = documents(spark, [(1, "abcdef"), (1, "abcdef"), (1, "q"), (None, "xabcdy")])
+    rows = remove_repeats(docs, window=4).collect()
+    assert Counter((row.doc_id, row.kept) for row in rows) == {(1, b""): 2, (1, b"q"): 1, (None, b"xy"): 1}
 
 
 def test_an_empty_table_gives_no_rows(spark):
