@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -91,12 +92,11 @@ def score_documents(docs: DataFrame, model: PieceModel, word_counts: DataFrame,
     words, with half a count added to each and to one unknown word; it is 0 if nothing was counted. Texts are
     scored whole, and every row on its own, repeated or not. Other columns are ignored; an empty table gives no rows.
 
-    The counts of the ``n_frequent`` commonest words travel with the tasks. Only the other words are joined, so no
+    The counts of up to ``n_frequent`` common words travel with the tasks. Only the other words are joined, so no
     join key is hot and few tokens are shuffled.
     """
     n_trained, n_distinct = word_counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    short = word_counts.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = short.orderBy(F.desc("n"), "word").limit(n_frequent).toArrow().combine_chunks()
+    frequent = _commonest_words(word_counts, n_frequent)
     score = partial(_score, trie=PieceTrie.of(model.spellings), log_probs=model.log_probs, frequent=frequent)
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     partly = store(texts.mapInArrow(score, _PARTLY_SCORED).withColumn("row", F.monotonically_increasing_id()))
@@ -116,6 +116,15 @@ def score_documents(docs: DataFrame, model: PieceModel, word_counts: DataFrame,
     )
 
 
+def _commonest_words(word_counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words. A histogram of the counts finds the cut-off, so nothing has to be sorted."""
+    short = word_counts.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    level = F.floor(8 * F.log2("n")).alias("level")
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    fitting = [row.level for row, n_words in zip(histogram, accumulate(n for _, n in histogram)) if n_words <= limit]
+    return short.where(level >= min(fitting, default=math.inf)).toArrow().combine_chunks()
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, without end tokens, and the text of each."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))

@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.functions.draws import draw
 from shelflens.llm.arrays import as_binaries, bytes_of, run_starts, sliced_batches, text_slices
 from shelflens.llm.subword_bags import HASH_BITS, Bags, hashed_ngrams, occurrence_weights, softmax, train
 from shelflens.llm.tables import document_id, document_text, store, texts_of
 from shelflens.llm.words import Words
+from shelflens.operators.sampling import capped_sample
 from shelflens.sizing import small_frame
 
 _SAVED = "ngrams ARRAY<INT>, embeddings ARRAY<FLOAT>, output ARRAY<FLOAT>, bias ARRAY<FLOAT>"
@@ -96,8 +96,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     label = (F.col("toxic").cast("int") != 0).cast("int")
     known = labels.where(label.isNotNull()).groupBy(document_id().alias("doc_id")).agg(F.max(label).alias("label"))
     texts = texts_of(docs)
-    usable = known.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.orderBy(draw(training.seed, "toxicity", "doc_id")).limit(training.max_rows)
+    usable = store(known.join(texts.select("doc_id"), "doc_id", "left_semi")).withColumn("pool", F.lit(0))
+    chosen = capped_sample(usable, ["doc_id"], "pool", training.max_rows, training.seed).drop("pool")
     sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
 
     n_rows, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
