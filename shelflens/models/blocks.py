@@ -83,7 +83,7 @@ def parameter_table(frame: DataFrame, width: int, max_held_values: int = MAX_HEL
 def table_frame(spark: SparkSession, table: Table) -> DataFrame:
     if isinstance(table, JoinedTable):
         return table.frame
-    return spark.createDataFrame(pa.table({"row_id": table.row_ids, "vector": _to_vectors(table.vectors)}))
+    return spark.createDataFrame(pa.table({"row_id": table.row_ids, "vector": to_vectors(table.vectors)}))
 
 
 def block_count(n_rows: int, block_rows: int) -> int:
@@ -190,7 +190,7 @@ def _visit_blocks(
             sparse = {name: (ids, vectors) for name, vectors in reported.items() if name in held}
             yield _outcome(number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})])
             for name in reported.keys() - held.keys():
-                yield _outcome(table=[name] * len(ids), row_id=ids, vector=_to_vectors(reported[name]))
+                yield _outcome(table=[name] * len(ids), row_id=ids, vector=to_vectors(reported[name]))
 
 
 def _outcome(**columns: Sequence) -> pa.RecordBatch:
@@ -199,7 +199,7 @@ def _outcome(**columns: Sequence) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=_OUTCOME)
 
 
-def _to_vectors(matrix: np.ndarray) -> pa.Array:
+def to_vectors(matrix: np.ndarray) -> pa.Array:
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IndexToString, Normalizer
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.domain import VOCABULARY_SIZE, NoTrainingData
-from shelflens.models.blocks import block_count, in_fixed_partitions
+from shelflens.models.blocks import block_count, in_fixed_partitions, to_matrix, to_vectors
 from shelflens.models.storage import fetch_tensors, only_entry, tensor_rows
-from shelflens.operators.terms import term_counts, tfidf_vocabulary, with_terms
-from shelflens.sizing import fetch_small, small_frame
+from shelflens.operators.terms import TfidfBatch, fetch_vocabulary, from_tfidf, tfidf_vocabulary, with_terms
+from shelflens.sizing import small_frame
 
 # Every block returns a dense gradient in every iteration, so it needs more rows than a network's to be worth a task.
 LINEAR_BLOCK_ROWS = 16_384
@@ -51,7 +53,7 @@ class TfidfClassifier:
         if not counts:
             raise NoTrainingData("There are no train reviews.")
         n_rows = sum(counts.values())
-        vectorizer = _vectorizer(tfidf_vocabulary(train, max_terms, min_docs), max_terms)
+        vectorizer = _vectorizer(tfidf_vocabulary(train, max_terms, min_docs))
 
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
         weight = F.get(F.lit([n_rows / (len(counts) * count) for count in counts.values()]), label)
@@ -87,9 +89,9 @@ class TfidfClassifier:
         return cls(PipelineModel.load(path))
 
 
-def _vectorizer(vocabulary: DataFrame, max_terms: int) -> PipelineModel:
+def _vectorizer(vocabulary: DataFrame) -> PipelineModel:
     """From ``terms`` to unit-length ``features``. MLlib's own term choice and idf follow other rules."""
-    chosen = fetch_small(vocabulary, max_terms, "terms").to_pydict()
+    chosen = fetch_vocabulary(vocabulary).to_pydict()
     # MLlib needs at least one feature, so an empty vocabulary gets a term that never occurs.
     idf = dict(zip(chosen["term"], chosen["idf"])) or {"": 1.0}
     all_terms = small_frame(vocabulary.sparkSession, [(sorted(idf),)], "terms ARRAY<STRING>")
@@ -101,25 +103,26 @@ def _vectorizer(vocabulary: DataFrame, max_terms: int) -> PipelineModel:
 
 @dataclass(frozen=True)
 class TabledLinearModel:
-    """A TF-IDF classifier as rows of a weights table. Scoring is a join and a sum."""
+    """A TF-IDF classifier as rows of a weights table. Scoring is a projection."""
 
-    terms: DataFrame
+    terms: pa.Table
     bias: Sequence[float]
 
     @classmethod
     def load(cls, weights_table: DataFrame, model: str = "mark_linear") -> TabledLinearModel:
         terms = tensor_rows(weights_table, model, "term").selectExpr("entry AS term", "vals[0] AS idf", "vals")
-        return cls(terms, only_entry(fetch_tensors(weights_table, model, "bias")["bias"]))
+        return cls(fetch_vocabulary(terms), only_entry(fetch_tensors(weights_table, model, "bias")["bias"]))
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Also adds ``top_score``. The result has no ``text_norm``."""
         own = [name for name in reviews.columns if name != "text_norm"]
-        length = "sqrt(sum(pow(count * idf, 2)))"
-        scores = [
-            f"{bias!r}D + zeroifnull(try_divide(sum(count * idf * vals[{mark}]), {length}))"
-            for mark, bias in enumerate(self.bias, start=1)
-        ]
-        scored = term_counts(reviews, self.terms).groupBy(*own).agg(F.expr(f"array({', '.join(scores)}) AS scores"))
-        return scored.selectExpr(
+        bias = self.bias
+
+        def score(batch: TfidfBatch, terms: pa.Table) -> pa.Array:
+            parts = to_matrix(terms["vals"], 1 + len(bias))[batch.term_ids, 1:].T * batch.weights
+            return to_vectors(np.column_stack([np.bincount(batch.reviews, p, batch.n_reviews) for p in parts]) + bias)
+
+        scores = from_tfidf(reviews.sparkSession, self.terms, score, "ARRAY<DOUBLE>")
+        return with_terms(reviews).withColumn("scores", scores).selectExpr(
             *own, "int(array_position(scores, array_max(scores))) AS pred_mark", "array_max(scores) AS top_score"
         )

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shelflens.domain import SEED
 from shelflens.functions.draws import draw
 from shelflens.models.blocks import MAX_HELD_VALUES, Block, Blocks, block_count, packed, parameter_table, table_frame
-from shelflens.operators.terms import tfidf_vocabulary, tfidf_weights
-from shelflens.sizing import fetch_small, small_frame
+from shelflens.operators.terms import fetch_vocabulary, tfidf_vocabulary, tfidf_weights
+from shelflens.sizing import small_frame
 from shelflens.workspace import materialize
 
 # Entries of the document-term matrix per block. Sums over blocks are exact, so this affects only the speed.
@@ -135,12 +135,11 @@ def nmf_topics(
     """
     spark, schema = reviews.sparkSession, "topic INT, term_rank INT, term STRING, weight DOUBLE, relative_error DOUBLE"
     texts = materialize(reviews.select("review_id", "text_norm"))
-    chosen = fetch_small(tfidf_vocabulary(texts, max_terms, min_docs, stop_words), max_terms, "terms").sort_by("term")
+    chosen = fetch_vocabulary(tfidf_vocabulary(texts, max_terms, min_docs, stop_words))
     if len(chosen) < n_terms:
         return small_frame(spark, [], schema)
 
-    vocabulary = spark.createDataFrame(chosen.append_column("term_id", pa.array(range(len(chosen)))))
-    entries = tfidf_weights(texts, F.broadcast(vocabulary), stop_words).where("term_id IS NOT NULL")
+    entries = tfidf_weights(texts, chosen, stop_words).where("term_id IS NOT NULL")
     count = block_count(int(chosen["n_docs"].to_numpy().sum()), block_entries)
     cell = ["review_id", "term_id"]
     with packed(entries.select(*cell, "weight"), count, cell, _weight_block) as blocks:

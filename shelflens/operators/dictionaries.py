@@ -22,6 +22,18 @@ PAD_ID, UNKNOWN_ID = 0, 1
 MAX_BROADCAST_ENTRIES = 1_000_000
 
 
+class TokenIndex:
+    """A hash table of distinct strings. Build it once per task."""
+
+    def __init__(self, known: pa.Array | pa.ChunkedArray) -> None:
+        self._index = pd.Index(known.to_numpy(zero_copy_only=False), object)
+
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's place among the known strings, or -1."""
+        encoded = pc.dictionary_encode(tokens)
+        return self._index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
+
+
 def _look_up(spark: SparkSession, tokens: Column, keys: pa.Array, values: pa.Array, default: object = None) -> Column:
     """Each token's value in a small dictionary. Tokens stay in their rows, so nothing is shuffled."""
     dictionary = spark.sparkContext.broadcast((keys, values))
@@ -29,12 +41,11 @@ def _look_up(spark: SparkSession, tokens: Column, keys: pa.Array, values: pa.Arr
     @F.arrow_udf(ArrayType(from_arrow_type(values.type)))
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, entries = dictionary.value
-        index = pd.Index(known.to_numpy(zero_copy_only=False), object)
+        index = TokenIndex(known)
         for texts in batches:
-            tokens = pc.dictionary_encode(texts.flatten())
-            places = index.get_indexer(tokens.dictionary.to_numpy(zero_copy_only=False))
+            places = index.places(texts.flatten())
             found = entries.take(pa.array(places, mask=places < 0)).fill_null(pa.scalar(default, entries.type))
-            yield pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), found.take(tokens.indices))
+            yield pa.ListArray.from_arrays(pc.subtract(texts.offsets, texts.offsets[0]), found)
 
     return look_up(tokens)
 

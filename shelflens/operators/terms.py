@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import VOCABULARY_SIZE
 from shelflens.functions import text
+from shelflens.operators.dictionaries import MAX_BROADCAST_ENTRIES, TokenIndex
 from shelflens.operators.joins import join_lookup
+from shelflens.sizing import broadcast_small, fetch_small
 from shelflens.workspace import materialize
 
+_ENTRIES = "ARRAY<STRUCT<term: STRING, term_id: BIGINT, weight: DOUBLE>>"
+
 
 def with_terms(reviews: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
     """Add ``terms``: the words of ``text_norm`` and their bigrams. Stop words go before pairs are formed."""
@@ -34,28 +41,54 @@ def tfidf_vocabulary(
     return kept.withColumn("idf", F.log((1 + n_reviews) / (1 + F.col("n_docs"))) + 1)
 
 
-def term_counts(reviews: DataFrame, vocabulary: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
-    """One row per review and known term, with its ``count`` and the columns of both inputs but ``text_norm``.
+class TfidfBatch(NamedTuple):
+    """The entries of the unit-length vectors of ``n_reviews`` reviews, sorted by review and term."""
+
+    n_reviews: int
+    reviews: np.ndarray
+    term_ids: np.ndarray
+    weights: np.ndarray
+
+
+def fetch_vocabulary(vocabulary: DataFrame) -> pa.Table:
+    """A table of ``term``, ``idf`` and any other columns, in the order of the term ids."""
+    return fetch_small(vocabulary, MAX_BROADCAST_ENTRIES, "terms").sort_by("term")
 
-    A review's unknown terms, or its lack of any, make one more row with a null term. The texts are
-    shuffled once, before they are split; the counting and any later step per review reuse that partitioning.
-    """
-    own = [name for name in reviews.columns if name != "text_norm"]
-    listed = with_terms(reviews.repartition("review_id"), stop_words)
-    found = listed.select(*own, F.explode_outer("terms").alias("found"))
-    known = found.join(vocabulary.select("term"), F.col("found") == F.col("term"), "left")
-    return known.groupBy(*own, "term").count().join(vocabulary, "term", "left")
 
+def from_tfidf(
+    spark: SparkSession, vocabulary: pa.Table, finish: Callable[[TfidfBatch, pa.Table], pa.Array], result_type: str
+) -> Column:
+    """What ``finish`` makes of the TF-IDF vectors of the column ``terms``. As a projection, it shuffles nothing."""
+    shared = broadcast_small(spark, vocabulary, vocabulary.nbytes, "vocabulary")
 
-def tfidf_weights(reviews: DataFrame, vocabulary: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
-    """``term_counts`` with the ``weight`` that gives each review unit length.
+    @F.arrow_udf(result_type)
+    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index, idf = TokenIndex(shared.value["term"]), shared.value["idf"].to_numpy()
+        for texts in batches:
+            ids, reviews = index.places(texts.flatten()), np.repeat(np.arange(len(texts)), texts.value_lengths())
+            cells, counts = np.unique((reviews << 32 | ids)[ids >= 0], return_counts=True)
+            reviews, ids = np.divmod(cells, 1 << 32)
+            weights = counts * idf[ids]
+            weights /= np.sqrt(np.bincount(reviews, weights * weights))[reviews]
+            yield finish(TfidfBatch(len(texts), reviews, ids, weights), shared.value)
 
-    A review without a known term stays, as one row with the term '' and the weight 0.
+    return weigh("terms")
+
+
+def tfidf_weights(reviews: DataFrame, vocabulary: pa.Table, stop_words: Collection[str] = ()) -> DataFrame:
+    """One row per review and known term: the review's columns but ``text_norm``, ``term``, ``term_id`` and ``weight``.
+
+    A review without a known term stays, as one row with the term '', no id and the weight 0.
     """
-    counts = term_counts(reviews, vocabulary, stop_words)
-    lengths = counts.withColumn("length", F.expr("sqrt(sum(pow(count * idf, 2)) OVER (PARTITION BY review_id))"))
-    weights = lengths.where("term IS NOT NULL OR length IS NULL").withColumn("weight", F.expr("count * idf / length"))
-    return weights.drop("length").fillna({"term": "", "weight": 0.0})
+
+    def listed(batch: TfidfBatch, known: pa.Table) -> pa.Array:
+        columns = known["term"].combine_chunks().take(batch.term_ids), batch.term_ids, batch.weights
+        offsets = np.searchsorted(batch.reviews, np.arange(batch.n_reviews + 1))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "term_id", "weight"]))
+
+    own = [name for name in reviews.columns if name != "text_norm"]
+    entries = from_tfidf(reviews.sparkSession, vocabulary, listed, _ENTRIES)
+    return with_terms(reviews, stop_words).select(*own, F.inline_outer(entries)).fillna({"term": "", "weight": 0.0})
 
 
 def topic_term_counts(

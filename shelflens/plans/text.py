@@ -63,8 +63,7 @@ def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each clean review's unit-length TF-IDF vector."""
     reviews = materialize(inputs.reviews(spark, data_dir).select("review_id", "split", "text_norm"))
-    # The vocabulary has a fixed maximum size.
-    vocabulary = F.broadcast(materialize(terms.tfidf_vocabulary(reviews.where("split = 'train'"))))
+    vocabulary = terms.fetch_vocabulary(terms.tfidf_vocabulary(reviews.where("split = 'train'")))
     return terms.tfidf_weights(reviews, vocabulary).select("review_id", "split", "term", "weight")
 
 

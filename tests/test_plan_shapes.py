@@ -83,9 +83,9 @@ def test_tagging_needs_no_join_and_reads_three_columns(spark, tiny_dir):
     assert plan.count("Exchange hashpartitioning") == 2 and not re.search("Join|Window|Python", plan)
 
 
-def test_linear_scoring_shuffles_texts_and_never_terms(spark, tiny_dir):
+def test_linear_scoring_shuffles_only_to_deduplicate(spark, tiny_dir):
     shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(marks.score_marks_linear(spark, tiny_dir)))
-    assert shuffles == ["review_id", "nm_id"]
+    assert shuffles == ["nm_id"]
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,7 @@ def test_nmf_recovers_the_themes_and_nears_the_best_possible_error(spark):
     result = topics.nmf_topics(reviews, []).toPandas()
     assert set(result.groupby("topic").term.agg(frozenset)) == set(THEMES)
 
-    entries = terms.tfidf_weights(reviews, terms.tfidf_vocabulary(reviews, 3000, 5)).toPandas()
+    entries = terms.tfidf_weights(reviews, terms.fetch_vocabulary(terms.tfidf_vocabulary(reviews, 3000, 5))).toPandas()
     squares = np.linalg.svdvals(entries.pivot(index="review_id", columns="term", values="weight").fillna(0)) ** 2
     best_possible = math.sqrt(squares[5:].sum() / squares.sum())
     (error,) = set(result.relative_error)
