@@ -8,7 +8,6 @@ too large for one index is split into several, with common term statistics, and
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.functions.draws import draw
-from shelflens.llm.arrays import run_starts, text_slices
+from shelflens.llm.arrays import text_slices
 from shelflens.llm.tables import document_id, document_text, packed, store, unpacked
 from shelflens.llm.words import Words
 

@@ -36,13 +36,15 @@ _TYPICAL_RATE = 0.25
 class Training:
     """``max_rows`` bounds the sample of labelled documents, drawn by a seeded hash of their ids.
 
-    Of the n-grams in the sample, at most ``max_ngrams`` get a vector of their own: those most significantly
-    typical of toxic texts. All others share the zero vector, so that a few insults are not drowned by the chance
-    vocabulary of the long texts around them. The fit holds at most ``max_rows * max_ngrams`` bag entries.
+    Of the n-grams in the sample, at most ``max_ngrams`` get a vector of their own: those that are significantly,
+    and ``min_lift`` times, more often typical of toxic texts than of clean ones. All others share the zero vector,
+    so that a few insults are not drowned by the chance vocabulary of the long texts around them. The fit holds at
+    most ``max_rows * max_ngrams`` bag entries.
     """
 
     max_rows: int = 20_000
     max_ngrams: int = 2_048
+    min_lift: float = 8.0
     width: int = 16
     steps: int = 2_000
     rate: float = 0.02
@@ -104,7 +106,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if not n_rows:
         nothing = np.zeros((0, training.width), np.float32)
         return ToxicityModel(np.zeros(0, np.int32), nothing, np.zeros((training.width, 2)), np.array([0, -np.inf]))
-    ngrams = _telling_ngrams(sample, n_rows, n_toxic, training.max_ngrams)
+    ngrams = _telling_ngrams(sample, n_rows, n_toxic, training)
     rows = sample.mapInArrow(partial(_encode_sample, ngrams=ngrams), _ENCODED).toArrow().sort_by("doc_id")
     (ids, offsets), (weights, _) = bytes_of(rows["ids"]), bytes_of(rows["weights"])
     bags = Bags(ids.view(np.int32), weights.view(np.float32), offsets // 4)
@@ -126,7 +128,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(model.probability(document_text()) < threshold)
 
 
-def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) -> np.ndarray:
+def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, training: Training) -> np.ndarray:
     """The n-grams that are most significantly more often typical of toxic texts than of others, by the G test."""
     counted = sample.mapInArrow(_count_texts_by_ngram, "ngram INT, clean BIGINT, toxic BIGINT")
     counts = counted.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -137,8 +139,8 @@ def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, limit: int) ->
 
     apart = entropy(n_clean, n_toxic) + entropy(clean + toxic, n_rows - clean - toxic)
     tested = counts.withColumn("g", 2 * (apart - entropy(clean, toxic, n_clean - clean, n_toxic - toxic)))
-    telling = tested.where((F.col("g") > _SIGNIFICANT) & (toxic * n_clean > clean * n_toxic))
-    return np.sort(telling.orderBy(F.desc("g"), "ngram").limit(limit).toArrow()["ngram"].to_numpy())
+    telling = tested.where((F.col("g") > _SIGNIFICANT) & (toxic * n_clean > training.min_lift * clean * n_toxic))
+    return np.sort(telling.orderBy(F.desc("g"), "ngram").limit(training.max_ngrams).toArrow()["ngram"].to_numpy())
 
 
 def _count_texts_by_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
