@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+Columns = dict[str, np.ndarray]
+
 # Texts are worked on in slices of this size, so that the arrays derived from them stay in the CPU's cache.
 SLICE_BYTES = 1 << 18
 
@@ -86,7 +88,7 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
-def gathered(results: Iterable[dict[str, np.ndarray]], n_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+def gathered(results: Iterable[Columns], n_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
     """Many small sets of columns, as batches of about ``n_rows`` rows."""
     pending, size = [], 0
     for columns in results:
@@ -99,7 +101,7 @@ def gathered(results: Iterable[dict[str, np.ndarray]], n_rows: int = 1 << 14) ->
         yield _concatenated(pending)
 
 
-def _concatenated(results: list[dict[str, np.ndarray]]) -> pa.RecordBatch:
+def _concatenated(results: list[Columns]) -> pa.RecordBatch:
     return pa.record_batch({name: np.concatenate([columns[name] for columns in results]) for name in results[0]})
 
 

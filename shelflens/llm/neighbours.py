@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.draws import draw
-from shelflens.llm.arrays import as_lists, elements_of
+from shelflens.llm.arrays import Columns, as_lists, elements_of, gathered, run_starts
 from shelflens.llm.cross_polytope import CrossPolytopeHash
 from shelflens.llm.tables import apply_to_groups, store
 from shelflens.operators.joins import join_lookup
@@ -157,14 +157,14 @@ def _nearest_in_cells(queries: DataFrame, vectors: DataFrame, k: int) -> DataFra
     own = F.pmod(F.xxhash64("vec_id"), n_own)
     tile = F.when(asks, F.xxhash64("cell", own, "other")).otherwise(F.xxhash64("cell", "other", own))
     tiles = paired.select(tile.alias("tile"), "vec_id", "embedding", "asks")
-    found = apply_to_groups(tiles, "tile", partial(_nearest_in_tile, k=k), _FOUND)
+    found = apply_to_groups(tiles, "tile", partial(_nearest_in_tile, k=k), _FOUND, combine=partial(_merged, k=k))
 
     # A neighbour found in several tables has one dense rank, and Spark applies the limit before it shuffles.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
+def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> Columns:
     ids, points, asks = tile["vec_id"].to_numpy(), _matrix(tile["embedding"]), tile["asks"].to_numpy(False)
     queries, vectors = np.flatnonzero(asks), np.flatnonzero(~asks)
 
@@ -181,6 +181,17 @@ def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
     step = _VALUES_PER_STEP // points.shape[1] + 1
     for part in (slice(at, at + step) for at in range(0, len(rows), step)):
         scores[part] = np.sqrt(np.square(points[queries[part]] - points[vectors[part]]).sum(axis=1))
+    return _k_nearest(ids[queries], ids[vectors], scores, k)
 
-    nearest = np.lexsort((ids[vectors], scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return {"query_id": ids[queries[nearest]], "vec_id": ids[vectors[nearest]], "score": scores[nearest]}
+
+def _merged(results: Iterator[Columns], k: int) -> Iterator[Columns]:
+    """A query visits many of a task's tiles, and only its ``k`` nearest among them all need to go on."""
+    for batch in gathered(results, _VALUES_PER_STEP):
+        yield _k_nearest(*[column.to_numpy() for column in batch.columns], k)
+
+
+def _k_nearest(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> Columns:
+    order = np.lexsort((vec_ids, scores, query_ids))
+    order = order[run_starts(query_ids[order], vec_ids[order])]
+    nearest = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
+    return {"query_id": query_ids[nearest], "vec_id": vec_ids[nearest], "score": scores[nearest]}

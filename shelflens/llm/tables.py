@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.llm.arrays import gathered, sorted_groups
+from shelflens.llm.arrays import Columns, gathered, sorted_groups
 from shelflens.operators.joins import join_lookup
 from shelflens.sizing import shuffle_width
 from shelflens.sources.tables import table_path
@@ -69,14 +68,19 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def apply_to_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    combine: Callable[[Iterator[Columns]], Iterator[Columns]] = iter,
 ) -> DataFrame:
     """Like ``applyInArrow``, for groups of bounded size under one integer key, with far less overhead per group.
 
     Work on groups costs more per byte than adaptive execution assumes, so the partitions are not left to merge.
+    ``combine`` may reduce the results of a task's groups before they leave it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gathered(map(function, sorted_groups(batches, key)))
+        return gathered(combine(map(function, sorted_groups(batches, key))))
 
     return rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).mapInArrow(run, schema)
