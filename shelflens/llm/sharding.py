@@ -1,7 +1,7 @@
 """Shards of near-equal bytes, by histogram sort (Kale and Krishnan, 1993). DataFrame functions only.
 
 Documents are ordered by a 64-bit key: a hash of the text, then a hash of the id. So every shard is a random
-mix of the corpus, and equal texts lie side by side. Each pass counts the exact bytes below 256 probes in every
+mix of the corpus, and equal texts fall together. Each pass counts the exact bytes below 256 probes in every
 key range that still hides a splitter. The documents themselves move once, after all splitters are known.
 """
 
@@ -22,9 +22,10 @@ from shelflens.operators.ranking import number_rows
 _KEY_BITS = 64
 _ID_BITS = 24
 _PROBE_BITS = 8
-# Rows are numbered within key ranges of about this many bytes, so that no task sorts a whole shard.
+# Slots follow a hash of the id, which scatters copies through their shard. They are numbered within ranges of
+# about this many bytes, so that no task sorts a whole shard or a whole group of copies.
 _RANGE_BYTES = 32 << 20
-_MIN_RANGE_BITS = 11
+_MIN_RANGE_BITS = 7
 
 
 def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.005, seed: int = 42) -> DataFrame:
@@ -33,23 +34,24 @@ def assign_shards(docs: DataFrame, n_shards: int, tolerance: float = 0.005, seed
     Each boundary lies within ``tolerance`` times the mean shard size of its ideal place, or, where documents
     are too coarse for that, within half the largest document. Equal texts share a shard unless that bound
     forces them apart. Every row is placed and counted, repeated ones too; a null text has size 1. With few
-    documents, some shards stay empty. The result does not depend on how the input is partitioned.
+    documents, some shards stay empty; with none, there are no rows. Other columns pass through, unless named like
+    the new ones. The result does not depend on how the input is partitioned.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    id_mask = (1 << _ID_BITS) - 1
-    key = draw(seed, "shard", text).bitwiseAND(~id_mask) + draw(seed, "slot", document_id()).bitwiseAND(id_mask)
-    rows = packed(docs, doc_id=document_id(), key=key, size=F.octet_length(text).cast("long") + 1)
+    id_mask, lot = (1 << _ID_BITS) - 1, draw(seed, "slot", document_id())
+    key = draw(seed, "shard", text).bitwiseAND(~id_mask) + lot.bitwiseAND(id_mask)
+    rows = packed(docs, lot=lot, key=key, size=F.octet_length(text).cast("long") + 1)
 
     sizes = store(rows.select("key", "size"))
     total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
     targets = [total * shard / n_shards for shard in range(1, n_shards) if total]
     splitters = find_splitters(sizes, targets, tolerance * total / n_shards, largest / 2)
 
-    range_bits = max(_MIN_RANGE_BITS, (total // _RANGE_BYTES).bit_length())
+    range_bits = max(_MIN_RANGE_BITS, (total // n_shards // _RANGE_BYTES).bit_length())
     placed = rows.withColumn("shard", _shard_of_key(splitters, 0))
-    numbered = number_rows(placed, "slot", ["key", "doc_id"], ["shard"], F.shiftright("key", _KEY_BITS - range_bits))
+    numbered = number_rows(placed, "slot", ["lot", "key"], ["shard"], F.shiftright("lot", _KEY_BITS - range_bits))
     return unpacked(numbered.withColumn("slot", F.col("slot") - 1), "size", "shard", "slot")
 
 
