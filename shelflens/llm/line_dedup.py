@@ -26,7 +26,7 @@ from shelflens.llm.arrays import GOLDEN, as_binaries, bytes_of, mix, offsets_of,
 from shelflens.llm.set_join import COUNTERS, TokenSets, candidate_pairs, counter_of, smallest_partner, tokens_of
 from shelflens.llm.tables import apply_to_groups, store, texts_of, unpacked, with_results
 from shelflens.llm.words import Words
-from shelflens.operators.joins import join_lookup
+from shelflens.operators.joins import join_lookup, probably_among
 from shelflens.sizing import shuffle_width
 
 _LINE = ["doc_id", "line"]
@@ -41,6 +41,10 @@ _COUNTERS_PER_ROW = 1 << 14
 _GROUP_POSTINGS = 200_000
 _GROUP_TOKENS = 500_000
 _NO_CANDIDATE = 1 << 30
+# A count is rounded up to one of these 256 steps, so that it fits a byte.
+_COUNT_STEPS = np.append(0, np.floor(2 ** (np.arange(255) / 6))).astype(np.int64)
+
+BlockCounts = Callable[[np.ndarray], np.ndarray]
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_postings: int = 2_000) -> DataFrame:
@@ -65,23 +69,25 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, block_postings: int = 2
     none = F.array().cast("ARRAY<INT>")
     rows = rows.withColumn("removed_lines", F.coalesce(F.array_except(worded, F.coalesce("kept", none)), none))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.col("lines")[number])
-    rows = rows.withColumns({"text": F.array_join(staying, "\n"), "n_lines": F.zeroifnull(F.array_size("lines"))})
+    text = F.when(F.size("removed_lines") > 0, F.array_join(staying, "\n")).otherwise(F.col("row.text"))
+    rows = rows.withColumns({"text": text, "n_lines": F.zeroifnull(F.array_size("lines"))})
     return unpacked(rows, "text", "n_lines", "removed_lines")
 
 
 def _first_of_each_set(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    counts = _count_tokens(texts.select("text"), lambda text: tokens_of(Words.between_spaces(text)))
-    commonness = np.minimum(6 * np.log2(counts + 1, dtype=np.float32), 255).astype(np.uint8)
+    commonness = _commonness(texts.select("text"), lambda text: tokens_of(Words.between_spaces(text)))
     lines = texts.mapInArrow(partial(_describe_lines, commonness=commonness, threshold=threshold), _DESCRIBED)
     content = ["digest", "size", "bitmap", "prefix"]
     return store(lines.groupBy(*content).agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*", *content[1:]))
 
 
 def _lines_with_earlier_match(firsts: DataFrame, texts: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    list_lengths = _count_tokens(firsts.select(F.col("prefix").alias("text")), lambda raw: bytes_of(raw)[0].view("u4"))
-    n_blocks = np.where(list_lengths > 1, -(-list_lengths // block_size), 0)
-    n_groups = max(shuffle_width(texts.sparkSession), int(list_lengths.sum()) // _GROUP_POSTINGS)
-    post = partial(_post, n_blocks.astype(np.min_scalar_type(n_blocks.max())), n_groups, threshold)
+    in_prefixes = _commonness(firsts.select(F.col("prefix").alias("text")), lambda raw: bytes_of(raw)[0].view("u4"))
+    n_postings = int(np.bincount(in_prefixes, minlength=len(_COUNT_STEPS)) @ _COUNT_STEPS)
+    n_groups = max(shuffle_width(texts.sparkSession), n_postings // _GROUP_POSTINGS)
+    # A token in only one prefix needs no list at all.
+    n_blocks = np.where(_COUNT_STEPS > 1, -(-_COUNT_STEPS // block_size), 0)
+    post = partial(_post, lambda tokens: n_blocks.take(in_prefixes.take(counter_of(tokens))), n_groups, threshold)
     postings = firsts.mapInArrow(post, "group BIGINT, width INT, postings BINARY")
     screened = store(apply_to_groups(postings, "group", partial(_screen, threshold=threshold), _SCREENED))
     lines = store(_with_line_texts(screened, texts))
@@ -101,7 +107,8 @@ def _lines_with_earlier_match(firsts: DataFrame, texts: DataFrame, threshold: Fr
 
 def _with_line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     by_document = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    found = texts.join(by_document, "doc_id").withColumn("lines", evaluated_once(F.split("text", "\n")))
+    found = probably_among(texts, wanted, "doc_id").join(by_document, "doc_id")
+    found = found.withColumn("lines", evaluated_once(F.split("text", "\n")))
     lines = found.select("doc_id", "lines", F.explode("wanted").alias("line")).where("line < size(lines)")
     return lines.select(*_LINE, F.expr("lines[line]").alias("text"))
 
@@ -122,8 +129,8 @@ def _tiles_of_unmatched(screened: DataFrame, matched: DataFrame, block_size: int
     return rows.select(F.xxhash64("token", "block", "part").alias("tile"), *_LINE, "size", "rest", "probe").distinct()
 
 
-def _count_tokens(rows: DataFrame, tokens_in: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """A table of fixed size that counts the tokens of every row's ``text``. Collisions only ever raise a count."""
+def _commonness(rows: DataFrame, tokens_in: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+    """A table of fixed size with the count step of the tokens of all rows' ``text``. Collisions only raise counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
@@ -135,17 +142,20 @@ def _count_tokens(rows: DataFrame, tokens_in: Callable[[pa.Array], np.ndarray])
         yield pa.record_batch({"part": used[firsts] // _COUNTERS_PER_ROW, "entries": entries})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(COUNTERS, np.int64)
+        totals, parts = np.zeros(COUNTERS, np.int64), set()
         for batch in batches:
             entries = bytes_of(batch["entries"])[0].view(np.int64)
             np.add.at(totals, entries >> 32, entries & 0xFFFFFFFF)
-        used = np.flatnonzero(totals)
-        yield pa.record_batch({"counter": used.astype(np.int32), "n": totals[used]})
+            parts.update(batch["part"].to_pylist())
+        for part in parts:
+            steps = np.searchsorted(_COUNT_STEPS[:-1], totals.reshape(-1, _COUNTERS_PER_ROW)[part])
+            yield pa.record_batch({"part": [part], "steps": [steps.astype(np.uint8).tobytes()]})
 
-    parts = rows.mapInArrow(count, "part BIGINT, entries BINARY").repartition("part")
-    totals, counts = parts.mapInArrow(add_up, "counter INT, n BIGINT").toArrow(), np.zeros(COUNTERS, np.int64)
-    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+    by_part = rows.mapInArrow(count, "part BIGINT, entries BINARY").repartition("part")
+    table = np.zeros(COUNTERS, np.uint8)
+    for part, steps in by_part.mapInArrow(add_up, "part BIGINT, steps BINARY").collect():
+        table.reshape(-1, _COUNTERS_PER_ROW)[part] = np.frombuffer(steps, np.uint8)
+    return table
 
 
 def _bitmap_widths(sizes: np.ndarray) -> np.ndarray:
@@ -184,7 +194,7 @@ def _posting_type(width: int) -> np.dtype:
 
 
 def _post(
-    n_blocks: np.ndarray, n_groups: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+    n_blocks: BlockCounts, n_groups: int, threshold: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Postings, packed by group. A pair meets at the bitmap width of its smaller set, so a line may need several."""
     for batch in batches:
@@ -197,7 +207,7 @@ def _post(
                     yield _packed_by_group(_postings(lines, width, n_blocks), width, n_groups)
 
 
-def _postings(lines: pa.RecordBatch, width: int, n_blocks: np.ndarray) -> np.ndarray:
+def _postings(lines: pa.RecordBatch, width: int, n_blocks: BlockCounts) -> np.ndarray:
     (tokens, offsets), (bitmaps, _) = bytes_of(lines["prefix"]), bytes_of(lines["bitmap"])
     postings, lengths = np.zeros(len(lines), _posting_type(width)), np.diff(offsets) // 4
     for name in (*_LINE, "size"):
@@ -207,7 +217,7 @@ def _postings(lines: pa.RecordBatch, width: int, n_blocks: np.ndarray) -> np.nda
 
     postings = np.repeat(postings, lengths)
     postings["token"], postings["rest"] = tokens.view(np.int32), postings["size"] - ranges(0, lengths)
-    postings["n_blocks"] = n_blocks.take(counter_of(postings["token"]))
+    postings["n_blocks"] = n_blocks(postings["token"])
     postings = postings.compress(postings["n_blocks"] > 0)
     postings["block"] %= postings["n_blocks"]
     return postings

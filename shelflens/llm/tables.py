@@ -77,10 +77,13 @@ def apply_to_groups(
     """Like ``applyInArrow``, for groups of bounded size under one integer key, with far less overhead per group.
 
     Work on groups costs more per byte than adaptive execution assumes, so the partitions are not left to merge.
+    Consecutive keys are dealt to them in turn, which spreads a few large groups more evenly than a hash would.
     ``combine`` may reduce the results of a task's groups before they leave it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return gathered(combine(map(function, sorted_groups(batches, key))))
 
-    return rows.repartition(shuffle_width(rows.sparkSession), key).sortWithinPartitions(key).mapInArrow(run, schema)
+    width = shuffle_width(rows.sparkSession)
+    dealt = rows.repartitionById(width, F.pmod(key, F.lit(width)).cast("int"))
+    return dealt.sortWithinPartitions(key).mapInArrow(run, schema)
