@@ -35,7 +35,7 @@ from shelflens.llm.arrays import (
 )
 from shelflens.llm.suffix_array import permuted_lcp, suffix_array
 from shelflens.llm.tables import apply_to_groups, document_id, store
-from shelflens.operators.joins import join_lookup
+from shelflens.operators.joins import join_lookup, probably_among
 
 # The checksum tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "checksum"]
@@ -86,12 +86,12 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_byt
 
     crowded = (F.sum("length") > shard_bytes // 4) & F.lit(anchor_bytes < window)
     anchors = variants.groupBy("anchor").agg(F.every("copied").alias("settled"), crowded.alias("crowded"))
-    undecided = store(_with_bytes(join_lookup(variants, anchors.where("NOT settled"), "anchor"), pieces))
+    undecided = store(_with_bytes(store(join_lookup(variants, anchors.where("NOT settled"), "anchor")), pieces))
 
     to_sort = undecided.where("NOT crowded")
     n_shards = to_sort.agg(F.zeroifnull(F.sum("length"))).first()[0] // shard_bytes + 1
     sharded = to_sort.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), *pieces.columns)
-    matches = apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window), _SPANS)
+    matches = store(apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window), _SPANS))
     return copies.select(matches.columns).union(matches), undecided.where("crowded").select(pieces.columns)
 
 
@@ -106,7 +106,8 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     piece = [*_DOCUMENT, "origin"]
     wanted = F.collect_list(F.struct("start", "length", "anchor", "crowded")).alias("wanted")
     by_piece = segments.groupBy(*piece).agg(wanted)
-    sources = pieces.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
+    likely = probably_among(pieces, segments, "doc_id")
+    sources = likely.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
     cut = sources.select(*_DOCUMENT, "origin", "text", F.inline(F.sort_array("wanted")))
     return cut.withColumn("text", F.expr("substring(text, start - origin + 1, length)")).drop("origin")
 
