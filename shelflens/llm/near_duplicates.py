@@ -24,7 +24,7 @@ from shelflens.llm.arrays import as_binaries, bytes_of, sliced_batches
 from shelflens.llm.components import component_roots
 from shelflens.llm.probminhash import Shingles
 from shelflens.llm.tables import apply_to_groups, store, texts_of, unpacked, with_results
-from shelflens.operators.joins import join_lookup
+from shelflens.operators.joins import join_lookup, probably_among
 
 _SKETCHES = "doc_id BIGINT, digest BIGINT, signature BINARY, n_shingles BIGINT"
 _MEMBERS = "tile BIGINT, doc_id BIGINT, class_id BIGINT"
@@ -94,7 +94,7 @@ def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _roots_of_distinct(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = store(_shared_buckets(sketches, similarity))
     suspects = sketches.join(members, "doc_id", "left_semi").select("doc_id", "signature")
-    suspects = store(texts.join(suspects, "doc_id").dropDuplicates(["doc_id"]))
+    suspects = store(probably_among(texts, members, "doc_id").join(suspects, "doc_id").dropDuplicates(["doc_id"]))
 
     crowded = members.where("bucket_load > 1")
     if crowded.isEmpty():
