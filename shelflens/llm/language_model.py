@@ -10,7 +10,7 @@ Words lie between ASCII white space and have A-Z lower-cased. Every text, null o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -92,12 +92,14 @@ def score_documents(docs: DataFrame, model: PieceModel, word_counts: DataFrame,
     words, with half a count added to each and to one unknown word; it is 0 if nothing was counted. Texts are
     scored whole, and every row on its own, repeated or not. Other columns are ignored; an empty table gives no rows.
 
-    The counts of up to ``n_frequent`` common words travel with the tasks. Only the other words are joined, so no
-    join key is hot and few tokens are shuffled.
+    Up to ``n_frequent`` common words are scored once and travel with the tasks. Only the other words are joined,
+    so no join key is hot and few tokens are shuffled.
     """
     n_trained, n_distinct = word_counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    frequent = _commonest_words(word_counts, n_frequent)
-    score = partial(_score, trie=PieceTrie.of(model.spellings), log_probs=model.log_probs, frequent=frequent)
+    marginals = partial(_log10_marginals, trie=PieceTrie.of(model.spellings), log_probs=model.log_probs)
+    marginal = F.arrow_udf(lambda words: pa.array(marginals(words)), "double")("word")
+    frequent = _commonest_words(word_counts, n_frequent).withColumn("marginal", marginal).toArrow().combine_chunks()
+    score = partial(_score, marginals=marginals, frequent=frequent)
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     partly = store(texts.mapInArrow(score, _PARTLY_SCORED).withColumn("row", F.monotonically_increasing_id()))
 
@@ -116,13 +118,13 @@ def score_documents(docs: DataFrame, model: PieceModel, word_counts: DataFrame,
     )
 
 
-def _commonest_words(word_counts: DataFrame, limit: int) -> pa.Table:
+def _commonest_words(word_counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short words. A histogram of the counts finds the cut-off, so nothing has to be sorted."""
     short = word_counts.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     level = F.floor(8 * F.log2("n")).alias("level")
     histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
     fitting = [row.level for row, n_words in zip(histogram, accumulate(n for _, n in histogram)) if n_words <= limit]
-    return short.where(level >= min(fitting, default=math.inf)).toArrow().combine_chunks()
+    return short.where(level >= min(fitting, default=math.inf))
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -152,19 +154,26 @@ def _expected_counts(
     yield pa.record_batch({"piece": used, "n": counts[used]})
 
 
+def _log10_marginals(tokens: pa.Array, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
+    logs = np.empty(len(tokens))
+    for rows in text_slices(tokens, 1 << 20):
+        logs[rows] = Lattice(tokens[rows], trie).log_marginals(log_probs)
+    return np.where(pc.equal(tokens, END).to_numpy(zero_copy_only=False), log_probs[0], logs) / math.log(10)
+
+
 def _score(
-    batches: Iterator[pa.RecordBatch], trie: PieceTrie, log_probs: np.ndarray, frequent: pa.Table
+    batches: Iterator[pa.RecordBatch], marginals: Callable[[pa.Array], np.ndarray], frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced_batches(batches, _SLICE_BYTES):
         words, owners = _tokens(batch["text"])
         encoded = pc.dictionary_encode(words)
         distinct, n_tokens = encoded.dictionary, np.bincount(owners, minlength=len(batch)) + 1
-        marginals = [Lattice(distinct[rows], trie).log_marginals(log_probs) for rows in text_slices(distinct)]
-        marginals = np.concatenate([*marginals, log_probs[:1]]) / math.log(10)
-
         tokens = np.insert(encoded.indices.to_numpy(), np.cumsum(n_tokens - 1), len(distinct))
         distinct = pa.concat_arrays([distinct, pa.array([END], distinct.type)])
-        counts = frequent["n"].take(pc.index_in(distinct, frequent["word"])).fill_null(0).to_numpy()
+
+        places = pc.index_in(distinct, frequent["word"])
+        counts, scores = (frequent[name].take(places).fill_null(0).to_numpy().copy() for name in ("n", "marginal"))
+        scores[counts == 0] = marginals(distinct.filter(counts == 0))
         logs = np.where(counts > 0, np.log10(counts + _PSEUDO_COUNT), 0)
         firsts, is_frequent = offsets_of(n_tokens)[:-1], (counts > 0)[tokens]
         n_frequent = np.add.reduceat(is_frequent, firsts, dtype=np.int64)
@@ -172,7 +181,7 @@ def _score(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": n_tokens,
-                "score": np.add.reduceat(marginals[tokens], firsts),
+                "score": np.add.reduceat(scores[tokens], firsts),
                 "n_frequent": n_frequent,
                 "frequent_logs": np.add.reduceat(logs[tokens], firsts),
                 "rare": as_lists(distinct.take(tokens[~is_frequent]), offsets_of(n_tokens - n_frequent)),
