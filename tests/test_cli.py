@@ -45,7 +45,9 @@ def resumed(spark, project, run, tiny_dir):
 
 
 def test_a_stopped_chain_goes_on_where_it_stopped(project, resumed, tiny_dir):
-    assert_same_rows(resumed, run_sql(tiny_dir, complaints_sql.RISK_REPORT_FROM_RAW))
+    assert resumed["complaint_title"].null_count == 0
+    untitled = resumed.drop_columns(["category_title", "complaint_title"])
+    assert_same_rows(untitled, run_sql(tiny_dir, complaints_sql.RISK_REPORT_FROM_RAW))
     snapshot = project.snapshot.read().first()
     assert snapshot.collection.n_products == snapshot.catalog.n_products
     assert sum(snapshot.sampling.sampled_by_mark.values()) == snapshot.reviews.n_reviews

@@ -94,7 +94,8 @@ def test_vocabulary_keeps_the_most_frequent_and_breaks_ties_by_token(spark):
 def test_tfidf_weights_by_hand(spark):
     reviews = normalized(spark, "aa bb", "aa")
     words = terms.tfidf_vocabulary(reviews, min_docs=1).where("term NOT LIKE '% %'")
-    weights = terms.tfidf_weights(reviews, words).select("review_id", "term", F.round("weight", 6))
+    weights = terms.tfidf_weights(reviews, terms.fetch_vocabulary(words))
+    weights = weights.select("review_id", "term", F.round("weight", 6))
     assert rows_of(weights) == [(0, "aa", 0.579739), (0, "bb", 0.814802), (1, "aa", 1.0)]
 
 

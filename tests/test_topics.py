@@ -13,6 +13,7 @@ from shelflens.plans import inputs
 from shelflens.plans import topics as queries
 from shelflens.sizing import small_frame
 from shelflens.sources.tables import read_table
+from shelflens.workspace import run_together
 from tests.support import assert_same_rows
 
 THEMES = [
@@ -63,8 +64,12 @@ def test_nmf_recovers_the_themes_and_nears_the_best_possible_error(spark):
 
 def test_a_tenfold_tighter_tolerance_changes_no_nmf_term(spark, small_dir):
     stop_list = stop_words(read_table(spark, small_dir, "lexicon"), "general")
-    tighter = topics.nmf_topics(inputs.reviews(spark, small_dir).where("mark <= 2"), stop_list, tolerance=1e-6)
-    assert_same_rows(queries.nmf_topics(spark, small_dir).select(tighter.columns[:3]), tighter[tighter.columns[:3]])
+    usual, tighter = run_together(
+        spark,
+        lambda: queries.nmf_topics(spark, small_dir),
+        lambda: topics.nmf_topics(inputs.reviews(spark, small_dir).where("mark <= 2"), stop_list, tolerance=1e-6),
+    )
+    assert_same_rows(*[found.select("topic", "term_rank", "term") for found in (usual, tighter)])
 
 
 def test_lda_needs_eight_words(spark, awkward_dir):
