@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflens.functions.columns import evaluated_once
-from shelflens.llm.tables import document_text
+from shelflens.llm.tables import document_text, store
+from shelflens.operators.joins import join_lookup
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
+_PART = ["conv_id", "part", "n_parts"]
 _REST_OF_MARKER = "turn>|text>|/turn>"
 # Possessive quantifiers never backtrack, so parsing takes linear time and constant stack.
 _FIELD = f"((?:[^<]++|<(?!{_REST_OF_MARKER}))*+)"
@@ -64,18 +66,19 @@ def _rendering_that_round_trips(step: int, escape: Callable[[Column], Column]) -
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
-    """Each row of (conv_id, turn, role, text) with its ``rendered`` form, ``text_start`` and ``escape_step``.
-
-    This needs no shuffle. Rendered turns can be concatenated freely, so it also serves conversations that are
-    too long to be one row.
-    """
+    """Each row of (conv_id, turn, role, text) with its ``rendered`` form, ``text_start`` and ``escape_step``."""
     source = turns.select("conv_id", "turn", document_text("role").alias("role"), document_text().alias("text"))
     first_to_pass = F.coalesce(*[_rendering_that_round_trips(*step) for step in enumerate(_ESCAPE_STEPS)])
     return source.withColumn("rendering", evaluated_once(first_to_pass)).select(*source.columns, "rendering.*")
 
 
-def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``formatted``, ``loss_spans`` and ``n_escaped`` turns.
+def format_conversations(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1_000
+) -> DataFrame:
+    """``conv_id``, ``part`` from 1, ``n_parts``, ``formatted``, ``loss_spans`` and the ``n_escaped`` turns.
+
+    A conversation of up to ``turns_per_part`` turns is one row. A longer one is cut into equal ranges of its turn
+    numbers, which different tasks format; in order, its parts add up to the same text.
 
     ``loss_spans`` holds the (start, length), in code points from 0, of each text spoken by one of ``loss_roles``.
     The whole text is parsed once more, and the job fails rather than return one that differs from its turns.
@@ -84,43 +87,67 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
     role or text is empty, rows with a null ``conv_id`` form one conversation, and other columns are ignored.
     Long texts are kept whole, and an empty table gives no rows.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
     length = F.length("rendered")
     offset = F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)) - length
     text_length = length - F.col("text_start") - len(TURN_END)
     span = F.struct((F.col("offset") + F.col("text_start")).alias("start"), text_length.alias("length"))
     loss_span = F.when(F.col("role").isin(*loss_roles), span)
 
-    placed = format_turns(turns).withColumn("offset", offset)
-    part = F.struct("offset", "rendered", F.struct("role", "text").alias("source"), loss_span.alias("loss_span"))
-    gathered = placed.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.count_if(F.col("escape_step") > 0).alias("n_escaped")
+    placed = _with_parts(format_turns(turns), turns, turns_per_part).withColumn("offset", offset)
+    entry = F.struct("offset", "rendered", F.struct("role", "text").alias("source"), loss_span.alias("loss_span"))
+    gathered = placed.groupBy(*_PART).agg(
+        F.sort_array(F.collect_list(entry)).alias("turns"), F.count_if(F.col("escape_step") > 0).alias("n_escaped")
     )
-    formatted = F.array_join("parts.rendered", "")
+    formatted = F.array_join("turns.rendered", "")
     failure = F.raise_error(F.format_string("Conversation %s does not survive formatting.", "conv_id"))
-    return gathered.select(
+    proved = evaluated_once(F.when(parse(formatted) == F.col("turns.source"), formatted).otherwise(failure))
+    loss_spans = F.array_compact("turns.loss_span").alias("loss_spans")
+    return gathered.select(*_PART, proved.alias("formatted"), loss_spans, "n_escaped")
+
+
+def _with_parts(rendered: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
+    # As a struct, the key matches a null id too.
+    key = F.struct("conv_id").alias("key")
+    ranges = turns.groupBy(key).agg(
+        F.ceil(F.count("*") / turns_per_part).alias("n_parts"), F.min("turn").alias("low"), F.max("turn").alias("high")
+    )
+    ranged = join_lookup(rendered.select("*", key), store(ranges.where("n_parts > 1")), "key", "left")
+    part = F.least(F.width_bucket("turn", "low", "high", "n_parts"), "n_parts")
+    return ranged.withColumn("part", part).fillna({"part": 1, "n_parts": 1})
+
+
+def read_back(parts: DataFrame) -> DataFrame:
+    """Per conversation, digests of what a consumer recovers: all turns, and the text under the loss mask.
+
+    SHA-256 cannot be computed piecewise, so the recovered texts of a conversation's parts are joined in one task.
+    """
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+
+    whole = _recovered(parts.where("n_parts = 1")).drop("part")
+    divided = _recovered(parts.where("n_parts > 1")).groupBy("conv_id")
+    rejoined = divided.agg(F.sum("n_turns"), in_order("transcript"), in_order("loss_text"), F.sum("formatted_chars"))
+    return whole.union(rejoined).select(
         "conv_id",
-        evaluated_once(F.when(parse(formatted) == F.col("parts.source"), formatted).otherwise(failure)).alias(
-            "formatted"
-        ),
-        F.array_compact("parts.loss_span").alias("loss_spans"),
-        "n_escaped",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 
-def read_back(conversations: DataFrame) -> DataFrame:
-    """Digests of what a consumer recovers from formatted conversations: all turns, and the text under the mask."""
+def _recovered(parts: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     masked = F.transform("loss_spans", lambda span: unescape(F.substring(formatted, span.start + 1, span.length)))
-    recovered = conversations.select(
-        "conv_id", "formatted", parse(formatted).alias("turns"), F.array_join(masked, "").alias("loss_text")
-    )
     transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return recovered.select(
+    return parts.withColumn("turns", parse(formatted)).select(
         "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(transcript, "").alias("transcript"),
+        F.array_join(masked, "").alias("loss_text"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
     )

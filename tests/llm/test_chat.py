@@ -41,7 +41,7 @@ def test_hostile_turns_and_their_loss_text_are_read_back_exactly(spark):
     rows = [(number, place, *turn) for number, talk in enumerate(talks) for place, turn in enumerate(talk)]
     formatted = format_conversations(with_clashing_columns(turns_of(spark, rng.sample(rows, len(rows)))))
     assert not runs_python(read_back(formatted))
-    for row in formatted.collect():
+    for row in formatted.where("n_parts = 1").collect():
         assert {row.formatted.count(marker) for marker in FRAGMENTS[:3]} == {len(talks[row.conv_id])}
     for row, talk in zip(sorted(read_back(formatted).collect()), talks, strict=True):
         loss = "".join(text for role, text in talk if role == "assistant")
@@ -49,6 +49,14 @@ def test_hostile_turns_and_their_loss_text_are_read_back_exactly(spark):
         assert row[1:5] == (len(talk), sha256(transcript), len(loss), sha256(loss))
 
 
+def test_a_conversation_of_very_many_turns_is_formatted_in_even_parts(spark):
+    turns = turns_of(spark, [(None, 7 * n - 99 if n else None, "assistant", str(n)) for n in range(1000)])
+    parts, (whole,) = (sorted(format_conversations(turns, turns_per_part=size).collect()) for size in (100, 1000))
+    assert [row.part for row in parts] == list(range(1, 11))
+    assert {len(row.loss_spans) for row in parts} <= {99, 100, 101}
+    assert "".join(row.formatted for row in parts) == whole.formatted
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), (None, 1, "user", "a")]
     formatted = format_conversations(turns_of(spark, [*rows, (None, 0, None, None)]))
