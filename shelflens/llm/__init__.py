@@ -4,7 +4,7 @@ Documents are a DataFrame with an integer ``doc_id`` and a ``text``. Unless an o
 
 - A null text is an empty one, and texts of any length are processed whole.
 - Rows that share a ``doc_id`` are taken for copies of one document, and each gets that document's result.
-  A null id is an id like any other, and sorts first.
+  A row with a null id is known by a very low number derived from its text, and so comes first.
 - Other columns are never read. Where a result keeps them, an output column replaces one of the same name.
 - An empty table gives an empty result with the usual columns.
 """

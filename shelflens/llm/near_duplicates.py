@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelflens.llm.arrays import as_binaries, bytes_of, sliced_batches
 from shelflens.llm.components import component_roots
 from shelflens.llm.probminhash import Shingles
-from shelflens.llm.tables import apply_to_groups, store, texts_of, unpacked, with_results
+from shelflens.llm.tables import apply_to_groups, document_id, store, texts_of, unpacked, with_results
 from shelflens.operators.joins import join_lookup, probably_among
 
 _SKETCHES = "doc_id BIGINT, digest BIGINT, signature BINARY, n_shingles BIGINT"
@@ -64,12 +64,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     Words are lower-cased and split at ASCII white space. A text shorter than a shingle matches only texts with
     the same words, so all null, empty and blank texts form one class. Long texts are compared whole. Rows that
-    share an id share a class, and a null id counts as the lowest BIGINT. Other columns are ignored, and an empty
+    share an id share a class, and a null id counts as a very low one. Other columns are ignored, and an empty
     table gives no rows.
     """
-    found = with_results(docs.select("doc_id"), _later_members(docs, similarity))
-    own_id = F.col("row.doc_id").cast("long")
-    return found.select(own_id.alias("doc_id"), F.coalesce("class_id", "doc_id").alias("class_id"))
+    ids = docs.select(document_id().alias("doc_id"), F.col("doc_id").cast("long").alias("given_id"))
+    found = join_lookup(ids, _later_members(docs, similarity), "doc_id", "left")
+    return found.select(F.col("given_id").alias("doc_id"), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

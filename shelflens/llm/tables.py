@@ -14,7 +14,7 @@ from shelflens.sizing import shuffle_width
 from shelflens.sources.tables import table_path
 from shelflens.workspace import scratch_folder
 
-_NULL_ID = -(2**63)
+_LOWEST_ID = -(2**63)
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,8 +38,8 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def document_id() -> Column:
-    """``doc_id`` as a BIGINT that is never null: the lowest value stands for a missing id."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
+    """``doc_id`` as a BIGINT that is never null. A hash of the text, below -2^62, stands in for a missing one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(document_text()), 2) + _LOWEST_ID)
 
 
 def document_text(name: str = "text") -> Column:

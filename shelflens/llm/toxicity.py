@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelflens.llm.arrays import as_binaries, bytes_of, run_starts, sliced_batches, text_slices
 from shelflens.llm.subword_bags import HASH_BITS, Bags, hashed_ngrams, occurrence_weights, softmax, train
-from shelflens.llm.tables import document_id, document_text, store, texts_of
+from shelflens.llm.tables import document_text, store, texts_of
 from shelflens.llm.words import Words
 from shelflens.operators.sampling import capped_sample
 from shelflens.sizing import small_frame
@@ -92,11 +92,12 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn ``labels`` (doc_id, toxic) from whole texts, and from nothing else.
 
-    Null labels and labels without a document are ignored; a document labelled both ways is toxic. Without any
+    Labels with a null, or without a document, are ignored; a document labelled both ways is toxic. Without any
     labelled document, the model scores everything 0.
     """
     label = (F.col("toxic").cast("int") != 0).cast("int")
-    known = labels.where(label.isNotNull()).groupBy(document_id().alias("doc_id")).agg(F.max(label).alias("label"))
+    labelled = labels.select(F.col("doc_id").cast("long"), label.alias("label")).dropna()
+    known = labelled.groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
     usable = store(known.join(texts.select("doc_id"), "doc_id", "left_semi")).withColumn("pool", F.lit(0))
     chosen = capped_sample(usable, ["doc_id"], "pool", training.max_rows, training.seed).drop("pool")

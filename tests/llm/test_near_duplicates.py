@@ -71,10 +71,10 @@ def test_one_unchanged_row_of_each_class_stays(spark):
     rng = random.Random(5)
     long = prose(rng, 100_000)
     rows = [(9, long), (4, edited(rng, long, 200)), (5, long[:300_000]), (7, "twice"), (7, "twice")]
-    docs = with_clashing_columns(documents(spark, [*rows, (None, "no id"), (1, "no id")]))
+    docs = with_clashing_columns(documents(spark, [*rows, (None, "no id"), (1, "no id"), (None, "another")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and set(kept.collect()) <= set(docs.collect())
-    assert Counter(row.doc_id for row in kept.collect()) == {4: 1, 5: 1, 7: 1, None: 1}
+    assert Counter(row.doc_id for row in kept.collect()) == {4: 1, 5: 1, 7: 1, None: 2}
 
 
 def test_an_empty_table_gives_no_rows(spark):
