@@ -10,7 +10,7 @@ from shelflens.functions import feedback
 from shelflens.functions.columns import evaluated_once
 from shelflens.functions.text import strip
 from shelflens.operators.joins import join_lookup, probably_among
-from shelflens.sizing import shuffle_width
+from shelflens.sizing import shuffle_width, spark_would_broadcast
 
 # 2^14 registers per sketch, for a standard error of about 0.8%.
 _SKETCH_PRECISION = 14
@@ -26,16 +26,17 @@ def matched_lines(lines: DataFrame, categories: DataFrame, redistribute: bool =
     """The well-formed lines on listed products, as reviews. ``mark`` is null unless the review is valid.
 
     A valid review has a mark and a text. A marketplace-wide dump is mostly about products outside the catalog, so
-    their lines are dropped as they are read, before any shuffle or parse. ``redistribute`` then deals out the rest,
-    for inputs that few tasks read.
+    their lines are dropped as they are read, before any shuffle or parse: by the join while the catalog is small
+    enough to broadcast, and else by a Bloom filter. ``redistribute`` deals out the rest, if few tasks read the input.
     """
     keyed = lines.withColumn("nm_id", evaluated_once(feedback.likely_id(F.col("line"))))
-    likely = probably_among(keyed, categories, "nm_id")
+    if not spark_would_broadcast(categories):
+        keyed = probably_among(keyed, categories, "nm_id")
+    listed = join_lookup(keyed, categories, "nm_id")
     if redistribute:
-        likely = likely.repartition(shuffle_width(lines.sparkSession), "line_id")
+        listed = listed.repartition(shuffle_width(lines.sparkSession), "line_id")
     return (
-        join_lookup(likely, categories, "nm_id")
-        .withColumn("feedback", evaluated_once(feedback.parse_feedback("line")))
+        listed.withColumn("feedback", evaluated_once(feedback.parse_feedback("line")))
         .where("feedback.nmId = nm_id")
         .withColumn("text", evaluated_once(strip("feedback.text")))
         .withColumn("mark", evaluated_once(F.when(F.col("text") != "", feedback.mark_of(F.col("feedback")))))

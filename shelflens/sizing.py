@@ -49,6 +49,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spark_would_broadcast(frame: DataFrame) -> bool:
+    """Whether the planner's estimate of ``frame`` is within the session's threshold for broadcast joins."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() * 2 < scan.sparkSession.sparkContext.defaultParallelism
 

@@ -56,6 +56,13 @@ def test_dump_lines_are_filtered_before_any_shuffle_even_for_a_large_catalog(spa
     assert "MapInArrow" in below and "Exchange" not in below
 
 
+def test_a_small_catalog_filters_dump_lines_by_its_broadcast(spark, tiny_dir):
+    lines, catalog_rows = read_dump(spark, inputs.dump(spark, tiny_dir)), read_table(spark, tiny_dir, "listings")
+    plan = physical_plan(matching.matched_lines(lines, matching.product_categories(catalog_rows), redistribute=True))
+    (below,) = re.findall(r"Filter [^\n]*_found(.*?)Range \(", plan, re.DOTALL)
+    assert "BroadcastHashJoin" in below and "Exchange" not in below
+
+
 def test_reviews_are_filtered_by_a_short_risk_list_before_any_shuffle(spark, tiny_dir):
     scored, rules = spark.range(9).selectExpr("id AS nm_id", "1D AS pred_rating"), inputs.aspect_rules(spark, tiny_dir)
     reviews = read_table(spark, tiny_dir, "reviews").withColumn("nm_id", F.expr("nm_id % 20"))
