@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflens.functions.columns import evaluated_once
 from shelflens.llm.arrays import (
     GOLDEN,
     as_binaries,
@@ -108,6 +109,8 @@ def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     by_piece = segments.groupBy(*piece).agg(wanted)
     likely = probably_among(pieces, segments, "doc_id")
     sources = likely.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
+    # Reading a binary column copies it, which would otherwise happen once for every segment of a text.
+    sources = sources.withColumn("text", evaluated_once(F.col("text")))
     cut = sources.select(*_DOCUMENT, "origin", "text", F.inline(F.sort_array("wanted")))
     return cut.withColumn("text", F.expr("substring(text, start - origin + 1, length)")).drop("origin")
 
