@@ -42,7 +42,7 @@ from shelflens.jobs.project import Project
 from shelflens.models import Model, topics
 from shelflens.models.blocks import BLOCK_ROWS
 from shelflens.models.mark_linear import LINEAR_BLOCK_ROWS
-from shelflens.models.mark_networks import SEQUENCE_PRESETS
+from shelflens.models.mark_networks import SEQUENCE_PRESETS, WORD_BLOCK_ROWS
 from shelflens.models.minibatches import Trial
 from shelflens.models.rating_networks import PRESETS, TabledRatingModel
 from shelflens.operators import experiments
@@ -240,7 +240,7 @@ def train_mark_models(
     patience: int = 3,
     learning_rate: float = 0.001,
     batch_size: int = 64,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = WORD_BLOCK_ROWS,
     linear_block_rows: int = LINEAR_BLOCK_ROWS,
     seed: int = SEED,
 ) -> DataFrame:

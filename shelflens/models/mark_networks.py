@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import MARKS, SEED, SEQUENCE_WORDS, VOCABULARY_SIZE
-from shelflens.models.blocks import BLOCK_ROWS, Table
+from shelflens.models.blocks import Table
 from shelflens.models.mark_linear import mark_counts
 from shelflens.models.minibatches import Examples, Trial, predict
 from shelflens.models.networks.convolutional import ConvolutionalNetwork
@@ -35,6 +35,9 @@ POOLED_PRESET = Trial("pooled", PooledNetwork(), epochs=20, patience=3, learning
 GRID_LEARNING_RATES = (0.0005, 0.002)
 GRID_DROPOUTS = (0.3, 0.5)
 
+# Word networks have few epochs, so each needs more consecutive steps than a rating network's.
+WORD_BLOCK_ROWS = 4_096
+
 _INITIAL_VECTOR_DEVIATION = 0.1
 
 
@@ -136,7 +139,7 @@ def word_trainer(
     length: int | None = SEQUENCE_WORDS,
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = SEED,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = WORD_BLOCK_ROWS,
 ) -> Iterator[WordTrainer]:
     """Fit the vocabulary and balanced class weights on the train split, and prepare the reviews for training."""
     train = reviews.where("split = 'train'")
