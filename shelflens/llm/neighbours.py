@@ -3,6 +3,7 @@
 Every vector lies in one *cell*, a bucket of a table, per table. A query visits several cells per table, and is
 compared with the vectors there. How many it needs depends on the data, so that is calibrated against brute force
 on a sample. A crowded cell is cut into blocks of vectors and blocks of queries, which meet in tiles of bounded size.
+Tables are searched a few at a time, so that the shuffle files never hold a copy of the vectors for every table.
 
 Vectors are (vec_id, embedding). Rows take no part if the id is null, or the vector is null, zero, holds a null or
 non-finite component, or is not of the most common length. Of rows with one id, the least vector counts. Other
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +58,18 @@ class NeighbourIndex:
     n_probes: int
     recall: float
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, tables_per_pass: int = 2) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's ``k`` nearest found, by distance and then id.
 
         A query never finds its own id. One whose cells hold fewer than ``k`` vectors is compared with all.
+        ``tables_per_pass`` is how many copies of the vectors are shuffled at once, and affects no result.
         """
-        queries = usable_vectors(queries, len(self.hash.centre))
-        probes = _in_cells(_with_cells(queries, self.hash, self.n_probes))
-        found = store(_nearest_in_cells(probes, _in_cells(self.entries), self.k))
+        queries = store(_with_cells(usable_vectors(queries, len(self.hash.centre)), self.hash, self.n_probes))
+        passes = []
+        for first in range(0, self.hash.n_tables, tables_per_pass):
+            probes = _in_cells(queries, first * self.n_probes, tables_per_pass * self.n_probes)
+            passes.append(store(_nearest_in_cells(probes, _in_cells(self.entries, first, tables_per_pass), self.k)))
+        found = store(_ranked(reduce(DataFrame.union, passes), self.k))
         served = found.where(F.col("rank") == self.k).select("query_id")
         unserved = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if unserved.isEmpty():
@@ -76,15 +81,16 @@ def build_index(vectors: DataFrame, k: int = 10, hashing: Hashing = Hashing()) -
     """Index every usable vector for searches of ``k`` neighbours."""
     lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = store(usable_vectors(vectors, dimension))
+    usable = usable_vectors(vectors, dimension)
     sample = store(usable.orderBy(draw(hashing.seed, "calibration", "vec_id")).limit(hashing.sample_rows))
 
     centre = np.median(_matrix(sample.toArrow()["embedding"]), axis=0) if n_rows else np.zeros(dimension)
     bits = max((2 * dimension - 1).bit_length(), (n_rows // hashing.bucket_rows).bit_length())
     function = CrossPolytopeHash(centre, hashing.n_tables, bits, hashing.seed)
-    truth = exact_neighbours(sample, usable, k).join(sample.toDF("query_id", "query"), "query_id")
-    pairs = usable.join(F.broadcast(truth), "vec_id").select("query_id", "query", "embedding").toArrow()
-    return NeighbourIndex(store(_with_cells(usable, function)), function, k, *_calibrate(function, pairs, hashing))
+    entries = store(_with_cells(usable, function))
+    truth = store(exact_neighbours(sample, entries, k).join(sample.toDF("query_id", "query"), "query_id"))
+    pairs = entries.join(F.broadcast(truth), "vec_id").select("query_id", "query", "embedding").toArrow()
+    return NeighbourIndex(entries, function, k, *_calibrate(function, pairs, hashing))
 
 
 def usable_vectors(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
@@ -140,8 +146,8 @@ def _with_cells(vectors: DataFrame, function: CrossPolytopeHash, n_probes: int =
     return vectors.mapInArrow(assign, f"vec_id BIGINT, embedding {embedding}, cells ARRAY<BIGINT>")
 
 
-def _in_cells(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("cell", F.explode("cells"))
+def _in_cells(vectors: DataFrame, first: int, count: int) -> DataFrame:
+    return vectors.withColumn("cell", F.explode(F.slice("cells", first + 1, count)))
 
 
 def _nearest_in_cells(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -158,7 +164,10 @@ def _nearest_in_cells(queries: DataFrame, vectors: DataFrame, k: int) -> DataFra
     tile = F.when(asks, F.xxhash64("cell", own, "other")).otherwise(F.xxhash64("cell", "other", own))
     tiles = paired.select(tile.alias("tile"), "vec_id", "embedding", "asks")
     found = apply_to_groups(tiles, "tile", partial(_nearest_in_tile, k=k), _FOUND, combine=partial(_merged, k=k))
+    return _ranked(found, k)
 
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     # A neighbour found in several tables has one dense rank, and Spark applies the limit before it shuffles.
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()

@@ -51,6 +51,13 @@ def test_recall_against_brute_force(spark, unmerged_partitions, shape):
     assert found.count() == len(expected) and index.entries.count() == 4000 and index.n_probes < 20
 
 
+def test_searching_the_tables_in_passes_changes_no_result(spark):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(3).normal(size=(1500, 32)).tolist()))
+    queries, index = vectors.where("vec_id % 100 = 0"), build_index(vectors)
+    in_passes, at_once = (sorted(index.search(queries, tables_per_pass).collect()) for tables_per_pass in (3, 8))
+    assert len(at_once) == 150 and in_passes == at_once
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (4, [0, -1]), (3, [0, 1]), (3, [0, 1]), (2, [-3e38, 0]), (9, [1, 0])]
     others = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
