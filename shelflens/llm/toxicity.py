@@ -26,8 +26,8 @@ from shelflens.sizing import small_frame
 _SAVED = "ngrams ARRAY<INT>, embeddings ARRAY<FLOAT>, output ARRAY<FLOAT>, bias ARRAY<FLOAT>"
 _ENCODED = "doc_id BIGINT, label INT, ids BINARY, weights BINARY"
 _HASH_MASK = (1 << HASH_BITS) - 1
-# The value that a G statistic with one degree of freedom exceeds by chance once in a thousand times.
-_SIGNIFICANT = 10.83
+# The value that a G statistic with one degree of freedom exceeds by chance once in a hundred times.
+_SIGNIFICANT = 6.63
 # An n-gram is typical of a text from this many occurrences per hundred words. A long text holds nearly any once.
 _TYPICAL_RATE = 0.25
 

@@ -48,6 +48,14 @@ def test_held_out_insults_and_unseen_misspellings_are_caught(spark, model):
         assert least <= np.mean(scores(spark, model, [text_with(rng, insults) for _ in range(100)]) >= 0.3) <= most
 
 
+def test_an_insult_that_only_two_labelled_texts_use_is_learnt(spark):
+    rng = random.Random(5)
+    used = [INSULTS[:1]] * 2 + [INSULTS[1:]] * 28 + [[]] * 210
+    docs = numbered(spark, [text_with(rng, insults) for insults in used])
+    model = fit_toxicity(docs, labels_of(spark, [(number, int(bool(insults))) for number, insults in enumerate(used)]))
+    assert np.mean(scores(spark, model, [text_with(rng, INSULTS[:1]) for _ in range(50)]) >= 0.3) >= 0.9
+
+
 def test_the_end_of_a_very_long_text_counts_and_empty_texts_are_clean(spark, model):
     clean = prose(random.Random(3), 100_000)
     found = scores(spark, model, [clean + " snarkface" * 6000, clean, None, "", "?!"])
