@@ -1,4 +1,4 @@
-"""Single files under exact names, which Spark's folder-of-parts writers cannot produce."""
+"""What Spark's writers cannot do: single files under exact names, and replacing a folder without losing it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import quote
 
@@ -24,6 +26,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder that does not exist yet, to write into. When the block ends without an error, it is at ``path``.
+
+    Spark's own overwrite deletes first, so a job that then fails leaves nothing. Here an earlier output stays in
+    place until the new one is whole, and is then kept in the folder ``_superseded`` beside it.
+    """
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(qualified(spark, path))
+    filesystem = target.getFileSystem(context._jsc.hadoopConfiguration())
+    if not filesystem.exists(target):
+        yield path
+        return
+
+    name = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, kept = (hadoop_path(target.getParent(), f"{folder}/{name}") for folder in ("_unfinished", "_superseded"))
+    yield staged.toString()
+    filesystem.mkdirs(kept.getParent())
+    for source, destination in (target, kept), (staged, target):
+        if not filesystem.rename(source, destination):
+            raise OSError(f"Could not move {source} to {destination}.")
+    spark.catalog.refreshByPath(path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on local disk, HDFS or an object store. It can be sent to tasks."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelflens.sources.files import replacing
+
 # RFC 4180 quoting, with values left exactly as they are.
 _CSV = {
     "header": "true",
@@ -19,7 +21,8 @@ _UNUSED_NULL_MARKER = "
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Replace the CSV report at ``path``, and return it as stored."""
-    frame.write.options(**_CSV).csv(path, mode="overwrite")
+    with replacing(frame.sparkSession, path) as folder:
+        frame.write.options(**_CSV).csv(folder)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
@@ -29,7 +32,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_json_lines(frame: DataFrame, path: str) -> DataFrame:
     """Replace the UTF-8 JSON lines at ``path``, with nulls written out, and return them as stored."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    with replacing(frame.sparkSession, path) as folder:
+        frame.write.json(folder, ignoreNullFields=False)
     return read_json_lines(frame.sparkSession, path, frame.schema)
 
 
@@ -39,7 +43,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def write_document(summary: DataFrame, path: str) -> None:
     """Store a one-row frame as a nested JSON document. Null fields are left out."""
-    summary.coalesce(1).write.json(path, mode="overwrite", ignoreNullFields=True)
+    with replacing(summary.sparkSession, path) as folder:
+        summary.coalesce(1).write.json(folder, ignoreNullFields=True)
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.sources import schemas
+from shelflens.sources.files import replacing
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path``, and return it as stored."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    with replacing(frame.sparkSession, path) as folder:
+        frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

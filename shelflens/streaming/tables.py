@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shelflens.sources.files import Location
+from shelflens.sources.files import Location, replacing
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,8 @@ class Versions:
         return sorted(int(name.removeprefix("version=")) for name in names if (root / name / "_SUCCESS").exists())
 
     def write(self, rows: DataFrame, number: int) -> None:
-        rows.write.parquet(f"{self.path}/version={number}", mode="overwrite")
+        with replacing(self.spark, f"{self.path}/version={number}") as folder:
+            rows.write.parquet(folder)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given versions, each with its ``version``."""

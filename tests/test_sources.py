@@ -10,6 +10,7 @@ from shelflens.sources.dump_files import LINE_BITS, read_dump, write_dump
 from shelflens.sources.files import Location
 from shelflens.sources.page_files import read_page_files, write_page_files
 from shelflens.sources.run_store import Run
+from shelflens.sources.tables import overwrite_table
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, table
 
@@ -43,6 +44,23 @@ def test_reports_keep_every_value(spark, tmp_path, write):
     assert_same_rows(write(frame, str(tmp_path / "report")), frame)
 
 
+@pytest.mark.parametrize("write", [overwrite_table, reports.write_csv, reports.write_json_lines])
+def test_writing_again_keeps_the_earlier_output_and_a_failure_leaves_it_in_place(spark, tmp_path, write):
+    folder = tmp_path / "output"
+    first = write(spark.range(3), str(folder))
+    (folder / "_remarks.txt").write_text("mine")
+    before = {file.name: file.read_bytes() for file in folder.iterdir()}
+
+    with pytest.raises(Exception, match="broken input"):
+        write(spark.range(1).selectExpr("coalesce(raise_error('broken input'), id) AS id"), str(folder))
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == before
+
+    second = write(first.selectExpr("id + 10 AS id"), str(folder))
+    (kept,) = (tmp_path / "_superseded").iterdir()
+    assert sorted(row.id for row in second.collect()) == [10, 11, 12]
+    assert {file.name: file.read_bytes() for file in kept.iterdir()} == before
+
+
 def test_json_lines_spell_out_cyrillic_and_nulls(spark, tmp_path):
     reports.write_json_lines(small_frame(spark, [("да", None)], "a STRING, b STRING"), str(tmp_path / "lines"))
     assert "".join(part.read_text("utf-8") for part in (tmp_path / "lines").glob("*.json")) == '{"a":"да","b":null}\n'
