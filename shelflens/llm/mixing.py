@@ -3,13 +3,15 @@
 Tokens are counted in cells, one for each combination of source, language, topic or whatever dimensions are named.
 Raking finds one factor for each value of each dimension such that, with their product as a cell's sampling
 probability, the expected tokens meet all marginal targets at once. Documents are then drawn independently, without
-replacement. The corpus is read twice and never shuffled.
+replacement. The corpus is read twice. It is shuffled only if the cells are too many to fetch, in which case they
+are raked as a table and joined to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,16 @@ from shelflens.functions.draws import draw
 from shelflens.llm.arrays import text_slices
 from shelflens.llm.tables import document_id, document_text, packed, store, unpacked
 from shelflens.llm.words import Words
+from shelflens.sizing import fetch_if_small
 
-# The level of null values, and of all values that are not named or not among the largest.
+# The label of null values, and of all values that given weights do not name.
 OTHER = "(other)"
 N_TOPICS = 8
 
 _KEYWORD_BYTES = 6
-_MAX_CELLS = 2_000_000
+_TOLERANCE, _MAX_SWEEPS = 1e-9, 1000
+# Contradictory targets push factors apart for ever, so they are kept within floating-point range.
+_TINY, _HUGE = 1e-100, 1e100
 
 Shares = Mapping[str, float]
 
@@ -36,32 +41,30 @@ class Recipe:
     """What a mixture should look like.
 
     ``targets`` maps each dimension to the weights of its values, compared as strings; a value without a weight
-    falls under ``OTHER``, whose default weight is 0. Where a dimension has None instead, its ``max_levels``
-    largest values, and ``OTHER``, are weighted by their tokens to the power ``smoothing``. The mixture holds
-    ``token_share`` of the tokens whose values all have some weight. A value with fewer tokens than its target is
-    wanted whole, and the others make up the difference.
+    falls under ``OTHER``, whose default weight is 0. Where a dimension has None instead, each of its values, null
+    included, is weighted by its tokens to the power ``smoothing``. The mixture holds ``token_share`` of the tokens
+    whose values all have some weight. A value with fewer tokens than its target is wanted whole, and the others
+    make up the difference. Up to ``local_cells`` cells are raked in memory, and more by the same steps in Spark.
     """
 
     targets: Mapping[str, Shares | None]
     token_share: float = 0.6
     smoothing: float = 0.5
-    max_levels: int = 100
     seed: int = 42
+    local_cells: int = 200_000
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The calibrated ``probabilities`` of the occupied ``cells``, which have a level's number for each dimension.
+    """The occupied ``cells`` as (cell, probability). A cell has a value for each dimension, or null for ``OTHER``.
 
     ``gap`` is the largest miss of a marginal target, as a share of the mixture. It is near 0 unless the targets
     contradict each other, as when a source exists in one language only.
     """
 
-    levels: dict[str, list[str]]
-    cells: np.ndarray
-    probabilities: np.ndarray
+    recipe: Recipe
+    cells: DataFrame
     gap: float
-    seed: int
 
 
 def fit_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
@@ -70,22 +73,25 @@ def fit_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
     A document's tokens are its runs of letters and digits, plus one for its end. If ``topic`` is a dimension but
     not a column, a document's topic is its keyword, the most frequent of its longer words, hashed to 8 groups.
     """
-    names = list(recipe.targets)
-    totals = store(_profiled(docs, names).groupBy("values").agg(F.sum("n_tokens").alias("n_tokens")))
-    levels = {name: _levels(totals, place, recipe.targets[name], recipe.max_levels) for place, name in enumerate(names)}
-    if np.prod([float(len(values)) for values in levels.values()]) > _MAX_CELLS:
-        raise ValueError(f"The levels of a recipe may form at most {_MAX_CELLS:,} cells.")
-    table = totals.groupBy(_cell(levels).alias("cell")).agg(F.sum("n_tokens").alias("n")).toArrow().sort_by("cell")
-    cells = np.array(np.unravel_index(table["cell"].to_numpy(), [len(values) for values in levels.values()]))
-    tokens = table["n"].to_numpy().astype(float)
-
-    weights = [
-        np.bincount(own, tokens, len(values)) ** recipe.smoothing
-        if recipe.targets[name] is None
-        else np.array([recipe.targets[name].get(value, 0.0) for value in values], float)
-        for own, (name, values) in zip(cells, levels.items())
-    ]
-    return Mixture(levels, cells, *rake(cells, tokens, weights, recipe.token_share), recipe.seed)
+    cells = store(_profiled(docs, recipe).groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens")))
+    levels = {f"level_{place}": F.col("cell")[place] for place in range(len(recipe.targets))}
+    table = fetch_if_small(cells.withColumns(levels), recipe.local_cells)
+    if table is None:
+        return Mixture(recipe, *_rake_table(cells, recipe))
+
+    table = table.sort_by([(name, "ascending") for name in levels])
+    tokens, numbers, weights = table["tokens"].to_numpy(), [], []
+    for name, shares in zip(levels, recipe.targets.values()):
+        level = table[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        numbers.append(level.indices.to_numpy())
+        if shares is None:
+            weights.append(np.bincount(numbers[-1], tokens) ** recipe.smoothing)
+        else:
+            values = level.dictionary.fill_null(OTHER).to_pylist()
+            weights.append(np.array([shares.get(value, 0.0) for value in values], float))
+    probabilities, gap = rake(np.array(numbers), tokens, weights, recipe.token_share)
+    calibrated = pa.table({"cell": table["cell"].combine_chunks(), "probability": probabilities})
+    return Mixture(recipe, F.broadcast(docs.sparkSession.createDataFrame(calibrated)), gap)
 
 
 def rake(
@@ -93,8 +99,8 @@ def rake(
     tokens: np.ndarray,
     weights: Sequence[np.ndarray],
     token_share: float,
-    tolerance: float = 1e-9,
-    max_sweeps: int = 1000,
+    tolerance: float = _TOLERANCE,
+    max_sweeps: int = _MAX_SWEEPS,
 ) -> tuple[np.ndarray, float]:
     """Each cell's probability, and the gap that is left. Each sweep rescales every dimension to its targets."""
     factors = np.prod([weight[own] > 0 for own, weight in zip(cells, weights)], axis=0, dtype=float)
@@ -103,14 +109,16 @@ def rake(
     if not budget:
         return np.zeros(len(tokens)), 0.0
     targets = [_fill(weight, np.bincount(own, tokens, len(weight)), budget) for own, weight in zip(cells, weights)]
+    # Sweeps would bring the cells of a value that is wanted whole to probability 1 only in the limit.
+    for own, target in zip(cells, targets):
+        factors[(target >= np.bincount(own, tokens, len(target)))[own] & (tokens > 0)] = _HUGE
 
     def drawn(own: np.ndarray, target: np.ndarray) -> np.ndarray:
         return np.bincount(own, tokens * np.minimum(factors, 1), len(target))
 
     for _ in range(max_sweeps):
         for own, target in zip(cells, targets):
-            # Contradictory targets push factors apart for ever, so they are kept within floating-point range.
-            factors = np.minimum(factors * (target / np.maximum(drawn(own, target), 1e-100))[own], 1e100)
+            factors = np.minimum(factors * (target / np.maximum(drawn(own, target), _TINY))[own], _HUGE)
         gap = max(np.abs(drawn(own, target) - target).max() for own, target in zip(cells, targets)) / budget
         if gap <= tolerance:
             break
@@ -128,6 +136,63 @@ def _fill(weights: np.ndarray, supplies: np.ndarray, budget: float) -> np.ndarra
     return supplies
 
 
+def _rake_table(cells: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
+    """``rake`` for any number of (cell, tokens), with an aggregate and a join for each dimension and sweep."""
+    given = [_given_weight(F.col("cell")[place], shares) for place, shares in enumerate(recipe.targets.values())]
+    cells = cells.withColumn("factor", F.forall(F.array(*given), lambda weight: weight > 0).cast("double"))
+    probability = F.least("factor", F.lit(1.0)).alias("probability")
+    drawn = F.sum(F.col("tokens") * probability)
+    budget = recipe.token_share * cells.agg(drawn).first()[0]
+    if not budget:
+        return cells.select("cell", probability), 0.0
+
+    def by_level(rows: DataFrame, place: int, *totals: Column) -> DataFrame:
+        return rows.groupBy(F.col("cell")[place].alias("level")).agg(*totals)
+
+    def beside(rows: DataFrame, place: int, levels: DataFrame) -> DataFrame:
+        return rows.join(levels, F.col("cell")[place].eqNullSafe(F.col("level"))).drop("level")
+
+    targets = [f"target_{place}" for place in range(len(given))]
+    for place, shares in enumerate(recipe.targets.values()):
+        weight = F.sum("tokens") ** recipe.smoothing if shares is None else F.max(given[place])
+        levels = store(by_level(cells, place, weight.alias("weight"), drawn.alias("supply")))
+        whole = (F.col("target") >= F.col("supply")) & (F.col("factor") > 0)
+        rows = beside(cells, place, levels.withColumn("target", _fill_table(levels, budget)))
+        rows = rows.withColumn("factor", F.when(whole, _HUGE).otherwise(F.col("factor")))
+        cells = store(rows.select(*cells.columns, F.col("target").alias(targets[place])))
+
+    for _ in range(_MAX_SWEEPS):
+        for place, target in enumerate(targets):
+            steps = by_level(cells, place, (F.max(target) / F.greatest(drawn, F.lit(_TINY))).alias("step"))
+            factor = F.least(F.col("factor") * F.col("step"), F.lit(_HUGE))
+            cells = store(beside(cells, place, steps).withColumn("factor", factor).drop("step"))
+        misses = [by_level(cells, at, F.abs(drawn - F.max(target)).alias("miss")) for at, target in enumerate(targets)]
+        gap = reduce(DataFrame.union, misses).agg(F.max("miss")).first()[0] / budget
+        if gap <= _TOLERANCE:
+            break
+    return cells.select("cell", probability), gap
+
+
+def _given_weight(level: Column, shares: Shares | None) -> Column:
+    if shares is None:
+        return F.lit(1.0)
+    weights = {OTHER: 0.0} | {value: float(weight) for value, weight in shares.items()}
+    return F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))[F.coalesce(level, F.lit(OTHER))]
+
+
+def _fill_table(levels: DataFrame, budget: float) -> Column:
+    """``_fill`` for any number of (weight, supply). The tokens per weight rise until no further level runs out."""
+    weight, supply, rate = F.col("weight"), F.col("supply"), 0.0
+    while True:
+        whole = supply <= weight * rate
+        taken, left = levels.agg(F.zeroifnull(F.sum(F.when(whole, supply))), F.sum(F.when(~whole, weight))).first()
+        if not left:
+            return supply
+        if (budget - taken) / left <= rate:
+            return F.least(supply, weight * rate)
+        rate = (budget - taken) / left
+
+
 def with_draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``docs`` with ``levels`` (a map by dimension), ``n_tokens``, ``probability`` and ``selected``.
 
@@ -144,28 +209,29 @@ def sample_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    numbers = np.ravel_multi_index(mixture.cells, [len(values) for values in mixture.levels.values()])
-    calibrated = docs.sparkSession.createDataFrame(pa.table({"cell": numbers, "probability": mixture.probabilities}))
-    rows = _profiled(docs, list(mixture.levels)).withColumn("cell", _cell(mixture.levels))
-    named = [F.lit(values)[_level(place, values)] for place, values in enumerate(mixture.levels.values())]
-    uniform = F.shiftrightunsigned(draw(mixture.seed, "mixing", "doc_id"), 11) / 2.0**53
+    rows = _profiled(docs, mixture.recipe)
+    labels = F.transform("cell", lambda value: F.coalesce(value, F.lit(OTHER)))
+    uniform = F.shiftrightunsigned(draw(mixture.recipe.seed, "mixing", "doc_id"), 11) / 2.0**53
     probability = F.coalesce("probability", F.lit(0.0))
-    return rows.join(F.broadcast(calibrated), "cell", "left").withColumns(
+    return rows.join(mixture.cells, "cell", "left").withColumns(
         {
-            "levels": F.map_from_arrays(F.lit(list(mixture.levels)), F.array(*named)),
+            "levels": F.map_from_arrays(F.lit(list(mixture.recipe.targets)), labels),
             "probability": probability,
             "selected": uniform < probability,
         }
     )
 
 
-def _profiled(docs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """The ``packed`` rows with their ``n_tokens`` and their ``values`` in the dimensions."""
+def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The ``packed`` rows with their ``n_tokens`` and their ``cell``."""
     profile = F.arrow_udf(_profile, "n_tokens BIGINT, topic BIGINT")(document_text())
     rows = packed(docs, doc_id=document_id(), profile=profile)
     derived = {"topic"} - {name.lower() for name in docs.columns}
-    values = [F.col("profile" if name in derived else "row")[name].cast("string") for name in dimensions]
-    return rows.select("row", "doc_id", "profile.n_tokens", F.array(*values).alias("values"))
+    levels = [
+        _level(F.col("profile" if name in derived else "row")[name].cast("string"), shares)
+        for name, shares in recipe.targets.items()
+    ]
+    return rows.select("row", "doc_id", "profile.n_tokens", F.array(*levels).alias("cell"))
 
 
 def _profile(texts: pa.Array) -> pa.Array:
@@ -180,19 +246,7 @@ def _profile(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([n_tokens, topics % N_TOPICS], ["n_tokens", "topic"])
 
 
-def _levels(totals: DataFrame, place: int, shares: Shares | None, max_levels: int) -> list[str]:
+def _level(value: Column, shares: Shares | None) -> Column:
     if shares is None:
-        by_value = totals.groupBy(F.col("values")[place].alias("value")).agg(F.sum("n_tokens").alias("n"))
-        shares = dict(by_value.where("value IS NOT NULL").orderBy(F.desc("n"), "value").limit(max_levels).collect())
-    return [OTHER, *sorted(set(shares) - {OTHER})]
-
-
-def _level(place: int, values: list[str]) -> Column:
-    return F.greatest(F.array_position(F.lit(values), F.col("values")[place]) - 1, F.lit(0))
-
-
-def _cell(levels: dict[str, list[str]]) -> Column:
-    number = F.lit(0)
-    for place, values in enumerate(levels.values()):
-        number = number * len(values) + _level(place, values)
-    return number
+        return value
+    return F.when(F.array_contains(F.lit(sorted(set(shares) - {OTHER})).cast("array<string>"), value), value)

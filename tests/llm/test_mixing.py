@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -57,13 +58,43 @@ def test_expected_and_drawn_tokens_meet_all_three_margins(docs):
         assert shares(rows, dimension, "selected") == pytest.approx(wanted, abs=0.025)
 
 
-def test_default_shares_follow_square_roots_and_small_values_are_pooled(docs):
-    rows = drawn(docs, Recipe({"source": None}, token_share=0.4, max_levels=2)).assign(whole=1)
+def test_default_shares_follow_square_roots_and_nulls_form_a_group(docs):
+    rows = drawn(docs, Recipe({"source": None}, token_share=0.4)).assign(whole=1)
     roots = pd.Series(shares(rows, "source", "whole")) ** 0.5
-    assert set(roots.index) == {"web", "books", OTHER}
+    assert set(roots.index) == {"web", "books", "news", OTHER}
     assert shares(rows, "source", "probability") == pytest.approx((roots / roots.sum()).to_dict())
 
 
+def test_each_of_a_thousand_sources_meets_its_own_target(spark):
+    sizes = {f"site{rank}": 5000 // rank for rank in range(1, 1001)}
+    cells = [("a " * n * times, source, lang) for source, n in sizes.items() for lang, times in (("en", 3), ("de", 2))]
+    docs = small_frame(spark, [(number, *cell) for number, cell in enumerate(cells)], SCHEMA)
+    rows = drawn(docs, Recipe({"source": None, "lang": None}))
+    assert set(rows.source) == set(sizes)
+
+    supply = rows.n_tokens.groupby(rows.source).sum()
+    expected = (rows.n_tokens * rows.probability).groupby(rows.source).sum()
+    targets = np.minimum(supply, expected["site1"] * (supply / supply["site1"]) ** 0.5)
+    assert expected.to_dict() == pytest.approx(targets.to_dict())
+    assert expected.sum() == pytest.approx(0.6 * supply.sum())
+    assert (rows[rows.source.isin(list(sizes)[100:])].probability == 1).all()
+
+
+@pytest.mark.parametrize(
+    "recipe",
+    [
+        Recipe({"source": None, "topic": None}, 0.7),
+        Recipe({"source": {"web": 3, "news": 0, OTHER: 1}, "topic": None}, 0.3),
+        Recipe({"source": None}, 1.0),
+        Recipe({"source": {}}),
+    ],
+)
+def test_cells_too_many_to_fetch_get_the_same_probabilities(docs, recipe):
+    local, spread = (drawn(docs, own).sort_values("doc_id") for own in (recipe, replace(recipe, local_cells=0)))
+    assert list(spread.probability) == pytest.approx(list(local.probability))
+    assert list(spread.selected) == list(local.selected) and list(spread.levels) == list(local.levels)
+
+
 def test_the_sample_is_unchanged_rows_whatever_the_partitioning(docs):
     docs, recipe = with_clashing_columns(docs), Recipe({"source": None, "lang": None, "topic": None})
     layouts = docs, docs.repartition(5)
