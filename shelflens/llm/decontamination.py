@@ -1,13 +1,15 @@
-"""Finding test items in training documents: BM25 retrieval for every passage, then a check of word order.
+"""Finding test items in training documents: a check of word order finds them, and BM25 scores their passages.
 
-Items are indexed in entries of at most 64 words. Passages have 128 words and start every 64, so a quoted entry
-lies wholly inside one of them. The index travels with the tasks and the corpus is never shuffled. A benchmark
-too large for one index is split into several, with common term statistics, and the corpus passes each in turn.
+No BM25 threshold retrieves every leak, since a quotation may be scattered or lack an item's rarest words. So the
+candidates come from an exact index of word runs. For scoring, each item, and its question alone, is indexed in
+entries of at most 64 words. Passages have 128 words and start every 64, so a quoted entry lies wholly inside one of
+them. The index travels with the tasks and the corpus is never shuffled. A benchmark too large for one index is
+split into several, with common term statistics, and the corpus passes each in turn.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflens.llm.arrays import as_lists, elements_of, owners_of, ranges, run_starts, text_slices
-from shelflens.llm.bm25 import Bm25Index, idf
+from shelflens.llm.arrays import as_lists, elements_of, offsets_of, owners_of, ranges, run_starts, text_slices
+from shelflens.llm.bm25 import Bm25Index, Matches, idf
 from shelflens.llm.tables import document_text, packed, store, unpacked
 from shelflens.llm.words import Words, ngram_hashes
 
@@ -27,15 +29,19 @@ _MEASURES = "bm25", "question_overlap", "answer_overlap"
 _LEAKS = f"ARRAY<STRUCT<item_id: BIGINT, {', '.join(f'{name}: DOUBLE' for name in _MEASURES)}>>"
 _ARROW_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_MEASURES, pa.float64())}))
 
+Overlaps = list[float | None]
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document counts as holding an item.
 
-    A passage retrieves every entry for which it gets ``min_bm25`` of the entry's best possible score. An item's
-    word then *overlaps* if it lies in a run of ``run_words`` words that the document has too. The item has leaked
-    if ``min_overlap`` of its question overlaps, or of its question and answer together; either must have at least
-    ``min_words`` words, since fewer occur by chance. ``index_words`` bounds one index, and affects no result.
+    An item's word *overlaps* if it lies in a run of ``run_words`` words that the document has too. The item has
+    leaked if ``min_overlap`` of its question overlaps, or of its question and answer together; either must have at
+    least ``min_words`` words, since fewer occur by chance.
+
+    A leak's score is the largest share of an entry's best possible BM25 score that a passage gets. Scores under
+    ``min_bm25`` take a second, slower search, and ``index_words`` bounds one index; neither affects any result.
     """
 
     min_bm25: float = 0.5
@@ -97,6 +103,13 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return as_lists(words.hashes().view(np.int64), words.offsets)
 
 
+def _runs_within(hashes: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the text of every ``n`` consecutive words of one text, for consecutive texts of these lengths."""
+    runs, owners = ngram_hashes(hashes, n), owners_of(lengths)
+    inside = np.flatnonzero(owners[: len(runs)] == owners[n - 1 :])
+    return runs[inside], owners[inside]
+
+
 class _LeakFinder:
     """The index of some items, with their words for verification."""
 
@@ -106,11 +119,20 @@ class _LeakFinder:
         self.words, self.terms = words.view(np.uint64), pd.Index(terms["term"].to_numpy().view(np.uint64))
 
         lengths = np.diff(self.offsets)
-        n_entries = -(-lengths // ENTRY_WORDS)
-        self.item_of_entry = owners_of(n_entries)
-        even_lengths = (lengths[self.item_of_entry] + ranges(0, n_entries)) // n_entries[self.item_of_entry]
-        idfs = idf(terms["n"].to_numpy(), n_items)
-        self.index = Bm25Index(self.terms.get_indexer(self.words), even_lengths, idfs, mean_length)
+        asked = np.flatnonzero((self.n_question >= rule.min_words) & (self.n_question < lengths))
+        item_of_part, part_lengths = np.append(np.arange(len(items)), asked), np.append(lengths, self.n_question[asked])
+        n_entries = -(-part_lengths // ENTRY_WORDS)
+        parts = owners_of(n_entries)
+        self.item_of_entry = item_of_part[parts]
+        even_lengths = (part_lengths[parts] + ranges(0, n_entries)) // n_entries[parts]
+        places, idfs = ranges(self.offsets[item_of_part], part_lengths), idf(terms["n"].to_numpy(), n_items)
+        self.index = Bm25Index(self.terms.get_indexer(self.words[places]), even_lengths, idfs, mean_length)
+
+        runs, owners = _runs_within(self.words, lengths, rule.run_words)
+        distinct, counts = np.unique(runs, return_counts=True)
+        self.runs, self.run_offsets, self.item_of_run = pd.Index(distinct), offsets_of(counts), owners[np.argsort(runs)]
+        self.shortest_entry = lengths.copy()
+        np.minimum.at(self.shortest_entry, self.item_of_entry, even_lengths)
 
     def leaks_in(self, text: Column) -> Column:
         def search(texts: pa.Array) -> pa.Array:
@@ -121,18 +143,52 @@ class _LeakFinder:
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words.alphanumeric(texts)
         hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-        for text, scores in self._retrieve(words, hashes).items():
-            runs = np.sort(ngram_hashes(hashes[words.offsets[text] : words.offsets[text + 1]], self.rule.run_words))
-            for item, score in scores.items():
-                if len(runs) and (overlaps := self._verify(item, runs)):
-                    leaks[text].append((self.item_ids[item], min(score, 1.0), *overlaps))
+        found = {text << 32 | item: overlaps for text, item, overlaps in self._quoted(words, hashes)}
+        keys = np.fromiter(found, np.int64)
+        for key, score in zip(keys, self._scores(words, hashes, keys)):
+            leaks[key >> 32].append((self.item_ids[key & 0xFFFFFFFF], min(score, 1.0), *found[key]))
         return leaks
 
-    def _retrieve(self, words: Words, hashes: np.ndarray) -> dict[int, dict[int, float]]:
-        """For each text with a match, the best score of each item that one of its passages retrieves."""
-        terms = self.terms.get_indexer(hashes)
-        places = np.flatnonzero(terms >= 0)
-        texts, terms = words.owners[places], terms[places]
+    def _quoted(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, Overlaps]]:
+        """Every (text, item, overlaps) that ``_verify`` accepts."""
+        for text, items in self._candidates(words, hashes):
+            runs = np.sort(ngram_hashes(hashes[words.offsets[text] : words.offsets[text + 1]], self.rule.run_words))
+            for item in items:
+                if overlaps := self._verify(item, runs):
+                    yield text, item, overlaps
+
+    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text with the items that would have leaked if the runs they share with it had no word in common."""
+        rule = self.rule
+        runs, texts = _runs_within(hashes, words.counts, rule.run_words)
+        runs = self.runs.get_indexer(runs)
+        pairs = np.unique((texts << 32 | runs)[runs >= 0])
+        starts = run_starts(pairs >> 32)
+        for text, shared in zip(pairs[starts] >> 32, np.split(pairs & 0xFFFFFFFF, starts[1:])):
+            postings = ranges(self.run_offsets[shared], self.run_offsets[shared + 1] - self.run_offsets[shared])
+            items, counts = np.unique(self.item_of_run[postings], return_counts=True)
+            possible = counts * rule.run_words / self.shortest_entry[items] >= rule.min_overlap
+            if possible.any():
+                yield text, items[possible]
+
+    def _scores(self, words: Words, hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """For each ``text << 32 | item``, the best score of one of the item's entries in one of the text's passages."""
+        best, wanted = np.zeros(len(keys)), pd.Index(keys)
+        for threshold in (self.rule.min_bm25, 0.0):
+            if best.all():
+                break
+            for texts, items, scores in self._retrieve(words, hashes, keys[best == 0] >> 32, threshold):
+                places = wanted.get_indexer(texts << 32 | items)
+                np.maximum.at(best, places[places >= 0], scores[places >= 0])
+        return best
+
+    def _retrieve(self, words: Words, hashes: np.ndarray, texts: np.ndarray, threshold: float) -> Iterator[Matches]:
+        """Batches of (text, item, score), for each passage of these texts and entry that reach ``threshold``."""
+        texts = np.unique(texts)
+        places = ranges(words.offsets[texts], words.counts[texts])
+        terms = self.terms.get_indexer(hashes[places])
+        places, terms = places[terms >= 0], terms[terms >= 0]
+        texts = words.owners[places]
         n_passages = np.maximum((words.counts - 1) // ENTRY_WORDS, 1)
         last = (np.cumsum(n_passages) - 1)[texts]
         first = last - n_passages[texts] + 1
@@ -141,13 +197,11 @@ class _LeakFinder:
         pairs = np.sort(np.concatenate([passage << 32 | terms for passage in passages]))
         pairs = pairs[run_starts(pairs)]
 
-        best, text_of_passage = defaultdict(dict), owners_of(n_passages)
-        for found, entries, scores in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self.rule.min_bm25):
-            for text, item, score in zip(text_of_passage[found], self.item_of_entry[entries], scores):
-                best[text][item] = max(score, best[text].get(item, 0))
-        return best
+        text_of_passage = owners_of(n_passages)
+        for found, entries, scores in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold):
+            yield text_of_passage[found], self.item_of_entry[entries], scores
 
-    def _verify(self, item: int, runs: np.ndarray) -> list[float | None] | None:
+    def _verify(self, item: int, runs: np.ndarray) -> Overlaps | None:
         """The overlaps of question and answer with a document that has these sorted runs, if they make a leak."""
         words, rule = self.words[self.offsets[item] : self.offsets[item + 1]], self.rule
         own = ngram_hashes(words, rule.run_words)

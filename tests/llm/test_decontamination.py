@@ -56,6 +56,45 @@ def test_quoted_items_are_found_anywhere_and_clean_texts_are_left(spark, index_w
     assert found[cases.index((pairs[2][0], [2]))].leaks[0][2:] == (1, 0)
 
 
+def test_a_short_question_is_found_without_its_long_answer(spark):
+    rng = random.Random(3)
+    items = [(number, prose(rng, 9), prose(rng, 50)) for number in range(5)]
+    found = by_id(with_leaks(numbered(spark, [f"{prose(rng, 90)} {items[2][1]}"]), items_of(spark, items)))
+    assert [tuple(leak) for leak in found[0].leaks] == [pytest.approx((2, 1, 1, 0))]
+
+
+def has_leaked(text, question, answer):
+    """The default rule, applied directly to one text and one item."""
+    n_question, item = len(question.split()), f"{question} {answer}".split()
+
+    def shared(n):
+        return [at for at in range(len(item) - n + 1) if f" {' '.join(item[at : at + n])} " in f" {text} "]
+
+    overlapping = np.isin(range(len(item)), [at + step for at in shared(3) for step in range(3)])
+    parts = [overlapping[:n_question], overlapping]
+    return any(len(part) >= 8 and part.mean() >= 0.6 for part in parts)
+
+
+def test_the_search_finds_what_verifying_every_item_does(spark):
+    rng, texts = random.Random(4), []
+    sizes = [(n_question, n_answer) for n_question in (5, 8, 12, 40, 150) for n_answer in (0, 4, 50, 120)]
+    items = [(number, *[prose(rng, n) for n in size]) for number, size in enumerate(sizes)]
+    for _, question, answer in items * 10:
+        quoted, step = rng.choice([question, answer, f"{question} {answer}"]).split(), rng.choice([3, 5, 12, 20])
+        pieces = [" ".join(quoted[at : at + step]) for at in range(0, len(quoted), step) if rng.random() < 0.75]
+        texts.append(" ".join(f"{piece} {prose(rng, rng.choice([1, 130]))}" for piece in pieces))
+    expected = [[number for number, *parts in items if has_leaked(text, *parts)] for text in texts]
+
+    def leaks(rule):
+        found = by_id(with_leaks(numbered(spark, texts), items_of(spark, items), rule))
+        return [found[number].leaks for number in range(len(texts))]
+
+    found, unpruned = leaks(LeakRule()), leaks(LeakRule(min_bm25=0))
+    assert any(expected) and not all(expected) and [[leak.item_id for leak in own] for own in found] == expected
+    scores = [leak.bm25 for own in found for leak in own]
+    assert 0 < min(scores) < 0.5 and scores == pytest.approx([leak.bm25 for own in unpruned for leak in own])
+
+
 def test_clean_rows_stay_unchanged_and_are_never_shuffled(spark):
     item = "one two three four five six seven eight nine"
     docs = with_clashing_columns(documents(spark, [(1, "clean"), (1, "clean"), (None, None), (2, item)]))
