@@ -37,8 +37,10 @@ class LeakRule:
     """When a document counts as holding an item.
 
     An item's word *overlaps* if it lies in a run of ``run_words`` words that the document has too. The item has
-    leaked if ``min_overlap`` of its question overlaps, or of its question and answer together; either must have at
-    least ``min_words`` words, since fewer occur by chance.
+    leaked if ``min_overlap`` of its question overlaps, or of its question and answer together, or of one entry of
+    either; that part must have at least ``min_words`` words, since fewer occur by chance. It has also leaked if the
+    document has ``verbatim_words`` of its words in a row. An item under ``min_words`` words has leaked if they are
+    exactly the words of a whole line, or of several consecutive ones.
 
     A leak's score is the largest share of an entry's best possible BM25 score that a passage gets. Scores under
     ``min_bm25`` take a second, slower search, and ``index_words`` bounds one index; neither affects any result.
@@ -49,6 +51,11 @@ class LeakRule:
     min_overlap: float = 0.6
     min_words: int = 8
     index_words: int = 500_000
+    verbatim_words: int = 13
+
+    def __post_init__(self) -> None:
+        if self.verbatim_words < self.run_words:
+            raise ValueError("verbatim_words must be at least run_words.")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()
 def _search_all_indexes(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     words, word_hashes = F.concat("question", "answer"), F.arrow_udf(_word_hashes, "ARRAY<BIGINT>")
     hashed = [word_hashes(document_text(name)).alias(name) for name in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *hashed).where(F.size(words) >= rule.min_words)
+    items = items.select(F.col("item_id").cast("long"), *hashed).where(F.size(words) > 0)
     items = store(items.select("item_id", words.alias("words"), F.size("question").alias("n_question")).distinct())
     length = F.size("words")
     n_items, n_words, n_entries = items.agg(F.count("*"), F.sum(length), F.sum(F.ceil(length / ENTRY_WORDS))).first()
@@ -110,6 +117,12 @@ def _runs_within(hashes: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.nd
     return runs[inside], owners[inside]
 
 
+def _shared(words: np.ndarray, n: int, runs: np.ndarray) -> np.ndarray:
+    """The places at which ``n`` consecutive words are among these sorted runs."""
+    own = ngram_hashes(words, n)
+    return np.flatnonzero(np.searchsorted(runs, own) < np.searchsorted(runs, own, "right"))
+
+
 class _LeakFinder:
     """The index of some items, with their words for verification."""
 
@@ -120,13 +133,17 @@ class _LeakFinder:
 
         lengths = np.diff(self.offsets)
         asked = np.flatnonzero((self.n_question >= rule.min_words) & (self.n_question < lengths))
-        item_of_part, part_lengths = np.append(np.arange(len(items)), asked), np.append(lengths, self.n_question[asked])
+        item_of_part = np.insert(np.arange(len(items)), asked, asked)
+        part_lengths = np.insert(lengths, asked, self.n_question[asked])
         n_entries = -(-part_lengths // ENTRY_WORDS)
         parts = owners_of(n_entries)
         self.item_of_entry = item_of_part[parts]
         even_lengths = (part_lengths[parts] + ranges(0, n_entries)) // n_entries[parts]
         places, idfs = ranges(self.offsets[item_of_part], part_lengths), idf(terms["n"].to_numpy(), n_items)
         self.index = Bm25Index(self.terms.get_indexer(self.words[places]), even_lengths, idfs, mean_length)
+        starts = places[offsets_of(even_lengths)[:-1]] - self.offsets[self.item_of_entry]
+        self.entry_spans = np.column_stack([starts, starts + even_lengths])
+        self.entry_offsets = offsets_of(np.bincount(self.item_of_entry))
 
         runs, owners = _runs_within(self.words, lengths, rule.run_words)
         distinct, counts = np.unique(runs, return_counts=True)
@@ -134,6 +151,12 @@ class _LeakFinder:
         self.shortest_entry = lengths.copy()
         np.minimum.at(self.shortest_entry, self.item_of_entry, even_lengths)
 
+        # By number of words, then by the hash of those words.
+        self.short_items: dict[int, dict[int, list[int]]] = {}
+        for item in np.flatnonzero(lengths < max(rule.min_words, rule.run_words)):
+            own = self.words[self.offsets[item] : self.offsets[item + 1]]
+            self.short_items.setdefault(len(own), {}).setdefault(ngram_hashes(own, len(own)).item(), []).append(item)
+
     def leaks_in(self, text: Column) -> Column:
         def search(texts: pa.Array) -> pa.Array:
             return pa.array([leaks for rows in text_slices(texts) for leaks in self._search(texts[rows])], _ARROW_LEAKS)
@@ -150,15 +173,29 @@ class _LeakFinder:
         return leaks
 
     def _quoted(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, Overlaps]]:
-        """Every (text, item, overlaps) that ``_verify`` accepts."""
+        """The (text, item, overlaps) of every leak."""
         for text, items in self._candidates(words, hashes):
-            runs = np.sort(ngram_hashes(hashes[words.offsets[text] : words.offsets[text + 1]], self.rule.run_words))
+            own = hashes[words.offsets[text] : words.offsets[text + 1]]
+            runs, long_runs = (np.sort(ngram_hashes(own, n)) for n in (self.rule.run_words, self.rule.verbatim_words))
             for item in items:
-                if overlaps := self._verify(item, runs):
+                if overlaps := self._verify(item, runs, long_runs):
                     yield text, item, overlaps
+        if self.short_items:
+            yield from self._whole_lines(words, hashes)
+
+    def _whole_lines(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, Overlaps]]:
+        """The (text, item, overlaps) wherever a short item reaches from the start of a line to the end of one."""
+        breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
+        bounds, owners = np.union1d(words.offsets, np.searchsorted(words.starts, breaks)), words.owners
+        for length, items in self.short_items.items():
+            starts = bounds[np.isin(bounds + length, bounds)]
+            starts = starts[owners[starts] == owners[starts + length - 1]]
+            for text, line in zip(owners[starts], ngram_hashes(hashes, length)[starts].tolist()):
+                for item in items.get(line, ()):
+                    yield text, item, self._overlaps(item, np.ones(length, bool))
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text with the items that would have leaked if the runs they share with it had no word in common."""
+        """Each text with the items that share enough runs with it to have leaked, however those runs may lie."""
         rule = self.rule
         runs, texts = _runs_within(hashes, words.counts, rule.run_words)
         runs = self.runs.get_indexer(runs)
@@ -167,7 +204,8 @@ class _LeakFinder:
         for text, shared in zip(pairs[starts] >> 32, np.split(pairs & 0xFFFFFFFF, starts[1:])):
             postings = ranges(self.run_offsets[shared], self.run_offsets[shared + 1] - self.run_offsets[shared])
             items, counts = np.unique(self.item_of_run[postings], return_counts=True)
-            possible = counts * rule.run_words / self.shortest_entry[items] >= rule.min_overlap
+            at_most = counts * rule.run_words
+            possible = (at_most / self.shortest_entry[items] >= rule.min_overlap) | (at_most >= rule.verbatim_words)
             if possible.any():
                 yield text, items[possible]
 
@@ -201,14 +239,17 @@ class _LeakFinder:
         for found, entries, scores in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold):
             yield text_of_passage[found], self.item_of_entry[entries], scores
 
-    def _verify(self, item: int, runs: np.ndarray) -> Overlaps | None:
+    def _verify(self, item: int, runs: np.ndarray, long_runs: np.ndarray) -> Overlaps | None:
         """The overlaps of question and answer with a document that has these sorted runs, if they make a leak."""
         words, rule = self.words[self.offsets[item] : self.offsets[item + 1]], self.rule
-        own = ngram_hashes(words, rule.run_words)
         overlapping = np.zeros(len(words), bool)
-        shared = np.flatnonzero(runs.take(np.searchsorted(runs, own), mode="clip") == own)
-        overlapping[shared[:, None] + np.arange(rule.run_words)] = True
-        question, answer = np.split(overlapping, [self.n_question[item]])
-        if any(len(part) >= rule.min_words and part.mean() >= rule.min_overlap for part in (question, overlapping)):
-            return [part.mean() if len(part) else None for part in (question, answer)]
+        overlapping[_shared(words, rule.run_words, runs)[:, None] + np.arange(rule.run_words)] = True
+        spans = self.entry_spans[self.entry_offsets[item] : self.entry_offsets[item + 1]]
+        parts = overlapping[: self.n_question[item]], overlapping, *[overlapping[start:stop] for start, stop in spans]
+        enough = any(len(part) >= rule.min_words and part.mean() >= rule.min_overlap for part in parts)
+        if enough or len(_shared(words, rule.verbatim_words, long_runs)):
+            return self._overlaps(item, overlapping)
         return None
+
+    def _overlaps(self, item: int, overlapping: np.ndarray) -> Overlaps:
+        return [part.mean() if len(part) else None for part in np.split(overlapping, [self.n_question[item]])]

@@ -44,8 +44,11 @@ def test_quoted_items_are_found_anywhere_and_clean_texts_are_left(spark, index_w
     items = [*[(number, *pair) for number, pair in enumerate(pairs)], (0, *pairs[0]), (50, None, None), (51, "ba", "")]
     whole, words = [" ".join(pair) for pair in pairs], pairs[3][0].split()
     cases = [(f"{prose(rng, at)} {whole[at % 21]} {prose(rng, at % 3 * 70)}", [at % 21]) for at in range(200)]
-    cases += [(prose(rng, 400), []) for _ in range(30)] + [(None, []), ("", []), ("ba", [])]
-    cases += [(whole[1].upper().replace(" ", " —\n"), [1]), (edited(rng, whole[20], 25), [20]), (pairs[2][0], [2])]
+    cases += [(prose(rng, 400), []) for _ in range(30)] + [(None, []), ("", []), ("ba", [51]), ("ba be", [])]
+    # With each word on a line of its own, one line is the whole of item 51.
+    assert "ba" in whole[1].split()
+    cases += [(whole[1].upper().replace(" ", " —\n"), [1, 51]), (whole[1].upper().replace(" ", " — "), [1])]
+    cases += [(edited(rng, whole[20], 25), [20]), (pairs[2][0], [2])]
     cases += [(" ".join(reversed(words)), []), (pairs[4][1], [])]
     cases += [(f"{whole[6]} {prose(rng, 100_000)} {whole[5]}", [5, 6])]
 
@@ -63,6 +66,27 @@ def test_a_short_question_is_found_without_its_long_answer(spark):
     assert [tuple(leak) for leak in found[0].leaks] == [pytest.approx((2, 1, 1, 0))]
 
 
+def leaked_ids(spark, texts, items):
+    found = by_id(with_leaks(numbered(spark, texts), items_of(spark, items)))
+    return [[leak.item_id for leak in found[number].leaks] for number in range(len(texts))]
+
+
+def test_part_of_a_long_item_is_a_leak(spark):
+    words = [f"w{number}" for number in range(300)]
+    one_entry_with_gaps = [word if number % 10 else "gap" for number, word in enumerate(words[:60])]
+    quotes = [words[70:220], one_entry_with_gaps, words[115:128], words[115:127], words[115:124] + words[121:130]]
+    texts = [" ".join(quote) for quote in quotes]
+    assert leaked_ids(spark, texts, [(1, " ".join(words), "yes")]) == [[1], [1], [1], [], []]
+
+
+def test_short_items_are_matched_against_whole_lines(spark):
+    items = [(1, "Who rules Zembla?", "Nobody."), (2, "Who rules Zembla? Nobody.", None), (3, None, "Zembla")]
+    cases = [("Quiz\r\nWHO rules Zembla — nobody!\r\nEnd", [1, 2]), ("Who rules Zembla?\nNobody.", [1, 2])]
+    cases += [("So who rules Zembla? Nobody.", []), ("Who rules Zembla? Nobody knows.", []), ("a\nZembla\n", [3])]
+    cases += [("Who rules Zembla?", []), ("Nobody.", []), (None, [])]
+    assert leaked_ids(spark, [text for text, _ in cases], items) == [ids for _, ids in cases]
+
+
 def has_leaked(text, question, answer):
     """The default rule, applied directly to one text and one item."""
     n_question, item = len(question.split()), f"{question} {answer}".split()
@@ -72,7 +96,8 @@ def has_leaked(text, question, answer):
 
     overlapping = np.isin(range(len(item)), [at + step for at in shared(3) for step in range(3)])
     parts = [overlapping[:n_question], overlapping]
-    return any(len(part) >= 8 and part.mean() >= 0.6 for part in parts)
+    entries = [entry for part in parts for entry in np.array_split(part[::-1], -(-len(part) // 64))]
+    return bool(shared(13)) or any(len(part) >= 8 and part.mean() >= 0.6 for part in parts + entries)
 
 
 def test_the_search_finds_what_verifying_every_item_does(spark):
