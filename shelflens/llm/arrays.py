@@ -55,6 +55,18 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def sums_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's values."""
+    order = keys.argsort()
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+
+
+def list_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The exact sum of each of consecutive lists of integers."""
+    return np.diff(offsets_of(values)[offsets])
+
+
 def bounded_slices(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose costs sum to at most ``budget``. A costlier item is a slice of its own."""
     totals, start = offsets_of(costs), 0

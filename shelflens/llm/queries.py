@@ -13,16 +13,22 @@ from shelflens.llm.line_dedup import dedup_lines
 from shelflens.llm.mixing import Recipe, fit_mixture, with_draws
 from shelflens.llm.near_duplicates import near_duplicate_classes
 from shelflens.llm.neighbours import build_index
+from shelflens.llm.pair_index import build_pair_index
+from shelflens.llm.periodic_runs import find_runs
+from shelflens.llm.quality import fit_quality, score_quality
 from shelflens.llm.repeats import remove_repeats
 from shelflens.llm.sharding import assign_shards
 from shelflens.llm.tables import read_table
+from shelflens.llm.token_alignment import TokenizerPair
 from shelflens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 N_SHARDS = 16
 TOXICITY_THRESHOLD = 0.3
+QUALITY_THRESHOLD = 0.3
 # Large sources, languages and topics give way to small ones: shares follow the square roots of their sizes.
 BALANCED_RECIPE = Recipe({"source": None, "lang": None, "topic": None})
 VOCABULARY_FILE = "piece_bpe_32k.model"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -112,3 +118,41 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was in the fifth held out of training."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
+    scored = score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how common its links are in the corpus.
+
+    ``tokenizer_dir`` holds both files; by default, it is the folder that ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizers = TokenizerPair.from_files(os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, VOCABULARY_FILE))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = build_pair_index(_texts(spark, data_dir), tokenizers, details=[digest]).scores()
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the one that repeats most often, and digests of runs and rest."""
+    strongest = F.reduce(
+        "runs",
+        F.get("runs", 0),
+        lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
+    )
+    listing = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    return find_runs(docs).withColumn("strongest", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period AS exponent_milli"),
+        F.sha2(F.array_join(listing, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

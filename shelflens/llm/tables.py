@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelflens.llm.arrays import Columns, gathered, sorted_groups
 from shelflens.operators.joins import join_lookup
+from shelflens.session import session_settings
 from shelflens.sizing import shuffle_width
 from shelflens.sources.tables import table_path
 from shelflens.workspace import scratch_folder
@@ -28,12 +29,9 @@ def store(frame: DataFrame) -> DataFrame:
     The shuffle files that led to it can never be needed again, and are released at once.
     """
     spark = frame.sparkSession
-    path, before = scratch_folder(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = scratch_folder(spark, "corpus")
+    with session_settings(spark, {_RELEASE_SHUFFLES: "true"}):
         frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

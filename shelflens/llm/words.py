@@ -1,4 +1,4 @@
-"""Splitting a batch of texts into lower-case words, each known by a 64-bit hash."""
+"""Splitting a batch of texts into words, each known by a 64-bit hash."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelflens.llm.arrays import GOLDEN, bytes_of, eight_bytes_at, mix, offsets_of, owners_of, ranges
+from shelflens.llm.arrays import GOLDEN, as_binaries, bytes_of, eight_bytes_at, mix, offsets_of, owners_of, ranges
 
 _NON_ASCII_SIGN = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -24,14 +24,19 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def between_spaces(cls, texts: pa.Array) -> Words:
+    def verbatim(cls, texts: pa.Array) -> Words:
         """Words are whatever lies between ASCII white space, punctuation included."""
-        data, bounds = bytes_of(pc.utf8_lower(texts))
+        data, bounds = bytes_of(texts)
         return cls._runs(data, bounds, (data != ord(" ")) & ~_between(data, "\t", "\r"))
 
+    @classmethod
+    def between_spaces(cls, texts: pa.Array) -> Words:
+        """The ``verbatim`` words in lower case."""
+        return cls.verbatim(pc.utf8_lower(texts))
+
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> Words:
-        """Words are runs of letters and digits, of any script."""
+        """Words are runs of letters and digits, of any script, in lower case."""
         data, bounds = bytes_of(_without_non_ascii_signs(pc.utf8_lower(texts)))
         return cls._runs(data, bounds, (data > 127) | _between(data, "a", "z") | _between(data, "0", "9"))
 
@@ -53,6 +58,11 @@ class Words:
         """The text of each word."""
         return owners_of(self.counts)
 
+    def spellings(self) -> pa.Array:
+        """Each word's bytes."""
+        words_and_gaps = as_binaries(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        return words_and_gaps.take(2 * np.arange(len(self.starts)))
+
     def hashes(self) -> np.ndarray:
         """Each word's hash: the sum of the hashes of its eight-byte cells, which depend on their place."""
         cells, lengths = eight_bytes_at(self.data), self.ends - self.starts
