@@ -56,9 +56,11 @@ class PairIndex:
     pairs: DataFrame
 
     def scores(self) -> DataFrame:
-        """``documents`` with ``n_best``, its links of a best pair, and ``count_sum``, its links' ``n_docs`` added up."""
-        counted = join_lookup(self.postings, self.pairs, _PAIR)
-        dealt = counted.select(F.xxhash64("segment").alias("lot"), "segment", "planes", "n_docs", "is_best")
+        """``documents`` with ``n_best``, the links of best pairs, and ``count_sum``, the sum of links' ``n_docs``."""
+        # Only the keys travel to their counts. The planes meet those in their segment, and so are shuffled once.
+        counts = join_lookup(self.postings.select("segment", *_PAIR), self.pairs.drop("n_links"), _PAIR)
+        both = counts.unionByName(self.postings.drop("bitmap"), allowMissingColumns=True)
+        dealt = both.withColumn("lot", F.xxhash64("segment"))
         sums = apply_to_groups(dealt, "lot", _score_segment, "segment LONG, number LONG, n_best LONG, count_sum LONG")
         return self.documents.join(sums, _PLACE, "left").fillna(0, ["n_best", "count_sum"]).drop(*_PLACE)
 
@@ -130,14 +132,17 @@ def _rows(segment: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(length, field.type)) for field in _ROWS], schema=_ROWS)
 
 
-def _score_segment(postings: pa.RecordBatch) -> Columns:
-    n_best, count_sum = np.zeros((2, MAX_DOCUMENTS), np.int64)
-    for rows in text_slices(postings["planes"]):
-        pairs, numbers, n_links = Bitmaps.from_arrow(postings["planes"][rows]).members()
-        np.add.at(n_best, numbers, n_links * postings["is_best"][rows].to_numpy(zero_copy_only=False)[pairs])
-        np.add.at(count_sum, numbers, n_links * postings["n_docs"][rows].to_numpy()[pairs])
+def _score_segment(rows: pa.RecordBatch) -> Columns:
+    """Each pair has one row with its planes and one with its counts."""
+    rows = rows.sort_by([(name, "ascending") for name in _PAIR])
+    planes, n_best, count_sum = rows["planes"].drop_null(), *np.zeros((2, MAX_DOCUMENTS), np.int64)
+    is_best, n_docs = (rows[name].drop_null().to_numpy(zero_copy_only=False) for name in ("is_best", "n_docs"))
+    for some in text_slices(planes):
+        pairs, numbers, n_links = Bitmaps.from_arrow(planes[some]).members()
+        np.add.at(n_best, numbers, n_links * is_best[some][pairs])
+        np.add.at(count_sum, numbers, n_links * n_docs[some][pairs])
     linked = np.flatnonzero(count_sum)
-    segment = np.full(len(linked), postings["segment"][0].as_py())
+    segment = np.full(len(linked), rows["segment"][0].as_py())
     return {"segment": segment, "number": linked, "n_best": n_best[linked], "count_sum": count_sum[linked]}
 
 
