@@ -26,16 +26,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelflens.llm.arrays import Columns, bounded_slices, text_slices
 from shelflens.llm.bitmaps import MAX_DOCUMENTS, Bitmaps
 from shelflens.llm.tables import apply_to_groups, document_text, store
-from shelflens.llm.token_alignment import Alignment, TokenizerPair
+from shelflens.llm.token_alignment import SIZES, Alignment, TokenizerPair
 from shelflens.operators.joins import join_lookup
 from shelflens.sizing import broadcast_small
 
-_SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _PAIR, _PLACE = ["a_id", "b_id"], ["segment", "number"]
 # Documents and postings are written by the same task into one table, so a retry cannot number them differently.
 _ROWS = pa.schema(
     {
-        **dict.fromkeys([*_PLACE, "doc_id", *_SIZES, *_PAIR, "n_docs"], pa.int64()),
+        **dict.fromkeys([*_PLACE, "doc_id", *SIZES, *_PAIR, "n_docs"], pa.int64()),
         "groups": pa.string(),
         **dict.fromkeys(["bitmap", "planes"], pa.binary()),
     }
@@ -91,7 +90,7 @@ def build_pair_index(
     shared = broadcast_small(docs.sparkSession, vars(tokenizers), n_bytes, "tokenizer files")
     texts = docs.select(F.col("doc_id").cast("long"), document_text().alias("text"))
     rows = texts.mapInArrow(partial(_index, tokenizers=shared, segment_bytes=segment_bytes), from_arrow_schema(_ROWS))
-    described = F.when(F.col("number").isNotNull(), F.struct("doc_id", *_SIZES, *details)).alias("document")
+    described = F.when(F.col("number").isNotNull(), F.struct("doc_id", *SIZES, *details)).alias("document")
     rows = store(rows.select(*_PLACE, described, *_PAIR, "n_docs", "n_links", "bitmap", "planes"))
 
     postings = rows.where("number IS NULL")

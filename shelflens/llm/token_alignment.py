@@ -7,9 +7,9 @@ spaces, and each distinct word of a batch is encoded and aligned once.
 
 from __future__ import annotations
 
-import os
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -24,6 +25,7 @@ from shelflens.llm.arrays import (
     as_binaries,
     as_lists,
     bytes_of,
+    elements_of,
     list_sums,
     offsets_of,
     owners_of,
@@ -32,8 +34,14 @@ from shelflens.llm.arrays import (
     text_slices,
 )
 
+SIZES = ("n_a", "n_b", "n_groups", "n_links")
+
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# How the byte-level pre-tokenizer cuts a text before any merge.
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The end of the Latin, Greek and Cyrillic blocks. Beyond it, libraries differ on which characters are letters.
+_LAST_SETTLED_CHARACTER = "\u04ff"
 # A space after a visible ASCII character or a two-byte letter, none of which is white space.
 _WORD_BREAK = re.compile(rb"(?:[\x21-\x7E]|[\xC3-\xDF].) ")
 
@@ -42,7 +50,7 @@ _WORD_BREAK = re.compile(rb"(?:[\x21-\x7E]|[\xC3-\xDF].) ")
 class Encoder:
     """``encode`` gives the ids of a space followed by each word, and ``spellings`` holds the bytes of each id."""
 
-    encode: Callable[[list[str]], Iterable[list[int]]]
+    encode: Callable[[list[str]], list[list[int]]]
     spellings: pa.Array
 
     def __post_init__(self) -> None:
@@ -50,11 +58,8 @@ class Encoder:
             raise ValueError("Vocabularies with tokens that span several words are not supported.")
 
     def tokens(self, words: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int64()))]
-        for rows in text_slices(words):
-            ids = list(self.encode(words[rows].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()))
-            parts.append(as_lists(np.fromiter(chain.from_iterable(ids), np.int64), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+        ids = self.encode(words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        return as_lists(np.fromiter(chain.from_iterable(ids), np.int64), offsets_of(list(map(len, ids))))
 
     def spells(self, tokens: pa.ListArray, words: pa.Array) -> np.ndarray:
         """Whether each word's tokens make up exactly a space and the word."""
@@ -82,20 +87,36 @@ class TokenizerPair:
 
 
 def _byte_level_encoder(definition: str) -> Encoder:
-    # A task has one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """tiktoken is several times faster on single words, and gets those on which it is bound to agree."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     shifted = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
     entries = (tokenizer.id_to_token(number) or "" for number in range(tokenizer.get_vocab_size()))
+    spellings = [entry.translate(shifted).encode("latin-1", "replace") for entry in entries]
+
+    def by_rules(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    by_ranks = by_rules
+    if _ids_are_ranks(json.loads(tokenizer.to_str())):
+        ranks = {spelling: number for number, spelling in enumerate(spellings)}
+        by_ranks = tiktoken.Encoding("A", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(word: str) -> list[int]:
+        return (by_ranks if word.isascii() or max(word) <= _LAST_SETTLED_CHARACTER else by_rules)(" " + word)
 
-    def encode(words: list[str]) -> Iterable[list[int]]:
-        encodings = tokenizer.encode_batch_fast([" " + word for word in words], add_special_tokens=False)
-        return (encoding.ids for encoding in encodings)
+    return Encoder(lambda words: list(map(encode, words)), pa.array(spellings))
 
-    return Encoder(encode, pa.array([entry.translate(shifted).encode("latin-1", "replace") for entry in entries]))
+
+def _ids_are_ranks(definition: dict) -> bool:
+    """Whether a tokenizer is plain byte-level BPE, whose ids follow the order of its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not definition["normalizer"]
+    merged = [model["vocab"].get("".join(parts), -1) for parts in model.get("merges", [])]
+    in_order = merged == list(range(256, 256 + len(merged))) and len(merged) > 0
+    return plain and in_order and all(token["special"] for token in definition["added_tokens"])
 
 
 def _sentencepiece_encoder(model: bytes) -> Encoder:
@@ -118,32 +139,22 @@ class Alignment:
     def __init__(self, texts: pa.Array, encoders: tuple[Encoder, Encoder]) -> None:
         occurrences, offsets = _cut_into_words(texts)
         words, self._words = occurrences.dictionary, occurrences.indices.to_numpy()
-        tokens = [encoder.tokens(words) for encoder in encoders]
-        faithful = np.logical_and(*[encoder.spells(own, words) for encoder, own in zip(encoders, tokens)])
+        parts = [_align_words(words[rows], encoders) for rows in [slice(0), *text_slices(words)]]
+        faithful, aligned = np.concatenate([own for own, _ in parts]), pa.concat_batches([own for _, own in parts])
         usable = list_sums(~faithful[self._words], offsets) == 0
         self._words = (np.cumsum(faithful) - 1)[self._words[np.repeat(usable, np.diff(offsets))]]
         self._offsets = offsets_of(np.diff(offsets) * usable)
 
-        tokens = [own.filter(faithful) for own in tokens]
-        ids = [own.flatten().to_numpy() for own in tokens]
-        ends = [encoder.ends(own) for encoder, own in zip(encoders, ids)]
-        cuts = np.intersect1d(*ends, assume_unique=True)
-        groups = [np.searchsorted(cuts, own) for own in ends]
-        first_groups = np.append(groups[0], len(cuts))[tokens[0].offsets.to_numpy()]
-
-        self._sizes = [*[own.value_lengths().to_numpy() for own in tokens], np.diff(first_groups)]
-        self._notation = _notation(ids, groups, offsets_of(self._sizes[0] + self._sizes[1]))
-        pairs, self._link_counts, first_links = _links(ids, groups, len(cuts))
-        self.pairs, self._link_pairs = np.unique(pairs, return_inverse=True)
-        self._link_offsets = first_links[first_groups]
-        self._sizes.append(list_sums(self._link_counts, self._link_offsets))
+        self._sizes, self._notation = {name: aligned[name].to_numpy() for name in SIZES}, aligned["groups"]
+        (pairs, self._link_offsets), (self._link_counts, _) = map(elements_of, (aligned["pairs"], aligned["counts"]))
+        self.pairs = np.sort(pc.unique(pairs))
+        self._link_pairs = pc.index_in(pairs, pa.array(self.pairs)).to_numpy().astype(np.int64)
 
     def describe(self, texts: slice) -> dict[str, np.ndarray | pa.Array]:
         """The numbers of tokens, groups and links of some texts, and their groups as ``a1,a2|b1;a3|b2,b3``."""
         words, offsets = self._words_of(texts)
-        sizes = [list_sums(own[words], offsets) for own in self._sizes]
-        groups = pc.binary_join(as_lists(self._notation.take(words), offsets), ";")
-        return {**dict(zip(("n_a", "n_b", "n_groups", "n_links"), sizes)), "groups": groups}
+        sizes = {name: list_sums(own[words], offsets) for name, own in self._sizes.items()}
+        return {**sizes, "groups": pc.binary_join(as_lists(self._notation.take(words), offsets), ";")}
 
     def links(self, texts: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct (place in ``pairs``, text) among some texts, and its number of links."""
@@ -178,6 +189,23 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(starts, bounds)
 
 
+def _align_words(words: pa.Array, encoders: tuple[Encoder, Encoder]) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Which words both tokenizers spell out, and for those their sizes, groups, linked pairs and links per pair."""
+    tokens = [encoder.tokens(words) for encoder in encoders]
+    faithful = np.logical_and(*[encoder.spells(own, words) for encoder, own in zip(encoders, tokens)])
+    ids, (a_offsets, b_offsets) = zip(*[elements_of(own.filter(faithful)) for own in tokens])
+    ends = [encoder.ends(own) for encoder, own in zip(encoders, ids)]
+    cuts = np.intersect1d(*ends, assume_unique=True)
+    groups = [np.searchsorted(cuts, own) for own in ends]
+    group_offsets = np.append(groups[0], len(cuts))[a_offsets]
+    pairs, counts, first_pairs = _links(ids, groups, len(cuts))
+    offsets = first_pairs[group_offsets]
+
+    sizes = np.diff(a_offsets), np.diff(b_offsets), np.diff(group_offsets), list_sums(counts, offsets)
+    columns = *sizes, _notation(ids, groups, a_offsets + b_offsets), as_lists(pairs, offsets), as_lists(counts, offsets)
+    return faithful, pa.record_batch(list(columns), [*SIZES, "groups", "pairs", "counts"])
+
+
 def _notation(ids: list[np.ndarray], groups: list[np.ndarray], word_offsets: np.ndarray) -> pa.Array:
     """Each word's groups, written out."""
     halves = np.concatenate([2 * groups[0], 2 * groups[1] + 1])
