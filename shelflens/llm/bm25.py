@@ -29,7 +29,7 @@ class Bm25Index:
     """Scores are relative: 1 is what an entry scores for a query that has all its terms."""
 
     def __init__(
-        self, terms: np.ndarray, lengths: np.ndarray, idfs: np.ndarray, mean_length: float, block_entries: int = 8
+        self, terms: np.ndarray, lengths: np.ndarray, idfs: np.ndarray, mean_length: float, block_entries: int = 4
     ):
         """``terms`` are the concatenated words of the entries, as places in ``idfs``."""
         self.n_entries, self.n_blocks = len(lengths), len(lengths) // block_entries + 1

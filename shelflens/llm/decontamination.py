@@ -1,14 +1,15 @@
-"""Finding test items in training documents: a check of word order finds them, and BM25 scores their passages.
+"""Finding test items in training documents: BM25 retrieves them, and a check of word order verifies them.
 
-No BM25 threshold retrieves every leak, since a quotation may be scattered or lack an item's rarest words. So the
-candidates come from an exact index of word runs. For scoring, each item, and its question alone, is indexed in
-entries of at most 64 words. Passages have 128 words and start every 64, so a quoted entry lies wholly inside one of
-them. The index travels with the tasks and the corpus is never shuffled. A benchmark too large for one index is
-split into several, with common term statistics, and the corpus passes each in turn.
+Each item, and its question alone, is indexed in *entries* of at most 64 words, and again in overlapping *snippets*
+of 24, on which a partial quotation scores well. Passages have 128 words and start every 64, so a quoted entry lies
+wholly inside one of them. Every passage is a query, block-max WAND retrieves all entries above the threshold, and
+only their items are verified. The index travels with the tasks and the corpus is never shuffled. A benchmark too
+large for one index is split into several, with common term statistics, and the corpus passes each in turn.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from shelflens.llm.tables import document_text, packed, store, unpacked
 from shelflens.llm.words import Words, ngram_hashes
 
 ENTRY_WORDS = 64
+# Any 13 words in a row lie within one snippet.
+SNIPPET_WORDS, SNIPPET_STEP = 24, 12
 
 _MEASURES = "bm25", "question_overlap", "answer_overlap"
 _LEAKS = f"ARRAY<STRUCT<item_id: BIGINT, {', '.join(f'{name}: DOUBLE' for name in _MEASURES)}>>"
@@ -36,17 +39,19 @@ Overlaps = list[float | None]
 class LeakRule:
     """When a document counts as holding an item.
 
-    An item's word *overlaps* if it lies in a run of ``run_words`` words that the document has too. The item has
-    leaked if ``min_overlap`` of its question overlaps, or of its question and answer together, or of one entry of
+    An item is *retrieved* if some passage gets ``min_bm25`` of the best possible BM25 score of one of its entries or
+    snippets. The largest such share is the leak's score. A lower threshold finds more widely scattered quotations.
+
+    A retrieved item's word *overlaps* if it lies in a run of ``run_words`` words that the document has too. The item
+    has leaked if ``min_overlap`` of its question overlaps, or of its question and answer together, or of one entry of
     either; that part must have at least ``min_words`` words, since fewer occur by chance. It has also leaked if the
     document has ``verbatim_words`` of its words in a row. An item under ``min_words`` words has leaked if they are
     exactly the words of a whole line, or of several consecutive ones.
 
-    A leak's score is the largest share of an entry's best possible BM25 score that a passage gets. Scores under
-    ``min_bm25`` take a second, slower search, and ``index_words`` bounds one index; neither affects any result.
+    ``index_words`` bounds one index, and affects no result.
     """
 
-    min_bm25: float = 0.5
+    min_bm25: float = 0.4
     run_words: int = 3
     min_overlap: float = 0.6
     min_words: int = 8
@@ -110,19 +115,20 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return as_lists(words.hashes().view(np.int64), words.offsets)
 
 
-def _runs_within(hashes: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the text of every ``n`` consecutive words of one text, for consecutive texts of these lengths."""
-    runs, owners = ngram_hashes(hashes, n), owners_of(lengths)
-    inside = np.flatnonzero(owners[: len(runs)] == owners[n - 1 :])
-    return runs[inside], owners[inside]
-
-
 def _shared(words: np.ndarray, n: int, runs: np.ndarray) -> np.ndarray:
     """The places at which ``n`` consecutive words are among these sorted runs."""
     own = ngram_hashes(words, n)
     return np.flatnonzero(np.searchsorted(runs, own) < np.searchsorted(runs, own, "right"))
 
 
+def _line_starts(words: Words) -> np.ndarray:
+    """Whether each word, or the place after the last one, begins a line or a text."""
+    starts = np.zeros(len(words.starts) + 1, bool)
+    breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
+    starts[words.offsets] = starts[np.searchsorted(words.starts, breaks)] = True
+    return starts
+
+
 class _LeakFinder:
     """The index of some items, with their words for verification."""
 
@@ -137,25 +143,21 @@ class _LeakFinder:
         part_lengths = np.insert(lengths, asked, self.n_question[asked])
         n_entries = -(-part_lengths // ENTRY_WORDS)
         parts = owners_of(n_entries)
-        self.item_of_entry = item_of_part[parts]
+        item_of_entry = item_of_part[parts]
         even_lengths = (part_lengths[parts] + ranges(0, n_entries)) // n_entries[parts]
-        places, idfs = ranges(self.offsets[item_of_part], part_lengths), idf(terms["n"].to_numpy(), n_items)
-        self.index = Bm25Index(self.terms.get_indexer(self.words[places]), even_lengths, idfs, mean_length)
-        starts = places[offsets_of(even_lengths)[:-1]] - self.offsets[self.item_of_entry]
+        places = ranges(self.offsets[item_of_part], part_lengths)
+        starts = places[offsets_of(even_lengths)[:-1]] - self.offsets[item_of_entry]
         self.entry_spans = np.column_stack([starts, starts + even_lengths])
-        self.entry_offsets = offsets_of(np.bincount(self.item_of_entry))
-
-        runs, owners = _runs_within(self.words, lengths, rule.run_words)
-        distinct, counts = np.unique(runs, return_counts=True)
-        self.runs, self.run_offsets, self.item_of_run = pd.Index(distinct), offsets_of(counts), owners[np.argsort(runs)]
-        self.shortest_entry = lengths.copy()
-        np.minimum.at(self.shortest_entry, self.item_of_entry, even_lengths)
+        self.entry_offsets = offsets_of(np.bincount(item_of_entry))
 
-        # By number of words, then by the hash of those words.
-        self.short_items: dict[int, dict[int, list[int]]] = {}
-        for item in np.flatnonzero(lengths < max(rule.min_words, rule.run_words)):
-            own = self.words[self.offsets[item] : self.offsets[item + 1]]
-            self.short_items.setdefault(len(own), {}).setdefault(ngram_hashes(own, len(own)).item(), []).append(item)
+        spare = lengths - SNIPPET_WORDS
+        n_snippets = np.where(spare > 0, -(-spare // SNIPPET_STEP) + 1, 0)
+        item_of_snippet, sizes = owners_of(n_snippets), np.full(n_snippets.sum(), SNIPPET_WORDS)
+        firsts = np.minimum(ranges(0, n_snippets) * SNIPPET_STEP, spare[item_of_snippet])
+        places = np.append(places, ranges(self.offsets[item_of_snippet] + firsts, sizes))
+        indexed, idfs = self.terms.get_indexer(self.words[places]), idf(terms["n"].to_numpy(), n_items)
+        self.index = Bm25Index(indexed, np.append(even_lengths, sizes), idfs, mean_length)
+        self.item_of_entry = np.append(item_of_entry, item_of_snippet)
 
     def leaks_in(self, text: Column) -> Column:
         def search(texts: pa.Array) -> pa.Array:
@@ -164,68 +166,27 @@ class _LeakFinder:
         return F.arrow_udf(search, _LEAKS)(text)
 
     def _search(self, texts: pa.Array) -> list[list[tuple]]:
-        words = Words.alphanumeric(texts)
-        hashes, leaks = words.hashes(), [[] for _ in range(len(texts))]
-        found = {text << 32 | item: overlaps for text, item, overlaps in self._quoted(words, hashes)}
-        keys = np.fromiter(found, np.int64)
-        for key, score in zip(keys, self._scores(words, hashes, keys)):
-            leaks[key >> 32].append((self.item_ids[key & 0xFFFFFFFF], min(score, 1.0), *found[key]))
+        words, rule = Words.alphanumeric(texts), self.rule
+        hashes, retrieved = words.hashes(), defaultdict(dict)
+        for matches in self._retrieve(words, hashes):
+            for text, item, score in zip(*[column.tolist() for column in matches]):
+                retrieved[text][item] = max(min(score, 1.0), retrieved[text].get(item, 0.0))
+
+        leaks, line_starts = [[] for _ in range(len(texts))], _line_starts(words)
+        for text, scores in retrieved.items():
+            first, last = words.offsets[text : text + 2]
+            own, own_lines = hashes[first:last], line_starts[first : last + 1]
+            runs = [np.sort(ngram_hashes(own, n)) for n in (rule.run_words, rule.verbatim_words)]
+            for item, score in scores.items():
+                is_short = self.offsets[item + 1] - self.offsets[item] < max(rule.min_words, rule.run_words)
+                if overlaps := self._verify_lines(item, own, own_lines) if is_short else self._verify(item, *runs):
+                    leaks[text].append((self.item_ids[item], score, *overlaps))
         return leaks
 
-    def _quoted(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, Overlaps]]:
-        """The (text, item, overlaps) of every leak."""
-        for text, items in self._candidates(words, hashes):
-            own = hashes[words.offsets[text] : words.offsets[text + 1]]
-            runs, long_runs = (np.sort(ngram_hashes(own, n)) for n in (self.rule.run_words, self.rule.verbatim_words))
-            for item in items:
-                if overlaps := self._verify(item, runs, long_runs):
-                    yield text, item, overlaps
-        if self.short_items:
-            yield from self._whole_lines(words, hashes)
-
-    def _whole_lines(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, Overlaps]]:
-        """The (text, item, overlaps) wherever a short item reaches from the start of a line to the end of one."""
-        breaks = np.flatnonzero((words.data == ord("\n")) | (words.data == ord("\r")))
-        bounds, owners = np.union1d(words.offsets, np.searchsorted(words.starts, breaks)), words.owners
-        for length, items in self.short_items.items():
-            starts = bounds[np.isin(bounds + length, bounds)]
-            starts = starts[owners[starts] == owners[starts + length - 1]]
-            for text, line in zip(owners[starts], ngram_hashes(hashes, length)[starts].tolist()):
-                for item in items.get(line, ()):
-                    yield text, item, self._overlaps(item, np.ones(length, bool))
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text with the items that share enough runs with it to have leaked, however those runs may lie."""
-        rule = self.rule
-        runs, texts = _runs_within(hashes, words.counts, rule.run_words)
-        runs = self.runs.get_indexer(runs)
-        pairs = np.unique((texts << 32 | runs)[runs >= 0])
-        starts = run_starts(pairs >> 32)
-        for text, shared in zip(pairs[starts] >> 32, np.split(pairs & 0xFFFFFFFF, starts[1:])):
-            postings = ranges(self.run_offsets[shared], self.run_offsets[shared + 1] - self.run_offsets[shared])
-            items, counts = np.unique(self.item_of_run[postings], return_counts=True)
-            at_most = counts * rule.run_words
-            possible = (at_most / self.shortest_entry[items] >= rule.min_overlap) | (at_most >= rule.verbatim_words)
-            if possible.any():
-                yield text, items[possible]
-
-    def _scores(self, words: Words, hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """For each ``text << 32 | item``, the best score of one of the item's entries in one of the text's passages."""
-        best, wanted = np.zeros(len(keys)), pd.Index(keys)
-        for threshold in (self.rule.min_bm25, 0.0):
-            if best.all():
-                break
-            for texts, items, scores in self._retrieve(words, hashes, keys[best == 0] >> 32, threshold):
-                places = wanted.get_indexer(texts << 32 | items)
-                np.maximum.at(best, places[places >= 0], scores[places >= 0])
-        return best
-
-    def _retrieve(self, words: Words, hashes: np.ndarray, texts: np.ndarray, threshold: float) -> Iterator[Matches]:
-        """Batches of (text, item, score), for each passage of these texts and entry that reach ``threshold``."""
-        texts = np.unique(texts)
-        places = ranges(words.offsets[texts], words.counts[texts])
-        terms = self.terms.get_indexer(hashes[places])
-        places, terms = places[terms >= 0], terms[terms >= 0]
+    def _retrieve(self, words: Words, hashes: np.ndarray) -> Iterator[Matches]:
+        """Batches of (text, item, score), for every passage and entry that reach the threshold."""
+        terms = self.terms.get_indexer(hashes)
+        places, terms = np.flatnonzero(terms >= 0), terms[terms >= 0]
         texts = words.owners[places]
         n_passages = np.maximum((words.counts - 1) // ENTRY_WORDS, 1)
         last = (np.cumsum(n_passages) - 1)[texts]
@@ -236,7 +197,7 @@ class _LeakFinder:
         pairs = pairs[run_starts(pairs)]
 
         text_of_passage = owners_of(n_passages)
-        for found, entries, scores in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, threshold):
+        for found, entries, scores in self.index.search(pairs >> 32, pairs & 0xFFFFFFFF, self.rule.min_bm25):
             yield text_of_passage[found], self.item_of_entry[entries], scores
 
     def _verify(self, item: int, runs: np.ndarray, long_runs: np.ndarray) -> Overlaps | None:
@@ -251,5 +212,13 @@ class _LeakFinder:
             return self._overlaps(item, overlapping)
         return None
 
+    def _verify_lines(self, item: int, text: np.ndarray, line_starts: np.ndarray) -> Overlaps | None:
+        """Full overlaps, if a short item reaches from the start of a line of the text to the end of one."""
+        words = self.words[self.offsets[item] : self.offsets[item + 1]]
+        places = np.flatnonzero(ngram_hashes(text, len(words)) == ngram_hashes(words, len(words)))
+        if (line_starts[places] & line_starts[places + len(words)]).any():
+            return self._overlaps(item, np.ones(len(words), bool))
+        return None
+
     def _overlaps(self, item: int, overlapping: np.ndarray) -> Overlaps:
         return [part.mean() if len(part) else None for part in np.split(overlapping, [self.n_question[item]])]

@@ -1,5 +1,6 @@
 """All test items here are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
@@ -100,7 +101,30 @@ def has_leaked(text, question, answer):
     return bool(shared(13)) or any(len(part) >= 8 and part.mean() >= 0.6 for part in parts + entries)
 
 
-def test_the_search_finds_what_verifying_every_item_does(spark):
+def best_scores(texts, items):
+    """For each text and item, the best share of the BM25 score of any entry or snippet that any passage gets."""
+    wholes = [f"{question} {answer}".split() for _, question, answer in items]
+    n_with_term = Counter(term for words in wholes for term in set(words))
+    mean_length = sum(map(len, wholes)) / sum(-(-len(words) // 64) for words in wholes)
+
+    def shares(entry):
+        norm = 1.2 * (0.25 + 0.75 * len(entry) / mean_length)
+        idfs = {term: math.log((len(items) + 1) / (n_with_term[term] + 0.5)) for term in entry}
+        weights = {term: idfs[term] * n / (n + norm) for term, n in Counter(entry).items()}
+        return {term: weight / sum(weights.values()) for term, weight in weights.items()}
+
+    indexed = []
+    for (_, question, _), words in zip(items, wholes):
+        parts = [words, *[question.split()] * (len(question.split()) >= 8)]
+        entries = [list(entry) for part in parts for entry in np.array_split(part[::-1], -(-len(part) // 64))]
+        snippets = [words[: at + 24][-24:] for at in range(0, len(words), 12)]
+        indexed.append(list(map(shares, entries + snippets)))
+    for words in map(str.split, texts):
+        passages = [set(words[at : at + 128]) for at in range(0, max(len(words) - 64, 1), 64)]
+        yield [max(sum(e[term] for term in e.keys() & p) for e in entries for p in passages) for entries in indexed]
+
+
+def test_the_search_finds_what_scoring_and_verifying_every_passage_and_item_does(spark):
     rng, texts = random.Random(4), []
     sizes = [(n_question, n_answer) for n_question in (5, 8, 12, 40, 150) for n_answer in (0, 4, 50, 120)]
     items = [(number, *[prose(rng, n) for n in size]) for number, size in enumerate(sizes)]
@@ -114,10 +138,13 @@ def test_the_search_finds_what_verifying_every_item_does(spark):
         found = by_id(with_leaks(numbered(spark, texts), items_of(spark, items), rule))
         return [found[number].leaks for number in range(len(texts))]
 
-    found, unpruned = leaks(LeakRule()), leaks(LeakRule(min_bm25=0))
-    assert any(expected) and not all(expected) and [[leak.item_id for leak in own] for own in found] == expected
-    scores = [leak.bm25 for own in found for leak in own]
-    assert 0 < min(scores) < 0.5 and scores == pytest.approx([leak.bm25 for own in unpruned for leak in own])
+    assert any(expected) and not all(expected)
+    assert [[leak.item_id for leak in own] for own in leaks(LeakRule(min_bm25=0))] == expected
+    scores = list(best_scores(texts, items))
+    for rule in LeakRule(), LeakRule(min_bm25=0.9):
+        for found, verified, own in zip(leaks(rule), expected, scores):
+            retrieved = {item: own[item] for item in verified if own[item] >= rule.min_bm25}
+            assert {leak.item_id: leak.bm25 for leak in found} == pytest.approx(retrieved)
 
 
 def test_clean_rows_stay_unchanged_and_are_never_shuffled(spark):
