@@ -11,6 +11,7 @@ from shelflens.domain import MAX_PAGES, PRODUCTS_PER_CATEGORY
 from shelflens.functions.columns import to_map
 from shelflens.jobs.project import Project
 from shelflens.operators import collection
+from shelflens.operators.changes import row_changes
 from shelflens.operators.pages import page_repairs, parse_pages
 from shelflens.sources import schemas
 from shelflens.sources.page_files import read_page_files, with_page_bodies, write_page_files
@@ -65,3 +66,9 @@ def resume_collection(
     repairs = materialize(page_repairs(plan, read_page_files(project.spark, page_store), responses))
     write_page_files(repairs, page_store)
     return build_catalog(project, plan, page_store, target, max_pages)
+
+
+def catalog_changes(project: Project, back: int = 1) -> DataFrame:
+    """The listings that differ from the stored version so many builds ``back``. A new place alone is no change."""
+    before, after = (version.drop("seq") for version in (project.catalog.earlier(back), project.catalog.read()))
+    return row_changes(before, after, ["category", "nm_id"])

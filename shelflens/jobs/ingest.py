@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import REVIEWS_PER_MARK, SEED
@@ -13,7 +13,7 @@ from shelflens.operators import matching
 from shelflens.operators.ranking import shuffle_positions
 from shelflens.operators.sampling import capped_sample, number_copies
 from shelflens.sources import schemas
-from shelflens.sources.dump_files import read_dump
+from shelflens.sources.dump_files import line_number, read_dump
 from shelflens.sources.reports import write_json_lines
 from shelflens.sources.tables import overwrite_table, read_parquet
 from shelflens.workspace import materialize_as_table
@@ -33,6 +33,12 @@ def land_dump(project: Project, dump: str) -> DataFrame:
     return matching.account_for_lines(stored)
 
 
+def damaged_lines(spark: SparkSession, dump: str) -> DataFrame:
+    """The file, number, status and length of every line that cannot be landed, so that its supplier can look it up."""
+    rejected = matching.classify_lines(read_dump(spark, dump)).where("status != 'landed'")
+    return rejected.select("file_name", line_number().alias("line_no"), "status", F.length("line").alias("n_chars"))
+
+
 def _landed_lines(project: Project) -> DataFrame:
     landed = read_parquet(project.spark, project.interim("feedback_lines"), _LANDED)
     return landed.where("status != 'malformed'")

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.sources import schemas
-from shelflens.sources.files import Location
 from shelflens.sources.reports import read_document, write_document
 from shelflens.sources.run_store import RunStore
 from shelflens.sources.tables import overwrite_table, read_parquet, read_splits, write_splits
+from shelflens.sources.versions import Versioned
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,8 @@ class Output:
     path: str
     schema: str
 
-    def completed_at(self) -> int | None:
-        return Location.of(self.spark, f"{self.path}/_SUCCESS").modified_at()
+    def completed_at(self) -> str | None:
+        return Versioned(self.spark, self.path).latest().get("committed_at")
 
     def is_complete(self) -> bool:
         return self.completed_at() is not None
@@ -38,6 +38,10 @@ class Table(Output):
     def read(self) -> DataFrame:
         return read_parquet(self.spark, self.path, self.schema)
 
+    def earlier(self, back: int = 1) -> DataFrame:
+        """The table as it was so many writes ago."""
+        return read_parquet(self.spark, Versioned(self.spark, self.path).open(back)[0], self.schema)
+
 
 class Splits(Output):
     def write(self, frame: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
-"""Versioned data sets in the experiment store, so that any result can be reproduced from the store alone."""
+"""Versioned data sets in the experiment store, so that any result can be reproduced from the store alone.
+
+A version is written once, under a new run id, and its run record commits it. Its manifest is ``manifest/files``,
+JSON lines with the path and size of every file, and ``manifest/dataset.json``, with its schema and fingerprints.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflens.domain import DATASET_RUN, SEED, SPLITS
 from shelflens.sizing import small_frame
+from shelflens.sources.file_tasks import list_files
 from shelflens.sources.files import Location
-from shelflens.sources.reports import write_document
+from shelflens.sources.reports import read_json_lines
 from shelflens.sources.run_store import Run, RunStore
-from shelflens.sources.tables import write_splits
 
 
 def _fingerprints(frame: DataFrame) -> list[Column]:
@@ -29,54 +33,66 @@ def _fingerprints(frame: DataFrame) -> list[Column]:
     ]
 
 
+def _data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files but markers and checksums."""
+    return list_files(spark, folder).where(~F.col("path").rlike("(^|/)[_.]"))
+
+
 def publish_dataset(
     store: RunStore, name: str, task: str, splits: DataFrame, class_weights: DataFrame | None = None, seed: int = SEED
 ) -> str:
     """Store ``splits`` as a new version of the data set ``name``, and return its run id. Earlier versions stay."""
-    run = Run(name, task, DATASET_RUN)
-    data, written = store.artifact(run.run_id, "data"), Observation()
-    write_splits(splits.observe(written, *_fingerprints(splits)), f"{data}/splits")
+    run, written = Run(name, task, DATASET_RUN), Observation()
+    data, manifest = (store.artifact(run.run_id, part) for part in ("data", "manifest"))
+    splits.observe(written, *_fingerprints(splits)).write.parquet(f"{data}/splits", partitionBy="split")
     if class_weights is not None:
-        write_document(class_weights, f"{data}/class_weights")
+        class_weights.coalesce(1).write.json(f"{data}/class_weights")
 
-    files = Location.of(store.spark, data).file_sizes()
-    manifest = {"files": files, "fingerprints": written.get, "schema": splits.schema.jsonValue()}
-    Location.of(store.spark, store.artifact(run.run_id, "manifest.json")).write_json(manifest)
-    run.params = {"seed": seed, "n_files": len(files)}
+    files = _data_files(store.spark, data)
+    files.write.json(f"{manifest}/files")
+    description = {"fingerprints": written.get, "schema": splits.schema.jsonValue()}
+    Location.of(store.spark, f"{manifest}/dataset.json").create_json(description)
+    run.params = {"seed": seed, "n_files": files.count()}
     store.record(run)
     return run.run_id
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """One published version."""
+    """One published version. ``files`` and ``fingerprints`` are what its manifest says of ``folder``."""
 
     name: str
     run_id: str
     splits: DataFrame
-    manifest: dict
-    folder: Location
+    files: DataFrame
+    fingerprints: dict
+    folder: str
 
     @classmethod
     def newest(cls, store: RunStore, name: str) -> Dataset:
-        run_id = store.newest(name, DATASET_RUN)
-        manifest = Location.of(store.spark, store.artifact(run_id, "manifest.json")).read_json()
-        data = store.artifact(run_id, "data")
-        splits = store.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(f"{data}/splits")
-        return cls(name, run_id, splits, manifest, Location.of(store.spark, data))
+        spark, run_id = store.spark, store.newest(name, DATASET_RUN)
+        data, manifest = (store.artifact(run_id, part) for part in ("data", "manifest"))
+        description = Location.of(spark, f"{manifest}/dataset.json").read_json()
+        splits = spark.read.schema(StructType.fromJson(description["schema"])).parquet(f"{data}/splits")
+        files = read_json_lines(spark, f"{manifest}/files", "path STRING, size BIGINT")
+        return cls(name, run_id, splits, files, description["fingerprints"], data)
 
     def verify(self) -> DataFrame:
         """Per split: its rows and bytes, and whether both its content and its files are as published."""
-        found, found_files = self.splits.agg(*_fingerprints(self.splits)).first(), self.folder.file_sizes()
+        spark = self.splits.sparkSession
+        found = self.splits.agg(*_fingerprints(self.splits)).first()
+        both = self.files.join(_data_files(spark, self.folder).toDF("path", "present"), "path", "full")
+        totals = [
+            f"struct(zeroifnull(sum(size) {own}), count_if(NOT size <=> present) {own}) AS {split}"
+            for split in SPLITS
+            for own in [f"FILTER (WHERE startswith(path, 'splits/split={split}/'))"]
+        ]
+        files = both.selectExpr(*totals).first()
 
         def check(split: str) -> tuple:
-            listed, present = (
-                {path: size for path, size in files.items() if path.startswith(f"splits/split={split}/")}
-                for files in (self.manifest["files"], found_files)
-            )
-            keys = f"{split}_rows", f"{split}_checksum"
-            intact = listed == present and all(found[key] == self.manifest["fingerprints"][key] for key in keys)
-            return self.name, split, self.run_id, found[f"{split}_rows"], sum(listed.values()), intact
+            (n_bytes, n_changed), keys = files[split], (f"{split}_rows", f"{split}_checksum")
+            intact = not n_changed and all(found[key] == self.fingerprints[key] for key in keys)
+            return self.name, split, self.run_id, found[f"{split}_rows"], n_bytes, intact
 
         schema = "dataset STRING, split STRING, run_id STRING, n_rows BIGINT, n_bytes BIGINT, intact BOOLEAN"
-        return small_frame(self.splits.sparkSession, map(check, SPLITS), schema)
+        return small_frame(spark, map(check, SPLITS), schema)

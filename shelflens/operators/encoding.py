@@ -13,8 +13,7 @@ from shelflens.operators.joins import join_lookup
 from shelflens.operators.ranking import number_rows
 from shelflens.operators.sampling import random_folds
 from shelflens.sizing import fetch_small
-from shelflens.sources.files import Location
-from shelflens.sources.tables import overwrite_table
+from shelflens.sources.versions import Versioned
 
 N_FOLDS = 5
 MAX_ONE_HOT_WIDTH = 10_000
@@ -168,19 +167,19 @@ class TabularEncoder:
         ]
 
     def save(self, path: str) -> None:
-        overwrite_table(self.brands.codes, f"{path}/brand_codes")
-        Location.of(self.brands.codes.sparkSession, f"{path}/encoding.json").write_json(
-            {
-                "features": asdict(self.features),
-                "feature_names": self.feature_names,
-                "scales": self.scales,
-                "categories": self.categories,
-                "default_brand_code": self.brands.default,
-            }
-        )
+        """The brand codes are a table, and the rest is kept in the record that commits it."""
+        encoding = {
+            "features": asdict(self.features),
+            "feature_names": self.feature_names,
+            "scales": self.scales,
+            "categories": self.categories,
+            "default_brand_code": self.brands.default,
+        }
+        with Versioned(self.brands.codes.sparkSession, path).new_version(**encoding) as folder:
+            self.brands.codes.write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TabularEncoder:
-        saved = Location.of(spark, f"{path}/encoding.json").read_json()
-        brands = BrandEncoder(spark.read.parquet(f"{path}/brand_codes"), saved["default_brand_code"])
+        folder, saved = Versioned(spark, path).open()
+        brands = BrandEncoder(spark.read.parquet(folder), saved["default_brand_code"])
         return cls(Features(**saved["features"]), saved["scales"], saved["categories"], brands)

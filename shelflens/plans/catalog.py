@@ -9,6 +9,7 @@ from shelflens.operators import collection, pages
 from shelflens.plans import inputs
 from shelflens.sizing import spread
 from shelflens.sources import schemas
+from shelflens.sources.page_files import store_usage
 from shelflens.sources.tables import overwrite_table, read_table
 from shelflens.workspace import materialize, scratch_folder
 
@@ -77,3 +78,17 @@ def resume_catalog_collection(spark: SparkSession, data_dir: str) -> DataFrame:
         _with_complete(after).selectExpr("category", "n_products AS n_after", "reason AS reason_after", "complete"),
         "category",
     )
+
+
+def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the catalog before and after repairing its page store, and list what the two stored versions differ in."""
+    project, store = inputs.new_project(spark), inputs.page_store(spark, data_dir)
+    plan = read_table(spark, data_dir, "search_plan")
+    collect.build_catalog(project, plan, store)
+    collect.resume_collection(project, plan, store, read_table(spark, data_dir, "search_responses"))
+    return collect.catalog_changes(project)
+
+
+def page_store_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many searches, pages and bytes each category takes up in the page store, without opening a page."""
+    return store_usage(spark, inputs.page_store(spark, data_dir))

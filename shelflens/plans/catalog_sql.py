@@ -9,14 +9,16 @@ parsed AS (
                CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END END AS items
     FROM search_pages)"""
 
-_SIGHTINGS = """
+
+def _sightings(pages: str) -> str:
+    return """
 nested AS (
     SELECT page_path, saved_at, generate_subscripts(items, 1)::INT AS position, json_transform(unnest(items), '{
         "id": "BIGINT", "name": "VARCHAR", "brand": "VARCHAR", "supplier": "VARCHAR", "subjectId": "BIGINT",
         "reviewRating": "DOUBLE", "rating": "DOUBLE", "feedbacks": "BIGINT", "pics": "INT",
         "salePriceU": "BIGINT", "priceU": "BIGINT", "colors": [{"name": "VARCHAR"}],
         "sizes": [{"price": {"total": "BIGINT", "product": "BIGINT", "basic": "BIGINT"}}]}') AS p
-    FROM parsed),
+    FROM """ + pages + """),
 listed AS (
     SELECT *, coalesce([color.name FOR color IN p.colors IF color.name != ''], []) AS names,
            list_concat(flatten([[s.price.total, s.price.product, s.price.basic] FOR s IN p.sizes]),
@@ -30,6 +32,9 @@ sightings AS (
            len(names)::INT AS n_colors, p.supplier
     FROM listed)"""
 
+
+_SIGHTINGS = _sightings("parsed")
+
 _ANSWERS = """
 answers AS (
     SELECT DISTINCT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.data.products[*]') END AS items
@@ -44,7 +49,7 @@ offers AS (
     SELECT DISTINCT printf('%s/page_%03d.json', folder, page_no) AS page_path, response_id, items
     FROM chosen JOIN plan USING (query_text, sort_order)),
 repaired AS (
-    SELECT page_path, coalesce(parsed.items, offers.items) AS items,
+    SELECT page_path, saved_at, coalesce(parsed.items, offers.items) AS items,
            CASE WHEN parsed.items IS NOT NULL THEN 'kept' WHEN saved_at IS NULL THEN 'inserted'
                 WHEN response_id IS NULL THEN 'corrupt' ELSE 'replaced' END AS action,
            CASE WHEN parsed.items IS NULL THEN response_id END AS response_id
@@ -86,10 +91,10 @@ def _status(pages: str) -> str:
     FROM ({_walk(pages)}) WHERE reached GROUP BY category"""
 
 
-# The table expressions up to "collected", the catalog that the saved pages yield.
-COLLECTED = f"""{_PLAN}, {_PAGES}, {_SIGHTINGS},
+def _collected(pages: str) -> str:
+    return f"""{_sightings(pages)},
 first_sightings AS (
-    SELECT sightings.*, plan_no, page_no FROM ({_walk("parsed")}) JOIN sightings USING (page_path, category)
+    SELECT sightings.*, plan_no, page_no FROM ({_walk(pages)}) JOIN sightings USING (page_path, category)
     WHERE reached AND nm_id != 0
     QUALIFY row_number() OVER (PARTITION BY category, nm_id ORDER BY plan_no, page_no, position) = 1),
 within_quota AS (
@@ -100,6 +105,10 @@ collected AS (
            * EXCLUDE (page_path, saved_at, position, plan_no, page_no, turn)
     FROM within_quota)"""
 
+
+# The table expressions up to "collected", the catalog that the saved pages yield.
+COLLECTED = f"{_PLAN}, {_PAGES}, {_collected('parsed')}"
+
 FLATTENED_PRODUCTS = f"WITH {_PAGES}, {_SIGHTINGS} SELECT * EXCLUDE (saved_at) FROM sightings"
 
 FIRST_SIGHTINGS = f"""
@@ -144,3 +153,21 @@ WITH {_PLAN}, {_PAGES}, {_ANSWERS}, {_REPAIRED}
 SELECT category, stopped.n_products AS n_before, stopped.reason AS reason_before, resumed.n_products AS n_after,
        resumed.reason AS reason_after, bool_and(resumed.reason != 'nodata') OVER () AS complete
 FROM ({_status("parsed")}) stopped JOIN ({_status("repaired")}) resumed USING (category)"""
+
+_LISTING_FIELDS = "name brand subject_id price rating n_reviews n_photos colors n_colors supplier".split()
+_DIFFERING = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in _LISTING_FIELDS)
+
+CHANGES_BY_REPAIR = f"""
+WITH {_PLAN}, {_PAGES}, {_ANSWERS}, {_REPAIRED}
+SELECT category, nm_id,
+       CASE WHEN a.seq IS NULL THEN 'added' WHEN b.seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE change WHEN 'changed' THEN concat_ws(',', {_DIFFERING}) END AS "columns"
+FROM (WITH {_collected("parsed")} FROM collected) a
+FULL JOIN (WITH {_collected("repaired")} FROM collected) b USING (category, nm_id)
+WHERE "columns" IS DISTINCT FROM ''
+"""
+
+PAGE_STORE_USAGE = """
+SELECT split_part(page_path, '/', 1) AS category, count(DISTINCT split_part(page_path, '/', 2)) AS n_searches,
+       count(*) AS n_pages, count(*) FILTER (body = '') AS n_empty, sum(strlen(body))::BIGINT AS n_bytes
+FROM search_pages GROUP BY ALL"""

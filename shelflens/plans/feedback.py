@@ -42,6 +42,11 @@ def land_feedback_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.land_dump(inputs.new_project(spark), inputs.dump(spark, data_dir))
 
 
+def locate_damaged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in the compressed dump's files the malformed lines and those without a product id are."""
+    return ingest.damaged_lines(spark, inputs.dump(spark, data_dir))
+
+
 def build_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the review job over the compressed dump, and return the capped sample that it stored."""
     catalog = read_table(spark, data_dir, "listings")

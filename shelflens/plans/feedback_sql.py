@@ -35,11 +35,19 @@ SELECT mark, (SELECT count(*) FROM matched) AS n_matched, count(line_id) AS n_va
        least(count(line_id), 20000) AS n_sampled
 FROM (SELECT unnest([1, 2, 3, 4, 5]) AS mark) LEFT JOIN valid USING (mark) GROUP BY mark"""
 
-LINES_PER_FILE = rf"""
+_KEYED = r"""(SELECT *, regexp_matches(line, '"nmId"[\t-\r ]*:[\t-\r ]*[0-9]') AS keyed FROM identified)"""
+
+LINES_PER_FILE = f"""
 WITH {_LINES}
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (NOT keyed) AS n_no_key,
        count(*) FILTER (keyed AND nm_id IS NULL) AS n_malformed, count(nm_id) FILTER (keyed) AS n_landed,
        count(DISTINCT nm_id) FILTER (keyed) AS n_products
-FROM (SELECT *, regexp_matches(line, '"nmId"[\t-\r ]*:[\t-\r ]*[0-9]') AS keyed FROM identified) GROUP BY file_name"""
+FROM {_KEYED} GROUP BY file_name"""
+
+DAMAGED_LINES = f"""
+WITH {_LINES}
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_id) AS line_no,
+       if(keyed, 'malformed', 'no_key') AS status, length(line)::INT AS n_chars
+FROM {_KEYED} QUALIFY NOT keyed OR nm_id IS NULL"""
 
 EXPORTED_REVIEWS = "SELECT review_id, nm_id, category, mark, color, text, answer FROM reviews"

@@ -38,11 +38,14 @@ def broadcast_small(spark: SparkSession, value: object, n_bytes: int, what: str)
     return spark.sparkContext.broadcast(value)
 
 
+def small_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
+    struct = StructType.fromDDL(schema)
+    return pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which needs no Python worker to scan."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(small_table(rows, schema), schema)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -1,82 +1,99 @@
 """The review dump: JSON lines in zstd files, in any number of subfolders.
 
-Tasks stream the files themselves, because Spark's file index passes over names that start with "_" or ".".
+A zstd file is a sequence of frames that can be decoded on their own. An index of the frames cuts a large file into
+*splits*, so that a scan is as wide as the dump is large, however few files it has. Lines are decoded in the JVM, in
+the same stage as the filters that follow.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelflens.operators.ranking import with_preceding
+from shelflens.sizing import TooLarge, shuffle_width
+from shelflens.sources.file_tasks import apply_to_files, list_files, write_files
 from shelflens.sources.files import Location
+from shelflens.workspace import materialize
 
 # A line's id is its file's place among the sorted names, followed by so many bits of its line number.
 LINE_BITS = 40
+SPLIT_BYTES = 16 << 20
 
-_CHUNK_BYTES = 4 << 20
-_BYTES_PER_TASK = 16 << 20
 
-
-def read_dump(spark: SparkSession, folder: str, n_tasks: int | None = None) -> DataFrame:
+def read_dump(
+    spark: SparkSession, folder: str, n_tasks: int | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """``line_id``, ``file_name`` and ``line`` for every line of every ``.zst`` file under ``folder``.
 
-    ``line_id`` is unique, and depends only on the files' names and the line's number. A zstd file cannot be split,
-    so each is decoded by one task, in chunks: filter the lines first, and redistribute only those that are left.
+    A line ends in a line feed, with or without a carriage return, or at the end of its file. ``line_id`` is unique,
+    and depends only on the files' names and the line's number. To know those numbers, files of more than one split
+    have their line feeds counted in a pass of its own. A file that is one frame, however large, is one split,
+    and a file that was cut short is an error.
     """
-    dump = Location.of(spark, folder)
-    sizes = {name: size for name, size in dump.file_sizes(hidden=True).items() if name.endswith(".zst")}
-    names = list(sizes)
-    n_tasks = n_tasks or max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            next_id = (number << LINE_BITS) + 1
-            for lines in _lines(dump / names[number]):
-                line_ids, file_names = next_id + np.arange(len(lines)), pa.repeat(names[number], len(lines))
-                yield pa.record_batch({"line_id": line_ids, "file_name": file_names, "line": lines})
-                next_id += len(lines)
-
-    files = spark.range(len(names), numPartitions=max(1, min(n_tasks, len(names))))
-    lines = files.mapInArrow(decode, "line_id BIGINT, file_name STRING, line BINARY")
+    files = list_files(spark, folder).where(F.col("path").endswith(".zst"))
+    n_files, n_bytes, largest = files.selectExpr("count(*)", "zeroifnull(sum(size))", "zeroifnull(max(size))").first()
+    if n_files > 1 << (63 - LINE_BITS):
+        raise TooLarge(f"Line ids have room for {1 << (63 - LINE_BITS):,} files, but {folder} has {n_files:,}.")
+    most_splits = n_files + n_bytes // split_bytes
+    n_tasks = n_tasks or max(min(spark.sparkContext.defaultParallelism, most_splits), n_bytes // split_bytes, 1)
+
+    def dealt(splits: DataFrame) -> DataFrame:
+        """Each task gets an equal stretch of the dump's bytes, and a split goes where its middle lies."""
+        task = F.expr(f"int((bytes_before + (start + end) div 2) div {math.ceil((n_bytes + 1) / n_tasks)})")
+        return splits.repartitionById(n_tasks, task)
+
+    files = with_preceding(files, {"place": ("sum", F.lit(1)), "bytes_before": ("sum", F.col("size"))}, ["path"])
+    splits = frame_index(files, folder, split_bytes)
+    if largest <= split_bytes:
+        splits = splits.withColumn("lines_before", F.lit(0))
+    else:
+        splits = materialize(splits)
+        splits = _with_lines_before(splits, dealt(splits.where("end < size")), folder)
+
+    first_id = f"shiftleft(place, {LINE_BITS}) + lines_before + 1"
+    wanted = dealt(splits).selectExpr("path", "start", "end", "size", first_id)
+    lines = apply_to_files(wanted, folder, "Lines", "line_id BIGINT, file_name STRING, line BINARY")
     return lines.withColumn("line", F.col("line").cast("string"))
 
 
-def _lines(file: Location) -> Iterator[pa.Array]:
-    """A line ends in a line feed, with or without a carriage return, or at the end of the file."""
-    unfinished = b""
-    for chunk in file.read_chunks(_CHUNK_BYTES, compression="zstd"):
-        lines = pc.split_pattern(pa.array([(unfinished + chunk).replace(b"\r\n", b"\n")]), "\n").flatten()
-        unfinished = lines[-1].as_py()
-        yield lines[:-1]
-    if unfinished:
-        yield pa.array([unfinished])
+def line_number(line_id: str = "line_id") -> Column:
+    """A line's number within its file, from 1."""
+    return F.col(line_id).bitwiseAND((1 << LINE_BITS) - 1)
+
+
+def frame_index(files: DataFrame, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Zstd ``files`` (path, size) with the ``start`` and ``end`` of each split: the fewest frames that fill it."""
+    dealt = files.repartition(shuffle_width(files.sparkSession), "path").select("path", "size", F.struct("*"))
+    schema = StructType().add("file", files.schema).add("start", "long").add("end", "long")
+    return apply_to_files(dealt, folder, "FrameIndex", schema, split_bytes).select("file.*", "start", "end")
+
+
+def _with_lines_before(splits: DataFrame, with_successor: DataFrame, folder: str) -> DataFrame:
+    ranges = with_successor.select("path", "start", "end")
+    counts = apply_to_files(ranges, folder, "LineCount", "path STRING, start BIGINT, n_feeds BIGINT")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counted = splits.join(counts, ["path", "start"], "left")
+    return materialize(counted.withColumn("lines_before", F.zeroifnull(F.sum("n_feeds").over(earlier))))
 
 
 def write_dump(lines: DataFrame, folder: str) -> int:
     """Compress each ``line`` into the file ``file_name``, in ``line_id`` order. Returns the number of files.
 
-    A zstd file is a sequence of frames. All tasks compress ranges of lines into frames, however large one file is,
-    and only the frames are then streamed into their file by one task.
+    All tasks compress ranges of lines into frames, however large one file is, and only the frames are then streamed
+    into their file by one task.
     """
-    dump = Location.of(lines.sparkSession, folder)
-    dump.make_folder()
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frames = (frame for batch in batches for frame in batch.to_pylist())
-        for name, own in groupby(frames, lambda frame: frame["file_name"]):
-            (dump / name).write_chunks(frame["frame"] for frame in own)
-            yield pa.record_batch({"file_name": [name]})
-
+    Location.of(lines.sparkSession, folder).make_folder()
     order = "file_name", "line_id"
     ranges = lines.select(*order, "line").repartitionByRange(*order).sortWithinPartitions(*order)
     frames = ranges.mapInArrow(_compress, "file_name STRING, line_id BIGINT, frame BINARY")
-    return frames.repartition("file_name").sortWithinPartitions(*order).mapInArrow(save, "file_name STRING").count()
+    return write_files(frames.repartition("file_name").sortWithinPartitions(*order).drop("line_id"), folder)
 
 
 def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,129 +1,84 @@
-"""What Spark's writers cannot do: single files under exact names, and replacing a folder without losing it."""
+"""Small single files, such as commit records and settings, on any storage that Spark can reach."""
 
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Any
-from urllib.parse import quote
 
-from pyarrow import fs
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Hadoop's URI schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The configuration that the session's own readers and writers use, with its mounts and credentials."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as Spark resolves it: absolute, and on the default file system unless it names another."""
-    context = spark.sparkContext
-    given = context._jvm.org.apache.hadoop.fs.Path(path)
-    return given.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(given).toString()
-
-
-@contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder that does not exist yet, to write into. When the block ends without an error, it is at ``path``.
-
-    Spark's own overwrite deletes first, so a job that then fails leaves nothing. Here an earlier output stays in
-    place until the new one is whole, and is then kept in the folder ``_superseded`` beside it.
-    """
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path
-    target = hadoop_path(qualified(spark, path))
-    filesystem = target.getFileSystem(context._jsc.hadoopConfiguration())
-    if not filesystem.exists(target):
-        yield path
-        return
-
-    name = f"{target.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged, kept = (hadoop_path(target.getParent(), f"{folder}/{name}") for folder in ("_unfinished", "_superseded"))
-    yield staged.toString()
-    filesystem.mkdirs(kept.getParent())
-    for source, destination in (target, kept), (staged, target):
-        if not filesystem.rename(source, destination):
-            raise OSError(f"Could not move {source} to {destination}.")
-    spark.catalog.refreshByPath(path)
+    return Location.of(spark, path).uri
+
+
+def _hadoop_path(spark: SparkSession, uri: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
 
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder on local disk, HDFS or an object store. It can be sent to tasks."""
+    """A file or folder, as the driver sees it. For many files, or large ones, see ``file_tasks``."""
 
+    spark: SparkSession
+    filesystem: JavaObject
     uri: str
-    filesystem: fs.FileSystem
-    path: str
 
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Location:
-        uri = qualified(spark, path)
-        scheme, rest = quote(uri, safe="/:@").split(":", 1)
-        return cls(uri, *fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"))
+        given = _hadoop_path(spark, path)
+        filesystem = given.getFileSystem(hadoop_settings(spark))
+        return cls(spark, filesystem, filesystem.makeQualified(given).toString())
 
     def __truediv__(self, relative: str) -> Location:
         if ".." in relative.split("/"):
             raise ValueError(f"{relative!r} points outside {self.uri}")
-        return Location(f"{self.uri}/{relative}", self.filesystem, f"{self.path}/{relative}")
+        return Location(self.spark, self.filesystem, f"{self.uri}/{relative}")
 
-    def exists(self) -> bool:
-        return self.filesystem.get_file_info(self.path).type != fs.FileType.NotFound
+    @property
+    def _path(self) -> JavaObject:
+        return _hadoop_path(self.spark, self.uri)
 
-    def modified_at(self) -> int | None:
-        """A file's time in nanoseconds; None if there is no such file."""
-        return self.filesystem.get_file_info(self.path).mtime_ns
+    def exists(self) -> bool:
+        return self.filesystem.exists(self._path)
 
     def make_folder(self) -> None:
-        self.filesystem.create_dir(self.path)
-
-    def folder_names(self) -> list[str]:
-        return self._names(fs.FileType.Directory)
-
-    def file_names(self) -> list[str]:
-        return self._names(fs.FileType.File)
-
-    def _names(self, kind: fs.FileType) -> list[str]:
-        children = self.filesystem.get_file_info(fs.FileSelector(self.path))
-        return sorted(child.base_name for child in children if child.type == kind)
+        self.filesystem.mkdirs(self._path)
 
-    def file_sizes(self, hidden: bool = False) -> dict[str, int]:
-        """The size of every file below this folder, by relative path. Markers and checksums count as ``hidden``."""
-        files = self.filesystem.get_file_info(fs.FileSelector(self.path, recursive=True))
-        wanted = [file for file in files if file.is_file and (hidden or not file.base_name.startswith(("_", ".")))]
-        return dict(sorted((posixpath.relpath(file.path, self.path), file.size) for file in wanted))
+    def names(self) -> list[str]:
+        """The entries of a folder in order, but for those that start with "_" or "."; none if it does not exist."""
+        entries = self.filesystem.listStatus(self._path) if self.exists() else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "_.")
 
     def move_to(self, destination: Location) -> None:
-        self.filesystem.create_dir(posixpath.dirname(destination.path))
-        self.filesystem.move(self.path, destination.path)
+        if not self.filesystem.rename(self._path, destination._path):
+            raise OSError(f"Could not move {self.uri} to {destination.uri}.")
 
     def read_bytes(self) -> bytes:
-        with self.filesystem.open_input_stream(self.path, compression=None) as stream:
-            return stream.read()
-
-    def read_chunks(self, size: int, compression: str | None = None) -> Iterator[bytes]:
-        with self.filesystem.open_input_stream(self.path, compression=compression) as stream:
-            while chunk := stream.read(size):
-                yield chunk
-
-    def write_bytes(self, content: bytes) -> None:
-        self.write_chunks([content])
-
-    def write_chunks(self, chunks: Iterable[bytes]) -> None:
-        """Write under a hidden name and then rename, so that a lost or repeated task leaves no torn file."""
-        folder = posixpath.dirname(self.path)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
-        self.filesystem.create_dir(folder)
-        with self.filesystem.open_output_stream(unfinished, compression=None) as stream:
-            for chunk in chunks:
-                stream.write(chunk)
-        self.filesystem.move(unfinished, self.path)
+        with closing(self.filesystem.open(self._path)) as stream:
+            return stream.readAllBytes()
+
+    def create(self, content: bytes) -> None:
+        """Write a new file under a hidden name and then rename it, so that it appears whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        unfinished = Location(self.spark, self.filesystem, f"{self.uri.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+        with closing(self.filesystem.create(unfinished._path)) as stream:
+            stream.write(content)
+        unfinished.move_to(self)
 
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
-    def write_json(self, content: Any) -> None:
-        self.write_bytes(json.dumps(content, ensure_ascii=False, indent=2).encode())
+    def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content, ensure_ascii=False, indent=2).encode())

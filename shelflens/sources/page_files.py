@@ -1,80 +1,48 @@
 """The page store: one small file per saved search page, at ``<category>/<tag>/page_<NNN>.json``.
 
-Tasks list the store level by level. Spark's own file index would hold every path in one process,
-and it passes over zero-length files, which here are corrupt pages that must be reported.
+Tasks list and read the store. Spark's own file index would hold every path in one process, and it passes over
+zero-length files, which here are corrupt pages that must be reported.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
-from shelflens.sizing import shuffle_width, small_frame
+from shelflens.sources.file_tasks import list_files, with_contents, write_files
 from shelflens.sources.files import Location
 
-_PAGE_NAME = re.compile(r"page_[0-9]{3}\.json")
-_PAGES_PER_BATCH = 64
-_PAGES = pa.schema([("page_path", pa.string()), ("body", pa.string())])
+_PAGE_PATH = r"\A[^/]+/[^/]+/page_[0-9]{3}\.json\z"
 
 
 def write_page_files(pages: DataFrame, folder: str) -> int:
-    """Save each ``body`` under its ``page_path``, leaving other files alone. Returns the number saved."""
-    store = Location.of(pages.sparkSession, folder)
-    store.make_folder()
+    """Save each ``body`` under its own ``page_path``, leaving other files alone. Returns the number saved."""
+    Location.of(pages.sparkSession, folder).make_folder()
+    return write_files(pages.select("page_path", "body"), folder)
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
-                (store / page["page_path"]).write_bytes(page["body"].encode())
-            yield batch.select(["page_path"])
 
-    return pages.select("page_path", "body").mapInArrow(save, "page_path STRING").count()
+def list_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_path`` and ``size`` of every page in the store."""
+    return list_files(spark, folder).where(F.col("path").rlike(_PAGE_PATH)).withColumnRenamed("path", "page_path")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """``page_path`` and ``body`` of every page in the store."""
-    store = Location.of(spark, folder)
-
-    def list_searches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for category in _values(batches):
-            searches = [f"{category}/{tag}" for tag in (store / category).folder_names()]
-            yield pa.record_batch({"folder": pa.array(searches, pa.string())})
+    return with_page_bodies(list_page_files(spark, folder).drop("size"), folder)
 
-    def load_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for search in _values(batches):
-            paths = [f"{search}/{name}" for name in (store / search).file_names() if _PAGE_NAME.fullmatch(name)]
-            yield pa.record_batch([paths, [_page_text(store / path) for path in paths]], schema=_PAGES)
 
-    categories = small_frame(spark, [(name,) for name in store.folder_names()], "category STRING")
-    searches = categories.mapInArrow(list_searches, "folder STRING").repartition(shuffle_width(spark), "folder")
-    return searches.mapInArrow(load_pages, "page_path STRING, body STRING")
+def store_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: its saved searches, pages, zero-length pages and bytes, from the listing alone."""
+    category, tag = (F.split("page_path", "/")[place].alias(name) for place, name in enumerate(["category", "tag"]))
+    totals = "count(DISTINCT tag) AS n_searches", "count(*) AS n_pages", "count_if(size = 0) AS n_empty"
+    pages = list_page_files(spark, folder).select(category, tag, "size")
+    return pages.groupBy("category").agg(*map(F.expr, totals), F.sum("size").alias("n_bytes"))
 
 
 def with_page_bodies(pages: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body`` of each row's ``page_path``. No other page of the store is opened."""
-    store = Location.of(pages.sparkSession, folder)
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_PAGES_PER_BATCH)):
-            bodies = [_page_text(store / path) for path in batch["page_path"].to_pylist()]
-            yield batch.append_column("body", pa.array(bodies, pa.string()))
-
-    dealt = pages.repartition(shuffle_width(pages.sparkSession), "page_path")
-    return dealt.mapInArrow(load, StructType([*pages.schema, StructField("body", StringType())]))
-
-
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
-    for batch in batches:
-        yield from batch.column(0).to_pylist()
-
+    """Add the ``body`` of each row's ``page_path``. No other page of the store is opened.
 
-def _page_text(page: Location) -> str:
-    """A file that is not UTF-8, such as one cut off inside a letter, reads as blank and so counts as corrupt."""
-    try:
-        return page.read_bytes().decode()
-    except UnicodeDecodeError:
-        return ""
+    A file that is not UTF-8, such as one cut off inside a letter, reads as blank and so counts as corrupt.
+    """
+    body = F.coalesce(F.try_validate_utf8(F.col("content").cast("string")), F.lit(""))
+    return with_contents(pages, folder, "page_path").withColumn("body", body).drop("content")

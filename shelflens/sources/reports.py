@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelflens.sources.files import replacing
+from shelflens.sources.versions import Versioned
 
 # RFC 4180 quoting, with values left exactly as they are.
 _CSV = {
@@ -21,32 +21,33 @@ _UNUSED_NULL_MARKER = "
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Replace the CSV report at ``path``, and return it as stored."""
-    with replacing(frame.sparkSession, path) as folder:
+    with Versioned(frame.sparkSession, path).new_version() as folder:
         frame.write.options(**_CSV).csv(folder)
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.options(**_CSV).csv(path, schema, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    reader = spark.read.options(**_CSV, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
+    return reader.csv(Versioned(spark, path).current(), schema)
 
 
 def write_json_lines(frame: DataFrame, path: str) -> DataFrame:
     """Replace the UTF-8 JSON lines at ``path``, with nulls written out, and return them as stored."""
-    with replacing(frame.sparkSession, path) as folder:
+    with Versioned(frame.sparkSession, path).new_version() as folder:
         frame.write.json(folder, ignoreNullFields=False)
     return read_json_lines(frame.sparkSession, path, frame.schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.json(path, schema, mode="FAILFAST")
+    return spark.read.json(Versioned(spark, path).current(), schema, mode="FAILFAST")
 
 
 def write_document(summary: DataFrame, path: str) -> None:
     """Store a one-row frame as a nested JSON document. Null fields are left out."""
-    with replacing(summary.sparkSession, path) as folder:
+    with Versioned(summary.sparkSession, path).new_version() as folder:
         summary.coalesce(1).write.json(folder, ignoreNullFields=True)
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A JSON document, indented or not, as a one-row frame."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    return spark.read.json(Versioned(spark, path).current(), schema, multiLine=True, mode="FAILFAST")

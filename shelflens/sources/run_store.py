@@ -1,21 +1,30 @@
-"""An experiment log: two append-only Parquet tables, and a folder of artifacts for each run."""
+"""An experiment log: two append-only Parquet tables, and a folder of artifacts for each run.
+
+A run's settings, each of its epochs and its summary are one small file each, which appears whole or not at all. So
+any number of runs can log at once, the log can be read while they train, and a failure leaves no half-written entry.
+"""
 
 from __future__ import annotations
 
+import io
 import threading
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.sizing import small_frame
+from shelflens.sizing import small_frame, small_table
 from shelflens.sources import schemas
 from shelflens.sources.files import Location
 from shelflens.sources.tables import read_table, table_path
 
+# A metric that is 0 when a run begins, and 1 once its artifacts are stored.
+FINISHED = "finished"
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -23,7 +32,7 @@ def _now() -> datetime:
 
 @dataclass
 class Run:
-    """A run in progress. Nobody else sees it until it is recorded in a store."""
+    """A run in progress. Nobody else sees it until it is begun or recorded in a store."""
 
     experiment: str
     task: str
@@ -63,28 +72,55 @@ class RunStore:
             runs.write.parquet(table_path(self.root, "runs"), mode="append")
 
     def record(self, *finished: Run) -> None:
-        """Publish finished runs. Write their artifacts first."""
-        runs = [
-            (run.run_id, run.experiment, run.task, run.name, run.start_time, _settings(run.params)) for run in finished
-        ]
-        points = [(run.run_id, *point) for run in finished for point in run.points]
-        self.append(self._frame("runs", runs), self._frame("run_metrics", points) if points else None)
+        """Publish runs that were not logged as they went. Write their artifacts first."""
+        for run in finished:
+            self._flush(run, "summary")
+            self._add_run(run)
+
+    def begin(self, run: Run) -> None:
+        """Show a run with its settings while it trains. Until ``finish``, it is nobody's ``newest``."""
+        run.log({FINISHED: 0})
+        self._flush(run, "start")
+        self._add_run(run)
+
+    def log_epoch(self, run: Run, epoch: int, metrics: Mapping[str, float]) -> None:
+        run.log(metrics, epoch)
+        self._flush(run, f"epoch-{epoch}")
+
+    def finish(self, run: Run, summary: Mapping[str, float]) -> None:
+        """Close a run that was begun. Write its artifacts first."""
+        run.log({**summary, FINISHED: 1})
+        self._flush(run, "summary")
 
     def newest(self, experiment: str, run_name: str) -> str:
-        """The id of the experiment's latest run of that name."""
+        """The id of the experiment's latest finished run of that name."""
         named = self.runs().where((F.col("experiment") == experiment) & (F.col("run_name") == run_name))
-        latest = named.orderBy(F.desc("start_time"), "run_id").select("run_id").first()
+        states = self.metrics().where(F.col("metric") == FINISHED).groupBy("run_id")
+        unfinished = states.agg(F.max("metric_value").alias(FINISHED)).where(F.col(FINISHED) == 0)
+        latest = named.join(unfinished, "run_id", "left_anti").orderBy(F.desc("start_time"), "run_id").first()
         if latest is None:
-            raise LookupError(f"Experiment {experiment!r} has no run named {run_name!r} in {self.root}")
+            raise LookupError(f"Experiment {experiment!r} has no finished run named {run_name!r} in {self.root}")
         return latest.run_id
 
     def _read(self, table: str) -> DataFrame:
         if Location.of(self.spark, table_path(self.root, table)).exists():
             return read_table(self.spark, self.root, table)
-        return self._frame(table, [])
-
-    def _frame(self, table: str, rows: list[tuple]) -> DataFrame:
-        return small_frame(self.spark, rows, schemas.TABLES[table]).coalesce(1)
+        return small_frame(self.spark, [], schemas.TABLES[table])
+
+    def _add_run(self, run: Run) -> None:
+        row = run.run_id, run.experiment, run.task, run.name, run.start_time, _settings(run.params)
+        self._add_entry("runs", run.run_id, [row])
+
+    def _flush(self, run: Run, entry: str) -> None:
+        self._add_entry("run_metrics", f"{run.run_id}-{entry}", [(run.run_id, *point) for point in run.points])
+        run.points = []
+
+    def _add_entry(self, table: str, name: str, rows: list[tuple]) -> None:
+        """An entry that is already there stays as it is."""
+        file, content = Location.of(self.spark, f"{table_path(self.root, table)}/{name}.parquet"), io.BytesIO()
+        if rows and not file.exists():
+            pq.write_table(small_table(rows, schemas.TABLES[table]), content)
+            file.create(content.getvalue())
 
 
 def _settings(params: Mapping[str, object]) -> list[dict[str, str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.sources import schemas
-from shelflens.sources.files import replacing
+from shelflens.sources.versions import Versioned
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +14,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """The current version of a table that was stored here, or any plain Parquet table."""
+    return spark.read.schema(schema).parquet(Versioned(spark, path).current())
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,10 +24,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def overwrite_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path``, and return it as stored."""
-    with replacing(frame.sparkSession, path) as folder:
+    """Replace the table at ``path`` by a new version, and return that as stored."""
+    with Versioned(frame.sparkSession, path).new_version() as folder:
         frame.write.parquet(folder, partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def write_splits(frame: DataFrame, path: str) -> DataFrame:

@@ -62,8 +62,7 @@ def replay(
     arrived.make_folder()
 
     inbox, output = Inbox(spark, arrived.uri), f"{folder}/output"
-    for number, delivery in enumerate(waiting.folder_names()):
-        for name in (waiting / delivery).file_sizes():
-            (waiting / delivery / name).move_to(arrived / f"{number:03d}" / name)
+    for number, delivery in enumerate(waiting.names()):
+        (waiting / delivery).move_to(arrived / f"{number:03d}")
         job(inbox, output)
     return job(inbox, output)

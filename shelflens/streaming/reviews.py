@@ -15,8 +15,10 @@ from shelflens.operators.cleaning import normalize_reviews
 from shelflens.operators.complaints import main_complaints
 from shelflens.operators.matching import matched_lines, product_categories, valid_reviews
 from shelflens.operators.sampling import capped_sample
+from shelflens.sizing import small_frame
+from shelflens.sources.versions import Versioned
 from shelflens.streaming.inbox import Inbox
-from shelflens.streaming.tables import KeyedTable, Versions
+from shelflens.streaming.tables import KeyedTable
 from shelflens.workspace import materialize
 
 
@@ -40,18 +42,24 @@ def track_sample(
     ``n_seen`` counts all valid reviews of the mark so far, and ``slot`` numbers those held.
     """
     reviews = _arriving_reviews(inbox, catalog).withColumn("n_seen", F.lit(None).cast("bigint"))
-    samples = Versions(inbox.spark, f"{output}/table", reviews.schema)
+    samples, schema = Versioned(inbox.spark, f"{output}/table"), reviews.schema.toDDL()
+
+    def sample() -> DataFrame:
+        if samples.latest():
+            return inbox.spark.read.schema(schema).parquet(samples.current())
+        return small_frame(inbox.spark, [], schema)
 
     def absorb(arrivals: DataFrame, batch_id: int) -> None:
-        previous = [number for number in samples.numbers() if number < batch_id][-1:]
-        pool = materialize(samples.read(previous).drop("version").union(arrivals))
+        if batch_id <= samples.latest().get("batch_id", -1):
+            return
+        pool = materialize(sample().union(arrivals))
         seen = pool.groupBy("mark").agg(F.expr("zeroifnull(max(n_seen)) + count_if(n_seen IS NULL) AS n_seen"))
         held = capped_sample(pool.drop("n_seen"), ["line_id"], "mark", cap, seed)
-        samples.write(held.join(F.broadcast(seen), "mark").hint("rebalance"), batch_id)
+        with samples.new_version(batch_id=batch_id) as folder:
+            held.join(F.broadcast(seen), "mark").hint("rebalance").write.parquet(folder)
 
     inbox.drain(reviews.writeStream.foreachBatch(absorb), output)
-    slot = F.row_number().over(Window.partitionBy("mark").orderBy("line_id"))
-    return samples.read(samples.numbers()[-1:]).drop("version").withColumn("slot", slot)
+    return sample().withColumn("slot", F.row_number().over(Window.partitionBy("mark").orderBy("line_id")))
 
 
 def track_complaints(inbox: Inbox, output: str, rules: AspectRules) -> DataFrame:

@@ -1,66 +1,93 @@
-"""Parquet tables that a stream updates. Each micro-batch writes its own folder, so a replay is harmless."""
+"""A Parquet table with one row per key, which a stream keeps up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelflens.sources.files import Location, replacing
-
-
-@dataclass(frozen=True)
-class Versions:
-    """Numbered folders of rows. A version that was not written to the end does not count."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def numbers(self) -> list[int]:
-        root = Location.of(self.spark, self.path)
-        names = root.folder_names() if root.exists() else []
-        return sorted(int(name.removeprefix("version=")) for name in names if (root / name / "_SUCCESS").exists())
-
-    def write(self, rows: DataFrame, number: int) -> None:
-        with replacing(self.spark, f"{self.path}/version={number}") as folder:
-            rows.write.parquet(folder)
-
-    def read(self, numbers: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, each with its ``version``."""
-        schema = StructType([*self.schema, StructField("version", LongType())])
-        if not numbers:
-            return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.path}/version={number}" for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+from shelflens.sizing import fetch_small, small_frame
+from shelflens.sources.versions import Record, Versioned
 
 
 class KeyedTable:
-    """A table with one row per key, to which each micro-batch adds only the rows it changed.
+    """Keys are hashed to ``n_buckets`` buckets, each with a *base* folder. A micro-batch adds only its changed rows.
 
-    Every ``compact_every`` batches the changes are folded into a new base, which bounds what a reader
-    has to merge. Superseded folders are left to the owner's retention policy.
+    Once ``compact_every`` batches of changes are waiting, they are folded into new bases for just the buckets that
+    they touch. A reader, too, merges only those buckets and scans the others. Each step ends in one commit record,
+    so a failure leaves the table as it was, and a batch that is replayed changes nothing. A table keeps the number
+    of buckets that it was created with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        compact_every: int = 20,
+        n_buckets: int = 256,
     ) -> None:
-        self.bases = Versions(spark, f"{path}/bases", schema)
-        self.changes = Versions(spark, f"{path}/changes", schema)
+        self.spark = spark
+        self.versions = Versioned(spark, path)
+        self.columns = schema.toNullable().toDDL()
         self.keys = keys
         self.compact_every = compact_every
+        self._initial = {"n_buckets": n_buckets, "batch_id": -1, "bases": {}, "changes": [], "touched": []}
+
+    def state(self) -> Record:
+        """The last ``batch_id``, the ``bases`` by bucket, the waiting ``changes`` and the buckets they ``touched``."""
+        stored = self.versions.latest()
+        state = {name: stored.get(name, initial) for name, initial in self._initial.items()}
+        return state | {"bases": {int(bucket): name for bucket, name in state["bases"].items()}}
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.changes.write(rows, batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and batch_id not in self.bases.numbers():
-            self.bases.write(self.read(), batch_id)
+        """Add or replace ``rows``, whose keys are distinct."""
+        state, name = self.state(), self.versions.new_name()
+        if batch_id <= state["batch_id"]:
+            # A stream's own state advances only as its rows are read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(state["n_buckets"])).cast("int")
+            placed = rows.withColumns({"_bucket": bucket, "_batch": F.lit(batch_id).cast("long")})
+            placed.write.parquet(self.versions.folder(name))
+            buckets = fetch_small(self._changes([name]).select("_bucket").distinct(), state["n_buckets"], "buckets")
+            touched = sorted({*state["touched"], *buckets["_bucket"].to_pylist()})
+            state |= {"batch_id": batch_id, "changes": [*state["changes"], name], "touched": touched}
+            self._commit(state)
+        if len(state["changes"]) >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        state, name = self.state(), self.versions.new_name()
+        merged = self._touched_buckets(state).hint("rebalance", "_bucket").withColumn("key_bucket", F.col("_bucket"))
+        merged.write.parquet(self.versions.folder(name), partitionBy="key_bucket")
+        bases = state["bases"] | dict.fromkeys(state["touched"], name)
+        self._commit(state | {"bases": bases, "changes": [], "touched": []})
 
     def read(self) -> DataFrame:
-        base = self.bases.numbers()[-1:]
-        later = [number for number in self.changes.numbers() if number > max(base, default=-1)]
-        rows = self.bases.read(base).union(self.changes.read(later))
-        newest = F.max_by(F.struct(*self.changes.schema.names), "version").alias("row")
-        return rows.groupBy(*self.keys).agg(newest).select("row.*")
+        state = self.state()
+        untouched = self._bases(state, state["bases"].keys() - set(state["touched"]))
+        return untouched.unionByName(self._touched_buckets(state)).drop("_bucket")
+
+    def _touched_buckets(self, state: Record) -> DataFrame:
+        bases = self._bases(state, state["bases"].keys() & set(state["touched"]))
+        rows = bases.withColumn("_batch", F.lit(-1)).unionByName(self._changes(state["changes"]))
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*bases.columns), "_batch").alias("row")).select("row.*")
+
+    def _bases(self, state: Record, buckets: Collection[int]) -> DataFrame:
+        return self._scan([f"{state['bases'][bucket]}/key_bucket={bucket}" for bucket in buckets], "_bucket INT")
+
+    def _changes(self, names: Sequence[str]) -> DataFrame:
+        return self._scan(names, "_bucket INT, _batch BIGINT")
+
+    def _scan(self, names: Sequence[str], extra_columns: str) -> DataFrame:
+        schema = f"{self.columns}, {extra_columns}"
+        if not names:
+            return small_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self.versions.folder, names), recursiveFileLookup=True)
+
+    def _commit(self, state: Record) -> None:
+        self.versions.commit(sorted({*state["bases"].values(), *state["changes"]}), **state)

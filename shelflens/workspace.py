@@ -15,7 +15,6 @@ from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflens.sources.files import qualified
-from shelflens.sources.tables import overwrite_table
 
 T = TypeVar("T")
 
@@ -59,13 +58,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide results whose readers each need only some columns."""
-    return overwrite_table(frame, scratch_folder(frame.sparkSession, "table"))
+def materialize_as_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for results whose readers each need only some columns or partitions."""
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one's small stages do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -15,6 +15,7 @@ from shelflens.sources import schemas
 from shelflens.sources.dump_files import write_dump
 from shelflens.sources.reports import read_json_lines
 from shelflens.sources.tables import read_table
+from shelflens.sources.versions import Versioned
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, run_sql, table
 
@@ -77,7 +78,7 @@ def test_ids_and_splits_are_the_same_from_the_files_and_from_the_landed_table(sp
 
 def test_snapshot_omits_missing_and_empty_inputs(spark, project):
     snapshot.take_snapshot(project, None, table(spark, "reviews", []))
-    (document,) = Path(project.snapshot.path).glob("*.json")
+    (document,) = Path(Versioned(spark, project.snapshot.path).current()).glob("*.json")
     assert json.loads(document.read_text()).keys() == {"collected_at", "link_key"}
 
 
@@ -102,7 +103,7 @@ def test_prepared_reviews(spark, project, awkward_dir):
     assert_same_rows(prepared.splits, datasets.prepare_reviews(spark, awkward_dir))
     assert prepared.counts == {"clean": len(clean), **expected_counts(len(clean))}
 
-    train = spark.read.parquet(f"{project.review_splits.path}/split=train")
+    train = spark.read.parquet(f"{Versioned(spark, project.review_splits.path).current()}/split=train")
     assert project.class_weights.read().first().train_counts == Counter(str(row.mark) for row in train.collect())
 
 
@@ -121,7 +122,7 @@ def test_publishing_keeps_versions_and_detects_damage(spark, project):
         for n in (5, 9)
     )
     newest = Dataset.newest(project.store, "numbers")
-    assert newest.run_id == second and Path(project.store.artifact(first, "manifest.json")).exists()
+    assert newest.run_id == second and Path(project.store.artifact(first, "manifest/dataset.json")).exists()
     assert rows_of(newest.verify().select("split", "n_rows", "intact")) == [
         ("test", 6, True),
         ("train", 3, True),

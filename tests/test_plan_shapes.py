@@ -38,7 +38,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 
 def filtered_input(plan):
     """The operators between a plan's only semi join and the scan on its left."""
-    (below,) = re.findall(r"LeftSemi(.*?(?:FileScan|Range \())", plan, re.DOTALL)
+    (below,) = re.findall(r"LeftSemi(.*?(?:FileScan|MapPartitions|Range \())", plan, re.DOTALL)
     return below
 
 
@@ -53,13 +53,13 @@ def test_dump_lines_are_filtered_before_any_shuffle_even_for_a_large_catalog(spa
     with session_settings(spark, AS_IF_LARGE):
         matched = matching.matched_lines(lines, matching.product_categories(catalog_rows), redistribute=True)
         below = filtered_input(physical_plan(matched))
-    assert "MapInArrow" in below and "Exchange" not in below
+    assert below.endswith("MapPartitions") and not re.search("Exchange|Arrow|Python", below)
 
 
 def test_a_small_catalog_filters_dump_lines_by_its_broadcast(spark, tiny_dir):
     lines, catalog_rows = read_dump(spark, inputs.dump(spark, tiny_dir)), read_table(spark, tiny_dir, "listings")
     plan = physical_plan(matching.matched_lines(lines, matching.product_categories(catalog_rows), redistribute=True))
-    (below,) = re.findall(r"Filter [^\n]*_found(.*?)Range \(", plan, re.DOTALL)
+    (below,) = re.findall(r"Filter [^\n]*_found(.*?)MapPartitions", plan, re.DOTALL)
     assert "BroadcastHashJoin" in below and "Exchange" not in below
 
 

@@ -1,18 +1,24 @@
+import random
+import struct
+from itertools import accumulate, pairwise
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from shelflens import workspace
 from shelflens.sizing import TooLarge, fetch_small, small_frame
 from shelflens.sources import reports
-from shelflens.sources.dump_files import LINE_BITS, read_dump, write_dump
+from shelflens.sources.dump_files import LINE_BITS, frame_index, read_dump, write_dump
+from shelflens.sources.file_tasks import list_files, write_files
 from shelflens.sources.files import Location
 from shelflens.sources.page_files import read_page_files, write_page_files
 from shelflens.sources.run_store import Run
-from shelflens.sources.tables import overwrite_table
+from shelflens.sources.versions import Versioned
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, physical_plan, rows_of, table
 
 TEXTS = [
     None,
@@ -44,26 +50,10 @@ def test_reports_keep_every_value(spark, tmp_path, write):
     assert_same_rows(write(frame, str(tmp_path / "report")), frame)
 
 
-@pytest.mark.parametrize("write", [overwrite_table, reports.write_csv, reports.write_json_lines])
-def test_writing_again_keeps_the_earlier_output_and_a_failure_leaves_it_in_place(spark, tmp_path, write):
-    folder = tmp_path / "output"
-    first = write(spark.range(3), str(folder))
-    (folder / "_remarks.txt").write_text("mine")
-    before = {file.name: file.read_bytes() for file in folder.iterdir()}
-
-    with pytest.raises(Exception, match="broken input"):
-        write(spark.range(1).selectExpr("coalesce(raise_error('broken input'), id) AS id"), str(folder))
-    assert {file.name: file.read_bytes() for file in folder.iterdir()} == before
-
-    second = write(first.selectExpr("id + 10 AS id"), str(folder))
-    (kept,) = (tmp_path / "_superseded").iterdir()
-    assert sorted(row.id for row in second.collect()) == [10, 11, 12]
-    assert {file.name: file.read_bytes() for file in kept.iterdir()} == before
-
-
 def test_json_lines_spell_out_cyrillic_and_nulls(spark, tmp_path):
     reports.write_json_lines(small_frame(spark, [("да", None)], "a STRING, b STRING"), str(tmp_path / "lines"))
-    assert "".join(part.read_text("utf-8") for part in (tmp_path / "lines").glob("*.json")) == '{"a":"да","b":null}\n'
+    folder = Path(Versioned(spark, str(tmp_path / "lines")).current())
+    assert "".join(part.read_text("utf-8") for part in folder.glob("*.json")) == '{"a":"да","b":null}\n'
 
 
 def test_pages_are_files_under_their_own_paths(spark, tmp_path):
@@ -107,9 +97,67 @@ def test_every_line_of_a_foreign_dump_is_read_under_its_true_name(spark, tmp_pat
     ]
 
 
+def frames_of(content, rng):
+    """``content`` cut anywhere, even inside a letter, into frames with every kind of header and block."""
+    cuts = sorted([0, len(content), *rng.choices(range(len(content)), k=40), *range(20), *range(20)])
+    for start, stop in pairwise(cuts):
+        settings = {"write_checksum": rng.random() < 0.5, "write_content_size": rng.random() < 0.5}
+        yield zstandard.ZstdCompressor(**settings).compress(content[start:stop])
+        if rng.random() < 0.2:
+            yield struct.pack("<II", 0x184D2A50 + rng.randrange(16), 5) + b"skip\n"
+
+
+@pytest.mark.parametrize("split_bytes", [1, 20_000, 10**9])
+def test_lines_and_ids_are_the_same_wherever_frames_and_splits_end(spark, tmp_path, split_bytes):
+    rng = random.Random(1)
+    lines = ["я\r", "", "\r", "ab\r", *[rng.randbytes(rng.randrange(60)).hex() for _ in range(3000)]]
+    lines[900:900] = ["x" * 3_000_000, rng.randbytes(200_000).hex()]
+    contents = {"a.zst": "\n".join(lines), "b.zst": "\n".join(lines[:500]) + "\n"}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(b"".join(frames_of(text.encode(), rng)))
+    (tmp_path / "no frames.zst").touch()
+    assert rows_of(read_dump(spark, str(tmp_path), 5, split_bytes)) == [
+        ((place << LINE_BITS) + number, name, line)
+        for place, (name, text) in enumerate(contents.items())
+        for number, line in enumerate(text.splitlines(), start=1)
+    ]
+
+
+def test_one_file_of_many_frames_is_read_evenly_by_many_tasks_without_python(spark, tmp_path):
+    rng = random.Random(2)
+    frames = [zstandard.compress(b"".join(b"%032x\n" % rng.getrandbits(128) for _ in range(500))) for _ in range(24)]
+    (tmp_path / "one.zst").write_bytes(b"".join(frames))
+    splits = frame_index(list_files(spark, str(tmp_path)), str(tmp_path), split_bytes=1)
+    assert rows_of(splits.select("start", "end")) == list(pairwise(accumulate(map(len, frames), initial=0)))
+
+    lines = read_dump(spark, str(tmp_path), n_tasks=12, split_bytes=len(frames[0]) * 3 // 2)
+    assert rows_of(lines.groupBy(F.spark_partition_id()).count()) == list(enumerate([1001, *[1000] * 10, 999]))
+    assert "MapPartitions" in (plan := physical_plan(lines)) and "Arrow" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("split_bytes", [100, 10**9])
+def test_a_file_that_is_cut_short_is_an_error(spark, tmp_path, split_bytes):
+    (tmp_path / "cut.zst").write_bytes((zstandard.compress(random.Random(3).randbytes(5000)) * 2)[:-9])
+    with pytest.raises(Exception, match="Truncated"):
+        read_dump(spark, str(tmp_path), 2, split_bytes).count()
+
+
+@pytest.mark.parametrize("subfolders_per_step", [0, 3, 1000])
+def test_the_listing_is_whole_however_far_it_fans_out(spark, tmp_path, subfolders_per_step):
+    sizes = {f"{a}/{b}/_deep/.{c}": c for a in "ab" for b in range(5) for c in range(3)} | {"top *[1]": 4}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "empty").mkdir()
+    assert rows_of(list_files(spark, str(tmp_path), subfolders_per_step)) == sorted(sizes.items())
+
+
 def test_a_path_from_the_data_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError):
         Location.of(spark, str(tmp_path)) / "a/../../b.zst"
+    with pytest.raises(Exception, match="points outside"):
+        write_files(small_frame(spark, [("a/../../b", "")], "path STRING, content STRING"), str(tmp_path / "store"))
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_table_that_must_be_small_is_never_cut_short(spark):
@@ -129,6 +177,18 @@ def test_run_store_keeps_earlier_runs_and_finds_the_newest(project):
     assert rows_of(project.store.metrics().drop("logged_at")) == [(first.run_id, "val_rmse", 1, 0.5)]
 
 
+def test_a_run_shows_its_epochs_at_once_but_is_the_newest_only_when_finished(project):
+    store, earlier, run = project.store, Run("study", "rating", "model"), Run("study", "rating", "model")
+    store.record(earlier)
+    store.begin(run)
+    for value in (0.5, 0.9):
+        store.log_epoch(run, 1, {"val_rmse": value})
+    assert rows_of(store.metrics().where("step > 0").drop("logged_at")) == [(run.run_id, "val_rmse", 1, 0.5)]
+    assert store.runs().count() == 2 and store.newest("study", "model") == earlier.run_id
+    store.finish(run, {"best_epoch": 1})
+    assert store.newest("study", "model") == run.run_id
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert workspace.scratch_folder(spark, "test").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 

@@ -14,7 +14,7 @@ from shelflens.streaming.inbox import Inbox
 from shelflens.streaming.tables import KeyedTable
 from tests import awkward
 from tests.awkward import at, page
-from tests.support import assert_same_rows, rows_of, run_sql, table
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, table
 
 
 @pytest.fixture
@@ -86,10 +86,44 @@ def test_sample_under_the_cap_holds_every_valid_review(spark, awkward_dir):
     assert_same_rows(streams.stream_mark_reservoir(spark, awkward_dir).select(columns), valid)
 
 
+def batch(spark, rows):
+    return small_frame(spark, rows.items(), "key STRING, value INT")
+
+
 def test_keyed_table_is_the_same_across_compactions_and_replays(spark, tmp_path):
-    batches = [small_frame(spark, [("shared", no), (f"own {no}", no)], "key STRING, value INT") for no in range(5)]
-    keyed = KeyedTable(spark, str(tmp_path), batches[0].schema, ["key"], compact_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        keyed.upsert(batches[batch_id], batch_id)
-    assert keyed.bases.numbers() == [1, 3]
-    assert rows_of(keyed.read()) == [*[(f"own {no}", no) for no in range(5)], ("shared", 4)]
+    batches, expected = [{"shared": no, f"own {no}": no, None: -no} if no != 2 else {} for no in range(5)], {}
+    keyed = KeyedTable(spark, str(tmp_path), batch(spark, {}).schema, ["key"], compact_every=2, n_buckets=4)
+    for batch_id, n_waiting in [(0, 1), (1, 0), (1, 0), (2, 1), (3, 0), (4, 1), (4, 1)]:
+        keyed.upsert(batch(spark, batches[batch_id]), batch_id)
+        expected |= batches[batch_id]
+        assert_same_rows(keyed.read(), batch(spark, expected))
+        assert len(keyed.state()["changes"]) == n_waiting
+
+
+def test_compaction_rewrites_only_the_buckets_that_changed(spark, tmp_path):
+    rows = {str(number): 0 for number in range(400)}
+    keyed = KeyedTable(spark, str(tmp_path), batch(spark, {}).schema, ["key"], compact_every=1, n_buckets=16)
+    keyed.upsert(batch(spark, rows), 0)
+    before = set(keyed.read().inputFiles())
+
+    reopened = KeyedTable(spark, str(tmp_path), batch(spark, {}).schema, ["key"], compact_every=1, n_buckets=5)
+    reopened.upsert(batch(spark, {"7": 1}), 1)
+    after = set(reopened.read().inputFiles())
+    assert (len(before), len(after), len(before & after)) == (16, 16, 15)
+    assert dict(reopened.read().collect()) == rows | {"7": 1} and "Exchange" not in physical_plan(reopened.read())
+
+
+def test_a_failed_compaction_loses_nothing_and_is_made_up_for_on_the_replay(spark, tmp_path, monkeypatch):
+    def commit_only_changes(folders, **state):
+        if not state["changes"]:
+            raise OSError("connection lost")
+        commit(folders, **state)
+
+    keyed = KeyedTable(spark, str(tmp_path), batch(spark, {}).schema, ["key"], compact_every=1)
+    commit = keyed.versions.commit
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(keyed.versions, "commit", commit_only_changes)
+        keyed.upsert(batch(spark, {"a": 1}), 0)
+    assert rows_of(keyed.read()) == [("a", 1)] and not keyed.state()["bases"]
+    keyed.upsert(batch(spark, {"a": 1}), 0)
+    assert rows_of(keyed.read()) == [("a", 1)] and not keyed.state()["changes"]
