@@ -10,6 +10,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
+from datetime import timedelta
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ from shelflens.jobs import (
     diagnose,
     explore,
     ingest,
+    inventory,
     prepare,
     publish,
     reproduce,
@@ -37,12 +39,13 @@ from shelflens.jobs import (
     snapshot,
     train_marks,
     train_rating,
+    tune,
 )
 from shelflens.jobs.project import Project
+from shelflens.jobs.search import Search
 from shelflens.models import Model, topics
 from shelflens.models.blocks import BLOCK_ROWS
-from shelflens.models.mark_linear import LINEAR_BLOCK_ROWS
-from shelflens.models.mark_networks import SEQUENCE_PRESETS, WORD_BLOCK_ROWS
+from shelflens.models.mark_networks import SEQUENCE_PRESETS
 from shelflens.models.minibatches import Trial
 from shelflens.models.rating_networks import PRESETS, TabledRatingModel
 from shelflens.operators import experiments
@@ -54,6 +57,7 @@ from shelflens.operators.terms import topic_term_counts
 from shelflens.session import build_session
 from shelflens.sizing import small_frame
 from shelflens.sources import schemas
+from shelflens.sources.page_files import store_usage
 from shelflens.sources.reports import write_csv
 from shelflens.sources.run_store import RunStore
 from shelflens.sources.tables import read_parquet
@@ -95,8 +99,14 @@ OPTION_HELP = {
     "patience": "epochs without improvement on val before a network stops",
     "learning_rate": "learning rate of the networks before tuning",
     "batch_size": "rows per training step",
-    "block_rows": "rows per task when training networks and trees",
-    "linear_block_rows": "rows per task when training the TF-IDF classifier",
+    "block_rows": "rows that a copy of a network trains on between synchronisations",
+    "search": "name under which the network search keeps its state, and is resumed",
+    "task": "what the networks predict",
+    "stop_after": "run and epoch after which to stop for now",
+    "divisors": "train on these fractions of train: 4 means a quarter",
+    "back": "how many builds ago",
+    "versions": "newest versions to keep of each output",
+    "min_age_days": "days for which any folder is kept",
     "max_trees": "most trees to boost",
     "length": "products to list",
     "seed": "seed of all random choices",
@@ -134,6 +144,24 @@ def resume_catalog(
     return collect.resume_collection(project, searches, pages, answers, target, max_pages)
 
 
+@command
+def catalog_changes(project: Project, back: int = 1) -> DataFrame:
+    """Write the listings that were added, removed or changed since an earlier build of the catalog."""
+    return write_csv(collect.catalog_changes(project, back), project.report("catalog_changes"))
+
+
+@command
+def page_usage(project: Project, pages: str) -> DataFrame:
+    """Count each category's searches, pages and bytes in a folder of saved pages."""
+    return store_usage(project.spark, pages)
+
+
+@command
+def find_damaged_lines(project: Project, dump: str) -> DataFrame:
+    """Write the file and line number of every dump line that is malformed or has no product id."""
+    return write_csv(ingest.damaged_lines(project.spark, dump), project.report("damaged_lines"))
+
+
 @command
 def land_dump(project: Project, dump: str) -> DataFrame:
     """Decompress the review dump into a table, and account for its lines."""
@@ -223,6 +251,7 @@ def train_rating_models(
     skewed: Sequence[str] = DEFAULT_FEATURES.skewed,
     one_hot: str = DEFAULT_FEATURES.one_hot,
     by_rating: str = DEFAULT_FEATURES.by_rating,
+    search: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the rating models on the prepared catalog."""
@@ -230,7 +259,9 @@ def train_rating_models(
         PRESETS.values(), epochs=epochs, patience=patience, learning_rate=learning_rate, batch_size=batch_size
     )
     products, features = project.catalog_splits.read(), Features(numeric, skewed, one_hot, by_rating)
-    return train_rating.train_rating_models(project.store, products, presets, max_trees, seed, block_rows, features)
+    return train_rating.train_rating_models(
+        project.store, products, presets, max_trees, seed, block_rows, features, _search(search)
+    )
 
 
 @command
@@ -240,14 +271,38 @@ def train_mark_models(
     patience: int = 3,
     learning_rate: float = 0.001,
     batch_size: int = 64,
-    block_rows: int = WORD_BLOCK_ROWS,
-    linear_block_rows: int = LINEAR_BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
+    search: str | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Train, tune and test the mark classifiers on the prepared reviews."""
     settings = {"epochs": epochs, "patience": patience, "learning_rate": learning_rate, "batch_size": batch_size}
     presets, reviews = _with(SEQUENCE_PRESETS.values(), **settings), project.review_splits.read()
-    return train_marks.train_mark_models(project.store, reviews, presets, seed, block_rows, linear_block_rows)
+    return train_marks.train_mark_models(project.store, reviews, presets, seed, block_rows, _search(search))
+
+
+@command
+def search_networks(
+    project: Project,
+    task: tune.Task,
+    store: str | None = None,
+    search: str = "networks",
+    stop_after: Sequence[int] = (),
+    epochs: int = 0,
+    seed: int = SEED,
+) -> DataFrame:
+    """Begin or resume a network search, and show its epochs so far. With 0 epochs, the presets' limits apply."""
+    if len(stop_after) not in (0, 2):
+        raise ValueError("--stop-after takes a run and an epoch.")
+    rows = {"rating": project.catalog_splits, "mark": project.review_splits}[task].read()
+    named = Search(search, tuple(stop_after) or None)
+    return tune.search_networks(_store(project, store), task, rows, named, seed, epochs).orderBy("run_no", "epoch")
+
+
+@command
+def gain_from_data(project: Project, divisors: Sequence[int] = train_marks.DIVISORS, seed: int = SEED) -> DataFrame:
+    """Train the TF-IDF and convolutional classifiers on growing shares of the prepared reviews, and compare them."""
+    return train_marks.gain_from_data(project.store, project.review_splits.read(), divisors, seed)
 
 
 @command
@@ -362,6 +417,13 @@ def stream_complaints(project: Project, inbox: str, lexicon: str | None = None,
     return review_streams.track_complaints(Inbox(project.spark, inbox), project.stream("complaints"), rules)
 
 
+@command
+def show_outputs(project: Project, versions: int = 2, min_age_days: float = 7) -> DataFrame:
+    """List the folders of the project's outputs: the current ones to read, and the expired ones to delete."""
+    folders = inventory.output_folders(project.spark, project.root, versions, timedelta(days=min_age_days))
+    return folders.orderBy("output", "folder")
+
+
 def _table(project: Project, path: str, kind: str) -> DataFrame:
     return read_parquet(project.spark, path, schemas.TABLES[kind])
 
@@ -382,6 +444,10 @@ def _store(project: Project, path: str | None) -> RunStore:
     return RunStore(project.spark, path) if path else project.store
 
 
+def _search(name: str | None) -> Search | None:
+    return Search(name) if name else None
+
+
 def _rules(project: Project, lexicon: str, lemmas: str) -> AspectRules:
     return AspectRules.from_lexicon(_lexicon(project, lexicon), _lemmas(project, lemmas))
 
@@ -408,9 +474,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(function, eval_str=True).parameters.values():
             kind, required = parameter.annotation, parameter.default is parameter.empty
             default = None if required else parameter.default
+            (item,) = get_args(kind) if get_origin(kind) is Sequence else [kind]
             options.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=kind if kind in (int, float) else str,
+                type=item if item in (int, float) else str,
                 choices=get_args(kind) if get_origin(kind) is Literal else None,
                 nargs="*" if get_origin(kind) is Sequence else None,
                 required=required,

@@ -1,8 +1,11 @@
 """Repeated passes over training data, for the models that MLlib lacks.
 
-The rows are hash-partitioned once into blocks of bounded size, and checkpointed as NumPy arrays.
-A pass is then one Spark job: every block computes statistics under the current parameters, and the
-statistics are summed in a tree. A lost task is simply run again on its block.
+The rows are hashed once into *blocks* of bounded size, and stored as NumPy arrays. A pass is then one Spark job:
+every block computes statistics under the current parameters, and these are summed. A lost task is simply run again.
+
+Blocks belong to the data and tasks to the cluster. A task visits many consecutive blocks and sends on only their
+sum. Sums follow one binary tree over the block numbers, within tasks and between them, so a fit is the same to the
+last bit however many tasks there are.
 """
 
 from __future__ import annotations
@@ -10,31 +13,34 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Any, NamedTuple
+from functools import partial
+from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelflens.sizing import fetch_if_small
-from shelflens.workspace import materialize
+from shelflens.models.tables import HeldTable, JoinedTable, Table, to_matrix, to_vectors
+from shelflens.sizing import broadcast_small
+from shelflens.workspace import materialize, materialize_as_table
 
 BLOCK_ROWS = 2_048
-MAX_HELD_VALUES = 2_000_000
+# Bounds a task's cached partition, whatever the cluster's size.
+MAX_BLOCKS_PER_TASK = 256
 
 _FAN_IN = 16
 
-# A block answers with one row of statistics (number, payload), and with the rows it reports for joined tables.
+# A task answers with one row of statistics (task, payload), and with the rows it reports for joined tables.
 _OUTCOME = pa.schema(
     {
-        "number": pa.int64(),
+        "task": pa.int64(),
         "payload": pa.binary(),
         "table": pa.string(),
         "row_id": pa.int64(),
@@ -43,109 +49,102 @@ _OUTCOME = pa.schema(
 )
 _OUTCOME_TYPE = from_arrow_schema(_OUTCOME)
 
-# A block's arrays by name. "number" is its index; "row_ids" lists the table rows it uses, in order.
+# A block's arrays by name. "number" is its index, "lane" that within its round, and "row_ids" its table rows in order.
 Block = dict[str, Any]
-
-
-class HeldTable(NamedTuple):
-    """Parameter rows, such as word vectors, that are few enough to broadcast. Sorted by id."""
-
-    row_ids: np.ndarray
-    vectors: np.ndarray
-
-
-class JoinedTable(NamedTuple):
-    """Parameter rows ``(row_id, vector)`` that stay distributed. Each block gets its own by a join."""
-
-    frame: DataFrame
-    width: int
-
-
-Table = HeldTable | JoinedTable
+Build = Callable[[pa.Table], Block]
 Visit = Callable[[Block, Any, dict[str, np.ndarray]], tuple[dict, dict[str, np.ndarray]]]
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
-    """An Arrow column of equally long arrays as a matrix."""
-    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), width)
-
-
-def parameter_table(frame: DataFrame, width: int, max_held_values: int = MAX_HELD_VALUES) -> Table:
-    """Rows ``(row_id, vector)`` as a table that is broadcast if it is small, and joined if not."""
-    rows = fetch_if_small(frame, max_held_values // width)
-    if rows is None:
-        return JoinedTable(materialize(frame), width)
-    rows = rows.sort_by("row_id")
-    return HeldTable(rows["row_id"].to_numpy(), to_matrix(rows["vector"], width))
-
+def block_count(n_rows: int, block_rows: int) -> int:
+    """How many blocks the rows make. The cluster has no say, so a fit is the same on any."""
+    return max(1, math.ceil(n_rows / block_rows))
 
-def table_frame(spark: SparkSession, table: Table) -> DataFrame:
-    if isinstance(table, JoinedTable):
-        return table.frame
-    return spark.createDataFrame(pa.table({"row_id": table.row_ids, "vector": to_vectors(table.vectors)}))
 
+def blocks_per_task(count: int, n_tasks: int) -> int:
+    """A power of two, so that every task's blocks are a whole branch of the tree of sums."""
+    return min(1 << (math.ceil(count / n_tasks) - 1).bit_length(), MAX_BLOCKS_PER_TASK)
 
-def block_count(n_rows: int, block_rows: int) -> int:
-    """How many blocks, and so tasks per pass, the rows make. The cluster has no say, so a fit is the same on any."""
-    return max(1, math.ceil(n_rows / block_rows))
 
+@contextmanager
+def packed(
+    frame: DataFrame, count: int, order: Sequence[str], build: Build, n_tasks: int | None = None
+) -> Iterator[Blocks]:
+    """Turn ``frame`` into ``count`` blocks with ``build``, cached while the context lasts.
 
-def in_fixed_partitions(frame: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """``count`` sorted partitions by the first column of ``order``. The input's layout has no effect on them."""
-    return frame.repartition(count, order[0]).sortWithinPartitions(*order)
+    Rows are hashed by the first column of ``order`` and sorted by all, so the input's layout has no effect.
+    A pass aims for ``n_tasks`` tasks; by default, one per core of the cluster.
+    """
+    with packed_in_rounds(frame, 1, count, order, build, n_tasks) as (blocks,):
+        yield blocks
 
 
 @contextmanager
-def packed(frame: DataFrame, count: int, order: Sequence[str], build: Callable[[pa.Table], Block]) -> Iterator[Blocks]:
-    """Turn ``frame`` into ``count`` blocks with ``build``, cached while the context lasts."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := list(batches):
-            rows = pa.Table.from_batches(parts)
-            block = {"number": rows["number"][0].as_py(), "row_ids": np.empty(0, np.int64), **build(rows)}
-            yield pa.record_batch(
-                {"number": [block["number"]], "row_ids": [block["row_ids"]], "payload": [pickle.dumps(block)]}
-            )
-
-    numbered = in_fixed_partitions(frame, count, order).withColumn("number", F.spark_partition_id())
-    blocks = materialize(numbered.mapInArrow(pack, "number BIGINT, row_ids ARRAY<BIGINT>, payload BINARY")).persist()
+def packed_in_rounds(
+    frame: DataFrame, n_rounds: int, count: int, order: Sequence[str], build: Build, n_tasks: int | None = None
+) -> Iterator[list[Blocks]]:
+    """Like ``packed``, for ``n_rounds`` disjoint sets of ``count`` blocks. A pass over one set reads no other."""
+    per_task = blocks_per_task(count, n_tasks or frame.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = math.ceil(count / per_task)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        number, arrays = rows["number"][0].as_py(), build(rows.sort_by([(name, "ascending") for name in order]))
+        block = {"number": number, "lane": number % count, "row_ids": np.empty(0, np.int64), **arrays}
+        keys = {name: rows[name][:1] for name in ("round", "task", "number")}
+        return pa.table({**keys, "row_ids": [block["row_ids"].astype(np.int64)], "payload": [pickle.dumps(block)]})
+
+    numbered = frame.withColumn("number", F.pmod(F.hash(order[0]), F.lit(n_rounds * count)))
+    place = f"int(number div {count}) AS round", f"int(number % {count} div {per_task}) AS task"
+    placed = numbered.selectExpr("*", *place)
+    schema = "round INT, task INT, number INT, row_ids ARRAY<BIGINT>, payload BINARY"
+    if n_rounds == 1:
+        rounds = [materialize(_dealt(placed, n_tasks).groupBy("task", "number").applyInArrow(pack, schema))]
+    else:
+        # Tasks pack consecutive blocks, so that each writes to few rounds' folders.
+        shares = placed.withColumn("share", F.expr(f"int(number div {n_rounds * per_task})"))
+        by_block = shares.repartitionById(n_tasks, "share").groupBy("share", "number")
+        stored = materialize_as_table(by_block.applyInArrow(pack, schema), "round")
+        rounds = [_dealt(stored.where(F.col("round") == number), n_tasks) for number in range(n_rounds)]
     try:
-        yield Blocks(blocks, count)
+        yield [Blocks(blocks.persist(), n_tasks) for blocks in rounds]
     finally:
-        blocks.unpersist()
+        for blocks in rounds:
+            blocks.unpersist()
+
+
+def _dealt(rows: DataFrame, n_tasks: int) -> DataFrame:
+    return rows.repartitionById(n_tasks, "task").sortWithinPartitions("task", "number")
 
 
 @dataclass(frozen=True)
 class Blocks:
     frame: DataFrame
-    count: int
+    n_tasks: int
 
     def sweep(
         self, visit: Visit, shared: Any, tables: Mapping[str, Table] | None = None
     ) -> tuple[dict, dict[str, Table]]:
-        """One pass. ``visit(block, shared, its rows of each table)`` returns statistics and new table rows.
+        """One pass. ``visit(block, shared, its rows of each table)`` returns statistics, and may report on its rows.
 
-        The result is the sum of the statistics, and the tables with each reported row replaced by
-        its sum over the blocks. ``shared`` is broadcast, so it must be plain and of a fixed size.
+        A report has the shape of the rows that it is about. The result is the sum of the statistics, and the sum of
+        the reports on each row. ``shared`` is broadcast, so it must be plain and of a fixed size.
         """
-        tables = dict(tables or {})
-        joined = {name: table for name, table in tables.items() if isinstance(table, JoinedTable)}
-        held = {name: tuple(table) for name, table in tables.items() if name not in joined}
-        broadcast = self.frame.sparkSession.sparkContext.broadcast((shared, held))
+        joined = {name: table for name, table in (tables or {}).items() if isinstance(table, JoinedTable)}
+        held = {name: tuple(table) for name, table in (tables or {}).items() if name not in joined}
+        n_bytes = sum(vectors.nbytes for _, vectors in held.values())
+        broadcast = broadcast_small(self.frame.sparkSession, (shared, held), n_bytes, "parameter rows")
         run = partial(_visit_blocks, visit, broadcast, list(joined))
         outcomes = self._with_rows_of(joined).mapInArrow(run, _OUTCOME_TYPE)
         if joined:
             outcomes = materialize(outcomes)
-        total = self._sum(outcomes.where("payload IS NOT NULL").select("number", "payload"))
+        total = self._sum(outcomes.where("payload IS NOT NULL").select("task", "payload"))
         broadcast.destroy()
 
-        for name, (ids, sums) in total.get("rows", {}).items():
-            tables[name] = HeldTable(tables[name].row_ids, tables[name].vectors.copy())
-            tables[name].vectors[np.searchsorted(tables[name].row_ids, ids)] = sums
+        reports = {name: HeldTable(*rows) for name, rows in total.get("rows", {}).items()}
         for name, table in joined.items():
-            tables[name] = _replace_rows(table, outcomes.where(F.col("table") == name))
-        return total.get("sums", {}), tables
+            entries = F.array(*[F.sum(F.col("vector")[index]) for index in range(table.width)]).alias("vector")
+            sums = outcomes.where(F.col("table") == name).groupBy("row_id").agg(entries)
+            reports[name] = JoinedTable(sums, table.width)
+        return total.get("sums", {}), reports
 
     def _with_rows_of(self, tables: Mapping[str, JoinedTable]) -> DataFrame:
         supplied = self.frame
@@ -153,22 +152,24 @@ class Blocks:
             wanted = self.frame.select("number", F.explode("row_ids").alias("row_id")).join(table.frame, "row_id")
             in_order = F.expr(f"sort_array(collect_list(struct(row_id, vector))).vector AS rows_{index}")
             supplied = supplied.join(wanted.groupBy("number").agg(in_order), "number")
-        return supplied.drop("number", "row_ids")
+        return (_dealt(supplied, self.n_tasks) if tables else supplied).drop("round", "number", "row_ids")
 
     def _sum(self, outcomes: DataFrame) -> dict:
-        """Sum in a fixed order, ``_FAN_IN`` at a time, so that no process receives more than that many."""
+        """Sum ``_FAN_IN`` tasks' answers at a time, so that no process receives more than that many."""
 
         def total(group: pa.Table) -> dict:
-            return reduce(_add, (pickle.loads(part.as_buffer()) for part in group.sort_by("number")["payload"]), {})
+            answers = zip(*group.sort_by("task").select(["task", "payload"]).columns)
+            return _tree_sum((task.as_py(), pickle.loads(payload.as_buffer())) for task, payload in answers)
 
         def merge(group: pa.Table) -> pa.Table:
-            return pa.table({"number": group["parent"][:1], "payload": [pickle.dumps(total(group))]})
+            return pa.table({"task": group["parent"][:1], "payload": [pickle.dumps(total(group))]})
 
-        remaining = self.count
+        remaining = self.n_tasks
         while remaining > _FAN_IN:
             remaining = math.ceil(remaining / _FAN_IN)
-            families = outcomes.withColumn("parent", F.expr(f"number div {_FAN_IN}")).repartition(remaining, "parent")
-            outcomes = families.groupBy("parent").applyInArrow(merge, "number BIGINT, payload BINARY")
+            families = outcomes.withColumn("parent", F.expr(f"int(task div {_FAN_IN})"))
+            dealt = families.repartitionById(remaining, "parent")
+            outcomes = dealt.groupBy("parent").applyInArrow(merge, "task INT, payload BINARY")
         return total(outcomes.toArrow())
 
 
@@ -178,19 +179,23 @@ def _visit_blocks(
     # A Python worker collects garbage after every task. Exempting its imports saves most of a short task's cost.
     if not gc.get_freeze_count():
         gc.freeze()
+    if (first := next(batches, None)) is None:
+        return
     shared, held = broadcast.value
-    for batch in batches:
-        for payload, *joined_rows in zip(*batch.columns):
-            block = pickle.loads(payload.as_buffer())
-            ids = block["row_ids"]
-            rows = {name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held.items()}
-            rows |= {name: to_matrix(vectors.values) for name, vectors in zip(joined, joined_rows)}
-            statistics, reported = visit(block, shared, rows)
 
-            sparse = {name: (ids, vectors) for name, vectors in reported.items() if name in held}
-            yield _outcome(number=[block["number"]], payload=[pickle.dumps({"sums": statistics, "rows": sparse})])
-            for name in reported.keys() - held.keys():
-                yield _outcome(table=[name] * len(ids), row_id=ids, vector=to_vectors(reported[name]))
+    def visited(payload: pa.Scalar, *joined_rows: pa.Scalar) -> tuple[int, dict]:
+        block = pickle.loads(payload.as_buffer())
+        ids = block["row_ids"]
+        rows = {name: vectors[np.searchsorted(known, ids)] for name, (known, vectors) in held.items()}
+        rows |= {name: to_matrix(vectors.values) for name, vectors in zip(joined, joined_rows)}
+        statistics, reports = visit(block, shared, rows)
+        return block["lane"], {"sums": statistics, "rows": {name: (ids, own) for name, own in reports.items()}}
+
+    total = _tree_sum(visited(*row) for batch in chain([first], batches) for _, *row in zip(*batch.columns))
+    for name in total["rows"].keys() - held.keys():
+        ids, sums = total["rows"].pop(name)
+        yield _outcome(table=[name] * len(ids), row_id=ids, vector=to_vectors(sums))
+    yield _outcome(task=[first["task"][0].as_py()], payload=[pickle.dumps(total)])
 
 
 def _outcome(**columns: Sequence) -> pa.RecordBatch:
@@ -199,16 +204,24 @@ def _outcome(**columns: Sequence) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=_OUTCOME)
 
 
-def to_vectors(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64).ravel())
+def _tree_sum(leaves: Iterable[tuple[int, dict]]) -> dict:
+    """Sum statistics that come in the order of their numbers, along the binary tree over those numbers.
+
+    A branch is summed as soon as a leaf beyond it arrives, so only one sum per level is held at a time.
+    """
+    branches: list[tuple[int, dict]] = []
 
+    def join_last_two() -> None:
+        (_, right), (number, left) = branches.pop(), branches.pop()
+        branches.append((number, _add(left, right)))
 
-def _replace_rows(table: JoinedTable, reported: DataFrame) -> JoinedTable:
-    entries = ", ".join(f"sum(vector[{index}])" for index in range(table.width))
-    sums = reported.groupBy("row_id").agg(F.expr(f"array({entries}) AS total"))
-    merged = table.frame.join(sums, "row_id", "left").selectExpr("row_id", "coalesce(total, vector) AS vector")
-    return JoinedTable(materialize(merged), table.width)
+    for number, statistics in leaves:
+        while len(branches) > 1 and branches[-2][0] ^ branches[-1][0] < branches[-1][0] ^ number:
+            join_last_two()
+        branches.append((number, statistics))
+    while len(branches) > 1:
+        join_last_two()
+    return branches[0][1] if branches else {}
 
 
 def _add(left: Any, right: Any) -> Any:

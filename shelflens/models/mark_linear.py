@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IndexToString, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -19,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.domain import VOCABULARY_SIZE, NoTrainingData
-from shelflens.models.blocks import block_count, in_fixed_partitions, to_matrix, to_vectors
+from shelflens.models.logistic import fit_logistic
 from shelflens.models.storage import fetch_tensors, only_entry, tensor_rows
+from shelflens.models.tables import to_matrix, to_vectors
 from shelflens.operators.terms import TfidfBatch, fetch_vocabulary, from_tfidf, tfidf_vocabulary, with_terms
 from shelflens.sizing import small_frame
-
-# Every block returns a dense gradient in every iteration, so it needs more rows than a network's to be worth a task.
-LINEAR_BLOCK_ROWS = 16_384
+from shelflens.workspace import materialize
 
 
 def mark_counts(reviews: DataFrame) -> dict[int, int]:
@@ -46,7 +44,6 @@ class TfidfClassifier:
         min_docs: int = 3,
         penalty: float = 1.0,
         max_iterations: int = 1000,
-        block_rows: int = LINEAR_BLOCK_ROWS,
     ) -> TfidfClassifier:
         """Minimise the class-weighted sum of log losses plus ``penalty`` times half the sum of squared weights."""
         counts = mark_counts(train)
@@ -54,19 +51,14 @@ class TfidfClassifier:
             raise NoTrainingData("There are no train reviews.")
         n_rows = sum(counts.values())
         vectorizer = _vectorizer(tfidf_vocabulary(train, max_terms, min_docs))
+        counter, *weighting = vectorizer.stages
 
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
-        weight = F.get(F.lit([n_rows / (len(counts) * count) for count in counts.values()]), label)
-        rows = in_fixed_partitions(train, block_count(n_rows, block_rows), ["review_id"])
-        examples = vectorizer.transform(with_terms(rows)).withColumns({"label": label, "weight": weight})
-        regression = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=penalty / n_rows,
-            standardization=False,
-            maxIter=max_iterations,
-            probabilityCol="probabilities",
-        ).fit(examples)
+        weight = F.col("n_reviews") * F.get(F.lit([n_rows / (len(counts) * n) for n in counts.values()]), label)
+        rows = PipelineModel(weighting).transform(distinct_examples(counter.transform(with_terms(train))))
+        examples = materialize(rows.select(label.alias("label"), weight.alias("weight"), "features"))
+        regression = fit_logistic(examples, len(counter.vocabulary), len(counts), penalty, max_iterations)
+        regression.setProbabilityCol("probabilities")
         to_mark = IndexToString(inputCol="prediction", outputCol="pred_mark", labels=[str(mark) for mark in counts])
         return cls(PipelineModel([*vectorizer.stages, regression, to_mark]))
 
@@ -89,6 +81,14 @@ class TfidfClassifier:
         return cls(PipelineModel.load(path))
 
 
+def distinct_examples(reviews: DataFrame) -> DataFrame:
+    """One row for each distinct (mark, counts), with its ``n_reviews``.
+
+    Short reviews repeat, and more so as the table grows. Weighting one row instead gives the same loss.
+    """
+    return reviews.groupBy("mark", "counts").agg(F.count("*").alias("n_reviews"))
+
+
 def _vectorizer(vocabulary: DataFrame) -> PipelineModel:
     """From ``terms`` to unit-length ``features``. MLlib's own term choice and idf follow other rules."""
     chosen = fetch_vocabulary(vocabulary).to_pydict()

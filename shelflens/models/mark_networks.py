@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import MARKS, SEED, SEQUENCE_WORDS, VOCABULARY_SIZE
-from shelflens.models.blocks import Table
+from shelflens.models.blocks import BLOCK_ROWS
 from shelflens.models.mark_linear import mark_counts
 from shelflens.models.minibatches import Examples, Trial, predict
 from shelflens.models.networks.convolutional import ConvolutionalNetwork
@@ -22,7 +22,8 @@ from shelflens.models.networks.layers import EMBEDDING, Network, Weights
 from shelflens.models.networks.recurrent import RecurrentNetwork
 from shelflens.models.objectives import CrossEntropy
 from shelflens.models.storage import fetch_tensors, layer_weights, load_network, save_network
-from shelflens.models.training import Fit, Trainer, best_fit, embedding_table, embedding_vectors, trainer_for
+from shelflens.models.tables import HeldTable
+from shelflens.models.training import Fit, State, Trainer, embedding_width, trainer_for
 from shelflens.operators.dictionaries import PAD, PAD_ID, UNKNOWN, vocabulary_tokens, word_ids, word_vocabulary
 from shelflens.sizing import broadcast_small
 
@@ -35,10 +36,7 @@ POOLED_PRESET = Trial("pooled", PooledNetwork(), epochs=20, patience=3, learning
 GRID_LEARNING_RATES = (0.0005, 0.002)
 GRID_DROPOUTS = (0.3, 0.5)
 
-# Word networks have few epochs, so each needs more consecutive steps than a rating network's.
-WORD_BLOCK_ROWS = 4_096
-
-_INITIAL_VECTOR_DEVIATION = 0.1
+_INITIAL_VECTOR_DEVIATION = 0.02
 
 
 def _as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
@@ -108,29 +106,23 @@ class WordTrainer:
     trainer: Trainer
     tokens: Sequence[str]
 
-    def fit(self, trials: Sequence[Trial]) -> list[Fit]:
-        return self.trainer.fit(trials, self._start)
+    def begin(self, trial: Trial) -> Fit:
+        rng, size = np.random.default_rng(self.trainer.seed), trial.network.embedding_size
+        rows = np.zeros((len(self.tokens), embedding_width(size)), np.float32)
+        rows[:, :size] = _INITIAL_VECTOR_DEVIATION * rng.standard_normal((len(rows), size), np.float32)
+        rows[PAD_ID] = 0
+        return Fit(trial, State(trial.network.initial_weights(rng), HeldTable(np.arange(len(rows)), rows)))
 
-    def search(self, presets: Sequence[Trial]) -> list[Fit]:
-        """Fit the presets, and then the best one afresh at every point of the grid."""
-        fits = self.fit(presets)
-        best = best_fit(fits).trial
-        grid = [
+    def grid(self, best: Trial) -> list[Trial]:
+        """The best preset at every point of the grid."""
+        return [
             replace(best, variant=f"lr{rate}_do{drop}", learning_rate=rate, network=replace(best.network, dropout=drop))
             for rate, drop in product(GRID_LEARNING_RATES, GRID_DROPOUTS)
         ]
-        return fits + self.fit(grid)
 
     def model(self, fit: Fit) -> WordNetwork:
-        weights = {**fit.weights, EMBEDDING: embedding_vectors(fit.embedding.vectors)}
-        return WordNetwork(fit.trial.network, weights, self.tokens, self.trainer.length)
-
-    def _start(self, trial: Trial) -> tuple[Weights, Table]:
-        rng = np.random.default_rng(self.trainer.seed)
-        shape = len(self.tokens), trial.network.embedding_size
-        vectors = _INITIAL_VECTOR_DEVIATION * rng.standard_normal(shape, np.float32)
-        vectors[PAD_ID] = 0
-        return trial.network.initial_weights(rng), embedding_table(vectors)
+        vectors = fit.kept.embedding.leading(fit.trial.network.embedding_size).vectors
+        return WordNetwork(fit.trial.network, fit.kept.weights | {EMBEDDING: vectors}, self.tokens, self.trainer.length)
 
 
 @contextmanager
@@ -139,7 +131,7 @@ def word_trainer(
     length: int | None = SEQUENCE_WORDS,
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = SEED,
-    block_rows: int = WORD_BLOCK_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> Iterator[WordTrainer]:
     """Fit the vocabulary and balanced class weights on the train split, and prepare the reviews for training."""
     train = reviews.where("split = 'train'")

@@ -1,4 +1,4 @@
-"""What one task does with its share of the examples: predict them, or train on them for an epoch."""
+"""What one task does with its share of the examples: predict them, or train on each of them once."""
 
 from __future__ import annotations
 
@@ -53,10 +53,8 @@ def _batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-def predict(
-    network: Network, weights: Weights, examples: Examples, rows: np.ndarray | None = None, rowwise: bool = False
-) -> np.ndarray:
-    batches = _batches(np.arange(len(examples.features)) if rows is None else rows, _PREDICTION_BATCH)
+def predict(network: Network, weights: Weights, examples: Examples, rowwise: bool = False) -> np.ndarray:
+    batches = _batches(np.arange(len(examples.features)), _PREDICTION_BATCH)
     return np.vstack([_forward(network, Pass(weights, rowwise=rowwise), examples, batch)[0] for batch in batches])
 
 
@@ -79,22 +77,24 @@ class Trial:
         return f"{self.architecture}_{self.variant}" if self.variant else self.architecture
 
 
-def train_epoch(
+def train_rows(
     trial: Trial,
     objective: Objective,
     weights: Weights,
     examples: Examples,
     labels: np.ndarray,
-    rows: np.ndarray,
     rng: np.random.Generator,
+    moments: Weights,
+    steps_before: int = 0,
 ) -> tuple[float, np.ndarray]:
-    """Update ``weights`` in place with Adam over shuffled batches. Returns the summed loss and the tally.
+    """Update ``weights`` and Adam's ``moments`` in place, over shuffled batches. Returns the summed loss and the tally.
 
     Of the embedding table, only the rows in a batch move, and never the padding row.
     """
-    moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
+    for name in weights.keys() - moments.keys():
+        moments[name] = np.zeros((2, *weights[name].shape), weights[name].dtype)
     total_loss, tally = 0.0, 0
-    for step, chosen in enumerate(_batches(rng.permutation(rows), trial.batch_size), start=1):
+    for step, chosen in enumerate(_batches(rng.permutation(len(labels)), trial.batch_size), start=steps_before + 1):
         batch = Pass(weights, rng)
         outputs, used = _forward(trial.network, batch, examples, chosen)
         loss, slope = objective.loss(outputs, labels[chosen])

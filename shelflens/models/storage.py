@@ -1,8 +1,7 @@
-"""Networks at rest: as folders written by training, and as rows of a weights table."""
+"""Networks at rest: trained ones, fits in progress, and rows of a weights table."""
 
 from __future__ import annotations
 
-import io
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -16,36 +15,81 @@ from shelflens.models.networks.convolutional import ConvolutionalNetwork
 from shelflens.models.networks.feedforward import DenseNetwork, PooledNetwork
 from shelflens.models.networks.layers import Network, Weights
 from shelflens.models.networks.recurrent import RecurrentNetwork
-from shelflens.sizing import fetch_small
-from shelflens.sources.files import Location
+from shelflens.models.tables import HeldTable, JoinedTable
+from shelflens.models.training import State
+from shelflens.sizing import fetch_small, small_frame
+from shelflens.sources.tables import overwrite_table, read_parquet
+from shelflens.sources.versions import Versioned
 
 MAX_TENSOR_ROWS = 500_000
 
+_PARTS = "tensor STRING, start BIGINT, content BINARY"
+_PART_BYTES, _FILE_BYTES = 1 << 20, 8 << 20
+_STATE_GROUPS = "weights", "moments", "velocity"
 _ARCHITECTURES = {kind.__name__: kind for kind in (DenseNetwork, PooledNetwork, ConvolutionalNetwork, RecurrentNetwork)}
 
 Tensor = Mapping[str, Sequence[float]]
 
 
+def save_tensors(spark: SparkSession, path: str, tensors: Mapping[str, np.ndarray], **settings: Any) -> None:
+    """Store arrays bit for bit as a Parquet table, and ``settings`` in the record that commits it."""
+    contents = {name: memoryview(values.tobytes()) for name, values in tensors.items()}
+    parts = [
+        (name, start, content[start : start + _PART_BYTES])
+        for name, content in contents.items()
+        for start in range(0, len(content), _PART_BYTES)
+    ]
+    n_files = sum(map(len, contents.values())) // _FILE_BYTES + 1
+    layout = {name: (values.dtype.str, values.shape) for name, values in tensors.items()}
+    with Versioned(spark, path).new_version(tensors=layout, settings=settings) as folder:
+        small_frame(spark, parts, _PARTS).coalesce(n_files).write.parquet(folder)
+
+
+def load_tensors(spark: SparkSession, path: str) -> tuple[dict[str, np.ndarray], dict[str, Any]]:
+    (folder, record), contents = Versioned(spark, path).open(), defaultdict(bytearray)
+    for part in spark.read.schema(_PARTS).parquet(folder).toArrow().sort_by("start").to_pylist():
+        contents[part["tensor"]] += part["content"]
+    layout, settings = record["tensors"].items(), record["settings"]
+    return {name: np.frombuffer(contents[name], kind).reshape(shape) for name, (kind, shape) in layout}, settings
+
+
 def save_network(spark: SparkSession, path: str, network: Network, weights: Weights, **settings: Any) -> None:
     """Store the weights with the whole configuration, so that loading needs nothing but the path."""
-    folder, archive = Location.of(spark, path), io.BytesIO()
-    np.savez(archive, **weights)
-    (folder / "weights.npz").write_bytes(archive.getvalue())
-    (folder / "network.json").write_json(
-        {"architecture": type(network).__name__, "network": asdict(network), **settings}
-    )
+    settings |= {"architecture": type(network).__name__, "network": asdict(network)}
+    save_tensors(spark, f"{path}/network", weights, **settings)
 
 
 def load_network(spark: SparkSession, path: str) -> tuple[Network, Weights, dict[str, Any]]:
-    folder = Location.of(spark, path)
-    settings = (folder / "network.json").read_json()
+    weights, settings = load_tensors(spark, f"{path}/network")
     fields = {
         name: tuple(value) if isinstance(value, list) else value for name, value in settings.pop("network").items()
     }
-    weights = dict(np.load(io.BytesIO((folder / "weights.npz").read_bytes())))
     return _ARCHITECTURES[settings.pop("architecture")](**fields), weights, settings
 
 
+def save_state(spark: SparkSession, path: str, state: State) -> None:
+    """Store a fit in progress. An embedding table that is too large to hold goes from the executors to the store."""
+    groups, joined = {name: getattr(state, name) for name in _STATE_GROUPS}, isinstance(state.embedding, JoinedTable)
+    if joined:
+        overwrite_table(state.embedding.frame, f"{path}/embedding")
+    elif state.embedding is not None:
+        groups["embedding"] = state.embedding._asdict()
+    tensors = {f"{group}/{name}": values for group, own in groups.items() for name, values in own.items()}
+    width = state.embedding.width if joined else None
+    save_tensors(spark, f"{path}/tensors", tensors, steps=state.steps, joined_width=width)
+
+
+def load_state(spark: SparkSession, path: str) -> State:
+    (tensors, settings), groups = load_tensors(spark, f"{path}/tensors"), defaultdict(dict)
+    for key, values in tensors.items():
+        group, name = key.split("/")
+        groups[group][name] = values
+    embedding = HeldTable(**groups.pop("embedding")) if "embedding" in groups else None
+    if width := settings["joined_width"]:
+        embedding = JoinedTable(read_parquet(spark, f"{path}/embedding", "row_id BIGINT, vector ARRAY<DOUBLE>"), width)
+    return State(**groups, embedding=embedding, steps=settings["steps"])
+
+
 def tensor_rows(weights_table: DataFrame, model: str, *tensors: str) -> DataFrame:
     return weights_table.where((F.col("model") == model) & F.col("tensor").isin(*tensors))
 

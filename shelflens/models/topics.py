@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from shelflens.domain import SEED
 from shelflens.functions.draws import draw
-from shelflens.models.blocks import MAX_HELD_VALUES, Block, Blocks, block_count, packed, parameter_table, table_frame
+from shelflens.models.blocks import Block, Blocks, block_count, packed
+from shelflens.models.tables import MAX_HELD_VALUES, parameter_table, table_frame
 from shelflens.operators.terms import fetch_vocabulary, tfidf_vocabulary, tfidf_weights
 from shelflens.sizing import small_frame
 from shelflens.workspace import materialize
 
-# Entries of the document-term matrix per block. Sums over blocks are exact, so this affects only the speed.
+# Entries of the document-term matrix per block. A task sums over many blocks, so this only bounds its arrays.
 BLOCK_ENTRIES = 16_384
 
 
@@ -31,6 +32,7 @@ def lda_topics(
     max_held_values: int = MAX_HELD_VALUES,
     tolerance: float = 1e-3,
     block_entries: int = BLOCK_ENTRIES,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The most probable words of each category's topics, from ``topic_term_counts``.
 
@@ -49,14 +51,16 @@ def lda_topics(
         for topic in range(n_topics)
     ]
     start = words.select("row_id", F.array(*[1 + entry / 2 for entry in noise]).alias("vector"))
-    tables = {"topics": parameter_table(start, n_topics, max_held_values)}
+    table = parameter_table(start, n_topics, max_held_values)
 
     entries = counts.withColumns({"word_row": word_row, "total_row": total_row}).drop("category")
-    with packed(entries, block_count(counts.count(), block_entries), ["review_id", "word"], _count_block) as blocks:
+    n_blocks = block_count(counts.count(), block_entries)
+    with packed(entries, n_blocks, ["review_id", "word"], _count_block, n_tasks) as blocks:
         for _ in range(passes):
-            _, tables = blocks.sweep(partial(_expected_counts, prior, tolerance), None, tables)
+            _, reports = blocks.sweep(partial(_expected_counts, prior, tolerance), None, {"topics": table})
+            table = table.updated(reports["topics"], lambda _, expected: expected)
 
-    model = words.join(table_frame(counts.sparkSession, tables["topics"]), "row_id").selectExpr(
+    model = words.join(table_frame(counts.sparkSession, table), "row_id").selectExpr(
         "category", "word", "posexplode(vector) AS (index, mass)"
     )
     cells = model.where("word != ''").selectExpr("category", "index + 1 AS topic", "word", "mass")
@@ -128,6 +132,7 @@ def nmf_topics(
     seed: int = SEED,
     tolerance: float = 1e-5,
     block_entries: int = BLOCK_ENTRIES,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The heaviest terms of each topic of a non-negative factorisation X ≈ WH of the reviews' TF-IDF matrix.
 
@@ -142,7 +147,7 @@ def nmf_topics(
     entries = tfidf_weights(texts, chosen, stop_words).where("term_id IS NOT NULL")
     count = block_count(int(chosen["n_docs"].to_numpy().sum()), block_entries)
     cell = ["review_id", "term_id"]
-    with packed(entries.select(*cell, "weight"), count, cell, _weight_block) as blocks:
+    with packed(entries.select(*cell, "weight"), count, cell, _weight_block, n_tasks) as blocks:
         topics, error = _factorize(blocks, np.random.default_rng(seed).random((n_topics, len(chosen))), tolerance)
 
     terms = chosen["term"].to_pylist()
@@ -192,5 +197,7 @@ def _nonnegative_fit(gram: np.ndarray, targets: np.ndarray, start: np.ndarray, t
         before = result.copy()
         for row in np.flatnonzero(np.diag(gram) > 0):
             result[row] = np.maximum(result[row] + (targets[row] - gram[row] @ result) / gram[row, row], 0)
+        if not np.isfinite(result).all():
+            raise FloatingPointError("The factorisation met a value that is not finite.")
         if np.abs(result - before).max() <= tolerance * result.max():
             return result

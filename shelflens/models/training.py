@@ -1,18 +1,19 @@
 """Data-parallel network training with early stopping.
 
-In an epoch, every block trains a copy of the weights on its own rows, and the copies are averaged
-(Zinkevich et al., 2010). An embedding row is averaged over just the blocks that trained it. One Spark
-job validates the last epoch and trains the next. The trials of a search submit their jobs side by
-side, so a task is one block of one trial.
+An epoch is a number of *rounds*, and a round is one Spark job. In it, each of a few blocks, the *lanes*, trains a copy
+of the weights on its own rows with Adam. The lanes' mean change is then applied with Nesterov momentum, which makes
+up for the progress that averaging loses (Chen and Huo, 2016; Douillard et al., 2023). Adam's moments are averaged
+too, and carried into the next round. An embedding row is averaged over just the lanes that used it.
 
-Smaller blocks give more tasks, but fewer consecutive steps in an epoch.
+Rounds and lanes both grow with the square root of the rows, so more data means more consecutive steps as well as
+more parallel ones. One more job validates the epoch.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -21,36 +22,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelflens.domain import NoTrainingData
-from shelflens.models.blocks import BLOCK_ROWS, Block, Blocks, HeldTable, Table, block_count, packed, to_matrix
-from shelflens.models.minibatches import Examples, Trial, predict, train_epoch
+from shelflens.models.blocks import BLOCK_ROWS, Block, Blocks, block_count, packed_in_rounds
+from shelflens.models.minibatches import Examples, Trial, predict, train_rows
 from shelflens.models.networks.layers import EMBEDDING, Weights
 from shelflens.models.objectives import Objective
-from shelflens.sources.run_store import Run
+from shelflens.models.tables import Table, to_matrix
 from shelflens.workspace import run_together
 
-# An embedding table's rows are weighted sums, with the total weight as their last entry. A block that
-# only validates with a row hands it back under this weight, which any block that trained it outweighs.
-_UNTRAINED_WEIGHT = 2.0**-40
+_MAX_MOMENTUM = 0.9
+# Batch normalisation tracks these tensors rather than learning them, so they are only averaged.
+_TRACKED = ".mean", ".variance"
 
 
-def embedding_table(vectors: np.ndarray) -> HeldTable:
-    return HeldTable(np.arange(len(vectors)), np.pad(vectors, ((0, 0), (0, 1)), constant_values=1))
+def embedding_width(size: int) -> int:
+    """A row of an embedding table is its vector, Adam's mean second moment, its last lane count, and its velocity.
+
+    All but the vector start at zero. Tasks are shown a row without its velocity.
+    """
+    return 2 * size + 2
+
+
+def schedule(n_blocks: int) -> tuple[int, int]:
+    """The rounds of an epoch and the lanes of a round, about twice as many."""
+    n_rounds = max(1, round(math.sqrt(n_blocks / 2)))
+    return n_rounds, math.ceil(n_blocks / n_rounds)
 
 
-def embedding_vectors(weighted: np.ndarray) -> np.ndarray:
-    return (weighted[:, :-1] / weighted[:, -1:]).astype(np.float32)
+@dataclass(frozen=True)
+class State:
+    """The weights after some round, and all that the optimisers need in order to go on from there."""
+
+    weights: Weights
+    embedding: Table | None = None
+    moments: Weights = field(default_factory=dict)
+    velocity: Weights = field(default_factory=dict)
+    steps: int = 0
 
 
 @dataclass
 class Fit:
-    """A trial's outcome: the metrics of each epoch, and the weights and embedding table of the best one."""
+    """A trial so far: the metrics of each epoch, the ``latest`` state, and the one ``kept`` from the best epoch."""
 
     trial: Trial
-    weights: Weights
-    embedding: Table | None
+    latest: State | None
+    kept: State | None = None
     history: list[dict[str, float]] = field(default_factory=list)
     best_epoch: int = 0
     badness: float = math.inf
+    stale_epochs: int = 0
 
     @property
     def best(self) -> dict[str, float]:
@@ -58,24 +77,26 @@ class Fit:
 
     @property
     def finished(self) -> bool:
-        return self.would_end_at(len(self.history))
-
-    def would_end_at(self, epoch: int) -> bool:
-        return epoch >= self.trial.epochs or epoch - self.best_epoch >= self.trial.patience
+        return len(self.history) >= self.trial.epochs or self.stale_epochs >= self.trial.patience
 
     @property
     def settings(self) -> dict[str, object]:
         settings = asdict(self.trial)
         return {"lr": settings.pop("learning_rate"), **settings.pop("network"), **settings}
 
-    def log_to(self, run: Run) -> Run:
-        """Note the settings, every epoch's metrics and the best epoch."""
-        run.params |= self.settings
-        for epoch, metrics in enumerate(self.history, start=1):
-            run.log(metrics, epoch)
-        run.log({f"best_{name}": value for name, value in self.best.items() if name.startswith("val_")})
-        run.log({"best_epoch": self.best_epoch})
-        return run
+    @property
+    def summary(self) -> dict[str, float]:
+        scores = {f"best_{name}": value for name, value in self.best.items() if name.startswith("val_")}
+        return scores | {"best_epoch": self.best_epoch}
+
+    def close_epoch(self, metrics: dict[str, float], objective: Objective) -> None:
+        """Only a strict improvement counts, and NaN is none. Without val rows, the latest epoch is kept."""
+        self.history.append(metrics)
+        badness = objective.badness(metrics)
+        improved = badness < self.badness or not any(name.startswith("val_") for name in metrics)
+        self.stale_epochs = 0 if improved else self.stale_epochs + 1
+        if improved or not self.best_epoch:
+            self.kept, self.best_epoch, self.badness = self.latest, len(self.history), min(self.badness, badness)
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
@@ -83,93 +104,111 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
     return min(fits, key=lambda fit: fit.badness)
 
 
-@dataclass
-class _Training:
-    """A fit in progress. ``unvalidated`` holds the train metrics of an epoch that is not validated yet."""
-
-    fit: Fit
-    weights: Weights
-    embedding: Table | None
-    unvalidated: dict[str, float] | None = None
-
-    def order(self) -> dict:
-        """Train ahead of the validation result, unless that result may end the trial."""
-        validate = self.unvalidated is not None
-        trained = len(self.fit.history) + validate
-        return {
-            "weights": self.weights,
-            "validate": validate,
-            "epoch": None if self.fit.would_end_at(trained) else trained + 1,
-        }
-
-    def absorb(self, objective: Objective, sums: dict, embedding: Table | None) -> None:
-        if self.unvalidated is not None:
-            self._close_epoch(objective, sums.get("val"))
-        if "train" in sums:
-            self.weights = {name: total / np.float32(sums["n"]) for name, total in sums["weights"].items()}
-            self.embedding = embedding
-            self.unvalidated = {
-                "train_loss": sums["loss"] / sums["n"],
-                **_prefixed("train", objective.metrics(sums["train"])),
-            }
-
-    def _close_epoch(self, objective: Objective, val_tally: np.ndarray | None) -> None:
-        """Only a strict improvement counts. Without val rows, the latest epoch is kept."""
-        fit = self.fit
-        fit.history.append(
-            self.unvalidated | ({} if val_tally is None else _prefixed("val", objective.metrics(val_tally)))
-        )
-        badness = objective.badness(fit.history[-1])
-        if badness < fit.badness or val_tally is None or not fit.best_epoch:
-            fit.weights, fit.embedding = self.weights, self.embedding
-            fit.best_epoch, fit.badness = len(fit.history), min(fit.badness, badness)
-        self.unvalidated = None
-
-
-def _prefixed(split: str, metrics: dict[str, float]) -> dict[str, float]:
-    return {f"{split}_{name}": value for name, value in metrics.items()}
-
-
-Start = Callable[[Trial], tuple[Weights, Table | None]]
-
-
 @dataclass(frozen=True)
 class Trainer:
-    blocks: Blocks
+    """Get one from ``trainer_for``. ``fingerprint`` identifies the keys, ids and labels of its examples."""
+
+    rounds: Sequence[Blocks]
+    val: Blocks
     objective: Objective
     length: int | None
     seed: int
-
-    def fit(self, trials: Sequence[Trial], start: Start) -> list[Fit]:
-        """Train each trial from the weights and embedding table that ``start`` gives it."""
-        fits = [Fit(trial, *start(trial)) for trial in trials]
-        return run_together(self.blocks.frame.sparkSession, *[partial(self._train, fit) for fit in fits])
-
-    def _train(self, fit: Fit) -> Fit:
-        training = _Training(fit, fit.weights, fit.embedding)
-        visit = partial(_visit, fit.trial, self.objective, self.length, self.seed)
-        while not fit.finished:
-            tables = {} if training.embedding is None else {EMBEDDING: training.embedding}
-            sums, tables = self.blocks.sweep(visit, training.order(), tables)
-            training.absorb(self.objective, sums, tables.get(EMBEDDING))
-        return fit
+    fingerprint: str
+
+    def train(self, fits: Sequence[Fit], after_epoch: Callable[[Fit], None] = lambda fit: None) -> list[Fit]:
+        """Take each fit to its end, side by side. A fit's next epoch waits until ``after_epoch`` has returned."""
+
+        def finish(fit: Fit) -> Fit:
+            while not fit.finished:
+                self._run_epoch(fit)
+                after_epoch(fit)
+            return fit
+
+        return run_together(self.val.frame.sparkSession, *[partial(finish, fit) for fit in fits])
+
+    def _run_epoch(self, fit: Fit) -> None:
+        state, size, objective = fit.latest, fit.trial.network.embedding_size, self.objective
+        learn = partial(_learn, fit.trial, objective, self.length, [self.seed, len(fit.history) + 1])
+        n_rows = loss = tally = 0
+        for blocks in self.rounds:
+            sums, reports = blocks.sweep(learn, (state.weights, state.moments, state.steps), _shown(state, size + 2))
+            if sums:
+                state = _synchronised(state, sums, reports.get(EMBEDDING))
+                n_rows, loss, tally = n_rows + sums["n"], loss + sums["loss"], tally + sums["tally"]
+
+        validate = partial(_validate, fit.trial, objective, self.length)
+        checked, _ = self.val.sweep(validate, state.weights, _shown(state, size))
+        metrics = {"train_loss": loss / n_rows, "steps": state.steps}
+        for split, own in {"train": tally, **checked}.items():
+            metrics |= {f"{split}_{name}": value for name, value in objective.metrics(own).items()}
+        fit.latest = state
+        fit.close_epoch(metrics, objective)
 
 
 @contextmanager
 def trainer_for(
-    examples: DataFrame, objective: Objective, seed: int, length: int | None = None, block_rows: int = BLOCK_ROWS
+    examples: DataFrame,
+    objective: Objective,
+    seed: int,
+    length: int | None = None,
+    block_rows: int = BLOCK_ROWS,
+    n_tasks: int | None = None,
 ) -> Iterator[Trainer]:
     """A trainer over the train and val rows of ``examples``; test rows never reach it.
 
     Its columns are a unique ``key``, ``split``, ``label``, and the arrays ``ids`` and ``features``.
-    ``length`` is the fixed length that the ids are padded to, if the networks have one.
+    ``length`` is the fixed length that the ids are padded to, if the networks have one. ``block_rows`` is how many
+    rows a lane trains on between two synchronisations, while ``n_tasks`` affects no result.
     """
-    usable = examples.where("split IN ('train', 'val')")
-    n_rows, n_train = usable.selectExpr("count(*)", "count_if(split = 'train')").first()
+    totals = "count(*)", "count_if(split = 'train')", "bit_xor(xxhash64(key, split, label, ids))"
+    n_rows, n_train, checksum = examples.where("split IN ('train', 'val')").selectExpr(*totals).first()
     if not n_train:
         raise NoTrainingData("There are no train examples.")
-    with packed(usable, block_count(n_rows, block_rows), ["key"], _build_block) as blocks:
-        yield Trainer(blocks, objective, length, seed)
+    # Validation has far fewer rows, so it gets smaller blocks to keep the cores busy.
+    n_val_blocks = block_count(n_rows - n_train, math.ceil(block_rows / 2))
+    shapes = {"train": schedule(block_count(n_train, block_rows)), "val": (1, n_val_blocks)}
+    with ExitStack() as stack:
+
+        def pack(split: str) -> list[Blocks]:
+            rows = examples.where(f"split = '{split}'").drop("split")
+            return stack.enter_context(packed_in_rounds(rows, *shapes[split], ["key"], _build_block, n_tasks))
+
+        rounds, (val,) = run_together(examples.sparkSession, *[partial(pack, split) for split in shapes])
+        yield Trainer(rounds, val, objective, length, seed, f"{n_rows} rows, checksum {checksum}")
+
+
+def _shown(state: State, width: int) -> dict[str, Table]:
+    return {} if state.embedding is None else {EMBEDDING: state.embedding.leading(width)}
+
+
+def _outer_step(
+    values: np.ndarray, velocity: np.ndarray | int, change: np.ndarray, n_lanes: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The new values and velocity.
+
+    Momentum multiplies a steady change by the rounded square root of the lanes. So one lane is plain Adam, and two
+    are just averaged.
+    """
+    momentum = np.minimum(1 - 1 / np.rint(np.sqrt(n_lanes)), _MAX_MOMENTUM).astype(values.dtype)
+    velocity = momentum * velocity + change
+    return values + change + momentum * velocity, velocity
+
+
+def _synchronised(state: State, sums: dict, report: Table | None) -> State:
+    n_rows, weights, velocity = np.float32(sums["n"]), {}, {}
+    for name, values in state.weights.items():
+        change, n_lanes = sums["changes"][name] / n_rows, 1 if name.endswith(_TRACKED) else sums["lanes"]
+        weights[name], velocity[name] = _outer_step(values, state.velocity.get(name, 0), change, n_lanes)
+    embedding = None if report is None else state.embedding.updated(report, _synchronised_rows)
+    moments = {name: total / n_rows for name, total in sums["moments"].items()}
+    return State(weights, embedding, moments, velocity, state.steps + round(sums["steps"] / sums["lanes"]))
+
+
+def _synchronised_rows(rows: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    size = sums.shape[1] - 2
+    changes, squares, n_lanes = np.hsplit(sums, [size, size + 1])
+    vectors, velocity = _outer_step(rows[:, :size], rows[:, size + 2 :], changes / n_lanes, n_lanes)
+    return np.hstack([vectors, squares / n_lanes, n_lanes, velocity])
 
 
 def _build_block(rows: pa.Table) -> Block:
@@ -181,27 +220,36 @@ def _build_block(rows: pa.Table) -> Block:
         "offsets": texts.offsets,
         "features": to_matrix(rows["features"], len(rows["features"][0])).astype(np.float32),
         "labels": rows["label"].to_numpy(),
-        "is_train": rows["split"].to_numpy() == "train",
     }
 
 
-def _visit(
-    trial: Trial, objective: Objective, length: int | None, seed: int, block: Block, order: dict, tables: Weights
+def _learn(
+    trial: Trial, objective: Objective, length: int | None, seed: list[int], block: Block, state: tuple, tables: Weights
+) -> tuple[dict, Weights]:
+    """One lane of a round. Dense tensors are reported times the lane's rows, so that their sums give weighted means."""
+    (before, carried, steps), size, labels = state, trial.network.embedding_size, block["labels"]
+    weights, moments = ({name: values.copy() for name, values in own.items()} for own in (before, carried))
+    if size:
+        vectors = tables[EMBEDDING][:, :size].astype(np.float32)
+        weights[EMBEDDING], moments[EMBEDDING] = vectors.copy(), np.zeros((2, *vectors.shape), np.float32)
+        moments[EMBEDDING][1] = tables[EMBEDDING][:, [size]]
+
+    examples, n_rows = Examples(block["ids"], block["offsets"], block["features"], length), len(labels)
+    rng = np.random.default_rng([*seed, block["number"]])
+    loss, tally = train_rows(trial, objective, weights, examples, labels, rng, moments, steps)
+
+    sums = {"n": n_rows, "lanes": 1, "steps": math.ceil(n_rows / trial.batch_size), "loss": loss, "tally": tally}
+    sums["changes"] = {name: (weights[name] - values) * n_rows for name, values in before.items()}
+    sums["moments"] = {name: moments[name] * n_rows for name in before}
+    if not size:
+        return sums, {}
+    report = weights[EMBEDDING] - vectors, moments[EMBEDDING][1].mean(axis=1), np.ones(len(vectors), np.float32)
+    return sums, {EMBEDDING: np.column_stack(report)}
+
+
+def _validate(
+    trial: Trial, objective: Objective, length: int | None, block: Block, weights: Weights, tables: Weights
 ) -> tuple[dict, Weights]:
-    examples, labels = Examples(block["ids"], block["offsets"], block["features"], length), block["labels"]
-    train, val = np.flatnonzero(block["is_train"]), np.flatnonzero(~block["is_train"])
-    row_weights = np.full((len(block["row_ids"]), 1), _UNTRAINED_WEIGHT, np.float32)
-    row_weights[examples.ids[np.repeat(block["is_train"], np.diff(examples.offsets))]] = 1
-
-    sums, new_tables = {}, {}
-    weights = {tensor: values.copy() for tensor, values in order["weights"].items()}
-    weights |= {name: embedding_vectors(weighted) for name, weighted in tables.items()}
-    if order["validate"] and len(val):
-        sums["val"] = objective.tally(predict(trial.network, weights, examples, val), labels[val])
-    if order["epoch"] and len(train):
-        rng = np.random.default_rng([seed, order["epoch"], block["number"]])
-        loss, tally = train_epoch(trial, objective, weights, examples, labels, train, rng)
-        new_tables = {name: np.hstack([weights.pop(name) * row_weights, row_weights]) for name in tables}
-        scaled = {tensor: values * len(train) for tensor, values in weights.items()}
-        sums |= {"n": len(train), "loss": loss, "train": tally, "weights": scaled}
-    return sums, new_tables
+    examples = Examples(block["ids"], block["offsets"], block["features"], length)
+    weights = weights | {name: vectors.astype(np.float32) for name, vectors in tables.items()}
+    return {"val": objective.tally(predict(trial.network, weights, examples), block["labels"])}, {}

@@ -142,3 +142,9 @@ def score_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     train_marks.MarkExperiment(project.store, inputs.reviews(spark, data_dir)).fit_tfidf()
     arrived = feedback.match_feedback(spark, data_dir).select("line_id", "nm_id", "mark", "text")
     return score.score_reviews(project, arrived, project.store).drop("text")
+
+
+@inputs.empty_without_train_rows(train_marks.GAINS)
+def mark_gain_from_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the TF-IDF model and the convolutional network reach on val with a sixteenth, a quarter and all of train."""
+    return train_marks.gain_from_data(inputs.new_project(spark).store, inputs.reviews(spark, data_dir))

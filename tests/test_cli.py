@@ -86,7 +86,7 @@ def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resum
     ]:
         assert Location.of(
             spark, project.store.artifact(project.store.newest(experiment, FINAL_TEST_RUN), "")
-        ).folder_names() == expected
+        ).names() == expected
     assert rows_of(run("risk-report --length 3").select("risk_rank")) == [(1,), (2,), (3,)]
 
 
@@ -97,6 +97,8 @@ def test_stored_models_reproduce_their_logged_metrics(spark, project, run, resum
         "explore-datasets --lexicon {tables}/lexicon.parquet",
         "find-topics --method nmf --lexicon {tables}/lexicon.parquet",
         "stream-sample --cap 3 --inbox {inbox}",
+        "search-networks --task rating --store {inbox}/store --stop-after 1 2",
+        "show-outputs --versions 1",
     ],
     ids=lambda line: line.split()[0],
 )

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from shelflens.models.minibatches import Examples, Trial, predict, train_epoch
+from shelflens.models.minibatches import Examples, Trial, predict, train_rows
 from shelflens.models.networks.convolutional import ConvolutionalNetwork
 from shelflens.models.networks.feedforward import DenseNetwork, PooledNetwork
 from shelflens.models.networks.layers import EMBEDDING, Pass
@@ -75,14 +75,14 @@ def test_first_adam_step_moves_by_the_learning_rate_and_spares_padding_and_absen
     before = random_weights(network, rng)
     after = {name: values.copy() for name, values in before.items()}
     examples = Examples(np.array([1, 2, 2]), np.array([0, 1, 3]), np.empty((2, 0)))
-    train_epoch(
+    train_rows(
         Trial("test", network, 1, 1, 0.01),
         CrossEntropy((1.0,) * 5),
         after,
         examples,
         np.array([0, 1]),
-        np.arange(2),
         rng,
+        moments={},
     )
     moved = np.abs(after[EMBEDDING] - before[EMBEDDING]).max(axis=1)
     assert moved == pytest.approx([0, 0.01, 0.01, 0, 0, 0], abs=1e-5)

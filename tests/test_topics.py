@@ -62,6 +62,19 @@ def test_nmf_recovers_the_themes_and_nears_the_best_possible_error(spark):
     assert best_possible - 1e-9 <= error < best_possible + 0.01
 
 
+def test_topics_are_the_same_however_blocks_and_tasks_divide_the_reviews(spark):
+    reviews, layouts = planted(spark, 5), [{}, {"block_entries": 100, "n_tasks": 2}]
+    counts = terms.topic_term_counts(reviews, [])
+    assert_same_rows(*[topics.lda_topics(counts, passes=2, **layout) for layout in layouts])
+    one, other = (topics.nmf_topics(reviews, [], **layout).toPandas() for layout in layouts)
+    assert list(one.term) == list(other.term) and list(one.weight) == pytest.approx(list(other.weight), abs=1e-5)
+
+
+def test_a_factorisation_that_meets_nan_fails_instead_of_looping():
+    with pytest.raises(FloatingPointError):
+        topics._nonnegative_fit(np.eye(2), np.array([[1.0], [math.nan]]), np.zeros((2, 1)), 1e-5)
+
+
 def test_a_tenfold_tighter_tolerance_changes_no_nmf_term(spark, small_dir):
     stop_list = stop_words(read_table(spark, small_dir, "lexicon"), "general")
     usual, tighter = run_together(

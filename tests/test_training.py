@@ -1,5 +1,6 @@
 """The passes over blocks, and the training loop on top of them."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +9,11 @@ from pyspark import TaskContext
 
 from shelflens.domain import NoTrainingData
 from shelflens.models import blocks
-from shelflens.models.minibatches import Trial
+from shelflens.models.minibatches import Examples, Trial, train_rows
 from shelflens.models.networks.feedforward import DenseNetwork
 from shelflens.models.objectives import SquaredError
-from shelflens.models.training import trainer_for
+from shelflens.models.tables import HeldTable, JoinedTable, parameter_table, table_frame
+from shelflens.models.training import Fit, State, schedule, trainer_for
 from tests.support import rows_of
 
 NETWORK = DenseNetwork((4,), feature_means=(0.5,))
@@ -23,16 +25,20 @@ def examples(spark, split="if(id % 5 = 0, 'val', 'train')"):
     )
 
 
-def fit(frame, objective, *trials):
-    with trainer_for(frame, objective, seed=1, block_rows=600) as trainer:
-        return trainer.fit(trials, lambda trial: (trial.network.initial_weights(np.random.default_rng(1)), None))
+def initial_weights(trial):
+    return trial.network.initial_weights(np.random.default_rng(1))
+
+
+def fit(frame, objective, *trials, block_rows=600, n_tasks=None):
+    with trainer_for(frame, objective, seed=1, block_rows=block_rows, n_tasks=n_tasks) as trainer:
+        return trainer.train([Fit(trial, State(initial_weights(trial))) for trial in trials])
 
 
 def test_block_sizes_stay_bounded():
     assert [blocks.block_count(n, 1000) for n in (0, 1000, 1001, 10**9)] == [1, 1, 2, 10**6]
 
 
-@pytest.mark.parametrize(("max_held_values", "kind"), [(100, blocks.HeldTable), (1, blocks.JoinedTable)])
+@pytest.mark.parametrize(("max_held_values", "kind"), [(100, HeldTable), (1, JoinedTable)])
 def test_sweep_sums_statistics_and_table_rows_over_more_blocks_than_one_task_merges(spark, max_held_values, kind):
     def build(rows):
         row_ids, counts = np.unique(rows["id"].to_numpy() % 4, return_counts=True)
@@ -41,18 +47,72 @@ def test_sweep_sums_statistics_and_table_rows_over_more_blocks_than_one_task_mer
     def visit(block, factor, tables):
         return {"total": factor * block["counts"].sum()}, {"table": tables["table"] * block["counts"][:, None]}
 
-    start = blocks.parameter_table(
+    start = parameter_table(
         spark.range(5).selectExpr("id AS row_id", "array(double(id), 1D) AS vector"), 2, max_held_values
     )
-    with blocks.packed(spark.range(40), 20, ["id"], build) as packed:
-        sums, tables = packed.sweep(visit, 3, {"table": start})
+    with blocks.packed(spark.range(40), 20, ["id"], build, n_tasks=20) as packed:
+        sums, reports = packed.sweep(visit, 3, {"table": start})
     assert isinstance(start, kind) and sums == {"total": 120}
-    assert rows_of(blocks.table_frame(spark, tables["table"])) == [
+    assert rows_of(table_frame(spark, start.updated(reports["table"], lambda _, totals: totals))) == [
         *[(row, [10.0 * row, 10.0]) for row in range(4)],
         (4, [4.0, 1.0]),
     ]
 
 
+def test_a_task_visits_many_blocks_and_sends_on_one_sum(spark, monkeypatch):
+    def visit(block, shared, tables):
+        return {"blocks by task": {TaskContext.get().partitionId(): 1}}, {}
+
+    with blocks.packed(spark.range(5000), 64, ["id"], lambda rows: {}, n_tasks=4) as packed:
+        assert packed.sweep(visit, None)[0] == {"blocks by task": dict.fromkeys(range(4), 16)}
+        monkeypatch.setattr(blocks.Blocks, "_sum", lambda self, answers: {"sums": answers.count()})
+        assert packed.sweep(visit, None)[0] == 4
+    assert [blocks.blocks_per_task(count, 1000) for count in (10, 30_000, 10**7)] == [1, 32, 256]
+
+
+@pytest.mark.parametrize("n_rounds", [1, 3])
+def test_sums_are_the_same_to_the_last_bit_for_any_number_of_tasks(spark, n_rounds):
+    def visit(block, shared, tables):
+        return {"n": block["n"], "noise": np.random.default_rng(block["number"]).random(99, np.float32)}, {}
+
+    def sums(n_tasks):
+        shape = n_rounds, 37, ["id"], lambda rows: {"n": len(rows)}, n_tasks
+        with blocks.packed_in_rounds(spark.range(60 * n_rounds), *shape) as rounds:
+            return [(own["n"], own["noise"].tobytes()) for own, _ in (packed.sweep(visit, None) for packed in rounds)]
+
+    assert sums(1) == sums(5) == (spread := sums(37)) and sum(n for n, _ in spread) == 60 * n_rounds
+
+
+def test_rounds_and_lanes_both_grow_with_the_data():
+    assert [schedule(n) for n in (1, 4, 30, 500_000)] == [(1, 1), (1, 4), (4, 8), (500, 1000)]
+
+
+def test_more_rows_give_more_steps_and_a_better_first_epoch(spark):
+    trial = Trial("test", NETWORK, 1, 1, learning_rate=0.01, batch_size=4)
+    tables = examples(spark).where("key % 16 = 0"), examples(spark)
+    (few,), (many,) = (fit(rows, SquaredError(), trial, block_rows=20) for rows in tables)
+    assert many.best["steps"] > 3 * few.best["steps"] and many.best["val_rmse"] < few.best["val_rmse"] * 0.75
+
+
+def test_one_lane_is_plain_adam_with_its_moments_carried_between_epochs(spark):
+    trial, keys = Trial("test", NETWORK, 3, 3, learning_rate=0.01), np.arange(1200)
+    (fitted,) = fit(examples(spark, "'train'"), SquaredError(), trial, block_rows=1200)
+
+    weights, moments = initial_weights(trial), {}
+    rows = Examples(np.zeros(1200, int), np.arange(1201), (keys / 1200).astype(np.float32)[:, None])
+    for epoch in range(3):
+        rng = np.random.default_rng([1, epoch + 1, 0])
+        train_rows(trial, SquaredError(), weights, rows, keys / 600, rng, moments, epoch * math.ceil(1200 / 64))
+    assert all(fitted.kept.weights[name] == pytest.approx(values, abs=1e-5) for name, values in weights.items())
+
+
+def test_nan_is_never_an_improvement():
+    replayed = Fit(Trial("test", NETWORK, epochs=9, patience=2), None)
+    for score, best_epoch, finished in [(math.nan, 1, False), (3, 2, False), (math.nan, 2, False), (3, 2, True)]:
+        replayed.close_epoch({"val_rmse": score}, SquaredError())
+        assert (replayed.best_epoch, replayed.finished) == (best_epoch, finished)
+
+
 def test_a_failed_task_is_run_again_and_counts_once(spark):
     def visit(block, shared, tables):
         if block["number"] == 1 and TaskContext.get().attemptNumber() == 0:
@@ -76,7 +136,7 @@ def test_only_a_strict_improvement_resets_patience_and_the_best_weights_are_kept
     assert (stopped.best_epoch, len(stopped.history)) == (2, 4)
 
     (two_epochs,) = fit(examples(spark).repartition(5), Scripted([5, 4]), Trial("test", NETWORK, epochs=2, patience=2))
-    assert all(np.array_equal(values, two_epochs.weights[name]) for name, values in stopped.weights.items())
+    assert all(np.array_equal(values, two_epochs.kept.weights[name]) for name, values in stopped.kept.weights.items())
 
 
 def test_every_trial_has_tasks_of_its_own_for_every_block(spark, tmp_path):

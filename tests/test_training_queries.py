@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from shelflens.plans import marks, ratings
+from shelflens.plans import experiments, marks, ratings
 from tests import awkward
 from tests.support import macro_f1, rmse, started_ahead, write_tables
 
@@ -75,6 +75,19 @@ def test_mark_search(result):
     assert list(np.flatnonzero(result.selected)) == [result.val_macro_f1.idxmax()]
 
 
+@each(experiments.resume_model_searches)
+def test_resumed_searches_have_every_epoch_once_and_stop_by_their_rule(result):
+    assert result.groupby("task").run_no.agg(set).to_dict() == {"rating": set(range(1, 10)), "mark": set(range(1, 7))}
+    for task, sign, limit, patience in [("rating", 1, 50, 10), ("mark", -1, 10, 3)]:
+        log = result[result.task == task].sort_values(["run_no", "epoch"])
+        for _, run in log.groupby("run_no"):
+            best_epoch = np.argmin(sign * run.val_score) + 1
+            assert list(run.epoch) == list(range(1, min(limit, best_epoch + patience) + 1))
+            assert list(run.epoch[run.is_best]) == [best_epoch]
+        assert list(log.selected) == list(log.run_no == log.run_no[(sign * log.val_score).idxmin()])
+        assert list(log.attempt) == [1 if place <= (3, 2) else 2 for place in zip(log.run_no, log.epoch)]
+
+
 @each(
     ratings.boosted_rating_model,
     ratings.forest_rating_model,
