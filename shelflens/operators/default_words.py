@@ -21,32 +21,48 @@ _PARADIGMS = {
     "-": "s ed ly",
 }
 
-# For each aspect: its display name, its cue words and its cue phrases.
+# For each aspect: its display name, its cue words and its cue phrases. The cues are what a buyer would write on a
+# returns form, one line per question: what is it about, what is it like, and what happened? English ones follow.
 _ASPECTS = {
     "defect": (
         "Defects",
-        "брак| бракованн|ый дефект| скол| трещин|а царапин|а вмятин|а дырк|а слома|ться порва|ться broken crack|-",
+        """брак| неисправност|ь поломк|а трещин|а вмятин|а протечк|а
+        неисправн|ый надорванн|ый гнут|ый ржав|ый
+        заклини|ть перегоре|ть отвали|ться
+        faulty broken crack|- leak|-""",
         ("не включается", "вышел из строя", "stopped working"),
     ),
     "size": (
         "Size and fit",
-        "размер| маломерк|а тесн|ый узк|ий широк|ий коротк|ий великоват|ый маловат|ый size tight|-",
-        ("размерная сетка", "too small", "too big"),
+        """размер| обхват| диаметр| посадк|а ростовк|а
+        тесноват|ый коротковат|ый мешковат|ый громоздк|ий
+        натира|ть сполза|ть
+        size baggy tight|-""",
+        ("размерная сетка", "не налезает", "too small", "too big"),
     ),
     "delivery": (
         "Delivery",
-        "доставк|а курьер| посылк|а упаковк|а задержк|а опозда|ть перепута|ть delivery parcel|-",
-        ("пункт выдачи", "arrived late"),
+        """доставк|а курьер| посылк|а постамат| отправк|а пересорт|
+        вскрыт|ый недоставленн|ый
+        опозда|ть затеря|ться недоложи|ть
+        delivery courier parcel|-""",
+        ("пункт выдачи", "перенесли дату", "arrived late"),
     ),
     "quality": (
         "Quality",
-        "качеств|о материал| ткан|ь запах| хлипк|ий некачественн|ый полиня|ть quality flimsy",
-        ("торчат нитки", "poorly made"),
+        """качеств|о пошив| сборк|а фурнитур|а отделк|а
+        халтурн|ый недолговечн|ый шершав|ый
+        полиня|ть истрепа|ться растяну|ться
+        quality flimsy shoddy""",
+        ("торчат нитки", "на один раз", "poorly made"),
     ),
     "price": (
         "Price",
-        "цен|а стоимост|ь переплат|а дорог|ой дороговат|ый скидк|а price overpriced expensive",
-        ("таких денег", "waste of money"),
+        """цен|а ценник| наценк|а скидк|а
+        накладн|ый невыгодн|ый дороговат|ый
+        подорожа|ть подешеве|ть
+        price overpriced expensive""",
+        ("таких денег", "деньги на ветер", "waste of money"),
     ),
 }
 

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from shelflens.operators.complaints import fix_priorities
-from shelflens.plans import datasets, experiments, inputs, profiles
+from shelflens.plans import catalog, datasets, experiments, inputs, profiles
 from shelflens.sizing import small_frame
 from shelflens.sources.tables import read_table
 from tests.awkward import at
@@ -66,6 +66,10 @@ METRICS = [
         ("d", "val_rmse", 0, 0.123456),
         ("d", "val_mae", 0, 0.1),
         ("e", "val_rmse", 0, 0.0),
+        ("e", "test_rmse", 0, 0.25),
+        ("e", "test_mae", 0, 0.123456),
+        ("e", "test_rmse_baseline", 0, 0.25),
+        ("e", "test_rmse_mean", 0, math.nan),
         ("f", "val_rmse", 1, math.nan),
         ("g", "best_val_macro_f1", 0, 0.5),
         ("h", "val_macro_f1", 1, 0.75),
@@ -79,8 +83,32 @@ TRAINER_LOG = [
     ("g", 5, None, 9.0, 9.0, 0.99, 9.0),
     ("g", 6, 3.0, None, None, None, None),
 ]
+RESPONSES = [
+    (response_id, "mug", "popular", page_no, attempt, version, status, at(9 - response_id), body)
+    for response_id, page_no, attempt, version, status, body in [
+        (1, 1, 1, "v5", 200, '{"data": {"products": []}}'),
+        (2, 1, 2, "v4", 200, '{"data": {"products": [{"id": 9}]}}'),
+        (3, 1, 2, "v5", 200, '{"data": {"products": [{"id": 7}, {}, {"id": 7}]}}'),
+        (3, 1, 2, "v5", 200, '{"data": {"products": [{"id": 7}, {}, {"id": 7}]}}'),
+        (4, 1, 3, "v5", 200, '{"data": {"products": [{"id": 8}]}}'),
+        (5, 2, 1, "v5", 429, '{"data": {"products": [{"id": 8}]}}'),
+    ]
+]
 
 EXPECTED = {
+    catalog.unwrap_responses: [
+        ("mug", "popular", 1, 4, 3, 2, "v5", 3, [7, None, 7]),
+        ("mug", "popular", 2, 1, None, None, None, None, None),
+    ],
+    profiles.mark_distribution: [
+        (1, 3, 3 / 8, 2, 1, 0, 2 / 7),
+        (2, 2, 2 / 8, 2, 0, 0, 2 / 7),
+        (5, 3, 3 / 8, 3, 0, 0, 3 / 7),
+    ],
+    experiments.results_summary: [
+        ("study", "rating", "e", "boosted", False, 0.25, None, 1, "boosted"),
+        ("study", "rating", "e", "mlp", True, 0.25, 0.1235, 2, "boosted"),
+    ],
     profiles.rating_box_stats: [
         ("lamps", 1, 3.0, 3.0, 3.0, 3.0, 3.0, 0, 0),
         ("mugs", 6, 4.0625, 4.375, 4.6875, 4.0, 5.0, 1, 0),
@@ -120,7 +148,7 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    shop = {"listings": LISTINGS, "reviews": REVIEWS, "lexicon": LEXICON}
+    shop = {"listings": LISTINGS, "reviews": REVIEWS, "lexicon": LEXICON, "search_responses": RESPONSES}
     log = {"runs": RUNS, "run_metrics": METRICS, "trainer_log": TRAINER_LOG}
     return write_tables(tmp_path_factory.mktemp("by-hand"), **shop, **log)
 
@@ -130,6 +158,14 @@ def test_query_gives_the_rows_worked_out_by_hand(spark, data_dir, query):
     assert rows_of(query(spark, data_dir)) == EXPECTED[query]
 
 
+def test_correlations_of_three_products(spark, tmp_path):
+    listings = [listing(n, n, float(n), price=price, n_reviews=4 - n) for n, price in [(1, 10.0), (2, 30.0), (3, 20.0)]]
+    rows = rows_of(profiles.correlation_matrix(spark, write_tables(tmp_path, listings=listings)))
+    halves = {("rating", "price"): 0.5, ("rating", "n_reviews"): -1, ("price", "n_reviews"): -0.5}
+    expected = halves | {(b, a): r for (a, b), r in halves.items()} | {(a, a): 1 for pair in halves for a in pair}
+    assert len(rows) == 36 and {(a, b): r for a, b, r in rows if r is not None} == pytest.approx(expected)
+
+
 def test_reasons_come_from_negative_reviews_and_ties_follow_the_aspect_order(spark, data_dir):
     predictions = [(1, 4.25), (2, 4.0), (3, 4.25), (4, 4.5), (5, 1.0), (6, 1.0)]
     scored = small_frame(spark, predictions, "nm_id BIGINT, pred_rating DOUBLE")
