@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from shelflens.llm.arrays import SLICE_BYTES, offsets_of, owners_of, ranges
+from shelflens.llm.arrays import SLICE_BYTES, offsets_of, owners_of, sums_by_key, text_slices
 from shelflens.llm.words import Words
 
-HASH_BITS = 22
+HASH_BITS = 21
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 8
 # Every text counts as so many neutral words longer, so that one chance n-gram cannot decide a short one.
 PADDING_WORDS = 40
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _BOUNDARY = 0
-_ADAM_DECAYS = 0.9, 0.999
+# An n-gram starts with this sum of squared gradients, which damps the evidence of its first few occurrences.
+_INITIAL_SQUARES = 4.0
+_OUTPUT_RATE = 0.1
+# Training takes this off the true class's logit, so that a text stays on its side with only part of its n-grams.
+_MARGIN = 3.0
 
 
 def hashed_ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -40,20 +44,16 @@ def hashed_ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 yield texts.take(found), hashes.take(found) >> (32 - HASH_BITS)
 
 
-@dataclass(frozen=True)
-class Bags:
-    """Sparse rows: text ``t`` has the n-grams ``ids[offsets[t] : offsets[t + 1]]``, with those ``weights``."""
-
-    ids: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-
-    def dense(self, rows: np.ndarray, width: int) -> np.ndarray:
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        entries = ranges(self.offsets[rows], lengths)
-        matrix = np.zeros((len(rows), width), np.float32)
-        matrix[owners_of(lengths), self.ids[entries]] = self.weights[entries]
-        return matrix
+def bags_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes of a few texts, and a matrix with the weight of each in each text's average."""
+    words = Words.alphanumeric(texts)
+    parts = (hashes * np.int64(len(texts)) + owners for owners, hashes in hashed_ngrams(words))
+    cells, counts = sums_by_key(*map(np.concatenate, zip(*[np.unique(part, return_counts=True) for part in parts])))
+    hashes, owners = np.divmod(cells, len(texts))
+    is_new = np.diff(hashes, prepend=-1) > 0
+    bags = np.zeros((is_new.sum(), len(texts)), np.float32)
+    bags[np.cumsum(is_new) - 1, owners] = counts * occurrence_weights(words)[owners]
+    return hashes[is_new], bags.T
 
 
 def occurrence_weights(words: Words) -> np.ndarray:
@@ -66,31 +66,46 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def gradients(bags: np.ndarray, labels: np.ndarray, weights: list[np.ndarray], decay: float) -> list[np.ndarray]:
-    """The gradients of the mean cross-entropy, plus ``decay / 2`` times the squared embeddings and output layer."""
+def gradients(bags: np.ndarray, labels: np.ndarray, weights: list[np.ndarray], margin: float = 0.0) -> list[np.ndarray]:
+    """The gradients of the summed cross-entropy at each text's average, at the output layer and at the bias."""
     embeddings, output, bias = weights
     averages = bags @ embeddings
-    errors = softmax(averages @ output + bias)
-    errors[np.arange(len(labels)), labels] -= 1
-    errors /= len(labels)
-    return [bags.T @ (errors @ output.T) + decay * embeddings, averages.T @ errors + decay * output, errors.sum(axis=0)]
+    truth = np.eye(len(bias), dtype=bias.dtype)[labels]
+    errors = softmax(averages @ output + bias - margin * truth) - truth
+    return [errors @ output.T, averages.T @ errors, errors.sum(axis=0)]
 
 
 def train(
-    bags: Bags, labels: np.ndarray, n_ngrams: int, width: int, steps: int, rate: float, decay: float, seed: int
+    texts: pa.Array, labels: np.ndarray, width: int, epochs: int, batch_size: int, rate: float, seed: int
 ) -> list[np.ndarray]:
-    """Embeddings, output layer and bias, fitted jointly by Adam on batches of 64 at a linearly falling rate."""
+    """Embeddings, output layer and bias, fitted jointly over whole epochs. A step touches only its batch's n-grams.
+
+    The output layer follows AdaGrad. Embeddings follow dual averaging with a cubic link (Gentile, 2003): a vector
+    grows with the cube of its summed gradients over their root sum of squares. So an n-gram that many texts push the
+    same way soon outweighs the thousands that a long text holds by chance, although those are trained too.
+    """
     random = np.random.default_rng(seed)
-    prior = np.log(np.bincount(labels, minlength=2) + 0.5)
-    initial = random.normal(0, 0.01, (n_ngrams, width)), random.normal(0, 0.1, (width, 2)), prior
-    weights = [values.astype(np.float32) for values in initial]
-    means, squares = ([np.zeros_like(values) for values in weights] for _ in _ADAM_DECAYS)
-    for step in range(1, steps + 1):
-        rows = random.integers(0, len(labels), 64)
-        slopes = gradients(bags.dense(rows, n_ngrams), labels[rows], weights, decay)
-        size = rate * (1 - (step - 1) / steps) * (1 - _ADAM_DECAYS[1] ** step) ** 0.5 / (1 - _ADAM_DECAYS[0] ** step)
-        for values, slope, mean, square in zip(weights, slopes, means, squares):
-            mean += (1 - _ADAM_DECAYS[0]) * (slope - mean)
-            square += (1 - _ADAM_DECAYS[1]) * (slope * slope - square)
-            values -= size * mean / (np.sqrt(square) + 1e-8)
-    return weights
+    output = random.normal(size=(width, 2)).astype(np.float32)
+    output /= np.linalg.norm(np.diff(output))
+    bias = np.float32([0, np.log((labels.sum() + 0.5) / ((labels == 0).sum() + 0.5)) if labels.any() else -np.inf])
+    dense_squares = [np.full_like(values, _INITIAL_SQUARES) for values in (output, bias)]
+    # Per n-gram: its summed gradients, and then the sum of their squared lengths.
+    sums = np.zeros((1 << HASH_BITS, width + 1), np.float32)
+
+    def vectors(rows: np.ndarray) -> np.ndarray:
+        totals, squares = rows[:, :-1], rows[:, -1] + _INITIAL_SQUARES
+        return totals * (-rate * np.einsum("ij,ij->i", totals, totals) / (squares * np.sqrt(squares)))[:, None]
+
+    for order in (random.permutation(len(labels)) for _ in range(epochs)):
+        for batch in (order[first : first + batch_size] for first in range(0, len(order), batch_size)):
+            for rows in (batch[part] for part in text_slices(texts.take(batch))):
+                ngrams, bags = bags_of(texts.take(rows))
+                own = sums.take(ngrams, axis=0)
+                at_averages, *slopes = gradients(bags, labels[rows], [vectors(own), output, bias], _MARGIN)
+                own[:, :-1] += bags.T @ at_averages
+                own[:, -1] += np.square(bags.T) @ np.square(at_averages).sum(axis=1)
+                sums[ngrams] = own
+                for values, slope, squares in zip((output, bias), slopes, dense_squares):
+                    squares += slope * slope
+                    values -= _OUTPUT_RATE * slope / np.sqrt(squares)
+    return [vectors(sums), output, bias]

@@ -1,118 +1,93 @@
 """Scoring documents for toxicity with averaged subword embeddings.
 
 A word is the bag of its character n-grams, so a misspelling that training never saw still shares most of its
-vectors with the word it disguises. Spark draws the training sample, counts its n-grams and encodes it; only the
-bounded table of sparse bags is fetched for the fit. Scoring is a projection.
+vectors with the word it disguises. Every n-gram is hashed to a trainable vector. Spark draws the bounded sample of
+labelled texts that is fetched for the fit, and scoring is a projection.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.llm.arrays import as_binaries, bytes_of, run_starts, sliced_batches, text_slices
-from shelflens.llm.subword_bags import HASH_BITS, Bags, hashed_ngrams, occurrence_weights, softmax, train
-from shelflens.llm.tables import document_text, store, texts_of
+from shelflens.llm.arrays import text_slices
+from shelflens.llm.attention import sigmoid
+from shelflens.llm.labelled import labelled_sample
+from shelflens.llm.subword_bags import hashed_ngrams, occurrence_weights, train
+from shelflens.llm.tables import document_text
 from shelflens.llm.words import Words
-from shelflens.operators.sampling import capped_sample
-from shelflens.sizing import small_frame
+from shelflens.models.storage import load_tensors, save_tensors
+from shelflens.sizing import broadcast_small
 
-_SAVED = "ngrams ARRAY<INT>, embeddings ARRAY<FLOAT>, output ARRAY<FLOAT>, bias ARRAY<FLOAT>"
-_ENCODED = "doc_id BIGINT, label INT, ids BINARY, weights BINARY"
-_HASH_MASK = (1 << HASH_BITS) - 1
-# The value that a G statistic with one degree of freedom exceeds by chance once in a hundred times.
-_SIGNIFICANT = 6.63
-# An n-gram is typical of a text from this many occurrences per hundred words. A long text holds nearly any once.
-_TYPICAL_RATE = 0.25
+# Votes are multiples of this, so that their sums are exact and a text scores the same in any batch.
+_VOTE_UNIT = np.float32(2**-28)
 
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the sample of labelled documents, drawn by a seeded hash of their ids.
+    """``max_rows`` and ``max_bytes`` of text bound the sample of labelled documents; see ``labelled_sample``.
 
-    Of the n-grams in the sample, at most ``max_ngrams`` get a vector of their own: those that are significantly,
-    and ``min_lift`` times, more often typical of toxic texts than of clean ones. All others share the zero vector,
-    so that a few insults are not drowned by the chance vocabulary of the long texts around them. The fit holds at
-    most ``max_rows * max_ngrams`` bag entries.
+    A small sample gets further whole epochs, until texts have been visited ``min_visits`` times.
     """
 
     max_rows: int = 20_000
-    max_ngrams: int = 2_048
-    min_lift: float = 8.0
-    width: int = 16
-    steps: int = 2_000
-    rate: float = 0.02
-    decay: float = 1e-3
+    max_bytes: int = 32 << 20
+    width: int = 8
+    epochs: int = 4
+    min_visits: int = 6_000
+    batch_size: int = 16
+    rate: float = 0.01
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row ``i`` of ``embeddings`` belongs to the n-gram hash ``ngrams[i]``."""
+    """Row ``i`` of ``embeddings`` belongs to the n-grams with the hash ``i``."""
 
-    ngrams: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def probability(self, text: Column) -> Column:
-        # The average is linear, so each n-gram's vector can pass the output layer beforehand.
-        ngrams, logits, bias = self.ngrams, self.embeddings.astype(np.float64) @ self.output, self.bias
-
-        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids = _id_table(ngrams)
-            for texts in batches:
-                scores = []
-                for rows in text_slices(texts):
-                    owners, bags = _encode(Words.alphanumeric(texts[rows]), ids)
-                    sums = [np.bincount(owners, of[bags.ids] * bags.weights, len(bags.offsets) - 1) for of in logits.T]
-                    scores.append(softmax(np.column_stack(sums) + bias)[:, 1])
-                yield pa.array(np.concatenate(scores))
+    def probability(self, spark: SparkSession, text: Column) -> Column:
+        # The average is linear, and a softmax of two classes depends only on their difference. So each vector can
+        # pass the output layer beforehand, and tasks need one number per n-gram.
+        votes = np.rint(self.embeddings @ np.diff(self.output)[:, 0] / _VOTE_UNIT) * _VOTE_UNIT
+        shared, bias = broadcast_small(spark, votes, votes.nbytes, "n-gram votes"), np.diff(self.bias)
+
+        def score(texts: pa.Array) -> pa.Array:
+            logits = np.zeros(len(texts))
+            for rows in text_slices(texts):
+                words = Words.alphanumeric(texts[rows])
+                for owners, hashes in hashed_ngrams(words):
+                    logits[rows] += np.bincount(owners, shared.value.take(hashes), len(words.counts))
+                logits[rows] *= occurrence_weights(words)
+            return pa.array(sigmoid(logits + bias))
 
         return F.arrow_udf(score, "double")(text)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        row = [values.ravel().tolist() for values in (self.ngrams, self.embeddings, self.output, self.bias)]
-        small_frame(spark, [row], _SAVED).write.parquet(path)
+        save_tensors(spark, path, vars(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
-        ngrams, *weights = spark.read.schema(_SAVED).parquet(path).first()
-        embeddings, output, bias = (np.array(values, np.float32) for values in weights)
-        output = output.reshape(-1, len(bias))
-        return cls(np.array(ngrams, np.int32), embeddings.reshape(len(ngrams), len(output)), output, bias)
+        return cls(**load_tensors(spark, path)[0])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn ``labels`` (doc_id, toxic) from whole texts, and from nothing else.
+    """Learn ``labels`` (doc_id, toxic) from whole texts, and from nothing else. Every epoch uses every sampled text.
 
-    Labels with a null, or without a document, are ignored; a document labelled both ways is toxic. Without any
-    labelled document, the model scores everything 0.
+    Repeated rows count once, and different texts under one id each get its label. Labels with a null, or without a
+    document, are ignored; a document labelled both ways is toxic. Without any toxic one, everything scores 0.
     """
-    label = (F.col("toxic").cast("int") != 0).cast("int")
-    labelled = labels.select(F.col("doc_id").cast("long"), label.alias("label")).dropna()
-    known = labelled.groupBy("doc_id").agg(F.max("label").alias("label"))
-    texts = texts_of(docs)
-    usable = store(known.join(texts.select("doc_id"), "doc_id", "left_semi")).withColumn("pool", F.lit(0))
-    chosen = capped_sample(usable, ["doc_id"], "pool", training.max_rows, training.seed).drop("pool")
-    sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
-
-    n_rows, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
-    if not n_rows:
-        nothing = np.zeros((0, training.width), np.float32)
-        return ToxicityModel(np.zeros(0, np.int32), nothing, np.zeros((training.width, 2)), np.array([0, -np.inf]))
-    ngrams = _telling_ngrams(sample, n_rows, n_toxic, training)
-    rows = sample.mapInArrow(partial(_encode_sample, ngrams=ngrams), _ENCODED).toArrow().sort_by("doc_id")
-    (ids, offsets), (weights, _) = bytes_of(rows["ids"]), bytes_of(rows["weights"])
-    bags = Bags(ids.view(np.int32), weights.view(np.float32), offsets // 4)
-    settings = training.width, training.steps, training.rate, training.decay, training.seed
-    return ToxicityModel(ngrams, *train(bags, rows["label"].to_numpy(), len(ngrams), *settings))
+    sample = labelled_sample(docs, labels, "toxic", training.max_rows, training.max_bytes, training.seed)
+    rows = sample.toArrow().sort_by("key")
+    epochs = max(training.epochs, training.min_visits // max(len(rows), training.batch_size))
+    settings = training.width, epochs, training.batch_size, training.rate, training.seed
+    return ToxicityModel(*train(rows["text"].combine_chunks(), rows["label"].to_numpy(), *settings))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,70 +96,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     All texts without words, null too, score alike, and so do repeated rows. Other columns pass through, except one
     named ``score``. An empty table gives no rows.
     """
-    return docs.withColumn("score", model.probability(document_text()))
+    return docs.withColumn("score", model.probability(docs.sparkSession, document_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged."""
-    return docs.where(model.probability(document_text()) < threshold)
-
-
-def _telling_ngrams(sample: DataFrame, n_rows: int, n_toxic: int, training: Training) -> np.ndarray:
-    """The n-grams that are most significantly more often typical of toxic texts than of others, by the G test."""
-    counted = sample.mapInArrow(_count_texts_by_ngram, "ngram INT, clean BIGINT, toxic BIGINT")
-    counts = counted.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic, n_clean = F.col("clean"), F.col("toxic"), n_rows - n_toxic
-
-    def entropy(*parts: Column | int) -> Column:
-        return -sum(F.lit(part) * F.zeroifnull(F.log(F.lit(part) / n_rows)) for part in parts)
-
-    apart = entropy(n_clean, n_toxic) + entropy(clean + toxic, n_rows - clean - toxic)
-    tested = counts.withColumn("g", 2 * (apart - entropy(clean, toxic, n_clean - clean, n_toxic - toxic)))
-    telling = tested.where((F.col("g") > _SIGNIFICANT) & (toxic * n_clean > training.min_lift * clean * n_toxic))
-    return np.sort(telling.orderBy(F.desc("g"), "ngram").limit(training.max_ngrams).toArrow()["ngram"].to_numpy())
-
-
-def _count_texts_by_ngram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 << HASH_BITS, np.int32)
-    for batch in sliced_batches(batches):
-        words = Words.alphanumeric(batch["text"])
-        pairs, occurrences = _tally(hashed_ngrams(words))
-        pairs = pairs[occurrences * occurrence_weights(words)[pairs >> HASH_BITS] > _TYPICAL_RATE]
-        labels = batch["label"].to_numpy()[pairs >> HASH_BITS]
-        np.add.at(counts, (labels << HASH_BITS) | (pairs & _HASH_MASK), np.int32(1))
-    clean, toxic = counts.reshape(2, -1)
-    seen = np.flatnonzero(clean | toxic).astype(np.int32)
-    yield pa.record_batch({"ngram": seen, "clean": clean[seen].astype(np.int64), "toxic": toxic[seen].astype(np.int64)})
-
-
-def _tally(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, n-gram) pairs in order, each packed into one number, and how often they occur."""
-    tallies = [np.unique(texts.astype(np.int64) << HASH_BITS | ngrams, return_counts=True) for texts, ngrams in batches]
-    pairs, counts = map(np.concatenate, zip(*tallies))
-    order = pairs.argsort(kind="stable")
-    firsts = run_starts(pairs[order])
-    return pairs[order[firsts]], np.add.reduceat(counts[order], firsts)
-
-
-def _id_table(ngrams: np.ndarray) -> np.ndarray:
-    """For every hash, its row among the embeddings, or -1."""
-    ids = np.full(1 << HASH_BITS, -1, np.min_scalar_type(-len(ngrams) - 1))
-    ids[ngrams] = np.arange(len(ngrams))
-    return ids
-
-
-def _encode(words: Words, id_table: np.ndarray) -> tuple[np.ndarray, Bags]:
-    """The bags of a batch of texts, and the text of each of their entries."""
-    numbered = ((texts, id_table.take(hashes)) for texts, hashes in hashed_ngrams(words))
-    entries, counts = _tally((texts[ids >= 0], ids[ids >= 0]) for texts, ids in numbered)
-    owners, ids = entries >> HASH_BITS, (entries & _HASH_MASK).astype(np.int32)
-    weights = (counts * occurrence_weights(words)[owners]).astype(np.float32)
-    return owners, Bags(ids, weights, np.searchsorted(owners, np.arange(len(words.offsets))))
-
-
-def _encode_sample(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    id_table = _id_table(ngrams)
-    for batch in sliced_batches(batches):
-        _, bags = _encode(Words.alphanumeric(batch["text"]), id_table)
-        ids, weights = as_binaries(bags.ids, bags.offsets), as_binaries(bags.weights, bags.offsets)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "ids": ids, "weights": weights})
+    return docs.where(model.probability(docs.sparkSession, document_text()) < threshold)

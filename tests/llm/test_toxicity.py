@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -68,9 +71,45 @@ def test_dropping_keeps_clean_rows_as_they_are(spark, model):
 
 
 def test_the_sample_and_the_fit_do_not_depend_on_partitioning(labelled):
-    (docs, labels), training = labelled, Training(max_rows=200, steps=50)
+    (docs, labels), training = labelled, Training(max_rows=200, epochs=1, min_visits=0)
     one, other = (fit_toxicity(docs.repartition(n), labels.repartition(n), training) for n in (1, 7))
-    assert len(one.ngrams) and np.array_equal(one.embeddings, other.embeddings)
+    assert one.embeddings.any() and np.array_equal(one.embeddings, other.embeddings)
+
+
+def plain_ngrams(text):
+    """The hash of every n-gram of every word, one at a time."""
+    for word in re.findall(r"[^\W_]+", (text or "").lower()):
+        marked = b"\0" + word.encode() + b"\0"
+        for gram in (marked[at : at + n] for n in range(3, 9) for at in range(len(marked) + 1 - n)):
+            yield reduce(lambda total, byte: (total + byte) * 0x9E3779B1 % 2**32, gram, 1) >> 11
+
+
+def test_scores_equal_averaging_the_vectors_one_by_one(spark, model):
+    rng, expected = random.Random(6), []
+    texts = [*[text_with(rng, INSULTS * (n % 2)) for n in range(10)], "Fizzgig, ko!", "snark_face é", None]
+    for text in texts:
+        n_words = len(re.findall(r"[^\W_]+", text or ""))
+        average = model.embeddings[list(plain_ngrams(text))].astype(float).sum(axis=0) * 100 / (n_words + 40)
+        powers = np.exp(average @ model.output + model.bias)
+        expected.append(powers[1] / powers.sum())
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_every_ngram_of_every_sampled_text_is_trained_in_every_epoch(labelled, monkeypatch):
+    seen, bags_of = Counter(), subword_bags.bags_of
+    monkeypatch.setattr(subword_bags, "bags_of", lambda texts: seen.update(texts.to_pylist()) or bags_of(texts))
+    fitted = fit_toxicity(*labelled, Training(epochs=2, min_visits=0))
+    assert len(seen) == 481 and set(seen.values()) == {2}
+    used = {ngram for text in seen for ngram in plain_ngrams(text)}
+    trained = set(np.flatnonzero(fitted.embeddings.any(axis=1)))
+    assert trained <= used and len(trained) > 0.99 * len(used)
+
+
+def test_repeated_rows_count_once_and_texts_that_share_an_id_share_its_label(spark):
+    rows, labels = [(0, "ba be"), (1, "snarkface " * 9), (1, "fizzgig " * 9)], labels_of(spark, [(0, 0), (1, 1)])
+    once, repeated = (fit_toxicity(documents(spark, own), labels) for own in (rows, rows + rows[:2] * 3))
+    assert np.array_equal(once.embeddings, repeated.embeddings)
+    assert list(scores(spark, once, [text for _, text in rows]) >= 0.3) == [False, True, True]
 
 
 def test_a_saved_model_scores_the_same(spark, model, tmp_path):
@@ -104,7 +143,8 @@ def test_gradients_match_finite_differences():
     def loss(step):
         embeddings, output, bias = (values + step * direction for values, direction in zip(weights, directions))
         chances = subword_bags.softmax(bags @ embeddings @ output + bias)[np.arange(5), labels]
-        return -np.log(chances).mean() + 0.05 * (np.sum(embeddings**2) + np.sum(output**2))
+        return -np.log(chances).sum()
 
-    slope = sum(np.sum(a * b) for a, b in zip(subword_bags.gradients(bags, labels, weights, 0.1), directions))
+    at_averages, *others = subword_bags.gradients(bags, labels, weights)
+    slope = sum(np.sum(a * b) for a, b in zip([bags.T @ at_averages, *others], directions))
     assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6, rel=1e-5)
