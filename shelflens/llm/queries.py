@@ -16,9 +16,9 @@ from shelflens.llm.neighbours import build_index
 from shelflens.llm.pair_index import build_pair_index
 from shelflens.llm.periodic_runs import find_runs
 from shelflens.llm.quality import fit_quality, score_quality
-from shelflens.llm.repeats import remove_repeats
+from shelflens.llm.repeats import documents_sharing_passages, remove_repeats
 from shelflens.llm.sharding import assign_shards
-from shelflens.llm.tables import read_table
+from shelflens.llm.tables import read_table, store
 from shelflens.llm.token_alignment import TokenizerPair
 from shelflens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -110,14 +110,20 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in 400-byte strings that occur again, and a digest of the rest."""
-    return remove_repeats(_texts(spark, data_dir), window=400).select(
+    """How much of every document lies in 400-byte strings that occur again, and a digest of the rest.
+
+    ``shares_passage`` says whether another document has over 50 of its words in a row, which often take fewer bytes.
+    """
+    docs = _texts(spark, data_dir)
+    sharing = store(documents_sharing_passages(docs, min_words=51)).withColumn("shares_passage", F.lit(True))
+    digests = remove_repeats(docs, window=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return digests.join(sharing, "doc_id", "left").fillna({"shares_passage": False})
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +153,7 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.get("runs", 0),
         lambda best, run: F.when(run.length * best.period > best.length * run.period, run).otherwise(best),
     )
-    listing = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    listing = F.expr(r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))")
     return find_runs(docs).withColumn("strongest", strongest).select(
         "doc_id",
         F.size("runs").cast("long").alias("n_runs"),

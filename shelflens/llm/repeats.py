@@ -36,6 +36,7 @@ from shelflens.llm.arrays import (
 )
 from shelflens.llm.suffix_array import permuted_lcp, suffix_array
 from shelflens.llm.tables import apply_to_groups, document_id, store
+from shelflens.llm.words import Words
 from shelflens.operators.joins import join_lookup, probably_among
 
 # The checksum tells apart different texts under one id.
@@ -47,6 +48,7 @@ _RESULT = "doc_id BIGINT, n_bytes BIGINT, removed ARRAY<STRUCT<start: BIGINT, le
 # The lengths of the anchors, pass by pass, as shares of the window.
 _ANCHOR_SHARES = (0.4, 0.96, 1.0)
 _WINDOWS_PER_STEP = 1 << 15
+_CODE_BYTES = 4
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
@@ -61,38 +63,74 @@ def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 2
     """
     if window < 1:
         raise ValueError("The window must hold at least one byte.")
+    texts = _identified(docs)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans")
+    spans = _all_spans(texts, window, shard_bytes).groupBy(*_DOCUMENT).agg(in_order)
+    marked = join_lookup(texts, spans, _DOCUMENT, "left").select("given_id", "text", "spans.start", "spans.length")
+    return marked.mapInArrow(_cut_out_spans, _RESULT)
+
+
+def documents_sharing_passages(docs: DataFrame, min_words: int = 51, shard_bytes: int = 1 << 20) -> DataFrame:
+    """The distinct ``doc_id`` of the documents that have ``min_words`` words in a row in common with another one.
+
+    This shows quotations that are too short for ``remove_repeats``, or are spaced differently. Words lie between
+    ASCII white space and compare by a 28-bit hash; the same suffix arrays then run over those codes. A passage that
+    only repeats within one text, or in repeated rows, does not count. Null and short texts share nothing, long ones
+    are searched whole, other columns are ignored, and an empty table gives no rows.
+    """
+    if min_words < 1:
+        raise ValueError("A passage must hold at least one word.")
+    texts = _identified(docs)
+    coded = texts.withColumn("text", F.arrow_udf(_word_codes, "binary")("text"))
+    sharing = _all_spans(coded, min_words * _CODE_BYTES, shard_bytes, across=True).select(_DOCUMENT).distinct()
+    return texts.join(sharing, _DOCUMENT).select(F.col("given_id").alias("doc_id")).distinct()
+
+
+def _identified(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     identity = document_id().alias("doc_id"), F.crc32(text).alias("checksum")
-    texts = docs.select(F.col("doc_id").cast("long").alias("given_id"), *identity, text)
+    return docs.select(F.col("doc_id").cast("long").alias("given_id"), *identity, text)
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Four bytes for each word. Only the first has its high bit set, so equal strings begin at the same byte of one."""
+    words = Words.verbatim(texts)
+    return as_binaries((words.hashes() & 0x7F7F7F7F | 0x80).astype("<u4"), words.offsets)
+
+
+def _all_spans(texts: DataFrame, window: int, shard_bytes: int, across: bool = False) -> DataFrame:
+    """The spans that repeated windows cover. With ``across``, at least one for each text that shares a window."""
     pieces, found = texts.select(*_DOCUMENT, F.lit(0).alias("start"), "text"), []
     for share in _ANCHOR_SHARES:
-        spans, pieces = _repeated_spans(pieces, window, max(1, int(window * share)), shard_bytes)
+        spans, pieces = _repeated_spans(pieces, window, max(1, int(window * share)), shard_bytes, across)
         found.append(spans)
         if pieces.isEmpty():
             break
-
-    in_order = F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans")
-    spans = reduce(DataFrame.union, found).groupBy(*_DOCUMENT).agg(in_order)
-    marked = join_lookup(texts, spans, _DOCUMENT, "left").select("given_id", "text", "spans.start", "spans.length")
-    return marked.mapInArrow(_cut_out_spans, _RESULT)
+    return reduce(DataFrame.union, found)
 
 
-def _repeated_spans(pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+def _repeated_spans(
+    pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, across: bool
+) -> tuple[DataFrame, DataFrame]:
     """The repeated spans of ``pieces`` (document, start, text), and the pieces that need longer anchors."""
     segments = _segments_with_shared_anchors(pieces, window, anchor_bytes)
     first_place = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("place")
-    variants = segments.groupBy("anchor", "digest").agg(first_place, (F.count("*") > 1).alias("copied"))
+    copied = F.min(F.xxhash64(*_DOCUMENT)) != F.max(F.xxhash64(*_DOCUMENT)) if across else F.count("*") > 1
+    variants = segments.groupBy("anchor", "digest").agg(first_place, copied.alias("copied"))
     variants = store(variants.select("anchor", "digest", "copied", "place.*"))
     copies = join_lookup(segments, variants.where("copied").select("anchor", "digest"), ["anchor", "digest"])
 
     crowded = (F.sum("length") > shard_bytes // 4) & F.lit(anchor_bytes < window)
     anchors = variants.groupBy("anchor").agg(F.every("copied").alias("settled"), crowded.alias("crowded"))
-    undecided = store(_with_bytes(store(join_lookup(variants, anchors.where("NOT settled"), "anchor")), pieces))
+    # Across documents, a copied segment stands for several, and so must match the others of its first one too.
+    owner = F.expr("if(copied, -1 - abs(digest div 2), checksum)" if across else "checksum")
+    unsettled = join_lookup(variants.withColumn("owner", owner), anchors.where("NOT settled"), "anchor")
+    undecided = store(_with_bytes(store(unsettled), pieces).drop("checksum").withColumnRenamed("owner", "checksum"))
 
     to_sort = undecided.where("NOT crowded")
     n_shards = to_sort.agg(F.zeroifnull(F.sum("length"))).first()[0] // shard_bytes + 1
     sharded = to_sort.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), *pieces.columns)
-    matches = store(apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window), _SPANS))
+    matches = store(apply_to_groups(sharded, "shard", partial(_repeats_in_shard, window=window, across=across), _SPANS))
     return copies.select(matches.columns).union(matches), undecided.where("crowded").select(pieces.columns)
 
 
@@ -105,7 +143,7 @@ def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes:
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     """The segments with their ``text``, cut from the piece of their document that begins at ``origin``."""
     piece = [*_DOCUMENT, "origin"]
-    wanted = F.collect_list(F.struct("start", "length", "anchor", "crowded")).alias("wanted")
+    wanted = F.collect_list(F.struct("start", "length", "anchor", "crowded", "owner")).alias("wanted")
     by_piece = segments.groupBy(*piece).agg(wanted)
     likely = probably_among(pieces, segments, "doc_id")
     sources = likely.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
@@ -182,7 +220,7 @@ class _AnchorFinder:
         return least
 
 
-def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
+def _repeats_in_shard(shard: pa.RecordBatch, window: int, across: bool) -> dict[str, np.ndarray]:
     data, bounds = bytes_of(shard["text"])
     order = suffix_array(data)
     _, common = permuted_lcp(data, order)
@@ -192,7 +230,13 @@ def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> dict[str, np.ndarra
     fits[ranges(bounds[1:] - window + 1, np.full(len(shard), window - 1))] = False
     fits = fits.take(order)
     groups = np.cumsum((common < window).take(order), dtype=np.int32).compress(fits)
-    starts = np.sort(order.compress(fits).compress(np.bincount(groups).take(groups) > 1))
+    repeated = np.bincount(groups).take(groups) > 1
+    starts, groups = order.compress(fits).compress(repeated), groups.compress(repeated)
+    if across:
+        owners = np.unique([shard[name].to_numpy() for name in _DOCUMENT], axis=1, return_inverse=True)[1]
+        owners = owners[np.searchsorted(bounds, starts, "right") - 1]
+        starts = starts[np.isin(groups, groups[1:][(groups[1:] == groups[:-1]) & (owners[1:] != owners[:-1])])]
+    starts.sort()
 
     rows = np.searchsorted(bounds, starts, "right") - 1
     runs = run_starts(starts - np.arange(len(starts)), rows)

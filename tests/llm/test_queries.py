@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on the supplied tables, against brute force, SQL or held-out labels."""
 
 import hashlib
+import random
 import re
 import zlib
 
@@ -14,8 +15,8 @@ import corpus_pipeline
 from shelflens.llm import queries, queries_sql
 from shelflens.llm.tables import read_table, store
 from shelflens.sizing import small_frame
-from tests.llm import test_near_duplicates, test_repeats
-from tests.llm.corpus import by_id, split_words, with_clashing_columns
+from tests.llm import test_line_dedup, test_near_duplicates, test_repeats
+from tests.llm.corpus import by_id, prose, with_clashing_columns
 from tests.llm.test_sharding import assert_balanced
 from tests.support import assert_same_rows
 
@@ -70,13 +71,11 @@ def test_document_likelihoods(spark, small_dir):
 
 
 def test_deduplicated_lines(spark, tiny_dir, texts):
-    def word_sets(documents):
-        return [frozenset(own) for text in documents for line in text.split("\n") if (own := split_words(line.lower()))]
-
-    before, after = word_sets(texts), word_sets(queries.deduplicated_lines(spark, tiny_dir).toPandas().text)
-    assert len(after) == len(set(after)) and set(after) < set(before)
-    for removed in set(before) - set(after):
-        assert any(5 * len(removed & other) >= 4 * len(removed | other) for other in before if other != removed)
+    found = by_id(queries.deduplicated_lines(spark, tiny_dir))
+    for number, removed in enumerate(test_line_dedup.brute_force(texts, 0.8)):
+        staying = [line for at, line in enumerate(texts[number].split("\n")) if at not in removed]
+        assert (found[number].removed_lines, found[number].text) == (removed, "\n".join(staying))
+    assert any(row.n_removed for row in found.values())
 
 
 def test_mixture_draws(spark, small_dir):
@@ -105,10 +104,10 @@ def test_nearest_neighbours(spark, large_dir):
 
 
 def test_repeated_passages(spark, tiny_dir, texts):
-    found = by_id(queries.repeated_passages(spark, tiny_dir))
+    found, sharing = by_id(queries.repeated_passages(spark, tiny_dir)), test_repeats.sharing(texts, 51)
     for number, (kept, runs) in enumerate(test_repeats.brute_force(texts, 400)):
-        size = len(texts[number].encode())
-        assert found[number] == (number, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        size, digest = len(texts[number].encode()), hashlib.sha256(kept).hexdigest()
+        assert found[number] == (number, size, size - len(kept), len(runs), digest, number in sharing)
 
 
 def test_the_pipeline_applies_every_stage(spark, small_dir):
@@ -125,6 +124,7 @@ def test_the_pipeline_applies_every_stage(spark, small_dir):
 def test_stages_pass_odd_rows_and_foreign_columns_through(spark, tiny_dir, wanted):
     given = read_table(spark, tiny_dir, "documents")
     odd = [(None, "no id", None, None, None), (-1, None, None, "src0", 0), (-2, "", "en", None, 0)]
+    odd += [(-3, prose(random.Random(1), 150_000), "en", "src0", None)]
     extra = small_frame(spark, odd * 2, given.schema.toDDL())
     docs = store(with_clashing_columns(given.union(extra)).where(F.expr(wanted)))
     for _, stage in corpus_pipeline.STAGES[:-1]:

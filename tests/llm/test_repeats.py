@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelflens.llm.repeats import remove_repeats
+from shelflens.llm.repeats import documents_sharing_passages, remove_repeats
 from shelflens.llm.suffix_array import permuted_lcp, suffix_array
-from tests.llm.corpus import by_id, documents, edited, numbered, prose, with_clashing_columns
+from tests.llm.corpus import by_id, documents, edited, numbered, prose, split_words, with_clashing_columns
 
 
 def brute_force(texts, window):
@@ -26,6 +26,13 @@ def brute_force(texts, window):
         yield np.frombuffer(data, np.uint8)[~removed].tobytes(), [(run[0], len(run)) for run in runs]
 
 
+def sharing(texts, n_words):
+    """The numbers of the texts that have so many words in a row in common with another."""
+    passages = [set(zip(*[split_words(text)[at:] for at in range(n_words)])) for text in texts]
+    counts = Counter(passage for own in passages for passage in own)
+    return {number for number, own in enumerate(passages) if any(counts[passage] > 1 for passage in own)}
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.binary(max_size=60) | st.lists(st.sampled_from([0, 1, 255]), max_size=200).map(bytes))
 def test_suffix_and_prefix_arrays_match_plain_sorting(data):
@@ -62,5 +69,20 @@ def test_repeated_rows_repeat_each_other_and_ids_play_no_part(spark):
     assert Counter((row.doc_id, row.kept) for row in rows) == {(1, b""): 2, (1, b"q"): 1, (None, b"xy"): 1}
 
 
+@pytest.mark.parametrize(("n_words", "shard_bytes"), [(51, 1 << 20), (9, 600)])
+def test_shared_passages_equal_those_of_listing_every_passage(spark, unmerged_partitions, n_words, shard_bytes):
+    rng, texts = random.Random(2), [None, "", "short", "short", "loop " * 900]
+    for length in [n_words - 1, n_words, n_words + 1, 3 * n_words] * 8:
+        passage = prose(rng, length)
+        for _ in range(rng.choice([1, 2, 9])):
+            quotes = [passage.replace(" ", rng.choice([" ", "\n", " \t"]))] * rng.choice([1, 2])
+            texts.append(" ".join(f"{prose(rng, rng.randrange(60))} {quote}" for quote in quotes))
+    texts += [f"{prose(rng, 20_000)} {texts[-1]}", *[" ".join(rng.choices("abc", k=30)) for _ in range(40)]]
+    docs = with_clashing_columns(numbered(spark, texts))
+    found = documents_sharing_passages(docs.union(docs.limit(20)), n_words, shard_bytes)
+    assert sorted(row.doc_id for row in found.collect()) == sorted(sharing(texts, n_words))
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert documents_sharing_passages(numbered(spark, [])).collect() == []
     assert remove_repeats(numbered(spark, [])).collect() == []
