@@ -3,12 +3,13 @@
 Tokens are counted in cells, one for each combination of source, language, topic or whatever dimensions are named.
 Raking finds one factor for each value of each dimension such that, with their product as a cell's sampling
 probability, the expected tokens meet all marginal targets at once. Documents are then drawn independently, without
-replacement. The corpus is read twice. It is shuffled only if the cells are too many to fetch, in which case they
-are raked as a table and joined to it.
+replacement. The corpus is read twice, and once more if topics have to be found. It is shuffled only if the cells are
+too many to fetch, in which case they are raked as a table and joined to it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 from shelflens.functions.draws import draw
 from shelflens.llm.arrays import text_slices
 from shelflens.llm.tables import document_id, document_text, packed, store, unpacked
+from shelflens.llm.topics import Topics, fit_topics, language_group
 from shelflens.llm.words import Words
 from shelflens.sizing import fetch_if_small
 
+log = logging.getLogger(__name__)
+
 # The label of null values, and of all values that given weights do not name.
 OTHER = "(other)"
-N_TOPICS = 8
+# A larger miss of a target, as a share of the mixture, is logged as a warning.
+NOTABLE_GAP = 1e-3
 
-_KEYWORD_BYTES = 6
 _TOLERANCE, _MAX_SWEEPS = 1e-9, 1000
 # Contradictory targets push factors apart for ever, so they are kept within floating-point range.
 _TINY, _HUGE = 1e-100, 1e100
@@ -59,10 +63,11 @@ class Mixture:
     """The occupied ``cells`` as (cell, probability). A cell has a value for each dimension, or null for ``OTHER``.
 
     ``gap`` is the largest miss of a marginal target, as a share of the mixture. It is near 0 unless the targets
-    contradict each other, as when a source exists in one language only.
+    contradict each other, as when a source exists in one language only. ``topics`` is set if they had to be found.
     """
 
     recipe: Recipe
+    topics: Topics | None
     cells: DataFrame
     gap: float
 
@@ -71,13 +76,23 @@ def fit_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
     """Calibrate ``recipe`` on all rows of ``docs``.
 
     A document's tokens are its runs of letters and digits, plus one for its end. If ``topic`` is a dimension but
-    not a column, a document's topic is its keyword, the most frequent of its longer words, hashed to 8 groups.
+    not a column, the documents are clustered into the topics 0 to 7 by ``fit_topics``. Repeated rows all count.
+    Targets that cannot be met give a warning, and the nearest mixture that raking reaches.
     """
-    cells = store(_profiled(docs, recipe).groupBy("cell").agg(F.sum("n_tokens").cast("double").alias("tokens")))
+    needs_topics = "topic" in recipe.targets and "topic" not in map(str.lower, docs.columns)
+    topics = fit_topics(docs, seed=recipe.seed) if needs_topics else None
+    tokens = F.sum("n_tokens").cast("double").alias("tokens")
+    cells, gap = _rake_cells(store(_profiled(docs, recipe, topics).groupBy("cell").agg(tokens)), recipe)
+    if gap > NOTABLE_GAP:
+        log.warning("The targets contradict each other: one is missed by %.1f%% of the mixture.", 100 * gap)
+    return Mixture(recipe, topics, cells, gap)
+
+
+def _rake_cells(cells: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
     levels = {f"level_{place}": F.col("cell")[place] for place in range(len(recipe.targets))}
     table = fetch_if_small(cells.withColumns(levels), recipe.local_cells)
     if table is None:
-        return Mixture(recipe, *_rake_table(cells, recipe))
+        return _rake_table(cells, recipe)
 
     table = table.sort_by([(name, "ascending") for name in levels])
     tokens, numbers, weights = table["tokens"].to_numpy(), [], []
@@ -91,7 +106,7 @@ def fit_mixture(docs: DataFrame, recipe: Recipe) -> Mixture:
             weights.append(np.array([shares.get(value, 0.0) for value in values], float))
     probabilities, gap = rake(np.array(numbers), tokens, weights, recipe.token_share)
     calibrated = pa.table({"cell": table["cell"].combine_chunks(), "probability": probabilities})
-    return Mixture(recipe, F.broadcast(docs.sparkSession.createDataFrame(calibrated)), gap)
+    return F.broadcast(cells.sparkSession.createDataFrame(calibrated)), gap
 
 
 def rake(
@@ -209,7 +224,7 @@ def sample_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    rows = _profiled(docs, mixture.recipe)
+    rows = _profiled(docs, mixture.recipe, mixture.topics)
     labels = F.transform("cell", lambda value: F.coalesce(value, F.lit(OTHER)))
     uniform = F.shiftrightunsigned(draw(mixture.recipe.seed, "mixing", "doc_id"), 11) / 2.0**53
     probability = F.coalesce("probability", F.lit(0.0))
@@ -222,30 +237,26 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _profiled(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _profiled(docs: DataFrame, recipe: Recipe, topics: Topics | None) -> DataFrame:
     """The ``packed`` rows with their ``n_tokens`` and their ``cell``."""
-    profile = F.arrow_udf(_profile, "n_tokens BIGINT, topic BIGINT")(document_text())
-    rows = packed(docs, doc_id=document_id(), profile=profile)
-    derived = {"topic"} - {name.lower() for name in docs.columns}
+
+    @F.arrow_udf("n_tokens BIGINT, topic BIGINT")
+    def profile(texts: pa.Array, groups: pa.Array) -> pa.Array:
+        n_tokens, found = np.zeros((2, len(texts)), np.int64)
+        for rows in text_slices(texts):
+            words = Words.alphanumeric(texts[rows])
+            n_tokens[rows] = words.counts + 1
+            found[rows] = topics.assign(words, groups[rows].to_numpy()) if topics else 0
+        return pa.StructArray.from_arrays([n_tokens, found], ["n_tokens", "topic"])
+
+    rows = packed(docs, doc_id=document_id(), profile=profile(document_text(), language_group(docs)))
     levels = [
-        _level(F.col("profile" if name in derived else "row")[name].cast("string"), shares)
+        _level(F.col("profile" if topics and name == "topic" else "row")[name].cast("string"), shares)
         for name, shares in recipe.targets.items()
     ]
     return rows.select("row", "doc_id", "profile.n_tokens", F.array(*levels).alias("cell"))
 
 
-def _profile(texts: pa.Array) -> pa.Array:
-    n_tokens, topics = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-    for rows in text_slices(texts):
-        words = Words.alphanumeric(texts[rows])
-        keys = words.owners << 32 | (words.hashes() >> 32).view(np.int64)
-        keys, counts = np.unique(keys[words.ends - words.starts >= _KEYWORD_BYTES], return_counts=True)
-        # The most frequent word wins, and among those the greatest hash.
-        np.maximum.at(topics[rows], keys >> 32, counts << 32 | keys & 0xFFFFFFFF)
-        n_tokens[rows] = words.counts + 1
-    return pa.StructArray.from_arrays([n_tokens, topics % N_TOPICS], ["n_tokens", "topic"])
-
-
 def _level(value: Column, shares: Shares | None) -> Column:
     if shares is None:
         return value

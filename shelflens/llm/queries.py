@@ -81,11 +81,15 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's chance of entering a mixture balanced by source, language and topic, and its draw."""
+    """Every document's chance of entering a mixture balanced by source, language and topic, and its draw.
+
+    ``gap`` is the largest miss of any target, as a share of the mixture.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     levels = [F.col("levels")[name].alias(name) for name in BALANCED_RECIPE.targets]
-    drawn = with_draws(docs, fit_mixture(docs, BALANCED_RECIPE))
-    return drawn.select("doc_id", *levels, "n_tokens", "probability", "selected")
+    mixture = fit_mixture(docs, BALANCED_RECIPE)
+    drawn = with_draws(docs, mixture).withColumn("gap", F.lit(mixture.gap))
+    return drawn.select("doc_id", *levels, "n_tokens", "probability", "selected", "gap")
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

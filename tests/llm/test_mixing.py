@@ -7,7 +7,7 @@ import pytest
 
 from shelflens.llm.mixing import OTHER, Recipe, fit_mixture, rake, sample_mixture, with_draws
 from shelflens.sizing import small_frame
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, with_clashing_columns, words
 
 SCHEMA = "doc_id BIGINT, text STRING, source STRING, lang STRING"
 SQUARE = np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
@@ -102,11 +102,41 @@ def test_the_sample_is_unchanged_rows_whatever_the_partitioning(docs):
     assert one == other and 0 < len(one) and set(one) < set(docs.collect())
 
 
-def test_odd_rows_and_topics_by_keyword(spark):
+def test_planted_subjects_become_the_topics_in_every_language(spark):
+    rng, rows = random.Random(2), []
+    fillers, subjects = ([words(rng, 30, longest=6) for _ in range(count)] for count in (2, 8))
+    for number in range(1600):
+        text = " ".join(rng.choices(fillers[number // 800], k=80) + rng.choices(subjects[number % 8], k=25))
+        rows.append((number, text, None, f"language {number // 800}"))
+    found = drawn(small_frame(spark, rows, SCHEMA), Recipe({"topic": None}))
+    counts = pd.crosstab(found.doc_id % 8, found.topic)
+    assert counts.idxmax(axis=1).nunique() == 8 and counts.max(axis=1).sum() >= 0.99 * len(rows)
+
+
+def test_probabilities_equal_those_of_textbook_raking_and_repeated_rows_count(docs):
+    targets = {"source": {"web": 0.5, "books": 0.3, "news": 0.2}, "lang": {"en": 0.6, "de": 0.4}}
+    named = docs.where("source IS NOT NULL")
+    rows = drawn(named.union(named.where("source = 'news' AND lang = 'de'")), Recipe(targets, token_share=0.3))
+    fitted = tokens = rows.pivot_table("n_tokens", "source", "lang", "sum")
+    for _ in range(100):
+        fitted = fitted.mul(pd.Series(targets["source"]) / fitted.sum(axis=1), axis=0)
+        fitted = fitted * pd.Series(targets["lang"]) / fitted.sum()
+    expected = (0.3 * rows.n_tokens.sum() * fitted / tokens).stack().to_dict()
+    assert rows.groupby(["source", "lang"]).probability.max().to_dict() == pytest.approx(expected)
+    assert (rows.groupby("doc_id").selected.nunique() == 1).all()
+
+
+def test_a_missed_target_is_reported(spark, caplog):
+    docs = small_frame(spark, [(1, "a", "web", "en"), (2, "b", "books", "de")], SCHEMA)
+    recipe = Recipe({"source": {"web": 3, "books": 1}, "lang": {"en": 1, "de": 3}}, 0.4)
+    assert fit_mixture(docs, recipe).gap == pytest.approx(0.5) and "missed by 50.0%" in caplog.text
+
+
+def test_odd_rows(spark):
     texts = [None, "", "planet " * 300_000, "a planet, a moonlet and a planet"]
     rows = drawn(small_frame(spark, [(None, text, None, None) for text in texts], SCHEMA), Recipe({"topic": None}, 1.0))
     assert sorted(rows.n_tokens) == [1, 1, 8, 300_001] and rows.selected.all()
-    assert rows[rows.n_tokens > 1].topic.nunique() == 1
+    assert set(rows[rows.n_tokens == 1].topic) == {"0"}
 
 
 def test_a_topic_column_is_used_where_there_is_one(spark):
