@@ -5,15 +5,15 @@ compared with the vectors there. How many it needs depends on the data, so that
 on a sample. A crowded cell is cut into blocks of vectors and blocks of queries, which meet in tiles of bounded size.
 Tables are searched a few at a time, so that the shuffle files never hold a copy of the vectors for every table.
 
-Vectors are (vec_id, embedding). Rows take no part if the id is null, or the vector is null, zero, holds a null or
-non-finite component, or is not of the most common length. Of rows with one id, the least vector counts. Other
-columns are ignored, and without candidates a search gives no rows.
+Vectors are (vec_id, embedding). Rows take no part if the id is null, or the vector is null, zero, or holds a null or
+non-finite component. Only vectors of one length have a distance, so each length has an index of its own. Of rows
+with one id, the least vector counts. Other columns are ignored, and without candidates a search gives no rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -27,8 +27,11 @@ from shelflens.llm.arrays import Columns, as_lists, elements_of, gathered, run_s
 from shelflens.llm.cross_polytope import CrossPolytopeHash
 from shelflens.llm.tables import apply_to_groups, store
 from shelflens.operators.joins import join_lookup
+from shelflens.sizing import broadcast_small, fetch_small, small_frame
 
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+_RANKED = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
+_MAX_LENGTHS = 10_000
 _BLOCK_VECTORS = 1_024
 _VALUES_PER_STEP = 1 << 20
 
@@ -49,62 +52,93 @@ class Hashing:
 
 
 @dataclass(frozen=True)
-class NeighbourIndex:
-    """``entries`` are all usable vectors, stored with their ``cells``. ``recall`` is what the sample reached."""
+class HashTables:
+    """``entries`` are the ``n_rows`` vectors of one length, with their ``cells``. The sample reached ``recall``."""
 
     entries: DataFrame
+    n_rows: int
     hash: CrossPolytopeHash
     k: int
     n_probes: int
     recall: float
 
+    def search(self, queries: DataFrame, tables_per_pass: int) -> Iterator[DataFrame]:
+        """The neighbours of usable queries. Those whose cells hold too few vectors probe four times as many."""
+        n_buckets = 1 << self.hash.bits
+        n_probes = self.n_probes if self.n_rows > self.k else n_buckets
+        while n_probes < n_buckets:
+            found = self._probe(queries, n_probes, tables_per_pass)
+            served = found.where(F.col("rank") == self.k).select("query_id")
+            queries = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+            yield found.join(served, "query_id", "left_semi")
+            if queries.isEmpty():
+                return
+            n_probes *= 4
+        yield self._probe(queries, n_buckets, tables_per_pass)
+
+    def _probe(self, queries: DataFrame, n_probes: int, tables_per_pass: int) -> DataFrame:
+        queries, passes = store(_with_cells(queries, self.hash, n_probes)), []
+        for first in range(0, self.hash.n_tables, tables_per_pass):
+            probes = _in_cells(queries, first * n_probes, tables_per_pass * n_probes)
+            passes.append(store(_nearest_in_cells(probes, _in_cells(self.entries, first, tables_per_pass), self.k)))
+        return store(_ranked(reduce(DataFrame.union, passes), self.k))
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    by_length: Mapping[int, HashTables]
+
     def search(self, queries: DataFrame, tables_per_pass: int = 2) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's ``k`` nearest found, by distance and then id.
 
-        A query never finds its own id. One whose cells hold fewer than ``k`` vectors is compared with all.
-        ``tables_per_pass`` is how many copies of the vectors are shuffled at once, and affects no result.
+        A query never finds its own id. ``tables_per_pass`` is how many copies of the vectors are shuffled at once,
+        and affects no result.
         """
-        queries = store(_with_cells(usable_vectors(queries, len(self.hash.centre)), self.hash, self.n_probes))
-        passes = []
-        for first in range(0, self.hash.n_tables, tables_per_pass):
-            probes = _in_cells(queries, first * self.n_probes, tables_per_pass * self.n_probes)
-            passes.append(store(_nearest_in_cells(probes, _in_cells(self.entries, first, tables_per_pass), self.k)))
-        found = store(_ranked(reduce(DataFrame.union, passes), self.k))
-        served = found.where(F.col("rank") == self.k).select("query_id")
-        unserved = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-        if unserved.isEmpty():
-            return found
-        return found.join(served, "query_id", "left_semi").union(exact_neighbours(unserved, self.entries, self.k))
+        found = [small_frame(queries.sparkSession, [], _RANKED)]
+        for length, tables in self.by_length.items():
+            found += tables.search(usable_vectors(queries).where(F.size("embedding") == length), tables_per_pass)
+        return reduce(DataFrame.union, found)
 
 
 def build_index(vectors: DataFrame, k: int = 10, hashing: Hashing = Hashing()) -> NeighbourIndex:
     """Index every usable vector for searches of ``k`` neighbours."""
-    lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
-    dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = usable_vectors(vectors, dimension)
-    sample = store(usable.orderBy(draw(hashing.seed, "calibration", "vec_id")).limit(hashing.sample_rows))
+    usable, length = usable_vectors(vectors), F.size("embedding")
+    sizes = fetch_small(usable.groupBy(length).count(), _MAX_LENGTHS, "vector lengths").to_pydict().values()
+    return NeighbourIndex({own: _hashed(usable.where(length == own), count, k, hashing) for own, count in zip(*sizes)})
+
 
-    centre = np.median(_matrix(sample.toArrow()["embedding"]), axis=0) if n_rows else np.zeros(dimension)
-    bits = max((2 * dimension - 1).bit_length(), (n_rows // hashing.bucket_rows).bit_length())
+def _hashed(vectors: DataFrame, n_rows: int, k: int, hashing: Hashing) -> HashTables:
+    sample = store(vectors.orderBy(draw(hashing.seed, "calibration", "vec_id")).limit(hashing.sample_rows))
+    queries = sample.withColumn("asks", F.lit(True)).toArrow()
+    centre = np.median(_matrix(queries["embedding"]), axis=0)
+    bits = max((2 * len(centre) - 1).bit_length(), (n_rows // hashing.bucket_rows).bit_length())
     function = CrossPolytopeHash(centre, hashing.n_tables, bits, hashing.seed)
-    entries = store(_with_cells(usable, function))
-    truth = store(exact_neighbours(sample, entries, k).join(sample.toDF("query_id", "query"), "query_id"))
+    entries = store(_with_cells(vectors, function))
+
+    # The sample goes to the vectors, which are compared with it where they lie.
+    shared = broadcast_small(vectors.sparkSession, queries, queries.nbytes, "calibration queries")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (pa.table(block) for batch in batches for block in pa.table(batch).to_batches(_BLOCK_VECTORS))
+        tiles = (pa.concat_tables([shared.value, block.cast(shared.value.schema)]) for block in blocks)
+        return gathered(_merged((_nearest_in_tile(tile, k) for tile in tiles), k))
+
+    truth = _ranked(entries.drop("cells").withColumn("asks", F.lit(False)).mapInArrow(compare, _FOUND), k)
+    truth = store(truth.join(sample.toDF("query_id", "query"), "query_id"))
     pairs = entries.join(F.broadcast(truth), "vec_id").select("query_id", "query", "embedding").toArrow()
-    return NeighbourIndex(entries, function, k, *_calibrate(function, pairs, hashing))
+    return HashTables(entries, n_rows, function, k, *_calibrate(function, pairs, hashing))
 
 
-def usable_vectors(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
+def usable_vectors(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     rows = vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
-    if dimension is None:
-        return rows
-    return rows.where(F.size("embedding") == dimension).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """What a search should find, by comparing usable queries with all usable vectors, block by block."""
-    return _nearest_in_cells(*[side.withColumn("cell", F.lit(0)) for side in (queries, vectors)], k)
+    """What a search should find, by comparing usable queries with all usable vectors of their length, in blocks."""
+    return _nearest_in_cells(*[side.withColumn("cell", F.size("embedding")) for side in (queries, vectors)], k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -173,7 +207,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
-def _nearest_in_tile(tile: pa.RecordBatch, k: int) -> Columns:
+def _nearest_in_tile(tile: pa.RecordBatch | pa.Table, k: int) -> Columns:
     ids, points, asks = tile["vec_id"].to_numpy(), _matrix(tile["embedding"]), tile["asks"].to_numpy(False)
     queries, vectors = np.flatnonzero(asks), np.flatnonzero(~asks)
 

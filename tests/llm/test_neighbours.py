@@ -1,10 +1,11 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
 
 from shelflens.llm.cross_polytope import CrossPolytopeHash, hadamard
-from shelflens.llm.neighbours import build_index, exact_neighbours, recall
+from shelflens.llm.neighbours import Hashing, build_index, exact_neighbours, recall
 from shelflens.sizing import small_frame
 from tests.llm.corpus import with_clashing_columns
 
@@ -48,7 +49,8 @@ def test_recall_against_brute_force(spark, unmerged_partitions, shape):
     assert np.array(sorted(exact.collect())) == pytest.approx(np.array(expected), rel=1e-12)
     hits = {(row.query_id, row.vec_id) for row in found.collect()} & {(row[0], row[2]) for row in expected}
     assert recall(found, exact) == pytest.approx(len(hits) / len(expected)) and len(hits) >= 0.9 * len(expected)
-    assert found.count() == len(expected) and index.entries.count() == 4000 and index.n_probes < 20
+    tables = index.by_length[48]
+    assert found.count() == len(expected) and tables.entries.count() == 4000 and tables.n_probes < 20
 
 
 def test_searching_the_tables_in_passes_changes_no_result(spark):
@@ -67,6 +69,19 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert [row[:3] for row in found] == [(0, 1, 9), (0, 2, 3), (0, 3, 4), (0, 4, 2)]
 
 
+def test_queries_of_a_rare_length_find_the_vectors_of_that_length(spark):
+    vectors = vectors_of(spark, [(0, [1, 0, 0]), (1, [1, 3, 4]), (100, [1, 1]), (2, [1, 2]), (3, [1, 3])])
+    found = build_index(vectors).search(vectors.where("vec_id % 100 = 0"), tables_per_pass=8)
+    assert sorted(found.collect()) == [(0, 1, 1, 5), (100, 1, 2, 1), (100, 2, 3, 2)]
+
+
+def test_a_query_whose_cells_are_nearly_empty_probes_further(spark):
+    vectors = vectors_of(spark, enumerate(np.random.default_rng(4).normal(size=(60, 8)).tolist()))
+    index = build_index(vectors, hashing=Hashing(n_tables=1, target_recall=0))
+    assert index.by_length[8].n_probes == 1
+    assert sorted(row[:2] for row in index.search(vectors).collect()) == list(product(range(60), range(1, 11)))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert build_index(vectors_of(spark, rows)).search(vectors_of(spark, rows)).collect() == []
