@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelflens.functions.columns import evaluated_once
 from shelflens.llm.tables import document_text, store
 from shelflens.operators.joins import join_lookup
+from shelflens.operators.ranking import number_rows
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
 
@@ -67,18 +68,29 @@ def _rendering_that_round_trips(step: int, escape: Callable[[Column], Column]) -
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """Each row of (conv_id, turn, role, text) with its ``rendered`` form, ``text_start`` and ``escape_step``."""
-    source = turns.select("conv_id", "turn", document_text("role").alias("role"), document_text().alias("text"))
+    return _rendered(_source(turns))
+
+
+def _source(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", document_text("role").alias("role"), document_text().alias("text"))
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _rendered(source: DataFrame) -> DataFrame:
     first_to_pass = F.coalesce(*[_rendering_that_round_trips(*step) for step in enumerate(_ESCAPE_STEPS)])
     return source.withColumn("rendering", evaluated_once(first_to_pass)).select(*source.columns, "rendering.*")
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 1_000
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
 ) -> DataFrame:
     """``conv_id``, ``part`` from 1, ``n_parts``, ``formatted``, ``loss_spans`` and the ``n_escaped`` turns.
 
-    A conversation of up to ``turns_per_part`` turns is one row. A longer one is cut into equal ranges of its turn
-    numbers, which different tasks format; in order, its parts add up to the same text.
+    A conversation is one row, unless the caller sets ``turns_per_part``. A longer one is then cut into parts of that
+    many turns, whatever their numbers, which different tasks format; in order, its parts add up to the same text.
 
     ``loss_spans`` holds the (start, length), in code points from 0, of each text spoken by one of ``loss_roles``.
     The whole text is parsed once more, and the job fails rather than return one that differs from its turns.
@@ -87,14 +99,14 @@ def format_conversations(
     role or text is empty, rows with a null ``conv_id`` form one conversation, and other columns are ignored.
     Long texts are kept whole, and an empty table gives no rows.
     """
-    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    order = Window.partitionBy(*_PART).orderBy(*_turn_order())
     length = F.length("rendered")
     offset = F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, 0)) - length
     text_length = length - F.col("text_start") - len(TURN_END)
     span = F.struct((F.col("offset") + F.col("text_start")).alias("start"), text_length.alias("length"))
     loss_span = F.when(F.col("role").isin(*loss_roles), span)
 
-    placed = _with_parts(format_turns(turns), turns, turns_per_part).withColumn("offset", offset)
+    placed = _rendered(_with_parts(_source(turns), turns_per_part)).withColumn("offset", offset)
     entry = F.struct("offset", "rendered", F.struct("role", "text").alias("source"), loss_span.alias("loss_span"))
     gathered = placed.groupBy(*_PART).agg(
         F.sort_array(F.collect_list(entry)).alias("turns"), F.count_if(F.col("escape_step") > 0).alias("n_escaped")
@@ -106,15 +118,23 @@ def format_conversations(
     return gathered.select(*_PART, proved.alias("formatted"), loss_spans, "n_escaped")
 
 
-def _with_parts(rendered: DataFrame, turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _with_parts(turns: DataFrame, turns_per_part: int | None) -> DataFrame:
+    in_one_part = {"part": F.lit(1).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if turns_per_part is None:
+        return turns.withColumns(in_one_part)
     # As a struct, the key matches a null id too.
-    key = F.struct("conv_id").alias("key")
-    ranges = turns.groupBy(key).agg(
-        F.ceil(F.count("*") / turns_per_part).alias("n_parts"), F.min("turn").alias("low"), F.max("turn").alias("high")
-    )
-    ranged = join_lookup(rendered.select("*", key), store(ranges.where("n_parts > 1")), "key", "left")
-    part = F.least(F.width_bucket("turn", "low", "high", "n_parts"), "n_parts")
-    return ranged.withColumn("part", part).fillna({"part": 1, "n_parts": 1})
+    keyed = turns.withColumn("key", F.struct("conv_id"))
+    long = store(keyed.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts")).where("n_parts > 1"))
+    if long.isEmpty():
+        return turns.withColumns(in_one_part)
+
+    sized, order = join_lookup(keyed, long, "key", "left"), [*_turn_order(), "copy"]
+    # Identical turns are interchangeable, so any number that tells them apart lets a range end among them.
+    divided = store(sized.where("n_parts > 1")).withColumn("copy", F.monotonically_increasing_id())
+    ranged = store(divided.repartitionByRange("key", *order).withColumn("range", F.spark_partition_id()))
+    ranked = number_rows(ranged, "rank", order, ["key"], bucket=F.col("range"))
+    parts = ranked.withColumn("part", F.ceil(F.col("rank") / turns_per_part)).drop("copy", "range", "rank")
+    return sized.where("n_parts IS NULL").withColumns(in_one_part).unionByName(parts).drop("key")
 
 
 def read_back(parts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelflens.llm.chat import format_conversations, format_turns, parse, read_back
@@ -39,7 +40,8 @@ def test_hostile_turns_and_their_loss_text_are_read_back_exactly(spark):
     talks = [[(rng.choice(["user", "assistant", noise()]), noise()) for _ in range(n % 6 + 1)] for n in range(500)]
     talks += [[("assistant", "<a\\</turn>" * 200_000)], [("assistant", str(n)) for n in range(1500)]]
     rows = [(number, place, *turn) for number, talk in enumerate(talks) for place, turn in enumerate(talk)]
-    formatted = format_conversations(with_clashing_columns(turns_of(spark, rng.sample(rows, len(rows)))))
+    shuffled = with_clashing_columns(turns_of(spark, rng.sample(rows, len(rows))))
+    formatted = format_conversations(shuffled, turns_per_part=1000)
     assert not runs_python(read_back(formatted))
     for row in formatted.where("n_parts = 1").collect():
         assert {row.formatted.count(marker) for marker in FRAGMENTS[:3]} == {len(talks[row.conv_id])}
@@ -49,11 +51,15 @@ def test_hostile_turns_and_their_loss_text_are_read_back_exactly(spark):
         assert row[1:5] == (len(talk), sha256(transcript), len(loss), sha256(loss))
 
 
-def test_a_conversation_of_very_many_turns_is_formatted_in_even_parts(spark):
-    turns = turns_of(spark, [(None, 7 * n - 99 if n else None, "assistant", str(n)) for n in range(1000)])
-    parts, (whole,) = (sorted(format_conversations(turns, turns_per_part=size).collect()) for size in (100, 1000))
-    assert [row.part for row in parts] == list(range(1, 11))
-    assert {len(row.loss_spans) for row in parts} <= {99, 100, 101}
+@pytest.mark.parametrize(
+    "turn_of",
+    [lambda n: (7 * n - 99 if n else None, str(n)), lambda n: (n or 10**15, str(n)), lambda n: (1, "same")],
+    ids=["even numbers", "one outlier", "identical rows"],
+)
+def test_a_conversation_of_very_many_turns_is_formatted_in_even_parts(spark, unmerged_partitions, turn_of):
+    turns = turns_of(spark, [(None, turn, "assistant", text) for turn, text in map(turn_of, range(2000))])
+    parts, (whole,) = (sorted(format_conversations(turns, turns_per_part=size).collect()) for size in (200, None))
+    assert [(row.part, row.n_parts, len(row.loss_spans)) for row in parts] == [(n, 10, 200) for n in range(1, 11)]
     assert "".join(row.formatted for row in parts) == whole.formatted
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelflens.functions.draws import draw
 from shelflens.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import CLASHING, documents, numbered, prose, runs_python, with_clashing_columns
 
@@ -24,6 +25,17 @@ def test_boundaries_meet_the_tolerance_however_the_input_is_partitioned(spark, u
     assert placed.sort_index().equals(again.sort_index())
 
 
+def test_without_tolerance_shards_equal_those_of_a_plain_sort_with_running_sums(spark):
+    rng = random.Random(3)
+    docs = numbered(spark, [f"{number} {prose(rng, rng.randrange(30))}" for number in range(2000)])
+    placed = assign_shards(docs.withColumn("order", draw(42, "shard", "text")), 7, tolerance=0).toPandas()
+    placed = placed.sort_values("order")
+    middles = (placed["size"].cumsum() - placed["size"] / 2) * 7 / placed["size"].sum()
+    # A document that a boundary cuts may go to either side.
+    is_cut = np.abs(middles - middles.round()) < placed["size"] / 2 * 7 / placed["size"].sum()
+    assert placed.shard.is_monotonic_increasing and list(placed.shard[~is_cut]) == list(middles[~is_cut] // 1)
+
+
 def test_copies_stay_together_unless_they_overflow_a_shard(spark):
     rng = random.Random(2)
     texts = ["a third of all rows"] * 1500 + [prose(rng, 5) for _ in range(1000)] * 3
