@@ -3,7 +3,8 @@
 A stage takes (spark, docs, sf_dir) and works on all of ``docs``; ``sf_dir`` is the folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All stages but the last return some of their input's rows, unchanged.
 In every stage a null text counts as empty, long texts are read whole, other columns pass through whatever their
-names, and an empty table gives an empty one.
+names, and an empty table gives an empty one. Repeated rows share one verdict in the filtering and mixing stages,
+collapse to one in the near-duplicate stage, and each get a slot of their own in the last.
 """
 
 from __future__ import annotations
