@@ -12,7 +12,7 @@ quote, is split by cutting its segments again with longer anchors. The last anch
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -50,6 +50,9 @@ _ANCHOR_SHARES = (0.4, 0.96, 1.0)
 _WINDOWS_PER_STEP = 1 << 15
 _CODE_BYTES = 4
 
+# Turns texts into the bytes that are searched in their place.
+Recode = Callable[[pa.Array], pa.Array] | None
+
 
 def remove_repeats(docs: DataFrame, window: int = 400, shard_bytes: int = 1 << 20) -> DataFrame:
     """Remove every byte covered by a ``window``-byte string that also starts anywhere else in the corpus.
@@ -81,8 +84,8 @@ def documents_sharing_passages(docs: DataFrame, min_words: int = 51, shard_bytes
     if min_words < 1:
         raise ValueError("A passage must hold at least one word.")
     texts = _identified(docs)
-    coded = texts.withColumn("text", F.arrow_udf(_word_codes, "binary")("text"))
-    sharing = _all_spans(coded, min_words * _CODE_BYTES, shard_bytes, across=True).select(_DOCUMENT).distinct()
+    spans = _all_spans(texts, min_words * _CODE_BYTES, shard_bytes, across=True, recode=_word_codes)
+    sharing = spans.select(_DOCUMENT).distinct()
     return texts.join(sharing, _DOCUMENT).select(F.col("given_id").alias("doc_id")).distinct()
 
 
@@ -98,11 +101,14 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return as_binaries((words.hashes() & 0x7F7F7F7F | 0x80).astype("<u4"), words.offsets)
 
 
-def _all_spans(texts: DataFrame, window: int, shard_bytes: int, across: bool = False) -> DataFrame:
+def _all_spans(
+    texts: DataFrame, window: int, shard_bytes: int, across: bool = False, recode: Recode = None
+) -> DataFrame:
     """The spans that repeated windows cover. With ``across``, at least one for each text that shares a window."""
     pieces, found = texts.select(*_DOCUMENT, F.lit(0).alias("start"), "text"), []
     for share in _ANCHOR_SHARES:
-        spans, pieces = _repeated_spans(pieces, window, max(1, int(window * share)), shard_bytes, across)
+        anchor_bytes = max(1, int(window * share))
+        spans, pieces = _repeated_spans(pieces, window, anchor_bytes, shard_bytes, across, None if found else recode)
         found.append(spans)
         if pieces.isEmpty():
             break
@@ -110,22 +116,27 @@ def _all_spans(texts: DataFrame, window: int, shard_bytes: int, across: bool = F
 
 
 def _repeated_spans(
-    pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, across: bool
+    pieces: DataFrame, window: int, anchor_bytes: int, shard_bytes: int, across: bool, recode: Recode
 ) -> tuple[DataFrame, DataFrame]:
     """The repeated spans of ``pieces`` (document, start, text), and the pieces that need longer anchors."""
-    segments = _segments_with_shared_anchors(pieces, window, anchor_bytes)
+    segments = _segments_with_shared_anchors(pieces, window, anchor_bytes, recode)
     first_place = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("place")
     copied = F.min(F.xxhash64(*_DOCUMENT)) != F.max(F.xxhash64(*_DOCUMENT)) if across else F.count("*") > 1
     variants = segments.groupBy("anchor", "digest").agg(first_place, copied.alias("copied"))
     variants = store(variants.select("anchor", "digest", "copied", "place.*"))
     copies = join_lookup(segments, variants.where("copied").select("anchor", "digest"), ["anchor", "digest"])
 
+    if across:
+        # One copied segment settles a whole document. It also stands for several, and so gets an identity of its own.
+        settled = store(copies.select(_DOCUMENT).distinct()).withColumn("settled", F.lit(True))
+        variants = join_lookup(variants, settled, _DOCUMENT, "left").fillna({"settled": False})
+        variants = store(variants.withColumn("owner", F.expr("if(copied, -1 - abs(digest div 2), checksum)")))
+    else:
+        variants = variants.withColumns({"settled": F.col("copied"), "owner": F.col("checksum")})
     crowded = (F.sum("length") > shard_bytes // 4) & F.lit(anchor_bytes < window)
-    anchors = variants.groupBy("anchor").agg(F.every("copied").alias("settled"), crowded.alias("crowded"))
-    # Across documents, a copied segment stands for several, and so must match the others of its first one too.
-    owner = F.expr("if(copied, -1 - abs(digest div 2), checksum)" if across else "checksum")
-    unsettled = join_lookup(variants.withColumn("owner", owner), anchors.where("NOT settled"), "anchor")
-    undecided = store(_with_bytes(store(unsettled), pieces).drop("checksum").withColumnRenamed("owner", "checksum"))
+    anchors = variants.groupBy("anchor").agg(F.every("settled").alias("all_settled"), crowded.alias("crowded"))
+    unsettled = store(join_lookup(variants, anchors.where("NOT all_settled"), "anchor"))
+    undecided = store(_with_bytes(unsettled, pieces, recode).drop("checksum").withColumnRenamed("owner", "checksum"))
 
     to_sort = undecided.where("NOT crowded")
     n_shards = to_sort.agg(F.zeroifnull(F.sum("length"))).first()[0] // shard_bytes + 1
@@ -134,29 +145,33 @@ def _repeated_spans(
     return copies.select(matches.columns).union(matches), undecided.where("crowded").select(pieces.columns)
 
 
-def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    segments = store(pieces.mapInArrow(partial(_cut_segments, window=window, anchor_bytes=anchor_bytes), _SEGMENTS))
+def _segments_with_shared_anchors(pieces: DataFrame, window: int, anchor_bytes: int, recode: Recode) -> DataFrame:
+    cut = partial(_cut_segments, window=window, anchor_bytes=anchor_bytes, recode=recode)
+    segments = store(pieces.mapInArrow(cut, _SEGMENTS))
     shared = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(periodic) AS shared")).where("shared")
     return store(join_lookup(segments.drop("periodic"), shared.select("anchor"), "anchor"))
 
 
-def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
+def _with_bytes(segments: DataFrame, pieces: DataFrame, recode: Recode) -> DataFrame:
     """The segments with their ``text``, cut from the piece of their document that begins at ``origin``."""
     piece = [*_DOCUMENT, "origin"]
     wanted = F.collect_list(F.struct("start", "length", "anchor", "crowded", "owner")).alias("wanted")
     by_piece = segments.groupBy(*piece).agg(wanted)
     likely = probably_among(pieces, segments, "doc_id")
     sources = likely.withColumnRenamed("start", "origin").join(by_piece, piece).dropDuplicates(piece)
+    text = F.arrow_udf(recode, "binary")("text") if recode else F.col("text")
     # Reading a binary column copies it, which would otherwise happen once for every segment of a text.
-    sources = sources.withColumn("text", evaluated_once(F.col("text")))
+    sources = sources.withColumn("text", evaluated_once(text))
     cut = sources.select(*_DOCUMENT, "origin", "text", F.inline(F.sort_array("wanted")))
     return cut.withColumn("text", F.expr("substring(text, start - origin + 1, length)")).drop("origin")
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, recode: Recode
+) -> Iterator[pa.RecordBatch]:
     anchors_of = _AnchorFinder(window, anchor_bytes)
     for batch in sliced_batches(batches):
-        data, bounds = bytes_of(batch["text"])
+        data, bounds = bytes_of(recode(batch["text"]) if recode else batch["text"])
         changes, anchors = anchors_of(data)
         last_starts = np.maximum(bounds[1:] - window + 1, bounds[:-1])
 
