@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelflens.llm.arrays import as_binaries, bytes_of, sliced_batches
 from shelflens.llm.components import component_roots
 from shelflens.llm.probminhash import Shingles
-from shelflens.llm.tables import apply_to_groups, document_id, store, texts_of, unpacked, with_results
+from shelflens.llm.tables import apply_to_groups, document_id, document_text, store, texts_of, unpacked, with_results
 from shelflens.operators.joins import join_lookup, probably_among
 
 _SKETCHES = "doc_id BIGINT, digest BIGINT, signature BINARY, n_shingles BIGINT"
@@ -73,9 +73,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, unchanged: that with the least ``doc_id``."""
+    """One row of each class, unchanged: that with the least ``doc_id``, and of several such, the least text."""
     firsts = with_results(docs, _later_members(docs, similarity)).where(F.col("class_id").isNull())
-    return unpacked(firsts.dropDuplicates(["doc_id"]))
+    return unpacked(firsts.groupBy("doc_id").agg(F.min_by("row", document_text("row.text")).alias("row")))
 
 
 def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,7 +94,8 @@ def _later_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _roots_of_distinct(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     members = store(_shared_buckets(sketches, similarity))
     suspects = sketches.join(members, "doc_id", "left_semi").select("doc_id", "signature")
-    suspects = store(probably_among(texts, members, "doc_id").join(suspects, "doc_id").dropDuplicates(["doc_id"]))
+    by_id = probably_among(texts, members, "doc_id").join(suspects, "doc_id").groupBy("doc_id")
+    suspects = store(by_id.agg(F.min("text").alias("text"), F.min("signature").alias("signature")))
 
     crowded = members.where("bucket_load > 1")
     if crowded.isEmpty():

@@ -86,3 +86,8 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     links = [*pairwise(path), *[(999, leaf) for leaf in range(500, 600)], (7000, 7000)]
     roots = dict(component_roots(small_frame(spark, links, "a BIGINT, b BIGINT")).collect())
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(501, 600), 999], 500)
+
+
+def test_of_different_rows_under_one_id_the_least_text_stays(spark):
+    rows = [(1, "ko ku"), (1, "ba be"), (1, "sa tu")]
+    assert [drop_near_duplicates(documents(spark, own)).collect() for own in (rows, rows[::-1])] == [[(1, "ba be")]] * 2
