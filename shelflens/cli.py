@@ -61,6 +61,7 @@ from shelflens.sources.page_files import store_usage
 from shelflens.sources.reports import write_csv
 from shelflens.sources.run_store import RunStore
 from shelflens.sources.tables import read_parquet
+from shelflens.sources.versions import Versioned
 from shelflens.streaming import pages as page_streams
 from shelflens.streaming import reviews as review_streams
 from shelflens.streaming.inbox import Inbox
@@ -362,7 +363,7 @@ def score_reviews(
     run_name: str = train_marks.TFIDF_RUN,
 ) -> DataFrame:
     """Predict a mark for every text of a table with a stored TF-IDF classifier."""
-    table = project.spark.read.parquet(texts)
+    table = project.spark.read.parquet(Versioned(project.spark, texts).current())
     return score.score_reviews(project, table, _store(project, store), run_name, text_column)
 
 

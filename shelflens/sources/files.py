@@ -57,8 +57,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of a folder in order, but for those that start with "_" or "."; none if it does not exist."""
-        entries = self.filesystem.listStatus(self._path) if self.exists() else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName())[0] not in "_.")
+        if not self.exists():
+            return []
+        # Joined in the JVM, because asking for each name would take several round trips.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.filesystem.listStatus(self._path))
+        listing = getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\0", jvm.java.util.Arrays.asList(paths))
+        names = (path.rsplit("/", 1)[-1] for path in listing.split("\0"))
+        return sorted(name for name in names if name and name[0] not in "_.")
 
     def move_to(self, destination: Location) -> None:
         if not self.filesystem.rename(self._path, destination._path):
