@@ -62,7 +62,7 @@ class Location:
         # Joined in the JVM, because asking for each name would take several round trips.
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self.filesystem.listStatus(self._path))
-        listing = getattr(jvm, "org.apache.hadoop.util.StringUtils").join("\0", jvm.java.util.Arrays.asList(paths))
+        listing = getattr(jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
         names = (path.rsplit("/", 1)[-1] for path in listing.split("\0"))
         return sorted(name for name in names if name and name[0] not in "_.")
 
