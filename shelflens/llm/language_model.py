@@ -91,6 +91,7 @@ def score_documents(docs: DataFrame, model: PieceModel, word_counts: DataFrame,
     ``score`` is the log10 of the text's marginal probability under ``model``. ``base_score`` is that under whole
     words, with half a count added to each and to one unknown word; it is 0 if nothing was counted. Texts are
     scored whole, and every row on its own, repeated or not. Other columns are ignored; an empty table gives no rows.
+    The recursion takes one step per byte of a word, so a text without spaces costs some five seconds per megabyte.
 
     Up to ``n_frequent`` common words are scored once and travel with the tasks. Only the other words are joined,
     so no join key is hot and few tokens are shuffled.

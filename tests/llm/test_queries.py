@@ -1,9 +1,11 @@
 """The corpus queries and the pipeline on the supplied tables, against brute force, SQL or held-out labels."""
 
 import hashlib
+import math
 import random
 import re
 import zlib
+from functools import cache
 
 import duckdb
 import pandas as pd
@@ -70,6 +72,24 @@ def test_document_likelihoods(spark, small_dir):
     assert (scores.score < 0).all() and (sums.score / sums.n_tokens).between(-6, -4).all()
 
 
+def test_likelihoods_equal_a_plain_forward_recursion(spark, tiny_dir, texts, monkeypatch):
+    models, adapt = [], queries.adapt
+    monkeypatch.setattr(queries, "adapt", lambda *arguments: models.append(adapt(*arguments)) or models[0])
+    found = by_id(queries.document_likelihoods(spark, tiny_dir))
+    chances = dict(zip(models[0].spellings, map(math.exp, models[0].log_probs)))
+
+    @cache
+    def log10_marginal(word):
+        reach = [1.0]
+        for end in range(1, len(word) + 1):
+            reach.append(sum(reach[start] * chances.get(word[start:end], 0) for start in range(end)))
+        return math.log10(reach[-1])
+
+    for number, text in enumerate(texts):
+        expected = sum(log10_marginal(b" " + word) for word in text.encode().lower().split()) + math.log10(chances[b""])
+        assert found[number].score == pytest.approx(expected)
+
+
 def test_deduplicated_lines(spark, tiny_dir, texts):
     found = by_id(queries.deduplicated_lines(spark, tiny_dir))
     for number, removed in enumerate(test_line_dedup.brute_force(texts, 0.8)):
