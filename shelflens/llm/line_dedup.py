@@ -27,7 +27,7 @@ from shelflens.llm.set_join import COUNTERS, TokenSets, candidate_pairs, counter
 from shelflens.llm.tables import apply_to_groups, store, texts_of, unpacked, with_results
 from shelflens.llm.words import Words
 from shelflens.operators.joins import join_lookup, probably_among
-from shelflens.sizing import shuffle_width
+from shelflens.sizing import fetch_if_small, shuffle_width
 
 _LINE = ["doc_id", "line"]
 _DESCRIBED = "doc_id BIGINT, line INT, digest BIGINT, size INT, bitmap BINARY, prefix BINARY"
@@ -40,6 +40,7 @@ _WIDEST_BITMAP = 64
 _COUNTERS_PER_ROW = 1 << 14
 _GROUP_POSTINGS = 200_000
 _GROUP_TOKENS = 500_000
+_MAX_SPLIT_LISTS = 1 << 21
 _NO_CANDIDATE = 1 << 30
 # A count is rounded up to one of these 256 steps, so that it fits a byte.
 _COUNT_STEPS = np.append(0, np.floor(2 ** (np.arange(255) / 6))).astype(np.int64)
@@ -85,9 +86,7 @@ def _lines_with_earlier_match(firsts: DataFrame, texts: DataFrame, threshold: Fr
     in_prefixes = _commonness(firsts.select(F.col("prefix").alias("text")), lambda raw: bytes_of(raw)[0].view("u4"))
     n_postings = int(np.bincount(in_prefixes, minlength=len(_COUNT_STEPS)) @ _COUNT_STEPS)
     n_groups = max(shuffle_width(texts.sparkSession), n_postings // _GROUP_POSTINGS)
-    # A token in only one prefix needs no list at all.
-    n_blocks = np.where(_COUNT_STEPS > 1, -(-_COUNT_STEPS // block_size), 0)
-    post = partial(_post, lambda tokens: n_blocks.take(in_prefixes.take(counter_of(tokens))), n_groups, threshold)
+    post = partial(_post, _block_counts(firsts, in_prefixes, block_size), n_groups, threshold)
     postings = firsts.mapInArrow(post, "group BIGINT, width INT, postings BINARY")
     screened = store(apply_to_groups(postings, "group", partial(_screen, threshold=threshold), _SCREENED))
     lines = store(_with_line_texts(screened, texts))
@@ -105,6 +104,35 @@ def _lines_with_earlier_match(firsts: DataFrame, texts: DataFrame, threshold: Fr
     return matched.union(apply_to_groups(grouped, "group", verify, "doc_id BIGINT, line INT"))
 
 
+def _block_counts(firsts: DataFrame, in_prefixes: np.ndarray, block_size: int) -> BlockCounts:
+    """Into how many blocks each token's list is cut. A token that is in only one prefix may get no list at all.
+
+    Shared counters overstate lists more and more as the corpus grows, so those that look long are counted exactly.
+    If more than ``_MAX_SPLIT_LISTS`` really are, blocks are made larger until no more than that many need cutting.
+    """
+
+    def at_most(tokens: np.ndarray) -> np.ndarray:
+        return _COUNT_STEPS.take(in_prefixes.take(counter_of(tokens)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (bytes_of(batch["prefix"])[0].view(np.int32) for batch in batches):
+            suspects, counts = np.unique(tokens[at_most(tokens) > block_size], return_counts=True)
+            yield pa.record_batch({"token": suspects, "n": counts})
+
+    counted = firsts.select("prefix").mapInArrow(count, "token INT, n BIGINT")
+    lengths = store(counted.groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") > block_size))
+    while (long := fetch_if_small(lengths.where(F.col("n") > block_size), _MAX_SPLIT_LISTS)) is None:
+        block_size *= 2
+    long = long.sort_by("token")
+    split, blocks = np.append(long["token"], 2**31), np.append(-(-long["n"].to_numpy() // block_size), 0)
+
+    def n_blocks(tokens: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(split, tokens)
+        return np.where(split[places] == tokens, blocks[places], at_most(tokens) > 1)
+
+    return n_blocks
+
+
 def _with_line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     by_document = wanted.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     found = probably_among(texts, wanted, "doc_id").join(by_document, "doc_id")

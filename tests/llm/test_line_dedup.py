@@ -2,9 +2,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
+from shelflens.llm import line_dedup
 from shelflens.llm.line_dedup import dedup_lines
+from shelflens.llm.set_join import COUNTERS
+from shelflens.sizing import small_frame
 from tests.llm.corpus import by_id, documents, edited, numbered, prose, split_words, with_clashing_columns, words
 
 
@@ -44,6 +48,15 @@ def test_removal_equals_comparing_all_lines(spark, unmerged_partitions, threshol
         assert found[number].text == "\n".join(staying)
 
 
+@pytest.mark.parametrize(("max_split_lists", "expected"), [(100, [1, 1, 3, 25]), (1, [1, 1, 1, 7])])
+def test_saturated_counters_split_only_the_lists_that_are_really_long(spark, monkeypatch, max_split_lists, expected):
+    monkeypatch.setattr(line_dedup, "_MAX_SPLIT_LISTS", max_split_lists)
+    prefixes = [(np.int32([-7, 100 + number, *[5] * (number < 6)]).tobytes(),) for number in range(50)]
+    saturated = np.full(COUNTERS, 200, np.uint8)
+    n_blocks = line_dedup._block_counts(small_frame(spark, prefixes, "prefix BINARY"), saturated, block_size=2)
+    assert list(n_blocks(np.int32([100, 149, 5, -7]))) == expected
+
+
 def test_a_line_exactly_at_the_threshold_goes_and_a_removed_line_still_matches(spark):
     texts = ["a b c d", "a b c d e\nx y z", "a b c d e f\nx y z w"]
     rows = sorted(dedup_lines(numbered(spark, texts)).collect())
