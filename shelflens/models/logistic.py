@@ -62,9 +62,14 @@ def fit_logistic(
 
         scales = 1 / np.maximum(penalties + _CURVATURE * squares, _TOLERANCE)
         weights = minimise(objective, np.zeros((n_features + 1, n_classes)), scales, max_iterations)
+    return logistic_model(weights[:-1], weights[-1])
 
-    coefficients, kind = DenseMatrix(n_classes, n_features, weights[:-1].ravel()), LogisticRegressionModel
-    parts = kind._randomUID(), coefficients, Vectors.dense(weights[-1]), n_classes, True
+
+def logistic_model(coefficients: np.ndarray, intercepts: np.ndarray) -> LogisticRegressionModel:
+    """The MLlib model that has a row of ``coefficients`` for each feature, and a column for each class."""
+    (n_features, n_classes), kind = coefficients.shape, LogisticRegressionModel
+    matrix = DenseMatrix(n_classes, n_features, coefficients.ravel())
+    parts = kind._randomUID(), matrix, Vectors.dense(intercepts), n_classes, True
     return kind(kind._new_java_obj(f"org.apache.spark.ml.classification.{kind.__name__}", *parts))
 
 

@@ -11,18 +11,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, IndexToString, Normalizer
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.domain import VOCABULARY_SIZE, NoTrainingData
-from shelflens.models.logistic import fit_logistic
+from shelflens.functions.columns import evaluated_once
+from shelflens.models.logistic import fit_logistic, logistic_model
 from shelflens.models.storage import fetch_tensors, only_entry, tensor_rows
-from shelflens.models.tables import to_matrix, to_vectors
-from shelflens.operators.terms import TfidfBatch, fetch_vocabulary, from_tfidf, tfidf_vocabulary, with_terms
-from shelflens.sizing import small_frame
+from shelflens.models.tables import to_matrix
+from shelflens.operators.terms import fetch_vocabulary, tfidf_vectorizer, tfidf_vocabulary, with_terms
 from shelflens.workspace import materialize
 
 
@@ -50,7 +49,8 @@ class TfidfClassifier:
         if not counts:
             raise NoTrainingData("There are no train reviews.")
         n_rows = sum(counts.values())
-        vectorizer = _vectorizer(tfidf_vocabulary(train, max_terms, min_docs))
+        vocabulary = fetch_vocabulary(tfidf_vocabulary(train, max_terms, min_docs))
+        vectorizer = tfidf_vectorizer(train.sparkSession, vocabulary)
         counter, *weighting = vectorizer.stages
 
         label = (F.array_position(F.lit(list(counts)), F.col("mark")) - 1).cast("int")
@@ -89,18 +89,6 @@ def distinct_examples(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("mark", "counts").agg(F.count("*").alias("n_reviews"))
 
 
-def _vectorizer(vocabulary: DataFrame) -> PipelineModel:
-    """From ``terms`` to unit-length ``features``. MLlib's own term choice and idf follow other rules."""
-    chosen = fetch_vocabulary(vocabulary).to_pydict()
-    # MLlib needs at least one feature, so an empty vocabulary gets a term that never occurs.
-    idf = dict(zip(chosen["term"], chosen["idf"])) or {"": 1.0}
-    all_terms = small_frame(vocabulary.sparkSession, [(sorted(idf),)], "terms ARRAY<STRING>")
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=len(idf)).fit(all_terms)
-    scaling = Vectors.dense([idf[term] for term in counter.vocabulary])
-    weighting = ElementwiseProduct(scalingVec=scaling, inputCol="counts", outputCol="weighted")
-    return PipelineModel([counter, weighting, Normalizer(inputCol="weighted", outputCol="features")])
-
-
 @dataclass(frozen=True)
 class TabledLinearModel:
     """A TF-IDF classifier as rows of a weights table. Scoring is a projection."""
@@ -116,13 +104,9 @@ class TabledLinearModel:
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Also adds ``top_score``. The result has no ``text_norm``."""
         own = [name for name in reviews.columns if name != "text_norm"]
-        bias = self.bias
-
-        def score(batch: TfidfBatch, terms: pa.Table) -> pa.Array:
-            parts = to_matrix(terms["vals"], 1 + len(bias))[batch.term_ids, 1:].T * batch.weights
-            return to_vectors(np.column_stack([np.bincount(batch.reviews, p, batch.n_reviews) for p in parts]) + bias)
-
-        scores = from_tfidf(reviews.sparkSession, self.terms, score, "ARRAY<DOUBLE>")
-        return with_terms(reviews).withColumn("scores", scores).selectExpr(
+        coefficients = to_matrix(self.terms["vals"], 1 + len(self.bias))[:, 1:]
+        vectors = tfidf_vectorizer(reviews.sparkSession, self.terms).transform(with_terms(reviews))
+        scored = logistic_model(coefficients, np.array(self.bias)).transform(vectors)
+        return scored.select(*own, evaluated_once(vector_to_array("rawPrediction")).alias("scores")).selectExpr(
             *own, "int(array_position(scores, array_max(scores))) AS pred_mark", "array_max(scores) AS top_score"
         )

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
-from typing import NamedTuple
+from collections.abc import Collection
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import VOCABULARY_SIZE
 from shelflens.functions import text
-from shelflens.operators.dictionaries import MAX_BROADCAST_ENTRIES, TokenIndex
+from shelflens.functions.columns import evaluated_once
+from shelflens.operators.dictionaries import MAX_BROADCAST_ENTRIES
 from shelflens.operators.joins import join_lookup
-from shelflens.sizing import broadcast_small, fetch_small
+from shelflens.sizing import fetch_small, small_frame
 from shelflens.workspace import materialize
 
-_ENTRIES = "ARRAY<STRUCT<term: STRING, term_id: BIGINT, weight: DOUBLE>>"
-
 
 def with_terms(reviews: DataFrame, stop_words: Collection[str] = ()) -> DataFrame:
     """Add ``terms``: the words of ``text_norm`` and their bigrams. Stop words go before pairs are formed."""
@@ -41,38 +41,24 @@ def tfidf_vocabulary(
     return kept.withColumn("idf", F.log((1 + n_reviews) / (1 + F.col("n_docs"))) + 1)
 
 
-class TfidfBatch(NamedTuple):
-    """The entries of the unit-length vectors of ``n_reviews`` reviews, sorted by review and term."""
-
-    n_reviews: int
-    reviews: np.ndarray
-    term_ids: np.ndarray
-    weights: np.ndarray
-
-
 def fetch_vocabulary(vocabulary: DataFrame) -> pa.Table:
     """A table of ``term``, ``idf`` and any other columns, in the order of the term ids."""
     return fetch_small(vocabulary, MAX_BROADCAST_ENTRIES, "terms").sort_by("term")
 
 
-def from_tfidf(
-    spark: SparkSession, vocabulary: pa.Table, finish: Callable[[TfidfBatch, pa.Table], pa.Array], result_type: str
-) -> Column:
-    """What ``finish`` makes of the TF-IDF vectors of the column ``terms``. As a projection, it shuffles nothing."""
-    shared = broadcast_small(spark, vocabulary, vocabulary.nbytes, "vocabulary")
+def tfidf_vectorizer(spark: SparkSession, vocabulary: pa.Table) -> PipelineModel:
+    """From ``terms`` to their ``counts``, and to sparse ``features`` of unit length, indexed by term id.
 
-    @F.arrow_udf(result_type)
-    def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, idf = TokenIndex(shared.value["term"]), shared.value["idf"].to_numpy()
-        for texts in batches:
-            ids, reviews = index.places(texts.flatten()), np.repeat(np.arange(len(texts)), texts.value_lengths())
-            cells, counts = np.unique((reviews << 32 | ids)[ids >= 0], return_counts=True)
-            reviews, ids = np.divmod(cells, 1 << 32)
-            weights = counts * idf[ids]
-            weights /= np.sqrt(np.bincount(reviews, weights * weights))[reviews]
-            yield finish(TfidfBatch(len(texts), reviews, ids, weights), shared.value)
-
-    return weigh("terms")
+    It is a projection in the JVM. MLlib only applies the vocabulary, since its own term choice and idf differ.
+    """
+    # MLlib needs at least one feature, so an empty vocabulary gets a term that never occurs.
+    known, idf = vocabulary["term"].to_pylist() or [""], vocabulary["idf"].to_pylist() or [1.0]
+    # The terms cross as one string, because ``from_vocabulary`` takes a round trip for each.
+    in_order = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0").split("\0".join(known), -1)
+    counter = CountVectorizerModel._create_from_java_class("org.apache.spark.ml.feature.CountVectorizerModel", in_order)
+    counter.setInputCol("terms").setOutputCol("counts")
+    weighting = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="weighted")
+    return PipelineModel([counter, weighting, Normalizer(inputCol="weighted", outputCol="features")])
 
 
 def tfidf_weights(reviews: DataFrame, vocabulary: pa.Table, stop_words: Collection[str] = ()) -> DataFrame:
@@ -80,15 +66,13 @@ def tfidf_weights(reviews: DataFrame, vocabulary: pa.Table, stop_words: Collecti
 
     A review without a known term stays, as one row with the term '', no id and the weight 0.
     """
-
-    def listed(batch: TfidfBatch, known: pa.Table) -> pa.Array:
-        columns = known["term"].combine_chunks().take(batch.term_ids), batch.term_ids, batch.weights
-        offsets = np.searchsorted(batch.reviews, np.arange(batch.n_reviews + 1))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["term", "term_id", "weight"]))
-
-    own = [name for name in reviews.columns if name != "text_norm"]
-    entries = from_tfidf(reviews.sparkSession, vocabulary, listed, _ENTRIES)
-    return with_terms(reviews, stop_words).select(*own, F.inline_outer(entries)).fillna({"term": "", "weight": 0.0})
+    spark, own = reviews.sparkSession, [name for name in reviews.columns if name != "text_norm"]
+    vectors = tfidf_vectorizer(spark, vocabulary).transform(with_terms(reviews, stop_words))
+    cells = F.inline_outer(F.arrays_zip("vector.indices", "vector.values")).alias("term_id", "weight")
+    entries = vectors.select(*own, evaluated_once(F.unwrap_udt("features")).alias("vector")).select(*own, cells)
+    names = small_frame(spark, enumerate(vocabulary["term"].to_pylist()), "term_id INT, term STRING")
+    named = entries.join(F.broadcast(names), "term_id", "left").fillna({"term": "", "weight": 0.0})
+    return named.select(*own, "term", F.col("term_id").cast("long"), "weight")
 
 
 def topic_term_counts(

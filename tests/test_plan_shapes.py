@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflens.operators import matching
 from shelflens.operators.complaints import complaints_at_risk
 from shelflens.operators.joins import join_lookup, probably_among
-from shelflens.plans import catalog, complaints, feedback, inputs, marks, profiles
+from shelflens.plans import catalog, complaints, feedback, inputs, marks, profiles, text
 from shelflens.session import session_settings
 from shelflens.sources.dump_files import read_dump
 from shelflens.sources.tables import read_table
@@ -105,3 +105,8 @@ def test_json_is_parsed_once(spark, tiny_dir, query, field):
 @pytest.mark.parametrize("query", [profiles.top_words, complaints.aspect_examples])
 def test_top_k_is_applied_before_the_shuffle(spark, tiny_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize("query", [text.tfidf_vectors, marks.score_marks_linear])
+def test_tfidf_stays_in_the_jvm(spark, tiny_dir, query):
+    assert not re.search("Arrow|Python", physical_plan(query(spark, tiny_dir)))
