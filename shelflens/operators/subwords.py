@@ -1,4 +1,7 @@
-"""Subword ids from a tokenizer file, for transformer models."""
+"""Subword ids from a tokenizer file, for transformer models.
+
+Spark cuts the texts into words, and joins their ids back in order. The tokenizer sees each distinct word once.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflens.domain import SEQUENCE_SUBWORDS
+from shelflens.operators.spelling import with_spelled_words
 from shelflens.sizing import broadcast_small
 from shelflens.sources.files import Location
 
@@ -17,6 +21,9 @@ from shelflens.sources.files import Location
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 DEFAULT_PAD_ID = 50256
 
+# A word with the white space ahead of it, or the white space that ends a text.
+_SPACED_WORD = r"(?U)\s*+\S++|\s++"
+
 
 def default_tokenizer_file() -> str:
     """The default tokenizer, in the local folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -45,6 +52,32 @@ def subword_ids(spark: SparkSession, text: str, tokenizer_file: str) -> Column:
     return encode(text)
 
 
+def with_subwords(rows: DataFrame, name: str, text: str, tokenizer_file: str) -> DataFrame:
+    """Add the column ``name`` with the ids of each whole text, as ``subword_ids`` gives them. A null text has none.
+
+    With a tokenizer that might treat a word differently within a text, each distinct text is encoded as one word.
+    """
+    spark = rows.sparkSession
+    if _keeps_words_apart(Location.of(spark, tokenizer_file).read_json()):
+        words = F.regexp_extract_all(text, F.lit(_SPACED_WORD), 0)
+    else:
+        words = F.array(text)
+    ids = subword_ids(spark, "word", tokenizer_file)
+    return with_spelled_words(rows, name, words, lambda distinct: distinct.withColumn("ids", ids))
+
+
+def _keeps_words_apart(definition: dict) -> bool:
+    """Whether no token can reach from a word into the white space after it, as in plain byte-level tokenizers."""
+    splitter = definition.get("pre_tokenizer") or {}
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not definition.get("normalizer")
+        and all(token["special"] for token in definition.get("added_tokens", ()))
+    )
+
+
 def encode_subwords(
     reviews: DataFrame,
     tokenizer_file: str,
@@ -53,7 +86,7 @@ def encode_subwords(
     text: str = "text_norm",
 ) -> DataFrame:
     """Add the full count ``n_subwords``, and ``input_ids`` and ``attention_mask`` of exactly ``length`` entries."""
-    encoded = reviews.withColumn("_ids", subword_ids(reviews.sparkSession, text, tokenizer_file))
+    encoded = with_subwords(reviews, "_ids", text, tokenizer_file)
     real = f"least(size(_ids), {length})"
     return encoded.selectExpr(
         *reviews.columns,

@@ -80,6 +80,7 @@ def subword_length_quantiles(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = SEQUENCE_SUBWORDS
 ) -> DataFrame:
     """How long raw reviews are in subwords, and how many exceed a transformer's input length."""
-    ids = subwords.subword_ids(spark, "text", tokenizer_file or subwords.default_tokenizer_file())
-    measured = inputs.reviews(spark, data_dir).withColumn("n_subwords", F.size(ids))
+    texts = inputs.reviews(spark, data_dir).select("mark", "text")
+    encoded = subwords.with_subwords(texts, "ids", "text", tokenizer_file or subwords.default_tokenizer_file())
+    measured = encoded.select("mark", F.size("ids").alias("n_subwords"))
     return profiling.length_quantiles(measured, "n_subwords", limit, {"all": "true"}).drop("segment")
