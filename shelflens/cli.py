@@ -30,6 +30,7 @@ from shelflens.jobs import (
     collect,
     diagnose,
     explore,
+    finetune,
     ingest,
     inventory,
     prepare,
@@ -46,6 +47,7 @@ from shelflens.jobs.search import Search
 from shelflens.models import Model, topics
 from shelflens.models.blocks import BLOCK_ROWS
 from shelflens.models.mark_networks import SEQUENCE_PRESETS
+from shelflens.models.mark_transformers import Transformer
 from shelflens.models.minibatches import Trial
 from shelflens.models.rating_networks import PRESETS, TabledRatingModel
 from shelflens.operators import experiments
@@ -81,6 +83,15 @@ OPTION_HELP = {
     "lexicon": "Parquet table of aspect cues, stop lists and display names, instead of the built-in lists",
     "lemmas": "Parquet table of word forms and their lemmas, instead of the built-in forms",
     "weights": "Parquet table of model weights to use instead of the project's trained network",
+    "tensors": "Parquet table of transformer weights, one row per tensor entry",
+    "vocabulary": "Parquet table of the transformer's token ids and tokens",
+    "name": "name of the model in that table",
+    "model": "folder of a transformer and its tokenizer",
+    "tokenizer": "file with one token per line, instead of the model's own",
+    "max_tokens": "tokens to read of each text; 0 keeps the model's own length",
+    "run_rates": "each run's first learning rate",
+    "run_tokens": "each run's tokens per text",
+    "run_epochs": "each run's most epochs",
     "aspects": "the lexicon's aspect lists to use, in the order that breaks ties",
     "store": "experiment store to use instead of the project's",
     "run_name": "name of the run whose newest model is restored",
@@ -282,6 +293,39 @@ def train_mark_models(
     return train_marks.train_mark_models(project.store, reviews, presets, seed, block_rows, _search(search))
 
 
+@command
+def import_transformer(project: Project, tensors: str, vocabulary: str, name: str, model: str) -> DataFrame:
+    """Turn a transformer's rows in a weights table into a model folder, and list its tensors."""
+    tables = _table(project, tensors, "transformer_weights"), _table(project, vocabulary, "transformer_vocab")
+    imported = Transformer.from_tables(*tables, name)
+    imported.save(project.spark, model)
+    shapes = [(tensor, values.shape) for tensor, values in sorted(imported.weights.items())]
+    return small_frame(project.spark, shapes, "tensor STRING, shape ARRAY<INT>")
+
+
+@command
+def finetune_transformer(
+    project: Project,
+    model: str,
+    run_rates: Sequence[float] = tuple(setting.learning_rate for setting in finetune.SETTINGS),
+    run_tokens: Sequence[int] = tuple(setting.length for setting in finetune.SETTINGS),
+    run_epochs: Sequence[int] = tuple(setting.epochs for setting in finetune.SETTINGS),
+    batch_size: int = 32,
+    patience: int = 2,
+    block_rows: int = BLOCK_ROWS,
+    search: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fine-tune a pretrained transformer on a balanced sample of the prepared reviews, and compare the runs on val."""
+    settings = [finetune.Setting(*own) for own in zip(run_rates, run_tokens, run_epochs, strict=True)]
+    base, reviews = Transformer.load(project.spark, model), project.review_splits.read()
+    runs = finetune.finetune_transformer(
+        project.store, reviews, base, model, settings, batch_size, patience, seed, block_rows, _search(search)
+    )
+    rows = [(fit.trial.name, fit.best_epoch, fit.best["val_macro_f1"], selected) for fit, _, selected in runs]
+    return small_frame(project.spark, rows, "run_name STRING, best_epoch INT, val_macro_f1 DOUBLE, selected BOOLEAN")
+
+
 @command
 def search_networks(
     project: Project,
@@ -367,6 +411,22 @@ def score_reviews(
     return score.score_reviews(project, table, _store(project, store), run_name, text_column)
 
 
+@command
+def score_with_transformer(
+    project: Project,
+    texts: str,
+    text_column: str = "text",
+    model: str | None = None,
+    tokenizer: str | None = None,
+    max_tokens: int = 0,
+) -> DataFrame:
+    """Predict a mark for every text of a table with the given transformer, or with the last one fine-tuned here."""
+    loaded = Transformer.load(project.spark, model or finetune.selected_model_path(project.store), tokenizer)
+    table = project.spark.read.parquet(Versioned(project.spark, texts).current())
+    cut = loaded.with_length(max_tokens or loaded.network.length)
+    return score.score_with_transformer(project, table, cut, text_column)
+
+
 @command
 def diagnose_from_raw(
     project: Project,

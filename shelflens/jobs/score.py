@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from shelflens.functions.text import normalize_text, survives_normalization
 from shelflens.jobs.project import Project
 from shelflens.jobs.train_marks import TFIDF_RUN, latest_tfidf_model
 from shelflens.jobs.train_rating import TrainedRatingModel
+from shelflens.models.mark_transformers import Transformer
 from shelflens.operators.aspects import AspectRules, aspect_flags, negative_aspects_by_category
 from shelflens.operators.cleaning import clean_catalog, clean_reviews
 from shelflens.operators.complaints import main_complaints
@@ -67,10 +68,21 @@ def score_reviews(
     The model is the newest TF-IDF classifier of that run name. It sees the column ``text`` alone, so the table
     needs no marks. Rows whose text is null, or empty once normalised, are left out.
     """
+    explain = latest_tfidf_model(store, run_name).explain
+    scored = _with_verdicts(texts, text, explain, ["n_known_terms", "pred_mark", "probability"])
+    return overwrite_table(scored, project.report("mark_predictions"))
+
+
+def score_with_transformer(project: Project, texts: DataFrame, model: Transformer, text: str = "text") -> DataFrame:
+    """Like ``score_reviews``, but with a transformer's ``n_tokens``, ``pred_mark`` and ``top_score``."""
+    scored = _with_verdicts(texts, text, model.predict, ["n_tokens", "pred_mark", "top_score"])
+    return overwrite_table(scored, project.report("transformer_predictions"))
+
+
+def _with_verdicts(
+    texts: DataFrame, text: str, predict: Callable[[DataFrame], DataFrame], outputs: Sequence[str]
+) -> DataFrame:
     worded = texts.where(survives_normalization(text))
-    scored = latest_tfidf_model(store, run_name).explain(
-        worded.select(F.struct("*").alias("review"), normalize_text(text).alias("text_norm"))
-    )
-    outputs = ["n_known_terms", "pred_mark", "probability"]
+    scored = predict(worded.select(F.struct("*").alias("review"), normalize_text(text).alias("text_norm")))
     own = [F.col("review")[name].alias(name) for name in texts.columns if name not in outputs]
-    return overwrite_table(scored.select(*own, *outputs), project.report("mark_predictions"))
+    return scored.select(*own, *outputs)

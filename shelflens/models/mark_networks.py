@@ -39,12 +39,27 @@ GRID_DROPOUTS = (0.3, 0.5)
 _INITIAL_VECTOR_DEVIATION = 0.02
 
 
-def _as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
+def as_examples(reviews: DataFrame, ids: Column) -> DataFrame:
     no_features = F.array().cast("array<double>")
     examples = reviews.withColumns({"label": F.col("mark") - MARKS[0], "ids": ids, "features": no_features})
     return examples.selectExpr("review_id AS key", "split", "label", "ids", "features")
 
 
+def best_mark(
+    spark: SparkSession, network: Network, weights: Weights, ids: Column, length: int | None = None
+) -> Column:
+    """A struct of ``pred_mark`` and ``top_score`` for each list of ``ids``, padded to ``length`` if there is one."""
+    shared = broadcast_small(spark, weights, sum(values.nbytes for values in weights.values()), "network weights")
+
+    @F.arrow_udf("pred_mark INT, top_score DOUBLE")
+    def classify(id_lists: pa.Array) -> pa.Array:
+        scores = predict(network, shared.value, Examples.of_texts(id_lists, length))
+        best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
+        return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
+
+    return classify(ids)
+
+
 @dataclass(frozen=True)
 class WordNetwork:
     """A trained network with its vocabulary. ``length`` is its input length; None reads whole texts."""
@@ -56,17 +71,8 @@ class WordNetwork:
 
     def predict(self, reviews: DataFrame) -> DataFrame:
         """Add ``pred_mark`` and its ``top_score``. A tie goes to the lower mark."""
-        spark, network, length = reviews.sparkSession, self.network, self.length
-        n_bytes = sum(values.nbytes for values in self.weights.values())
-        weights = broadcast_small(spark, self.weights, n_bytes, "network weights")
-
-        @F.arrow_udf("pred_mark INT, top_score DOUBLE")
-        def classify(id_lists: pa.Array) -> pa.Array:
-            scores = predict(network, weights.value, Examples.of_texts(id_lists, length))
-            best = pa.array(scores.argmax(axis=1) + MARKS[0], pa.int32()), pa.array(scores.max(axis=1), pa.float64())
-            return pa.StructArray.from_arrays(best, ["pred_mark", "top_score"])
-
-        verdict = classify(word_ids(spark, self.tokens, length))
+        spark = reviews.sparkSession
+        verdict = best_mark(spark, self.network, self.weights, word_ids(spark, self.tokens, self.length), self.length)
         return reviews.withColumn("_verdict", verdict).select(*reviews.columns, "_verdict.*")
 
     def save(self, spark: SparkSession, path: str, **settings: object) -> None:
@@ -140,6 +146,6 @@ def word_trainer(
     class_weights = tuple(
         sum(counts.values()) / (len(MARKS) * counts[mark]) if mark in counts else 0.0 for mark in MARKS
     )
-    examples = _as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
+    examples = as_examples(reviews, word_ids(reviews.sparkSession, tokens, length))
     with trainer_for(examples, CrossEntropy(class_weights), seed, length, block_rows) as trainer:
         yield WordTrainer(trainer, tokens)

@@ -76,6 +76,18 @@ class Trial:
         """Unique within a search: a preset has no ``variant``, and each grid point has its own."""
         return f"{self.architecture}_{self.variant}" if self.variant else self.architecture
 
+    def rate_at(self, progress: float) -> float:
+        """The learning rate once that share of all ``epochs`` is done."""
+        return self.learning_rate
+
+
+@dataclass(frozen=True)
+class FadingTrial(Trial):
+    """A trial whose learning rate falls linearly to 0."""
+
+    def rate_at(self, progress: float) -> float:
+        return self.learning_rate * (1 - progress)
+
 
 def train_rows(
     trial: Trial,
@@ -86,21 +98,24 @@ def train_rows(
     rng: np.random.Generator,
     moments: Weights,
     steps_before: int = 0,
+    stretch: tuple[float, float] = (0.0, 1.0),
 ) -> tuple[float, np.ndarray]:
     """Update ``weights`` and Adam's ``moments`` in place, over shuffled batches. Returns the summed loss and the tally.
 
-    Of the embedding table, only the rows in a batch move, and never the padding row.
+    Of the embedding table, only the rows in a batch move, and never the padding row. ``stretch`` is the share of the
+    whole training that is done before these rows, and after them.
     """
     for name in weights.keys() - moments.keys():
         moments[name] = np.zeros((2, *weights[name].shape), weights[name].dtype)
-    total_loss, tally = 0.0, 0
-    for step, chosen in enumerate(_batches(rng.permutation(len(labels)), trial.batch_size), start=steps_before + 1):
+    total_loss, tally, batches = 0.0, 0, _batches(rng.permutation(len(labels)), trial.batch_size)
+    shares_done = np.linspace(*stretch, len(batches), endpoint=False).tolist()
+    for step, (chosen, progress) in enumerate(zip(batches, shares_done), start=steps_before + 1):
         batch = Pass(weights, rng)
         outputs, used = _forward(trial.network, batch, examples, chosen)
         loss, slope = objective.loss(outputs, labels[chosen])
         total_loss, tally = total_loss + loss * len(chosen), tally + objective.tally(outputs, labels[chosen])
 
-        rate = trial.learning_rate * (1 - _BETA_2**step) ** 0.5 / (1 - _BETA_1**step)
+        rate = trial.rate_at(progress) * (1 - _BETA_2**step) ** 0.5 / (1 - _BETA_1**step)
         for name, gradient in batch.backward(slope).items():
             part, gradient = (used[1:], gradient[1:]) if name == EMBEDDING else (slice(None), gradient)
             if trial.weight_decay:

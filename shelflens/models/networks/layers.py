@@ -108,10 +108,11 @@ class Pass:
         self.on_backward(lambda gradient: gradient * factors)
         return x * factors
 
+    def dropout_factors(self, x: np.ndarray, rate: float) -> np.ndarray | int:
+        return (self.rng.random(x.shape, np.float32) >= rate) / x.dtype.type(1 - rate) if self.rng and rate else 1
+
     def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
-        if not (self.rng and rate):
-            return x
-        return self.scale(x, (self.rng.random(x.shape, np.float32) >= rate) / x.dtype.type(1 - rate))
+        return self.scale(x, self.dropout_factors(x, rate)) if self.rng and rate else x
 
     def normalize(self, name: str, x: np.ndarray, axis: int, epsilon: float) -> np.ndarray:
         """Standardise along an axis, then apply a learned scale and shift."""

@@ -58,4 +58,17 @@ class CrossEntropy:
         return -metrics.get("val_macro_f1", math.nan)
 
 
+@dataclass(frozen=True)
+class MeasuredCrossEntropy(CrossEntropy):
+    """Also measures the plain mean loss. Its tally has one more column, for each label's summed loss."""
+
+    def tally(self, outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        losses = -np.log(softmax(outputs)[np.arange(len(labels)), labels] + 1e-30)
+        return np.column_stack([super().tally(outputs, labels), np.bincount(labels, losses, outputs.shape[1])])
+
+    def metrics(self, tally: np.ndarray) -> dict[str, float]:
+        counts, losses = tally[:, :-1], tally[:, -1]
+        return super().metrics(counts) | {"loss": float(losses.sum() / counts.sum())}
+
+
 Objective = SquaredError | CrossEntropy

@@ -15,6 +15,7 @@ from shelflens.models.networks.convolutional import ConvolutionalNetwork
 from shelflens.models.networks.feedforward import DenseNetwork, PooledNetwork
 from shelflens.models.networks.layers import Network, Weights
 from shelflens.models.networks.recurrent import RecurrentNetwork
+from shelflens.models.networks.transformer import TransformerNetwork
 from shelflens.models.tables import HeldTable, JoinedTable
 from shelflens.models.training import State
 from shelflens.sizing import fetch_small, small_frame
@@ -26,7 +27,10 @@ MAX_TENSOR_ROWS = 500_000
 _PARTS = "tensor STRING, start BIGINT, content BINARY"
 _PART_BYTES, _FILE_BYTES = 1 << 20, 8 << 20
 _STATE_GROUPS = "weights", "moments", "velocity"
-_ARCHITECTURES = {kind.__name__: kind for kind in (DenseNetwork, PooledNetwork, ConvolutionalNetwork, RecurrentNetwork)}
+_ARCHITECTURES = {
+    kind.__name__: kind
+    for kind in (DenseNetwork, PooledNetwork, ConvolutionalNetwork, RecurrentNetwork, TransformerNetwork)
+}
 
 Tensor = Mapping[str, Sequence[float]]
 
@@ -94,10 +98,12 @@ def tensor_rows(weights_table: DataFrame, model: str, *tensors: str) -> DataFram
     return weights_table.where((F.col("model") == model) & F.col("tensor").isin(*tensors))
 
 
-def fetch_tensors(weights_table: DataFrame, model: str, *tensors: str) -> dict[str, Tensor]:
+def fetch_tensors(
+    weights_table: DataFrame, model: str, *tensors: str, optional: Sequence[str] = ()
+) -> dict[str, Tensor]:
     """The entries of those of a model's tensors whose size its architecture fixes."""
-    fetched = defaultdict(dict)
-    for row in fetch_small(tensor_rows(weights_table, model, *tensors), MAX_TENSOR_ROWS, "tensor rows").to_pylist():
+    rows, fetched = tensor_rows(weights_table, model, *tensors, *optional), defaultdict(dict)
+    for row in fetch_small(rows, MAX_TENSOR_ROWS, "tensor rows").to_pylist():
         fetched[row["tensor"]][row["entry"]] = row["vals"]
     if missing := set(tensors) - set(fetched):
         raise LookupError(f"Model {model!r} lacks the tensors {sorted(missing)}.")

@@ -106,7 +106,11 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
 
 @dataclass(frozen=True)
 class Trainer:
-    """Get one from ``trainer_for``. ``fingerprint`` identifies the keys, ids and labels of its examples."""
+    """Get one from ``trainer_for``. ``fingerprint`` identifies the keys, ids and labels of its examples.
+
+    Train metrics are gathered while the weights change. With ``rescore_train``, all but the loss are measured anew at
+    the end of each epoch, as those of val are.
+    """
 
     rounds: Sequence[Blocks]
     val: Blocks
@@ -114,6 +118,7 @@ class Trainer:
     length: int | None
     seed: int
     fingerprint: str
+    rescore_train: bool = False
 
     def train(self, fits: Sequence[Fit], after_epoch: Callable[[Fit], None] = lambda fit: None) -> list[Fit]:
         """Take each fit to its end, side by side. A fit's next epoch waits until ``after_epoch`` has returned."""
@@ -130,19 +135,24 @@ class Trainer:
         state, size, objective = fit.latest, fit.trial.network.embedding_size, self.objective
         learn = partial(_learn, fit.trial, objective, self.length, [self.seed, len(fit.history) + 1])
         n_rows = loss = tally = 0
-        for blocks in self.rounds:
-            sums, reports = blocks.sweep(learn, (state.weights, state.moments, state.steps), _shown(state, size + 2))
+        n_rounds = len(self.rounds) * fit.trial.epochs
+        for done, blocks in enumerate(self.rounds, start=len(self.rounds) * len(fit.history)):
+            visit = partial(learn, stretch=(done / n_rounds, (done + 1) / n_rounds))
+            sums, reports = blocks.sweep(visit, (state.weights, state.moments, state.steps), _shown(state, size + 2))
             if sums:
                 state = _synchronised(state, sums, reports.get(EMBEDDING))
                 n_rows, loss, tally = n_rows + sums["n"], loss + sums["loss"], tally + sums["tally"]
 
         validate = partial(_validate, fit.trial, objective, self.length)
         checked, _ = self.val.sweep(validate, state.weights, _shown(state, size))
-        metrics = {"train_loss": loss / n_rows, "steps": state.steps}
+        if self.rescore_train:
+            passes = (blocks.sweep(validate, state.weights, _shown(state, size)) for blocks in self.rounds)
+            tally = sum(own for sums, _ in passes for own in sums.values())
+        metrics = {}
         for split, own in {"train": tally, **checked}.items():
             metrics |= {f"{split}_{name}": value for name, value in objective.metrics(own).items()}
         fit.latest = state
-        fit.close_epoch(metrics, objective)
+        fit.close_epoch(metrics | {"train_loss": loss / n_rows, "steps": state.steps}, objective)
 
 
 @contextmanager
@@ -224,7 +234,14 @@ def _build_block(rows: pa.Table) -> Block:
 
 
 def _learn(
-    trial: Trial, objective: Objective, length: int | None, seed: list[int], block: Block, state: tuple, tables: Weights
+    trial: Trial,
+    objective: Objective,
+    length: int | None,
+    seed: list[int],
+    block: Block,
+    state: tuple,
+    tables: Weights,
+    stretch: tuple[float, float],
 ) -> tuple[dict, Weights]:
     """One lane of a round. Dense tensors are reported times the lane's rows, so that their sums give weighted means."""
     (before, carried, steps), size, labels = state, trial.network.embedding_size, block["labels"]
@@ -236,7 +253,7 @@ def _learn(
 
     examples, n_rows = Examples(block["ids"], block["offsets"], block["features"], length), len(labels)
     rng = np.random.default_rng([*seed, block["number"]])
-    loss, tally = train_rows(trial, objective, weights, examples, labels, rng, moments, steps)
+    loss, tally = train_rows(trial, objective, weights, examples, labels, rng, moments, steps, stretch)
 
     sums = {"n": n_rows, "lanes": 1, "steps": math.ceil(n_rows / trial.batch_size), "loss": loss, "tally": tally}
     sums["changes"] = {name: (weights[name] - values) * n_rows for name, values in before.items()}

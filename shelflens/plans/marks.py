@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflens.jobs import score, train_marks
+from shelflens.domain import SEQUENCE_SUBWORDS
+from shelflens.jobs import finetune, score, train_marks
 from shelflens.models.mark_linear import TabledLinearModel
 from shelflens.models.mark_networks import POOLED_PRESET, SEQUENCE_PRESETS, WordNetwork
+from shelflens.models.mark_transformers import Transformer
 from shelflens.models.training import best_fit
 from shelflens.operators import evaluation
 from shelflens.plans import feedback, inputs
 from shelflens.sizing import small_frame
 from shelflens.sources.tables import read_table
-from shelflens.workspace import materialize
+from shelflens.workspace import materialize, run_together, scratch_folder
 
 _SAVED_MODELS = {
     "mark_linear": TabledLinearModel.load,
@@ -44,6 +47,14 @@ def _sequence_predictions(spark: SparkSession, data_dir: str, preset: str) -> Da
     return predictions.select("review_id", "split", "mark", "pred_mark", F.lit(fit.best_epoch).alias("best_epoch"))
 
 
+def _transformer_files(spark: SparkSession, data_dir: str, model: str) -> str:
+    """Unpack a transformer and its tokenizer from their tables into files of the query's own."""
+    weights, vocabulary = (read_table(spark, data_dir, name) for name in ("transformer_weights", "transformer_vocab"))
+    folder = scratch_folder(spark, "transformer")
+    Transformer.from_tables(weights, vocabulary, model).save(spark, folder)
+    return folder
+
+
 def score_marks_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved TF-IDF model's mark for every clean review."""
     return _score(spark, data_dir, "mark_linear")
@@ -59,6 +70,19 @@ def score_marks_bilstm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score(spark, data_dir, "mark_bilstm")
 
 
+def score_marks_transformer(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    length: int = SEQUENCE_SUBWORDS,
+) -> DataFrame:
+    """A fine-tuned transformer's mark for every clean review: the one in ``model_dir``, or else the saved one."""
+    folder = model_dir or _transformer_files(spark, data_dir, "mark_transformer")
+    model = Transformer.load(spark, folder, tokenizer_file).with_length(length)
+    return model.predict(inputs.reviews(spark, data_dir).select("review_id", "mark", "text_norm")).drop("text_norm")
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which marks the saved TF-IDF model mistakes for which, on test."""
     return evaluation.confusion_matrix(_score(spark, data_dir, "mark_linear", "split = 'test'"))
@@ -107,6 +131,28 @@ def bilstm_mark_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sequence_predictions(spark, data_dir, "bilstm")
 
 
+@inputs.empty_without_train_rows(f"run_no INT, {_PREDICTIONS}, best_epoch INT, selected BOOLEAN")
+def finetune_mark_transformer(
+    spark: SparkSession,
+    data_dir: str,
+    base_model: str = "base_encoder",
+    settings: Sequence[finetune.Setting] = finetune.SETTINGS,
+    batch_size: int = 32,
+) -> DataFrame:
+    """Fine-tune a pretrained encoder once per setting on a balanced sample, and predict every review with each run."""
+    base = Transformer.load(spark, _transformer_files(spark, data_dir, base_model))
+    store = inputs.new_project(spark).store
+    reviews = materialize(inputs.reviews(spark, data_dir).select("review_id", "split", "mark", "text_norm"))
+    runs = finetune.finetune_transformer(store, reviews, base, base_model, settings, batch_size)
+
+    def predict(run_no: int, run: finetune.FineTuned) -> DataFrame:
+        outcome = F.lit(run.fit.best_epoch).alias("best_epoch"), F.lit(run.selected).alias("selected")
+        columns = F.lit(run_no).alias("run_no"), "review_id", "split", "mark", "pred_mark", *outcome
+        return run.model.predict(reviews).select(*columns)
+
+    return reduce(DataFrame.union, run_together(spark, *[partial(predict, *run) for run in enumerate(runs, start=1)]))
+
+
 @inputs.empty_without_train_rows(_SEARCH)
 def mark_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both sequence networks on val, tune the better one's learning rate and dropout, and list all runs."""

@@ -17,6 +17,8 @@ CLEAN_CATALOG = """nm_id BIGINT, name STRING, brand STRING, category STRING, pri
 REVIEWS = "review_id BIGINT, nm_id BIGINT, category STRING, mark INT, color STRING, text STRING, answer STRING"
 CLEAN_REVIEWS = f"{REVIEWS}, text_norm STRING, n_words INT, " + ", ".join(f"{flag} BOOLEAN" for flag in ASPECT_FLAGS)
 
+WEIGHTS = "model STRING, tensor STRING, entry STRING, vals ARRAY<DOUBLE>"
+
 TABLES = {
     "search_plan": "plan_no BIGINT, category STRING, query_text STRING, sort_order STRING",
     "search_pages": "page_path STRING, saved_at TIMESTAMP_NTZ, body STRING",
@@ -32,7 +34,9 @@ TABLES = {
         eval_val_macro_f1 DOUBLE, eval_train_macro_f1 DOUBLE""",
     "lexicon": "list_name STRING, kind STRING, term STRING",
     "lemmas": "word STRING, lemma STRING",
-    "model_weights": "model STRING, tensor STRING, entry STRING, vals ARRAY<DOUBLE>",
+    "model_weights": WEIGHTS,
+    "transformer_vocab": "token_id BIGINT, token STRING",
+    "transformer_weights": WEIGHTS,
 }
 
 COLLECTION_SUMMARY = """collected_at DATE, target BIGINT, max_pages INT, complete BOOLEAN, n_products BIGINT,
