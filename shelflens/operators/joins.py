@@ -41,13 +41,22 @@ def probably_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     The keys are folded into a Bloom filter, whose size is bounded however many they are. Each sets four bits of one
     word, so that a probe is a broadcast lookup of that word.
     """
+    return _probe(rows, known, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that ``probably_among`` leaves out, again without shuffling them."""
+    return _probe(rows, known, key, "left_anti")
+
+
+def _probe(rows: DataFrame, known: DataFrame, key: str, how: str) -> DataFrame:
     hashed = F.xxhash64(key)
     word = F.shiftright(hashed, 32).bitwiseAND(BLOOM_WORDS - 1)
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(hashed, place)) for place in range(4)]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     words = known.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def _six_bits(value: Column, place: int) -> Column:

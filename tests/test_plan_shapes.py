@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from shelflens.operators import matching
 from shelflens.operators.complaints import complaints_at_risk
-from shelflens.operators.joins import join_lookup, probably_among
+from shelflens.operators.joins import join_lookup, probably_among, surely_not_among
 from shelflens.plans import catalog, complaints, feedback, inputs, marks, profiles, text
 from shelflens.session import session_settings
 from shelflens.sources.dump_files import read_dump
 from shelflens.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +48,12 @@ def test_the_bloom_filter_keeps_all_known_keys_and_few_others(spark):
     assert known.subtract(passed).isEmpty() and passed.count() < 100_100
 
 
+def test_both_sides_of_the_bloom_filter_hold_each_row_once(spark):
+    rows, known = spark.range(3000).selectExpr("nullif(id % 1000, 7) AS id"), spark.range(0, 1000, 3)
+    sides = probably_among(rows, known, "id").union(surely_not_among(rows, known, "id"))
+    assert rows_of(sides) == rows_of(rows)
+
+
 def test_dump_lines_are_filtered_before_any_shuffle_even_for_a_large_catalog(spark, tiny_dir):
     lines, catalog_rows = read_dump(spark, inputs.dump(spark, tiny_dir)), read_table(spark, tiny_dir, "listings")
     with session_settings(spark, AS_IF_LARGE):
