@@ -45,7 +45,7 @@ def test_byte_level_ids_equal_those_of_whole_texts(spark, tmp_path, add_prefix_s
     tokenizer, rng = Tokenizer.from_file(str(file)), random.Random(1)
     tokenizer.encode_special_tokens = True
 
-    parts = [*WHITE_SPACE, *"      \n\n'᠎​1.😀", "'s", "the", "товар", "ё", "<|endoftext|>"]
+    parts = [*WHITE_SPACE, *"      \n\n'\u180e\u200b1.😀", "'s", "the", "товар", "ё", "<|endoftext|>"]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000))]
     found = subwords.with_subwords(numbered(spark, texts), "ids", "text_norm", str(file))
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -71,7 +71,8 @@ def test_texts_are_cut_between_their_end_tokens(spark):
         None: "",
     }
     found = [ids for _, _, ids in rows_of(PIECES.encode(numbered(spark, cases), "ids", 6))]
-    assert [[PIECES.tokens[n] for n in ids] for ids in found] == [f"[CLS] {own} [SEP]".split() for own in cases.values()]
+    expected = [f"[CLS] {tokens} [SEP]".split() for tokens in cases.values()]
+    assert [[PIECES.tokens[n] for n in ids] for ids in found] == expected
     assert PIECES.encode(numbered(spark, []), "ids", 6).isEmpty()
 
 

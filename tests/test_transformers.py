@@ -86,7 +86,8 @@ def tuned(spark, tmp_path_factory, base, reviews):
 
 @pytest.mark.parametrize("length", [96, 5])
 def test_scores_equal_those_of_a_plain_encoder(spark, tiny_dir, reviews, length):
-    score, found = plain_scorer(tiny_dir, length), rows_of(marks.score_marks_transformer(spark, tiny_dir, length=length))
+    score = plain_scorer(tiny_dir, length)
+    found = rows_of(marks.score_marks_transformer(spark, tiny_dir, length=length))
     expected = [(review_id, mark, *score(text)) for review_id, _, mark, text in rows_of(reviews)]
     assert np.array(found) == pytest.approx(np.array(expected), rel=0, abs=1e-10)
     assert max(n_tokens for _, _, n_tokens, _, _ in found) == length
