@@ -165,3 +165,11 @@ def test_without_val_rows_the_last_epoch_is_kept(spark):
 def test_train_rows_are_required(spark):
     with pytest.raises(NoTrainingData):
         fit(examples(spark, "'val'"), SquaredError(), Trial("test", NETWORK, 1, 1))
+
+
+def test_a_repeated_pass_runs_no_query(spark):
+    def visit(block, shared, tables):
+        return {"queries": [TaskContext.get().getLocalProperty("spark.sql.execution.id")]}, {}
+
+    with blocks.packed_in_rounds(spark.range(200), 2, 3, ["id"], lambda rows: {}) as rounds:
+        assert [packed.sweep(visit, None)[0] for packed in rounds * 2] == [{"queries": [None] * 3}] * 4
