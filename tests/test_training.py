@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from shelflens import sizing
 from shelflens.domain import NoTrainingData
 from shelflens.models import blocks
 from shelflens.models.minibatches import Examples, Trial, train_rows
@@ -173,3 +174,29 @@ def test_a_repeated_pass_runs_no_query(spark):
 
     with blocks.packed_in_rounds(spark.range(200), 2, 3, ["id"], lambda rows: {}) as rounds:
         assert [packed.sweep(visit, None)[0] for packed in rounds * 2] == [{"queries": [None] * 3}] * 4
+
+
+def test_a_pass_is_sent_only_its_own_rows_of_a_large_table(spark, monkeypatch):
+    def build(rows):
+        return {"row_ids": rows["id"].to_numpy() * 1000}
+
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1000)
+    table = HeldTable(np.arange(100_000), np.arange(100_000.0)[:, None])
+    with blocks.packed(spark.range(50), 3, ["id"], build) as packed:
+        _, reports = packed.sweep(lambda block, shared, tables: ({}, tables), None, {"table": table})
+    assert list(reports["table"].row_ids) == list(reports["table"].vectors[:, 0]) == list(range(0, 50_000, 1000))
+
+
+def test_later_epochs_leave_the_vectors_of_earlier_ones_alone(spark):
+    trial = Trial("test", DenseNetwork((4,), embedding_size=2, feature_means=(0.5,)), 2, 2)
+    start = HeldTable(np.arange(40_000), np.pad(np.full((40_000, 2), 0.1), ((0, 0), (0, 4))))
+    seen = [(start.vectors, start.vectors.copy())]
+
+    def note(fit):
+        seen.append((fit.latest.embedding.vectors, fit.latest.embedding.vectors.copy()))
+
+    rows = examples(spark).selectExpr("key", "split", "label", "array(key * 30) AS ids", "features")
+    with trainer_for(rows, SquaredError(), seed=1, block_rows=160) as trainer:
+        trainer.train([Fit(trial, State(initial_weights(trial), start))], note)
+    assert len(trainer.rounds) == 2 and all(np.array_equal(*pair) for pair in seen)
+    assert len({vectors.tobytes() for vectors, _ in seen}) == 3
