@@ -18,7 +18,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -136,6 +136,14 @@ class Blocks:
     frame: DataFrame
     payloads: RDD
     n_tasks: int
+    max_answers: int = _FAN_IN
+
+    def summed_on_executors(self) -> Blocks:
+        """The same blocks, whose passes take one more stage and send the driver a single sum.
+
+        Worth it where every task reports on much the same rows.
+        """
+        return replace(self, max_answers=1)
 
     def sweep(
         self, visit: Visit, shared: Any, tables: Mapping[str, Table] | None = None
@@ -188,7 +196,7 @@ class Blocks:
     def _sum(self, answers: RDD) -> dict:
         """Sum ``_FAN_IN`` tasks' answers at a time, so that no process receives more than that many."""
         remaining = self.n_tasks
-        while remaining > _FAN_IN:
+        while remaining > self.max_answers:
             remaining = math.ceil(remaining / _FAN_IN)
             answers = answers.keyBy(_parent).partitionBy(remaining, int).values().mapPartitions(_sum_by_parent)
         return _tree_sum(sorted(answers.collect(), key=itemgetter(0)))

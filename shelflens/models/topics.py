@@ -55,7 +55,8 @@ def lda_topics(
 
     entries = counts.withColumns({"word_row": word_row, "total_row": total_row}).drop("category")
     n_blocks = block_count(counts.count(), block_entries)
-    with packed(entries, n_blocks, ["review_id", "word"], _count_block, n_tasks) as blocks:
+    with packed(entries, n_blocks, ["review_id", "word"], _count_block, n_tasks) as stored:
+        blocks = stored.summed_on_executors()
         for _ in range(passes):
             _, reports = blocks.sweep(partial(_expected_counts, prior, tolerance), None, {"topics": table})
             table = table.updated(reports["topics"], lambda _, expected: expected)

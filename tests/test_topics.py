@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from shelflens.models import topics
 from shelflens.operators import terms
@@ -94,3 +95,17 @@ def test_nmf_needs_eight_terms(spark, awkward_dir):
     # These reviews have exactly eight terms in two patterns, which five topics can reproduce.
     result = queries.nmf_topics(spark, awkward_dir).toPandas()
     assert (len(result), result.term.nunique()) == (40, 8) and result.relative_error.max() < 0.01
+
+
+def test_lda_sends_the_driver_one_sum_per_pass_however_many_tasks_there_are(spark, monkeypatch):
+    counts, collect, fetched = terms.topic_term_counts(planted(spark, 4), []), RDD.collect, []
+    expected = topics.lda_topics(counts, passes=2, block_entries=300, n_tasks=1)
+
+    def counted(answers):
+        fetched.append(collect(answers))
+        return fetched[-1]
+
+    monkeypatch.setattr(RDD, "collect", counted)
+    found = topics.lda_topics(counts, passes=2, block_entries=300, n_tasks=8)
+    assert [len(answers) for answers in fetched] == [1, 1]
+    assert_same_rows(found, expected)
