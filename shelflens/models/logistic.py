@@ -4,14 +4,18 @@ MLlib's estimator always searches in standardised features. For rare terms the p
 by their tiny deviations makes the problem ill-conditioned, and it needs several times as many jobs for the same loss.
 Here a task sums the gradients of all its blocks, and reports only on the terms that they hold. The result is an
 ordinary MLlib model.
+
+The more the data outweigh the penalty, the more the loss's curvature differs between terms and classes, and the more
+jobs a search needs that assumes one curvature for all. So a large fit measures it from time to time.
 """
 
 from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,20 @@ from shelflens.models.tables import HeldTable
 
 BLOCK_BYTES = 2 << 20
 
-# What a block holds for a row, and for each entry of its vector.
+# About what a block holds for a row, and for each entry of its vector.
 _ROW_BYTES, _ENTRY_BYTES = 12, 16
-_MEMORY, _TOLERANCE, _SUFFICIENT_DECREASE = 10, 1e-6, 1e-4
+_WINDOW, _TOLERANCE, _SUFFICIENT_DECREASE = 10, 1e-6, 1e-4
 # A rough second derivative of the log loss. It only scales the search directions.
 _CURVATURE = 0.02
+# The rough one serves up to this total weight per unit of penalty.
+ROUGH_CURVATURE_WEIGHT = 100_000
+# How many corrections L-BFGS remembers: more where a job costs far more than applying them does.
+_MEMORY, _LONG_MEMORY = 10, 30
+# The curvature changes fastest at first, so it is measured ahead of these iterations.
+_MEASURED_AT = frozenset({0, 3, *(8 << doubling for doubling in range(10))})
+
+# Multiplies a gradient by an approximation of the inverse Hessian.
+Scaling = Callable[[np.ndarray], np.ndarray]
 
 
 def fit_logistic(
@@ -53,15 +66,22 @@ def fit_logistic(
     (n_bytes,) = rows.agg(F.sum(_ROW_BYTES + _ENTRY_BYTES * F.size("terms"))).first()
     penalties = np.append(np.full(n_features, float(penalty)), 0)[:, None]
 
-    with packed(rows, block_count(n_bytes, block_bytes), ["key"], _build_block, n_tasks) as blocks:
+    with packed(rows, block_count(n_bytes, block_bytes), ["key"], _build_block, n_tasks) as stored:
+        blocks = stored.summed_on_executors()
         _, squares = _sum_by_term(blocks, _squares, np.zeros_like(penalties))
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             sums, gradient = _sum_by_term(blocks, _log_loss, weights)
             return sums["loss"] + np.sum(penalties * weights**2) / 2, gradient + penalties * weights
 
-        scales = 1 / np.maximum(penalties + _CURVATURE * squares, _TOLERANCE)
-        weights = minimise(objective, np.zeros((n_features + 1, n_classes)), scales, max_iterations)
+        def rough(_: np.ndarray) -> Scaling:
+            return partial(np.multiply, 1 / np.maximum(penalties + _CURVATURE * squares, _TOLERANCE))
+
+        # The intercept's squares are the total weight.
+        large = n_classes > 1 and squares[-1, 0] > ROUGH_CURVATURE_WEIGHT * penalty
+        measured = partial(_measured_scaling, blocks, penalties)
+        scaling_at, memory = (measured, _LONG_MEMORY) if large else (rough, _MEMORY)
+        weights = minimise(objective, np.zeros((n_features + 1, n_classes)), scaling_at, max_iterations, memory)
     return logistic_model(weights[:-1], weights[-1])
 
 
@@ -74,21 +94,27 @@ def logistic_model(coefficients: np.ndarray, intercepts: np.ndarray) -> Logistic
 
 
 def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, scales: np.ndarray, max_iterations: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    x: np.ndarray,
+    scaling_at: Callable[[np.ndarray], Scaling],
+    max_iterations: int,
+    memory: int = _MEMORY,
 ) -> np.ndarray:
     """L-BFGS (Liu and Nocedal, 1989), until ten iterations together gain less than a millionth of the value."""
     dot = partial(np.einsum, "ij,ij->")
     value, gradient = objective(x)
-    corrections, values = deque(maxlen=_MEMORY), deque([math.inf], maxlen=_MEMORY)
-    for _ in range(max_iterations):
+    corrections, values = deque(maxlen=memory), deque([math.inf], maxlen=_WINDOW)
+    for iteration in range(max_iterations):
+        if iteration in _MEASURED_AT:
+            scaled = scaling_at(x)
         direction, shares = -gradient, []
         for move, change, overlap in reversed(corrections):
             shares.append(dot(move, direction) / overlap)
             direction -= shares[-1] * change
-        direction *= scales
+        direction = scaled(direction)
         if corrections:
             _, change, overlap = corrections[-1]
-            direction *= overlap / dot(change, scales * change)
+            direction *= overlap / dot(change, scaled(change))
         for move, change, overlap in corrections:
             direction += (shares.pop() - dot(change, direction) / overlap) * move
 
@@ -107,9 +133,21 @@ def minimise(
     return x
 
 
+def _measured_scaling(blocks: Blocks, penalties: np.ndarray, weights: np.ndarray) -> Scaling:
+    """The inverse of each term's own part of the Hessian, which has a row and a column per class."""
+    n_terms, n_classes = weights.shape
+    (first, second), hessians = np.triu_indices(n_classes, 1), np.zeros((n_terms, n_classes, n_classes))
+    hessians[:, first, second] = hessians[:, second, first] = -_sum_by_term(blocks, _rivalries, weights)[1]
+    diagonals = np.maximum(penalties, _TOLERANCE) - hessians.sum(axis=2)
+    hessians += diagonals[:, None] * np.eye(n_classes)
+    # Raising all classes alike changes no probability. Stiffening that direction keeps rounding errors out of it.
+    hessians += diagonals.mean(axis=1)[:, None, None] / n_classes
+    return partial(np.einsum, "tij,tj->ti", np.linalg.inv(hessians))
+
+
 def _sum_by_term(blocks: Blocks, visit: Callable, table: np.ndarray) -> tuple[dict, np.ndarray]:
     sums, reports = blocks.sweep(visit, None, {"terms": HeldTable(np.arange(len(table)), table)})
-    totals = np.zeros_like(table)
+    totals = np.zeros((len(table), reports["terms"].vectors.shape[1]))
     totals[reports["terms"].row_ids] = reports["terms"].vectors
     return sums, totals
 
@@ -117,19 +155,42 @@ def _sum_by_term(blocks: Blocks, visit: Callable, table: np.ndarray) -> tuple[di
 def _build_block(rows: pa.Table) -> Block:
     terms, values = (rows[name].combine_chunks() for name in ("terms", "values"))
     row_ids, places = np.unique(terms.flatten(), return_inverse=True)
-    entries = {"terms": places.astype(np.int32), "values": values.flatten().to_numpy()}
-    owners = terms.value_parent_indices().to_numpy().astype(np.int32)
-    return {"row_ids": row_ids, "owners": owners, **entries, **{c: rows[c].to_numpy() for c in ("label", "weight")}}
+    entries = {"terms": places.astype(np.min_scalar_type(len(row_ids))), "values": values.flatten().to_numpy()}
+    sizes = terms.value_lengths().to_numpy()
+    return {"row_ids": row_ids, "sizes": sizes, **entries, **{c: rows[c].to_numpy() for c in ("label", "weight")}}
+
+
+def _by_term(block: Block, factors: Iterable[np.ndarray], values: np.ndarray) -> list[np.ndarray]:
+    """For each array of one factor per row: every term's sum of ``values`` times their rows' factors."""
+    terms, owners = block["terms"].astype(np.intp), np.repeat(np.arange(len(block["sizes"])), block["sizes"])
+    return [np.bincount(terms, own[owners] * values) for own in factors]
+
+
+def _log_probabilities(block: Block, table: np.ndarray) -> np.ndarray:
+    """One row per class. Only differences between scores matter, so the first class's score is taken as 0."""
+    terms, starts = block["terms"].astype(np.intp), block["sizes"].cumsum() - block["sizes"]
+    scores = np.zeros((table.shape[1], len(starts)))
+    for own, weights in zip(scores[1:], table.T[1:]):
+        np.add.reduceat((weights - table[:, 0])[terms] * block["values"], starts, out=own)
+    scores -= scores.max(axis=0)
+    return scores - np.log(np.exp(scores).sum(axis=0))
 
 
 def _squares(block: Block, *_: object) -> tuple[dict, dict]:
-    return {}, {"terms": np.bincount(block["terms"], block["weight"][block["owners"]] * block["values"] ** 2)[:, None]}
+    return {}, {"terms": np.column_stack(_by_term(block, [block["weight"]], block["values"] ** 2))}
+
+
+def _rivalries(block: Block, _: None, tables: dict[str, np.ndarray]) -> tuple[dict, dict]:
+    """For each term and pair of classes, minus the second derivative of the loss."""
+    probabilities = np.exp(_log_probabilities(block, tables["terms"]))
+    products = (one * other * block["weight"] for one, other in combinations(probabilities, 2))
+    return {}, {"terms": np.column_stack(_by_term(block, products, block["values"] ** 2))}
 
 
 def _log_loss(block: Block, _: None, tables: dict[str, np.ndarray]) -> tuple[dict, dict]:
-    owners, terms, values = block["owners"].astype(np.intp), block["terms"].astype(np.intp), block["values"]
-    scores = np.array([np.bincount(owners, weights[terms] * values) for weights in tables["terms"].T])
-    logs, truth = scores - np.logaddexp.reduce(scores), np.arange(len(scores))[:, None] == block["label"]
-    errors = (np.exp(logs) - truth) * block["weight"]
-    gradient = np.column_stack([np.bincount(terms, own[owners] * values) for own in errors])
+    logs = _log_probabilities(block, tables["terms"])
+    truth = np.arange(len(logs))[:, None] == block["label"]
+    # A row's errors sum to zero over the classes, and so do a term's slopes.
+    slopes = _by_term(block, (np.exp(logs[1:]) - truth[1:]) * block["weight"], block["values"])
+    gradient = np.column_stack([-sum(slopes, np.zeros(len(block["row_ids"]))), *slopes])
     return {"loss": -np.sum(logs * truth * block["weight"])}, {"terms": gradient}
