@@ -52,8 +52,10 @@ ACTIVATIONS = {"relu": _relu, "gelu": _gelu, "selu": _selu}
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return powers / powers.sum(axis=-1, keepdims=True)
+    powers = scores - scores.max(axis=-1, keepdims=True)
+    np.exp(powers, out=powers)
+    powers /= powers.sum(axis=-1, keepdims=True)
+    return powers
 
 
 class Pass:
@@ -97,7 +99,9 @@ class Pass:
             self.gradients |= {f"{name}.weight": x.T @ gradient, f"{name}.bias": gradient.sum(axis=0)}
             return gradient @ weight.T
 
-        return (np.einsum("ij,jk->ik", x, weight) if self.rowwise else x @ weight) + self.weights[f"{name}.bias"]
+        outputs = np.einsum("ij,jk->ik", x, weight) if self.rowwise else x @ weight
+        outputs += self.weights[f"{name}.bias"]
+        return outputs
 
     def activate(self, activation: str, x: np.ndarray) -> np.ndarray:
         values, slopes = ACTIVATIONS[activation](x)
@@ -116,8 +120,9 @@ class Pass:
 
     def normalize(self, name: str, x: np.ndarray, axis: int, epsilon: float) -> np.ndarray:
         """Standardise along an axis, then apply a learned scale and shift."""
-        deviation = np.sqrt(x.var(axis, keepdims=True) + epsilon)
-        z = (x - x.mean(axis, keepdims=True)) / deviation
+        z = x - x.mean(axis, keepdims=True)
+        deviation = np.sqrt((z * z).mean(axis, keepdims=True) + epsilon)
+        z /= deviation
         weight = self.weights[f"{name}.weight"]
 
         @self.on_backward

@@ -18,6 +18,8 @@ _OUTPUT_DEVIATION = 0.02
 _GRID_END, _GRID_STEPS = 9, 512
 _GRID = np.arange(-_GRID_END * _GRID_STEPS, _GRID_END * _GRID_STEPS + 1) / _GRID_STEPS
 _NORMAL_SHARES = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID])
+# A long formula is applied to this many values at a time, so that its terms stay in the processor's cache.
+_CACHED_VALUES = 8_192
 
 
 @dataclass(frozen=True)
@@ -36,23 +38,31 @@ class TransformerNetwork:
         return {"output.weight": weight, "output.bias": np.zeros(len(MARKS), np.float32)}
 
     def forward(self, batch: Pass, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The texts' tokens are laid end to end, so that no layer spends time on padding."""
+        """The texts' tokens are laid end to end, so that no layer spends time on padding.
+
+        Only first tokens reach the output, so in prediction the last block computes no others.
+        """
         last, columns = np.count_nonzero(ids, axis=1)[:, None] - 1, np.arange(ids.shape[1])
         kept = (columns < np.minimum(last, self.length - 1)) | (columns == last)
         places, sizes = (kept.cumsum(axis=1) - 1)[kept], kept.sum(axis=1)
 
         x = _add_positions(batch, batch.embed(ids[kept]), places)
         x = batch.dropout(batch.normalize("embedding_norm", x, 1, _NORM_EPSILON), self.dropout)
+        firsts = places == 0
         for block in range(self.blocks):
 
             def attend(x: np.ndarray) -> np.ndarray:
                 return self._attend(batch, batch.linear(f"{block}.attention", x), sizes)
 
-            x = self._residual(batch, f"{block}.merge", x, attend)
+            if batch.rng or block < self.blocks - 1:
+                x = self._residual(batch, f"{block}.merge", x, attend)
+            else:
+                mixed = self._attend_from_first(batch.linear(f"{block}.attention", x), sizes)
+                x, firsts = self._residual(batch, f"{block}.merge", x[firsts], lambda _: mixed), slice(None)
             x = self._residual(batch, f"{block}.reduce", x, lambda x: _gelu(batch, batch.linear(f"{block}.expand", x)))
 
         batch.on_backward(lambda gradient: np.repeat(gradient, sizes, axis=0) * (places == 0)[:, None])
-        pooled = np.tanh(batch.linear("pooler", x[places == 0]))
+        pooled = np.tanh(batch.linear("pooler", x[firsts]))
         batch.on_backward(lambda gradient: gradient * (1 - pooled * pooled))
         return batch.linear("output", batch.dropout(pooled, self.dropout))
 
@@ -68,6 +78,14 @@ class TransformerNetwork:
 
         return batch.normalize(f"{name}_norm", x + change, 1, _NORM_EPSILON)
 
+    def _attend_from_first(self, projected: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """What ``_attend`` gives for each text's first token, without dropout."""
+        query, key, value = projected.reshape(len(projected), 3, self.heads, -1).swapaxes(0, 1)
+        starts = sizes.cumsum() - sizes
+        scores = np.einsum("thd,thd->th", np.repeat(query[starts] * query.shape[-1] ** -0.5, sizes, axis=0), key)
+        powers = np.exp(scores - np.repeat(np.maximum.reduceat(scores, starts), sizes, axis=0))[:, :, None]
+        return (np.add.reduceat(powers * value, starts) / np.add.reduceat(powers, starts)).reshape(len(sizes), -1)
+
     def _attend(self, batch: Pass, projected: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """From each token's query, key and value, side by side. Texts of similar sizes are padded together."""
         parts = projected.reshape(len(projected), 3, self.heads, -1)
@@ -78,9 +96,10 @@ class TransformerNetwork:
             real = places < sizes[texts, None]
             tokens = starts[texts, None] + places * real
             query, key, value = parts[tokens].transpose(2, 0, 3, 1, 4)
-            shares = softmax(np.where(real[:, None, None], scale * query @ key.mT, -np.inf))
+            scores = scale * query @ key.mT
+            shares = softmax(scores if real.all() else np.where(real[:, None, None], scores, -np.inf))
             factors = batch.dropout_factors(shares, self.dropout)
-            mixed[tokens[real]] = ((shares * factors) @ value).swapaxes(1, 2)[real]
+            mixed[tokens[real]] = ((shares * factors if batch.rng else shares) @ value).swapaxes(1, 2)[real]
             groups.append((tokens, real, query, key, value, shares, factors))
 
         @batch.on_backward
@@ -111,10 +130,19 @@ def _add_positions(batch: Pass, x: np.ndarray, places: np.ndarray) -> np.ndarray
 
 def _gelu(batch: Pass, x: np.ndarray) -> np.ndarray:
     """The exact form, which pretrained encoders expect."""
-    u = np.clip(x, -_GRID_END, _GRID_END)
-    nearest, density = np.rint(u * _GRID_STEPS), np.exp(-u * u / 2) / math.sqrt(2 * math.pi)
-    gap = u - nearest / _GRID_STEPS
-    gate = _NORMAL_SHARES.astype(x.dtype).take(nearest.astype(np.intp) + _GRID_END * _GRID_STEPS, mode="clip")
-    gate += density * gap * (1 + gap * (u / 2 + gap * (u * u - 1) / 6))
+    u, gate, density = np.clip(x, -_GRID_END, _GRID_END), np.empty_like(x), np.empty_like(x)
+    shares, n_rows = _NORMAL_SHARES.astype(x.dtype), math.ceil(_CACHED_VALUES / x.shape[1])
+    for start in range(0, len(x), n_rows):
+        rows = slice(start, start + n_rows)
+        gate[rows], density[rows] = _normal(u[rows], shares)
     batch.on_backward(lambda gradient: gradient * (gate + u * density))
     return x * gate
+
+
+def _normal(u: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The normal distribution function and its density, within the grid."""
+    nearest, squares = np.rint(u * _GRID_STEPS), u * u
+    gap, density = u - nearest * (1 / _GRID_STEPS), np.exp(squares * -0.5) / math.sqrt(2 * math.pi)
+    gate = shares.take(nearest.astype(np.intp) + _GRID_END * _GRID_STEPS, mode="clip")
+    gate += density * gap * (1 + gap * (u * 0.5 + gap * (squares - 1) / 6))
+    return gate, density

@@ -180,3 +180,18 @@ def test_commands_import_tune_and_score(project, tiny_dir, tmp_path):
     assert cli.finetune_transformer(project, str(tmp_path / "base"), [0.001], [12], [1]).first().selected
     scored = cli.score_with_transformer(project, tables[2]).toPandas()
     assert scored.review_id.is_unique and scored.n_tokens.max() == 12 and scored.pred_mark.between(1, 5).all()
+
+
+def test_prediction_takes_only_first_tokens_through_the_last_block(base):
+    rng, network, n_rows = np.random.default_rng(4), replace(base.network, dropout=0), {}
+    weights = base.weights | network.initial_weights(rng)
+    ids = np.array([np.pad(rng.integers(1, 9, size), (0, 90 - size)) for size in (2, 90, 3, 70)])
+
+    class Counting(Pass):
+        def linear(self, name, x):
+            n_rows[name] = len(x)
+            return super().linear(name, x)
+
+    whole = network.forward(Pass(weights, rng), ids, None)
+    assert network.forward(Counting(weights), ids, None) == pytest.approx(whole, rel=0, abs=1e-12)
+    assert [n_rows[f"{network.blocks - 1}.{layer}"] for layer in ("merge", "expand", "reduce")] == [4] * 3
