@@ -81,3 +81,13 @@ def test_a_vocabulary_survives_its_file_and_needs_its_special_tokens(spark, tmp_
     assert WordPieces.load(spark, str(tmp_path / "vocab.txt")) == PIECES
     with pytest.raises(ValueError, match="CLS"):
         WordPieces(["a", "[UNK]", "[SEP]"])
+
+
+def test_common_words_are_never_regrouped_into_their_rows(spark, unmerged_partitions):
+    def spell(words):
+        return words.withColumn("ids", F.array(F.length("word")))
+
+    found = with_spelled_words(numbered(spark, ["a a ccc a bb", "a"]), "ids", F.split("text_norm", " "), spell, 1)
+    assert [ids for _, _, ids in rows_of(found)] == [[1, 1, 3, 1, 2], [1]]
+    _, regrouped = physical_plan(found).split("partial_collect_list")
+    assert regrouped.count("posexplode") == 1 and "LeftAnti" in regrouped.split("posexplode")[0]
