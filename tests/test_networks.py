@@ -117,3 +117,14 @@ def test_pooling_gives_the_mean_vector_without_a_copy_per_occurrence():
     hidden = np.maximum(means @ weights["hidden.weight"] + weights["hidden.bias"], 0)
     assert scores == pytest.approx(hidden @ weights["output.weight"] + weights["output.bias"])
     assert peak < vectors.nbytes / 4
+
+
+def test_recurrent_training_holds_each_gate_only_once():
+    network, rng = RecurrentNetwork(), np.random.default_rng(11)
+    batch, ids = Pass(random_weights(network, rng), rng), np.pad(rng.integers(1, 6, (32, 2)), ((0, 0), (0, 62)))
+    tracemalloc.start()
+    batch.backward(np.ones_like(network.forward(batch, ids, None)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    gate_bytes = ids.size * 4 * network.units * 8
+    assert peak < 3 * gate_bytes

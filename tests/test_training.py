@@ -200,3 +200,18 @@ def test_later_epochs_leave_the_vectors_of_earlier_ones_alone(spark):
         trainer.train([Fit(trial, State(initial_weights(trial), start))], note)
     assert len(trainer.rounds) == 2 and all(np.array_equal(*pair) for pair in seen)
     assert len({vectors.tobytes() for vectors, _ in seen}) == 3
+
+
+@pytest.mark.parametrize(("count", "n_tasks", "n_busy"), [(25, 12, 9), (23, 4, 4)])
+def test_costly_passes_keep_more_cores_busy_and_give_the_same_bits(spark, count, n_tasks, n_busy):
+    def visit(block, shared, tables):
+        return {"noise": np.random.default_rng(block["number"]).random(99, np.float32)}, {}
+
+    def noise(packed):
+        return packed.sweep(visit, None)[0]["noise"].tobytes()
+
+    # So few rows leave some blocks empty.
+    shape = spark.range(50), count, ["id"], lambda rows: {}
+    with blocks.packed(*shape, 1) as alone, blocks.packed(*shape, n_tasks, costly=True) as spread:
+        assert spread.n_tasks == n_busy > math.ceil(count / blocks.blocks_per_task(count, n_tasks))
+        assert noise(alone) == noise(spread) == noise(spread.summed_on_executors())
