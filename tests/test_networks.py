@@ -128,3 +128,21 @@ def test_recurrent_training_holds_each_gate_only_once():
     tracemalloc.stop()
     gate_bytes = ids.size * 4 * network.units * 8
     assert peak < 3 * gate_bytes
+
+
+def test_one_product_each_way_serves_all_taps_of_all_filters():
+    products = []
+
+    class Counted(np.ndarray):
+        __array_priority__ = 1
+
+        def __rmatmul__(self, other):
+            products.append(self.shape)
+            return other @ np.asarray(self)
+
+    network, rng = NETWORKS["convolutional"], np.random.default_rng(12)
+    weights = random_weights(network, rng)
+    kernels = {name: weights[name].view(Counted) for name in ("conv3.weight", "conv4.weight", "conv5.weight")}
+    batch = Pass(weights | kernels, rng)
+    batch.backward(np.ones_like(network.forward(batch, IDS, None)))
+    assert products == [(4, 36), (36, 4)]
