@@ -17,7 +17,7 @@ from shelflens import cli
 from shelflens.jobs import finetune
 from shelflens.jobs.search import Interrupted, Search
 from shelflens.models.mark_transformers import Transformer
-from shelflens.models.minibatches import Examples, FadingTrial, train_rows
+from shelflens.models.minibatches import Examples, FadingTrial, predict, train_rows
 from shelflens.models.networks.layers import Pass
 from shelflens.models.objectives import MeasuredCrossEntropy
 from shelflens.plans import inputs, marks
@@ -195,3 +195,31 @@ def test_prediction_takes_only_first_tokens_through_the_last_block(base):
     whole = network.forward(Pass(weights, rng), ids, None)
     assert network.forward(Counting(weights), ids, None) == pytest.approx(whole, rel=0, abs=1e-12)
     assert [n_rows[f"{network.blocks - 1}.{layer}"] for layer in ("merge", "expand", "reduce")] == [4] * 3
+
+
+def test_training_on_first_tokens_gives_the_gradients_of_attending_from_all(base):
+    network, sizes = base.network, np.array([2, 40, 3, 4, 33])
+    projected = np.random.default_rng(5).normal(size=(sizes.sum(), 3 * network.embedding_size))
+    (whole, brief), firsts = (Pass({}, np.random.default_rng(6)) for _ in range(2)), sizes.cumsum() - sizes
+    expected, found = network._attend(whole, projected, sizes), network._attend_from_first(brief, projected, sizes)
+    slopes = np.zeros_like(expected)
+    slopes[firsts] = found
+    assert found == pytest.approx(expected[firsts], rel=0, abs=1e-12)
+    assert brief.backward(found) == pytest.approx(whole.backward(slopes), rel=0, abs=1e-12)
+    assert brief.rng.random() == whole.rng.random()
+
+
+def test_prediction_batches_texts_by_size_and_answers_in_their_order():
+    widths = []
+
+    class Sizes:
+        embedding_size = 1
+
+        def forward(self, batch, ids, features):
+            widths.append(ids.shape[1])
+            return ids.sum(axis=1, keepdims=True)
+
+    sizes = np.tile([50, 2], 128)
+    examples = Examples(np.ones(sizes.sum(), int), np.append(0, sizes.cumsum()), np.empty((256, 0)))
+    assert np.array_equal(predict(Sizes(), {"embedding": np.zeros((2, 1))}, examples)[:, 0], sizes)
+    assert widths == [2, 50]
