@@ -146,3 +146,12 @@ def test_one_product_each_way_serves_all_taps_of_all_filters():
     batch = Pass(weights | kernels, rng)
     batch.backward(np.ones_like(network.forward(batch, IDS, None)))
     assert products == [(4, 36), (36, 4)]
+
+
+def test_a_step_moves_all_dense_tensors_at_once_and_leaves_tracked_ones_out(monkeypatch):
+    network, rng, sizes = NETWORKS["gelu with batch norm"], np.random.default_rng(13), []
+    weights = random_weights(network, rng)
+    examples = Examples(np.empty(0, int), np.zeros(129, int), rng.normal(size=(128, 3)))
+    monkeypatch.setattr("shelflens.models.minibatches._adam_step", lambda values, *_: sizes.append(values.size))
+    train_rows(Trial("test", network, 1, 1), SquaredError(), weights, examples, rng.normal(size=128), rng, {})
+    assert sizes == [sum(own.size for name, own in weights.items() if name.endswith((".weight", ".bias")))] * 2
