@@ -31,6 +31,8 @@ BLOCK_BYTES = 2 << 20
 
 # About what a block holds for a row, and for each entry of its vector.
 _ROW_BYTES, _ENTRY_BYTES = 12, 16
+# Over more blocks than this, a pass takes far longer than summing its tasks' gradients.
+_COSTLY_BLOCKS = 128
 _WINDOW, _TOLERANCE, _SUFFICIENT_DECREASE = 10, 1e-6, 1e-4
 # A rough second derivative of the log loss. It only scales the search directions.
 _CURVATURE = 0.02
@@ -66,7 +68,8 @@ def fit_logistic(
     (n_bytes,) = rows.agg(F.sum(_ROW_BYTES + _ENTRY_BYTES * F.size("terms"))).first()
     penalties = np.append(np.full(n_features, float(penalty)), 0)[:, None]
 
-    with packed(rows, block_count(n_bytes, block_bytes), ["key"], _build_block, n_tasks) as stored:
+    count = block_count(n_bytes, block_bytes)
+    with packed(rows, count, ["key"], _build_block, n_tasks, costly=count > _COSTLY_BLOCKS) as stored:
         blocks = stored.summed_on_executors()
         _, squares = _sum_by_term(blocks, _squares, np.zeros_like(penalties))
 
