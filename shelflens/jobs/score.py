@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflens.domain import ASPECTS, FINAL_TEST_RUN
+from shelflens.functions.feedback import is_negative
 from shelflens.functions.text import normalize_text, survives_normalization
 from shelflens.jobs.project import Project
 from shelflens.jobs.train_marks import TFIDF_RUN, latest_tfidf_model
@@ -17,6 +18,7 @@ from shelflens.operators.aspects import AspectRules, aspect_flags, negative_aspe
 from shelflens.operators.cleaning import clean_catalog, clean_reviews
 from shelflens.operators.complaints import main_complaints
 from shelflens.operators.default_words import default_lemmas, default_lexicon
+from shelflens.operators.joins import probably_among
 from shelflens.operators.lexicon import with_title
 from shelflens.operators.ranking import number_rows
 from shelflens.sources.reports import write_csv
@@ -47,7 +49,7 @@ def diagnose_catalog(
     scored = scored.select("nm_id", "category", "rating", "in_train", "brand_code", "pred_rating")
     predictions = overwrite_table(scored, project.report("rating_predictions"))
 
-    tagged = AspectRules.from_lexicon(lexicon, lemmas, aspects).tag(clean_reviews(reviews))
+    tagged = AspectRules.from_lexicon(lexicon, lemmas, aspects).tag(clean_reviews(_reported_on(reviews, predictions)))
     tagged = materialize_as_table(tagged.select("nm_id", "category", "mark", *aspect_flags(tagged).values()))
     by_category = with_title(negative_aspects_by_category(tagged), lexicon, "category", "leading_aspect")
     write_csv(by_category, project.report("negative_aspects_by_category"))
@@ -60,6 +62,18 @@ def diagnose_catalog(
     return risk_list.unionByName(unreviewed, allowMissingColumns=True)
 
 
+def _reported_on(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """All negative reviews, all reviews of ``products``, and a few others. The rest would change no report.
+
+    Copies agree in product and mark, so they stay or go together, and cleaning keeps the same one of them.
+    """
+    # Equal ids of different types have different hashes.
+    if reviews.schema["nm_id"].dataType != products.schema["nm_id"].dataType:
+        return reviews
+    others = reviews.where(~is_negative() | F.isnull("mark"))
+    return reviews.where(is_negative()).union(probably_among(others, products, "nm_id"))
+
+
 def score_reviews(
     project: Project, texts: DataFrame, store: RunStore, run_name: str = TFIDF_RUN, text: str = "text"
 ) -> DataFrame:
