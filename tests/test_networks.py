@@ -145,7 +145,7 @@ def test_one_product_each_way_serves_all_taps_of_all_filters():
     kernels = {name: weights[name].view(Counted) for name in ("conv3.weight", "conv4.weight", "conv5.weight")}
     batch = Pass(weights | kernels, rng)
     batch.backward(np.ones_like(network.forward(batch, IDS, None)))
-    assert products == [(4, 36), (36, 4)]
+    assert products == [(4, 36), (12, 3, 4)]
 
 
 def test_a_step_moves_all_dense_tensors_at_once_and_leaves_tracked_ones_out(monkeypatch):
