@@ -155,3 +155,17 @@ def test_a_step_moves_all_dense_tensors_at_once_and_leaves_tracked_ones_out(monk
     monkeypatch.setattr("shelflens.models.minibatches._adam_step", lambda values, *_: sizes.append(values.size))
     train_rows(Trial("test", network, 1, 1), SquaredError(), weights, examples, rng.normal(size=128), rng, {})
     assert sizes == [sum(own.size for name, own in weights.items() if name.endswith((".weight", ".bias")))] * 2
+
+
+def test_a_large_batch_is_read_in_small_products_and_scores_like_its_texts_alone(monkeypatch):
+    network, rng, matmul, n_rows = NETWORKS["recurrent"], np.random.default_rng(14), np.matmul, set()
+    weights, ids = random_weights(network, rng), np.tile(IDS, (20, 1))
+    alone = np.vstack([network.forward(Pass(weights), text[None], None) for text in ids])
+
+    def counted(states, recurrence, out):
+        n_rows.add(len(states))
+        return matmul(states, recurrence, out=out)
+
+    monkeypatch.setattr(np, "matmul", counted)
+    assert network.forward(Pass(weights), ids, None) == pytest.approx(alone, abs=1e-12)
+    assert n_rows and max(n_rows) < len(ids) / 2
