@@ -215,3 +215,30 @@ def test_costly_passes_keep_more_cores_busy_and_give_the_same_bits(spark, count,
     with blocks.packed(*shape, 1) as alone, blocks.packed(*shape, n_tasks, costly=True) as spread:
         assert spread.n_tasks == n_busy > math.ceil(count / blocks.blocks_per_task(count, n_tasks))
         assert noise(alone) == noise(spread) == noise(spread.summed_on_executors())
+
+
+def test_a_fit_pickles_its_code_once_however_many_passes_it_makes(spark):
+    pickled = []
+
+    class Counted(SquaredError):
+        def __reduce__(self):
+            pickled.append(self)
+            return SquaredError, ()
+
+    (fitted,) = fit(examples(spark), Counted(), Trial("test", NETWORK, 3, 3))
+    assert len(fitted.history) == 3 and len(pickled) == len(["training", "validation"])
+
+
+def test_only_large_parameters_are_broadcast(spark, monkeypatch):
+    broadcast = []
+
+    def note(spark, value, *rest):
+        broadcast.append(len(value[0]))
+        return sizing.broadcast_small(spark, value, *rest)
+
+    monkeypatch.setattr(blocks, "broadcast_small", note)
+    with blocks.packed(spark.range(40), 2, ["id"], lambda rows: {}) as packed:
+        for size in (10, 100_000):
+            sums, _ = packed.sweep(lambda block, shared, tables: ({"n": shared.sum()}, {}), np.ones(size))
+            assert sums == {"n": 2 * size}
+    assert broadcast == [100_000]
