@@ -24,7 +24,7 @@ from shelflens.operators.ranking import number_rows
 from shelflens.sources.reports import write_csv
 from shelflens.sources.run_store import RunStore
 from shelflens.sources.tables import overwrite_table
-from shelflens.workspace import materialize_as_table
+from shelflens.workspace import materialize_as_table, run_together
 
 
 def diagnose_catalog(
@@ -47,12 +47,24 @@ def diagnose_catalog(
     lemmas = default_lemmas(project.spark) if lemmas is None else lemmas
     scored = TrainedRatingModel.newest(store, run_name).explain(clean_catalog(catalog))
     scored = scored.select("nm_id", "category", "rating", "in_train", "brand_code", "pred_rating")
-    predictions = overwrite_table(scored, project.report("rating_predictions"))
+    rules = AspectRules.from_lexicon(lexicon, lemmas, aspects)
 
-    tagged = AspectRules.from_lexicon(lexicon, lemmas, aspects).tag(clean_reviews(_reported_on(reviews, predictions)))
-    tagged = materialize_as_table(tagged.select("nm_id", "category", "mark", *aspect_flags(tagged).values()))
-    by_category = with_title(negative_aspects_by_category(tagged), lexicon, "category", "leading_aspect")
-    write_csv(by_category, project.report("negative_aspects_by_category"))
+    def tag(some: DataFrame) -> DataFrame:
+        tagged = rules.tag(clean_reviews(some))
+        return materialize_as_table(tagged.select("nm_id", "category", "mark", *aspect_flags(tagged).values()))
+
+    def report_negative() -> DataFrame:
+        negative = tag(reviews.where(is_negative()))
+        by_category = with_title(negative_aspects_by_category(negative), lexicon, "category", "leading_aspect")
+        write_csv(by_category, project.report("negative_aspects_by_category"))
+        return negative
+
+    predictions, negative = run_together(
+        project.spark, lambda: overwrite_table(scored, project.report("rating_predictions")), report_negative
+    )
+    # Other reviews decide only the complaint about a product that has no clean negative one.
+    undecided = predictions.join(negative.select("nm_id").distinct(), "nm_id", "left_anti")
+    tagged = negative.union(tag(_other_reviews_of(reviews, undecided)))
 
     reviewed = predictions.join(main_complaints(tagged).select("nm_id", "complaint"), "nm_id")
     ranked = with_title(number_rows(reviewed, "risk_rank", ["pred_rating", "nm_id"]), lexicon, "category", "complaint")
@@ -62,16 +74,16 @@ def diagnose_catalog(
     return risk_list.unionByName(unreviewed, allowMissingColumns=True)
 
 
-def _reported_on(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """All negative reviews, all reviews of ``products``, and a few others. The rest would change no report.
+def _other_reviews_of(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Of the reviews that are not negative, all those of ``products``, and those of a few more.
 
     Copies agree in product and mark, so they stay or go together, and cleaning keeps the same one of them.
     """
+    others = reviews.where(~is_negative() | F.isnull("mark"))
     # Equal ids of different types have different hashes.
     if reviews.schema["nm_id"].dataType != products.schema["nm_id"].dataType:
-        return reviews
-    others = reviews.where(~is_negative() | F.isnull("mark"))
-    return reviews.where(is_negative()).union(probably_among(others, products, "nm_id"))
+        return others
+    return probably_among(others, products, "nm_id")
 
 
 def score_reviews(
